@@ -8,10 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-# What schema_of_variant calls a JSON integer; one that needs more than 64 bits shows as a wide decimal.
-_INTEGER_TYPE = r"\A(BIGINT|DECIMAL\((19|[23][0-9]),0\))\z"
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 
 def parse_object(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
@@ -35,5 +32,7 @@ def parse_object(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
 def _member(field: StructField) -> Column:
     value = F.try_variant_get("_json", f"$[0].{field.name}", "variant")
     json_type = F.schema_of_variant(value)
-    well_typed = json_type == "STRING" if field.dataType == StringType() else json_type.rlike(_INTEGER_TYPE)
+    well_typed = json_type == ("STRING" if field.dataType == StringType() else "BIGINT")
+    if isinstance(field.dataType, DecimalType):  # A decimal field also takes integers beyond 64 bits.
+        well_typed |= json_type.like("DECIMAL(%,0)") & value.try_cast("bigint").isNull()
     return F.when(F.col("well_formed") & well_typed, value.try_cast(field.dataType))
