@@ -18,6 +18,11 @@ def div(dividend: Number, divisor: Number) -> Column:
     return F.call_function("div", as_long(dividend), as_long(divisor))
 
 
+def ceil_div(dividend: Number, divisor: Number) -> Column:
+    """The same quotient, counting a remainder as one more."""
+    return div(as_long(dividend) + as_long(divisor) - 1, divisor)
+
+
 def round_down(value: Number, multiple: Number) -> Column:
     """The greatest multiple that does not exceed a non-negative value."""
     return as_long(value) - as_long(value) % as_long(multiple)

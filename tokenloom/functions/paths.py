@@ -22,16 +22,6 @@ def parent_folder(path: Column | str) -> Column:
     return F.left(path, F.length(path) - F.length(base_name(path)) - 1)
 
 
-def path_depth(path: Column | str) -> Column:
-    """Number of slashes."""
-    return F.length(path) - F.length(F.replace(path, F.lit("/")))
-
-
-def ancestor_at(path: Column | str, depth: Column) -> Column:
-    """The leading part of an absolute path that has ``depth`` slashes; empty at depth 0."""
-    return F.call_function("substring_index", path, F.lit("/"), depth + 1)
-
-
 def shard_name(shard_no: Column | str, prefix: str = SHARD_PREFIX) -> Column:
     """File name of a shard, with its number padded to at least five digits."""
     return F.concat(F.lit(prefix), F.format_string("%05d", shard_no), F.lit(SHARD_SUFFIX))

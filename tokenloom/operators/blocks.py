@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import div
 from tokenloom.functions.token_arrays import concatenate, length_of
+from tokenloom.operators.joins import broadcast_if_small
 from tokenloom.operators.running import integer_buckets, running_totals
 from tokenloom.operators.spans import cut_spans, locate, slice_ids
 from tokenloom.scratch import checkpoint
@@ -76,8 +78,9 @@ def split_into_blocks(shards: DataFrame) -> DataFrame:
 class TokenStreams:
     """A table of blocks seen as one token sequence per dataset.
 
-    Everything about positions is worked out on a narrow index of the blocks. The ids join in last, on the
-    block key, which spreads even the largest dataset or shard evenly.
+    Everything about positions is worked out on a narrow index of the blocks. The ids join in last: where
+    they lie if the wanted pieces can be broadcast, and otherwise on the block key, which spreads even the
+    largest dataset or shard evenly.
 
     Args:
         blocks: rows shaped like ``shard_blocks``.
@@ -106,13 +109,13 @@ class TokenStreams:
         """The parts of blocks that make up each row's ``range_tokens`` from ``range_start``, without ids."""
         return locate(ranges, self.index.drop("stream_tokens"), ["dataset_id"])
 
-    def read(self, ranges: DataFrame) -> DataFrame:
-        """``locate`` together with the ``ids`` of each part."""
-        return slice_ids(self._with_ids(self.locate(ranges)))
+    def read(self, ranges: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Those parts with their block key, ``start`` and ``ids``, and the columns of their range in ``keep``."""
+        located = self.locate(ranges).select(*BLOCK_KEY, *keep, "start", "n_tokens", "span_offset")
+        return slice_ids(self._with_ids(located))
 
     def _with_ids(self, rows: DataFrame) -> DataFrame:
-        # Spark sizes an array column like a single value, so the hint keeps it from broadcasting the ids.
-        return rows.join(self.blocks.hint("merge"), BLOCK_KEY)
+        return self.blocks.join(broadcast_if_small(checkpoint(rows)), BLOCK_KEY)
 
 
 def reshard(streams: TokenStreams, tokens_per_shard: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenloom.functions.arithmetic import unit_hash
 from tokenloom.operators.corpus import distinct_documents
 from tokenloom.operators.joins import broadcast_if_small
-from tokenloom.scratch import stage
+from tokenloom.scratch import checkpoint, stage
 
 # The first wave assumes documents this long, so that it rarely overshoots.
 ASSUMED_DOCUMENT_TOKENS = 1_024
@@ -65,7 +65,7 @@ def tokenize_to_budget(
             return tokenized
         pending = corpus.where(~in_wave)
         if n_full:
-            full = broadcast_if_small(supply.where(enough).select("subset"), n_full)
+            full = broadcast_if_small(checkpoint(supply.where(enough).select("subset")))
             pending = pending.join(full, "subset", "left_anti").select(*corpus.columns)
         forecast = SAFETY_MARGIN * wanted_tokens / (leading or 1)
         reached = math.ceil(reached * min(max(forecast, MIN_GROWTH), MAX_GROWTH))

@@ -41,7 +41,7 @@ def census(corpus: DataFrame) -> DataFrame:
         "doc_id",
         F.length("text").alias("chars"),
         F.octet_length("text").alias("bytes"),
-        (F.btrim("text", F.lit(" \t\r\n")) == "").alias("blank"),
+        ((F.ascii("text") <= ord(" ")) & ~F.col("text").rlike(r"[^ \t\r\n]")).alias("blank"),
     )
     documents = measured.groupBy(*measured.columns).agg(F.count("*").alias("copies"))
     return documents.groupBy("subset", "split").agg(
@@ -62,8 +62,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     string ``text``) or ``ok``.
     """
     status = (
-        F.when(F.btrim("line", F.lit(" \t")) == "", "blank")
-        .when(~F.col("well_formed"), "malformed")
+        F.when(~F.col("well_formed"), F.when(F.col("line").rlike(r"[^ \t]"), "malformed").otherwise("blank"))
         .when(F.isnull("doc_id"), "bad_key")
         .when(F.isnull("text"), "bad_text")
         .otherwise("ok")

@@ -11,7 +11,7 @@ from tokenloom.functions.arithmetic import div, unit_hash
 from tokenloom.functions.token_arrays import count_token, length_of
 from tokenloom.operators.corpus import distinct_documents, project_text
 from tokenloom.operators.documents import document_lengths
-from tokenloom.operators.joins import broadcast_if_small, salted_join
+from tokenloom.operators.joins import broadcast_if_small, lookup_join
 from tokenloom.scratch import checkpoint
 from tokenloom.settings import UNKNOWN_TOKEN
 from tokenloom.tokenizing.base import Tokenizer
@@ -33,7 +33,7 @@ def token_yield_by_host(corpus: DataFrame, tokenizer: Tokenizer, unknown_token:
         )
     )
     totals = hosts.groupBy("subset").agg(F.sum("n_tokens").alias("subset_tokens"))
-    shared = salted_join(hosts, totals, ["subset"], salt_by=["host"])
+    shared = lookup_join(hosts, totals, ["subset"], salt_by=["host"])
     return shared.select(*hosts.columns, (F.col("n_tokens") / F.col("subset_tokens")).alias("token_share"))
 
 
@@ -77,7 +77,7 @@ def estimate_tokens(corpus: DataFrame, tokenizer: Tokenizer, sample_size: int =
         F.least(F.lit(1.0), sample_size * F.try_divide("weight", "total_weight"))
     )
     drawn = checkpoint(
-        salted_join(sizes.where("weight > 0"), totals, ["subset"], salt_by=["doc_id"])
+        lookup_join(sizes.where("weight > 0"), totals, ["subset"], salt_by=["doc_id"])
         .select("doc_id", "weight", chance.alias("chance"))
         .where(unit_hash("doc_id") < F.col("chance"))
     )

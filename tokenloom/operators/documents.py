@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import div, round_down
-from tokenloom.operators.corpus import distinct_documents, project_text
+from tokenloom.operators.corpus import project_text
 from tokenloom.operators.joins import broadcast_if_small
 from tokenloom.operators.running import integer_buckets, running_totals
 from tokenloom.operators.shards import stored_tokens
@@ -50,7 +50,7 @@ def document_spans(tokenized: DataFrame) -> DataFrame:
     The offsets are worked out on the lengths alone; the ids move at most once, to meet them.
     """
     offsets = document_offsets(tokenized.select("doc_id", "subset", "n_tokens"))
-    return tokenized.join(offsets.select("doc_id", "start", "stream_tokens"), "doc_id", "left")
+    return tokenized.join(broadcast_if_small(checkpoint(offsets.select("doc_id", "start", "stream_tokens"))), "doc_id")
 
 
 def token_rows(spans: DataFrame) -> DataFrame:

@@ -1,38 +1,55 @@
-"""Joins and expansions that stay balanced when one key holds much of the data."""
+"""Joins and expansions that stay balanced when one key holds much of the data.
+
+Spark takes the result of an ``explode`` for as small as its source, and an array for as small as one
+value, so its own estimates would broadcast frames that grow with the data. Such joins therefore either
+measure their small side here, or carry a hint that rules a broadcast out.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
 from tokenloom.functions.arithmetic import Number, as_long
+from tokenloom.scratch import checkpoint
 from tokenloom.session import parallelism
 
+BROADCAST_LIMIT_SETTING = "spark.tokenloom.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 64 << 20
 SALTS = 16
-MAX_BROADCAST_ROWS = 2_000_000
 EXPANSION_CHUNK = 1 << 15
 
 
-def salted_join(
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a materialized frame: eight bytes per value, plus the length of those that have one."""
+    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    row_bytes = sum(map(_length_in_bytes, frame.schema), as_long(8 * len(frame.columns)))
+    return frame.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a materialized frame for broadcast if it fits, and for a sort-merge join if not."""
+    return frame.hint("broadcast" if fits_broadcast(frame) else "merge")
+
+
+def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Inner or left join of ``rows``, which may have a heavy key, to a lookup with few rows per key.
 
-    The rows of a key are split by a hash of ``salt_by``, and adaptive execution can split them further.
-    After a plain join, Spark would also keep the whole key in its one task for every later grouping that
-    starts with the same columns; the salt prevents that.
+    A lookup that fits is broadcast. Otherwise the rows of a key are split by a hash of ``salt_by``, and
+    adaptive execution can split them further. After a plain join, Spark would also keep the whole key in
+    its one task for every later grouping that starts with the same columns.
     """
+    lookup = checkpoint(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def broadcast_if_small(keys: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Mark a narrow, materialized frame for broadcast if its row count allows; otherwise it is shuffled."""
-    n_rows = keys.count() if n_rows is None else n_rows
-    return F.broadcast(keys) if n_rows <= MAX_BROADCAST_ROWS else keys.hint("merge")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def explode_range(rows: DataFrame, first: Number, end: Number, name: str) -> DataFrame:
@@ -46,3 +63,12 @@ def explode_range(rows: DataFrame, first: Number, end: Number, name: str) -> Dat
     )
     values = F.sequence(chunk, F.least(chunk + EXPANSION_CHUNK, end) - 1)
     return chunks.repartition(parallelism(rows.sparkSession)).withColumn(name, F.explode(values)).drop("_chunk")
+
+
+def _length_in_bytes(field: StructField) -> Column | int:
+    match field.dataType:
+        case NumericType() | BooleanType():
+            return 0
+        case ArrayType(elementType=NumericType()):
+            return F.zeroifnull(8 * F.array_size(field.name))
+    return F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))

@@ -14,7 +14,7 @@ from tokenloom.functions.log_lines import (
     is_log,
     launch_time,
 )
-from tokenloom.operators.joins import salted_join
+from tokenloom.operators.joins import lookup_join
 from tokenloom.operators.placement import with_supply
 
 LOG_KEY = ["run_id", "file_name"]
@@ -156,7 +156,8 @@ def dataset_drift(lines: DataFrame, runs: DataFrame, lengths: DataFrame) -> Data
         .groupBy(*LOG_KEY)
         .agg(F.min_by("report", "line_no").alias("report"))
     )
-    return salted_join(reports, with_supply(runs, lengths), ["run_id"], salt_by=["file_name"]).select(
+    supply = with_supply(runs, lengths).select("run_id", "stream_tokens", "n_samples")
+    return lookup_join(reports, supply, ["run_id"], salt_by=["file_name"]).select(
         *LOG_KEY,
         logged("tokens").alias("logged_tokens"),
         logged("samples").alias("logged_samples"),

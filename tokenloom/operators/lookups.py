@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long, div
 from tokenloom.functions.token_arrays import concatenate, widen
-from tokenloom.operators.blocks import SHARD_KEY, TokenStreams
-from tokenloom.operators.joins import salted_join
-from tokenloom.operators.shuffle import Order, hash_order, samples_at
+from tokenloom.operators.blocks import SHARD_KEY, TokenStreams, shard_offsets, shard_sizes
+from tokenloom.operators.joins import lookup_join
+from tokenloom.operators.shuffle import Order, dataset_orders, hash_order, samples_at
 from tokenloom.operators.spans import sample_ranges
-from tokenloom.scratch import checkpoint
 from tokenloom.settings import SHUFFLE_KEY
 
 
@@ -24,11 +23,12 @@ def token_at(requests: DataFrame, streams: TokenStreams) -> DataFrame:
     points = requests.where("idx >= 0 AND try_add(idx, 1) IS NOT NULL").select(
         "request_id", "dataset_id", F.col("idx").alias("range_start"), as_long(1).alias("range_tokens")
     )
-    shard_starts = streams.index.groupBy(*SHARD_KEY).agg(F.min("start").alias("shard_start"))
-    found = salted_join(streams.read(points), shard_starts, SHARD_KEY, salt_by=["request_id"]).select(
+    shard_starts = shard_offsets(shard_sizes(streams.sizes)).select(*SHARD_KEY, "start_offset")
+    tokens = streams.read(points, keep=["request_id"])
+    found = lookup_join(tokens, shard_starts, SHARD_KEY, salt_by=["request_id"]).select(
         "request_id",
         "shard_no",
-        (F.col("start") - F.col("shard_start")).alias("local_index"),
+        (F.col("start") - F.col("start_offset")).alias("local_index"),
         F.col("ids")[0].alias("token"),
     )
     return requests.select("request_id").join(found, "request_id", "left")
@@ -40,7 +40,7 @@ def token_range(requests: DataFrame, streams: TokenStreams) -> DataFrame:
     A range longer than its stream is read once around, in at most two parts, and then repeated.
     """
     total = F.col("stream_tokens")
-    sized = salted_join(requests, streams.lengths.where(total > 0), ["dataset_id"], ["request_id"], "left")
+    sized = lookup_join(requests, streams.lengths.where(total > 0), ["dataset_id"], ["request_id"], "left")
     servable = F.isnotnull("idx") & (F.col("length") >= 0) & total.isNotNull()
     first = F.pmod("idx", total)
     once_around = F.least("length", total)
@@ -49,7 +49,8 @@ def token_range(requests: DataFrame, streams: TokenStreams) -> DataFrame:
     ranges = sized.where(servable).select(
         "request_id", "dataset_id", parts.alias("part", "range_start", "range_tokens")
     )
-    read = streams.read(ranges).groupBy("request_id").agg(concatenate("part", "start").alias("ids"))
+    pieces = streams.read(ranges, keep=["request_id", "part"])
+    read = pieces.groupBy("request_id").agg(concatenate("part", "start").alias("ids"))
 
     laps = (div(F.col("length") - 1, total) + 1).cast("int")
     repeated = F.slice(F.flatten(F.array_repeat("ids", laps)), 1, F.col("length"))
@@ -65,16 +66,11 @@ def fetch_samples(
     order: Order = hash_order,
 ) -> DataFrame:
     """The ``position``, ``sample_id`` and ``input_ids`` for loader index ``idx``, modulo the sample count."""
-    width = sequence_length + 1
-    orders = streams.lengths.where(F.col("stream_tokens") >= width).select(
-        "dataset_id", as_long(shuffle_key).alias("shuffle_key"), div("stream_tokens", width).alias("n_samples")
-    )
+    orders = dataset_orders(streams, sequence_length, shuffle_key)
     indexed = requests.where(F.isnotnull("idx")).select("request_id", "dataset_id", "idx")
-    sized = salted_join(indexed, orders, ["dataset_id"], salt_by=["request_id"])
-    positions = checkpoint(sized.withColumn("position", F.pmod("idx", "n_samples")))
-    found = (
-        streams.read(sample_ranges(samples_at(positions, positions, order), width))
-        .groupBy("request_id", "position", "sample_id")
-        .agg(widen(concatenate("start")).alias("input_ids"))
-    )
+    sized = lookup_join(indexed, orders, ["dataset_id"], salt_by=["request_id"])
+    positions = sized.withColumn("position", F.pmod("idx", "n_samples"))
+    answer = ["request_id", "position", "sample_id"]
+    pieces = streams.read(sample_ranges(samples_at(positions, positions, order), sequence_length + 1), keep=answer)
+    found = pieces.groupBy(*answer).agg(widen(concatenate("start")).alias("input_ids"))
     return requests.select("request_id").join(found.hint("merge"), "request_id", "left")

@@ -59,9 +59,9 @@ def keep_full_batches(plans: DataFrame) -> DataFrame:
 
 
 def plan_runs(runs: DataFrame, lengths: DataFrame) -> DataFrame:
-    """The position range of each run, taken as one stage from step 1."""
-    budgeted = sample_budget(with_supply(runs, lengths), "train_steps")
-    return keep_full_batches(budgeted).withColumn("start_step", as_long(1))
+    """The position range of each run, taken as one stage. An ``error`` marks a dataset without shards."""
+    plans = keep_full_batches(sample_budget(with_supply(runs, lengths), "train_steps"))
+    return plans.withColumns({"start_step": as_long(1), "error": F.when(F.isnull("stream_tokens"), "no_shards")})
 
 
 def plan_single_run(lengths: DataFrame, shards: ShardSettings, batches: BatchSettings) -> DataFrame:
@@ -87,8 +87,8 @@ def assign_steps(positions: DataFrame) -> DataFrame:
 
 
 def place_samples(plans: DataFrame, order: Order = hash_order) -> DataFrame:
-    """One row per planned position, with its ``sample_id``, ``rank``, ``slot``, ``micro_batch`` and ``step``."""
-    return assign_steps(assign_ranks(take_positions(plans, order)))
+    """One row per position of every plan without an ``error``, with the columns of ``PLACEMENT``."""
+    return assign_steps(assign_ranks(take_positions(plans.where(F.isnull("error")), order)))
 
 
 def collate_micro_batches(pieces: DataFrame, plan_key: Sequence[str] = ("run_id",)) -> DataFrame:

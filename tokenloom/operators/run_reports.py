@@ -9,7 +9,7 @@ from tokenloom.functions.arithmetic import div
 from tokenloom.functions.token_arrays import count_token
 from tokenloom.operators.blocks import TokenStreams, shard_sizes
 from tokenloom.operators.chains import follow_links
-from tokenloom.operators.joins import salted_join
+from tokenloom.operators.joins import lookup_join
 from tokenloom.operators.placement import place_samples, plan_runs, step_samples
 from tokenloom.operators.samples import sample_width
 from tokenloom.operators.spans import sample_ranges
@@ -37,9 +37,9 @@ def step_summary(runs: DataFrame, streams: TokenStreams) -> DataFrame:
     eos_as_first_input = opens_sample & (F.col("ids")[0] == F.col("eos_token"))
     eos_labels = count_token("ids", F.col("eos_token")) - eos_as_first_input.cast("int")
     step = ["run_id", "step", "sequence_length", "step_samples"]
+    used = _used_ranges(runs, streams).withColumn("step_samples", step_samples())
     per_shard = (
-        streams.read(_used_ranges(runs, streams))
-        .withColumn("step_samples", step_samples())
+        streams.read(used, keep=[*step, "eos_token", "range_start"])
         .groupBy(*step, "shard_no")
         .agg(F.count_if(opens_sample).alias("n_samples"), F.sum(eos_labels).alias("eos_labels"))
     )
@@ -65,7 +65,8 @@ def shard_consumption(runs: DataFrame, streams: TokenStreams) -> DataFrame:
             F.min("step").alias("first_step"),
         )
     )
-    shards = salted_join(shard_sizes(streams.sizes), runs, ["dataset_id"], salt_by=["shard_no"])
+    readers = runs.select("dataset_id", "run_id")
+    shards = lookup_join(shard_sizes(streams.sizes), readers, ["dataset_id"], salt_by=["shard_no"])
     listed = shards.select("run_id", "shard_no", "n_tokens").join(used, ["run_id", "shard_no"], "left")
     return listed.fillna(0, ["used_tokens", "n_samples"])
 

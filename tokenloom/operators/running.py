@@ -55,7 +55,9 @@ def running_totals(
             return frame.withColumns(inside | {new: F.sum(weights[of]).over(whole) for new, of in totals.items()})
         sums = frame.groupBy(*keys).agg(*(F.sum(weight).alias(weight) for weight in weights.values()))
         bases = accumulate(sums, enclosing[:-1], enclosing[-1:]).drop(*weights.values())
-        return frame.join(bases, keys).withColumns({name: F.col(name) + inside[name] for name in before})
+        # The window needs the rows shuffled by bucket anyway, so the join shares that shuffle.
+        based = frame.join(bases.hint("shuffle_hash"), keys)
+        return based.withColumns({name: F.col(name) + inside[name] for name in before})
 
     weighted = rows.withColumns(levels | {weights[name]: as_long(value) for name, value in before.items()})
     return accumulate(weighted, list(levels), order).drop(*levels, *weights.values())

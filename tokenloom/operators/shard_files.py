@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.paths import base_name, looks_like_shard, parent_folder, shard_number
 from tokenloom.operators.blocks import SHARD_KEY
-from tokenloom.operators.joins import salted_join
+from tokenloom.operators.joins import lookup_join
 from tokenloom.operators.running import integer_buckets, running_totals, running_totals_by_any_key
 from tokenloom.operators.storage import folder_sizes
 from tokenloom.scratch import checkpoint
@@ -24,7 +24,7 @@ def numbered_shards(files: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
 def find_shards(datasets: DataFrame, files: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
     """``(dataset_id, path, shard_no, size_bytes)`` for the shard files directly in each dataset's folder."""
     shards = numbered_shards(files, prefix).withColumn("folder", parent_folder("path"))
-    owned = salted_join(shards, datasets.select("dataset_id", "folder"), ["folder"], salt_by=["path"])
+    owned = lookup_join(shards, datasets.select("dataset_id", "folder"), ["folder"], salt_by=["path"])
     return owned.select("dataset_id", "path", "shard_no", "size_bytes")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.functions.arithmetic import Number, as_long, div, round_down
+from tokenloom.functions.arithmetic import Number, as_long, ceil_div, round_down
 from tokenloom.operators.spans import cut_spans
 from tokenloom.settings import ShardSettings
 
@@ -37,11 +37,11 @@ def keep_full_shards(pieces: DataFrame, settings: ShardSettings) -> DataFrame:
 def stored_totals(lengths: DataFrame, stream: Sequence[str], settings: ShardSettings) -> DataFrame:
     """Per stream: ``stream_tokens`` seen, ``total_tokens`` and ``num_shards`` stored, ``dropped_tokens``."""
     seen = lengths.groupBy(*stream).agg(F.zeroifnull(F.sum("n_tokens")).alias("stream_tokens"))
-    stored, size = stored_tokens("stream_tokens", settings), settings.tokens_per_shard
+    stored = stored_tokens("stream_tokens", settings)
     return seen.withColumns(
         {
             "total_tokens": stored,
-            "num_shards": div(stored + (size - 1), size),
+            "num_shards": ceil_div(stored, settings.tokens_per_shard),
             "dropped_tokens": F.col("stream_tokens") - stored,
         }
     )

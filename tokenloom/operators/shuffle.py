@@ -7,11 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.functions.arithmetic import div
+from tokenloom.functions.arithmetic import as_long, div
+from tokenloom.functions.token_arrays import concatenate
 from tokenloom.operators.blocks import TokenStreams
 from tokenloom.operators.joins import explode_range
 from tokenloom.operators.running import running_totals
-from tokenloom.operators.samples import cut_samples
+from tokenloom.operators.spans import sample_ranges
 from tokenloom.settings import SHUFFLE_KEY
 
 # What fixes an order. Runs and stages that agree in these share one.
@@ -48,15 +49,24 @@ def take_positions(plans: DataFrame, order: Order = hash_order) -> DataFrame:
     return samples_at(explode_range(plans, "first_position", "end_position", "position"), plans, order)
 
 
+def dataset_orders(streams: TokenStreams, sequence_length: int, shuffle_key: int = SHUFFLE_KEY) -> DataFrame:
+    """The ``ORDER_KEY`` of every dataset that has a sample."""
+    n_samples = div("stream_tokens", sequence_length + 1).alias("n_samples")
+    orders = streams.lengths.select("dataset_id", as_long(shuffle_key).alias("shuffle_key"), n_samples)
+    return orders.where("n_samples > 0")
+
+
+def shuffled_positions(
+    streams: TokenStreams, sequence_length: int, shuffle_key: int = SHUFFLE_KEY, order: Order = hash_order
+) -> DataFrame:
+    """The ``position`` of every ``sample_id`` of every dataset."""
+    return order(dataset_orders(streams, sequence_length, shuffle_key))
+
+
 def shuffle_samples(
     streams: TokenStreams, sequence_length: int, shuffle_key: int = SHUFFLE_KEY, order: Order = hash_order
 ) -> DataFrame:
     """Every sample of every dataset once: ``(dataset_id, position, sample_id, ids)``."""
-    orders = streams.lengths.select(
-        "dataset_id",
-        F.lit(shuffle_key).cast("bigint").alias("shuffle_key"),
-        div("stream_tokens", sequence_length + 1).alias("n_samples"),
-    )
-    samples = cut_samples(streams, sequence_length)
-    placed = samples.join(order(orders).hint("merge"), ["dataset_id", "sample_id"])
-    return placed.select("dataset_id", "position", "sample_id", "ids")
+    positions = shuffled_positions(streams, sequence_length, shuffle_key, order)
+    pieces = streams.read(sample_ranges(positions, sequence_length + 1), keep=["position", "sample_id"])
+    return pieces.groupBy("dataset_id", "position", "sample_id").agg(concatenate("start").alias("ids"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.token_arrays import concatenate, widen
 from tokenloom.operators.blocks import TokenStreams
-from tokenloom.operators.joins import salted_join
+from tokenloom.operators.joins import lookup_join
 from tokenloom.operators.placement import keep_full_batches, place_samples, sample_budget, step_samples, with_supply
 from tokenloom.operators.samples import sample_width
 from tokenloom.operators.shuffle import take_positions
@@ -113,19 +113,17 @@ def stage_overlap(plans: DataFrame) -> DataFrame:
     pairs = several.withColumn("later", F.collect_list(partner).over(later)).select(
         "run_id", F.col("stage_no").alias("stage_a"), F.col("end_position").alias("samples_a"), F.inline("later")
     )
-    return pairs.join(shared, ["run_id", "stage_a", "stage_b"], "left").fillna(0, ["shared"])
+    return pairs.join(shared.hint("merge"), ["run_id", "stage_a", "stage_b"], "left").fillna(0, ["shared"])
 
 
 def samples_of_steps(steps: DataFrame, ranges: DataFrame, streams: TokenStreams) -> DataFrame:
     """The samples, with their tokens, that each ``(run_id, step)`` trained on in the stage current then."""
     step = F.col("step")
-    staged = salted_join(steps, with_supply(ranges, streams.lengths), ["run_id"], salt_by=["step"]).where(
+    staged = lookup_join(steps, with_supply(ranges, streams.lengths), ["run_id"], salt_by=["step"]).where(
         (step >= F.col("start_step")) & (F.isnull("next_start") | (step < F.col("next_start")))
     )
     earlier_samples = (step - F.col("start_step")) * step_samples()
     plans = checkpoint(keep_full_batches(sample_budget(staged, steps=1, consumed=earlier_samples)))
-    return (
-        streams.read(sample_ranges(place_samples(plans), sample_width()))
-        .groupBy("run_id", "step", "position", "sample_id", "rank")
-        .agg(widen(concatenate("start")).alias("input_ids"))
-    )
+    sample = ["run_id", "step", "position", "sample_id", "rank"]
+    pieces = streams.read(sample_ranges(place_samples(plans), sample_width()), keep=sample)
+    return pieces.groupBy(*sample).agg(widen(concatenate("start")).alias("input_ids"))

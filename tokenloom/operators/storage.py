@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import div
-from tokenloom.functions.paths import ancestor_at, base_name, parent_folder, path_depth
-from tokenloom.operators.joins import explode_range, salted_join
+from tokenloom.functions.paths import parent_folder
+from tokenloom.operators.joins import explode_range, lookup_join
 from tokenloom.scratch import checkpoint
 
 # The file that a trainer writes last into a checkpoint folder.
@@ -25,9 +25,9 @@ def folder_sizes(files: DataFrame) -> DataFrame:
     """
     home = F.when(F.col("is_dir"), F.col("path")).otherwise(parent_folder("path"))
     direct = files.groupBy(home.alias("home")).agg(*_file_totals())
-    above = direct.withColumn("depth", F.explode(F.sequence(F.lit(0), path_depth("home"))))
+    above = direct.withColumn("names", F.split("home", "/")).select("*", F.posexplode("names").alias("depth", "name"))
     return (
-        above.withColumn("folder", ancestor_at("home", F.col("depth")))
+        above.withColumn("folder", F.array_join(F.slice("names", 1, F.col("depth") + 1), "/"))
         .groupBy("folder", "depth")
         .agg(
             F.sum("n_files").alias("n_files"),
@@ -46,7 +46,7 @@ def storage_usage(runs: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy("checkpoints_path", "entry")
         .agg(*_file_totals(), last_modified)
     )
-    owned = salted_join(entries, runs, ["checkpoints_path"], salt_by=["entry"])
+    owned = lookup_join(entries, runs.select("run_id", "checkpoints_path"), ["checkpoints_path"], salt_by=["entry"])
     return owned.select("run_id", "entry", "n_files", "total_bytes", "last_modified")
 
 
@@ -80,11 +80,9 @@ def checkpoint_audit(runs: DataFrame, progress: DataFrame, files: DataFrame) ->
 
 def _entries_on_path(files: DataFrame) -> DataFrame:
     """Repeat each row for every folder above it, with the ``entry`` of that folder it belongs to."""
-    levels = files.withColumn("depth", F.explode(F.sequence(F.lit(1), path_depth("path"))))
-    depth = F.col("depth")
-    return levels.withColumns(
-        {"checkpoints_path": ancestor_at("path", depth - 1), "entry": base_name(ancestor_at("path", depth))}
-    )
+    names = files.withColumn("names", F.split("path", "/"))
+    levels = names.select("*", F.posexplode("names").alias("depth", "entry")).where("depth > 0")
+    return levels.withColumn("checkpoints_path", F.array_join(F.slice("names", 1, F.col("depth")), "/"))
 
 
 def _file_totals() -> list[Column]:

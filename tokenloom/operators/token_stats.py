@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import div
+from tokenloom.functions.token_arrays import concatenate
 from tokenloom.operators.blocks import TokenStreams
-from tokenloom.operators.joins import salted_join
+from tokenloom.operators.joins import lookup_join
 from tokenloom.operators.running import running_totals
-from tokenloom.operators.shuffle import shuffle_samples
+from tokenloom.operators.shuffle import shuffled_positions
+from tokenloom.operators.spans import sample_ranges
 from tokenloom.scratch import checkpoint
 from tokenloom.settings import VOCAB_SIZE
 
-# 2^14 registers per sketch, for a standard error of 0.8%.
-SKETCH_PRECISION = 14
 # How many observed pairs the unigram distribution counts for in the bigram estimate.
 UNIGRAM_WEIGHT = 100
 
@@ -40,46 +40,72 @@ def vocab_usage(blocks: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 def distinct_tokens(blocks: DataFrame) -> DataFrame:
-    """Per dataset with a token: its length, greatest id and a HyperLogLog estimate of its distinct ids."""
+    """Per dataset with a token: its length, greatest id and number of distinct ids.
+
+    Ids are gathered in a bitmap of 64-bit words. For a vocabulary that is as small as a HyperLogLog sketch
+    and merges on the map side just the same, but it is exact.
+    """
     tokens = blocks.select("dataset_id", F.explode("ids").alias("token"))
-    return tokens.groupBy("dataset_id").agg(
+    words = tokens.groupBy("dataset_id", F.shiftright("token", 6)).agg(
         F.count("*").alias("n_tokens"),
         F.max("token").alias("max_id"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("token", SKETCH_PRECISION)).alias("distinct_ids"),
+        F.expr("bit_or(shiftleft(1L, token & 63)) AS seen"),
+    )
+    return words.groupBy("dataset_id").agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.max("max_id").alias("max_id"),
+        F.sum(F.bit_count("seen")).alias("distinct_ids"),
     )
 
 
 def next_token_baseline(streams: TokenStreams, sequence_length: int, vocab_size: int = VOCAB_SIZE) -> DataFrame:
     """Held-out loss of smoothed unigram and bigram counts per dataset: what a trained model should beat.
 
-    The first half of the shuffled samples is learned from and the rest is scored. After the first
-    aggregation there is one row per distinct pair of tokens, so no window outgrows the vocabulary.
+    The first half of the shuffled samples is learned from and the rest is scored. With learned counts c,
+    the add-one unigram share u and its weight w, the bigram estimate is (c(x,y) + w u(y)) / (c(x) + w). Its
+    loss is that of an unseen pair, which needs only totals per token, less a gain on the few pairs that
+    occur in both halves. So the large table of pairs is shuffled just once.
     """
-    halves = streams.lengths.select("dataset_id", div("stream_tokens", 2 * (sequence_length + 1)).alias("half"))
-    samples = salted_join(
-        shuffle_samples(streams, sequence_length), halves.where("half > 0"), ["dataset_id"], ["sample_id"]
+    shuffled = shuffled_positions(streams, sequence_length).where("n_samples >= 2")
+    halved = shuffled.withColumn("learn", F.col("position") < div("n_samples", 2))
+    pieces = streams.read(sample_ranges(halved, sequence_length + 1), keep=["sample_id", "learn"])
+    samples = checkpoint(pieces.groupBy("dataset_id", "sample_id", "learn").agg(concatenate("start").alias("ids")))
+    tokens = samples.select("*", F.posexplode("ids").alias("place", "token"))
+
+    learn, is_input, is_label = F.col("learn"), F.col("place") < sequence_length, F.col("place") > 0
+    per_token = tokens.groupBy("dataset_id", "token").agg(
+        F.count_if(learn & is_input).alias("learned_inputs"),
+        F.count_if(learn & is_label).alias("learned_labels"),
+        F.count_if(~learn & is_input).alias("scored_inputs"),
+        F.count_if(~learn & is_label).alias("scored_labels"),
+    )
+    seen_pairs = (
+        tokens.where(is_label)
+        .groupBy("dataset_id", "token", F.expr("ids[place - 1]"))
+        .agg(F.count_if(learn).alias("learned"), F.count_if(~learn).alias("scored"))
+        .where("learned > 0 AND scored > 0")
     )
-    pairs = samples.select(
-        "dataset_id",
-        (F.col("half") * sequence_length).alias("learned_pairs"),
-        F.expr("position < half AS learn"),
-        "ids",
-        F.posexplode(F.slice("ids", 2, sequence_length)).alias("place", "label"),
+    # The gain depends on a pair only through its learned count, so a label has few distinct entries.
+    seen = (
+        seen_pairs.groupBy("dataset_id", "token", "learned")
+        .agg(F.sum("scored").alias("scored"))
+        .groupBy("dataset_id", "token")
+        .agg(F.collect_list(F.struct("learned", "scored")).alias("seen"))
     )
-    counts = pairs.groupBy("dataset_id", "learned_pairs", F.expr("ids[place] AS input"), "label").agg(
-        F.count_if("learn").alias("learned"), F.count_if(~F.col("learn")).alias("scored")
+    n_learned = div("stream_tokens", 2 * (sequence_length + 1)) * sequence_length
+    counts = lookup_join(
+        per_token.join(seen.hint("shuffle_hash"), ["dataset_id", "token"], "left"),
+        streams.lengths.select("dataset_id", n_learned.alias("learned_pairs")),
+        ["dataset_id"],
+        salt_by=["token"],
     )
-    as_input = F.sum("learned").over(Window.partitionBy("dataset_id", "input"))
-    as_label = F.sum("learned").over(Window.partitionBy("dataset_id", "label"))
-    unigram = (as_label + 1) / (F.col("learned_pairs") + vocab_size)
-    bigram = (F.col("learned") + UNIGRAM_WEIGHT * F.col("unigram")) / (as_input + UNIGRAM_WEIGHT)
-    return (
-        counts.withColumn("unigram", unigram)
-        .withColumn("bigram", bigram)
-        .groupBy("dataset_id", "learned_pairs")
-        .agg(
-            F.sum("scored").alias("scored_pairs"),
-            F.expr("-sum(scored * ln(unigram)) / sum(scored) AS unigram_loss"),
-            F.expr("-sum(scored * ln(bigram)) / sum(scored) AS bigram_loss"),
-        )
+
+    unigram = (F.col("learned_labels") + 1) / (F.col("learned_pairs") + vocab_size)
+    prior, labels = UNIGRAM_WEIGHT * unigram, F.col("scored_labels")
+    unseen_loss = F.col("scored_inputs") * F.log(F.col("learned_inputs") + UNIGRAM_WEIGHT) - labels * F.log(prior)
+    gain = F.aggregate("seen", F.lit(0.0), lambda total, pair: total + pair.scored * F.log1p(pair.learned / prior))
+    return counts.groupBy("dataset_id", "learned_pairs").agg(
+        F.sum(labels).alias("scored_pairs"),
+        (-F.sum(labels * F.log(unigram)) / F.sum(labels)).alias("unigram_loss"),
+        (F.sum(unseen_loss - F.zeroifnull(gain)) / F.sum(labels)).alias("bigram_loss"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from tokenloom.functions.strict_json import parse_object
 from tokenloom.functions.token_arrays import length_of
 from tokenloom.operators.blocks import BLOCK_KEY, SHARD_KEY, block_offsets
-from tokenloom.operators.joins import salted_join
+from tokenloom.operators.joins import broadcast_if_small, lookup_join
 from tokenloom.operators.placement import micro_batch_samples, with_supply
 from tokenloom.scratch import checkpoint
 
@@ -25,11 +25,11 @@ def audit_datasets(datasets: DataFrame, blocks: DataFrame) -> DataFrame:
     """
     parsed = parse_object(datasets, "manifest", StructType([StructField(name, LongType()) for name in _CLAIMS]))
     usable = F.expr(" AND ".join(f"{name} >= 0" for name in _CLAIMS))
-    claims = checkpoint(parsed.select("dataset_id", *_CLAIMS, usable.alias("usable")))
+    claims = parsed.select("dataset_id", *_CLAIMS, usable.alias("usable"))
 
     bad_ids = length_of(F.filter("ids", lambda token: token >= F.col("vocab_size")))
     found = (
-        salted_join(blocks, claims, ["dataset_id"], salt_by=BLOCK_KEY)
+        lookup_join(blocks, claims, ["dataset_id"], salt_by=BLOCK_KEY)
         .groupBy(*SHARD_KEY, "num_shards", "tokens_per_shard")
         .agg(F.sum(length_of("ids")).alias("n_tokens"), F.sum(bad_ids).alias("n_bad_ids"))
         .groupBy("dataset_id")
@@ -94,9 +94,9 @@ def vocab_range_check(runs: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     model = ["dataset_id", "vocab_size"]
     limits = runs.select(*model).distinct()
-    suspects = salted_join(block_offsets(sizes), limits, ["dataset_id"], BLOCK_KEY).where("max_id >= vocab_size")
+    suspects = lookup_join(block_offsets(sizes), limits, ["dataset_id"], BLOCK_KEY).where("max_id >= vocab_size")
     bad = (
-        suspects.join(blocks.hint("merge"), BLOCK_KEY)
+        blocks.join(broadcast_if_small(checkpoint(suspects)), BLOCK_KEY)
         .select(*model, "shard_no", "start", F.posexplode("ids").alias("place", "token"))
         .where("token >= vocab_size")
         .groupBy(*model)

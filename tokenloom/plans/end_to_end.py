@@ -11,7 +11,7 @@ from tokenloom.functions.arithmetic import as_long
 from tokenloom.functions.token_arrays import concatenate
 from tokenloom.operators.corpus import distinct_documents
 from tokenloom.operators.joins import broadcast_if_small
-from tokenloom.operators.placement import PLACEMENT, place_samples, plan_single_run, single_run
+from tokenloom.operators.placement import PLACEMENT, place_samples, plan_runs, plan_single_run, single_run
 from tokenloom.operators.running import running_totals_by_any_key
 from tokenloom.operators.samples import sample_width
 from tokenloom.operators.shuffle import Order, hash_order
@@ -42,7 +42,7 @@ def prepare_and_load(
     else:
         folders = []  # The plan then reports that the run has no shards.
     streams = open_folders(folder_table(spark, folders), shards.prefix)
-    return write_samples(single_run(spark, batches), streams, output, order)
+    return write_samples(plan_runs(single_run(spark, batches), streams.lengths), streams, output, order)
 
 
 def trial_run(

@@ -1,7 +1,8 @@
 """Loading: from stored tokens to what each rank trains on at each step.
 
-Every job writes two tables under ``output``. ``plans`` has a row per run or stage with its figures and,
-if it was rejected, an ``error``. The other holds the result for the plans without an error.
+The jobs take plans from ``plan_runs``, ``plan_stages`` or ``plan_resume``, and write two tables under
+``output``. ``plans`` has a row per run or stage with its ``total_tokens``, ``available_samples`` and
+``used_samples`` and, if it was rejected, an ``error``. The other holds the result for the remaining plans.
 """
 
 from __future__ import annotations
@@ -15,23 +16,16 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.token_arrays import concatenate
 from tokenloom.operators.blocks import TokenStreams
-from tokenloom.operators.placement import PLACEMENT, collate_micro_batches, place_samples, plan_runs
+from tokenloom.operators.placement import PLACEMENT, collate_micro_batches, place_samples
 from tokenloom.operators.samples import sample_width, shift_labels
 from tokenloom.operators.shuffle import Order, hash_order
 from tokenloom.operators.spans import sample_ranges
-from tokenloom.operators.stages import (
-    plan_resume,
-    plan_resume_without_skip,
-    plan_stages,
-    stage_ranges,
-    with_progress,
-)
+from tokenloom.plans.segments import with_segment, write_segments
+from tokenloom.session import parallelism
 from tokenloom.sources.tables import write_sorted, write_table
 
 logger = logging.getLogger(__name__)
 
-_RANK_ORDER = ["rank", "run_id", "micro_batch"]
-
 
 class Loaded(NamedTuple):
     """The two tables that a loading job wrote."""
@@ -40,68 +34,47 @@ class Loaded(NamedTuple):
     rows: DataFrame
 
 
-def write_batches(runs: DataFrame, streams: TokenStreams, output: str, order: Order = hash_order) -> Loaded:
-    """Write every run's micro-batches of ``input_ids`` and ``label_ids`` to ``<output>/batches``."""
-    plans, pieces = _read_for_ranks(runs, streams, output, order)
-    return Loaded(plans, _write_by_rank(collate_micro_batches(pieces), f"{output}/batches"))
+def write_batches(plans: DataFrame, streams: TokenStreams, output: str, order: Order = hash_order) -> Loaded:
+    """Write micro-batches of ``input_ids`` and ``label_ids`` to ``<output>/batches``, in a folder per rank."""
+    plans, pieces = _read_for_ranks(plans, streams, output, order, keep=["sequence_length"])
+    batches = collate_micro_batches(pieces, ["run_id", "segment"])
+    return Loaded(plans, write_segments(batches, f"{output}/batches", ["run_id", "step", "micro_batch"], ["rank"]))
 
 
-def write_samples(runs: DataFrame, streams: TokenStreams, output: str, order: Order = hash_order) -> Loaded:
+def write_samples(plans: DataFrame, streams: TokenStreams, output: str, order: Order = hash_order) -> Loaded:
     """Like ``write_batches`` with one row per sample, for trainers that collate on their own."""
-    plans, pieces = _read_for_ranks(runs, streams, output, order)
-    samples = shift_labels(pieces.groupBy("run_id", *PLACEMENT).agg(concatenate("start").alias("ids")))
-    return Loaded(plans, _write_by_rank(samples, f"{output}/batches", then_by=["slot"]))
+    plans, pieces = _read_for_ranks(plans, streams, output, order, keep=["sample_id", "slot"])
+    samples = shift_labels(pieces.groupBy("run_id", "segment", *PLACEMENT).agg(concatenate("start").alias("ids")))
+    return Loaded(plans, write_segments(samples, f"{output}/batches", ["run_id", "step", "position"], ["rank"]))
 
 
 def read_rank(spark: SparkSession, output: str, run_id: int, rank: int) -> DataFrame:
-    """What one rank of a run trains on, in order. Its files, taken by name, are in that order too."""
+    """What one rank of a run trains on, in order."""
     rows = spark.read.parquet(f"{output}/batches/rank={rank}").where(F.col("run_id") == run_id)
-    return rows.orderBy(*(name for name in ("micro_batch", "slot") if name in rows.columns))
-
-
-def write_stage_placements(
-    runs: DataFrame, stages: DataFrame, lengths: DataFrame, output: str, order: Order = hash_order
-) -> Loaded:
-    """Write each stage's samples with their ranks and steps to ``<output>/placements``."""
-    return _write_placements(plan_stages(stage_ranges(runs, stages), lengths), output, order)
-
-
-def write_resume_placements(
-    runs: DataFrame,
-    stages: DataFrame,
-    progress: DataFrame,
-    lengths: DataFrame,
-    output: str,
-    order: Order = hash_order,
-    skip_consumed: bool = True,
-) -> Loaded:
-    """Write the placements for the steps that remain after each stage's newest checkpoint.
+    return rows.orderBy("step", "position" if "position" in rows.columns else "micro_batch").drop("segment")
 
-    With ``skip_consumed`` off, a stage starts again at its first sample, as a single-machine loader does.
-    """
-    plan = plan_resume if skip_consumed else plan_resume_without_skip
-    return _write_placements(plan(with_progress(stage_ranges(runs, stages), progress), lengths), output, order)
 
-
-def _read_for_ranks(runs: DataFrame, streams: TokenStreams, output: str, order: Order) -> tuple[DataFrame, DataFrame]:
-    """The plans, and the pieces of their samples partitioned as the output will be."""
-    error = F.when(F.isnull("stream_tokens"), "no_shards")
-    plans = _report(plan_runs(runs, streams.lengths).withColumn("error", error), output)
-    pieces = streams.read(sample_ranges(place_samples(plans, order), sample_width()))
-    return plans, pieces.repartitionByRange(*_RANK_ORDER)
-
-
-def _write_by_rank(rows: DataFrame, path: str, then_by: Sequence[str] = ()) -> DataFrame:
-    return write_table(rows.sortWithinPartitions(*_RANK_ORDER, *then_by), path, partition_by=["rank"])
+def write_placements(plans: DataFrame, output: str, order: Order = hash_order) -> Loaded:
+    """Write the samples of stages without their tokens to ``<output>/placements``, sorted by run and stage."""
+    plans, _ = _report(plans, output)
+    placed = place_samples(plans, order).select("run_id", "stage_no", "stage", *PLACEMENT)
+    return Loaded(plans, write_sorted(placed, f"{output}/placements", ["run_id", "stage_no", "position"]))
 
 
-def _write_placements(plans: DataFrame, output: str, order: Order) -> Loaded:
-    plans = _report(plans, output)
-    placed = place_samples(plans.where(F.isnull("error")), order).select("run_id", "stage_no", "stage", *PLACEMENT)
-    return Loaded(plans, write_sorted(placed, f"{output}/placements", ["run_id", "stage_no", "position"]))
+def _read_for_ranks(
+    plans: DataFrame, streams: TokenStreams, output: str, order: Order, keep: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The plans as written, and the pieces of their samples partitioned as the output will be."""
+    plans, used_tokens = _report(plans, output)
+    earlier_tokens = (F.col("step") - 1) * F.col("accumulation") * F.col("micro_batch_size") * sample_width()
+    placed = with_segment(place_samples(plans, order), earlier_tokens, used_tokens)
+    segment = ["run_id", "rank", "segment"]
+    pieces = streams.read(sample_ranges(placed, sample_width()), [*segment, "step", "micro_batch", "position", *keep])
+    return plans, pieces.repartition(parallelism(plans.sparkSession), *segment)
 
 
-def _report(plans: DataFrame, output: str) -> DataFrame:
+def _report(plans: DataFrame, output: str) -> tuple[DataFrame, int]:
+    """Write the plans; returns them and the number of tokens in the samples they use."""
     used = F.when(F.isnull("error"), F.greatest(F.expr("end_position - first_position"), F.lit(0))).otherwise(0)
     figures = {
         "total_tokens": F.zeroifnull("stream_tokens"),
@@ -110,6 +83,7 @@ def _report(plans: DataFrame, output: str) -> DataFrame:
     }
     path = f"{output}/plans"
     plans = write_table(plans.withColumns(figures), path)
-    if n_rejected := plans.where(F.isnotnull("error")).count():
+    n_rejected, used_tokens = plans.agg(F.count("error"), F.sum(F.col("used_samples") * sample_width())).first()
+    if n_rejected:
         logger.warning("%d runs or stages were rejected; see the column error of %s", n_rejected, path)
-    return plans
+    return plans, used_tokens or 0

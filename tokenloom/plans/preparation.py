@@ -28,7 +28,7 @@ from tokenloom.sources.corpus import Corpus
 from tokenloom.sources.listing import folder_table, list_folders
 from tokenloom.sources.manifests import write_manifest
 from tokenloom.sources.shard_reader import read_blocks, read_layouts, tally_files
-from tokenloom.sources.shard_writer import write_shard_files
+from tokenloom.sources.shard_writer import RECEIPT_FIELDS, write_shard_files
 from tokenloom.sources.tables import literal_table, write_table
 from tokenloom.tokenizing.base import Tokenizer
 
@@ -54,12 +54,12 @@ class Instalment:
 
 @dataclass(frozen=True)
 class PreparationReport:
-    """The state of a folder after a job. ``written`` has a receipt per shard of that job, if it wrote any."""
+    """The state of a folder after a job. ``written`` has a receipt for every shard that this job wrote."""
 
     num_shards: int
     total_tokens: int
     null_texts_skipped: int
-    written: DataFrame | None
+    written: DataFrame
 
 
 class ShardFolder:
@@ -129,8 +129,9 @@ class ShardFolder:
         """
         if self.settings.keep_partial:
             raise ValueError("a folder that keeps an incomplete last shard cannot be extended")
-        if self._instalments:
+        if self._unfinished:
             self._complete(documents)
+        if self._instalments:
             documents = documents.where(F.col("delivery_no") > self._instalments[-1].last_delivery)
         self.plan(documents, by_delivery=True)
         return self._complete(documents)
@@ -159,15 +160,15 @@ class ShardFolder:
         self._save_journal()
         self._tokenized = tokenized
 
-    def write_shards(self, documents: DataFrame, below: int | None = None) -> DataFrame | None:
+    def write_shards(self, documents: DataFrame, below: int | None = None) -> DataFrame:
         """Write the files that the planned instalment still lacks, and return receipts for its shards.
 
         Args:
             documents: needed if the instalment was planned by an earlier job.
             below: write only shards with a smaller number, to spread the work over several jobs.
         """
-        if not self._instalments or (instalment := self._instalments[-1]).finished:
-            return None
+        if (instalment := self._unfinished) is None:
+            return literal_table(self.spark, [], f"shard_no bigint, {RECEIPT_FIELDS}")
         index = self._read_index([instalment])
         present = None if self._tokenized else checkpoint(self._shard_files().select("shard_no"))
 
@@ -181,7 +182,8 @@ class ShardFolder:
             return pieces.join(present, "shard_no", "left_anti") if present else pieces
 
         tokenized = self._tokenized or self._tokenize_again(documents, wanted_pieces(index))
-        spans = tokenized.select("doc_id", "ids").join(index, "doc_id").select("start", "n_tokens", "ids")
+        placed = tokenized.select("doc_id", "ids").join(broadcast_if_small(index), "doc_id")
+        spans = placed.select("start", "n_tokens", "ids")
         if leftovers := self._leftovers_used_by(instalment):
             spans = spans.union(leftovers)
 
@@ -203,10 +205,14 @@ class ShardFolder:
         """``shard_no``, ``path``, ``n_tokens``, ``id_sum`` and ``checksum``, read from the files."""
         return tally_files(self._shard_files().select("shard_no", "path"))
 
+    @property
+    def _unfinished(self) -> Instalment | None:
+        return next((instalment for instalment in self._instalments if not instalment.finished), None)
+
     def _complete(self, documents: DataFrame) -> PreparationReport:
         written = self.write_shards(documents)
-        if written:
-            self._instalments[-1].finished = True
+        if instalment := self._unfinished:
+            instalment.finished = True
             self._tokenized = None
             self._save_journal()
         total_tokens = self.settings.stored_tokens(self.stream_tokens)
@@ -227,9 +233,9 @@ class ShardFolder:
     def _tokenize_again(self, documents: DataFrame, pieces: DataFrame) -> DataFrame:
         """The ids of the documents behind the given pieces; fails if one has changed since it was planned."""
         needed = checkpoint(pieces.select("doc_id", F.col("ids_hash").alias("planned_hash")).distinct())
-        n_needed, first, last = needed.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
+        first, last = needed.agg(F.min("doc_id"), F.max("doc_id")).first()
         in_reach = documents.where(F.col("doc_id").between(first, last)).select("doc_id", "text")
-        chosen = in_reach.join(broadcast_if_small(needed, n_needed), "doc_id", "left_semi")
+        chosen = in_reach.join(broadcast_if_small(needed), "doc_id", "left_semi")
         found = needed.join(self._tokenize(distinct_documents(chosen)).hint("merge"), "doc_id", "left")
         changed = F.raise_error(F.format_string("document %d has changed since the preparation began", "doc_id"))
         return found.withColumn("ids", F.when(F.expr("ids_hash = planned_hash"), F.col("ids")).otherwise(changed))

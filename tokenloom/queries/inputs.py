@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenloom.operators.blocks import TokenStreams, block_sizes, stream_lengths
 from tokenloom.operators.corpus import distinct_documents, project_text
 from tokenloom.operators.documents import document_lengths
+from tokenloom.operators.stages import stage_ranges, with_progress
 from tokenloom.scratch import checkpoint, stage
 from tokenloom.settings import ShardSettings
 from tokenloom.sources.corpus import Corpus
-from tokenloom.sources.tables import read_table, table_path
+from tokenloom.sources.tables import read_table, read_tables, table_path
 from tokenloom.tokenizing.base import Tokenizer
 from tokenloom.tokenizing.vocabulary import vocabulary_tokenizer
 
@@ -54,3 +55,9 @@ def stored_streams(spark: SparkSession, data_dir: str) -> TokenStreams:
 def stored_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each dataset in ``shard_blocks``."""
     return stream_lengths(block_sizes(read_table(spark, data_dir, "shard_blocks")))
+
+
+def stages_with_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stages of all known runs, each with its step range and newest progress."""
+    runs, stages, progress = read_tables(spark, data_dir, "train_runs", "run_stages", "stage_progress")
+    return with_progress(stage_ranges(runs, stages), progress)

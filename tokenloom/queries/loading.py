@@ -12,15 +12,16 @@ from tokenloom.operators import placement
 from tokenloom.operators.samples import sample_width
 from tokenloom.operators.shuffle import take_positions
 from tokenloom.operators.spans import sample_ranges
-from tokenloom.operators.stages import plan_resume_without_skip, stage_ranges, with_progress
+from tokenloom.operators.stages import plan_resume, plan_resume_without_skip, plan_stages, stage_ranges
 from tokenloom.plans.end_to_end import prepare_and_load, trial_run
-from tokenloom.plans.loading import write_batches, write_resume_placements, write_stage_placements
+from tokenloom.plans.loading import write_batches, write_placements
 from tokenloom.queries import sql_parts as sql
 from tokenloom.queries.inputs import (
     SMALL_SHARDS,
     SMALL_SHARDS_NO_BUDGET,
     SUBWORD_MODEL,
     hindi_corpus,
+    stages_with_progress,
     stored_lengths,
     stored_streams,
 )
@@ -34,7 +35,7 @@ from tokenloom.tokenizing.pretrained import PretrainedTokenizer
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole loading job: write every run's shuffled micro-batches of inputs and labels, by rank."""
     runs, streams = read_table(spark, data_dir, "train_runs"), stored_streams(spark, data_dir)
-    batches = write_batches(runs, streams, new_folder(spark, "batches")).rows
+    batches = write_batches(placement.plan_runs(runs, streams.lengths), streams, new_folder(spark, "batches")).rows
     return batches.select("run_id", "rank", "micro_batch", "step", "input_ids", "label_ids")
 
 
@@ -50,8 +51,8 @@ TRAINING_BATCHES_SQL = f"""
 
 def stage_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the placements of runs with several data stages, each with its own order and step range."""
-    runs, stages = read_tables(spark, data_dir, "train_runs", "run_stages")
-    placed = write_stage_placements(runs, stages, stored_lengths(spark, data_dir), new_folder(spark, "stages")).rows
+    stages = stage_ranges(*read_tables(spark, data_dir, "train_runs", "run_stages"))
+    placed = write_placements(plan_stages(stages, stored_lengths(spark, data_dir)), new_folder(spark, "stages")).rows
     return placed.select("run_id", "stage_no", "position", "stage", "sample_id", "rank", "slot", "micro_batch", "step")
 
 
@@ -64,8 +65,8 @@ STAGE_SAMPLES_SQL = f"""
 
 def resume_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the placements for a restart, in which each stage gets exactly what it has not yet consumed."""
-    tables = read_tables(spark, data_dir, "train_runs", "run_stages", "stage_progress")
-    placed = write_resume_placements(*tables, stored_lengths(spark, data_dir), new_folder(spark, "resumed")).rows
+    plans = plan_resume(stages_with_progress(spark, data_dir), stored_lengths(spark, data_dir))
+    placed = write_placements(plans, new_folder(spark, "resumed")).rows
     return placed.select("run_id", "stage_no", "position", "sample_id", "rank", "step")
 
 
@@ -78,9 +79,7 @@ RESUME_SAMPLES_SQL = f"""
 
 def resume_without_skip(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart that begins at the first sample again, marking the samples it trains on a second time."""
-    runs, stages, progress = read_tables(spark, data_dir, "train_runs", "run_stages", "stage_progress")
-    progressed = with_progress(stage_ranges(runs, stages), progress)
-    plans = plan_resume_without_skip(progressed, stored_lengths(spark, data_dir)).where(F.isnull("error"))
+    plans = plan_resume_without_skip(stages_with_progress(spark, data_dir), stored_lengths(spark, data_dir))
     return placement.place_samples(checkpoint(plans)).selectExpr(
         "run_id", "stage_no", "position", "sample_id", "step", "position < consumed_samples AS seen_before"
     )
@@ -166,7 +165,8 @@ def collate_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = {name: F.lit(value) for name, value in asdict(TRIAL_RUN).items()}
     trials = streams.lengths.select("dataset_id").withColumns(settings)
     placed = placement.place_samples(checkpoint(placement.plan_runs(trials, streams.lengths)))
-    return placement.collate_micro_batches(streams.read(sample_ranges(placed, sample_width())), ["dataset_id"])
+    pieces = streams.read(sample_ranges(placed, sample_width()), keep=[*placement.PLACEMENT, "sequence_length"])
+    return placement.collate_micro_batches(pieces, ["dataset_id"])
 
 
 COLLATE_MICRO_BATCHES_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenloom.operators import run_reports, stages, validation
 from tokenloom.plans.progress import ProgressTable
 from tokenloom.queries import sql_parts as sql
-from tokenloom.queries.inputs import stored_lengths, stored_streams
+from tokenloom.queries.inputs import stages_with_progress, stored_lengths, stored_streams
 from tokenloom.scratch import checkpoint, new_folder
 from tokenloom.sources.tables import read_table, read_tables
 from tokenloom.streaming.runtime import split_into_loads
@@ -51,8 +51,7 @@ VOCAB_RANGE_CHECK_SQL = f"""
 
 def training_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan shown at launch: each stage's steps, consumed samples, remaining steps and status."""
-    runs, listed, progress = read_tables(spark, data_dir, "train_runs", "run_stages", "stage_progress")
-    return stages.with_progress(stages.stage_ranges(runs, listed), progress).select(
+    return stages_with_progress(spark, data_dir).select(
         "run_id", "stage_no", "stage", "n_steps", "saved_step", "consumed_samples", "remaining_steps", "status"
     )
 

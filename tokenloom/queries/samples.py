@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tokenloom.functions.token_arrays import widen
 from tokenloom.operators import lookups, samples, shuffle
 from tokenloom.operators.twister import twister_order
+from tokenloom.plans.segments import write_shuffled
 from tokenloom.queries import sql_parts as sql
 from tokenloom.queries.inputs import stored_streams
 from tokenloom.scratch import new_folder
 from tokenloom.settings import FULL_RUN, TEST_RUN, TRIAL_RUN
-from tokenloom.sources.tables import read_table, write_sorted, write_table
+from tokenloom.sources.tables import read_table, write_table
 
 
 def cut_samples(spark: SparkSession, data_dir: str, sequence_length: int = FULL_RUN.sequence_length) -> DataFrame:
@@ -39,8 +40,7 @@ SHIFT_LABELS_SQL = f"""
 
 def shuffle_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every dataset as reproducibly shuffled input and label pairs, ready for any number of ranks."""
-    pairs = samples.shift_labels(shuffle.shuffle_samples(stored_streams(spark, data_dir), TRIAL_RUN.sequence_length))
-    return write_sorted(pairs, new_folder(spark, "shuffled"), ["dataset_id", "position"])
+    return write_shuffled(stored_streams(spark, data_dir), TRIAL_RUN.sequence_length, new_folder(spark, "shuffled"))
 
 
 SHUFFLE_SAMPLES_SQL = f"""

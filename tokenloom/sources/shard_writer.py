@@ -18,6 +18,7 @@ from tokenloom.session import parallelism, ship_package
 from tokenloom.sources import filesystem, npy
 from tokenloom.sources.file_tasks import extended_schema
 
+RECEIPT_FIELDS = "path string, n_tokens bigint, id_sum bigint, checksum bigint, size_bytes bigint, file_md5 string"
 _RECEIPTS_PER_BATCH = 1_024
 
 
@@ -55,8 +56,7 @@ def write_shard_files(pieces: DataFrame, keys: Sequence[str], path: Column, leng
             up to it, the job fails and the file is not published.
 
     Returns:
-        ``keys``, ``path``, ``n_tokens``, ``id_sum``, ``checksum``, ``size_bytes`` and ``file_md5``. All
-        files are in place when the function returns.
+        ``keys`` and the ``RECEIPT_FIELDS``. All files are in place when the function returns.
     """
     spark = pieces.sparkSession
     ship_package(spark)
@@ -65,8 +65,7 @@ def write_shard_files(pieces: DataFrame, keys: Sequence[str], path: Column, leng
         .sortWithinPartitions(*keys, "start")
         .select(*keys, path.alias("path"), length.cast("bigint").alias("n_tokens"), "ids")
     )
-    added = "id_sum bigint, checksum bigint, size_bytes bigint, file_md5 string"
-    schema = extended_schema(ordered.drop("ids"), added)
+    schema = extended_schema(ordered.select(*keys), RECEIPT_FIELDS)
     arrow_schema = to_arrow_schema(schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

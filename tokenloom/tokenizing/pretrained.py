@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokenloom.sources import filesystem
 from tokenloom.tokenizing.base import ID_LISTS, Tokenizer, encode_in_tasks
+from tokenloom.tokenizing.distinct_words import encode_distinct_words, splits_before_spaces
 
 MAX_MODEL_BYTES = 256 << 20
 
@@ -27,7 +28,7 @@ class _SentencePieceModel:
         self.eos_token_id = self._model.eos_id() if self._model.eos_id() >= 0 else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return pa.array(self._model.encode(texts.to_pylist(), num_threads=1), ID_LISTS)
+        return pa.array(self._model.encode_as_numpy(texts.to_pylist(), num_threads=1), ID_LISTS)
 
 
 class _JsonModel:
@@ -41,8 +42,12 @@ class _JsonModel:
         self.vocab_size = self._model.get_vocab_size()
         candidates = map(self._model.token_to_id, EOS_SPELLINGS)
         self.eos_token_id = next((token for token in candidates if token is not None), None)
+        self._words_are_independent = splits_before_spaces(self._model)
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        return encode_distinct_words(texts, self._encode) if self._words_are_independent else self._encode(texts)
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
         encodings = self._model.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 

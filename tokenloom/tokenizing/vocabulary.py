@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenloom.functions.token_arrays import collect_in_order
-from tokenloom.operators.joins import salted_join
+from tokenloom.operators.joins import lookup_join
 from tokenloom.settings import EOS_TOKEN, UNKNOWN_TOKEN
 from tokenloom.tokenizing.base import Tokenizer, encode_in_tasks
 
@@ -73,12 +73,12 @@ class JoinedVocabulary(Tokenizer):
         words = texts.select("doc_id", F.posexplode(words_of("text")).alias("word_no", "piece"))
         letters = F.regexp_extract_all("piece", F.lit("(?s)."), 0)
         parts = F.when(F.isnull("token"), letters).otherwise(F.array("piece"))
-        pieces = salted_join(words, self._vocab, ["piece"], salt_by=word, how="left").select(
+        pieces = lookup_join(words, self._vocab, ["piece"], salt_by=word, how="left").select(
             *word, F.posexplode(parts).alias("part_no", "piece")
         )
         token = F.coalesce("token", F.lit(UNKNOWN_TOKEN))
         encoded = (
-            salted_join(pieces, self._vocab, ["piece"], salt_by=word, how="left")
+            lookup_join(pieces, self._vocab, ["piece"], salt_by=word, how="left")
             .groupBy("doc_id")
             .agg(collect_in_order(token, "word_no", "part_no").alias("ids"))
         )
