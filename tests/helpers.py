@@ -21,12 +21,17 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 
+from tokenloom.operators.joins import BROADCAST_LIMIT_SETTING
+from tokenloom.operators.running import WINDOW_LIMIT_SETTING
 from tokenloom.queries.inputs import BYTE_LEVEL_MODEL, SUBWORD_MODEL
 from tokenloom.sources.tables import SCHEMAS, literal_table, table_path
 from tokenloom.tokenizing.base import FunctionTokenizer
 
 EOS = 3
 
+# Makes every size check fail, so that small tables take the bucketed, salted and shuffled plans.
+AS_IF_LARGE = {BROADCAST_LIMIT_SETTING: "0", WINDOW_LIMIT_SETTING: "0"}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:

@@ -1,4 +1,4 @@
-"""Every query that has a SQL statement must agree with it, on tables full of edge cases."""
+"""Every query that has a SQL statement must agree with it, on the standard tables and on edge cases."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pkgutil
 import pytest
 
 import tokenloom.queries
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, session_settings
 
 
 def _queries_with_sql():
@@ -19,6 +19,15 @@ def _queries_with_sql():
                 yield pytest.param(query, sql, id=name)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_agrees_with_sql(spark, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+each_query = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+
+
+@each_query
+def test_with_the_plans_for_large_input(spark, awkward_dir, query, sql):
+    with session_settings(spark, AS_IF_LARGE):
+        assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+
+
+@each_query
+def test_with_the_plans_for_small_input(spark, data_root, query, sql):
+    assert_matches_sql(query(spark, str(data_root / "sf0.01")), sql, data_root / "sf0.01")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenloom.functions.arithmetic import div
 from tokenloom.functions.token_arrays import concatenate, length_of
 from tokenloom.operators.joins import broadcast_if_small
-from tokenloom.operators.running import integer_buckets, running_totals
+from tokenloom.operators.running import BUCKET_BITS, integer_buckets, running_totals
 from tokenloom.operators.spans import cut_spans, locate, slice_ids
 from tokenloom.scratch import checkpoint
 from tokenloom.settings import require_positive
@@ -57,7 +57,7 @@ def block_offsets(sizes: DataFrame) -> DataFrame:
         sizes,
         group=["dataset_id"],
         order=["shard_no", "block_no"],
-        buckets=[F.shiftright("shard_no", 16), F.struct("shard_no", F.shiftright("block_no", 16))],
+        buckets=[F.shiftright("shard_no", BUCKET_BITS), F.struct("shard_no", F.shiftright("block_no", BUCKET_BITS))],
         before={"start": "n_tokens"},
         totals={"stream_tokens": "start"},
     )

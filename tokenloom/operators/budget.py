@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenloom.functions.arithmetic import unit_hash
 from tokenloom.operators.corpus import distinct_documents
 from tokenloom.operators.joins import broadcast_if_small
-from tokenloom.scratch import checkpoint, stage
+from tokenloom.scratch import checkpoint
 
 # The first wave assumes documents this long, so that it rarely overshoots.
 ASSUMED_DOCUMENT_TOKENS = 1_024
@@ -38,31 +38,32 @@ def tokenize_to_budget(
         wanted_tokens: ``None`` takes everything.
 
     Returns:
-        A stored table. How far it overshoots depends on the waves, so callers cut it by exact offsets.
+        A materialized frame. How far it overshoots depends on the waves, so callers cut it by exact offsets.
     """
 
     def take(rows: DataFrame) -> DataFrame:
-        return stage(tokenize(distinct_documents(rows)))
+        return checkpoint(tokenize(distinct_documents(rows)))
 
     if wanted_tokens is None:
         return take(corpus)
     goal = math.ceil(wanted_tokens / ASSUMED_DOCUMENT_TOKENS)
-    n_rows, n_subsets = corpus.agg(F.count("*"), F.count_distinct("subset")).first()
+    n_rows = corpus.count()
     if n_rows <= goal:
         return take(corpus)
 
+    n_subsets = corpus.select("subset").distinct().count()
     share = min(1.0, BOUNDARY_SAMPLE / n_rows)
     boundaries = _sample_keys(corpus, share)
-    waves, pending, reached = [], corpus, math.ceil(goal * share)
+    waves, yields, pending, reached = [], [], corpus, math.ceil(goal * share)
     while reached < len(boundaries):
         in_wave = F.col("doc_id") < boundaries[reached]
         waves.append(take(pending.where(in_wave)))
-        tokenized = reduce(DataFrame.union, waves)
-        supply = tokenized.groupBy("subset").agg(F.sum("n_tokens").alias("tokens"))
-        enough = F.col("tokens") >= wanted_tokens
-        n_full, leading = supply.agg(F.count_if(enough), F.max(F.when(~enough, F.col("tokens")))).first()
+        yields.append(checkpoint(_tokens_per_subset(waves[-1])))
+        supply = _tokens_per_subset(reduce(DataFrame.union, yields))
+        enough = F.col("n_tokens") >= wanted_tokens
+        n_full, leading = supply.agg(F.count_if(enough), F.max(F.when(~enough, F.col("n_tokens")))).first()
         if n_full == n_subsets:
-            return tokenized
+            return reduce(DataFrame.union, waves)
         pending = corpus.where(~in_wave)
         if n_full:
             full = broadcast_if_small(checkpoint(supply.where(enough).select("subset")))
@@ -72,6 +73,10 @@ def tokenize_to_budget(
     return reduce(DataFrame.union, [*waves, take(pending)])
 
 
+def _tokens_per_subset(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("subset").agg(F.sum("n_tokens").alias("n_tokens"))
+
+
 def _sample_keys(corpus: DataFrame, share: float) -> list[int]:
     """A bounded, sorted sample of ``doc_id``. It decides where waves end, never what the result is."""
     keys = corpus.select("doc_id").where(unit_hash("doc_id") < share).distinct()

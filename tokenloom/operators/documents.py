@@ -45,11 +45,11 @@ def document_offsets(lengths: DataFrame, by_delivery: bool = False) -> DataFrame
 
 
 def document_spans(tokenized: DataFrame) -> DataFrame:
-    """Add ``start`` and ``stream_tokens`` to a stored table of tokenized documents.
+    """Add ``start`` and ``stream_tokens`` to materialized, tokenized documents.
 
     The offsets are worked out on the lengths alone; the ids move at most once, to meet them.
     """
-    offsets = document_offsets(tokenized.select("doc_id", "subset", "n_tokens"))
+    offsets = document_offsets(checkpoint(tokenized.select("doc_id", "subset", "n_tokens")))
     return tokenized.join(broadcast_if_small(checkpoint(offsets.select("doc_id", "start", "stream_tokens"))), "doc_id")
 
 

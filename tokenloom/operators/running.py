@@ -3,6 +3,7 @@
 Token offsets, document ordinals and shuffled positions are all running totals. A window over a whole
 group would put a language or a dataset in one task. Here rows are summed per bucket of neighbouring keys,
 the much smaller table of bucket sums gets the same treatment, and windows only ever span one bucket.
+Input that is counted to be no larger than a bucket, as a micro-batch often is, skips those stages.
 """
 
 from __future__ import annotations
@@ -15,10 +16,13 @@ from pyspark.sql import functions as F
 from tokenloom.functions.arithmetic import Number, as_long
 from tokenloom.scratch import checkpoint
 
+WINDOW_LIMIT_SETTING = "spark.tokenloom.maxUnbucketedRows"
+BUCKET_BITS = 16
+
 
 def integer_buckets(key: Column | str) -> list[Column]:
     """Buckets for a 64-bit key. However distinct keys are spread, no window exceeds 2^24 narrow rows."""
-    return [F.shiftright(key, 40), F.shiftright(key, 16)]
+    return [F.shiftright(key, 40), F.shiftright(key, BUCKET_BITS)]
 
 
 def running_totals(
@@ -29,10 +33,11 @@ def running_totals(
     buckets: Sequence[Column],
     before: Mapping[str, Number],
     totals: Mapping[str, str] | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add to every row the sums over the earlier rows of its group.
 
-    ``rows`` is read twice, so it should be narrow and either cheap or materialized.
+    ``rows`` is read several times, so it should be narrow and either cheap or materialized.
 
     Args:
         group: non-null columns whose values each have totals of their own.
@@ -40,7 +45,10 @@ def running_totals(
         buckets: coarsenings of ``order``, widest first; sorting by them must agree with ``order``.
         before: for each new column, the value to add up.
         totals: for each new column, the ``before`` column whose sum over the whole group it holds.
+        n_rows: a bound on the rows of any group, if one is known without counting them.
     """
+    if _fits_one_bucket(rows, n_rows):
+        buckets = []
     totals = totals or {}
     weights = {name: f"_weight_{name}" for name in before}
     levels = {f"_bucket_{depth}": bucket for depth, bucket in enumerate(buckets)}
@@ -76,8 +84,15 @@ def running_totals_by_any_key(
     The buckets are Spark's range partitions. Their boundaries come from a sample, so they are frozen in a
     checkpoint before use; the result does not depend on where they fall.
     """
-    ranged = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    n_rows = rows.count()
+    if not _fits_one_bucket(rows, n_rows):
+        rows = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     summed = running_totals(
-        ranged, group=group, order=order, buckets=[F.col("_range")], before=before, totals=totals
+        rows, group=group, order=order, buckets=[F.col("_range")], before=before, totals=totals, n_rows=n_rows
     )
     return summed.drop("_range")
+
+
+def _fits_one_bucket(rows: DataFrame, n_rows: int | None) -> bool:
+    limit = int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(1 << BUCKET_BITS)))
+    return (rows.count() if n_rows is None else n_rows) <= limit

@@ -18,7 +18,7 @@ from tokenloom.settings import SHUFFLE_KEY
 # What fixes an order. Runs and stages that agree in these share one.
 ORDER_KEY = ["dataset_id", "shuffle_key", "n_samples"]
 
-# Takes distinct rows of ORDER_KEY; returns them with a sample_id for each position below n_samples.
+# Takes materialized rows with an ORDER_KEY; returns, for each distinct key, the sample_id at every position.
 Order = Callable[[DataFrame], DataFrame]
 
 
@@ -29,18 +29,21 @@ def hash_order(orders: DataFrame) -> DataFrame:
     root of that number of buckets, each with about as many samples.
     """
     digest = F.md5(F.concat_ws(":", "shuffle_key", "sample_id"))
-    samples = explode_range(orders, 0, "n_samples", "sample_id").withColumn("digest", digest)
-    prefix = F.left("digest", F.shiftright(F.length(F.hex("n_samples")), 1))
+    distinct = orders.select(*ORDER_KEY).distinct()
     ranked = running_totals(
-        samples, group=ORDER_KEY, order=["digest", "sample_id"], buckets=[prefix], before={"position": 1}
+        explode_range(distinct, 0, "n_samples", "sample_id").withColumn("digest", digest),
+        group=ORDER_KEY,
+        order=["digest", "sample_id"],
+        buckets=[F.left("digest", F.shiftright(F.length(F.hex("n_samples")), 1))],
+        before={"position": 1},
+        n_rows=orders.agg(F.zeroifnull(F.max("n_samples"))).first()[0],
     )
     return ranked.select(*ORDER_KEY, "position", "sample_id")
 
 
 def samples_at(positions: DataFrame, orders: DataFrame, order: Order = hash_order) -> DataFrame:
     """Add the ``sample_id`` at each row's ``position``. ``orders`` holds every ``ORDER_KEY`` that occurs."""
-    shuffled = order(orders.select(*ORDER_KEY).distinct())
-    return positions.join(shuffled.hint("merge"), [*ORDER_KEY, "position"])
+    return positions.join(order(orders).hint("merge"), [*ORDER_KEY, "position"])
 
 
 def take_positions(plans: DataFrame, order: Order = hash_order) -> DataFrame:

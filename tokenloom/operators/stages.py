@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenloom.functions.token_arrays import concatenate, widen
 from tokenloom.operators.blocks import TokenStreams
 from tokenloom.operators.joins import lookup_join
-from tokenloom.operators.placement import keep_full_batches, place_samples, sample_budget, step_samples, with_supply
+from tokenloom.operators.placement import assign_ranks, keep_full_batches, sample_budget, step_samples, with_supply
 from tokenloom.operators.samples import sample_width
 from tokenloom.operators.shuffle import take_positions
 from tokenloom.operators.spans import sample_ranges
@@ -125,5 +125,5 @@ def samples_of_steps(steps: DataFrame, ranges: DataFrame, streams: TokenStreams)
     earlier_samples = (step - F.col("start_step")) * step_samples()
     plans = checkpoint(keep_full_batches(sample_budget(staged, steps=1, consumed=earlier_samples)))
     sample = ["run_id", "step", "position", "sample_id", "rank"]
-    pieces = streams.read(sample_ranges(place_samples(plans), sample_width()), keep=sample)
+    pieces = streams.read(sample_ranges(assign_ranks(take_positions(plans)), sample_width()), keep=sample)
     return pieces.groupBy(*sample).agg(widen(concatenate("start")).alias("input_ids"))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import div
 from tokenloom.functions.token_arrays import concatenate
 from tokenloom.operators.blocks import TokenStreams
-from tokenloom.operators.joins import lookup_join
 from tokenloom.operators.running import running_totals
 from tokenloom.operators.shuffle import shuffled_positions
 from tokenloom.operators.spans import sample_ranges
@@ -62,50 +61,35 @@ def next_token_baseline(streams: TokenStreams, sequence_length: int, vocab_size:
     """Held-out loss of smoothed unigram and bigram counts per dataset: what a trained model should beat.
 
     The first half of the shuffled samples is learned from and the rest is scored. With learned counts c,
-    the add-one unigram share u and its weight w, the bigram estimate is (c(x,y) + w u(y)) / (c(x) + w). Its
-    loss is that of an unseen pair, which needs only totals per token, less a gain on the few pairs that
-    occur in both halves. So the large table of pairs is shuffled just once.
+    the add-one unigram share u and its weight w, the bigram estimate is (c(x,y) + w u(y)) / (c(x) + w).
+    After the first aggregation there is one row per distinct pair, so no window outgrows the vocabulary.
     """
-    shuffled = shuffled_positions(streams, sequence_length).where("n_samples >= 2")
-    halved = shuffled.withColumn("learn", F.col("position") < div("n_samples", 2))
-    pieces = streams.read(sample_ranges(halved, sequence_length + 1), keep=["sample_id", "learn"])
-    samples = checkpoint(pieces.groupBy("dataset_id", "sample_id", "learn").agg(concatenate("start").alias("ids")))
-    tokens = samples.select("*", F.posexplode("ids").alias("place", "token"))
-
-    learn, is_input, is_label = F.col("learn"), F.col("place") < sequence_length, F.col("place") > 0
-    per_token = tokens.groupBy("dataset_id", "token").agg(
-        F.count_if(learn & is_input).alias("learned_inputs"),
-        F.count_if(learn & is_label).alias("learned_labels"),
-        F.count_if(~learn & is_input).alias("scored_inputs"),
-        F.count_if(~learn & is_label).alias("scored_labels"),
-    )
-    seen_pairs = (
-        tokens.where(is_label)
-        .groupBy("dataset_id", "token", F.expr("ids[place - 1]"))
-        .agg(F.count_if(learn).alias("learned"), F.count_if(~learn).alias("scored"))
-        .where("learned > 0 AND scored > 0")
+    half = div("n_samples", 2)
+    halved = shuffled_positions(streams, sequence_length).withColumns(
+        {"learn": F.col("position") < half, "learned_pairs": half * sequence_length}
     )
-    # The gain depends on a pair only through its learned count, so a label has few distinct entries.
-    seen = (
-        seen_pairs.groupBy("dataset_id", "token", "learned")
-        .agg(F.sum("scored").alias("scored"))
-        .groupBy("dataset_id", "token")
-        .agg(F.collect_list(F.struct("learned", "scored")).alias("seen"))
+    dataset = ["dataset_id", "learned_pairs"]
+    ranges = sample_ranges(halved.where(half > 0), sequence_length + 1)
+    pieces = streams.read(ranges, keep=["learned_pairs", "sample_id", "learn"])
+    samples = pieces.groupBy(*dataset, "sample_id", "learn").agg(concatenate("start").alias("ids"))
+    pairs = (
+        samples.select("*", F.posexplode(F.slice("ids", 2, sequence_length)).alias("place", "label"))
+        .groupBy(*dataset, F.expr("ids[place] AS input"), "label")
+        .agg(F.count_if("learn").alias("learned"), F.count_if(~F.col("learn")).alias("scored"))
     )
-    n_learned = div("stream_tokens", 2 * (sequence_length + 1)) * sequence_length
-    counts = lookup_join(
-        per_token.join(seen.hint("shuffle_hash"), ["dataset_id", "token"], "left"),
-        streams.lengths.select("dataset_id", n_learned.alias("learned_pairs")),
-        ["dataset_id"],
-        salt_by=["token"],
+    as_label = F.sum("learned").over(Window.partitionBy("dataset_id", "label"))
+    per_input = (
+        pairs.withColumn("unigram", (as_label + 1) / (F.col("learned_pairs") + vocab_size))
+        .groupBy(*dataset, "input")
+        .agg(
+            F.sum("scored").alias("scored"),
+            F.expr("-sum(scored * ln(unigram)) AS unigram_loss"),
+            F.expr(f"sum(scored * ln(learned + {UNIGRAM_WEIGHT} * unigram)) AS log_numerators"),
+            F.expr(f"sum(scored) * ln(sum(learned) + {UNIGRAM_WEIGHT}) AS log_denominators"),
+        )
     )
-
-    unigram = (F.col("learned_labels") + 1) / (F.col("learned_pairs") + vocab_size)
-    prior, labels = UNIGRAM_WEIGHT * unigram, F.col("scored_labels")
-    unseen_loss = F.col("scored_inputs") * F.log(F.col("learned_inputs") + UNIGRAM_WEIGHT) - labels * F.log(prior)
-    gain = F.aggregate("seen", F.lit(0.0), lambda total, pair: total + pair.scored * F.log1p(pair.learned / prior))
-    return counts.groupBy("dataset_id", "learned_pairs").agg(
-        F.sum(labels).alias("scored_pairs"),
-        (-F.sum(labels * F.log(unigram)) / F.sum(labels)).alias("unigram_loss"),
-        (F.sum(unseen_loss - F.zeroifnull(gain)) / F.sum(labels)).alias("bigram_loss"),
+    return per_input.groupBy(*dataset).agg(
+        F.sum("scored").alias("scored_pairs"),
+        F.expr("sum(unigram_loss) / sum(scored) AS unigram_loss"),
+        F.expr("sum(log_denominators - log_numerators) / sum(scored) AS bigram_loss"),
     )

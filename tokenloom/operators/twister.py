@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokenloom.functions.arithmetic import as_long
 from tokenloom.operators.chains import follow_links
 from tokenloom.operators.shuffle import ORDER_KEY
 from tokenloom.scratch import checkpoint
@@ -35,19 +36,21 @@ def twister_order(orders: DataFrame, task_entries: int = TASK_ENTRIES) -> DataFr
     """A sample order (see ``shuffle.Order``) equal to NumPy's. Keys must lie in [0, 2^32)."""
     spark = orders.sparkSession
     ship_package(spark)
-    orders = checkpoint(orders.where("n_samples > 0").select(*ORDER_KEY).repartition(parallelism(spark)))
+    distinct = orders.where("n_samples > 0").select(*ORDER_KEY).distinct().repartition(parallelism(spark))
     fits = F.col("n_samples") <= task_entries
-    short = orders.where(fits).mapInArrow(_permute, f"{_ORDER_FIELDS}, position bigint, sample_id bigint")
-    long = orders.where(~fits)
-    return short if long.isEmpty() else short.unionByName(_resolve_swaps(_draw_swaps(long, task_entries)))
+    short = distinct.where(fits).mapInArrow(_permute, f"{_ORDER_FIELDS}, sample_ids array<int>")
+    short = short.select(*ORDER_KEY, F.posexplode("sample_ids"))
+    short = short.select(*ORDER_KEY, as_long("pos").alias("position"), as_long("col").alias("sample_id"))
+    if orders.where(~fits).isEmpty():
+        return short
+    return short.unionByName(_resolve_swaps(_draw_swaps(distinct.where(~fits), task_entries)))
 
 
 def _permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     generator = np.random.RandomState()
     for order in _rows(batches):
         generator.seed(order["shuffle_key"])
-        size = order["n_samples"]
-        yield _batch(order, position=np.arange(size), sample_id=generator.permutation(size))
+        yield _batch(order, sample_ids=[generator.permutation(order["n_samples"]).astype(np.int32)])
 
 
 def _draw_swaps(orders: DataFrame, chunk: int) -> DataFrame:

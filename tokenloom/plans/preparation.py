@@ -146,14 +146,15 @@ class ShardFolder:
         if self.settings.document_batch:
             rows = keep_full_doc_batches(rows, self.settings.document_batch)
         tokenized = tokenize_to_budget(rows, self._tokenize, None if limit is None else limit - begin)
-        n_tokens, null_texts, last_delivery = tokenized.agg(
+        lengths = checkpoint(tokenized.drop("ids"))
+        n_tokens, null_texts, last_delivery = lengths.agg(
             F.zeroifnull(F.sum("n_tokens")), F.count_if(F.isnull("n_tokens")), F.max("delivery_no")
         ).first()
         if last_delivery is None:
             return
 
         instalment = Instalment(uuid.uuid4().hex, begin, begin + n_tokens, last_delivery, null_texts)
-        offsets = document_offsets(tokenized.where(F.isnotnull("n_tokens")).drop("ids"), by_delivery)
+        offsets = document_offsets(lengths.where(F.isnotnull("n_tokens")), by_delivery)
         index = offsets.select("doc_id", "delivery_no", (F.col("start") + begin).alias("start"), "n_tokens", "ids_hash")
         write_table(index, self._index_path(instalment))
         self._instalments.append(instalment)

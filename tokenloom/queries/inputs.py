@@ -8,7 +8,7 @@ from tokenloom.operators.blocks import TokenStreams, block_sizes, stream_lengths
 from tokenloom.operators.corpus import distinct_documents, project_text
 from tokenloom.operators.documents import document_lengths
 from tokenloom.operators.stages import stage_ranges, with_progress
-from tokenloom.scratch import checkpoint, stage
+from tokenloom.scratch import checkpoint
 from tokenloom.settings import ShardSettings
 from tokenloom.sources.corpus import Corpus
 from tokenloom.sources.tables import read_table, read_tables, table_path
@@ -44,7 +44,7 @@ def counted_documents(spark: SparkSession, data_dir: str, corpus: Corpus, *colum
 def tokenized_documents(spark: SparkSession, data_dir: str, corpus: Corpus) -> DataFrame:
     """Materialized document ids under the ``vocab`` table."""
     documents = distinct_documents(project_text(corpus.read(spark), "subset"))
-    return stage(table_tokenizer(spark, data_dir).tokenize(documents))
+    return checkpoint(table_tokenizer(spark, data_dir).tokenize(documents))
 
 
 def stored_streams(spark: SparkSession, data_dir: str) -> TokenStreams:
