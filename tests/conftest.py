@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
+from tests.helpers import AS_IF_LARGE, session_settings
 from tokenloom.session import build_session
 
 
@@ -18,11 +19,17 @@ def spark():
         # A zone with a clock change in March, to show that times without a zone are left alone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[*,2]", conf)  # A failed task gets a second attempt, as on a cluster.
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture
+def as_if_large(spark):
+    with session_settings(spark, AS_IF_LARGE):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

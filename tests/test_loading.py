@@ -30,6 +30,7 @@ from tokenloom.plans.end_to_end import trial_run
 from tokenloom.plans.loading import read_rank, write_batches, write_placements
 from tokenloom.queries import datasets, loading, samples
 from tokenloom.settings import BatchSettings, ShardSettings
+from tokenloom.sources.tables import SCHEMAS
 
 PAIRS = BatchSettings(sequence_length=1, dp=2, micro_batch_size=2, accumulation=1, train_steps=9)
 
@@ -55,7 +56,7 @@ def numpy_permutation(key: int, size: int) -> list[int]:
     ],
     ids=["hash", "twister", "twister in chunks"],
 )
-def test_orders_equal_their_sequential_definition(spark, order, permutation):
+def test_orders_equal_their_sequential_definition(spark, as_if_large, order, permutation):
     cases = [(0, 42, 0), (1, 42, 1), (2, 42, 10), (3, 42, 10), (4, 7, 257), (5, 2**32 - 1, 5_000)]
     orders = spark.createDataFrame(cases, "dataset_id bigint, shuffle_key bigint, n_samples bigint")
     expected = [(dataset, *placed) for dataset, key, size in cases for placed in enumerate(permutation(key, size))]
@@ -96,16 +97,15 @@ def test_segments_can_be_read_in_order_without_spark(spark, tmp_path, monkeypatc
     write_batches(plan_runs(run, streams.lengths), streams, str(tmp_path))
     segments.write_shuffled(streams, 4, str(tmp_path / "shuffled"))
 
-    for folder, column, n_segments, n_rows in (("batches/rank=1", "micro_batch", 6, 120), ("shuffled", "position", 12, 240)):
+    for folder, column, n_segments in (("batches/rank=1", "micro_batch", 6), ("shuffled", "position", 12)):
         files = [file for n in range(n_segments) for file in (tmp_path / folder).glob(f"segment={n}/*.parquet")]
-        assert len(files) == n_segments
-        assert [value for file in files for value in pq.ParquetFile(file).read()[column].to_pylist()] == [*range(n_rows)]
+        assert [pq.ParquetFile(file).read()[column].to_pylist() for file in files] == slices(range(20 * n_segments), 20)
 
 
 def test_resuming_gives_exactly_the_rest_and_reports_rejected_stages(spark, tmp_path):
     listed = [("warm up", 1, 1), ("steady", 4, 2), ("cool down", 8, 3)]
     rows = [(0, number, *stage) for number, stage in enumerate(listed)]
-    stages = spark.createDataFrame(rows, "run_id bigint, stage_no int, stage string, start_step bigint, shuffle_key bigint")
+    stages = spark.createDataFrame(rows, SCHEMAS["run_stages"])
     ranges, lengths = stage_ranges(single_run(spark, PAIRS), stages), counting_streams(spark, 200).lengths
     saved = [{"stage": "warm up", "consumed_samples": 12}, {"stage": "steady", "consumed_samples": 8}]
     progress = table(spark, "stage_progress", (record | {"run_id": 0, "step": 5} for record in saved))
@@ -121,7 +121,7 @@ def test_resuming_gives_exactly_the_rest_and_reports_rejected_stages(spark, tmp_
     ]
 
 
-def test_corpus_to_batches_equals_a_sequential_run(spark, awkward_dir):
+def test_corpus_to_batches_equals_a_sequential_run(spark, as_if_large, awkward_dir):
     stream = stream_of(map(subword_ids, training_texts(awkward_dir)["hin_Deva"].values()), eos=2)
     cut = slices(stream[: len(stream) // 10_000 * 10_000], 2_049)
     used = hash_permutation(42, len(cut))[: len(cut) // 32 * 32]
@@ -129,7 +129,7 @@ def test_corpus_to_batches_equals_a_sequential_run(spark, awkward_dir):
     assert expected and tuples(loading.corpus_to_batches(spark, awkward_dir)) == expected
 
 
-def test_trial_run_takes_any_order_key_and_tokenizer(spark):
+def test_trial_run_takes_any_order_key_and_tokenizer(spark, as_if_large):
     rows = [("b", 1, "7 8 9"), ("a", 10, "4 5"), ("a", 9, "1 2"), ("a", 9, "1 2"), ("a", 11, None)]
     texts = spark.createDataFrame(rows, "book string, page int, text string")
     batches = BatchSettings(sequence_length=2, dp=1, micro_batch_size=1, accumulation=1, train_steps=5)

@@ -8,7 +8,7 @@ import pkgutil
 import pytest
 
 import tokenloom.queries
-from tests.helpers import AS_IF_LARGE, assert_matches_sql, session_settings
+from tests.helpers import assert_matches_sql
 
 
 def _queries_with_sql():
@@ -23,9 +23,8 @@ each_query = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql())
 
 
 @each_query
-def test_with_the_plans_for_large_input(spark, awkward_dir, query, sql):
-    with session_settings(spark, AS_IF_LARGE):
-        assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+def test_with_the_plans_for_large_input(spark, as_if_large, awkward_dir, query, sql):
+    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
 @each_query

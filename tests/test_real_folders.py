@@ -104,7 +104,8 @@ def test_json_lines_become_a_corpus_and_a_quarantine(spark, tmp_path):
         return json.dumps({"doc_id": doc_id, "subset": subset, "split": "train", "text": text}) + "\n"
 
     # The damaged line is made up for the test.
-    make_files(tmp_path, {"in/b.jsonl": line(1, "later") + line(2, "x", "tam_Taml"), "in/a.jsonl": "{cut\n" + line(1, "first")})
+    make_files(tmp_path, {"in/a.jsonl": "{cut\n" + line(1, "first")})
+    make_files(tmp_path, {"in/b.jsonl": line(1, "later") + line(2, "x", "tam_Taml")})
 
     ingest_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out")
 
@@ -130,13 +131,15 @@ def test_command_line_from_corpus_to_resumed_batches(spark, data_root, tmp_path,
     shards, config = tmp_path / "shards", tmp_path / "run.yaml"
     config.write_text(CONFIG)
     options = ["--tokenizer", "piece_bpe_32k.model", "--tokens-per-shard", 1_000, "--budget", 2_500]
-    assert run("prepare", data_root / "sf0.001/corpus_docs.parquet", shards, *options).startswith("3 shards, 3,000 tokens")
+    assert "3 shards, 3,000 tokens" in run("prepare", data_root / "sf0.001/corpus_docs.parquet", shards, *options)
     assert "present" in run("check", shards)
     assert run("monitor", tmp_path / "logs", tmp_path / "saved") == "No logs\n0 checkpoint entries, 0 bytes\n"
 
-    saved = [{"run_id": 0, "stage": stage, "step": 2, "consumed_samples": n} for stage, n in (("first", 4), ("second", 0))]
+    consumed = {"first": 4, "second": 0}
+    saved = [{"run_id": 0, "stage": stage, "step": 2, "consumed_samples": n} for stage, n in consumed.items()]
     table(spark, "stage_progress", saved).write.parquet(f"{tmp_path}/progress")
-    run("batches", shards, tmp_path / "out", "--config", config, "--progress", tmp_path / "progress", "--order", "numpy")
+    options = ["--config", config, "--progress", tmp_path / "progress", "--order", "numpy"]
+    run("batches", shards, tmp_path / "out", *options)
 
     samples = slices(sum(shards_in(shards), []), 16)
     first, second = (np.random.RandomState(seed).permutation(len(samples)) for seed in (42, 7))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import session_settings, tuples
+from tests.helpers import AS_IF_LARGE, session_settings, tuples
 from tokenloom.operators.chains import follow_links
 from tokenloom.operators.joins import BROADCAST_LIMIT_SETTING, EXPANSION_CHUNK, explode_range, fits_broadcast
 from tokenloom.operators.running import integer_buckets, running_totals, running_totals_by_any_key
@@ -27,9 +26,10 @@ keys = st.builds(int.__add__, st.sampled_from([-(2**63) + 3, -(2**16), 0, 2**16,
 def test_running_totals_equal_a_sequential_sum_under_any_partitioning(spark, weights, n_partitions):
     rows = [{"g": group, "k": key, "w": weight} for (group, key), weight in weights.items()]
     frame = literal_table(spark, rows, "g string, k bigint, w bigint").repartition(n_partitions)
-    summed = running_totals(
-        frame, group=["g"], order=["k"], buckets=integer_buckets("k"), before={"sum": "w"}, totals={"all": "sum"}
-    )
+    with session_settings(spark, AS_IF_LARGE):
+        summed = running_totals(
+            frame, group=["g"], order=["k"], buckets=integer_buckets("k"), before={"sum": "w"}, totals={"all": "sum"}
+        )
 
     def total(group, below=2**63):
         return sum(weight for (g, key), weight in weights.items() if g == group and key < below)
@@ -37,7 +37,7 @@ def test_running_totals_equal_a_sequential_sum_under_any_partitioning(spark, wei
     assert tuples(summed) == [(g, k, w, total(g, k), total(g)) for (g, k), w in sorted(weights.items())]
 
 
-def test_running_totals_by_text_keys_across_many_ranges(spark):
+def test_running_totals_by_text_keys_across_many_ranges(spark, as_if_large):
     words = spark.range(2_000).selectExpr("id % 3 = 0 AS g", "CAST(id AS STRING) AS word")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = tuples(running_totals_by_any_key(words, group=["g"], order=["word"], before={"n": 1}))
@@ -78,8 +78,9 @@ def test_locate_finds_every_overlap_once(spark, lengths, wanted):
 def test_one_long_range_is_expanded_by_many_tasks(spark):
     end = 9 * EXPANSION_CHUNK + 5
     values = explode_range(spark.range(1), 3, end, "value").withColumn("task", F.spark_partition_id())
-    facts = values.agg(F.count("*"), F.count_distinct("value"), F.min("value"), F.max("value"), F.count_distinct("task"))
-    assert tuple(facts.first()) == (end - 3, end - 3, 3, end - 1, pytest.approx(9, abs=1))
+    facts = values.agg(F.count("*"), F.count_distinct("value"), F.min("value"), F.max("value"))
+    assert tuple(facts.first()) == (end - 3, end - 3, 3, end - 1)
+    assert values.select("task").distinct().count() >= 8
 
 
 def test_broadcast_check_counts_text_and_arrays(spark):

@@ -51,7 +51,8 @@ def test_files_in_a_folder_get_the_same_verdicts(spark, tmp_path):
     files = {str(n): content for n, (content, _) in enumerate(UPLOAD_CASES)} | {"copy": npy_bytes([1])}
     folder = write_folder(tmp_path / "in", files)
     blocks, quarantine = import_folders(spark, [folder], str(tmp_path / "out"))
-    verdicts = [(str(n), status) for n, (_, status) in enumerate(UPLOAD_CASES) if status != "ok"] + [("copy", "bad_name")]
+    verdicts = [(str(n), status) for n, (_, status) in enumerate(UPLOAD_CASES) if status != "ok"]
+    verdicts.append(("copy", "bad_name"))
     assert tuples(quarantine) == sorted((0, f"{folder}/hindi_shard_{n}.npy", status) for n, status in verdicts)
     stream = [token for *_, ids in tuples(blocks) for token in ids]
     assert stream == [token for content, status in UPLOAD_CASES if status == "ok" for token in load_ids(content)]
@@ -109,7 +110,8 @@ def test_a_failed_write_leaves_no_file(spark, tmp_path, ids, message):
 
 
 def test_export_refuses_used_folders_unless_overwriting(spark, tmp_path):
-    streams = TokenStreams(table(spark, "shard_blocks", [{"dataset_id": 4, "shard_no": 9, "block_no": 0, "ids": [1, 2, 3]}]))
+    block = {"dataset_id": 4, "shard_no": 9, "block_no": 0, "ids": [1, 2, 3]}
+    streams = TokenStreams(table(spark, "shard_blocks", [block]))
     export_datasets(streams, str(tmp_path), tokens_per_shard=1)
     with pytest.raises(Exception, match="is not empty"):
         export_datasets(streams, str(tmp_path), tokens_per_shard=2)
@@ -124,13 +126,15 @@ def test_merged_shards_equal_applying_the_uploads_one_by_one(spark, awkward_dir)
     merged = {key: ("kept", None, len(ids), sum(ids)) for key, ids in stored.items()}
     for sent in valid_uploads(awkward_dir):
         key = sent["dataset_id"], sent["shard_no"]
-        merged[key] = ("replaced" if key in stored else "inserted", sent["upload_id"], len(sent["ids"]), sum(sent["ids"]))
+        action = "replaced" if key in stored else "inserted"
+        merged[key] = (action, sent["upload_id"], len(sent["ids"]), sum(sent["ids"]))
     assert tuples(shard_files.merge_shard_uploads(spark, awkward_dir)) == [(*k, *v) for k, v in sorted(merged.items())]
 
 
 def test_repeated_and_outdated_uploads_change_nothing(spark, tmp_path):
     shards = ShardTable(spark, str(tmp_path))
-    shards.load(table(spark, "shard_blocks", ({"dataset_id": 1, "shard_no": 0, "block_no": n, "ids": [n]} for n in range(3))))
+    blocks = ({"dataset_id": 1, "shard_no": 0, "block_no": n, "ids": [n]} for n in range(3))
+    shards.load(table(spark, "shard_blocks", blocks))
     first = [upload(1, npy_bytes([8, 9]), day=5), upload(2, b"cut", day=6)]
     for load in (first, [*first, upload(3, npy_bytes([7]), day=4)]):
         shards.merge(table(spark, "shard_uploads", load))

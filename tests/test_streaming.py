@@ -74,7 +74,8 @@ def test_shards_carry_their_remainder_and_ignore_replayed_and_empty_deliveries(s
 
 def test_a_late_line_takes_its_place_in_the_tail(spark, tmp_path):
     job = LogTailStream(spark, str(tmp_path), n_lines=3)
-    feed(job, log(spark, {2: "b", 5: "", 9: "z"}, day=1), log(spark, {9: "z", 7: "y"}, day=1), log(spark, {1: "a"}, day=3))
+    first = log(spark, {2: "b", 5: "", 9: "z"}, day=1)
+    feed(job, first, log(spark, {9: "z", 7: "y"}, day=1), log(spark, {1: "a"}, day=3))
     assert tuples(job.read()) == [(1, "training_a.log", 9, datetime(2025, 3, 3), ["", "y", "z"])]
 
 
@@ -127,10 +128,12 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(spark, tmp_path)
 def test_progress_keeps_the_newest_record_and_quarantines_bad_counters(spark, tmp_path):
     def records(*rows):
         known = {"run_id": 1, "stage": "a", "saved_at": datetime(2025, 3, 1)}
-        return table(spark, "stage_progress", ({"record_id": n, "step": s, "consumed_samples": c} | known for n, s, c in rows))
+        saved = ({"record_id": n, "step": step, "consumed_samples": counter} | known for n, step, counter in rows)
+        return table(spark, "stage_progress", saved)
 
     progress, first = ProgressTable(spark, str(tmp_path)), records((1, 20, 80), (2, 30, None), (2, 30, None))
     for load in (first, records((3, 10, 40), (4, 40, -1)), first):
         progress.merge(load)
     assert tuples(progress.current.read().select("record_id", "step", "consumed_samples")) == [(1, 20, 80)]
-    assert tuples(progress.quarantine.read().select("record_id", "reason")) == [(2, "no_counter"), (4, "negative_counter")]
+    refused = progress.quarantine.read().select("record_id", "reason")
+    assert tuples(refused) == [(2, "no_counter"), (4, "negative_counter")]

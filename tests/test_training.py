@@ -33,7 +33,8 @@ RUN = {
 @pytest.fixture
 def launch_inputs(spark):
     stages = [{"run_id": 1, "stage_no": n, "stage": str(n), "start_step": 1 + 50 * n, "shuffle_key": n} for n in (0, 1)]
-    blocks = ({"dataset_id": 1, "shard_no": n, "block_no": 0, "ids": ids} for n, ids in enumerate(slices(STREAM, 1_000)))
+    shards = enumerate(slices(STREAM, 1_000))
+    blocks = ({"dataset_id": 1, "shard_no": n, "block_no": 0, "ids": ids} for n, ids in shards)
     streams = TokenStreams(table(spark, "shard_blocks", blocks))
     return table(spark, "train_runs", [RUN]), table(spark, "run_stages", stages), streams
 
@@ -53,7 +54,8 @@ def test_the_model_is_a_distribution_with_the_gradient_it_reports():
 
 
 def test_a_stopped_and_resumed_run_equals_an_unbroken_loop(spark, launch_inputs, tmp_path):
-    Trainer(spark, str(tmp_path), legs=1).launch(*launch_inputs, stops=spark.sql("SELECT 1L AS run_id, 33L AS stop_step"))
+    stops = spark.sql("SELECT 1L AS run_id, 33L AS stop_step")
+    Trainer(spark, str(tmp_path), legs=1).launch(*launch_inputs, stops)
     resumed = Trainer(spark, str(tmp_path), legs=2)
     resumed.launch(*launch_inputs)
 

@@ -74,7 +74,8 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     run = {"run_id": 0, "logs_path": qualify(spark, args.logs), "checkpoints_path": qualify(spark, args.checkpoints)}
     runs = literal_table(spark, [run], "run_id bigint, logs_path string, checkpoints_path string")
     status = run_status_on_disk(runs).first()
-    print(f"Newest of {status.n_logs} logs: {status.latest_log}" if status.n_logs else "No logs", *status.tail, sep="\n")
+    heading = f"Newest of {status.n_logs} logs: {status.latest_log}" if status.n_logs else "No logs"
+    print(heading, *status.tail, sep="\n")
     print(f"{status.n_entries} checkpoint entries, {status.total_bytes:,} bytes")
 
 

@@ -1,6 +1,6 @@
 """Strict JSON parsing against a declared schema.
 
-``from_json`` is too forgiving to judge input: it turns numbers and arrays into strings and ignores
+``from_json`` is too forgiving to validate input: it turns numbers and arrays into strings and ignores
 whatever follows the first value. Parsing to ``VARIANT`` keeps the JSON type of every member.
 """
 

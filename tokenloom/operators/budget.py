@@ -44,10 +44,10 @@ def tokenize_to_budget(
     def take(rows: DataFrame) -> DataFrame:
         return checkpoint(tokenize(distinct_documents(rows)))
 
-    if wanted_tokens is None:
-        return take(corpus)
-    goal = math.ceil(wanted_tokens / ASSUMED_DOCUMENT_TOKENS)
-    n_rows = corpus.count()
+    n_rows, n_keyed = corpus.agg(F.count("*"), F.count("doc_id")).first()
+    if n_keyed < n_rows:
+        raise ValueError(f"{n_rows - n_keyed} rows have no doc_id, and so no place in the token stream")
+    goal = n_rows if wanted_tokens is None else math.ceil(wanted_tokens / ASSUMED_DOCUMENT_TOKENS)
     if n_rows <= goal:
         return take(corpus)
 

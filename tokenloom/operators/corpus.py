@@ -56,7 +56,7 @@ def census(corpus: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the members of ``LINE_SCHEMA`` and a ``status`` that judges each JSON ``line`` on its own.
+    """Add the members of ``LINE_SCHEMA`` and a ``status`` that rates each JSON ``line`` on its own.
 
     The status is ``blank``, ``malformed``, ``bad_key`` (no 64-bit integer ``doc_id``), ``bad_text`` (no
     string ``text``) or ``ok``.

@@ -105,7 +105,7 @@ def resume_lineage(runs: DataFrame) -> DataFrame:
         F.col("run_id").alias("node"),
         "next",
         F.isnotnull("next").cast("bigint").alias("depth"),
-        F.zeroifnull(F.greatest("resumed_step", F.lit(0)) * F.col("step_tokens")).alias("tokens"),
+        F.try_multiply(F.greatest("resumed_step", F.lit(0)), F.zeroifnull("step_tokens")).alias("tokens"),
     )
     ends = follow_links(links, sums=["depth", "tokens"])
     roots = children.where("parent = run_id").select(F.col("run_id").alias("root_run_id"))

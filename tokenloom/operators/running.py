@@ -3,7 +3,7 @@
 Token offsets, document ordinals and shuffled positions are all running totals. A window over a whole
 group would put a language or a dataset in one task. Here rows are summed per bucket of neighbouring keys,
 the much smaller table of bucket sums gets the same treatment, and windows only ever span one bucket.
-Input that is counted to be no larger than a bucket, as a micro-batch often is, skips those stages.
+Input that is counted and found small enough for one window, as a micro-batch often is, skips those stages.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from tokenloom.functions.arithmetic import Number, as_long
 from tokenloom.scratch import checkpoint
 
 WINDOW_LIMIT_SETTING = "spark.tokenloom.maxUnbucketedRows"
-BUCKET_BITS = 16
+DEFAULT_WINDOW_LIMIT = 1 << 16
+BUCKET_BITS = 14
 
 
 def integer_buckets(key: Column | str) -> list[Column]:
-    """Buckets for a 64-bit key. However distinct keys are spread, no window exceeds 2^24 narrow rows."""
-    return [F.shiftright(key, 40), F.shiftright(key, BUCKET_BITS)]
+    """Buckets for a 64-bit key. However distinct keys are spread, no window exceeds 2^25 narrow rows."""
+    return [F.shiftright(key, BUCKET_BITS + 25), F.shiftright(key, BUCKET_BITS)]
 
 
 def running_totals(
@@ -47,7 +48,7 @@ def running_totals(
         totals: for each new column, the ``before`` column whose sum over the whole group it holds.
         n_rows: a bound on the rows of any group, if one is known without counting them.
     """
-    if _fits_one_bucket(rows, n_rows):
+    if _fits_one_window(rows, n_rows):
         buckets = []
     totals = totals or {}
     weights = {name: f"_weight_{name}" for name in before}
@@ -85,7 +86,7 @@ def running_totals_by_any_key(
     checkpoint before use; the result does not depend on where they fall.
     """
     n_rows = rows.count()
-    if not _fits_one_bucket(rows, n_rows):
+    if not _fits_one_window(rows, n_rows):
         rows = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     summed = running_totals(
         rows, group=group, order=order, buckets=[F.col("_range")], before=before, totals=totals, n_rows=n_rows
@@ -93,6 +94,6 @@ def running_totals_by_any_key(
     return summed.drop("_range")
 
 
-def _fits_one_bucket(rows: DataFrame, n_rows: int | None) -> bool:
-    limit = int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(1 << BUCKET_BITS)))
+def _fits_one_window(rows: DataFrame, n_rows: int | None) -> bool:
+    limit = int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
     return (rows.count() if n_rows is None else n_rows) <= limit

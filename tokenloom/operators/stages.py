@@ -23,7 +23,7 @@ def stage_ranges(runs: DataFrame, stages: DataFrame) -> DataFrame:
     A stage lasts until ``next_start``, at most through the run's last step. Also adds ``last_step``,
     ``n_steps`` (possibly 0) and ``repeated_name``, which tells that two stages of the run share a name.
     """
-    run = Window.partitionBy("run_id")
+    run = Window.partitionBy("run_id")  # A run's stages are the short list in its settings file.
     namesake = F.lag("stage").over(run.orderBy("stage")).eqNullSafe(F.col("stage"))
     ordered = stages.withColumns(
         {"next_start": F.lead("start_step").over(run.orderBy("start_step", "stage_no")), "repeated_name": namesake}

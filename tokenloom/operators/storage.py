@@ -68,12 +68,12 @@ def checkpoint_audit(runs: DataFrame, progress: DataFrame, files: DataFrame) ->
         .groupBy("checkpoints_path", "entry")
         .agg(F.bool_or(~F.col("is_dir") & (F.col("path") == marker)).alias("complete"))
     )
-    judged = checkpoint(
+    checked = checkpoint(
         expected.join(stored, ["checkpoints_path", "entry"], "left").select("run_id", "step", "complete")
     )
-    newest = judged.where("complete").groupBy("run_id").agg(F.max("step").alias("step"), F.lit(True).alias("newest"))
+    newest = checked.where("complete").groupBy("run_id").agg(F.max("step").alias("step"), F.lit(True).alias("newest"))
     status = F.when(F.col("complete"), "complete").when(~F.col("complete"), "partial").otherwise("missing")
-    return judged.join(newest, ["run_id", "step"], "left").select(
+    return checked.join(newest, ["run_id", "step"], "left").select(
         "run_id", "step", status.alias("status"), F.isnotnull("newest").alias("resume_here")
     )
 

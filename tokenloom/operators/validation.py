@@ -44,8 +44,8 @@ def audit_datasets(datasets: DataFrame, blocks: DataFrame) -> DataFrame:
     audited = (
         claims.join(found, "dataset_id", "left")
         .fillna(0, found.drop("dataset_id").columns)
-        .withColumn("n_missing", F.expr("num_shards - (n_shards - n_stale)"))
-        .withColumn("token_surplus", F.expr("n_tokens - total_tokens"))
+        .withColumn("n_missing", F.expr("try_subtract(num_shards, n_shards - n_stale)"))
+        .withColumn("token_surplus", F.try_subtract("n_tokens", "total_tokens"))
     )
     sound = F.expr(" AND ".join(f"{name} = 0" for name in _FINDINGS))
     verdict = F.when(F.col("usable"), F.when(sound, "ok").otherwise("damaged")).otherwise("no_manifest")

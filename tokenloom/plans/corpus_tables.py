@@ -36,15 +36,15 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
     Returns:
         Per line, its ``line_id`` and ``status``, and the document's members if it was accepted.
     """
-    judged = mark_repeated_keys(stage(parse_lines(lines)))
+    checked = mark_repeated_keys(stage(parse_lines(lines)))
     accepted = F.col("status") == "ok"
     folders = {f"{name}_folder": folder_name(F.col(name)) for name in ("subset", "split")}
-    documents = judged.where(accepted).select(*LINE_SCHEMA.names).withColumns(folders)
+    documents = checked.where(accepted).select(*LINE_SCHEMA.names).withColumns(folders)
     write_table(documents.hint("rebalance", *folders), f"{output}/corpus", partition_by=list(folders))
-    refused = judged.where(~accepted).select("line_id", "file_name", "line", F.col("status").alias("reason"))
+    refused = checked.where(~accepted).select("line_id", "file_name", "line", F.col("status").alias("reason"))
     write_table(refused, f"{output}/quarantine")
     members = (F.when(accepted, F.col(name)).alias(name) for name in LINE_SCHEMA.names)
-    return judged.select("line_id", "status", *members)
+    return checked.select("line_id", "status", *members)
 
 
 def ingest_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:

@@ -65,10 +65,10 @@ def require_shard_name(files: DataFrame, prefix: str = SHARD_PREFIX) -> DataFram
     return numbered.withColumn("status", F.when(F.isnull("shard_no"), "bad_name").otherwise(F.col("status")))
 
 
-def judge_uploads(uploads: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
+def check_uploads(uploads: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
     """Decode uploads and check their names. Only those with ``status`` ``ok`` have tokens."""
-    judged = require_shard_name(decode_contents(uploads), prefix)
-    return judged.withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in ("n_tokens", "ids")})
+    checked = require_shard_name(decode_contents(uploads), prefix)
+    return checked.withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in ("n_tokens", "ids")})
 
 
 def export_datasets(
@@ -139,18 +139,18 @@ class ShardTable:
         An upload that is not newer than the stored shard changes nothing, so uploads may come again or late.
         Only the changed shards are written.
         """
-        judged = stage(_drop_sound_content(judge_uploads(uploads, prefix)))
-        self.quarantine.upsert(judged.where("status <> 'ok'").withColumnRenamed("status", "reason"))
+        checked = stage(_drop_sound_content(check_uploads(uploads, prefix)))
+        self.quarantine.upsert(checked.where("status <> 'ok'").withColumnRenamed("status", "reason"))
 
         version = F.max(F.struct("uploaded_at", "upload_id"))
-        offered = judged.where("status = 'ok'").groupBy(*SHARD_KEY).agg(version.alias("offered"))
+        offered = checked.where("status = 'ok'").groupBy(*SHARD_KEY).agg(version.alias("offered"))
         stored = self.blocks.read().groupBy(*SHARD_KEY).agg(version.alias("stored"))
         winners = (
             offered.join(stored, SHARD_KEY, "left")
             .where("stored IS NULL OR offered > stored")
             .select("offered.upload_id", F.expr("if(stored IS NULL, 'inserted', 'replaced') AS action"))
         )
-        self.blocks.upsert(split_into_blocks(judged.join(winners, "upload_id")))
+        self.blocks.upsert(split_into_blocks(checked.join(winners, "upload_id")))
 
 
 def _drop_sound_content(decoded: DataFrame) -> DataFrame:

@@ -49,14 +49,14 @@ INGEST_CORPUS_LINES_SQL = f"""
         SELECT *, {sql.json_member("doc_id", "BIGINT")} AS doc_id, {sql.json_member("text", "VARCHAR")} AS text,
                {sql.json_member("subset", "VARCHAR")} AS subset, {sql.json_member("split", "VARCHAR")} AS split
         FROM (SELECT line_id, line, {sql.json_object("line")} AS j FROM corpus_lines)),
-    judged AS (
+    checked AS (
         SELECT *, CASE WHEN trim(line, ' ' || chr(9)) = '' THEN 'blank' WHEN j IS NULL THEN 'malformed'
                        WHEN doc_id IS NULL THEN 'bad_key' WHEN text IS NULL THEN 'bad_text'
                        WHEN count(text) OVER (PARTITION BY doc_id ORDER BY line_id) > 1 THEN 'repeated_key'
                        ELSE 'ok' END AS status
         FROM members)
-    SELECT line_id, status, doc_id, subset, split, text FROM judged WHERE status = 'ok'
-    UNION ALL SELECT line_id, status, NULL, NULL, NULL, NULL FROM judged WHERE status <> 'ok'"""
+    SELECT line_id, status, doc_id, subset, split, text FROM checked WHERE status = 'ok'
+    UNION ALL SELECT line_id, status, NULL, NULL, NULL, NULL FROM checked WHERE status <> 'ok'"""
 
 
 def corpus_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,9 @@ AUDIT_DATASETS_SQL = f"""
                {sql.json_member("total_tokens", "BIGINT")} AS t, {sql.json_member("vocab_size", "BIGINT")} AS v
         FROM (SELECT dataset_id, {sql.json_object("manifest")} AS j FROM datasets)
         WHERE k >= 0 AND s >= 0 AND t >= 0 AND v >= 0),
-    bad AS (SELECT dataset_id, count(*) FILTER (token >= v) AS n FROM claims LEFT JOIN stream USING (dataset_id) GROUP BY 1),
+    bad AS (
+        SELECT dataset_id, count(*) FILTER (token >= v) AS n
+        FROM claims LEFT JOIN stream USING (dataset_id) GROUP BY 1),
     findings AS (
         SELECT dataset_id, count(*) FILTER (shard_no >= k) AS n_stale, k - count(*) FILTER (shard_no < k) AS n_missing,
                count(*) FILTER (n_tokens <> s) AS n_wrong_size, n AS n_bad_ids,
@@ -109,7 +111,7 @@ VOCAB_USAGE_SQL = f"""
 
 
 def distinct_tokens_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct ids each dataset uses, to size a vocabulary or spot a wrong tokenizer."""
+    """How many distinct ids each dataset uses, to size a vocabulary or spot a wrong tokenizer."""
     return token_stats.distinct_tokens(read_table(spark, data_dir, "shard_blocks"))
 
 

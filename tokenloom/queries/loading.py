@@ -95,7 +95,8 @@ RESUME_WITHOUT_SKIP_SQL = f"""
 def corpus_to_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both jobs with the full training settings: corpus to shard files, and those files to ranked samples."""
     tokenizer, output = PretrainedTokenizer(spark, SUBWORD_MODEL), new_folder(spark, "end-to-end")
-    return prepare_and_load(spark, hindi_corpus(data_dir), tokenizer, SMALL_SHARDS, FULL_RUN, output).rows.drop("run_id")
+    loaded = prepare_and_load(spark, hindi_corpus(data_dir), tokenizer, SMALL_SHARDS, FULL_RUN, output)
+    return loaded.rows.drop("run_id")
 
 
 def smoke_run_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,13 +74,13 @@ CHECKPOINT_AUDIT_SQL = """
         SELECT run_id, checkpoints_path,
                unnest(generate_series(checkpoint_interval, least(train_steps, reached), checkpoint_interval)) AS step
         FROM train_runs JOIN (SELECT run_id, max(step) AS reached FROM stage_progress GROUP BY 1) USING (run_id)),
-    judged AS (
+    checked AS (
         SELECT run_id, step, CASE WHEN bool_or(path = folder || '/progress.json' AND NOT is_dir) THEN 'complete'
                                   WHEN count(path) > 0 THEN 'partial' ELSE 'missing' END AS status
         FROM (SELECT *, checkpoints_path || '/' || step AS folder FROM due)
         LEFT JOIN stored_files ON starts_with(path || '/', folder || '/') GROUP BY run_id, step)
     SELECT *, step IS NOT DISTINCT FROM max(step) FILTER (status = 'complete') OVER (PARTITION BY run_id) AS resume_here
-    FROM judged"""
+    FROM checked"""
 
 
 def log_step_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,8 @@ DATASET_DRIFT_SQL = rf"""
     WITH {sql.RUNS},
     reported AS (
         SELECT *, regexp_extract(
-            line, 'loader tokens=(\d{{1,3}}(?:,\d{{3}}){{0,5}}) samples=(\d{{1,3}}(?:,\d{{3}}){{0,5}})$', ['t', 's']) AS f
+            line, 'loader tokens=(\d{{1,3}}(?:,\d{{3}}){{0,5}}) samples=(\d{{1,3}}(?:,\d{{3}}){{0,5}})$',
+            ['t', 's']) AS f
         FROM log_lines WHERE {sql.IS_LOG}),
     earliest AS (SELECT run_id, file_name, arg_min(f, line_no) AS f FROM reported WHERE f.t <> '' GROUP BY ALL)
     SELECT run_id, file_name, replace(f.t, ',', '')::BIGINT AS logged_tokens,

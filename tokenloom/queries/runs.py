@@ -33,7 +33,8 @@ LAUNCH_CHECKS_SQL = f"""
     UNION SELECT run_id, 'tokenizer_differs' FROM described
           WHERE tokenizer <> {sql.json_member("tokenizer", "VARCHAR")}
     UNION SELECT run_id, 'eos_differs' FROM described WHERE eos_token <> {sql.json_member("eos_token_id", "HUGEINT")}
-    UNION SELECT run_id, 'vocab_too_small' FROM described WHERE vocab_size < {sql.json_member("vocab_size", "HUGEINT")}"""
+    UNION SELECT run_id, 'vocab_too_small' FROM described
+          WHERE vocab_size < {sql.json_member("vocab_size", "HUGEINT")}"""
 
 
 def vocab_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,8 @@ def step_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _USED_TOKENS = f"""{sql.STREAM}, {sql.RUN_POSITIONS},
     used_tokens AS (
-        SELECT * FROM (SELECT *, sample_id * w + unnest(range(w)) AS pos FROM used) JOIN stream USING (dataset_id, pos))"""
+        SELECT * FROM (SELECT *, sample_id * w + unnest(range(w)) AS pos FROM used)
+        JOIN stream USING (dataset_id, pos))"""
 
 STEP_SUMMARY_SQL = f"""
     WITH {_USED_TOKENS}
@@ -96,7 +98,7 @@ STEP_SUMMARY_SQL = f"""
 
 
 def shard_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each shard a run reads and when it first needs it, to judge what a damaged shard affects."""
+    """How much of each shard a run reads and when it first needs it, to tell what a damaged shard affects."""
     return run_reports.shard_consumption(read_table(spark, data_dir, "train_runs"), stored_streams(spark, data_dir))
 
 

@@ -112,7 +112,8 @@ ENTRIES = """
 
 TAILS = f"""
     log AS (SELECT DISTINCT * FROM log_lines WHERE {IS_LOG}),
-    tails AS (SELECT * FROM log QUALIFY row_number() OVER (PARTITION BY run_id, file_name ORDER BY line_no DESC) <= 30)"""
+    tails AS (
+        SELECT * FROM log QUALIFY row_number() OVER (PARTITION BY run_id, file_name ORDER BY line_no DESC) <= 30)"""
 
 STEP_LINES = rf"""
     matched AS (

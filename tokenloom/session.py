@@ -43,16 +43,15 @@ def parallelism(spark: SparkSession) -> int:
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that it need not be installed on them."""
-    context = spark.sparkContext
-    if context in _shipped:
+    context, package = spark.sparkContext, Path(__file__).parent
+    # If the package is no folder, it was imported from an archive that spark-submit has sent already.
+    if context in _shipped or not package.is_dir():
         return
-    package = Path(__file__).parent
-    if package.is_dir():  # Otherwise it was imported from an archive that spark-submit already sent.
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w") as bundle:
-            for module in sorted(package.rglob("*.py")):
-                bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{new_folder(spark, 'package')}/{package.name}.zip"
-        filesystem.write_bytes(path, archive.getvalue())
-        context.addPyFile(path)
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as bundle:
+        for module in sorted(package.rglob("*.py")):
+            bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{new_folder(spark, package.name)}.zip"
+    filesystem.write_bytes(path, archive.getvalue())
+    context.addPyFile(path)
     _shipped.add(context)

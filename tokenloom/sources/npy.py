@@ -35,7 +35,7 @@ def header(n_tokens: int) -> bytes:
 
 
 def read_layout(head: bytes, file_size: int) -> Layout:
-    """Judge a file by its first bytes and size: ``bad_header``, ``bad_layout``, ``truncated`` or ``ok``."""
+    """Classify a file by its first bytes and size: ``bad_header``, ``bad_layout``, ``truncated`` or ``ok``."""
     data_offset = PREAMBLE_BYTES + int.from_bytes(head[len(MAGIC) : PREAMBLE_BYTES], "little")
     complete = head.startswith(MAGIC) and data_offset <= len(head)
     fields = _header_fields(head[PREAMBLE_BYTES:data_offset]) if complete else None

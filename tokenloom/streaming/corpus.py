@@ -1,7 +1,7 @@
 """Streaming jobs over a corpus that keeps growing.
 
 No document is too late and a repeat may come at any time, so there is no watermark: the state holds every
-``doc_id`` seen. It is spread evenly by that id; use the RocksDB state store for a large corpus.
+``doc_id`` seen, spread evenly by that id.
 """
 
 from __future__ import annotations

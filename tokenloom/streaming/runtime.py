@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tokenloom.session import ship_package
+
 REPLAY_LOADS = 3
 
+# State that no watermark expires outgrows the heap, so by default it is kept in RocksDB.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """A job that keeps its checkpoint and its results under ``output``."""
@@ -34,8 +46,11 @@ class StreamingJob(ABC):
         With an ``interval`` such as ``"1 minute"`` the job keeps running; without, it stops once it has
         caught up.
         """
+        ship_package(self.spark)  # From inside a micro-batch it would reach only that stream's session.
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self.writer(rows).option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
+        writer = self.writer(rows).option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger)
+        with _unless_set(self.spark, STATE_ON_DISK):
+            return writer.start()
 
     def replay(self, table: DataFrame, arrival: Column, n_loads: int = REPLAY_LOADS) -> DataFrame:
         """Backfill from stored history and return the result.
@@ -69,3 +84,16 @@ def split_into_loads(table: DataFrame, arrival: Column, n_loads: int = REPLAY_LO
     cuts = sorted(set(table.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []))
     arrived_by = [F.lit(False), *(arrival <= cut for cut in cuts), F.lit(True)]
     return [table.where(now & ~earlier) for earlier, now in pairwise(arrived_by)]
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session the settings that it has no value for. A stream copies them as it starts."""
+    lent = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tokenloom.functions.arithmetic import div
 from tokenloom.operators.blocks import SHARD_KEY
-from tokenloom.plans.transfer import judge_uploads
+from tokenloom.plans.transfer import check_uploads
 from tokenloom.sources.keyed_table import KeyedTable
 from tokenloom.sources.tables import SCHEMAS
 from tokenloom.streaming.runtime import StreamingJob
@@ -35,9 +35,9 @@ class ShardArrivalStream(StreamingJob):
         return rows.writeStream.foreachBatch(lambda batch, _: self.take_in(batch))
 
     def take_in(self, batch: DataFrame) -> None:
-        """Judge one batch of uploads and update the totals of their datasets."""
+        """Check one batch of uploads and update the totals of their datasets."""
         valid = F.col("status") == "ok"
-        self.uploads.upsert(judge_uploads(batch).withColumn("content", F.when(~valid, F.col("content"))))
+        self.uploads.upsert(check_uploads(batch).withColumn("content", F.when(~valid, F.col("content"))))
 
         touched = batch.select("dataset_id").distinct()
         newest = F.max(F.when(valid, F.struct("uploaded_at", "upload_id", "n_tokens")))

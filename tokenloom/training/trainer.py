@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenloom.functions.arithmetic import ceil_div, div, round_down
 from tokenloom.functions.token_arrays import collect_in_order
 from tokenloom.operators.blocks import TokenStreams
-from tokenloom.operators.joins import lookup_join
+from tokenloom.operators.joins import broadcast_if_small, lookup_join
 from tokenloom.operators.placement import place_samples, step_samples
 from tokenloom.operators.samples import sample_width
 from tokenloom.operators.spans import sample_ranges
@@ -36,6 +36,7 @@ from tokenloom.training.model import ModelSettings, NextTokenModel
 
 REPLICA_TOKENS = 1 << 18
 
+_RUN_SETTINGS = ["sequence_length", "vocab_size", "train_steps"]
 _LEG = ["run_id", "from_step", "step"]
 _SUMS = ["n_replicas", "n_samples", "n_tokens", "loss_sum"]
 _CHECKPOINT_SCHEMA = (
@@ -86,7 +87,7 @@ class Trainer:
                 "replica": F.col("position") % F.col("n_replicas"),
             }
         )
-        keep = ["run_id", "leg", "leg_end", "replica", "step", "position", "sequence_length", "vocab_size", "train_steps"]
+        keep = ["run_id", "leg", "leg_end", "replica", "step", "position", *_RUN_SETTINGS]
         pieces = streams.read(sample_ranges(placed, sample_width()), keep).select(*keep, "start", "ids")
         pieces = write_table(pieces, new_folder(self.spark, "legs"), partition_by=["leg"])
         for number in range(self.legs):
@@ -109,7 +110,7 @@ class Trainer:
         plans = stage_plans.where(F.isnull("error")).join(saved, "run_id", "left").join(stops, "run_id", "left")
 
         def samples_through(step: str) -> Column:
-            return F.greatest(F.col(step) - F.col("start_step") + 1, F.lit(0)) * step_samples()
+            return F.try_multiply(F.greatest(F.col(step) - F.col("start_step") + 1, F.lit(0)), step_samples())
 
         plans = (
             plans.fillna(0, ["saved_step"])
@@ -121,7 +122,8 @@ class Trainer:
         run = Window.partitionBy("run_id")
         final_step = F.max(F.col("start_step") + div(F.col("end_position") - 1, step_samples())).over(run)
         intervals = ceil_div("final_step", "checkpoint_interval") - div("saved_step", "checkpoint_interval")
-        leg_samples = F.least(F.col("leg_steps") * step_samples(), F.sum(F.expr("end_position - first_position")).over(run))
+        launch_samples = F.sum(F.expr("end_position - first_position")).over(run)
+        leg_samples = F.least(F.try_multiply("leg_steps", step_samples()), launch_samples)
         needed = ceil_div(leg_samples * sample_width(), self.replica_tokens)
         return (
             plans.withColumn("final_step", final_step)
@@ -133,7 +135,7 @@ class Trainer:
         """Train every replica of one leg from its run's newest checkpoint."""
         ship_package(self.spark)
         replica, settings = ["run_id", "replica"], self.settings
-        newest = self.checkpoints.read().join(self._saved_steps().hint("shuffle_hash"), ["run_id", "step"])
+        newest = self.checkpoints.read().join(broadcast_if_small(checkpoint(self._saved_steps())), ["run_id", "step"])
         starts = lookup_join(
             pieces.select(*replica).distinct(), newest.select("run_id", "step", "state"), ["run_id"], ["replica"]
         )
