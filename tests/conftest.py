@@ -15,6 +15,7 @@ def spark():
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a clock change in March, to show that times without a zone are left alone.
         "spark.sql.session.timeZone": "America/New_York",

@@ -162,6 +162,13 @@ def test_extending_stops_at_the_budget(spark, tmp_path):
     assert shards_in(tmp_path) == slices(stream_of(DOCUMENTS * 2), 8)[:3]
 
 
+def test_a_budget_is_filled_in_delivery_order_when_deliveries_come_together(spark, tmp_path):
+    early, late = [[number] for number in range(10, 40)], [[99]] * 30
+    together = number_corpus(spark, early, 100, delivery_no=1).union(number_corpus(spark, late, delivery_no=2))
+    open_folder(spark, tmp_path, replace(EIGHT, budget=16)).extend(together)
+    assert shards_in(tmp_path) == slices(stream_of(early), 8)[:2]
+
+
 def test_tokenizing_stops_soon_after_each_subset_has_its_budget(spark):
     corpus = spark.range(60_000).selectExpr(
         "id * id AS doc_id", "if(id % 10 = 0, 'rare', 'common') AS subset", "repeat('a ', 9) AS text"

@@ -119,38 +119,36 @@ class TokenStreams:
 
 
 def reshard(streams: TokenStreams, tokens_per_shard: int) -> DataFrame:
-    """Re-cut every stream into equal shards numbered from 0, keeping an incomplete last one.
-
-    Returns new blocks, each with the old shard numbers ``first_source`` and ``last_source`` it came from.
-    """
+    """Every stream as blocks of equal shards numbered from 0, keeping an incomplete last one."""
     require_positive(tokens_per_shard=tokens_per_shard)
-    spans = streams.spans().select("dataset_id", F.col("shard_no").alias("source"), "start", "n_tokens", "ids")
-    in_shard = cut_spans(spans, tokens_per_shard, "shard_no").withColumn("start", F.col("start") % tokens_per_shard)
+    pieces = cut_spans(streams.spans().drop("shard_no", "block_no"), tokens_per_shard, "shard_no")
     return (
-        cut_spans(in_shard, BLOCK_TOKENS, "block_no")
+        cut_spans(pieces.withColumn("start", F.col("start") % tokens_per_shard), BLOCK_TOKENS, "block_no")
         .groupBy(*SHARD_KEY, F.col("block_no").cast("int").alias("block_no"))
-        .agg(
-            concatenate("start").alias("ids"),
-            F.min("source").alias("first_source"),
-            F.max("source").alias("last_source"),
-        )
+        .agg(concatenate("start").alias("ids"))
     )
 
 
-def summarize_resharded(blocks: DataFrame, tokens_per_shard: int) -> DataFrame:
-    """One row per shard of ``reshard``, with the same wrapping checksum that shard files are given."""
-    tokens = blocks.select(*SHARD_KEY, "block_no", "first_source", "last_source", F.posexplode("ids"))
-    per_block = tokens.groupBy(*BLOCK_KEY, "first_source", "last_source").agg(
-        F.count("*").alias("n_tokens"),
-        F.sum("col").alias("id_sum"),
-        F.sum(F.col("col") * (F.col("pos").cast("bigint") + 1)).alias("checksum"),
+def reshard_sources(streams: TokenStreams, tokens_per_shard: int) -> DataFrame:
+    """For each shard of ``reshard``, the old shards ``first_source`` and ``last_source`` that it spans."""
+    return (
+        cut_spans(streams.index.withColumnRenamed("shard_no", "source"), tokens_per_shard, "shard_no")
+        .groupBy(*SHARD_KEY)
+        .agg(F.min("source").alias("first_source"), F.max("source").alias("last_source"))
     )
-    exact = F.sum(F.col("id_sum").cast("decimal(19)") * F.col("block_no") * BLOCK_TOKENS + F.col("checksum"))
-    per_shard = per_block.groupBy(*SHARD_KEY).agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_tokens") == tokens_per_shard).alias("full_shard"),
-        F.min("first_source").alias("first_source"),
-        F.max("last_source").alias("last_source"),
-        exact.alias("checksum"),
+
+
+def shard_checksums(blocks: DataFrame) -> DataFrame:
+    """``n_tokens`` and the wrapping ``checksum`` of a shard file, for shards in blocks of ``BLOCK_TOKENS``."""
+    per_block = (
+        blocks.select(*BLOCK_KEY, F.posexplode("ids").alias("place", "token"))
+        .groupBy(*BLOCK_KEY)
+        .agg(
+            F.count("*").alias("n_tokens"),
+            F.sum("token").cast("decimal(19)").alias("id_sum"),
+            F.expr("sum(token * (place + 1L)) AS checksum"),
+        )
     )
-    return per_shard.withColumn("checksum", F.expr(f"CAST((checksum + {2**63}) % {2**64} - {2**63} AS BIGINT)"))
+    exact = f"sum(checksum + id_sum * block_no * {BLOCK_TOKENS})"
+    wrapped = F.expr(f"({exact} + {2**63}) % {2**64} - {2**63}").cast("bigint")
+    return per_block.groupBy(*SHARD_KEY).agg(F.sum("n_tokens").alias("n_tokens"), wrapped.alias("checksum"))

@@ -1,17 +1,17 @@
 """Tokenizing no more of a corpus than a token budget needs.
 
 A filter on the running token count cannot be pushed below the tokenizer, so on its own Spark would
-tokenize a whole crawl to keep its first few billion tokens. Instead the corpus is taken in waves of
-ascending ``doc_id``, each sized by the yield of those before, until every subset has enough.
+tokenize a whole crawl to keep its first few billion tokens. Instead the corpus is taken in waves in
+stream order, each sized by the yield of those before, until every subset has enough.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import unit_hash
@@ -28,7 +28,10 @@ BOUNDARY_SAMPLE = 100_000
 
 
 def tokenize_to_budget(
-    corpus: DataFrame, tokenize: Callable[[DataFrame], DataFrame], wanted_tokens: int | None
+    corpus: DataFrame,
+    tokenize: Callable[[DataFrame], DataFrame],
+    wanted_tokens: int | None,
+    order: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Tokenize, for each subset, leading documents with at least ``wanted_tokens``, or all if it has fewer.
 
@@ -36,6 +39,7 @@ def tokenize_to_budget(
         corpus: ``doc_id``, a non-null ``subset``, ``text`` and any others; repeated rows count once.
         tokenize: ``Tokenizer.tokenize`` or ``Tokenizer.count_tokens``.
         wanted_tokens: ``None`` takes everything.
+        order: the columns that give the stream its order.
 
     Returns:
         A materialized frame. How far it overshoots depends on the waves, so callers cut it by exact offsets.
@@ -53,10 +57,10 @@ def tokenize_to_budget(
 
     n_subsets = corpus.select("subset").distinct().count()
     share = min(1.0, BOUNDARY_SAMPLE / n_rows)
-    boundaries = _sample_keys(corpus, share)
+    boundaries = _sample_keys(corpus, order, share)
     waves, yields, pending, reached = [], [], corpus, math.ceil(goal * share)
     while reached < len(boundaries):
-        in_wave = F.col("doc_id") < boundaries[reached]
+        in_wave = _precedes(boundaries[reached])
         waves.append(take(pending.where(in_wave)))
         yields.append(checkpoint(_tokens_per_subset(waves[-1])))
         supply = _tokens_per_subset(reduce(DataFrame.union, yields))
@@ -77,7 +81,14 @@ def _tokens_per_subset(rows: DataFrame) -> DataFrame:
     return rows.groupBy("subset").agg(F.sum("n_tokens").alias("n_tokens"))
 
 
-def _sample_keys(corpus: DataFrame, share: float) -> list[int]:
-    """A bounded, sorted sample of ``doc_id``. It decides where waves end, never what the result is."""
-    keys = corpus.select("doc_id").where(unit_hash("doc_id") < share).distinct()
-    return keys.orderBy("doc_id").limit(2 * BOUNDARY_SAMPLE).toArrow()["doc_id"].to_pylist()
+def _sample_keys(corpus: DataFrame, order: Sequence[str], share: float) -> list[dict]:
+    """A bounded, sorted sample of the order keys. It decides where waves end, never what the result is."""
+    keys = corpus.select(*order).where(unit_hash("doc_id") < share).distinct()
+    return keys.orderBy(*order).limit(2 * BOUNDARY_SAMPLE).toArrow().to_pylist()
+
+
+def _precedes(key: dict) -> Column:
+    """Whether a row sorts before the key, in plain comparisons that let the scan skip files."""
+    (name, value), *rest = key.items()
+    below = F.col(name) < value
+    return below | ((F.col(name) == value) & _precedes(dict(rest))) if rest else below

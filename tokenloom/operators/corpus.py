@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tokenloom.functions.strict_json import parse_object
+from tokenloom.operators.joins import fits_broadcast
+from tokenloom.operators.repeats import drop_repeats
 
 LINE_SCHEMA = (
     StructType()
@@ -29,8 +31,18 @@ def project_text(corpus: DataFrame, *columns: str) -> DataFrame:
 
 
 def distinct_documents(rows: DataFrame) -> DataFrame:
-    """Keep one of the equal rows of each ``doc_id``. Copies collapse before the shuffle."""
-    return rows.dropDuplicates(["doc_id"])
+    """Keep one of the equal rows of each ``doc_id``."""
+    return drop_repeats(rows, ["doc_id"])
+
+
+def pick_documents(corpus: DataFrame, listed: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Join a corpus to a materialized list of ``doc_id``, and keep each document once.
+
+    A short list filters the corpus before any text is shuffled. With a long one, copies collapse first.
+    """
+    if fits_broadcast(listed):
+        return distinct_documents(corpus.join(F.broadcast(listed), "doc_id", how))
+    return distinct_documents(corpus).join(listed.hint("merge"), "doc_id", how)
 
 
 def census(corpus: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import div, unit_hash
 from tokenloom.functions.token_arrays import count_token, length_of
-from tokenloom.operators.corpus import distinct_documents, project_text
+from tokenloom.operators.corpus import distinct_documents, pick_documents, project_text
 from tokenloom.operators.documents import document_lengths
-from tokenloom.operators.joins import broadcast_if_small, lookup_join
+from tokenloom.operators.joins import lookup_join
 from tokenloom.scratch import checkpoint
 from tokenloom.settings import UNKNOWN_TOKEN
 from tokenloom.tokenizing.base import Tokenizer
@@ -63,8 +63,8 @@ def estimate_tokens(corpus: DataFrame, tokenizer: Tokenizer, sample_size: int =
     """Estimate each subset's tokens from about ``sample_size`` of its documents; smaller subsets are exact.
 
     A document's chance to be tokenized is proportional to its size, so the few huge ones, which would
-    otherwise decide the error, are always in. The sample gives tokens per byte, weighted by the inverse
-    chances, and the exact byte count scales that up. The draw is a hash of ``doc_id``, so it repeats.
+    otherwise decide the error, are certain and are counted exactly. The others give a rate of tokens per
+    byte for the remaining bytes. The draw is a hash of ``doc_id``, so it repeats.
     """
     documents = project_text(corpus, "subset")
     # The extra byte stands for the start-of-text piece that even the shortest text can cost.
@@ -81,9 +81,14 @@ def estimate_tokens(corpus: DataFrame, tokenizer: Tokenizer, sample_size: int =
         .select("doc_id", "weight", chance.alias("chance"))
         .where(unit_hash("doc_id") < F.col("chance"))
     )
-    sample = tokenizer.count_tokens(distinct_documents(documents.join(broadcast_if_small(drawn), "doc_id")))
-    rates = sample.groupBy("subset").agg(F.expr("sum((n_tokens - 1) / chance) / sum(weight / chance) AS rate"))
-    estimate = F.col("n_docs") + F.round(F.zeroifnull("rate") * F.col("total_weight")).cast("bigint")
+    sample = tokenizer.count_tokens(pick_documents(documents, drawn, "inner"))
+    rates = sample.groupBy("subset").agg(
+        F.expr("sum(if(chance = 1, n_tokens - 1, 0)) AS certain_tokens"),
+        F.expr("sum(if(chance = 1, weight, 0)) AS certain_weight"),
+        F.expr("avg((n_tokens - 1) / weight) FILTER (WHERE chance < 1) AS rate"),
+    )
+    rest = F.expr("(total_weight - certain_weight) * coalesce(rate, certain_tokens / certain_weight)")
+    estimate = F.col("n_docs") + F.zeroifnull(F.col("certain_tokens") + F.round(rest).cast("bigint"))
     return totals.join(rates, "subset", "left").select(
         "subset", "n_docs", "n_bytes", estimate.alias("estimated_tokens")
     )

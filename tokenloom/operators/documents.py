@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import div, round_down
-from tokenloom.operators.corpus import project_text
+from tokenloom.operators.corpus import pick_documents, project_text
 from tokenloom.operators.joins import broadcast_if_small
 from tokenloom.operators.running import integer_buckets, running_totals
 from tokenloom.operators.shards import stored_tokens
@@ -77,11 +77,11 @@ def document_batches(offsets: DataFrame, size: int = DOCUMENT_BATCH) -> DataFram
 
 
 def keep_full_doc_batches(corpus: DataFrame, size: int = DOCUMENT_BATCH) -> DataFrame:
-    """Drop the last documents of each subset if they do not fill a batch of ``size``."""
+    """Each document once, without the last ones of a subset that do not fill a batch of ``size``."""
     keys = checkpoint(corpus.where(F.isnotnull("text")).select("doc_id", "subset").distinct())
     numbered = document_offsets(keys.withColumn("n_tokens", F.lit(0)))
     left_over = checkpoint(numbered.where(F.col("ordinal") >= round_down("stream_docs", size)).select("doc_id"))
-    return corpus.join(broadcast_if_small(left_over), "doc_id", "left_anti")
+    return pick_documents(corpus, left_over, "left_anti")
 
 
 def kept_documents(offsets: DataFrame, settings: ShardSettings) -> DataFrame:

@@ -35,23 +35,30 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return frame.hint("broadcast" if fits_broadcast(frame) else "merge")
 
 
-def lookup_join(
+def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Inner or left join of ``rows``, which may have a heavy key, to a lookup with few rows per key.
 
-    A lookup that fits is broadcast. Otherwise the rows of a key are split by a hash of ``salt_by``, and
-    adaptive execution can split them further. After a plain join, Spark would also keep the whole key in
-    its one task for every later grouping that starts with the same columns.
+    The rows of a key are split by a hash of ``salt_by``, and adaptive execution can split them further.
+    After a plain join, Spark would also keep the whole key in its one task for every later grouping that
+    starts with the same columns.
     """
-    lookup = checkpoint(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``salted_join`` for many or wide ``rows``: a lookup that fits is broadcast, to spare them the shuffle."""
+    lookup = checkpoint(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, salt_by, how)
+
+
 def explode_range(rows: DataFrame, first: Number, end: Number, name: str) -> DataFrame:
     """Repeat every row for each integer from ``first`` to below ``end``, held in the column ``name``.
 

@@ -14,8 +14,9 @@ from tokenloom.functions.log_lines import (
     is_log,
     launch_time,
 )
-from tokenloom.operators.joins import lookup_join
+from tokenloom.operators.joins import salted_join
 from tokenloom.operators.placement import with_supply
+from tokenloom.operators.repeats import drop_repeats
 
 LOG_KEY = ["run_id", "file_name"]
 LINE_KEY = [*LOG_KEY, "line_no"]
@@ -66,7 +67,7 @@ def step_lines(lines: DataFrame) -> DataFrame:
             field_value(line, "tokens_per_sec").try_cast("bigint").alias("tokens_per_sec"),
         )
     )
-    return parsed.where(F.isnotnull("logged_at")).dropDuplicates(LINE_KEY)
+    return drop_repeats(parsed.where(F.isnotnull("logged_at")), LINE_KEY)
 
 
 def step_metrics(lines: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ def dataset_drift(lines: DataFrame, runs: DataFrame, lengths: DataFrame) -> Data
         .agg(F.min_by("report", "line_no").alias("report"))
     )
     supply = with_supply(runs, lengths).select("run_id", "stream_tokens", "n_samples")
-    return lookup_join(reports, supply, ["run_id"], salt_by=["file_name"]).select(
+    return salted_join(reports, supply, ["run_id"], salt_by=["file_name"]).select(
         *LOG_KEY,
         logged("tokens").alias("logged_tokens"),
         logged("samples").alias("logged_samples"),

@@ -1,6 +1,6 @@
 """Deciding which shuffled positions a run uses, and the rank, micro-batch and step of each.
 
-A plan is a row with the columns of ``BatchSettings`` and a ``dataset_id``: a whole run, or one stage.
+A plan is a row with the columns of ``BatchSettings`` plus ``run_id`` and ``dataset_id``: a run, or one stage.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import Number, as_long, div, round_down
 from tokenloom.functions.token_arrays import concatenate, widen
+from tokenloom.operators.joins import salted_join
 from tokenloom.operators.samples import sample_width
 from tokenloom.operators.shards import stored_totals
 from tokenloom.operators.shuffle import Order, hash_order, take_positions
@@ -40,7 +41,7 @@ def single_run(spark: SparkSession, settings: BatchSettings) -> DataFrame:
 
 def with_supply(plans: DataFrame, lengths: DataFrame) -> DataFrame:
     """Add the dataset's ``stream_tokens`` (null without shards) and the ``n_samples`` they make."""
-    supplied = plans.join(lengths, "dataset_id", "left")
+    supplied = salted_join(plans, lengths, ["dataset_id"], salt_by=["run_id"], how="left")
     return supplied.withColumn("n_samples", div(F.zeroifnull("stream_tokens"), sample_width()))
 
 

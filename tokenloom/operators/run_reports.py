@@ -9,7 +9,7 @@ from tokenloom.functions.arithmetic import div
 from tokenloom.functions.token_arrays import count_token
 from tokenloom.operators.blocks import TokenStreams, shard_sizes
 from tokenloom.operators.chains import follow_links
-from tokenloom.operators.joins import lookup_join
+from tokenloom.operators.joins import salted_join
 from tokenloom.operators.placement import place_samples, plan_runs, step_samples
 from tokenloom.operators.samples import sample_width
 from tokenloom.operators.spans import sample_ranges
@@ -66,7 +66,7 @@ def shard_consumption(runs: DataFrame, streams: TokenStreams) -> DataFrame:
         )
     )
     readers = runs.select("dataset_id", "run_id")
-    shards = lookup_join(shard_sizes(streams.sizes), readers, ["dataset_id"], salt_by=["shard_no"])
+    shards = salted_join(shard_sizes(streams.sizes), readers, ["dataset_id"], salt_by=["shard_no"])
     listed = shards.select("run_id", "shard_no", "n_tokens").join(used, ["run_id", "shard_no"], "left")
     return listed.fillna(0, ["used_tokens", "n_samples"])
 

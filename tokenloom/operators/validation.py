@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from tokenloom.functions.strict_json import parse_object
 from tokenloom.functions.token_arrays import length_of
 from tokenloom.operators.blocks import BLOCK_KEY, SHARD_KEY, block_offsets
-from tokenloom.operators.joins import broadcast_if_small, lookup_join
+from tokenloom.operators.joins import broadcast_if_small, lookup_join, salted_join
 from tokenloom.operators.placement import micro_batch_samples, with_supply
 from tokenloom.scratch import checkpoint
 
@@ -107,9 +107,9 @@ def vocab_range_check(runs: DataFrame, blocks: DataFrame) -> DataFrame:
         )
     )
     totals = sizes.groupBy("dataset_id").agg(F.sum("n_tokens").alias("n_tokens"), F.max("max_id").alias("max_id"))
+    per_model = limits.join(totals, "dataset_id", "left").join(bad, model, "left")
     return (
-        runs.join(totals, "dataset_id", "left")
-        .join(bad, model, "left")
+        salted_join(runs, per_model, model, salt_by=["run_id"])
         .select("run_id", "n_tokens", "max_id", "n_bad", "n_bad_shards", "first_bad_position")
         .fillna(0, ["n_tokens", "n_bad", "n_bad_shards"])
     )

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long
 from tokenloom.functions.token_arrays import concatenate
-from tokenloom.operators.corpus import distinct_documents
-from tokenloom.operators.joins import broadcast_if_small
+from tokenloom.operators.corpus import pick_documents
 from tokenloom.operators.placement import PLACEMENT, place_samples, plan_runs, plan_single_run, single_run
 from tokenloom.operators.running import running_totals_by_any_key
 from tokenloom.operators.samples import sample_width
@@ -37,11 +36,9 @@ def prepare_and_load(
 ) -> Loaded:
     """Write shard files to ``<output>/shards``, check them, and write each rank's samples from those files."""
     folder = f"{output}/shards"
-    if prepare_corpus(spark, corpus, folder, tokenizer, shards).num_shards:
-        folders = [folder]
-    else:
-        folders = []  # The plan then reports that the run has no shards.
-    streams = open_folders(folder_table(spark, folders), shards.prefix)
+    report = prepare_corpus(spark, corpus, folder, tokenizer, shards)
+    # A corpus too small for one shard is no failure; the plan reports that the run has none.
+    streams = open_folders(folder_table(spark, [folder] if report.num_shards else []), shards.prefix)
     return write_samples(plan_runs(single_run(spark, batches), streams.lengths), streams, output, order)
 
 
@@ -73,7 +70,6 @@ def trial_run(
     located = locate(sample_ranges(placed, sample_width()), index, ["dataset_id"])
     wanted = checkpoint(located.select(*PLACEMENT, "doc_id", "start", "n_tokens", "span_offset"))
 
-    lookup = broadcast_if_small(wanted)
-    tokenized = tokenizer.tokenize(distinct_documents(documents.join(lookup, "doc_id", "left_semi")))
-    pieces = slice_ids(tokenized.drop("n_tokens").join(lookup, "doc_id"))
+    tokenized = tokenizer.tokenize(pick_documents(documents, wanted.select("doc_id")))
+    pieces = slice_ids(tokenized.drop("n_tokens").join(wanted.hint("merge"), "doc_id"))
     return pieces.groupBy(*PLACEMENT).agg(concatenate("start").alias("ids"))

@@ -15,7 +15,7 @@ from tokenloom.functions.paths import shard_name
 from tokenloom.functions.token_arrays import length_of
 from tokenloom.operators.blocks import BLOCK_TOKENS
 from tokenloom.operators.budget import tokenize_to_budget
-from tokenloom.operators.corpus import distinct_documents
+from tokenloom.operators.corpus import pick_documents
 from tokenloom.operators.documents import document_offsets, keep_full_doc_batches
 from tokenloom.operators.joins import broadcast_if_small
 from tokenloom.operators.shard_files import numbered_shards
@@ -138,14 +138,18 @@ class ShardFolder:
 
     def plan(self, documents: DataFrame, by_delivery: bool = False) -> None:
         """Begin an instalment: tokenize what the budget still needs and fix where each document lands."""
+        if self._unfinished:
+            raise ValueError(f"{self.path} has an unfinished instalment")
         begin, limit = self.stream_tokens, self.settings.token_limit
         if limit is not None and begin >= limit:
+            logger.warning("%s has reached its budget and takes no more documents", self.path)
             return
         # The folder has one stream, whichever subsets the documents come from.
         rows = documents.selectExpr("doc_id", "'all' AS subset", "ifnull(delivery_no, 0) AS delivery_no", "text")
         if self.settings.document_batch:
             rows = keep_full_doc_batches(rows, self.settings.document_batch)
-        tokenized = tokenize_to_budget(rows, self._tokenize, None if limit is None else limit - begin)
+        order = ["delivery_no", "doc_id"] if by_delivery else ["doc_id"]
+        tokenized = tokenize_to_budget(rows, self._tokenize, None if limit is None else limit - begin, order)
         lengths = checkpoint(tokenized.drop("ids"))
         n_tokens, null_texts, last_delivery = lengths.agg(
             F.zeroifnull(F.sum("n_tokens")), F.count_if(F.isnull("n_tokens")), F.max("delivery_no")
@@ -171,30 +175,22 @@ class ShardFolder:
         if (instalment := self._unfinished) is None:
             return literal_table(self.spark, [], f"shard_no bigint, {RECEIPT_FIELDS}")
         index = self._read_index([instalment])
-        present = None if self._tokenized else checkpoint(self._shard_files().select("shard_no"))
-
-        def wanted_pieces(spans: DataFrame) -> DataFrame:
-            size, limit = self.settings.tokens_per_shard, self.settings.token_limit
-            pieces = cut_shards(spans.withColumn("stream_tokens", as_long(instalment.end)), size)
-            if limit is not None:
-                pieces = pieces.where(F.col("start") < limit)
-            if below is not None:
-                pieces = pieces.where(F.col("shard_no") < below)
-            return pieces.join(present, "shard_no", "left_anti") if present else pieces
-
-        tokenized = self._tokenized or self._tokenize_again(documents, wanted_pieces(index))
-        placed = tokenized.select("doc_id", "ids").join(broadcast_if_small(index), "doc_id")
-        spans = placed.select("start", "n_tokens", "ids")
-        if leftovers := self._leftovers_used_by(instalment):
-            spans = spans.union(leftovers)
+        present = None
+        if (tokenized := self._tokenized) is None:
+            present = broadcast_if_small(checkpoint(self._shard_files().select("shard_no")))
+            tokenized = self._tokenize_again(documents, self._pieces_to_write(index, present, below))
+        self._tokenized = None
 
+        placed = tokenized.select("doc_id", "ids").join(broadcast_if_small(index), "doc_id")
+        spans = self._with_leftovers(placed.select("start", "n_tokens", "ids"), instalment)
         is_shard = F.col("shard_no") < self.num_shards
         shard_path = F.concat(F.lit(f"{self.path}/"), shard_name("shard_no", self.settings.prefix))
+        leftover_tokens = instalment.end - self._leftover_start(instalment)
         receipts = write_shard_files(
-            wanted_pieces(spans),
+            self._pieces_to_write(spans, present, below),
             ["shard_no"],
             path=F.when(is_shard, shard_path).otherwise(self._leftover_path(instalment)),
-            length=F.when(is_shard, F.col("shard_tokens")).otherwise(instalment.end - self._leftover_start(instalment)),
+            length=F.when(is_shard, F.col("shard_tokens")).otherwise(leftover_tokens),
         )
         return receipts.where(is_shard)
 
@@ -214,7 +210,6 @@ class ShardFolder:
         written = self.write_shards(documents)
         if instalment := self._unfinished:
             instalment.finished = True
-            self._tokenized = None
             self._save_journal()
         total_tokens = self.settings.stored_tokens(self.stream_tokens)
         totals = {"num_shards": self.num_shards, "total_tokens": total_tokens}
@@ -222,10 +217,8 @@ class ShardFolder:
         if not totals.items() <= manifest.items():
             write_manifest(self.path, self._arguments | totals)
         null_texts = sum(instalment.null_texts for instalment in self._instalments)
-        logger.info(
-            "%s holds %d shards with %d tokens; %d null texts skipped",
-            *(self.path, self.num_shards, total_tokens, null_texts),
-        )
+        message = "%s holds %d shards with %d tokens; %d null texts skipped"
+        logger.info(message, self.path, self.num_shards, total_tokens, null_texts)
         return PreparationReport(self.num_shards, total_tokens, null_texts, written)
 
     def _tokenize(self, documents: DataFrame) -> DataFrame:
@@ -236,16 +229,24 @@ class ShardFolder:
         needed = checkpoint(pieces.select("doc_id", F.col("ids_hash").alias("planned_hash")).distinct())
         first, last = needed.agg(F.min("doc_id"), F.max("doc_id")).first()
         in_reach = documents.where(F.col("doc_id").between(first, last)).select("doc_id", "text")
-        chosen = in_reach.join(broadcast_if_small(needed), "doc_id", "left_semi")
-        found = needed.join(self._tokenize(distinct_documents(chosen)).hint("merge"), "doc_id", "left")
+        found = needed.join(self._tokenize(pick_documents(in_reach, needed)).hint("merge"), "doc_id", "left")
         changed = F.raise_error(F.format_string("document %d has changed since the preparation began", "doc_id"))
         return found.withColumn("ids", F.when(F.expr("ids_hash = planned_hash"), F.col("ids")).otherwise(changed))
 
-    def _leftovers_used_by(self, instalment: Instalment) -> DataFrame | None:
-        """Spans of the earlier instalments' tokens in the first shard that this one completes."""
+    def _pieces_to_write(self, spans: DataFrame, present: DataFrame | None, below: int | None) -> DataFrame:
+        sized = spans.withColumn("stream_tokens", as_long(self.stream_tokens))
+        pieces = cut_shards(sized, self.settings.tokens_per_shard)
+        if self.settings.token_limit is not None:
+            pieces = pieces.where(F.col("start") < self.settings.token_limit)
+        if below is not None:
+            pieces = pieces.where(F.col("shard_no") < below)
+        return pieces if present is None else pieces.join(present, "shard_no", "left_anti")
+
+    def _with_leftovers(self, spans: DataFrame, instalment: Instalment) -> DataFrame:
+        """Add the earlier instalments' tokens in the first shard that this one completes."""
         shard_start = self.settings.stored_tokens(instalment.begin)
         if instalment.begin == shard_start or self.settings.stored_tokens(instalment.end) == shard_start:
-            return None
+            return spans
         files = [
             {"path": self._leftover_path(earlier), "file_start": self._leftover_start(earlier)}
             for earlier in self._instalments[:-1]
@@ -253,7 +254,7 @@ class ShardFolder:
         ]
         layouts = read_layouts(literal_table(self.spark, files, "path string, file_start bigint"))
         start = F.col("file_start") + as_long("block_no") * BLOCK_TOKENS
-        return read_blocks(layouts, ["file_start"]).select(start, length_of("ids"), "ids")
+        return spans.union(read_blocks(layouts, ["file_start"]).select(start, length_of("ids"), "ids"))
 
     def _leftover_start(self, instalment: Instalment) -> int:
         return max(instalment.begin, self.settings.stored_tokens(instalment.end))

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenloom.functions.paths import SHARD_SUFFIX, base_name, shard_name, shard_number
-from tokenloom.operators.blocks import SHARD_KEY, TokenStreams, reshard, split_into_blocks, summarize_resharded
+from tokenloom.operators.blocks import (
+    SHARD_KEY,
+    TokenStreams,
+    reshard,
+    reshard_sources,
+    shard_checksums,
+    split_into_blocks,
+)
 from tokenloom.operators.shards import cut_shards
 from tokenloom.plans.folders import claim_folders
 from tokenloom.scratch import checkpoint, stage
@@ -108,11 +115,11 @@ def rebuild_manifests(datasets: DataFrame, shards: DataFrame, output: str) -> Da
 
 
 def write_resharded(streams: TokenStreams, tokens_per_shard: int, output: str) -> DataFrame:
-    """Write the streams as a block table with equal shards, and describe each new shard.
-
-    The table has the columns of ``shard_blocks``, followed by the old shards that each block came from.
-    """
-    return summarize_resharded(write_table(reshard(streams, tokens_per_shard), output), tokens_per_shard)
+    """Write the streams as a table shaped like ``shard_blocks`` with equal shards, and describe each shard."""
+    written = shard_checksums(write_table(reshard(streams, tokens_per_shard), output))
+    full = (F.col("n_tokens") == tokens_per_shard).alias("full_shard")
+    described = written.join(reshard_sources(streams, tokens_per_shard).hint("merge"), SHARD_KEY)
+    return described.select(*SHARD_KEY, "n_tokens", full, "first_source", "last_source", "checksum")
 
 
 class ShardTable:

@@ -164,7 +164,7 @@ def collate_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The micro-batches that a trial run on each stored dataset would be fed, without writing them."""
     streams = stored_streams(spark, data_dir)
     settings = {name: F.lit(value) for name, value in asdict(TRIAL_RUN).items()}
-    trials = streams.lengths.select("dataset_id").withColumns(settings)
+    trials = streams.lengths.selectExpr("dataset_id", "dataset_id AS run_id").withColumns(settings)
     placed = placement.place_samples(checkpoint(placement.plan_runs(trials, streams.lengths)))
     pieces = streams.read(sample_ranges(placed, sample_width()), keep=[*placement.PLACEMENT, "sequence_length"])
     return placement.collate_micro_batches(pieces, ["dataset_id"])

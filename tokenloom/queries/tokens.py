@@ -114,7 +114,7 @@ DOCUMENT_BATCHES_SQL = f"""
 def keep_full_doc_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of each language that whole-batch preparation would tokenize."""
     texts = project_text(all_languages(data_dir).read(spark), "subset")
-    return documents.keep_full_doc_batches(texts).select("doc_id", "subset").distinct()
+    return documents.keep_full_doc_batches(texts).select("doc_id", "subset")
 
 
 KEEP_FULL_DOC_BATCHES_SQL = f"""

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import io
+import uuid
 import zipfile
 from collections.abc import Mapping
 from pathlib import Path
 from weakref import WeakSet
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
-from tokenloom.scratch import new_folder
-from tokenloom.sources import filesystem
-
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -47,11 +44,9 @@ def ship_package(spark: SparkSession) -> None:
     # If the package is no folder, it was imported from an archive that spark-submit has sent already.
     if context in _shipped or not package.is_dir():
         return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as bundle:
+    archive = Path(SparkFiles.getRootDirectory(), f"{package.name}-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(archive, "x", strict_timestamps=False) as bundle:
         for module in sorted(package.rglob("*.py")):
-            bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{new_folder(spark, package.name)}.zip"
-    filesystem.write_bytes(path, archive.getvalue())
-    context.addPyFile(path)
+            bundle.write(module, module.relative_to(package.parent))
+    context.addPyFile(str(archive))
     _shipped.add(context)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tokenloom.functions.arithmetic import div
 from tokenloom.operators.blocks import SHARD_KEY
+from tokenloom.operators.joins import lookup_join
 from tokenloom.plans.transfer import check_uploads
 from tokenloom.sources.keyed_table import KeyedTable
 from tokenloom.sources.tables import SCHEMAS
@@ -42,7 +43,7 @@ class ShardArrivalStream(StreamingJob):
         touched = batch.select("dataset_id").distinct()
         newest = F.max(F.when(valid, F.struct("uploaded_at", "upload_id", "n_tokens")))
         shards = (
-            touched.join(self.uploads.read(), "dataset_id")
+            lookup_join(self.uploads.read(), touched, ["dataset_id"], salt_by=["upload_id"])
             .groupBy(*SHARD_KEY)
             .agg(F.count("*").alias("n_uploads"), F.count_if(~valid).alias("n_invalid"), newest.alias("current"))
         )

@@ -46,17 +46,17 @@ class NextTokenModel:
         self.settings = settings
         self.base = math.ceil(max(vocab_size, 2) ** (1 / DIGITS))
         table = (settings.embedding_rows, settings.hidden_size)
-        self._shapes = [table, table, (DIGITS, self.base, settings.hidden_size), (DIGITS, self.base, 1)]
-        self._ends = np.cumsum([math.prod(shape) for shape in self._shapes])
+        shapes = [table, table, (DIGITS, self.base, settings.hidden_size), (DIGITS, self.base, 1)]
+        *ends, size = np.cumsum([math.prod(shape) for shape in shapes])
         if state is None:
-            size = self._ends[-1]
             state = np.append(np.random.default_rng(0).normal(scale=0.1, size=size), np.zeros(2 * size))
         self.state = state.astype(np.float32)
         self.weights, self._momentum, self._variance = np.split(self.state, 3)
+        self._layers = [part.reshape(shape) for part, shape in zip(np.split(self.weights, ends), shapes, strict=True)]
 
     def loss_and_gradient(self, inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
         """Mean cross-entropy of the labels, and its gradient by the weights."""
-        input_table, prefix_table, output, bias = self._unpack(self.weights)
+        input_table, prefix_table, output, bias = self._layers
         level = np.arange(DIGITS)[:, None]
         prefixes, digits = np.divmod(labels // self.base ** (DIGITS - 1 - level), self.base)
         input_rows, prefix_rows = inputs % len(input_table), (prefixes * DIGITS + level) % len(prefix_table)
@@ -89,10 +89,6 @@ class NextTokenModel:
         direction = self._momentum / (np.sqrt(self._variance) + 1e-8)
         self.weights -= rate * (direction + settings.weight_decay * self.weights)
 
-    def _unpack(self, vector: np.ndarray) -> list[np.ndarray]:
-        parts = np.split(vector, self._ends[:-1])
-        return [part.reshape(shape) for part, shape in zip(parts, self._shapes, strict=True)]
-
 
 def _sum_by_row(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     cells = rows[..., None] * table.shape[1] + np.arange(table.shape[1])

@@ -76,7 +76,8 @@ class Trainer:
         Args:
             stops: rows of ``(run_id, stop_step)`` for runs that are to pause earlier.
         """
-        stops = stops or runs.select("run_id", F.col("train_steps").alias("stop_step"))
+        if stops is None:
+            stops = runs.select("run_id", F.col("train_steps").alias("stop_step"))
         plans = checkpoint(self._plan(plan_stages(stage_ranges(runs, stages), streams.lengths), stops))
         origin = round_down("saved_step", "checkpoint_interval")
         leg = div(F.col("step") - origin - 1, "leg_steps")
