@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import asdict
 from functools import partial
+from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ import pytest
 from tests.helpers import (
     hash_permutation,
     number_tokenizer,
+    read_rows,
     slices,
     stored_streams,
     stream_of,
@@ -22,7 +25,7 @@ from tests.helpers import (
 )
 from tokenloom.operators.blocks import TokenStreams
 from tokenloom.operators.placement import plan_runs, single_run
-from tokenloom.operators.shuffle import hash_order
+from tokenloom.operators.shuffle import hash_order, samples_at, take_positions
 from tokenloom.operators.stages import plan_resume, plan_stages, stage_ranges, with_progress
 from tokenloom.operators.twister import twister_order
 from tokenloom.plans import segments
@@ -52,17 +55,27 @@ def numpy_permutation(key: int, size: int) -> list[int]:
     [
         (hash_order, hash_permutation),
         (twister_order, numpy_permutation),
-        (partial(twister_order, task_entries=9), numpy_permutation),
+        (partial(twister_order, max_task_samples=9), numpy_permutation),
     ],
     ids=["hash", "twister", "twister in chunks"],
 )
 def test_orders_equal_their_sequential_definition(spark, as_if_large, order, permutation):
     cases = [(0, 42, 0), (1, 42, 1), (2, 42, 10), (3, 42, 10), (4, 7, 257), (5, 2**32 - 1, 5_000)]
     orders = spark.createDataFrame(cases, "dataset_id bigint, shuffle_key bigint, n_samples bigint")
+    orders = orders.withColumn("end_position", orders.n_samples)
     expected = [(dataset, *placed) for dataset, key, size in cases for placed in enumerate(permutation(key, size))]
     assert tuples(order(orders).select("dataset_id", "position", "sample_id")) == expected
 
 
+def test_a_short_run_ranks_only_the_lowest_digests(spark):
+    plan = spark.sql("SELECT 0L AS dataset_id, 9L AS shuffle_key, 200000L AS n_samples, 1000L AS end_position")
+    assert hash_order(plan).count() < 2_000
+    taken = take_positions(plan.selectExpr("*", "0L AS first_position")).select("position", "sample_id")
+    assert tuples(taken) == list(enumerate(hash_permutation(9, 200_000)[:1_000]))
+    with pytest.raises(Exception, match="has no sample"):
+        samples_at(plan.selectExpr("*", "5000L AS position"), plan).collect()
+
+
 def test_known_orders_of_ten_samples():
     assert hash_permutation(42, 10) == [8, 5, 6, 3, 7, 1, 9, 2, 4, 0]
     assert numpy_permutation(42, 10) == [8, 1, 5, 0, 7, 2, 9, 4, 3, 6]
@@ -90,6 +103,24 @@ def test_ranks_read_the_batches_of_a_single_machine_loader(spark, tmp_path):
     assert tuples(report) == [(0, 21, 10, 8, None), (1, 0, 0, 0, "no_shards")]
 
 
+def test_staged_batches_equal_a_loader_per_stage_and_rank(spark, awkward_dir):
+    streams, listed, expected = stored_streams(awkward_dir), read_rows(awkward_dir, "run_stages"), []
+    for run in read_rows(awkward_dir, "train_runs"):
+        dp, size, accumulation = run["dp"], run["micro_batch_size"], run["accumulation"]
+        stages = sorted((s for s in listed if s["run_id"] == run["run_id"]), key=itemgetter("start_step", "stage_no"))
+        if len({stage["stage"] for stage in stages}) < len(stages):
+            continue
+        cut = slices(streams[run["dataset_id"]], run["sequence_length"] + 1)
+        for stage, following in pairwise([*stages, {"start_step": run["train_steps"] + 1}]):
+            n_steps = max(0, min(following["start_step"], run["train_steps"] + 1) - stage["start_step"])
+            order = numpy_permutation(stage["shuffle_key"], len(cut))[: n_steps * dp * size * accumulation]
+            for rank in range(dp):
+                for number, batch in enumerate(slices(order[rank : len(order) // dp * dp : dp], size)):
+                    place = (run["run_id"], stage["start_step"] + number // accumulation, rank, number)
+                    expected.append((*place, [cut[n][:-1] for n in batch], [cut[n][1:] for n in batch]))
+    assert tuples(loading.staged_batches_twister(spark, awkward_dir)) == sorted(expected)
+
+
 def test_segments_can_be_read_in_order_without_spark(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(segments, "MAX_SEGMENT_TOKENS", 100)
     streams = counting_streams(spark, 1_200)

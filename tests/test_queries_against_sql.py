@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import tokenloom.queries
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_LARGE, assert_matches_sql
+from tokenloom.session import ship_package
 
 
 def _queries_with_sql():
@@ -19,14 +21,26 @@ def _queries_with_sql():
                 yield pytest.param(query, sql, id=name)
 
 
-each_query = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir):
+    """Runs the selected comparisons a few at a time, since one query on small tables leaves most cores idle."""
+    ship_package(spark)
+    as_if_large = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(name, value)
+    setups = {"large plans": (as_if_large, awkward_dir), "small plans": (spark, str(data_root / "sf0.01"))}
 
+    def compare(query, sql, setup):
+        session, data_dir = setups[setup]
+        assert_matches_sql(query(session, data_dir), sql, data_dir)
 
-@each_query
-def test_with_the_plans_for_large_input(spark, as_if_large, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {test.nodeid: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_with_the_plans_for_small_input(spark, data_root, query, sql):
-    assert_matches_sql(query(spark, str(data_root / "sf0.01")), sql, data_root / "sf0.01")
+@pytest.mark.parametrize("setup", ["large plans", "small plans"])
+@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+def test_query_agrees_with_sql(request, comparisons, query, sql, setup):
+    comparisons[request.node.nodeid].result()

@@ -68,7 +68,7 @@ def test_a_stopped_and_resumed_run_equals_an_unbroken_loop(spark, launch_inputs,
 
     legs = resumed.history().select("from_step", "step", "n_samples")
     assert tuples(legs) == [(0, 33, 264), (33, 60, 216), (60, 80, 160)]
-    assert resumed.checkpoints.read().where("step = 80").first().state == pytest.approx(model.state, abs=1e-5)
+    assert resumed.checkpoints().where("step = 80").first().state == pytest.approx(model.state, abs=1e-5)
 
 
 def test_averaged_replicas_learn_to_predict_unseen_batches(spark, launch_inputs, tmp_path):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tokenloom.functions.strict_json import parse_object
-from tokenloom.operators.joins import fits_broadcast
+from tokenloom.operators.joins import broadcast_if_small, fits_broadcast
 from tokenloom.operators.repeats import drop_repeats
+from tokenloom.scratch import checkpoint
 
 LINE_SCHEMA = (
     StructType()
@@ -87,5 +88,5 @@ def mark_repeated_keys(parsed: DataFrame) -> DataFrame:
     sound = parsed.where("status = 'ok'")
     firsts = sound.groupBy("doc_id").agg(F.min("line_id").alias("line_id"))
     repeats = sound.join(firsts, "line_id", "left_anti").select("line_id", F.lit("repeated_key").alias("repeat"))
-    marked = parsed.join(repeats, "line_id", "left")
+    marked = parsed.join(broadcast_if_small(checkpoint(repeats)), "line_id", "left")
     return marked.withColumn("status", F.coalesce("repeat", "status")).drop("repeat")

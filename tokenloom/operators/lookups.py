@@ -72,6 +72,7 @@ def fetch_samples(
     sized = lookup_join(indexed, orders, ["dataset_id"], salt_by=["request_id"])
     positions = checkpoint(sized.withColumn("position", F.pmod("idx", "n_samples")))
     answer = ["request_id", "position", "sample_id"]
-    pieces = streams.read(sample_ranges(samples_at(positions, positions, order), sequence_length + 1), keep=answer)
+    samples = samples_at(positions, positions.withColumn("end_position", F.col("position") + 1), order)
+    pieces = streams.read(sample_ranges(samples, sequence_length + 1), keep=answer)
     found = pieces.groupBy(*answer).agg(widen(concatenate("start")).alias("input_ids"))
     return requests.select("request_id").join(found.hint("merge"), "request_id", "left")

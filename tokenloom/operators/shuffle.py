@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long, div
@@ -18,7 +18,8 @@ from tokenloom.settings import SHUFFLE_KEY
 # What fixes an order. Runs and stages that agree in these share one.
 ORDER_KEY = ["dataset_id", "shuffle_key", "n_samples"]
 
-# Takes materialized rows with an ORDER_KEY; returns, for each distinct key, the sample_id at every position.
+# Takes materialized rows with an ORDER_KEY and an end_position. Returns for each distinct key the
+# sample_id at every position, or at least at those below its greatest end_position.
 Order = Callable[[DataFrame], DataFrame]
 
 
@@ -26,12 +27,14 @@ def hash_order(orders: DataFrame) -> DataFrame:
     """Order samples by the hex MD5 of ``<shuffle_key>:<sample_id>``.
 
     Digests are uniform, so a prefix of half as many hex digits as ``n_samples`` has makes about the square
-    root of that number of buckets, each with about as many samples.
+    root of that number of buckets, each with about as many samples. For the same reason a short run on a
+    large dataset needs only the lowest digests, and the others are never shuffled or sorted.
     """
-    digest = F.md5(F.concat_ws(":", "shuffle_key", "sample_id"))
-    distinct = orders.select(*ORDER_KEY).distinct()
+    distinct = orders.groupBy(*ORDER_KEY).agg(_digest_bound(F.max("end_position")).alias("bound"))
+    samples = explode_range(distinct, 0, "n_samples", "sample_id")
+    hashed = samples.withColumn("digest", F.md5(F.concat_ws(":", "shuffle_key", "sample_id")))
     ranked = running_totals(
-        explode_range(distinct, 0, "n_samples", "sample_id").withColumn("digest", digest),
+        hashed.where("bound IS NULL OR digest < bound"),
         group=ORDER_KEY,
         order=["digest", "sample_id"],
         buckets=[F.left("digest", F.shiftright(F.length(F.hex("n_samples")), 1))],
@@ -42,8 +45,9 @@ def hash_order(orders: DataFrame) -> DataFrame:
 
 
 def samples_at(positions: DataFrame, orders: DataFrame, order: Order = hash_order) -> DataFrame:
-    """Add the ``sample_id`` at each row's ``position``. ``orders`` holds every ``ORDER_KEY`` that occurs."""
-    return positions.join(order(orders).hint("merge"), [*ORDER_KEY, "position"])
+    """Add the ``sample_id`` at each row's ``position``. One that ``orders`` does not cover fails the job."""
+    found = positions.join(order(orders).hint("merge"), [*ORDER_KEY, "position"], "left")
+    return found.withColumn("sample_id", F.coalesce("sample_id", F.raise_error("a position has no sample")))
 
 
 def take_positions(plans: DataFrame, order: Order = hash_order) -> DataFrame:
@@ -63,7 +67,7 @@ def shuffled_positions(
     streams: TokenStreams, sequence_length: int, shuffle_key: int = SHUFFLE_KEY, order: Order = hash_order
 ) -> DataFrame:
     """The ``position`` of every ``sample_id`` of every dataset."""
-    return order(dataset_orders(streams, sequence_length, shuffle_key))
+    return order(dataset_orders(streams, sequence_length, shuffle_key).withColumn("end_position", F.col("n_samples")))
 
 
 def shuffle_samples(
@@ -73,3 +77,12 @@ def shuffle_samples(
     positions = shuffled_positions(streams, sequence_length, shuffle_key, order)
     pieces = streams.read(sample_ranges(positions, sequence_length + 1), keep=["position", "sample_id"])
     return pieces.groupBy("dataset_id", "position", "sample_id").agg(concatenate("start").alias("ids"))
+
+
+def _digest_bound(wanted: Column) -> Column:
+    """A digest above the ``wanted`` lowest of ``n_samples``; null if nearly all are wanted.
+
+    The margin makes the chance of too low a bound smaller than 1e-40, and ``samples_at`` would notice.
+    """
+    share = (wanted + 15 * F.sqrt(wanted) + 250) / F.col("n_samples")
+    return F.when(share < 0.9, F.format_string("%015x", F.ceil(share * 16**15)))

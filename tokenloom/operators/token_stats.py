@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenloom.functions.arithmetic import div
 from tokenloom.functions.token_arrays import concatenate
 from tokenloom.operators.blocks import TokenStreams
-from tokenloom.operators.running import running_totals
+from tokenloom.operators.running import BUCKET_BITS, running_totals
 from tokenloom.operators.shuffle import shuffled_positions
 from tokenloom.operators.spans import sample_ranges
 from tokenloom.scratch import checkpoint
@@ -30,7 +30,7 @@ def vocab_usage(blocks: DataFrame, vocab: DataFrame) -> DataFrame:
         usage,
         group=[],
         order=["token"],
-        buckets=[F.shiftright("token", 14)],
+        buckets=[F.shiftright("token", BUCKET_BITS)],  # Ids have 32 bits, so there are at most 2^18 buckets.
         before={"below": "n_occurrences"},
         totals={"stored": "below"},
     )

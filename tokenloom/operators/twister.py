@@ -20,37 +20,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokenloom.functions.arithmetic import as_long
 from tokenloom.operators.chains import follow_links
 from tokenloom.operators.shuffle import ORDER_KEY
 from tokenloom.scratch import checkpoint
 from tokenloom.session import parallelism, ship_package
 
-# The most entries or draws that one task holds at a time: 32 MB.
-TASK_ENTRIES = 1 << 22
+# The longest order that one task shuffles in memory, at four bytes per sample.
+MAX_TASK_SAMPLES = 1 << 25
+CHUNK_ROWS = 1 << 20
 
 _ORDER_FIELDS = ", ".join(f"{name} bigint" for name in ORDER_KEY)
 
 
-def twister_order(orders: DataFrame, task_entries: int = TASK_ENTRIES) -> DataFrame:
+def twister_order(orders: DataFrame, max_task_samples: int = MAX_TASK_SAMPLES) -> DataFrame:
     """A sample order (see ``shuffle.Order``) equal to NumPy's. Keys must lie in [0, 2^32)."""
     spark = orders.sparkSession
     ship_package(spark)
     distinct = orders.where("n_samples > 0").select(*ORDER_KEY).distinct().repartition(parallelism(spark))
-    fits = F.col("n_samples") <= task_entries
-    short = distinct.where(fits).mapInArrow(_permute, f"{_ORDER_FIELDS}, sample_ids array<int>")
-    short = short.select(*ORDER_KEY, F.posexplode("sample_ids"))
-    short = short.select(*ORDER_KEY, as_long("pos").alias("position"), as_long("col").alias("sample_id"))
+    fits = F.col("n_samples") <= max_task_samples
+    short = (
+        distinct.where(fits)
+        .mapInArrow(_permute, f"{_ORDER_FIELDS}, first bigint, sample_ids array<bigint>")
+        .select("*", F.posexplode("sample_ids").alias("place", "sample_id"))
+        .selectExpr(*ORDER_KEY, "first + place AS position", "sample_id")
+    )
     if orders.where(~fits).isEmpty():
         return short
-    return short.unionByName(_resolve_swaps(_draw_swaps(distinct.where(~fits), task_entries)))
+    swaps = _draw_swaps(distinct.where(~fits), chunk=min(CHUNK_ROWS, max_task_samples))
+    return short.unionByName(_resolve_swaps(swaps))
+
+
+def reject_unusable_keys(plans: DataFrame) -> DataFrame:
+    """Give the ``error`` ``bad_shuffle_key`` to plans with a key that cannot seed the generator."""
+    unusable = ~F.col("shuffle_key").between(0, 2**32 - 1)
+    return plans.withColumn("error", F.coalesce("error", F.when(unusable, "bad_shuffle_key")))
 
 
 def _permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     generator = np.random.RandomState()
     for order in _rows(batches):
         generator.seed(order["shuffle_key"])
-        yield _batch(order, sample_ids=[generator.permutation(order["n_samples"]).astype(np.int32)])
+        entries = np.arange(order["n_samples"], dtype=np.int32)
+        generator.shuffle(entries)
+        for first in range(0, len(entries), CHUNK_ROWS):
+            yield _batch(order, first=[first], sample_ids=[entries[first : first + CHUNK_ROWS].astype(np.int64)])
 
 
 def _draw_swaps(orders: DataFrame, chunk: int) -> DataFrame:

@@ -13,6 +13,7 @@ from tokenloom.operators.samples import sample_width
 from tokenloom.operators.shuffle import take_positions
 from tokenloom.operators.spans import sample_ranges
 from tokenloom.operators.stages import plan_resume, plan_resume_without_skip, plan_stages, stage_ranges
+from tokenloom.operators.twister import reject_unusable_keys, twister_order
 from tokenloom.plans.end_to_end import prepare_and_load, trial_run
 from tokenloom.plans.loading import write_batches, write_placements
 from tokenloom.queries import sql_parts as sql
@@ -63,6 +64,15 @@ STAGE_SAMPLES_SQL = f"""
     FROM shuffled WHERE NOT repeats AND p < least(m, g::HUGEINT * n_steps) // b * b"""
 
 
+def staged_batches_twister(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the very micro-batches that a single-machine loader feeds each run: stage by stage, in NumPy's order."""
+    stages = stage_ranges(*read_tables(spark, data_dir, "train_runs", "run_stages"))
+    streams = stored_streams(spark, data_dir)
+    plans = reject_unusable_keys(plan_stages(stages, streams.lengths))
+    batches = write_batches(plans, streams, new_folder(spark, "batches"), twister_order).rows
+    return batches.select("run_id", "step", "rank", "micro_batch", "input_ids", "label_ids")
+
+
 def resume_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the placements for a restart, in which each stage gets exactly what it has not yet consumed."""
     plans = plan_resume(stages_with_progress(spark, data_dir), stored_lengths(spark, data_dir))

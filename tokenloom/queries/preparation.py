@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from tokenloom.queries.inputs import (
     tokenized_documents,
 )
 from tokenloom.scratch import new_folder
+from tokenloom.settings import DOCUMENT_BATCH
 from tokenloom.sources.manifests import MANIFEST_SCHEMA
 from tokenloom.tokenizing.pretrained import PretrainedTokenizer
 
@@ -35,6 +38,20 @@ def prepare_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.written.select("shard_no", base_name("path").alias("file_name"), "n_tokens", "id_sum", "checksum")
 
 
+def prepare_whole_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the very shards of a single-machine preparation, which never tokenizes an unfinished last batch."""
+    settings, tokenizer = replace(SMALL_SHARDS, document_batch=DOCUMENT_BATCH), table_tokenizer(spark, data_dir)
+    report = prepare_corpus(spark, hindi_corpus(data_dir), new_folder(spark, "shards"), tokenizer, settings)
+    return report.written.select("shard_no", "n_tokens", "checksum")
+
+
+PREPARE_WHOLE_BATCHES_SQL = f"""
+    WITH {sql.encoded(sql.HINDI)}
+    SELECT pos // 10000 AS shard_no, count(*) AS n_tokens, sum(token * (pos % 10000 + 1))::BIGINT AS checksum
+    FROM tokens SEMI JOIN (SELECT doc_id FROM docs WHERE ordinal < total_docs // 1000 * 1000) USING (doc_id)
+    WHERE pos < 2000000000 GROUP BY 1 HAVING count(*) = 10000"""
+
+
 def prepare_shards_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare in two sittings: stop after half the shards, then finish from what is on disk alone."""
     corpus, tokenizer = hindi_corpus(data_dir), table_tokenizer(spark, data_dir)

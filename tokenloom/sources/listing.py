@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenloom.scratch import checkpoint
+from tokenloom.scratch import checkpoint, stage
 from tokenloom.sources import filesystem
 from tokenloom.sources.file_tasks import for_each_file, spread_files
 from tokenloom.sources.tables import literal_table
@@ -40,7 +40,8 @@ def list_trees(folders: DataFrame) -> DataFrame:
     levels = [checkpoint(for_each_file(spread_files(roots), _itself, _ENTRY))]
     while not (deepest := levels[-1].where("is_dir")).isEmpty():
         levels.append(checkpoint(list_folders(spread_files(deepest.select(F.col("path").alias("folder"))))))
-    return reduce(DataFrame.unionByName, levels).dropDuplicates(["path"])
+    # As Parquet the listing has a size that Spark knows when it plans joins.
+    return stage(reduce(DataFrame.unionByName, levels).dropDuplicates(["path"]))
 
 
 def _itself(row: dict) -> Iterator[dict]:

@@ -61,7 +61,7 @@ class ShardStream(StreamingJob):
             .groupBy("shard_no")
             .agg(F.min("delivery_no").alias("opened_by"), F.max("delivery_no").alias("closed_by"))
         )
-        return deliveries.join(folder.describe_shards(), "shard_no")
+        return deliveries.join(folder.describe_shards().hint("merge"), "shard_no")
 
     def _folder(self) -> ShardFolder:
         return ShardFolder(self.spark, f"{self.output}/shards", self.tokenizer, self.settings, self.source, "resume")

@@ -16,29 +16,30 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import ceil_div, div, round_down
 from tokenloom.functions.token_arrays import collect_in_order
 from tokenloom.operators.blocks import TokenStreams
-from tokenloom.operators.joins import broadcast_if_small, lookup_join
+from tokenloom.operators.joins import explode_range
 from tokenloom.operators.placement import place_samples, step_samples
 from tokenloom.operators.samples import sample_width
 from tokenloom.operators.spans import sample_ranges
 from tokenloom.operators.stages import plan_stages, stage_ranges
-from tokenloom.scratch import checkpoint, new_folder
+from tokenloom.scratch import checkpoint
 from tokenloom.session import parallelism, ship_package
 from tokenloom.settings import UNKNOWN_TOKEN, require_positive
-from tokenloom.sources.keyed_table import KeyedTable
-from tokenloom.sources.tables import write_table
+from tokenloom.sources import filesystem
+from tokenloom.sources.tables import literal_table
 from tokenloom.training.model import ModelSettings, NextTokenModel
 
 REPLICA_TOKENS = 1 << 18
 
-_RUN_SETTINGS = ["sequence_length", "vocab_size", "train_steps"]
-_LEG = ["run_id", "from_step", "step"]
-_SUMS = ["n_replicas", "n_samples", "n_tokens", "loss_sum"]
+_REPLICA = ["run_id", "replica"]
+_RUN_SETTINGS = ["sequence_length", "vocab_size", "train_steps", "n_replicas"]
+_LEG = ["run_id", "from_step", "step", "n_replicas"]
+_SUMS = ["n_samples", "n_tokens", "loss_sum"]
 _CHECKPOINT_SCHEMA = (
     "run_id bigint, from_step bigint, step bigint, n_replicas bigint, n_samples bigint, n_tokens bigint, "
     "loss_sum double, state array<float>"
@@ -46,7 +47,7 @@ _CHECKPOINT_SCHEMA = (
 
 
 class Trainer:
-    """Trains runs and keeps their checkpoints in a table at ``path``.
+    """Trains runs and appends their checkpoints, one row each, to a Parquet table at ``path``.
 
     Args:
         legs: the most checkpoints that one launch saves per run. More legs keep replicas closer together.
@@ -63,95 +64,99 @@ class Trainer:
     ):
         require_positive(legs=legs, replica_tokens=replica_tokens)
         self.spark = spark
+        self.path = filesystem.qualify(spark, path)
         self.settings = settings
         self.legs = legs
         self.replica_tokens = replica_tokens
-        self.checkpoints = KeyedTable(spark, path, _CHECKPOINT_SCHEMA, ["run_id", "step"])
 
     def launch(self, runs: DataFrame, stages: DataFrame, streams: TokenStreams, stops: DataFrame | None = None) -> None:
         """Train every run from its newest checkpoint until its steps or its samples run out.
 
-        Runs without stages or with a repeated stage name are left out, as in loading.
+        Runs without stages or with a repeated stage name are left out, as in loading. Ids beyond a run's
+        vocabulary count as the unknown token.
 
         Args:
             stops: rows of ``(run_id, stop_step)`` for runs that are to pause earlier.
         """
-        if stops is None:
-            stops = runs.select("run_id", F.col("train_steps").alias("stop_step"))
-        plans = checkpoint(self._plan(plan_stages(stage_ranges(runs, stages), streams.lengths), stops))
-        origin = round_down("saved_step", "checkpoint_interval")
-        leg = div(F.col("step") - origin - 1, "leg_steps")
+        runs = runs.withColumn("stop_step", F.lit(None)) if stops is None else runs.join(stops, "run_id", "left")
+        plans = checkpoint(self._plan_legs(plan_stages(stage_ranges(runs, stages), streams.lengths)))
+        leg = div(F.col("step") - F.col("origin") - 1, "leg_steps")
         placed = place_samples(plans).withColumns(
             {
                 "leg": leg,
-                "leg_end": F.least(origin + (leg + 1) * F.col("leg_steps"), "final_step"),
+                "leg_end": F.least(F.col("origin") + (leg + 1) * F.col("leg_steps"), "final_step"),
                 "replica": F.col("position") % F.col("n_replicas"),
             }
         )
-        keep = ["run_id", "leg", "leg_end", "replica", "step", "position", *_RUN_SETTINGS]
-        pieces = streams.read(sample_ranges(placed, sample_width()), keep).select(*keep, "start", "ids")
-        pieces = write_table(pieces, new_folder(self.spark, "legs"), partition_by=["leg"])
+        keep = [*_REPLICA, "leg", "leg_end", "step", "position", *_RUN_SETTINGS]
+        pieces = checkpoint(streams.read(sample_ranges(placed, sample_width()), keep).select(*keep, "start", "ids"))
         for number in range(self.legs):
-            self.checkpoints.upsert(_average(self._train_replicas(pieces.where(F.col("leg") == number))))
+            running = plans.where(F.col("origin") + number * F.col("leg_steps") < F.col("final_step"))
+            replicas = self._train_replicas(pieces.where(F.col("leg") == number), running)
+            _average(replicas).write.parquet(self.path, mode="append")
+
+    def checkpoints(self) -> DataFrame:
+        """Every saved checkpoint, with the ``state`` of a ``NextTokenModel``."""
+        if filesystem.describe(self.path) is None:
+            return literal_table(self.spark, [], _CHECKPOINT_SCHEMA)
+        return self.spark.read.schema(_CHECKPOINT_SCHEMA).parquet(self.path)
 
     def history(self) -> DataFrame:
         """Per checkpoint: the step it continued from, what was trained on since, and the ``mean_loss``.
 
-        Every batch is scored before the model learns from it, so this is a loss on unseen data.
+        Every batch is scored before the model learns from it, so within a stage this is a held-out loss.
         """
-        saved = self.checkpoints.read()
+        saved = self.checkpoints()
         return saved.withColumn("mean_loss", F.col("loss_sum") / F.col("n_tokens")).drop("loss_sum", "state")
 
-    def _saved_steps(self) -> DataFrame:
-        return self.checkpoints.read().groupBy("run_id").agg(F.max("step").alias("step"))
-
-    def _plan(self, stage_plans: DataFrame, stops: DataFrame) -> DataFrame:
+    def _plan_legs(self, stage_plans: DataFrame) -> DataFrame:
         """Narrow the stages to the steps of this launch, and size each run's legs and replicas."""
-        saved = self._saved_steps().withColumnRenamed("step", "saved_step")
-        plans = stage_plans.where(F.isnull("error")).join(saved, "run_id", "left").join(stops, "run_id", "left")
 
-        def samples_through(step: str) -> Column:
-            return F.try_multiply(F.greatest(F.col(step) - F.col("start_step") + 1, F.lit(0)), step_samples())
+        def samples_through(step: Column) -> Column:
+            return F.try_multiply(F.greatest(step - F.col("start_step") + 1, F.lit(0)), step_samples())
 
-        plans = (
-            plans.fillna(0, ["saved_step"])
-            .withColumn("stop_step", F.least("stop_step", "train_steps"))
-            .withColumn("first_position", samples_through("saved_step"))
-            .withColumn("end_position", F.least("end_position", samples_through("stop_step")))
+        saved = self.checkpoints().groupBy("run_id").agg(F.max("step").alias("saved_step"))
+        saved_step, stop_step = F.zeroifnull("saved_step"), F.least("stop_step", "train_steps")
+        remaining = (
+            stage_plans.where(F.isnull("error"))
+            .join(saved, "run_id", "left")
+            .withColumn("first_position", samples_through(saved_step))
+            .withColumn("end_position", F.least("end_position", samples_through(stop_step)))
             .where("first_position < end_position")
         )
         run = Window.partitionBy("run_id")
         final_step = F.max(F.col("start_step") + div(F.col("end_position") - 1, step_samples())).over(run)
-        intervals = ceil_div("final_step", "checkpoint_interval") - div("saved_step", "checkpoint_interval")
+        intervals = ceil_div(F.col("final_step") - F.col("origin"), "checkpoint_interval")
         launch_samples = F.sum(F.expr("end_position - first_position")).over(run)
         leg_samples = F.least(F.try_multiply("leg_steps", step_samples()), launch_samples)
         needed = ceil_div(leg_samples * sample_width(), self.replica_tokens)
         return (
-            plans.withColumn("final_step", final_step)
+            remaining.withColumns({"origin": round_down(saved_step, "checkpoint_interval"), "final_step": final_step})
             .withColumn("leg_steps", ceil_div(intervals, self.legs) * F.col("checkpoint_interval"))
             .withColumn("n_replicas", F.when(needed == 1, 1).otherwise(ceil_div(needed, "dp") * F.col("dp")))
         )
 
-    def _train_replicas(self, pieces: DataFrame) -> DataFrame:
+    def _train_replicas(self, pieces: DataFrame, plans: DataFrame) -> DataFrame:
         """Train every replica of one leg from its run's newest checkpoint."""
         ship_package(self.spark)
-        replica, settings = ["run_id", "replica"], self.settings
-        newest = self.checkpoints.read().join(broadcast_if_small(checkpoint(self._saved_steps())), ["run_id", "step"])
-        starts = lookup_join(
-            pieces.select(*replica).distinct(), newest.select("run_id", "step", "state"), ["run_id"], ["replica"]
+        settings, n_tasks = self.settings, parallelism(self.spark)
+        newest = (
+            self.checkpoints()
+            .select("run_id", "step", "state")
+            .join(plans.select("run_id", "n_replicas").distinct().hint("merge"), "run_id")
+            .groupBy("run_id", "n_replicas")
+            .agg(F.max("step").alias("step"), F.max_by("state", "step").alias("state"))
         )
-
-        def by_replica(frame: DataFrame) -> GroupedData:
-            # Both sides stem from the pieces, and cogroup needs them to have columns of their own.
-            return frame.toDF(*frame.columns).repartition(parallelism(self.spark), *replica).groupBy(*replica)
+        starts = explode_range(newest, 0, "n_replicas", "replica")
 
         def train(own_pieces: pa.Table, start: pa.Table) -> pa.Table:
-            return _train_replica(own_pieces, start, settings)
+            return pa.Table.from_pylist([_train_replica(own_pieces, start, settings)] if own_pieces.num_rows else [])
 
-        return checkpoint(by_replica(pieces).cogroup(by_replica(starts)).applyInArrow(train, _CHECKPOINT_SCHEMA))
+        work, states = (frame.repartition(n_tasks, *_REPLICA).groupBy(*_REPLICA) for frame in (pieces, starts))
+        return checkpoint(work.cogroup(states).applyInArrow(train, _CHECKPOINT_SCHEMA))
 
 
-def _train_replica(pieces: pa.Table, start: pa.Table, settings: ModelSettings) -> pa.Table:
+def _train_replica(pieces: pa.Table, start: pa.Table, settings: ModelSettings) -> dict:
     run = pieces.drop_columns("ids").slice(0, 1).to_pylist()[0]
     width = run["sequence_length"] + 1
     pieces = pieces.sort_by([(name, "ascending") for name in ("step", "position", "start")])
@@ -159,32 +164,36 @@ def _train_replica(pieces: pa.Table, start: pa.Table, settings: ModelSettings) -
     samples = np.where(tokens < run["vocab_size"], tokens, UNKNOWN_TOKEN).reshape(-1, width)
     sample_steps = pieces["step"].to_numpy()[pc.list_parent_indices(pieces["ids"]).to_numpy()[::width]]
 
-    model = NextTokenModel(settings, run["vocab_size"], start["state"][0].values.to_numpy() if start else None)
+    from_step, state = (start["step"][0].as_py(), start["state"][0].values.to_numpy()) if start.num_rows else (0, None)
+    model, loss_sum = NextTokenModel(settings, run["vocab_size"], state), 0.0
     steps, firsts = np.unique(sample_steps, return_index=True)
-    loss_sum = 0.0
     for step, (first, end) in zip(steps.tolist(), pairwise([*firsts, len(samples)]), strict=True):
         inputs, labels = samples[first:end, :-1].ravel(), samples[first:end, 1:].ravel()
         loss, gradient = model.loss_and_gradient(inputs, labels)
         model.update(gradient, settings.rate_at(step, run["train_steps"]))
         loss_sum += loss * len(labels)
 
-    leg = [run["run_id"], start["step"][0].as_py() if start else 0, run["leg_end"]]
-    sums = [1, len(samples), len(samples) * (width - 1), loss_sum]
-    return pa.table([[value] for value in (*leg, *sums, model.state)], [*_LEG, *_SUMS, "state"])
+    return {
+        "run_id": run["run_id"],
+        "from_step": from_step,
+        "step": run["leg_end"],
+        "n_replicas": run["n_replicas"],
+        "n_samples": len(samples),
+        "n_tokens": len(samples) * run["sequence_length"],
+        "loss_sum": loss_sum,
+        "state": model.state,
+    }
 
 
 def _average(replicas: DataFrame) -> DataFrame:
     """One checkpoint per run: its replicas' states, weighted by their tokens and added up on the map side."""
-    totals = replicas.groupBy(*_LEG).agg(*(F.sum(name).alias(name) for name in _SUMS))
-    sized = lookup_join(
-        replicas.select("run_id", F.col("n_tokens").alias("weight"), "state"), totals, ["run_id"], salt_by=["state"]
-    )
+    mean = F.expr("float(sum(n_tokens * double(value)) / sum(n_tokens)) AS value")
     averaged = (
-        sized.where("n_replicas > 1")
-        .select(*totals.columns, "weight", F.posexplode("state").alias("place", "value"))
-        .groupBy(*totals.columns, "place")
-        .agg(F.sum(F.col("weight") / F.col("n_tokens") * F.col("value")).cast("float").alias("value"))
-        .groupBy(*totals.columns)
-        .agg(collect_in_order("value", "place").alias("state"))
+        replicas.where("n_replicas > 1")
+        .select(*_LEG, *_SUMS, F.posexplode("state").alias("place", "value"))
+        .groupBy(*_LEG, "place")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS), mean)
+        .groupBy(*_LEG)
+        .agg(*(F.max(name).alias(name) for name in _SUMS), collect_in_order("value", "place").alias("state"))
     )
-    return sized.where("n_replicas = 1").drop("weight").unionByName(averaged)
+    return replicas.where("n_replicas = 1").unionByName(averaged)
