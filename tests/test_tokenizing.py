@@ -17,7 +17,7 @@ from tokenloom.queries import corpus, tokens
 from tokenloom.queries.inputs import BYTE_LEVEL_MODEL, SUBWORD_MODEL
 from tokenloom.sources.tables import read_table
 from tokenloom.tokenizing.base import CHUNK_BYTES, ID_LISTS, FunctionTokenizer
-from tokenloom.tokenizing.distinct_words import encode_distinct_words, splits_before_spaces
+from tokenloom.tokenizing.distinct_words import WordCache, splits_before_spaces
 from tokenloom.tokenizing.pretrained import PretrainedTokenizer
 from tokenloom.tokenizing.vocabulary import JoinedVocabulary, vocabulary_tokenizer
 
@@ -41,13 +41,12 @@ fragments = st.sampled_from(FRAGMENTS) | st.sampled_from(WHITE_SPACE) | st.text(
 
 
 @settings(max_examples=1_500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(fragments).map("".join), min_size=1))
-def test_encoding_distinct_words_changes_no_id(texts):
-    def encode(words):
-        return pa.array(map(byte_level_ids, words.to_pylist()), ID_LISTS)
-
-    sliced = pa.array(["left out", *texts])[1:]
-    assert encode_distinct_words(sliced, encode).to_pylist() == list(map(byte_level_ids, texts))
+@given(st.lists(st.lists(fragments).map("".join), min_size=1), st.sampled_from([0, 200, 1 << 20]))
+def test_encoding_each_word_once_changes_no_id(texts, max_bytes):
+    cache = WordCache(lambda words: pa.array(map(byte_level_ids, words.to_pylist()), ID_LISTS), max_bytes)
+    for batch in (texts[:1], texts, texts[::-1]):
+        sliced = pa.array(["left out", *batch])[1:]
+        assert cache.encode(sliced).to_pylist() == list(map(byte_level_ids, batch))
 
 
 def test_only_plain_byte_level_models_are_encoded_by_word():

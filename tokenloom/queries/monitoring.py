@@ -110,7 +110,7 @@ LOSS_SPIKE_SAMPLES_SQL = f"""
         WHERE earlier.step = now.step - 1 AND now.loss > 1.5 * earlier.loss AND start_step <= now.step GROUP BY 1, 2),
     places AS (
         SELECT *, sample_id * w + unnest(range(w)) AS pos
-        FROM spikes JOIN shuffled USING (run_id, stage_no) WHERE start_step + p // g = step AND p < m // b * b)
+        FROM spikes JOIN shuffled USING (run_id, stage_no) WHERE p // g = step - start_step AND p < m // b * b)
     SELECT run_id, step, p AS position, sample_id, (p % dp)::INT AS rank, list(token::BIGINT ORDER BY pos) AS input_ids
     FROM places JOIN stream USING (dataset_id, pos) GROUP BY ALL"""
 

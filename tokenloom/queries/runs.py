@@ -117,7 +117,7 @@ def consumption_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 CONSUMPTION_STATS_SQL = f"""
     WITH {sql.STAGES}
     SELECT dataset_id, folder, count(DISTINCT run_id) AS n_runs, sum(greatest(c, 0))::BIGINT AS samples,
-           sum(greatest(c * sequence_length, 0))::BIGINT AS tokens
+           sum(if(c > 0, c * sequence_length, 0))::BIGINT AS tokens
     FROM datasets LEFT JOIN train_runs USING (dataset_id) LEFT JOIN newest USING (run_id) GROUP BY ALL"""
 
 

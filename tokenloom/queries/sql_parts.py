@@ -72,7 +72,7 @@ STAGES = f"""{RUNS},
         FROM run_stages s JOIN runs USING (run_id)),
     stages AS (
         SELECT *, greatest(0, last_step - start_step + 1) AS n_steps,
-               least(n_steps, greatest(0, last_step - coalesce(saved_step, 0))) AS r
+               least(n_steps, greatest(0, last_step - greatest(saved_step, 0))) AS r
         FROM ranged LEFT JOIN newest USING (run_id, stage))"""
 
 STAGE_POSITIONS = f"""{STAGES},

@@ -1,4 +1,4 @@
-"""Encoding each distinct word of a batch once, for byte-level tokenizers.
+"""Encoding each distinct word only once, for byte-level tokenizers.
 
 Their splitting pattern always breaks between a visible character and a following space, and never looks
 back. A text can therefore be cut there without changing its ids, and most of the resulting words repeat.
@@ -11,7 +11,10 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
+from tokenloom.tokenizing.base import ID_LISTS
+
 SPACE = ord(" ")
+MAX_CACHE_BYTES = 32 << 20
 
 
 def splits_before_spaces(model) -> bool:
@@ -27,8 +30,30 @@ def splits_before_spaces(model) -> bool:
     )
 
 
-def encode_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """What ``encode(texts)`` gives, with ``encode`` applied to the distinct words only."""
+class WordCache:
+    """Gives what ``encode`` gives for texts, calling it only for words that it has not kept.
+
+    It keeps the words it meets until ``max_bytes`` are full, by when it has the frequent ones.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = MAX_CACHE_BYTES):
+        self._encode = encode
+        self._max_bytes = max_bytes
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        words, first_words = _split(texts)
+        n_kept = len(self._words)
+        distinct = pa.concat_arrays([self._words, words]).dictionary_encode()  # The kept words stay in front.
+        ids = pa.concat_arrays([self._ids, self._encode(distinct.dictionary[n_kept:])])
+        if distinct.dictionary.nbytes + ids.nbytes <= self._max_bytes:
+            self._words, self._ids = distinct.dictionary, ids
+        word_ids = ids.take(distinct.indices[n_kept:])
+        return pa.ListArray.from_arrays(word_ids.offsets.take(first_words), word_ids.values)
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words in order, each with the white space before it, and the offsets of each text among them."""
     texts = pa.concat_arrays([texts.cast(pa.large_string())])  # A copy whose buffers start at the first text.
     text_starts = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8, text_starts[-1])
@@ -38,10 +63,7 @@ def encode_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array
     is_start[text_starts] = True
     word_starts = np.flatnonzero(is_start)
     words = pa.LargeStringArray.from_buffers(len(word_starts) - 1, pa.py_buffer(word_starts), pa.py_buffer(data))
-
-    distinct = words.dictionary_encode()
-    word_ids = encode(distinct.dictionary).take(distinct.indices)
-    return pa.ListArray.from_arrays(word_ids.offsets.take(np.searchsorted(word_starts, text_starts)), word_ids.values)
+    return words, np.searchsorted(word_starts, text_starts)
 
 
 def _ends_visible_character(data: np.ndarray) -> np.ndarray:

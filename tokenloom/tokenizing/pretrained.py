@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokenloom.sources import filesystem
 from tokenloom.tokenizing.base import ID_LISTS, Tokenizer, encode_in_tasks
-from tokenloom.tokenizing.distinct_words import encode_distinct_words, splits_before_spaces
+from tokenloom.tokenizing.distinct_words import WordCache, splits_before_spaces
 
 MAX_MODEL_BYTES = 256 << 20
 
@@ -42,10 +42,7 @@ class _JsonModel:
         self.vocab_size = self._model.get_vocab_size()
         candidates = map(self._model.token_to_id, EOS_SPELLINGS)
         self.eos_token_id = next((token for token in candidates if token is not None), None)
-        self._words_are_independent = splits_before_spaces(self._model)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        return encode_distinct_words(texts, self._encode) if self._words_are_independent else self._encode(texts)
+        self.encode = WordCache(self._encode).encode if splits_before_spaces(self._model) else self._encode
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         encodings = self._model.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)

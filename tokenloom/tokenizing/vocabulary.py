@@ -68,6 +68,8 @@ class JoinedVocabulary(Tokenizer):
         self._vocab = vocab.select("piece", "token")
 
     def encode(self, documents: DataFrame) -> DataFrame:
+        if documents.isStreaming:
+            raise ValueError("a vocabulary too large to broadcast can tokenize a stream only inside foreachBatch")
         word = ["doc_id", "word_no"]
         texts = documents.dropDuplicates(["doc_id"])
         words = texts.select("doc_id", F.posexplode(words_of("text")).alias("word_no", "piece"))
