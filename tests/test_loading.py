@@ -25,7 +25,7 @@ from tests.helpers import (
 )
 from tokenloom.operators.blocks import TokenStreams
 from tokenloom.operators.placement import plan_runs, single_run
-from tokenloom.operators.shuffle import hash_order, samples_at, take_positions
+from tokenloom.operators.shuffle import hash_order, take_positions
 from tokenloom.operators.stages import plan_resume, plan_stages, stage_ranges, with_progress
 from tokenloom.operators.twister import twister_order
 from tokenloom.plans import segments
@@ -54,26 +54,25 @@ def numpy_permutation(key: int, size: int) -> list[int]:
     ("order", "permutation"),
     [
         (hash_order, hash_permutation),
+        (partial(hash_order, max_array_samples=9), hash_permutation),
         (twister_order, numpy_permutation),
         (partial(twister_order, max_task_samples=9), numpy_permutation),
     ],
-    ids=["hash", "twister", "twister in chunks"],
+    ids=["hash", "hash in buckets", "twister", "twister in chunks"],
 )
 def test_orders_equal_their_sequential_definition(spark, as_if_large, order, permutation):
     cases = [(0, 42, 0), (1, 42, 1), (2, 42, 10), (3, 42, 10), (4, 7, 257), (5, 2**32 - 1, 5_000)]
     orders = spark.createDataFrame(cases, "dataset_id bigint, shuffle_key bigint, n_samples bigint")
-    orders = orders.withColumn("end_position", orders.n_samples)
+    plans = orders.selectExpr("*", "0L AS first_position", "n_samples AS end_position")
     expected = [(dataset, *placed) for dataset, key, size in cases for placed in enumerate(permutation(key, size))]
-    assert tuples(order(orders).select("dataset_id", "position", "sample_id")) == expected
+    assert tuples(take_positions(plans, order).select("dataset_id", "position", "sample_id")) == expected
 
 
-def test_a_short_run_ranks_only_the_lowest_digests(spark):
-    plan = spark.sql("SELECT 0L AS dataset_id, 9L AS shuffle_key, 200000L AS n_samples, 1000L AS end_position")
-    assert hash_order(plan).count() < 2_000
-    taken = take_positions(plan.selectExpr("*", "0L AS first_position")).select("position", "sample_id")
-    assert tuples(taken) == list(enumerate(hash_permutation(9, 200_000)[:1_000]))
-    with pytest.raises(Exception, match="has no sample"):
-        samples_at(plan.selectExpr("*", "5000L AS position"), plan).collect()
+def test_a_short_run_sorts_only_the_lowest_digests(spark):
+    plan = spark.sql("SELECT 0L AS dataset_id, 9L AS shuffle_key, 200000L AS n_samples, 3000L AS end_position")
+    assert sum(len(span.sample_ids) for span in hash_order(plan).collect()) < 6_000
+    taken = take_positions(plan.selectExpr("*", "1000L AS first_position")).select("position", "sample_id")
+    assert tuples(taken) == list(enumerate(hash_permutation(9, 200_000)))[1_000:3_000]
 
 
 def test_known_orders_of_ten_samples():

@@ -15,7 +15,7 @@ from tokenloom.operators.corpus import project_text
 from tokenloom.operators.documents import document_offsets
 from tokenloom.operators.joins import lookup_join
 from tokenloom.operators.logs import tail_lines
-from tokenloom.operators.shuffle import hash_order
+from tokenloom.operators.shuffle import take_positions
 from tokenloom.plans.preparation import ShardFolder
 from tokenloom.queries.inputs import hindi_corpus
 from tokenloom.scratch import shared_folder
@@ -52,8 +52,9 @@ def one_shard(rows: DataFrame) -> DataFrame:
 
 
 def one_sample_order(rows: DataFrame) -> DataFrame:
-    order = hash_order(rows.selectExpr("1L AS dataset_id", "42L AS shuffle_key", "count(*) AS n_samples"))
-    return order.withColumn("start", 5 * F.col("position"))
+    order = rows.selectExpr("1L AS dataset_id", "42L AS shuffle_key", "count(*) AS n_samples")
+    plan = order.selectExpr("*", "0L AS first_position", "n_samples AS end_position")
+    return take_positions(plan).withColumn("start", 5 * F.col("position"))
 
 
 def one_lookup_key(rows: DataFrame) -> DataFrame:

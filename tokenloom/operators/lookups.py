@@ -13,7 +13,7 @@ from tokenloom.functions.arithmetic import as_long, div
 from tokenloom.functions.token_arrays import concatenate, widen
 from tokenloom.operators.blocks import SHARD_KEY, TokenStreams, shard_offsets, shard_sizes
 from tokenloom.operators.joins import lookup_join
-from tokenloom.operators.shuffle import Order, dataset_orders, hash_order, samples_at
+from tokenloom.operators.shuffle import Order, dataset_orders, hash_order, take_positions
 from tokenloom.operators.spans import sample_ranges
 from tokenloom.scratch import checkpoint
 from tokenloom.settings import SHUFFLE_KEY
@@ -70,9 +70,9 @@ def fetch_samples(
     orders = dataset_orders(streams, sequence_length, shuffle_key)
     indexed = requests.where(F.isnotnull("idx")).select("request_id", "dataset_id", "idx")
     sized = lookup_join(indexed, orders, ["dataset_id"], salt_by=["request_id"])
-    positions = checkpoint(sized.withColumn("position", F.pmod("idx", "n_samples")))
+    position = F.pmod("idx", "n_samples")
+    wanted = checkpoint(sized.withColumns({"first_position": position, "end_position": position + 1}))
     answer = ["request_id", "position", "sample_id"]
-    samples = samples_at(positions, positions.withColumn("end_position", F.col("position") + 1), order)
-    pieces = streams.read(sample_ranges(samples, sequence_length + 1), keep=answer)
+    pieces = streams.read(sample_ranges(take_positions(wanted, order), sequence_length + 1), keep=answer)
     found = pieces.groupBy(*answer).agg(widen(concatenate("start")).alias("input_ids"))
     return requests.select("request_id").join(found.hint("merge"), "request_id", "left")

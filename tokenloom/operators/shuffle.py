@@ -7,53 +7,56 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.functions.arithmetic import as_long, div
-from tokenloom.functions.token_arrays import concatenate
+from tokenloom.functions.arithmetic import as_long, ceil_div, div
+from tokenloom.functions.evaluation import once
+from tokenloom.functions.token_arrays import concatenate, length_of
 from tokenloom.operators.blocks import TokenStreams
 from tokenloom.operators.joins import explode_range
-from tokenloom.operators.running import running_totals
-from tokenloom.operators.spans import sample_ranges
+from tokenloom.operators.running import integer_buckets, running_totals
+from tokenloom.operators.spans import clip_spans, cut_spans, sample_ranges, slice_ids
+from tokenloom.scratch import checkpoint
+from tokenloom.session import parallelism
 from tokenloom.settings import SHUFFLE_KEY
 
 # What fixes an order. Runs and stages that agree in these share one.
 ORDER_KEY = ["dataset_id", "shuffle_key", "n_samples"]
 
-# Takes materialized rows with an ORDER_KEY and an end_position. Returns for each distinct key the
-# sample_id at every position, or at least at those below its greatest end_position.
+# Takes materialized rows with an ORDER_KEY and an end_position. Returns each distinct order, at least up to
+# its greatest end_position, as spans: arrays of sample_ids for the positions from start on.
 Order = Callable[[DataFrame], DataFrame]
 
+# The longest order that is sorted as one array, without a shuffle.
+MAX_ARRAY_SAMPLES = 1 << 15
+CELL_POSITIONS = 1_024
 
-def hash_order(orders: DataFrame) -> DataFrame:
-    """Order samples by the hex MD5 of ``<shuffle_key>:<sample_id>``.
 
-    Digests are uniform, so a prefix of half as many hex digits as ``n_samples`` has makes about the square
-    root of that number of buckets, each with about as many samples. For the same reason a short run on a
-    large dataset needs only the lowest digests, and the others are never shuffled or sorted.
-    """
-    distinct = orders.groupBy(*ORDER_KEY).agg(_digest_bound(F.max("end_position")).alias("bound"))
-    samples = explode_range(distinct, 0, "n_samples", "sample_id")
-    hashed = samples.withColumn("digest", F.md5(F.concat_ws(":", "shuffle_key", "sample_id")))
-    ranked = running_totals(
-        hashed.where("bound IS NULL OR digest < bound"),
-        group=ORDER_KEY,
-        order=["digest", "sample_id"],
-        buckets=[F.left("digest", F.shiftright(F.length(F.hex("n_samples")), 1))],
-        before={"position": 1},
-        n_rows=orders.agg(F.zeroifnull(F.max("n_samples"))).first()[0],
+def hash_order(orders: DataFrame, max_array_samples: int = MAX_ARRAY_SAMPLES) -> DataFrame:
+    """Order samples by the hex MD5 of ``<shuffle_key>:<sample_id>``."""
+    distinct = orders.where("n_samples > 0").groupBy(*ORDER_KEY).agg(F.max("end_position").alias("wanted"))
+    fits = F.col("n_samples") <= max_array_samples
+    hashed = F.transform(F.sequence(as_long(0), F.col("n_samples") - 1), _with_digest)
+    short = (
+        distinct.where(fits)
+        .repartition(parallelism(orders.sparkSession))
+        .select(*ORDER_KEY, as_long(0).alias("start"), F.sort_array(hashed)["sample_id"].alias("sample_ids"))
     )
-    return ranked.select(*ORDER_KEY, "position", "sample_id")
-
-
-def samples_at(positions: DataFrame, orders: DataFrame, order: Order = hash_order) -> DataFrame:
-    """Add the ``sample_id`` at each row's ``position``. One that ``orders`` does not cover fails the job."""
-    found = positions.join(order(orders).hint("merge"), [*ORDER_KEY, "position"], "left")
-    return found.withColumn("sample_id", F.coalesce("sample_id", F.raise_error("a position has no sample")))
+    return short if orders.where(~fits).isEmpty() else short.unionByName(_sort_in_buckets(distinct.where(~fits)))
 
 
 def take_positions(plans: DataFrame, order: Order = hash_order) -> DataFrame:
-    """Repeat each row for every ``position`` in ``[first_position, end_position)``, with its ``sample_id``."""
-    plans = plans.where("first_position < end_position")
-    return samples_at(explode_range(plans, "first_position", "end_position", "position"), plans, order)
+    """Repeat each row for every ``position`` in ``[first_position, end_position)``, with its ``sample_id``.
+
+    Plans and orders meet cell by cell of positions. Single samples appear only after that join.
+    """
+    first, end = F.col("first_position"), F.col("end_position")
+    plans = plans.where(first < end)
+    cells = explode_range(plans, div(first, CELL_POSITIONS), ceil_div(end, CELL_POSITIONS), "cell")
+    spans = order(plans).select(*ORDER_KEY, "start", once(F.col("sample_ids")).alias("ids"))
+    parts = cut_spans(spans.withColumn("n_tokens", length_of("ids")), CELL_POSITIONS, "cell")
+    matched = cells.join(parts.hint("merge"), [*ORDER_KEY, "cell"])
+    wanted = slice_ids(clip_spans(matched, first, end).where("n_tokens > 0"))
+    taken = wanted.select(*plans.columns, "start", F.col("ids").alias("sample_ids"))
+    return _one_row_per_sample(taken.repartition(parallelism(plans.sparkSession)))
 
 
 def dataset_orders(streams: TokenStreams, sequence_length: int, shuffle_key: int = SHUFFLE_KEY) -> DataFrame:
@@ -67,7 +70,8 @@ def shuffled_positions(
     streams: TokenStreams, sequence_length: int, shuffle_key: int = SHUFFLE_KEY, order: Order = hash_order
 ) -> DataFrame:
     """The ``position`` of every ``sample_id`` of every dataset."""
-    return order(dataset_orders(streams, sequence_length, shuffle_key).withColumn("end_position", F.col("n_samples")))
+    orders = dataset_orders(streams, sequence_length, shuffle_key)
+    return _one_row_per_sample(order(orders.withColumn("end_position", F.col("n_samples"))))
 
 
 def shuffle_samples(
@@ -79,10 +83,41 @@ def shuffle_samples(
     return pieces.groupBy("dataset_id", "position", "sample_id").agg(concatenate("start").alias("ids"))
 
 
-def _digest_bound(wanted: Column) -> Column:
-    """A digest above the ``wanted`` lowest of ``n_samples``; null if nearly all are wanted.
+def _with_digest(sample_id: Column) -> Column:
+    return F.struct(F.md5(F.concat_ws(":", "shuffle_key", sample_id)).alias("digest"), sample_id.alias("sample_id"))
+
 
-    The margin makes the chance of too low a bound smaller than 1e-40, and ``samples_at`` would notice.
+def _sort_in_buckets(orders: DataFrame) -> DataFrame:
+    """Long hash orders as one span per digest prefix.
+
+    Digests are uniform, so three hex digits fewer than ``n_samples`` has leave 256 to 4,096 samples per
+    prefix. For the same reason a short run needs only the lowest prefixes, and the other samples are never
+    shuffled. The margin makes the chance of keeping too few smaller than 1e-40; the job would then fail.
     """
-    share = (wanted + 15 * F.sqrt(wanted) + 250) / F.col("n_samples")
-    return F.when(share < 0.9, F.format_string("%015x", F.ceil(share * 16**15)))
+    digits = F.greatest(F.length(F.hex("n_samples")) - 3, F.lit(1))
+    needed_share = (F.col("wanted") + 15 * F.sqrt("wanted") + 250) / F.col("n_samples")
+    sized = orders.withColumns({"digits": digits, "n_prefixes": F.ceil(needed_share * F.pow(16, digits))})
+    buckets = checkpoint(
+        explode_range(sized, 0, "n_samples", "sample_id")
+        .withColumn("hashed", once(_with_digest(F.col("sample_id"))))
+        .withColumn("prefix", F.conv(F.left("hashed.digest", "digits"), 16, 10).cast("bigint"))
+        .where("prefix < n_prefixes")
+        .groupBy(*ORDER_KEY, "wanted", "prefix")
+        .agg(F.sort_array(F.collect_list("hashed"))["sample_id"].alias("sample_ids"))
+    )
+    placed = running_totals(
+        buckets,
+        group=ORDER_KEY,
+        order=["prefix"],
+        buckets=integer_buckets("prefix"),
+        before={"start": length_of("sample_ids")},
+        totals={"kept": "start"},
+    )
+    start = F.when(F.expr("kept >= wanted"), F.col("start")).otherwise(F.raise_error("too few samples were kept"))
+    return placed.select(*ORDER_KEY, start.alias("start"), "sample_ids")
+
+
+def _one_row_per_sample(spans: DataFrame) -> DataFrame:
+    # No span is empty. The outer form only stops Spark from adding a filter that computes the array again.
+    samples = spans.select("*", F.posexplode_outer("sample_ids").alias("position", "sample_id"))
+    return samples.withColumn("position", F.col("start") + F.col("position")).drop("start", "sample_ids")

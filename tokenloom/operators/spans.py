@@ -25,7 +25,7 @@ def cut_spans(spans: DataFrame, width: Number, unit: str) -> DataFrame:
     """
     start, length, width = F.col("start"), F.col("n_tokens"), as_long(width)
     units = spans.where(length > 0).withColumn(unit, _units_touched(start, length, width))
-    pieces = _clip(units, F.col(unit) * width, (F.col(unit) + 1) * width)
+    pieces = clip_spans(units, F.col(unit) * width, (F.col(unit) + 1) * width)
     return slice_ids(pieces) if "ids" in spans.columns else pieces
 
 
@@ -49,7 +49,7 @@ def locate(ranges: DataFrame, index: DataFrame, stream: Sequence[str]) -> DataFr
     neighbours = on_grid(ranges, "range_start", "range_tokens").join(
         on_grid(index, "start", "n_tokens").hint("merge"), [*stream, "_cell"]
     )
-    overlaps = _clip(neighbours, F.col("range_start"), F.col("range_start") + F.col("range_tokens"))
+    overlaps = clip_spans(neighbours, F.col("range_start"), F.col("range_start") + F.col("range_tokens"))
     first_shared_cell = div("start", CELL_TOKENS) == F.col("_cell")
     return overlaps.where((F.col("n_tokens") > 0) & first_shared_cell).drop("_cell")
 
@@ -59,6 +59,13 @@ def sample_ranges(samples: DataFrame, width: Number) -> DataFrame:
     return samples.withColumns({"range_start": F.col("sample_id") * as_long(width), "range_tokens": as_long(width)})
 
 
+def clip_spans(spans: DataFrame, low: Column, high: Column) -> DataFrame:
+    """Narrow ``start`` and ``n_tokens`` to ``[low, high)`` and add ``span_offset``; the ids are left whole."""
+    start = F.col("start")
+    first, end = F.greatest(start, low), F.least(start + F.col("n_tokens"), high)
+    return spans.withColumns({"start": first, "n_tokens": end - first, "span_offset": first - start})
+
+
 def slice_ids(pieces: DataFrame) -> DataFrame:
     """Narrow the ``ids`` of a whole span to the ``n_tokens`` from ``span_offset``."""
     first, length = (F.col("span_offset") + 1).cast("int"), F.col("n_tokens").cast("int")
@@ -67,9 +74,3 @@ def slice_ids(pieces: DataFrame) -> DataFrame:
 
 def _units_touched(start: Column, length: Column, width: Column) -> Column:
     return F.explode(F.sequence(div(start, width), div(start + length - 1, width)))
-
-
-def _clip(spans: DataFrame, low: Column, high: Column) -> DataFrame:
-    start = F.col("start")
-    first, end = F.greatest(start, low), F.least(start + F.col("n_tokens"), high)
-    return spans.withColumns({"start": first, "n_tokens": end - first, "span_offset": first - start})

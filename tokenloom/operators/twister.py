@@ -38,12 +38,7 @@ def twister_order(orders: DataFrame, max_task_samples: int = MAX_TASK_SAMPLES) -
     ship_package(spark)
     distinct = orders.where("n_samples > 0").select(*ORDER_KEY).distinct().repartition(parallelism(spark))
     fits = F.col("n_samples") <= max_task_samples
-    short = (
-        distinct.where(fits)
-        .mapInArrow(_permute, f"{_ORDER_FIELDS}, first bigint, sample_ids array<bigint>")
-        .select("*", F.posexplode("sample_ids").alias("place", "sample_id"))
-        .selectExpr(*ORDER_KEY, "first + place AS position", "sample_id")
-    )
+    short = distinct.where(fits).mapInArrow(_permute, f"{_ORDER_FIELDS}, start bigint, sample_ids array<bigint>")
     if orders.where(~fits).isEmpty():
         return short
     swaps = _draw_swaps(distinct.where(~fits), chunk=min(CHUNK_ROWS, max_task_samples))
@@ -62,8 +57,8 @@ def _permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         generator.seed(order["shuffle_key"])
         entries = np.arange(order["n_samples"], dtype=np.int32)
         generator.shuffle(entries)
-        for first in range(0, len(entries), CHUNK_ROWS):
-            yield _batch(order, first=[first], sample_ids=[entries[first : first + CHUNK_ROWS].astype(np.int64)])
+        for start in range(0, len(entries), CHUNK_ROWS):
+            yield _batch(order, start=[start], sample_ids=[entries[start : start + CHUNK_ROWS].astype(np.int64)])
 
 
 def _draw_swaps(orders: DataFrame, chunk: int) -> DataFrame:
@@ -114,7 +109,7 @@ def _resolve_swaps(swaps: DataFrame) -> DataFrame:
     source = F.struct(*ORDER_KEY, F.coalesce("previous", "step").alias("step"))
     traced = swaps.withColumn("node", source).join(follow_links(links).hint("merge"), "node")
     sample_id = F.when(F.isnull("previous"), F.col("target")).otherwise(F.col("end.step"))
-    return traced.select(*ORDER_KEY, F.col("step").alias("position"), sample_id.alias("sample_id"))
+    return traced.select(*ORDER_KEY, F.col("step").alias("start"), F.array(sample_id).alias("sample_ids"))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

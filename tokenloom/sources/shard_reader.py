@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokenloom.functions.evaluation import once
 from tokenloom.functions.token_arrays import length_of
 from tokenloom.operators.blocks import BLOCK_TOKENS
 from tokenloom.session import ship_package
@@ -92,8 +93,7 @@ def decode_contents(files: DataFrame) -> DataFrame:
         columns = [pa.array(statuses), pa.array(arrays, pa.list_(pa.int32()))]
         return pa.StructArray.from_arrays(columns, ["status", "ids"])
 
-    # Unlike a projection, the generator is not copied into later filters, so files are decoded once.
-    decoded = files.select("*", F.inline(F.array(decode("content"))))
+    decoded = files.withColumn("decoded", once(decode("content"))).select(*files.columns, "decoded.*")
     return decoded.withColumn("n_tokens", length_of("ids"))
 
 
