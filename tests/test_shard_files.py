@@ -17,7 +17,7 @@ from tokenloom.plans.folders import folder_inventory, open_folders, shard_layout
 from tokenloom.plans.transfer import ShardTable, export_datasets, import_contents, import_folders, write_resharded
 from tokenloom.queries import shard_files
 from tokenloom.sources.listing import folder_table
-from tokenloom.sources.shard_reader import RANGE_TOKENS, decode_contents
+from tokenloom.sources.shard_reader import RANGE_TOKENS
 from tokenloom.sources.shard_writer import Tally, write_shard_files
 
 
@@ -35,7 +35,7 @@ def write_folder(folder, files: dict) -> str:
 
 def test_uploads_become_bounded_blocks_or_go_to_quarantine(spark, tmp_path):
     uploads = table(spark, "shard_uploads", (upload(n, content) for n, (content, _) in enumerate(UPLOAD_CASES)))
-    blocks, quarantine = import_contents(decode_contents(uploads), str(tmp_path / "out"))
+    blocks, quarantine = import_contents(uploads, str(tmp_path / "out"))
     refused = [(n, content, status) for n, (content, status) in enumerate(UPLOAD_CASES) if status != "ok"]
     assert tuples(quarantine.select("upload_id", "content", "reason")) == refused
     assert tuples(blocks.where("upload_id = 0").select("block_no", F.size("ids"))) == [(0, 1_024), (1, 1_024), (2, 952)]
@@ -131,6 +131,13 @@ def test_merged_shards_equal_applying_the_uploads_one_by_one(spark, awkward_dir)
     assert tuples(shard_files.merge_shard_uploads(spark, awkward_dir)) == [(*k, *v) for k, v in sorted(merged.items())]
 
 
+def test_a_long_upload_is_merged_in_bounded_blocks(spark, tmp_path):
+    shards, length = ShardTable(spark, str(tmp_path)), RANGE_TOKENS + 5
+    shards.merge(table(spark, "shard_uploads", [upload(1, npy_bytes(np.arange(length) // BLOCK_TOKENS, "<u2"))]))
+    facts = ["sum(size(ids))", "max(size(ids))", "every(array_distinct(ids) = array(block_no))"]
+    assert tuples(shards.blocks.read().selectExpr(*facts)) == [(length, BLOCK_TOKENS, True)]
+
+
 def test_repeated_and_outdated_uploads_change_nothing(spark, tmp_path):
     shards = ShardTable(spark, str(tmp_path))
     blocks = ({"dataset_id": 1, "shard_no": 0, "block_no": n, "ids": [n]} for n in range(3))

@@ -63,16 +63,12 @@ def block_offsets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def split_into_blocks(shards: DataFrame) -> DataFrame:
-    """Split rows of ``n_tokens``, and ``ids`` if present, into blocks; an empty or null row stays one row."""
+def sizes_in_blocks(shards: DataFrame) -> DataFrame:
+    """The block sizes that shards of known ``n_tokens`` have when they are read in blocks of ``BLOCK_TOKENS``."""
     last_block = div(F.greatest(F.col("n_tokens") - 1, F.lit(0)), BLOCK_TOKENS).cast("int")
     blocks = shards.withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block)))
-    first = F.col("block_no").cast("bigint") * BLOCK_TOKENS
-    remaining = F.col("n_tokens") - first
-    changed = {"n_tokens": F.when(remaining > BLOCK_TOKENS, BLOCK_TOKENS).otherwise(remaining)}
-    if "ids" in shards.columns:
-        changed["ids"] = F.slice("ids", (first + 1).cast("int"), BLOCK_TOKENS)
-    return blocks.withColumns(changed)
+    remaining = F.col("n_tokens") - F.col("block_no").cast("bigint") * BLOCK_TOKENS
+    return blocks.select(*BLOCK_KEY, F.least(remaining, F.lit(BLOCK_TOKENS)).alias("n_tokens"))
 
 
 class TokenStreams:

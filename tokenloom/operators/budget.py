@@ -1,8 +1,8 @@
 """Tokenizing no more of a corpus than a token budget needs.
 
 A filter on the running token count cannot be pushed below the tokenizer, so on its own Spark would
-tokenize a whole crawl to keep its first few billion tokens. Instead the corpus is taken in waves in
-stream order, each sized by the yield of those before, until every subset has enough.
+tokenize a whole crawl to keep its first few billion tokens. Instead the corpus is taken in stream
+order in waves, each sized by the yield of those before, until every subset has enough.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ def tokenize_to_budget(
 
     Args:
         corpus: ``doc_id``, a non-null ``subset``, ``text`` and any others; repeated rows count once.
+            Leave null texts in, so that sizing the waves need not read the texts; they get a null length.
         tokenize: ``Tokenizer.tokenize`` or ``Tokenizer.count_tokens``.
         wanted_tokens: ``None`` takes everything.
         order: the columns that give the stream its order.

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenloom.functions.paths import SHARD_SUFFIX
-from tokenloom.operators.blocks import SHARD_KEY, TokenStreams, split_into_blocks
+from tokenloom.operators.blocks import SHARD_KEY, TokenStreams, sizes_in_blocks
 from tokenloom.operators.shard_files import numbered_shards
 from tokenloom.scratch import checkpoint
 from tokenloom.settings import MANIFEST_NAME, SHARD_PREFIX
 from tokenloom.sources import filesystem
-from tokenloom.sources.file_tasks import for_each_file, spread_files
+from tokenloom.sources.file_tasks import act_on_each
 from tokenloom.sources.listing import list_folders
 from tokenloom.sources.manifests import fetch_manifests, parse_manifests
 from tokenloom.sources.shard_reader import read_blocks, read_layouts
@@ -40,12 +39,7 @@ def claim_folder(folder: str, prefix: str, overwrite: bool) -> None:
 
 def claim_folders(folders: DataFrame, prefix: str, overwrite: bool) -> DataFrame:
     """``claim_folder`` for every row's ``folder``; returns the rows once all are claimed."""
-
-    def claim(row: dict) -> Iterator[dict]:
-        claim_folder(row["folder"], prefix, overwrite)
-        yield {"claimed": True}
-
-    return checkpoint(for_each_file(spread_files(folders), claim, "claimed boolean")).drop("claimed")
+    return act_on_each(folders, lambda row: claim_folder(row["folder"], prefix, overwrite))
 
 
 def shard_layouts(folders: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
@@ -89,4 +83,4 @@ def open_folders(folders: DataFrame, prefix: str = SHARD_PREFIX) -> TokenStreams
     layouts = shard_layouts(folders, prefix)
     if bad := folder_inventory(folders, layouts).where(F.isnotnull("problem")).first():
         raise ValueError(f"cannot load {bad.folder}: {bad.problem}")
-    return TokenStreams(read_blocks(layouts, SHARD_KEY), split_into_blocks(layouts.select(*SHARD_KEY, "n_tokens")))
+    return TokenStreams(read_blocks(layouts, SHARD_KEY), sizes_in_blocks(layouts))

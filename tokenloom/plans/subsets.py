@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tokenloom.functions.arithmetic import as_long
 from tokenloom.functions.paths import folder_name, shard_name
 from tokenloom.operators.budget import tokenize_to_budget
-from tokenloom.operators.corpus import project_text
 from tokenloom.operators.documents import document_spans, keep_full_doc_batches
 from tokenloom.operators.shards import cut_shards, keep_full_shards, stored_totals
 from tokenloom.plans.folders import claim_folders
@@ -35,10 +34,10 @@ def prepare_subsets(
     Returns:
         ``subset``, ``folder`` and the manifest as read back from there.
     """
-    documents = project_text(corpus.read(spark), "subset")
+    documents = corpus.read(spark).select("doc_id", "subset", "text")
     if settings.document_batch:
         documents = keep_full_doc_batches(documents, settings.document_batch)
-    tokenized = tokenize_to_budget(documents, tokenizer.tokenize, settings.token_limit)
+    tokenized = tokenize_to_budget(documents, tokenizer.tokenize, settings.token_limit).where(F.isnotnull("ids"))
 
     folder = F.concat(F.lit(f"{qualify(spark, output)}/"), folder_name(F.col("subset")))
     totals = stored_totals(tokenized, ["subset"], settings).withColumn("folder", folder)

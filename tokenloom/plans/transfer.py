@@ -5,21 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenloom.functions.paths import SHARD_SUFFIX, base_name, shard_name, shard_number
-from tokenloom.operators.blocks import (
-    SHARD_KEY,
-    TokenStreams,
-    reshard,
-    reshard_sources,
-    shard_checksums,
-    split_into_blocks,
-)
+from tokenloom.operators.blocks import SHARD_KEY, TokenStreams, reshard, reshard_sources, shard_checksums
+from tokenloom.operators.joins import lookup_join
 from tokenloom.operators.shards import cut_shards
 from tokenloom.plans.folders import claim_folders
-from tokenloom.scratch import checkpoint, stage
+from tokenloom.scratch import checkpoint, new_folder
 from tokenloom.settings import PRODUCTION_SHARD_TOKENS, SHARD_PREFIX, require_positive
 from tokenloom.sources.filesystem import qualify
 from tokenloom.sources.keyed_table import KeyedTable
@@ -37,14 +31,13 @@ class Imported(NamedTuple):
     quarantine: DataFrame
 
 
-def import_contents(decoded: DataFrame, output: str) -> Imported:
-    """Store the result of ``decode_contents`` as bounded blocks and a quarantine, in a single pass.
+def import_contents(files: DataFrame, output: str, refusal: Column | None = None) -> Imported:
+    """Decode rows with a binary ``content`` into bounded blocks and a quarantine, in a single pass.
 
     The two tables are the partitions ``outcome=blocks`` and ``outcome=quarantine`` of ``output``.
     """
     outcome = F.when(F.col("status") == "ok", "blocks").otherwise("quarantine")
-    rows = split_into_blocks(_drop_sound_content(decoded)).withColumn("outcome", outcome)
-    stored = write_table(rows, output, partition_by=["outcome"])
+    stored = write_table(decode_contents(files, refusal).withColumn("outcome", outcome), output, ["outcome"])
     blocks = stored.where("outcome = 'blocks'").drop("outcome", "status", "content")
     refused = stored.where("outcome = 'quarantine'").drop("outcome", "block_no", "n_tokens", "ids")
     return Imported(blocks, refused.withColumnRenamed("status", "reason"))
@@ -57,8 +50,8 @@ def import_folders(spark: SparkSession, folders: Sequence[str], output: str, pre
     """
     listed = list_folders(folder_table(spark, folders))
     arrays = listed.where(~F.col("is_dir") & F.col("path").endswith(SHARD_SUFFIX))
-    files = arrays.select("dataset_id", "path", base_name("path").alias("file_name"))
-    layouts = checkpoint(require_shard_name(read_layouts(files, check_ids=True), prefix))
+    files = arrays.select("dataset_id", "path", shard_number(base_name("path"), prefix).alias("shard_no"))
+    layouts = checkpoint(read_layouts(files, check_ids=True).withColumn("status", F.coalesce(misnamed(), "status")))
     refused = layouts.where("status <> 'ok'").select("dataset_id", "path", F.col("status").alias("reason"))
     return Imported(
         write_table(read_blocks(layouts, SHARD_KEY), f"{output}/blocks"),
@@ -66,16 +59,9 @@ def import_folders(spark: SparkSession, folders: Sequence[str], output: str, pre
     )
 
 
-def require_shard_name(files: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
-    """Add the ``shard_no`` in each ``file_name``; a file without one gets the ``status`` ``bad_name``."""
-    numbered = files.withColumn("shard_no", shard_number("file_name", prefix))
-    return numbered.withColumn("status", F.when(F.isnull("shard_no"), "bad_name").otherwise(F.col("status")))
-
-
-def check_uploads(uploads: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
-    """Decode uploads and check their names. Only those with ``status`` ``ok`` have tokens."""
-    checked = require_shard_name(decode_contents(uploads), prefix)
-    return checked.withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in ("n_tokens", "ids")})
+def misnamed() -> Column:
+    """The status ``bad_name`` for a file whose name gave no ``shard_no``, and otherwise null."""
+    return F.when(F.isnull("shard_no"), "bad_name")
 
 
 def export_datasets(
@@ -130,11 +116,10 @@ class ShardTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = qualify(spark, path)
         schema = f"{SCHEMAS['shard_blocks']}, action string, upload_id bigint, uploaded_at timestamp_ntz"
-        self.blocks = KeyedTable(spark, f"{self._path}/blocks", schema, SHARD_KEY)
+        self.blocks = KeyedTable(spark, f"{path}/blocks", schema, SHARD_KEY)
         refused = f"{SCHEMAS['shard_uploads']}, reason string"
-        self.quarantine = KeyedTable(spark, f"{self._path}/quarantine", refused, ["upload_id"])
+        self.quarantine = KeyedTable(spark, f"{path}/quarantine", refused, ["upload_id"])
 
     def load(self, blocks: DataFrame) -> None:
         """Copy in shards that came from no upload."""
@@ -146,19 +131,16 @@ class ShardTable:
         An upload that is not newer than the stored shard changes nothing, so uploads may come again or late.
         Only the changed shards are written.
         """
-        checked = stage(_drop_sound_content(check_uploads(uploads, prefix)))
-        self.quarantine.upsert(checked.where("status <> 'ok'").withColumnRenamed("status", "reason"))
+        numbered = uploads.withColumn("shard_no", shard_number("file_name", prefix))
+        sent, refused = import_contents(numbered, new_folder(uploads.sparkSession, "uploads"), misnamed())
+        self.quarantine.upsert(refused)
 
         version = F.max(F.struct("uploaded_at", "upload_id"))
-        offered = checked.where("status = 'ok'").groupBy(*SHARD_KEY).agg(version.alias("offered"))
+        offered = sent.groupBy(*SHARD_KEY).agg(version.alias("offered"))
         stored = self.blocks.read().groupBy(*SHARD_KEY).agg(version.alias("stored"))
         winners = (
             offered.join(stored, SHARD_KEY, "left")
             .where("stored IS NULL OR offered > stored")
             .select("offered.upload_id", F.expr("if(stored IS NULL, 'inserted', 'replaced') AS action"))
         )
-        self.blocks.upsert(split_into_blocks(checked.join(winners, "upload_id")))
-
-
-def _drop_sound_content(decoded: DataFrame) -> DataFrame:
-    return decoded.withColumn("content", F.when(F.col("status") != "ok", F.col("content")))
+        self.blocks.upsert(lookup_join(sent, winners, ["upload_id"], salt_by=["block_no"]))

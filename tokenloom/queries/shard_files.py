@@ -17,7 +17,6 @@ from tokenloom.queries.inputs import SMALL_SHARDS, stored_streams
 from tokenloom.scratch import new_folder
 from tokenloom.settings import SHARD_PREFIX
 from tokenloom.sources.manifests import MANIFEST_SCHEMA, parse_manifests
-from tokenloom.sources.shard_reader import decode_contents
 from tokenloom.sources.tables import read_table, read_tables, write_table
 
 
@@ -70,10 +69,9 @@ RECONCILE_SHARD_FILES_SQL = f"""
 
 def import_shard_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode uploaded files into a block table and a quarantine; returns what was stored for each file."""
-    decoded = decode_contents(read_table(spark, data_dir, "shard_uploads"))
-    blocks, quarantine = import_contents(decoded, new_folder(spark, "imported"))
+    blocks, quarantine = import_contents(read_table(spark, data_dir, "shard_uploads"), new_folder(spark, "imported"))
     accepted = blocks.groupBy("upload_id").agg(
-        F.lit("ok").alias("status"), F.sum("n_tokens").alias("n_tokens"), concatenate("block_no").alias("ids")
+        F.lit("ok").alias("status"), F.max("n_tokens").alias("n_tokens"), concatenate("block_no").alias("ids")
     )
     return accepted.unionByName(quarantine.selectExpr("upload_id", "reason AS status"), allowMissingColumns=True)
 

@@ -126,12 +126,12 @@ def token_budget(spark: SparkSession, data_dir: str, budget: int | None = None)
 
     The default budget is 50 tokens per document of the corpus.
     """
-    texts = project_text(hindi_corpus(data_dir).read(spark), "subset")
+    texts = hindi_corpus(data_dir).read(spark).select("doc_id", "subset", "text")
     if budget is None:
-        budget = max(1, BUDGET_TOKENS_PER_DOCUMENT * texts.select("doc_id").distinct().count())
+        budget = max(1, BUDGET_TOKENS_PER_DOCUMENT * project_text(texts).select("doc_id").distinct().count())
     settings = replace(SMALL_SHARDS, budget=budget)
     lengths = tokenize_to_budget(texts, table_tokenizer(spark, data_dir).count_tokens, settings.token_limit)
-    kept = documents.kept_documents(documents.document_offsets(lengths), settings)
+    kept = documents.kept_documents(documents.document_offsets(lengths.where("n_tokens IS NOT NULL")), settings)
     return kept.select("doc_id", "start", "n_tokens", "kept_tokens")
 
 

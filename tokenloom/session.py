@@ -11,6 +11,8 @@ from weakref import WeakSet
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,9 +35,15 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
     """Number of tasks for work whose cost Spark cannot see from the size of its input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = spark.conf.get(PARTITIONS_SETTING, "1" if is_single_machine(spark) else "200")
+    return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
 def ship_package(spark: SparkSession) -> None:

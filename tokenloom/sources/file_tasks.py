@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tokenloom.scratch import checkpoint
 from tokenloom.session import parallelism, ship_package
 
 _ROWS_PER_BATCH = 4_096
@@ -37,3 +38,13 @@ def for_each_file(files: DataFrame, action: Callable[[dict], Iterable[dict]], ad
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return files.mapInArrow(run, schema)
+
+
+def act_on_each(rows: DataFrame, action: Callable[[dict], None]) -> DataFrame:
+    """Call ``action``, which must be safe to repeat, with every row now, and return the rows once it is done."""
+
+    def act(row: dict) -> Iterator[dict]:
+        action(row)
+        yield {"_done": True}
+
+    return checkpoint(for_each_file(spread_files(rows), act, "_done boolean")).drop("_done")

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from tokenloom.functions.strict_json import parse_object
-from tokenloom.scratch import checkpoint
 from tokenloom.settings import MANIFEST_NAME
 from tokenloom.sources import filesystem
-from tokenloom.sources.file_tasks import for_each_file, spread_files
+from tokenloom.sources.file_tasks import act_on_each, for_each_file
 
 # The members of metadata.json, in the order in which they are written.
 MANIFEST_SCHEMA = (
@@ -34,12 +33,7 @@ def write_manifest(folder: str, members: Mapping) -> None:
 
 def write_manifests(manifests: DataFrame) -> DataFrame:
     """Publish one manifest per row in its ``folder``; returns the rows once all are in place."""
-
-    def write(row: dict) -> Iterator[dict]:
-        write_manifest(row["folder"], row)
-        yield {"written": True}
-
-    return checkpoint(for_each_file(spread_files(manifests), write, "written boolean")).drop("written")
+    return act_on_each(manifests, lambda row: write_manifest(row["folder"], row))
 
 
 def fetch_manifests(folders: DataFrame) -> DataFrame:

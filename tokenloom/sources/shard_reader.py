@@ -7,11 +7,10 @@ from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.functions.evaluation import once
-from tokenloom.functions.token_arrays import length_of
 from tokenloom.operators.blocks import BLOCK_TOKENS
 from tokenloom.session import ship_package
 from tokenloom.sources import filesystem, npy
@@ -21,6 +20,8 @@ from tokenloom.sources.shard_writer import Tally
 # Tokens read in one piece. A production-size shard is shared among about 25 tasks.
 RANGE_TOKENS = 4_096 * BLOCK_TOKENS
 
+_BLOCK_FIELDS = "block_no int, ids array<int>"
+
 
 def read_layouts(files: DataFrame, check_ids: bool = False) -> DataFrame:
     """Add ``status``, ``dtype``, ``n_tokens`` and ``data_offset`` from the header of each row's ``path``.
@@ -59,13 +60,9 @@ def read_blocks(layouts: DataFrame, keys: Sequence[str]) -> DataFrame:
                 values = _read_range(file["path"], npy.Layout(**file["layout"]), first)
                 if not npy.are_token_ids(values):
                     raise ValueError(f"{file['path']} holds an id outside [0, 2^31)")
-                starts = np.arange(0, max(len(values), 1), BLOCK_TOKENS)
-                ids = pa.ListArray.from_arrays(np.append(starts, len(values)), values.astype(np.int32))
-                numbers = pa.array((first + starts) // BLOCK_TOKENS, pa.int32())
-                blocks = batch.select(list(keys)).take(np.full(len(starts), place))
-                yield blocks.append_column("block_no", numbers).append_column("ids", ids)
+                yield _as_blocks(batch.select(list(keys)).slice(place, 1), [values], first // BLOCK_TOKENS)
 
-    schema = extended_schema(layouts.select(*keys), "block_no int, ids array<int>")
+    schema = extended_schema(layouts.select(*keys), _BLOCK_FIELDS)
     return spread_files(ranges).mapInArrow(read, schema)
 
 
@@ -83,26 +80,54 @@ def tally_files(files: DataFrame) -> DataFrame:
     return for_each_file(spread_files(files), tally_file, "n_tokens bigint, id_sum bigint, checksum bigint")
 
 
-def decode_contents(files: DataFrame) -> DataFrame:
-    """Add the ``status`` of the file in each binary ``content`` and, if it is ``ok``, ``ids`` and ``n_tokens``."""
-    ship_package(files.sparkSession)
-
-    @F.arrow_udf("struct<status: string, ids: array<int>>")
-    def decode(contents: pa.Array) -> pa.Array:
-        statuses, arrays = zip(*(_decode(content.as_buffer()) for content in contents), strict=True)
-        columns = [pa.array(statuses), pa.array(arrays, pa.list_(pa.int32()))]
-        return pa.StructArray.from_arrays(columns, ["status", "ids"])
+def decode_contents(files: DataFrame, refusal: Column | None = None) -> DataFrame:
+    """Decode the file in each row's binary ``content`` into rows of ``block_no`` and ``ids``.
 
-    decoded = files.withColumn("decoded", once(decode("content"))).select(*files.columns, "decoded.*")
-    return decoded.withColumn("n_tokens", length_of("ids"))
+    Adds the file's ``status`` and, if that is ``ok``, its ``n_tokens``. Every file has a block 0. That of a
+    file which is not ok is empty and keeps the ``content``, for a quarantine.
 
+    Args:
+        refusal: a status that rejects a file unread; null for the files to decode.
+    """
+    ship_package(files.sparkSession)
+    described = files.drop("content")
+    names = described.columns
 
-def _decode(content: pa.Buffer) -> tuple[str, np.ndarray | None]:
-    layout = npy.read_layout(bytes(memoryview(content)[: npy.MAX_HEADER_BYTES]), len(content))
-    if layout.status != "ok":
-        return layout.status, None
-    values = np.frombuffer(content, layout.dtype, layout.n_tokens, layout.data_offset)
-    return ("ok", values.astype(np.int32)) if npy.are_token_ids(values) else ("bad_id", None)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            statuses, arrays = zip(*map(_decode, batch["content"], batch["refusal"].to_pylist()), strict=True)
+            sound = np.array(statuses) == "ok"
+            verdicts = (
+                batch.select(names)
+                .append_column("content", pc.if_else(sound, None, batch["content"]))
+                .append_column("status", pa.array(statuses, batch["refusal"].type))
+                .append_column("n_tokens", pa.array(np.array(list(map(len, arrays))), mask=~sound))
+            )
+            yield from pa.table(_as_blocks(verdicts, arrays)).to_batches(RANGE_TOKENS // BLOCK_TOKENS)
+
+    schema = extended_schema(described, f"content binary, status string, n_tokens bigint, {_BLOCK_FIELDS}")
+    return files.withColumn("refusal", F.lit(refusal).cast("string")).mapInArrow(decode, schema)
+
+
+def _decode(content: pa.BinaryScalar, refusal: str | None) -> tuple[str, np.ndarray]:
+    data, nothing = content.as_buffer(), np.empty(0, np.int32)
+    layout = npy.read_layout(bytes(memoryview(data)[: npy.MAX_HEADER_BYTES]), len(data))
+    if refusal or layout.status != "ok":
+        return refusal or layout.status, nothing
+    values = np.frombuffer(data, layout.dtype, layout.n_tokens, layout.data_offset)
+    return ("ok", values) if npy.are_token_ids(values) else ("bad_id", nothing)
+
+
+def _as_blocks(rows: pa.RecordBatch, arrays: Sequence[np.ndarray], first_block: int = 0) -> pa.RecordBatch:
+    """Repeat each row for the blocks of its array of ids; an empty array gives one empty block."""
+    lengths = np.array(list(map(len, arrays)))
+    n_blocks = np.maximum(1, -(-lengths // BLOCK_TOKENS))
+    owners = np.repeat(np.arange(len(arrays)), n_blocks)
+    numbers = np.concatenate(list(map(np.arange, n_blocks)))
+    starts = (np.cumsum(lengths) - lengths)[owners] + numbers * BLOCK_TOKENS
+    ids = pa.ListArray.from_arrays(np.append(starts, lengths.sum()), np.concatenate(arrays, dtype=np.int32))
+    numbered = rows.take(owners).append_column("block_no", pa.array(first_block + numbers, pa.int32()))
+    return numbered.append_column("ids", ids)
 
 
 def _layout(path: str) -> npy.Layout:

@@ -38,6 +38,9 @@ SCHEMAS = {
     "stored_files": "path string, is_dir boolean, size_bytes bigint, modified_at timestamp_ntz",
 }
 
+# A reader decodes thousands of rows at once, up to a whole row group, and token arrays grow tenfold then.
+ROW_GROUP_BYTES = 32 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a standard table lies; a single file or a folder."""
@@ -62,7 +65,8 @@ def literal_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> Dat
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return what was written. An existing path is an error."""
-    frame.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
+    writer = frame.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*partition_by)
+    writer.parquet(path, mode="errorifexists")
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tokenloom.session import ship_package
+from tokenloom.session import PARTITIONS_SETTING, parallelism, ship_package
 
 REPLAY_LOADS = 3
 
@@ -49,7 +49,7 @@ class StreamingJob(ABC):
         ship_package(self.spark)  # From inside a micro-batch it would reach only that stream's session.
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(rows).option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger)
-        with _unless_set(self.spark, STATE_ON_DISK):
+        with _unless_set(self.spark, STATE_ON_DISK | {PARTITIONS_SETTING: str(parallelism(self.spark))}):
             return writer.start()
 
     def replay(self, table: DataFrame, arrival: Column, n_loads: int = REPLAY_LOADS) -> DataFrame:

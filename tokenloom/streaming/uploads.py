@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tokenloom.functions.arithmetic import div
+from tokenloom.functions.paths import shard_number
 from tokenloom.operators.blocks import SHARD_KEY
 from tokenloom.operators.joins import lookup_join
-from tokenloom.plans.transfer import check_uploads
+from tokenloom.plans.transfer import misnamed
 from tokenloom.sources.keyed_table import KeyedTable
+from tokenloom.sources.shard_reader import decode_contents
 from tokenloom.sources.tables import SCHEMAS
 from tokenloom.streaming.runtime import StreamingJob
 
@@ -37,9 +39,10 @@ class ShardArrivalStream(StreamingJob):
 
     def take_in(self, batch: DataFrame) -> None:
         """Check one batch of uploads and update the totals of their datasets."""
-        valid = F.col("status") == "ok"
-        self.uploads.upsert(check_uploads(batch).withColumn("content", F.when(~valid, F.col("content"))))
+        numbered = batch.withColumn("shard_no", shard_number("file_name"))
+        self.uploads.upsert(decode_contents(numbered, misnamed()).where("block_no = 0"))
 
+        valid = F.col("status") == "ok"
         touched = batch.select("dataset_id").distinct()
         newest = F.max(F.when(valid, F.struct("uploaded_at", "upload_id", "n_tokens")))
         shards = (
