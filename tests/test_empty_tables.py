@@ -16,7 +16,7 @@ JOBS = [
     preparation.extend_shards,
     preparation.prepare_all_subsets,
     shard_files.import_shard_files,
-    shard_files.read_token_shards,
+    shard_files.export_shard_files,
     samples.shuffle_samples_twister,
     loading.corpus_to_batches,
     runs.upsert_progress,

@@ -27,7 +27,7 @@ from tokenloom.operators.blocks import TokenStreams
 from tokenloom.operators.placement import plan_runs, single_run
 from tokenloom.operators.shuffle import hash_order, take_positions
 from tokenloom.operators.stages import plan_resume, plan_stages, stage_ranges, with_progress
-from tokenloom.operators.twister import twister_order
+from tokenloom.operators.twister import reject_unusable_keys, twister_order
 from tokenloom.plans import segments
 from tokenloom.plans.end_to_end import trial_run
 from tokenloom.plans.loading import read_rank, write_batches, write_placements
@@ -75,6 +75,11 @@ def test_a_short_run_sorts_only_the_lowest_digests(spark):
     assert tuples(taken) == list(enumerate(hash_permutation(9, 200_000)))[1_000:3_000]
 
 
+def test_keys_that_cannot_seed_numpy_are_rejected(spark):
+    plans = spark.createDataFrame([(key, None) for key in (-1, 0, 2**32)], "shuffle_key bigint, error string")
+    assert [error for _, error in tuples(reject_unusable_keys(plans))] == ["bad_shuffle_key", None, "bad_shuffle_key"]
+
+
 def test_known_orders_of_ten_samples():
     assert hash_permutation(42, 10) == [8, 5, 6, 3, 7, 1, 9, 2, 4, 0]
     assert numpy_permutation(42, 10) == [8, 1, 5, 0, 7, 2, 9, 4, 3, 6]

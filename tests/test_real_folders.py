@@ -132,6 +132,9 @@ def test_command_line_from_corpus_to_resumed_batches(spark, data_root, tmp_path,
     config.write_text(CONFIG)
     options = ["--tokenizer", "piece_bpe_32k.model", "--tokens-per-shard", 1_000, "--budget", 2_500]
     assert "3 shards, 3,000 tokens" in run("prepare", data_root / "sf0.001/corpus_docs.parquet", shards, *options)
+    with pytest.raises(SystemExit):
+        run("prepare", data_root / "sf0.001/corpus_docs.parquet", shards, *options)
+    assert "is not empty" in capsys.readouterr().err
     assert "present" in run("check", shards)
     assert run("monitor", tmp_path / "logs", tmp_path / "saved") == "No logs\n0 checkpoint entries, 0 bytes\n"
 

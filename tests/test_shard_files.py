@@ -11,7 +11,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import UPLOAD_CASES
-from tests.helpers import checksum, load_ids, npy_bytes, read_rows, shards_in, table, tuples, valid_uploads
+from tests.helpers import (
+    checksum,
+    load_ids,
+    npy_bytes,
+    read_rows,
+    shards_in,
+    stored_streams,
+    table,
+    tuples,
+    valid_uploads,
+)
+from tokenloom.functions.paths import parent_folder
 from tokenloom.operators.blocks import BLOCK_TOKENS, TokenStreams
 from tokenloom.plans.folders import folder_inventory, open_folders, shard_layouts
 from tokenloom.plans.transfer import ShardTable, export_datasets, import_contents, import_folders, write_resharded
@@ -19,6 +30,7 @@ from tokenloom.queries import shard_files
 from tokenloom.sources.listing import folder_table
 from tokenloom.sources.shard_reader import RANGE_TOKENS
 from tokenloom.sources.shard_writer import Tally, write_shard_files
+from tokenloom.sources.tables import read_table
 
 
 def upload(upload_id: int, content: bytes, name: str = "hindi_shard_0.npy", day: int = 1) -> dict:
@@ -109,6 +121,16 @@ def test_a_failed_write_leaves_no_file(spark, tmp_path, ids, message):
     assert not list(tmp_path.iterdir())
 
 
+def test_exported_datasets_read_back_as_the_same_streams(spark, as_if_large, awkward_dir, tmp_path):
+    receipts = export_datasets(TokenStreams(read_table(spark, awkward_dir, "shard_blocks")), str(tmp_path), 3_000)
+    folders = receipts.select("dataset_id", parent_folder("path").alias("folder")).distinct()
+    streams = defaultdict(list)
+    for dataset, start, ids in tuples(open_folders(folders).spans().select("dataset_id", "start", "ids")):
+        assert start == len(streams[dataset])
+        streams[dataset] += ids
+    assert streams == {dataset: ids for dataset, ids in stored_streams(awkward_dir).items() if ids}
+
+
 def test_export_refuses_used_folders_unless_overwriting(spark, tmp_path):
     block = {"dataset_id": 4, "shard_no": 9, "block_no": 0, "ids": [1, 2, 3]}
     streams = TokenStreams(table(spark, "shard_blocks", [block]))

@@ -1,3 +1 @@
 """Spark jobs that turn a text corpus into token shards, and token shards into training batches."""
-
-__version__ = "0.1.0"

@@ -36,7 +36,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.run is _batches and args.progress and not args.config:
         parser.error("--progress needs the stage names of a --config")
     logging.basicConfig()
-    args.run(spark or build_session(), args)
+    try:
+        args.run(spark or build_session(), args)
+    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:

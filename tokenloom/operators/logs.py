@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokenloom.functions.evaluation import once
 from tokenloom.functions.log_lines import (
     LOADER_REPORT,
     LOSS_REPORT,
@@ -98,7 +99,7 @@ def loss_reports(lines: DataFrame) -> DataFrame:
     report = F.col("report")
     return (
         launch_logs(lines)
-        .withColumn("report", F.regexp_extract("line", LOSS_REPORT, 0))
+        .withColumn("report", once(F.regexp_extract("line", LOSS_REPORT, 0)))
         .where(report != "")
         .withColumn("loss", field_value(report, "loss").try_cast("double"))
         .groupBy("run_id", field_value(report, "step").try_cast("bigint").alias("step"))

@@ -13,7 +13,7 @@ from tokenloom.operators.shard_files import numbered_shards
 from tokenloom.scratch import checkpoint
 from tokenloom.settings import MANIFEST_NAME, SHARD_PREFIX
 from tokenloom.sources import filesystem
-from tokenloom.sources.file_tasks import act_on_each
+from tokenloom.sources.file_tasks import act_on_each, spread_files
 from tokenloom.sources.listing import list_folders
 from tokenloom.sources.manifests import fetch_manifests, parse_manifests
 from tokenloom.sources.shard_reader import read_blocks, read_layouts
@@ -44,7 +44,8 @@ def claim_folders(folders: DataFrame, prefix: str, overwrite: bool) -> DataFrame
 
 def shard_layouts(folders: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
     """The numbered shard files in each dataset's ``folder``, with what their headers say."""
-    return checkpoint(read_layouts(numbered_shards(list_folders(folders.select("dataset_id", "folder")), prefix)))
+    listed = list_folders(spread_files(folders.select("dataset_id", "folder")))
+    return checkpoint(read_layouts(numbered_shards(listed, prefix)))
 
 
 def folder_inventory(folders: DataFrame, layouts: DataFrame) -> DataFrame:

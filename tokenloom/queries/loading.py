@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tokenloom.functions.token_arrays import ids_md5
 from tokenloom.operators import placement
@@ -171,20 +168,14 @@ ASSIGN_STEPS_SQL = f"""
 
 
 def collate_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The micro-batches that a trial run on each stored dataset would be fed, without writing them."""
-    streams = stored_streams(spark, data_dir)
-    settings = {name: F.lit(value) for name, value in asdict(TRIAL_RUN).items()}
-    trials = streams.lengths.selectExpr("dataset_id", "dataset_id AS run_id").withColumns(settings)
-    placed = placement.place_samples(checkpoint(placement.plan_runs(trials, streams.lengths)))
-    pieces = streams.read(sample_ranges(placed, sample_width()), keep=[*placement.PLACEMENT, "sequence_length"])
-    return placement.collate_micro_batches(pieces, ["dataset_id"])
-
-
-COLLATE_MICRO_BATCHES_SQL = f"""
-    WITH {sql.samples(257)}
-    SELECT dataset_id, (position % 8)::INT AS rank, position // 8 AS micro_batch, 1 + position // 32 AS step,
-           [ids[1:256]] AS input_ids, [ids[2:257]] AS label_ids
-    FROM samples WHERE position < least(m, 6400) // 8 * 8"""
+    """Every run's micro-batches for a consumer inside Spark, which needs them neither written nor in order."""
+    runs, streams = read_table(spark, data_dir, "train_runs"), stored_streams(spark, data_dir)
+    placed = placement.place_samples(checkpoint(placement.plan_runs(runs, streams.lengths)))
+    keep = ["run_id", "rank", "micro_batch", "step", "position", "sequence_length"]
+    return placement.collate_micro_batches(streams.read(sample_ranges(placed, sample_width()), keep))
+
+
+COLLATE_MICRO_BATCHES_SQL = TRAINING_BATCHES_SQL
 
 
 def _run_plans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenloom.functions.paths import base_name, parent_folder
+from tokenloom.functions.paths import base_name
 from tokenloom.functions.token_arrays import concatenate, id_sum, length_of
-from tokenloom.operators.blocks import BLOCK_KEY, SHARD_KEY, block_sizes, shard_sizes
+from tokenloom.operators.blocks import SHARD_KEY, block_sizes, shard_sizes
 from tokenloom.operators.shard_files import check_folders, find_shards, reconcile
-from tokenloom.plans.folders import open_folders
 from tokenloom.plans.monitoring import shard_listing
 from tokenloom.plans.transfer import ShardTable, export_datasets, import_contents, rebuild_manifests
 from tokenloom.queries import sql_parts as sql
@@ -111,21 +110,6 @@ WRITE_TOKEN_SHARDS_SQL = f"""
     FROM stream GROUP BY 1, 2"""
 
 
-def read_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every stored dataset and verify it by reading the files back as one token sequence each."""
-    output = new_folder(spark, "exported")
-    receipts = export_datasets(stored_streams(spark, data_dir), output, SMALL_SHARDS.tokens_per_shard)
-    folders = receipts.select("dataset_id", parent_folder("path").alias("folder")).distinct()
-    return open_folders(folders).spans().select(*BLOCK_KEY, "start", "ids")
-
-
-READ_TOKEN_SHARDS_SQL = f"""
-    WITH {sql.STREAM}
-    SELECT dataset_id, pos // 10000 AS shard_no, (pos % 10000 // 1024)::INT AS block_no, min(pos) AS start,
-           list(token ORDER BY pos) AS ids
-    FROM stream GROUP BY 1, 2, 3"""
-
-
 def merge_shard_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert uploaded shard files into a copy of the stored datasets; returns every shard afterwards."""
     blocks, uploads = read_tables(spark, data_dir, "shard_blocks", "shard_uploads")

@@ -52,6 +52,7 @@ def ship_package(spark: SparkSession) -> None:
     # If the package is no folder, it was imported from an archive that spark-submit has sent already.
     if context in _shipped or not package.is_dir():
         return
+    # Spark serves added files from this folder, also to executors that start later.
     archive = Path(SparkFiles.getRootDirectory(), f"{package.name}-{uuid.uuid4().hex}.zip")
     with zipfile.ZipFile(archive, "x", strict_timestamps=False) as bundle:
         for module in sorted(package.rglob("*.py")):

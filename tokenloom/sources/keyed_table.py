@@ -43,7 +43,7 @@ class KeyedTable:
         return _match(self.read(), keys, self.keys, "left_semi")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and replace known ones. Doing it twice leaves the same rows."""
+        """Insert new keys and replace known ones; absent columns become null. Doing it twice changes nothing."""
         parts = [*self._parts(), self._write_part(rows)]
         if len(parts) > self._max_parts:
             parts = [self._write_part(self._resolve(parts))]

@@ -45,7 +45,7 @@ def read_lines(files: DataFrame, keys: Sequence[str], range_bytes: int = RANGE_B
 def read_log_folders(folders: DataFrame) -> DataFrame:
     """``(run_id, file_name, line_no, line)`` for the logs in each run's ``folder``, which may be missing."""
     log = ["run_id", "file_name"]
-    files = list_folders(folders.select("run_id", "folder")).withColumn("file_name", base_name("path"))
+    files = list_folders(spread_files(folders.select("run_id", "folder"))).withColumn("file_name", base_name("path"))
     lines = stage(read_lines(files.where(~F.col("is_dir") & is_log(F.col("file_name"))), log))
     numbered = running_totals(
         lines, group=log, order=["byte_offset"], buckets=integer_buckets("byte_offset"), before={"earlier": 1}
