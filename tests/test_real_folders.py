@@ -138,6 +138,10 @@ def test_command_line_from_corpus_to_resumed_batches(spark, data_root, tmp_path,
     assert "present" in run("check", shards)
     assert run("monitor", tmp_path / "logs", tmp_path / "saved") == "No logs\n0 checkpoint entries, 0 bytes\n"
 
+    run("rehearse", shards, tmp_path / "saved/rehearsal", "--config", config, "--legs", 1)
+    assert tuples(spark.read.parquet(f"{tmp_path}/saved/rehearsal").select("step", "n_samples")) == [(5, 10)]
+    assert "|rehearsal|" in run("monitor", tmp_path / "logs", tmp_path / "saved")
+
     consumed = {"first": 4, "second": 0}
     saved = [{"run_id": 0, "stage": stage, "step": 2, "consumed_samples": n} for stage, n in consumed.items()]
     table(spark, "stage_progress", saved).write.parquet(f"{tmp_path}/progress")

@@ -14,7 +14,7 @@ from tokenloom.operators.stages import plan_resume, plan_stages, stage_ranges, w
 from tokenloom.operators.twister import twister_order
 from tokenloom.plans.folders import open_folders
 from tokenloom.plans.loading import write_batches
-from tokenloom.plans.monitoring import check_folders_on_disk, run_status_on_disk
+from tokenloom.plans.monitoring import check_folders_on_disk, run_status_on_disk, storage_usage_on_disk
 from tokenloom.plans.preparation import extend_corpus, prepare_corpus
 from tokenloom.session import build_session
 from tokenloom.settings import FULL_RUN, SHARD_PREFIX, TEST_RUN, TRIAL_RUN, WIDE_RUN, ShardSettings
@@ -24,6 +24,7 @@ from tokenloom.sources.listing import folder_table
 from tokenloom.sources.run_configs import read_run_configs
 from tokenloom.sources.tables import SCHEMAS, literal_table
 from tokenloom.tokenizing.pretrained import PretrainedTokenizer
+from tokenloom.training.trainer import Trainer
 
 PRESETS = {"trial": TRIAL_RUN, "test": TEST_RUN, "full": FULL_RUN, "wide": WIDE_RUN}
 ORDERS = {"hash": hash_order, "numpy": twister_order}
@@ -67,6 +68,13 @@ def _batches(spark: SparkSession, args: argparse.Namespace) -> None:
     written.select("start_step", "total_tokens", "available_samples", "used_samples", "error").show()
 
 
+def _rehearse(spark: SparkSession, args: argparse.Namespace) -> None:
+    streams = open_folders(folder_table(spark, [args.shards]), args.prefix)
+    trainer = Trainer(spark, args.checkpoints, legs=args.legs)
+    trainer.launch(*read_run_configs(spark, [args.config]), streams)
+    trainer.history().drop("run_id").orderBy("step", ascending=False).show()
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     datasets = folder_table(spark, args.folders)
     checked = datasets.join(check_folders_on_disk(datasets, args.prefix), "dataset_id").orderBy("dataset_id")
@@ -80,6 +88,8 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     heading = f"Newest of {status.n_logs} logs: {status.latest_log}" if status.n_logs else "No logs"
     print(heading, *status.tail, sep="\n")
     print(f"{status.n_entries} checkpoint entries, {status.total_bytes:,} bytes")
+    if status.n_entries:
+        storage_usage_on_disk(runs).drop("run_id").orderBy("last_modified", ascending=False).show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -112,6 +122,13 @@ def _parser() -> argparse.ArgumentParser:
     batches.add_argument("--progress", help="a stage_progress table for run 0, to resume from")
     batches.add_argument("--order", choices=ORDERS, default="hash")
 
+    rehearse = commands.add_parser("rehearse", help="train a small model on a run's batches, or go on doing so")
+    rehearse.set_defaults(run=_rehearse)
+    rehearse.add_argument("shards")
+    rehearse.add_argument("checkpoints")
+    rehearse.add_argument("--config", required=True, help="the trainer's YAML file")
+    rehearse.add_argument("--legs", type=int, default=4, help="the most checkpoints to save")
+
     check = commands.add_parser("check", help="tell whether shard folders are missing, empty or present")
     check.set_defaults(run=_check)
     check.add_argument("folders", nargs="+")
@@ -121,6 +138,6 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("logs")
     monitor.add_argument("checkpoints")
 
-    for command in (prepare, batches, check):
+    for command in (prepare, batches, rehearse, check):
         command.add_argument("--prefix", default=SHARD_PREFIX, help="start of the shard file names")
     return parser

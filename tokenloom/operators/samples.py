@@ -45,6 +45,12 @@ def shift_labels(samples: DataFrame) -> DataFrame:
     return samples.withColumns(pairs).drop("ids")
 
 
+def with_masks(pairs: DataFrame) -> DataFrame:
+    """Add the ``input_mask`` and ``label_mask`` that some trainers expect. Nothing is padded, so all is true."""
+    mask = F.array_repeat(F.lit(True), F.size("input_ids"))
+    return pairs.withColumns({"input_mask": mask, "label_mask": mask})
+
+
 def sample_capacity(
     datasets: DataFrame, lengths: DataFrame, sequence_lengths: Sequence[int] = SEQUENCE_LENGTHS
 ) -> DataFrame:

@@ -28,14 +28,16 @@ CUT_SAMPLES_SQL = f"""
 
 
 def shift_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sample at the test run's sequence length, as inputs and their next-token labels."""
+    """Every sample at the test run's sequence length, as inputs, their next-token labels and masks."""
     cut = samples.cut_samples(stored_streams(spark, data_dir), TEST_RUN.sequence_length)
-    return samples.shift_labels(cut.select("dataset_id", "sample_id", "ids"))
+    return samples.with_masks(samples.shift_labels(cut.select("dataset_id", "sample_id", "ids")))
 
 
 SHIFT_LABELS_SQL = f"""
     WITH {sql.samples(1025)}
-    SELECT dataset_id, sample_id, ids[1:1024] AS input_ids, ids[2:1025] AS label_ids FROM samples"""
+    SELECT dataset_id, sample_id, ids[1:1024] AS input_ids, ids[2:1025] AS label_ids,
+           repeat([true], 1024) AS input_mask, input_mask AS label_mask
+    FROM samples"""
 
 
 def shuffle_samples(spark: SparkSession, data_dir: str) -> DataFrame:
