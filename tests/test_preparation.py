@@ -155,6 +155,15 @@ def test_deliveries_are_appended_with_the_leftover_and_only_once(spark, tmp_path
     assert stamps(tmp_path, "*") == complete
 
 
+def test_the_rest_of_a_split_delivery_and_an_overtaken_one_are_not_lost(spark, tmp_path):
+    delivery, overtaken = number_corpus(spark, DOCUMENTS, delivery_no=5), number_corpus(spark, [[50] * 4], 90)
+    folder = open_folder(spark, tmp_path)
+    folder.extend(delivery.where("doc_id < 4"))
+    report = folder.extend(delivery.union(overtaken))
+    assert shards_in(tmp_path) == slices(stream_of([*DOCUMENTS[:4], [50] * 4, *DOCUMENTS[4:]]), 8)
+    assert (report.total_tokens, report.null_texts_skipped) == (24, 1)
+
+
 def test_extending_stops_at_the_budget(spark, tmp_path):
     folder = open_folder(spark, tmp_path, replace(EIGHT, budget=24))
     for number in range(3):

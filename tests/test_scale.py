@@ -18,7 +18,7 @@ from tokenloom.operators.logs import tail_lines
 from tokenloom.operators.shuffle import take_positions
 from tokenloom.plans.preparation import ShardFolder
 from tokenloom.queries.inputs import hindi_corpus
-from tokenloom.scratch import shared_folder
+from tokenloom.scratch import checkpoint, shared_folder
 from tokenloom.settings import ShardSettings
 from tokenloom.sources.shard_writer import write_shard_files
 from tokenloom.sources.tables import read_table
@@ -48,7 +48,8 @@ def one_language(rows: DataFrame) -> DataFrame:
 
 
 def one_shard(rows: DataFrame) -> DataFrame:
-    return block_offsets(rows.selectExpr("1L AS dataset_id", "0L AS shard_no", "int(id) AS block_no", "5L AS n_tokens"))
+    sizes = rows.selectExpr("1L AS dataset_id", "0L AS shard_no", "int(id) AS block_no", "5L AS n_tokens")
+    return block_offsets(checkpoint(sizes))
 
 
 def one_sample_order(rows: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def block_offsets(sizes: DataFrame) -> DataFrame:
         sizes,
         group=["dataset_id"],
         order=["shard_no", "block_no"],
-        buckets=[F.shiftright("shard_no", BUCKET_BITS), F.struct("shard_no", F.shiftright("block_no", BUCKET_BITS))],
+        buckets=[*integer_buckets("shard_no"), F.struct("shard_no", F.shiftright("block_no", BUCKET_BITS))],
         before={"start": "n_tokens"},
         totals={"stream_tokens": "start"},
     )

@@ -46,10 +46,9 @@ def token_range(requests: DataFrame, streams: TokenStreams) -> DataFrame:
     first = F.pmod("idx", total)
     once_around = F.least("length", total)
     to_the_end = F.least(once_around, total - first)
-    parts = F.stack(F.lit(2), F.lit(0), first, to_the_end, F.lit(1), as_long(0), once_around - to_the_end)
-    ranges = sized.where(servable).select(
-        "request_id", "dataset_id", parts.alias("part", "range_start", "range_tokens")
-    )
+    before_wrap, after_wrap = (F.lit(0), first, to_the_end), (F.lit(1), as_long(0), once_around - to_the_end)
+    parts = F.stack(F.lit(2), *before_wrap, *after_wrap).alias("part", "range_start", "range_tokens")
+    ranges = sized.where(servable).select("request_id", "dataset_id", parts)
     pieces = streams.read(ranges, keep=["request_id", "part"])
     read = pieces.groupBy("request_id").agg(concatenate("part", "start").alias("ids"))
 

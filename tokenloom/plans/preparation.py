@@ -122,17 +122,16 @@ class ShardFolder:
         return self._complete(documents)
 
     def extend(self, documents: DataFrame) -> PreparationReport:
-        """Append deliveries in ``(delivery_no, doc_id)`` order, without touching existing shards.
+        """Append the documents that the stream lacks, in ``(delivery_no, doc_id)`` order.
 
-        Deliveries come whole and in ascending order, so one that is not above the last is a replay and
-        is ignored.
+        Existing shards stay untouched, so a late document is appended and a replayed one changes nothing.
         """
         if self.settings.keep_partial:
             raise ValueError("a folder that keeps an incomplete last shard cannot be extended")
         if self._unfinished:
             self._complete(documents)
         if self._instalments:
-            documents = documents.where(F.col("delivery_no") > self._instalments[-1].last_delivery)
+            documents = self._not_yet_added(documents)
         self.plan(documents, by_delivery=True)
         return self._complete(documents)
 
@@ -158,7 +157,7 @@ class ShardFolder:
             return
 
         instalment = Instalment(uuid.uuid4().hex, begin, begin + n_tokens, last_delivery, null_texts)
-        offsets = document_offsets(lengths.where(F.isnotnull("n_tokens")), by_delivery)
+        offsets = document_offsets(lengths.fillna(0, ["n_tokens"]), by_delivery)
         index = offsets.select("doc_id", "delivery_no", (F.col("start") + begin).alias("start"), "n_tokens", "ids_hash")
         write_table(index, self._index_path(instalment))
         self._instalments.append(instalment)
@@ -195,7 +194,7 @@ class ShardFolder:
         return receipts.where(is_shard)
 
     def document_index(self) -> DataFrame:
-        """Where every document lies in the stream, which the shards themselves do not record."""
+        """Where every document lies in the stream, which the shards do not record. A null text has no tokens."""
         return self._read_index(self._instalments).drop("ids_hash")
 
     def describe_shards(self) -> DataFrame:
@@ -221,6 +220,17 @@ class ShardFolder:
         logger.info(message, self.path, self.num_shards, total_tokens, null_texts)
         return PreparationReport(self.num_shards, total_tokens, null_texts, written)
 
+    def _not_yet_added(self, documents: DataFrame) -> DataFrame:
+        """Later deliveries as they are, and of the others what the index does not list."""
+        rows = documents.select("doc_id", "delivery_no", "text")
+        is_later = F.zeroifnull("delivery_no") > max(instalment.last_delivery for instalment in self._instalments)
+        earlier = rows.where(~is_later)
+        if earlier.isEmpty():
+            return rows
+        missed = checkpoint(earlier.select("doc_id").distinct().join(self.document_index(), "doc_id", "left_anti"))
+        later = rows.where(is_later)
+        return later if missed.isEmpty() else later.unionByName(pick_documents(earlier, missed))
+
     def _tokenize(self, documents: DataFrame) -> DataFrame:
         return self.tokenizer.tokenize(documents).withColumn("ids_hash", F.xxhash64("ids"))
 

@@ -37,11 +37,11 @@ class TokenizeStream(StreamingJob):
 
 
 class ShardStream(StreamingJob):
-    """Cuts shards into ``<output>/shards`` from a stream of whole deliveries in ascending ``delivery_no``.
+    """Cuts shards into ``<output>/shards`` from a stream of deliveries, in the order in which they arrive.
 
     The running token count is global, so as keyed state it would send every token through one task.
     Instead each micro-batch extends a ``ShardFolder`` with ordinary distributed stages. The folder's
-    journal holds the offset, its leftover files the remainder, and it ignores replayed deliveries.
+    journal holds the offset, its leftover files the remainder, and its index tells replayed documents.
     """
 
     def __init__(self, spark: SparkSession, output: str, tokenizer: Tokenizer, settings: ShardSettings, source: str):

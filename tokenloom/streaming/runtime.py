@@ -68,7 +68,7 @@ class StreamingJob(ABC):
 def read_arrivals(spark: SparkSession, landing: str, schema: StructType | str) -> DataFrame:
     """A stream of the Parquet files that appear below ``landing``.
 
-    Rows that must share a micro-batch, such as one delivery, should appear at once as a renamed folder.
+    Rows that should share a micro-batch, such as one delivery, can appear at once as a renamed folder.
     """
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing)
 
