@@ -61,7 +61,7 @@ def folder_inventory(folders: DataFrame, layouts: DataFrame) -> DataFrame:
         F.count_distinct("shard_no").alias("n_numbers"),
         F.max("shard_no").alias("last_no"),
     )
-    manifests = parse_manifests(fetch_manifests(folders.select("dataset_id", "folder")))
+    manifests = parse_manifests(fetch_manifests(spread_files(folders.select("dataset_id", "folder"))))
     agrees = F.expr("num_shards <=> n_shards AND num_shards <=> last_no + 1 AND total_tokens <=> n_tokens")
     problem = (
         F.when(F.isnull("n_shards"), "no_shards")
