@@ -7,11 +7,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenloom.session import is_single_machine
+from tokenloom.session import is_single_machine, overridden
 from tokenloom.sources.filesystem import qualify
 from tokenloom.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,5 +40,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute a wide frame now, as Parquet, so that later passes read only the columns they need."""
-    return write_table(frame, new_folder(frame.sparkSession, "staged"))
+    """Compute a frame now, as Parquet, so that later passes read only the columns they need.
+
+    The shuffles that led to it are of no further use, so Spark is told to free their disk at once.
+    """
+    with overridden(frame.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        return write_table(frame, new_folder(frame.sparkSession, "staged"))
