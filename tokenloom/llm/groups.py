@@ -1,0 +1,40 @@
+"""Giving rows the facts of their group, when one group may hold much of a table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tokenloom.functions.arithmetic import ceil_div
+from tokenloom.session import parallelism
+
+MAX_HEAVY_GROUPS = 4_096
+ROWS_PER_SALT = 64
+
+
+def row_count() -> Column:
+    """The aggregate ``n_rows`` that ``join_groups`` needs."""
+    return F.count("*").alias("n_rows")
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Inner or left join of ``rows`` to materialized ``groups``, which have one row per key and its ``n_rows``.
+
+    The largest groups are salted in proportion to their size, by a hash of ``spread_by``. Only their keys
+    are broadcast, at most ``MAX_HEAVY_GROUPS``; any other group holds less than that fraction of the rows.
+    """
+    salts = F.least(ceil_div("n_rows", ROWS_PER_SALT), F.lit(4 * parallelism(rows.sparkSession)))
+    largest = groups.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"), *keys).limit(MAX_HEAVY_GROUPS)
+    heavy = F.broadcast(largest.select(*keys, salts.alias("_salts")))
+    n_salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        return frame.join(heavy, list(keys), "left").withColumn("_salt", salt).drop("_salts")
+
+    copies = salted(groups, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), n_salts))
+    return spread.join(copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
