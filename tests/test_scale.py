@@ -13,7 +13,7 @@ from tests.helpers import number_corpus, number_tokenizer, session_settings, sha
 from tokenloom.operators.blocks import block_offsets
 from tokenloom.operators.corpus import project_text
 from tokenloom.operators.documents import document_offsets
-from tokenloom.operators.joins import lookup_join
+from tokenloom.operators.joins import join_groups, lookup_join, row_count
 from tokenloom.operators.logs import tail_lines
 from tokenloom.operators.shuffle import take_positions
 from tokenloom.plans.preparation import ShardFolder
@@ -64,7 +64,13 @@ def one_lookup_key(rows: DataFrame) -> DataFrame:
     return joined.withColumn("start", F.expr("width * id"))
 
 
-@pytest.mark.parametrize("operator", [one_language, one_shard, one_sample_order, one_lookup_key])
+def one_group(rows: DataFrame) -> DataFrame:
+    keyed = rows.withColumn("key", F.expr(f"id DIV {N_ROWS}"))
+    joined = join_groups(keyed, checkpoint(keyed.groupBy("key").agg(row_count())), ["key"], spread_by=["id"])
+    return checkpoint(joined.withColumn("start", F.expr(f"5 * id * n_rows DIV {N_ROWS}")))
+
+
+@pytest.mark.parametrize("operator", [one_language, one_shard, one_sample_order, one_lookup_key, one_group])
 def test_a_key_that_holds_every_row_is_spread_over_the_tasks(spark, as_if_large, operator, capsys):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = operator(spark.range(N_ROWS))

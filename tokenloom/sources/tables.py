@@ -67,7 +67,8 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     """Write a new Parquet table and return what was written. An existing path is an error."""
     writer = frame.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*partition_by)
     writer.parquet(path, mode="errorifexists")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    written = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return written.select(*frame.columns) if partition_by else written
 
 
 def write_sorted(frame: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
