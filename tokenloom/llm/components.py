@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokenloom.llm.groups import join_groups, row_count
+from tokenloom.operators.joins import join_groups, row_count
 from tokenloom.scratch import stage
 from tokenloom.session import ship_package
 
@@ -61,7 +61,8 @@ def _contract(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if share := list(batches):
             table = pa.Table.from_batches(share)
-            yield pa.record_batch(local_components(table["a"].to_numpy(), table["b"].to_numpy()), ["node", "root"])
+            nodes, roots = local_components(table["a"].to_numpy(), table["b"].to_numpy())
+            yield pa.record_batch({"node": nodes, "root": roots})
 
     dealt = edges.repartitionByRange(n_tasks, F.least(*hashes), F.greatest(*hashes))
     return dealt.mapInArrow(contract, "node bigint, root bigint")

@@ -25,9 +25,9 @@ from xxhash import xxh64_intdigest
 from tokenloom.functions.arithmetic import as_long
 from tokenloom.llm import golay
 from tokenloom.llm.components import connected_components, local_components
-from tokenloom.llm.groups import join_groups, row_count
 from tokenloom.llm.tasks import Columns, apply_to_texts, map_shards, spare_name
 from tokenloom.llm.words import Words, bytes_of, enumerate_runs
+from tokenloom.operators.joins import join_groups, row_count
 from tokenloom.scratch import stage
 from tokenloom.settings import require_positive
 

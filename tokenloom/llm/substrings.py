@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long, div
 from tokenloom.llm.fm_index import FMIndex
-from tokenloom.llm.groups import join_groups, row_count
 from tokenloom.llm.tasks import Columns, apply_to_texts, map_shards, map_texts, nest, spare_name, with_fields
 from tokenloom.llm.words import RunHashes, Words, bytes_of, covered, enumerate_runs, offsets_of, strings_of
+from tokenloom.operators.joins import join_groups, row_count
 from tokenloom.scratch import stage
 from tokenloom.settings import require_positive
 

@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long
-from tokenloom.llm.groups import join_groups, row_count
 from tokenloom.llm.seekable import SeekableReader, SeekableWriter
 from tokenloom.llm.tasks import CHUNK_BYTES, arrow_schema, chunks_of, readable
+from tokenloom.operators.joins import join_groups, row_count
 from tokenloom.scratch import stage
 from tokenloom.session import parallelism, ship_package
 from tokenloom.settings import require_positive
