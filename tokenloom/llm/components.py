@@ -21,15 +21,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` among the ends ``a`` and ``b`` of the edges, the smallest one it reaches: ``component``.
 
     Each task contracts a bounded share of the edges to the smallest node of each part it sees. A node seen
-    by several tasks bridges their parts, and these bridges are a smaller graph that is solved in the same way.
+    by several tasks bridges their parts, and these bridges are a smaller graph that is solved in the same way,
+    until it is counted to be no more than one share.
     """
     edges = stage(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
     per_task = int(edges.sparkSession.conf.get(EDGES_PER_TASK_SETTING, str(DEFAULT_EDGES_PER_TASK)))
     n_edges = edges.count()
-    parts = _contract(edges, n_tasks=n_edges // per_task + 1, seed=n_edges)
-    if n_edges < per_task:
-        return stage(parts.withColumnRenamed("root", "component"))
+    if n_edges <= per_task:
+        return stage(_contract(edges.coalesce(1)).withColumnRenamed("root", "component"))
 
+    # Edges meet at one of their ends, chosen anew at each level. Ranges, unlike hashes, split the edges of a hub.
+    hashes = [F.xxhash64(F.lit(n_edges), end) for end in ("a", "b")]
+    parts = _contract(edges.repartitionByRange(n_edges // per_task + 1, F.least(*hashes), F.greatest(*hashes)))
     # A node has at most one row from each task, however many edges it has.
     parts = stage(parts.withColumn("parent", F.min("root").over(Window.partitionBy("node"))))
     merged = connected_components(parts.select(F.col("root").alias("a"), F.col("parent").alias("b")))
@@ -53,10 +56,9 @@ def local_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return nodes, nodes[parent]
 
 
-def _contract(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
-    """Edges meet at one of their ends, chosen by a hash. Ranges, unlike hashes, split the edges of a hub."""
+def _contract(edges: DataFrame) -> DataFrame:
+    """Every ``node`` of each partition, with the smallest that it reaches there as ``root``."""
     ship_package(edges.sparkSession)
-    hashes = [F.xxhash64(F.lit(seed), end) for end in ("a", "b")]
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if share := list(batches):
@@ -64,5 +66,4 @@ def _contract(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
             nodes, roots = local_components(table["a"].to_numpy(), table["b"].to_numpy())
             yield pa.record_batch({"node": nodes, "root": roots})
 
-    dealt = edges.repartitionByRange(n_tasks, F.least(*hashes), F.greatest(*hashes))
-    return dealt.mapInArrow(contract, "node bigint, root bigint")
+    return edges.mapInArrow(contract, "node bigint, root bigint")
