@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.helpers import number_corpus, number_tokenizer, session_settings, shards_in, slices
-from tokenloom.operators.blocks import block_offsets
+from tests.helpers import number_corpus, number_tokenizer, session_settings, shards_in, slices, table
+from tokenloom.operators.blocks import TokenStreams, block_offsets
 from tokenloom.operators.corpus import project_text
 from tokenloom.operators.documents import document_offsets
 from tokenloom.operators.joins import join_groups, lookup_join, row_count
 from tokenloom.operators.logs import tail_lines
+from tokenloom.operators.lookups import fetch_samples, token_at, token_range
+from tokenloom.operators.run_reports import resume_lineage
 from tokenloom.operators.shuffle import take_positions
 from tokenloom.plans.preparation import ShardFolder
 from tokenloom.queries.inputs import hindi_corpus
 from tokenloom.scratch import checkpoint, shared_folder
-from tokenloom.settings import ShardSettings
+from tokenloom.settings import TRIAL_RUN, ShardSettings
 from tokenloom.sources.shard_writer import write_shard_files
 from tokenloom.sources.tables import read_table
 from tokenloom.tokenizing.base import FunctionTokenizer
@@ -80,6 +84,35 @@ def test_a_key_that_holds_every_row_is_spread_over_the_tasks(spark, as_if_large,
     assert "Broadcast" not in plan_of(result, capsys)
 
 
+@pytest.fixture
+def heaviest_join_key(monkeypatch):
+    """Tells the most rows that one key had on either side of any shuffled join so far."""
+    frame_type, sides = type(SparkSession.active().range(0)), []
+    join = frame_type.join
+
+    def recording_join(left, right, on, how=None):
+        if "_salts" not in right.columns:  # That one is the broadcast list of heavy keys.
+            sides.extend(side.groupBy(on).agg(row_count().alias("rows_of_key")) for side in (left, right))
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(frame_type, "join", recording_join)
+    return lambda: max(side.agg(F.zeroifnull(F.max("rows_of_key"))).first()[0] for side in sides)
+
+
+@pytest.mark.parametrize("lookup", [token_at, token_range, partial(fetch_samples, sequence_length=9)])
+def test_requests_for_a_few_positions_share_no_join_key(spark, as_if_large, heaviest_join_key, lookup):
+    block = {"dataset_id": 1, "shard_no": 0, "block_no": 0, "ids": list(range(100))}
+    columns = "id AS request_id", "1L AS dataset_id", "id % 2 * id % 90 AS idx", "int(id % 97) AS length"
+    answers = lookup(spark.range(8_000).selectExpr(*columns), TokenStreams(table(spark, "shard_blocks", [block])))
+    assert answers.dropna().count() == 8_000 and heaviest_join_key() < 800
+
+
+def test_runs_resumed_from_one_base_share_no_join_key(spark, heaviest_join_key):
+    rows = ({"run_id": n, "resumed_from": min(n - 1, 2) if n else None, "resumed_step": 1} for n in range(8_000))
+    lineage = resume_lineage(table(spark, "train_runs", (row | asdict(TRIAL_RUN) for row in rows)))
+    assert lineage.where("root_run_id = 0 AND depth = 3").count() == 7_997 and heaviest_join_key() < 800
+
+
 def test_preparation_tokenizes_each_document_once(spark, tmp_path):
     calls = spark.sparkContext.accumulator(0)
 

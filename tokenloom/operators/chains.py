@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokenloom.operators.joins import salted_join
 from tokenloom.scratch import checkpoint
 
 
@@ -33,5 +34,6 @@ def follow_links(links: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
             F.when(F.isnull("next"), F.col(name)).otherwise(F.try_add(name, f"ahead.{name}")).alias(name)
             for name in sums
         ]
-        paths = checkpoint(here.join(ahead.hint("merge"), "via").select("node", "ahead.next", "ahead.end", *added))
+        doubled = salted_join(here, ahead, ["via"], salt_by=["node"])  # Most chains may lead to one node.
+        paths = checkpoint(doubled.select("node", "ahead.next", "ahead.end", *added))
     return paths.select("node", "end", *(F.when(F.isnotnull("end"), F.col(name)).alias(name) for name in sums))

@@ -1,7 +1,8 @@
 """Random access to stored datasets, for any number of requests at once.
 
 Requests have a unique ``request_id``, a ``dataset_id`` and an ``idx``. Every request gets a row; one that
-cannot be served gets nulls.
+cannot be served gets nulls. Any share of the requests may ask for one place, so what they ask for is counted
+and read once, and then joined back to them with as many salts as its count calls for.
 """
 
 from __future__ import annotations
@@ -12,27 +13,29 @@ from pyspark.sql import functions as F
 from tokenloom.functions.arithmetic import as_long, div
 from tokenloom.functions.token_arrays import concatenate, widen
 from tokenloom.operators.blocks import SHARD_KEY, TokenStreams, shard_offsets, shard_sizes
-from tokenloom.operators.joins import lookup_join
-from tokenloom.operators.shuffle import Order, dataset_orders, hash_order, take_positions
-from tokenloom.operators.spans import sample_ranges
-from tokenloom.scratch import checkpoint
+from tokenloom.operators.joins import join_groups, lookup_join, row_count, salted_join
+from tokenloom.operators.shuffle import ORDER_KEY, Order, dataset_orders, hash_order, take_positions
+from tokenloom.operators.spans import CELL_TOKENS, cut_spans, sample_ranges, slice_ids
+from tokenloom.scratch import checkpoint, stage
 from tokenloom.settings import SHUFFLE_KEY
 
 
 def token_at(requests: DataFrame, streams: TokenStreams) -> DataFrame:
     """The ``shard_no``, ``local_index`` in that shard and ``token`` at stream position ``idx``."""
-    points = requests.where("idx >= 0 AND try_add(idx, 1) IS NOT NULL").select(
-        "request_id", "dataset_id", F.col("idx").alias("range_start"), as_long(1).alias("range_tokens")
-    )
+    point = ["dataset_id", "range_start"]
+    asked = requests.select("request_id", "dataset_id", F.coalesce("idx", F.lit(-1)).alias("range_start"))
+    points = checkpoint(asked.groupBy(*point).agg(row_count()))
+    possible = points.where("range_start >= 0 AND try_add(range_start, 1) IS NOT NULL")
+    tokens = streams.read(possible.withColumn("range_tokens", as_long(1)), keep=["range_start"])
     shard_starts = shard_offsets(shard_sizes(streams.sizes)).select(*SHARD_KEY, "start_offset")
-    tokens = streams.read(points, keep=["request_id"])
-    found = lookup_join(tokens, shard_starts, SHARD_KEY, salt_by=["request_id"]).select(
-        "request_id",
+    found = lookup_join(tokens, shard_starts, SHARD_KEY, salt_by=["start"]).select(
+        *point,
         "shard_no",
         (F.col("start") - F.col("start_offset")).alias("local_index"),
         F.col("ids")[0].alias("token"),
     )
-    return requests.select("request_id").join(found, "request_id", "left")
+    answers = checkpoint(points.join(found.hint("merge"), point, "left"))
+    return join_groups(asked, answers, point, ["request_id"]).select("request_id", "shard_no", "local_index", "token")
 
 
 def token_range(requests: DataFrame, streams: TokenStreams) -> DataFrame:
@@ -41,15 +44,14 @@ def token_range(requests: DataFrame, streams: TokenStreams) -> DataFrame:
     A range longer than its stream is read once around, in at most two parts, and then repeated.
     """
     total = F.col("stream_tokens")
-    sized = lookup_join(requests, streams.lengths.where(total > 0), ["dataset_id"], ["request_id"], "left")
+    sized = checkpoint(salted_join(requests, streams.lengths.where(total > 0), ["dataset_id"], ["request_id"], "left"))
     servable = F.isnotnull("idx") & (F.col("length") >= 0) & total.isNotNull()
     first = F.pmod("idx", total)
     once_around = F.least("length", total)
     to_the_end = F.least(once_around, total - first)
     before_wrap, after_wrap = (F.lit(0), first, to_the_end), (F.lit(1), as_long(0), once_around - to_the_end)
-    parts = F.stack(F.lit(2), *before_wrap, *after_wrap).alias("part", "range_start", "range_tokens")
-    ranges = sized.where(servable).select("request_id", "dataset_id", parts)
-    pieces = streams.read(ranges, keep=["request_id", "part"])
+    parts = F.stack(F.lit(2), *before_wrap, *after_wrap).alias("part", "start", "n_tokens")
+    pieces = _read_by_cell(sized.where(servable).select("request_id", "dataset_id", parts), streams)
     read = pieces.groupBy("request_id").agg(concatenate("part", "start").alias("ids"))
 
     laps = (div(F.col("length") - 1, total) + 1).cast("int")
@@ -67,11 +69,27 @@ def fetch_samples(
 ) -> DataFrame:
     """The ``position``, ``sample_id`` and ``input_ids`` for loader index ``idx``, modulo the sample count."""
     orders = dataset_orders(streams, sequence_length, shuffle_key)
-    indexed = requests.where(F.isnotnull("idx")).select("request_id", "dataset_id", "idx")
-    sized = lookup_join(indexed, orders, ["dataset_id"], salt_by=["request_id"])
-    position = F.pmod("idx", "n_samples")
-    wanted = checkpoint(sized.withColumns({"first_position": position, "end_position": position + 1}))
-    answer = ["request_id", "position", "sample_id"]
-    pieces = streams.read(sample_ranges(take_positions(wanted, order), sequence_length + 1), keep=answer)
-    found = pieces.groupBy(*answer).agg(widen(concatenate("start")).alias("input_ids"))
-    return requests.select("request_id").join(found.hint("merge"), "request_id", "left")
+    sized = salted_join(requests.select("request_id", "dataset_id", "idx"), orders, ["dataset_id"], ["request_id"], "left")
+    placed = checkpoint(sized.withColumn("position", F.pmod("idx", "n_samples")))
+    asked = placed.where(F.isnotnull("position"))
+    wanted = asked.groupBy(*ORDER_KEY, F.col("position").alias("first_position")).agg(row_count())
+    samples = take_positions(checkpoint(wanted.withColumn("end_position", F.col("first_position") + 1)), order)
+
+    answer = ["position", "sample_id", "n_rows"]
+    pieces = streams.read(sample_ranges(samples, sequence_length + 1), keep=answer)
+    found = stage(pieces.groupBy("dataset_id", *answer).agg(concatenate("start").alias("ids")))
+    served = join_groups(asked, found, ["dataset_id", "position"], ["request_id"]).select(
+        "request_id", "position", "sample_id", widen(F.col("ids")).alias("input_ids")
+    )
+    return served.unionByName(placed.where(F.isnull("position")).select("request_id"), allowMissingColumns=True)
+
+
+def _read_by_cell(spans: DataFrame, streams: TokenStreams) -> DataFrame:
+    """Cut the requests' spans, which may overlap in any way, into pieces with ``ids``; a cell is read once."""
+    cell, pieces = ["dataset_id", "cell"], cut_spans(spans, CELL_TOKENS, "cell")
+    first, end = F.min("start"), F.max(F.col("start") + F.col("n_tokens"))
+    wanted = pieces.groupBy(*cell).agg(row_count(), first.alias("range_start"), (end - first).alias("range_tokens"))
+    kept = ["cell", "n_rows", "range_start"]
+    cells = streams.read(wanted, keep=kept).groupBy("dataset_id", *kept).agg(concatenate("start").alias("ids"))
+    joined = join_groups(pieces, checkpoint(cells), cell, ["request_id"])
+    return slice_ids(joined.withColumn("span_offset", F.col("start") - F.col("range_start")))

@@ -97,20 +97,21 @@ def resume_lineage(runs: DataFrame) -> DataFrame:
     ``status`` is ``rooted``, ``broken`` (an ancestor is unknown) or ``cycle``; only rooted runs get figures.
     """
     parents = runs.select(
-        F.col("run_id").alias("next"), (step_samples() * F.col("sequence_length")).alias("step_tokens")
+        F.col("run_id").alias("parent"), (step_samples() * F.col("sequence_length")).alias("step_tokens")
     )
     children = runs.select("run_id", "resumed_step", F.coalesce("resumed_from", "run_id").alias("parent"))
-    linked = children.join(parents, F.expr("parent = next AND parent <> run_id"), "left")
-    links = linked.select(
+    has_parent = F.expr("parent <> run_id AND step_tokens IS NOT NULL")
+    inherited = F.try_multiply(F.greatest("resumed_step", F.lit(0)), "step_tokens")
+    links = salted_join(children, parents, ["parent"], salt_by=["run_id"], how="left").select(
         F.col("run_id").alias("node"),
-        "next",
-        F.isnotnull("next").cast("bigint").alias("depth"),
-        F.try_multiply(F.greatest("resumed_step", F.lit(0)), F.zeroifnull("step_tokens")).alias("tokens"),
+        F.when(has_parent, F.col("parent")).alias("next"),
+        has_parent.cast("bigint").alias("depth"),
+        F.when(has_parent, inherited).otherwise(0).alias("tokens"),
     )
-    ends = follow_links(links, sums=["depth", "tokens"])
-    roots = children.where("parent = run_id").select(F.col("run_id").alias("root_run_id"))
+    ends = follow_links(links, sums=["depth", "tokens"]).withColumn("parent", F.coalesce("end", "node"))
+    roots = children.where("parent = run_id").select("parent", F.col("run_id").alias("root_run_id"))
     rooted = F.isnotnull("root_run_id")
-    return ends.join(roots, F.coalesce("end", "node") == F.col("root_run_id"), "left").select(
+    return salted_join(ends, roots, ["parent"], salt_by=["node"], how="left").select(
         F.col("node").alias("run_id"),
         F.when(rooted, "rooted").when(F.isnull("end"), "cycle").otherwise("broken").alias("status"),
         "root_run_id",
