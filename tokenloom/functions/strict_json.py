@@ -1,31 +1,52 @@
 """Strict JSON parsing against a declared schema.
 
 ``from_json`` is too forgiving to validate input: it turns numbers and arrays into strings and ignores
-whatever follows the first value. Parsing to ``VARIANT`` keeps the JSON type of every member.
+whatever follows the first value. Parsing to ``VARIANT`` keeps the JSON type of every member. That parser
+in turn refuses some valid JSON, such as very long strings and repeated names, so the few texts that it
+refuses are parsed a second time in Python.
 """
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
+from tokenloom.session import ship_package
+
 
 def parse_object(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Add ``well_formed`` and one column for each string or integer field of ``schema``.
 
-    ``well_formed`` tells whether the text is exactly one JSON object, with no member name twice. A field
-    is null unless the top-level member of its name has the right JSON type and fits.
+    ``well_formed`` tells whether the text is exactly one JSON object, of any size. A field is null unless
+    the top-level member of its name, the last if there are several, has the right JSON type and fits.
     """
+    ship_package(rows.sparkSession)
+
+    @F.arrow_udf("array<string>")
+    def parse_again(texts: pa.Array) -> pa.Array:
+        members = (text and _members_as_text(text, schema) for text in texts.to_numpy(zero_copy_only=False))
+        return pa.array(members, pa.list_(pa.string()))
+
     # The parser stops after one value. So the text is put in an array, followed by its own hash, and
     # is whole only if that hash comes out as the second element.
     text, seal = F.col(column), F.xxhash64(column)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = rows.withColumn("_json", F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.try_parse_json(sealed)))
+    opens_object = text.rlike(r"\A[ \t\r\n]*\{")
+    members = {
+        field.name: F.when(F.col("_whole"), _member(field)).otherwise(F.get("_again", place).try_cast(field.dataType))
+        for place, field in enumerate(schema)
+    }
     return (
-        parsed.withColumn("well_formed", F.try_variant_get("_json", "$[1]", "bigint").eqNullSafe(seal))
-        .withColumns({field.name: _member(field) for field in schema})
-        .drop("_json")
+        rows.withColumn("_json", F.when(opens_object, F.try_parse_json(sealed)))
+        .withColumn("_whole", F.try_variant_get("_json", "$[1]", "bigint").eqNullSafe(seal))
+        .withColumn("_again", parse_again(F.when(opens_object & ~F.col("_whole"), F.make_valid_utf8(text))))
+        .withColumns({"well_formed": F.col("_whole") | F.isnotnull("_again"), **members})
+        .drop("_json", "_whole", "_again")
     )
 
 
@@ -35,4 +56,18 @@ def _member(field: StructField) -> Column:
     well_typed = json_type == ("STRING" if field.dataType == StringType() else "BIGINT")
     if isinstance(field.dataType, DecimalType):  # A decimal field also takes integers beyond 64 bits.
         well_typed |= json_type.like("DECIMAL(%,0)") & value.try_cast("bigint").isNull()
-    return F.when(F.col("well_formed") & well_typed, value.try_cast(field.dataType))
+    return F.when(well_typed, value.try_cast(field.dataType))
+
+
+def _members_as_text(text: str, schema: StructType) -> list[str | None] | None:
+    """The well-typed members of a text that opens an object; ``None`` if it is not valid JSON."""
+    try:
+        members = json.loads(text, parse_int=Decimal, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return None
+    found = ((members.get(field.name), str if field.dataType == StringType() else Decimal) for field in schema)
+    return [str(value).encode(errors="replace").decode() if isinstance(value, kind) else None for value, kind in found]
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"JSON has no {constant}")

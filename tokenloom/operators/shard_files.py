@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokenloom.functions.arithmetic import div
 from tokenloom.functions.paths import base_name, looks_like_shard, parent_folder, shard_number
 from tokenloom.operators.blocks import SHARD_KEY
 from tokenloom.operators.joins import lookup_join
@@ -17,8 +18,13 @@ from tokenloom.sources.npy import WRITTEN_HEADER_BYTES, WRITTEN_TOKEN_BYTES
 
 def numbered_shards(files: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
     """The entries that are files named ``<prefix><digits>.npy``, with that number as ``shard_no``."""
-    numbered = files.where(~F.col("is_dir")).withColumn("shard_no", shard_number(base_name("path"), prefix))
-    return numbered.where(F.isnotnull("shard_no"))
+    return loader_files(files, prefix).where(F.isnotnull("shard_no"))
+
+
+def loader_files(files: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
+    """The files that a loader opening ``<prefix>*.npy`` takes, with a ``shard_no`` that is null for strays."""
+    taken = files.where(~F.col("is_dir") & looks_like_shard(base_name("path"), prefix))
+    return taken.withColumn("shard_no", shard_number(base_name("path"), prefix))
 
 
 def find_shards(datasets: DataFrame, files: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
@@ -57,13 +63,37 @@ def order_shards(found: DataFrame) -> DataFrame:
     )
 
 
+def compare_loader_stream(datasets: DataFrame, files: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
+    """Where each file starts in the stream of a loader that sorts all matching names, and in the numbered one.
+
+    Lengths come from the file sizes. The ``problem`` is the first that applies of ``unnumbered``,
+    ``repeated_number`` and ``moved`` (the two starts differ), or null.
+    """
+    n_tokens = div(F.greatest(F.col("size_bytes") - WRITTEN_HEADER_BYTES, F.lit(0)), WRITTEN_TOKEN_BYTES)
+    matching = loader_files(files, prefix).withColumn("folder", parent_folder("path"))
+    owned = lookup_join(matching, datasets.select("dataset_id", "folder"), ["folder"], salt_by=["path"])
+    found = checkpoint(owned.select("dataset_id", "path", "shard_no", n_tokens.alias("n_tokens")))
+    by_name = checkpoint(
+        running_totals_by_any_key(found, group=["dataset_id"], order=["path"], before={"loader_start": "n_tokens"})
+    )
+    by_number = running_totals(
+        by_name.where(F.isnotnull("shard_no")),
+        group=["dataset_id"],
+        order=["shard_no", "path"],
+        buckets=integer_buckets("shard_no"),
+        before={"numbered_start": "n_tokens"},
+    )
+    namesakes = F.count("*").over(Window.partitionBy(*SHARD_KEY))  # They differ in leading zeros, so are few.
+    problem = F.when(namesakes > 1, "repeated_number").when(F.expr("loader_start <> numbered_start"), "moved")
+    numbered = by_number.select(*found.columns, "loader_start", "numbered_start", problem.alias("problem"))
+    strays = by_name.where(F.isnull("shard_no")).withColumn("problem", F.lit("unnumbered"))
+    return numbered.unionByName(strays, allowMissingColumns=True)
+
+
 def check_folders(datasets: DataFrame, files: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
     """Per dataset: whether its folder is ``missing``, ``empty`` of shards or ``present``, and its size."""
-    shard_counts = (
-        files.where(~F.col("is_dir") & looks_like_shard(base_name("path"), prefix))
-        .groupBy(parent_folder("path").alias("folder"))
-        .agg(F.count("*").alias("n_shards"))
-    )
+    by_folder = loader_files(files, prefix).groupBy(parent_folder("path").alias("folder"))
+    shard_counts = by_folder.agg(F.count("*").alias("n_shards"))
     known = datasets.join(folder_sizes(files), "folder", "left").join(shard_counts, "folder", "left")
     status = F.when(F.col("n_shards") > 0, "present").when(F.isnull("total_bytes"), "missing").otherwise("empty")
     checked = known.select("dataset_id", status.alias("status"), "n_shards", "total_bytes")

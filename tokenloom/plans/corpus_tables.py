@@ -48,7 +48,7 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
 
 
 def ingest_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """``ingest_lines`` for a folder of JSON-lines files."""
+    """``ingest_lines`` for all files below a folder, compressed or not. Lines of foreign files are quarantined."""
     return ingest_lines(read_corpus_folder(spark, folder), output)
 
 

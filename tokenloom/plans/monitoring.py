@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.token_arrays import collect_in_order
 from tokenloom.operators.logs import LINE_KEY, LOG_KEY, TAIL_LINES, dated_tails, tail_lines
-from tokenloom.operators.shard_files import check_folders, find_shards, order_shards
+from tokenloom.operators.shard_files import check_folders, compare_loader_stream, find_shards, order_shards
 from tokenloom.operators.storage import storage_usage
 from tokenloom.scratch import checkpoint
 from tokenloom.settings import SHARD_PREFIX
 from tokenloom.sources.file_tasks import spread_files
 from tokenloom.sources.listing import list_folders, list_trees
-from tokenloom.sources.text_files import read_log_folders
+from tokenloom.sources.text_files import read_log_tails
 
 logger = logging.getLogger(__name__)
 
@@ -56,13 +56,13 @@ def run_status(runs: DataFrame, lines: DataFrame, files: DataFrame, n_lines: int
 
 def run_status_on_disk(runs: DataFrame, n_lines: int = TAIL_LINES) -> DataFrame:
     """``run_status`` for rows of ``(run_id, logs_path, checkpoints_path)`` that name real folders."""
-    lines = read_log_folders(runs.select("run_id", F.col("logs_path").alias("folder")))
+    lines = read_log_tails(runs.select("run_id", F.col("logs_path").alias("folder")), n_lines)
     return run_status(runs, lines, list_trees(runs.select(F.col("checkpoints_path").alias("folder"))), n_lines)
 
 
 def log_tails_on_disk(runs: DataFrame, n_lines: int = TAIL_LINES) -> DataFrame:
     """The last lines of every log in each run's ``logs_path``."""
-    return dated_tails(read_log_folders(runs.select("run_id", F.col("logs_path").alias("folder"))), n_lines)
+    return dated_tails(read_log_tails(runs.select("run_id", F.col("logs_path").alias("folder")), n_lines), n_lines)
 
 
 def storage_usage_on_disk(runs: DataFrame) -> DataFrame:
@@ -75,6 +75,11 @@ def check_folders_on_disk(datasets: DataFrame, prefix: str = SHARD_PREFIX) -> Da
     return check_folders(datasets, list_trees(datasets), prefix)
 
 
+def compare_loader_stream_on_disk(datasets: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
+    """``compare_loader_stream`` for datasets whose ``folder`` is real. No file is opened."""
+    return compare_loader_stream(datasets, list_folders(spread_files(datasets.select("folder").distinct())), prefix)
+
+
 def shard_listing(datasets: DataFrame, files: DataFrame, prefix: str = SHARD_PREFIX) -> ShardListing:
     """Each dataset's shard files in stream order. Datasets without any are logged and returned as errors."""
     found = checkpoint(find_shards(datasets, files, prefix))

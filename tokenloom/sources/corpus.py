@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tokenloom.functions.paths import folder_name
 from tokenloom.operators.corpus import select_subset
 from tokenloom.sources.tables import SCHEMAS
 
@@ -27,12 +29,17 @@ class Corpus:
     format: str = "parquet"
 
     def scan(self, spark: SparkSession) -> DataFrame:
-        """Every row, with the declared schema."""
+        """Every row, with the declared schema and any columns that its folders are named by."""
         return spark.read.schema(SCHEMAS["corpus_docs"]).format(self.format).load(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of the chosen subset and split. Both filters reach the file scan."""
-        return select_subset(self.scan(spark), self.subset, self.split)
+        """The rows of the chosen subset and split. Both filters reach the file scan, and skip other folders."""
+        rows = select_subset(self.scan(spark), self.subset, self.split)
+        for column, value in (("subset_folder", self.subset), ("split_folder", self.split)):
+            # Spark reads a column of folders that are all named by numbers as numbers, which cannot be compared.
+            if (column, "string") in rows.dtypes and value is not None:
+                rows = rows.where(F.col(column) == folder_name(F.lit(value)))
+        return rows
 
     @property
     def source(self) -> str:

@@ -1,67 +1,100 @@
-"""Numbered lines of real text files, shaped like the ``log_lines`` and ``corpus_lines`` tables."""
+"""Numbered rows of real files, shaped like the ``log_lines`` and ``corpus_lines`` tables.
+
+Spark's text source splits large files and unpacks compressed ones, but does not number lines. Their order is
+that of the file's splits, and inside a split the order of reading. Only LF ends a line, so the CRs of a
+progress bar stay inside theirs.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from io import BufferedReader
+import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tokenloom.functions.log_lines import is_log
-from tokenloom.functions.paths import base_name
-from tokenloom.operators.running import integer_buckets, running_totals, running_totals_by_any_key
+from tokenloom.functions.log_lines import LOG_PREFIX, LOG_SUFFIX
+from tokenloom.functions.paths import base_name, parent_folder
+from tokenloom.operators.joins import lookup_join
+from tokenloom.operators.running import running_totals_by_any_key
 from tokenloom.scratch import checkpoint, stage
 from tokenloom.sources import filesystem
-from tokenloom.sources.file_tasks import for_each_file, spread_files
-from tokenloom.sources.listing import folder_table, list_folders
 
-RANGE_BYTES = 64 << 20
+_LOCAL_SCHEME = r"\Afile:/*(?=/)"
+_AUTHORITY = r"\A[a-z][a-z0-9+.-]*:(//[^/]*)?"
+
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``size_bytes`` of the files at any depth, but for empty ones and names with . or _ first."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_literal(folder))
+    return found.select(F.regexp_replace("path", _LOCAL_SCHEME, "").alias("path"), F.col("length").alias("size_bytes"))
 
-def read_lines(files: DataFrame, keys: Sequence[str], range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Rows of ``(*keys, byte_offset, line)`` for listed files, whose byte ranges are read in parallel.
 
-    Spark's text source does not tell where in its file a line lies, which is the only order lines have.
-    Only LF ends a line, so the CRs of a progress bar stay inside theirs.
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every ``line`` of these files, or of all files below these folders, with its ``path``.
+
+    ``line_no`` counts from 1 in each file, and ``line_id`` from 0 through all files in the order of their paths.
     """
-    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(range_bytes))
-    ranges = files.where("size_bytes > 0").select(*keys, "path", "size_bytes", F.explode(starts).alias("first"))
-
-    def read_range(row: dict) -> Iterator[dict]:
-        offset, end = row["first"], min(row["first"] + range_bytes, row["size_bytes"])
-        with BufferedReader(filesystem.open_file(row["path"]), 1 << 20) as file:
-            if offset:  # A line belongs to the range that holds its first byte.
-                file.seek(offset - 1)
-                offset += len(file.readline()) - 1
-            while offset < end and (line := file.readline()):
-                yield {"byte_offset": offset, "line": line.removesuffix(b"\n").decode(errors="replace")}
-                offset += len(line)
-
-    lines = for_each_file(spread_files(ranges), read_range, "byte_offset bigint, line string")
-    return lines.select(*keys, "byte_offset", "line")
-
-
-def read_log_folders(folders: DataFrame) -> DataFrame:
-    """``(run_id, file_name, line_no, line)`` for the logs in each run's ``folder``, which may be missing."""
-    log = ["run_id", "file_name"]
-    files = list_folders(spread_files(folders.select("run_id", "folder"))).withColumn("file_name", base_name("path"))
-    lines = stage(read_lines(files.where(~F.col("is_dir") & is_log(F.col("file_name"))), log))
-    numbered = running_totals(
-        lines, group=log, order=["byte_offset"], buckets=integer_buckets("byte_offset"), before={"earlier": 1}
+    lines = stage(_scan(spark, paths, recursiveFileLookup=True))
+    splits = lines.groupBy("path", "split_start").agg(F.count("*").alias("n_lines"), F.min("place").alias("first"))
+    earlier_splits = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = checkpoint(splits.withColumn("in_file", F.zeroifnull(F.sum("n_lines").over(earlier_splits))))
+    splits = running_totals_by_any_key(splits, group=[], order=["path", "split_start"], before={"in_all": "n_lines"})
+    return lookup_join(lines, splits, ["path", "split_start"], salt_by=["place"]).selectExpr(
+        "path", "in_file + place - first + 1 AS line_no", "in_all + place - first AS line_id", "line"
     )
-    return numbered.select(*log, (F.col("earlier") + 1).cast("int").alias("line_no"), "line")
+
+
+def read_text_rows(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``text`` of every row of these Parquet files, with its ``path`` and its number from 1 as ``line_no``."""
+    rows = spark.read.schema("text string").parquet(*map(_literal, paths))
+    return rows.select(_file_path().alias("path"), (F.col("_metadata.row_index") + 1).alias("line_no"), "text")
 
 
 def read_corpus_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``(line_id, file_name, line)`` for a folder's ``.jsonl`` and ``.json`` files, read in name order.
+    """``(line_id, file_name, line)`` for every file below a folder, whatever its name; names are relative."""
+    folder = filesystem.qualify(spark, folder)
+    inside = F.substr(F.regexp_replace("path", _AUTHORITY, ""), F.lit(len(re.sub(_AUTHORITY, "", folder)) + 2))
+    file_name = F.when(inside == "", base_name("path")).otherwise(inside)
+    return read_lines(spark, [folder]).select("line_id", file_name.alias("file_name"), "line")
+
+
+def read_log_tails(folders: DataFrame, n_lines: int) -> DataFrame:
+    """``(run_id, file_name, line_no, line)`` for the end of every log in each run's ``folder``, which may be missing.
 
-    ``line_id`` is the line's byte offset in all the files laid end to end.
+    Each split keeps only its own last lines before the shuffle, and the lines before them are just counted.
     """
-    listed = list_folders(folder_table(spark, [folder])).withColumn("file_name", base_name("path"))
-    files = checkpoint(listed.where(~F.col("is_dir") & F.col("file_name").rlike(r"\A[^._].*\.jsonl?\z")))
-    placed = running_totals_by_any_key(
-        files, group=["dataset_id"], order=["file_name"], before={"file_start": "size_bytes"}
+    spark = folders.sparkSession
+    # Spark's readers take paths as arguments, so the folders, one per run, pass through this process.
+    names = (row.folder for row in folders.select("folder").distinct().toLocalIterator())
+    lines = _scan(spark, list(filter(filesystem.describe, names)), pathGlobFilter=f"{LOG_PREFIX}*{LOG_SUFFIX}")
+    from_end = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("split_start"), F.desc("place")))
+    tails = lines.withColumn("from_end", from_end).where(F.col("from_end") <= n_lines)
+    numbered = tails.join(lines.groupBy("path").count().hint("merge"), "path")
+
+    # A folder may leave its file system's authority to the default, which Spark then spells out.
+    folder, home = F.regexp_replace("folder", f"{_LOCAL_SCHEME}|/+\\z", ""), parent_folder("path")
+    same_path = F.regexp_replace(folder, _AUTHORITY, "") == F.regexp_replace(home, _AUTHORITY, "")
+    owned = numbered.join(folders.hint("merge"), same_path & ((folder == home) | ~folder.rlike("://[^/]")))
+    line_no = (F.col("count") - F.col("from_end") + 1).cast("int")
+    return owned.select("run_id", base_name("path").alias("file_name"), line_no.alias("line_no"), "line")
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> DataFrame:
+    return spark.read.text(list(map(_literal, paths)), lineSep="\n", **options).select(
+        _file_path().alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.make_valid_utf8("value").alias("line"),
     )
-    lines = read_lines(placed, ["file_name", "file_start"])
-    return lines.select((F.col("file_start") + F.col("byte_offset")).alias("line_id"), "file_name", "line")
+
+
+def _file_path() -> Column:
+    """The path of a row's file, which Spark reports as an encoded URL."""
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, _LOCAL_SCHEME, "")
+
+
+def _literal(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
