@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import random
+from collections import Counter
+from contextlib import suppress
 from dataclasses import replace
+from functools import partial
+from operator import itemgetter
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +22,7 @@ from tests.helpers import (
     npy_bytes,
     number_corpus,
     number_tokenizer,
+    read_rows,
     shards_in,
     slices,
     stream_of,
@@ -25,6 +33,7 @@ from tests.helpers import (
 from tokenloom.operators.budget import tokenize_to_budget
 from tokenloom.plans.preparation import ShardFolder, prepare_corpus
 from tokenloom.plans.subsets import prepare_subsets
+from tokenloom.plans.text_corpus import TextFiles, prepare_files
 from tokenloom.queries import preparation, tokens
 from tokenloom.settings import ShardSettings
 from tokenloom.sources.corpus import Corpus
@@ -171,6 +180,68 @@ def test_extending_stops_at_the_budget(spark, tmp_path):
     assert shards_in(tmp_path) == slices(stream_of(DOCUMENTS * 2), 8)[:3]
 
 
+def test_a_raised_budget_gives_the_files_of_one_preparation_with_it(spark, tmp_path):
+    draw = random.Random(3)
+    documents = [[5, 6], list(range(100, 130)), *(draw.choices(range(4, 999), k=draw.randrange(9)) for _ in range(40))]
+    corpus = number_corpus(spark, documents).withColumn("delivery_no", F.expr("int(doc_id % 3)"))
+    open_folder(spark, tmp_path, replace(EIGHT, budget=16)).prepare(corpus)
+    for budget, if_exists in ((80, "resume"), (8, "extend")):
+        with pytest.raises(ValueError, match="budget"):
+            open_folder(spark, tmp_path, replace(EIGHT, budget=budget), if_exists)
+
+    # The first of these budgets still ends inside the document that the old one cut.
+    for budget in (24, 80, None):
+        earlier = stamps(tmp_path)
+        open_folder(spark, tmp_path, replace(EIGHT, budget=budget), "extend").extend(corpus)
+        expected = list(map(npy_bytes, slices(stream_of(documents)[:budget], 8)))
+        assert [path.read_bytes() for path in sorted(tmp_path.glob("*.npy"))] == expected
+        assert earlier.items() <= stamps(tmp_path).items() and manifest_of(tmp_path)["num_shards"] == len(expected)
+
+
+@pytest.mark.parametrize("assumed_tokens", [0.01, 1, 1_024])
+def test_only_null_texts_before_the_cut_are_counted_whatever_the_waves(spark, tmp_path, monkeypatch, assumed_tokens):
+    monkeypatch.setattr("tokenloom.operators.budget.ASSUMED_DOCUMENT_TOKENS", assumed_tokens)
+    corpus = number_corpus(spark, [None, [7] * 9] * 100)
+    assert open_folder(spark, tmp_path, replace(EIGHT, budget=16)).prepare(corpus).null_texts_skipped == 2
+
+
+@pytest.mark.parametrize("file_format", ["json", "parquet"])
+def test_files_with_only_text_are_taken_in_path_and_row_order(spark, tmp_path, file_format):
+    def write(name, documents):
+        path = tmp_path / "corpus" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        texts = [None if ids is None else " ".join(map(str, ids)) for ids in documents]
+        if file_format == "parquet":
+            pq.write_table(pa.table({"text": texts}), path, row_group_size=2)
+        else:
+            lines = "".join(json.dumps({"text": text}) + "\n" for text in texts)
+            path.with_suffix(".gz").write_bytes(gzip.compress(lines.encode()))
+
+    write("hi/train/z", DOCUMENTS[5:])
+    write("hi/train/a", DOCUMENTS[:3])
+    write("hi/train/b/nested", DOCUMENTS[3:5])
+    write("hi/test/a", [["unreadable"]])
+    files = TextFiles(f"{tmp_path}/corpus", "hi", "train", file_format)
+    prepare = partial(prepare_files, spark, files, f"{tmp_path}/out", number_tokenizer(), load_bytes=1)
+
+    assert prepare(replace(EIGHT, budget=8)).null_texts_skipped == 1 and shards_in(tmp_path / "out") == [FIRST]
+    assert prepare(replace(EIGHT, budget=99), "extend").total_tokens == 16
+    assert shards_in(tmp_path / "out") == [FIRST, SECOND]
+
+
+def test_prepared_lines_equal_a_sequential_preparation(spark, as_if_large, data_root):
+    stream, sources, place = [], [], Counter()
+    for row in sorted(read_rows(data_root / "sf0.01", "corpus_lines"), key=itemgetter("file_name", "line_id")):
+        place[row["file_name"]] += 1
+        with suppress(ValueError, TypeError, KeyError):
+            if isinstance(text := json.loads(row["line"])["text"], str):
+                stream += [*subword_ids(text), 2]
+                sources += [(row["file_name"], place[row["file_name"]])] * (len(stream) - len(sources))
+    shards = [stream[start : start + 10_000] for start in range(0, len(stream), 10_000)]
+    expected = [(n, len(ids) == 10_000, *sources[n * 10_000], len(ids), checksum(ids)) for n, ids in enumerate(shards)]
+    assert tuples(preparation.prepare_text_files(spark, str(data_root / "sf0.01"))) == expected
+
+
 def test_a_budget_is_filled_in_delivery_order_when_deliveries_come_together(spark, tmp_path):
     early, late = [[number] for number in range(10, 40)], [[99]] * 30
     together = number_corpus(spark, early, 100, delivery_no=1).union(number_corpus(spark, late, delivery_no=2))

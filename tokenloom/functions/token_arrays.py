@@ -21,6 +21,12 @@ def id_sum(ids: Column | str) -> Column:
     return F.aggregate(ids, F.lit(0).cast("bigint"), lambda total, token: total + token)
 
 
+def wrapped(checksum: Column) -> Column:
+    """A non-negative decimal as the signed 64-bit integer that it wraps around to."""
+    half, whole = F.expr(f"{2**63}"), F.expr(f"{2**64}")
+    return ((checksum + half) % whole - half).cast("bigint")
+
+
 def ids_md5(ids: str) -> Column:
     """Order-sensitive digest: hex MD5 of the decimal ids joined by commas."""
     return F.md5(F.array_join(F.col(ids).cast("array<string>"), ","))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenloom.functions.arithmetic import unit_hash
 from tokenloom.operators.corpus import distinct_documents
 from tokenloom.operators.joins import broadcast_if_small
-from tokenloom.scratch import checkpoint
+from tokenloom.scratch import checkpoint, stage
 
 # The first wave assumes documents this long, so that it rarely overshoots.
 ASSUMED_DOCUMENT_TOKENS = 1_024
@@ -46,15 +46,15 @@ def tokenize_to_budget(
         A materialized frame. How far it overshoots depends on the waves, so callers cut it by exact offsets.
     """
 
-    def take(rows: DataFrame) -> DataFrame:
-        return checkpoint(tokenize(distinct_documents(rows)))
+    def take(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+        return stage(tokenize(distinct_documents(rows, n_rows)))
 
     n_rows, n_keyed = corpus.agg(F.count("*"), F.count("doc_id")).first()
     if n_keyed < n_rows:
         raise ValueError(f"{n_rows - n_keyed} rows have no doc_id, and so no place in the token stream")
     goal = n_rows if wanted_tokens is None else math.ceil(wanted_tokens / ASSUMED_DOCUMENT_TOKENS)
     if n_rows <= goal:
-        return take(corpus)
+        return take(corpus, n_rows)
 
     n_subsets = corpus.select("subset").distinct().count()
     share = min(1.0, BOUNDARY_SAMPLE / n_rows)

@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from tokenloom.functions.strict_json import parse_object
 from tokenloom.operators.joins import broadcast_if_small, fits_broadcast
 from tokenloom.operators.repeats import drop_repeats
+from tokenloom.operators.running import fits_one_window
 from tokenloom.scratch import checkpoint
 
 LINE_SCHEMA = (
@@ -31,9 +32,21 @@ def project_text(corpus: DataFrame, *columns: str) -> DataFrame:
     return corpus.where(F.isnotnull("text")).select("doc_id", *columns, "text")
 
 
-def distinct_documents(rows: DataFrame) -> DataFrame:
-    """Keep one of the equal rows of each ``doc_id``."""
-    return drop_repeats(rows, ["doc_id"])
+def distinct_documents(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Keep one of the equal rows of each ``doc_id``; ``n_rows`` bounds their number, if that is known.
+
+    Of many rows only the ids are shuffled, to find those that repeat, and then the texts of just these. A few
+    rows are simply all shuffled, which also deals them out to all cores.
+    """
+    if rows.isStreaming or fits_one_window(rows, n_rows):
+        return drop_repeats(rows, ["doc_id"])
+    repeated = checkpoint(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return rows
+    if not fits_broadcast(repeated):
+        return drop_repeats(rows, ["doc_id"])
+    singles, copies = (rows.join(F.broadcast(repeated), "doc_id", how) for how in ("left_anti", "left_semi"))
+    return singles.union(drop_repeats(copies, ["doc_id"])).select(*rows.columns)
 
 
 def pick_documents(corpus: DataFrame, listed: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -42,8 +55,8 @@ def pick_documents(corpus: DataFrame, listed: DataFrame, how: str = "left_semi")
     A short list filters the corpus before any text is shuffled. With a long one, copies collapse first.
     """
     if fits_broadcast(listed):
-        return distinct_documents(corpus.join(F.broadcast(listed), "doc_id", how))
-    return distinct_documents(corpus).join(listed.hint("merge"), "doc_id", how)
+        return drop_repeats(corpus.join(F.broadcast(listed), "doc_id", how), ["doc_id"])
+    return drop_repeats(corpus, ["doc_id"]).join(listed.hint("merge"), "doc_id", how)
 
 
 def census(corpus: DataFrame) -> DataFrame:

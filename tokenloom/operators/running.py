@@ -48,7 +48,7 @@ def running_totals(
         totals: for each new column, the ``before`` column whose sum over the whole group it holds.
         n_rows: a bound on the rows of any group, if one is known without counting them.
     """
-    if _fits_one_window(rows, n_rows):
+    if fits_one_window(rows, n_rows):
         buckets = []
     totals = totals or {}
     weights = {name: f"_weight_{name}" for name in before}
@@ -86,7 +86,7 @@ def running_totals_by_any_key(
     checkpoint before use; the result does not depend on where they fall.
     """
     n_rows = rows.count()
-    if not _fits_one_window(rows, n_rows):
+    if not fits_one_window(rows, n_rows):
         rows = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     summed = running_totals(
         rows, group=group, order=order, buckets=[F.col("_range")], before=before, totals=totals, n_rows=n_rows
@@ -94,6 +94,7 @@ def running_totals_by_any_key(
     return summed.drop("_range")
 
 
-def _fits_one_window(rows: DataFrame, n_rows: int | None) -> bool:
+def fits_one_window(rows: DataFrame, n_rows: int | None) -> bool:
+    """Whether the rows, which are counted unless ``n_rows`` is given, are few enough for one task."""
     limit = int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
     return (rows.count() if n_rows is None else n_rows) <= limit

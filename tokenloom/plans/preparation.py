@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from dataclasses import asdict, dataclass
 from typing import Literal
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long
 from tokenloom.functions.paths import shard_name
-from tokenloom.functions.token_arrays import length_of
+from tokenloom.functions.token_arrays import length_of, wrapped
 from tokenloom.operators.blocks import BLOCK_TOKENS
 from tokenloom.operators.budget import tokenize_to_budget
 from tokenloom.operators.corpus import pick_documents
@@ -20,6 +21,7 @@ from tokenloom.operators.documents import document_offsets, keep_full_doc_batche
 from tokenloom.operators.joins import broadcast_if_small
 from tokenloom.operators.shard_files import numbered_shards
 from tokenloom.operators.shards import cut_shards
+from tokenloom.operators.spans import clip_spans, slice_ids
 from tokenloom.plans.folders import JOURNAL_NAME, claim_folder
 from tokenloom.scratch import checkpoint
 from tokenloom.settings import MANIFEST_NAME, ShardSettings
@@ -34,7 +36,7 @@ from tokenloom.tokenizing.base import Tokenizer
 
 logger = logging.getLogger(__name__)
 
-IfExists = Literal["error", "resume", "overwrite"]
+IfExists = Literal["error", "resume", "extend", "overwrite"]
 
 WORK_FOLDER = "_preparation"
 INDEX_SCHEMA = "doc_id bigint, delivery_no int, start bigint, n_tokens bigint, ids_hash bigint"
@@ -42,15 +44,27 @@ INDEX_SCHEMA = "doc_id bigint, delivery_no int, start bigint, n_tokens bigint, i
 
 @dataclass
 class Instalment:
-    """Documents added to the stream in one go; they cover the positions from ``begin`` to below ``end``."""
+    """Documents added to the stream in one go; they cover the positions from ``begin`` to below ``end``.
+
+    Attributes:
+        stored: how many tokens of the stream lie in shards once it is finished.
+        cut_deliveries: if the budget stopped it in ``doc_id`` order, the last delivery among its documents.
+    """
 
     name: str
     begin: int
     end: int
+    stored: int
     last_delivery: int
     null_texts: int
+    cut_deliveries: int | None = None
     finished: bool = False
 
+    @property
+    def leftover_start(self) -> int:
+        """The position of the first token in its leftover file."""
+        return max(self.begin, self.stored)
+
 
 @dataclass(frozen=True)
 class PreparationReport:
@@ -75,7 +89,7 @@ class ShardFolder:
     Args:
         source: names the corpus in the manifest.
         if_exists: what to do with a folder that is not empty. ``resume`` continues it, provided that it
-            was begun with the same tokenizer, settings and source.
+            was begun with the same tokenizer, settings and source. ``extend`` also accepts a larger budget.
     """
 
     def __init__(
@@ -96,24 +110,38 @@ class ShardFolder:
         self._instalments: list[Instalment] = []
         self._tokenized: DataFrame | None = None
 
-        journal = filesystem.read_json(f"{self.path}/{JOURNAL_NAME}") if if_exists == "resume" else None
+        continued = if_exists in ("resume", "extend")
+        journal = filesystem.read_json(f"{self.path}/{JOURNAL_NAME}") if continued else None
         if journal is None:
             claim_folder(self.path, settings.prefix, overwrite=if_exists == "overwrite")
             self._save_journal()
-        elif changed := [name for name, value in self._arguments.items() if journal["arguments"][name] != value]:
+            return
+        begun_with = journal["arguments"]
+        if if_exists == "extend" and (settings.budget or math.inf) > (begun_with["budget"] or math.inf):
+            begun_with["budget"] = settings.budget
+        if changed := [name for name, value in self._arguments.items() if begun_with[name] != value]:
             raise ValueError(f"{self.path} was begun with other arguments: {', '.join(changed)}")
-        else:
-            self._instalments = [Instalment(**entry) for entry in journal["instalments"]]
+        self._instalments = [Instalment(**entry) for entry in journal["instalments"]]
 
     @property
     def stream_tokens(self) -> int:
         """Length of the stream planned so far, whether or not it is all in shards."""
         return self._instalments[-1].end if self._instalments else 0
 
+    @property
+    def stored_tokens(self) -> int:
+        """Tokens in the shards once everything planned is written."""
+        return self._instalments[-1].stored if self._instalments else 0
+
     @property
     def num_shards(self) -> int:
-        """Shards in the folder once everything planned is written."""
-        return self.settings.shard_count(self.stream_tokens)
+        """The number of those shards."""
+        return -(-self.stored_tokens // self.settings.tokens_per_shard)
+
+    @property
+    def last_delivery(self) -> int | None:
+        """The latest delivery that any planned document came with."""
+        return max((instalment.last_delivery for instalment in self._instalments), default=None)
 
     def prepare(self, documents: DataFrame) -> PreparationReport:
         """Fill the folder with the documents in ``doc_id`` order, or finish doing so."""
@@ -125,41 +153,45 @@ class ShardFolder:
         """Append the documents that the stream lacks, in ``(delivery_no, doc_id)`` order.
 
         Existing shards stay untouched, so a late document is appended and a replayed one changes nothing.
+        Under a raised budget the stream goes on where the old one cut it, in the middle of a document and in
+        the order it then had, so the folder becomes what one preparation with the new budget would write.
         """
         if self.settings.keep_partial:
             raise ValueError("a folder that keeps an incomplete last shard cannot be extended")
         if self._unfinished:
             self._complete(documents)
-        if self._instalments:
-            documents = self._not_yet_added(documents)
         self.plan(documents, by_delivery=True)
         return self._complete(documents)
 
     def plan(self, documents: DataFrame, by_delivery: bool = False) -> None:
-        """Begin an instalment: tokenize what the budget still needs and fix where each document lands."""
+        """Begin an instalment: tokenize what the budget still needs and fix where each new document lands."""
         if self._unfinished:
             raise ValueError(f"{self.path} has an unfinished instalment")
         begin, limit = self.stream_tokens, self.settings.token_limit
-        if limit is not None and begin >= limit:
+        if self.stored_tokens == limit:
             logger.warning("%s has reached its budget and takes no more documents", self.path)
             return
-        # The folder has one stream, whichever subsets the documents come from.
-        rows = documents.selectExpr("doc_id", "'all' AS subset", "ifnull(delivery_no, 0) AS delivery_no", "text")
-        if self.settings.document_batch:
-            rows = keep_full_doc_batches(rows, self.settings.document_batch)
+        rows = self._new_rows(documents)
         order = ["delivery_no", "doc_id"] if by_delivery else ["doc_id"]
-        tokenized = tokenize_to_budget(rows, self._tokenize, None if limit is None else limit - begin, order)
-        lengths = checkpoint(tokenized.drop("ids"))
-        n_tokens, null_texts, last_delivery = lengths.agg(
-            F.zeroifnull(F.sum("n_tokens")), F.count_if(F.isnull("n_tokens")), F.max("delivery_no")
-        ).first()
-        if last_delivery is None:
+        tokenized = tokenize_to_budget(rows, self._tokenize, limit and max(limit - begin, 1), order)
+        leftover_fills_shard = self.settings.stored_tokens(begin) > self.stored_tokens
+        if not leftover_fills_shard and tokenized.isEmpty():
             return
-
-        instalment = Instalment(uuid.uuid4().hex, begin, begin + n_tokens, last_delivery, null_texts)
-        offsets = document_offsets(lengths.fillna(0, ["n_tokens"]), by_delivery)
-        index = offsets.select("doc_id", "delivery_no", (F.col("start") + begin).alias("start"), "n_tokens", "ids_hash")
-        write_table(index, self._index_path(instalment))
+        offsets = document_offsets(tokenized.drop("ids").fillna(0, ["n_tokens"]), by_delivery)
+        start = (F.col("start") + begin).alias("start")
+        index = offsets.select("doc_id", F.col("delivered_in").alias("delivery_no"), start, "n_tokens", "ids_hash")
+
+        # How far tokenizing overshot the budget is chance, so the documents after the cut leave no trace.
+        name = uuid.uuid4().hex
+        index = write_table(index if limit is None else index.where(F.col("start") < limit), self._index_path(name))
+        n_tokens, null_texts, last_delivery = index.agg(
+            F.zeroifnull(F.sum("n_tokens")), F.count_if(F.col("n_tokens") == 0), F.max("delivery_no")
+        ).first()
+        stored = self.settings.stored_tokens(begin + n_tokens)
+        last_delivery = self.last_delivery if last_delivery is None else last_delivery
+        instalment = Instalment(name, begin, begin + n_tokens, stored, last_delivery, null_texts)
+        if stored == limit and not by_delivery:
+            instalment.cut_deliveries = rows.agg(F.max("delivery_no")).first()[0]
         self._instalments.append(instalment)
         self._save_journal()
         self._tokenized = tokenized
@@ -184,7 +216,7 @@ class ShardFolder:
         spans = self._with_leftovers(placed.select("start", "n_tokens", "ids"), instalment)
         is_shard = F.col("shard_no") < self.num_shards
         shard_path = F.concat(F.lit(f"{self.path}/"), shard_name("shard_no", self.settings.prefix))
-        leftover_tokens = instalment.end - self._leftover_start(instalment)
+        leftover_tokens = instalment.end - instalment.leftover_start
         receipts = write_shard_files(
             self._pieces_to_write(spans, present, below),
             ["shard_no"],
@@ -201,6 +233,17 @@ class ShardFolder:
         """``shard_no``, ``path``, ``n_tokens``, ``id_sum`` and ``checksum``, read from the files."""
         return tally_files(self._shard_files().select("shard_no", "path"))
 
+    def describe_leftover(self) -> DataFrame:
+        """``shard_no``, ``n_tokens`` and ``checksum`` of the incomplete shard that waits for more documents, if any."""
+        files = self._leftover_files(self.stored_tokens, self.stream_tokens)
+        if self.stored_tokens == self.settings.token_limit:
+            files = files.limit(0)
+        tokens = self._leftover_spans(files).select("start", F.posexplode("ids").alias("place", "token"))
+        place = F.col("start") + F.col("place") - self.stored_tokens + 1
+        checksum = wrapped(F.sum((place * F.col("token")).cast("decimal(28)")))
+        waiting = tokens.where(place > 0).groupBy(as_long(self.num_shards).alias("shard_no"))
+        return waiting.agg(F.count("*").alias("n_tokens"), checksum.alias("checksum"))
+
     @property
     def _unfinished(self) -> Instalment | None:
         return next((instalment for instalment in self._instalments if not instalment.finished), None)
@@ -210,7 +253,7 @@ class ShardFolder:
         if instalment := self._unfinished:
             instalment.finished = True
             self._save_journal()
-        total_tokens = self.settings.stored_tokens(self.stream_tokens)
+        total_tokens = self.stored_tokens
         totals = {"num_shards": self.num_shards, "total_tokens": total_tokens}
         manifest = filesystem.read_json(f"{self.path}/{MANIFEST_NAME}") or {}
         if not totals.items() <= manifest.items():
@@ -220,10 +263,22 @@ class ShardFolder:
         logger.info(message, self.path, self.num_shards, total_tokens, null_texts)
         return PreparationReport(self.num_shards, total_tokens, null_texts, written)
 
-    def _not_yet_added(self, documents: DataFrame) -> DataFrame:
+    def _new_rows(self, documents: DataFrame) -> DataFrame:
+        """The documents to add. ``delivered_in`` is their own delivery, and ``delivery_no`` the one they sort by."""
+        # The folder has one stream, whichever subsets the documents come from.
+        rows = documents.selectExpr("doc_id", "'all' AS subset", "ifnull(delivery_no, 0) AS delivered_in", "text")
+        if self.settings.document_batch:
+            rows = keep_full_doc_batches(rows, self.settings.document_batch)
+        sorted_by = F.col("delivered_in")
+        if self._instalments:
+            rows = self._not_yet_added(rows)
+            if (cut := self._instalments[0].cut_deliveries) is not None:
+                sorted_by = F.greatest(sorted_by, F.lit(cut))
+        return rows.withColumn("delivery_no", sorted_by)
+
+    def _not_yet_added(self, rows: DataFrame) -> DataFrame:
         """Later deliveries as they are, and of the others what the index does not list."""
-        rows = documents.select("doc_id", "delivery_no", "text")
-        is_later = F.zeroifnull("delivery_no") > max(instalment.last_delivery for instalment in self._instalments)
+        is_later = F.col("delivered_in") > self.last_delivery
         earlier = rows.where(~is_later)
         if earlier.isEmpty():
             return rows
@@ -244,39 +299,47 @@ class ShardFolder:
         return found.withColumn("ids", F.when(F.expr("ids_hash = planned_hash"), F.col("ids")).otherwise(changed))
 
     def _pieces_to_write(self, spans: DataFrame, present: DataFrame | None, below: int | None) -> DataFrame:
+        """Spans cut at the shard boundaries. All that lies beyond the last shard has the next number."""
         sized = spans.withColumn("stream_tokens", as_long(self.stream_tokens))
         pieces = cut_shards(sized, self.settings.tokens_per_shard)
-        if self.settings.token_limit is not None:
-            pieces = pieces.where(F.col("start") < self.settings.token_limit)
+        pieces = pieces.withColumn("shard_no", F.least("shard_no", as_long(self.num_shards)))
         if below is not None:
             pieces = pieces.where(F.col("shard_no") < below)
         return pieces if present is None else pieces.join(present, "shard_no", "left_anti")
 
     def _with_leftovers(self, spans: DataFrame, instalment: Instalment) -> DataFrame:
-        """Add the earlier instalments' tokens in the first shard that this one completes."""
-        shard_start = self.settings.stored_tokens(instalment.begin)
-        if instalment.begin == shard_start or self.settings.stored_tokens(instalment.end) == shard_start:
+        """Add the earlier instalments' tokens in the shards that this one completes."""
+        first = self._instalments[-2].stored if len(self._instalments) > 1 else 0
+        end = min(instalment.stored, instalment.begin)
+        if first == end:
             return spans
+        earlier = clip_spans(self._leftover_spans(self._leftover_files(first, end)), as_long(first), as_long(end))
+        return spans.union(slice_ids(earlier.where("n_tokens > 0")).select(*spans.columns))
+
+    def _leftover_files(self, first: int, end: int) -> DataFrame:
+        """The leftover files that hold any of the positions from ``first`` to below ``end``."""
         files = [
-            {"path": self._leftover_path(earlier), "file_start": self._leftover_start(earlier)}
-            for earlier in self._instalments[:-1]
-            if earlier.end > max(earlier.begin, shard_start)
+            {"path": self._leftover_path(instalment), "file_start": instalment.leftover_start}
+            for instalment in self._instalments
+            if max(instalment.leftover_start, first) < min(instalment.end, end)
         ]
-        layouts = read_layouts(literal_table(self.spark, files, "path string, file_start bigint"))
-        start = F.col("file_start") + as_long("block_no") * BLOCK_TOKENS
-        return spans.union(read_blocks(layouts, ["file_start"]).select(start, length_of("ids"), "ids"))
+        return literal_table(self.spark, files, "path string, file_start bigint")
 
-    def _leftover_start(self, instalment: Instalment) -> int:
-        return max(instalment.begin, self.settings.stored_tokens(instalment.end))
+    @staticmethod
+    def _leftover_spans(files: DataFrame) -> DataFrame:
+        start = F.col("file_start") + as_long("block_no") * BLOCK_TOKENS
+        blocks = read_blocks(read_layouts(files), ["file_start"])
+        return blocks.select(start.alias("start"), length_of("ids").alias("n_tokens"), "ids")
 
     def _leftover_path(self, instalment: Instalment) -> str:
         return f"{self.path}/{WORK_FOLDER}/leftover-{instalment.name}.tokens"
 
-    def _index_path(self, instalment: Instalment) -> str:
-        return f"{self.path}/{WORK_FOLDER}/index-{instalment.name}"
+    def _index_path(self, name: str) -> str:
+        return f"{self.path}/{WORK_FOLDER}/index-{name}"
 
     def _read_index(self, instalments: list[Instalment]) -> DataFrame:
-        return self.spark.read.schema(INDEX_SCHEMA).parquet(*map(self._index_path, instalments))
+        paths = (self._index_path(instalment.name) for instalment in instalments)
+        return self.spark.read.schema(INDEX_SCHEMA).parquet(*paths)
 
     def _shard_files(self) -> DataFrame:
         return numbered_shards(list_folders(folder_table(self.spark, [self.path])), self.settings.prefix)
@@ -301,5 +364,5 @@ def prepare_corpus(
 def extend_corpus(
     spark: SparkSession, corpus: Corpus, folder: str, tokenizer: Tokenizer, settings: ShardSettings = ShardSettings()
 ) -> PreparationReport:
-    """Append the deliveries that the corpus has gained since ``folder`` was last prepared or extended."""
-    return ShardFolder(spark, folder, tokenizer, settings, corpus.source, "resume").extend(corpus.read(spark))
+    """Append the deliveries that the corpus has gained, and whatever a raised budget now has room for."""
+    return ShardFolder(spark, folder, tokenizer, settings, corpus.source, "extend").extend(corpus.read(spark))

@@ -14,6 +14,7 @@ from tokenloom.operators.documents import document_lengths, document_offsets, do
 from tokenloom.plans.corpus_tables import write_shard_spans
 from tokenloom.plans.preparation import ShardFolder, prepare_corpus
 from tokenloom.plans.subsets import prepare_subsets
+from tokenloom.plans.text_corpus import prepare_lines
 from tokenloom.queries import sql_parts as sql
 from tokenloom.queries.inputs import (
     SMALL_SHARDS,
@@ -28,6 +29,7 @@ from tokenloom.queries.inputs import (
 from tokenloom.scratch import new_folder
 from tokenloom.settings import DOCUMENT_BATCH
 from tokenloom.sources.manifests import MANIFEST_SCHEMA
+from tokenloom.sources.tables import read_table, table_path
 from tokenloom.tokenizing.pretrained import PretrainedTokenizer
 
 
@@ -38,6 +40,14 @@ def prepare_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.written.select("shard_no", base_name("path").alias("file_name"), "n_tokens", "id_sum", "checksum")
 
 
+def prepare_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare JSON lines that offer only a text, in file and line order; tells where each shard starts in them."""
+    lines, source = read_table(spark, data_dir, "corpus_lines"), table_path(data_dir, "corpus_lines")
+    tokenizer = PretrainedTokenizer(spark, SUBWORD_MODEL)
+    _, described = prepare_lines(lines, new_folder(spark, "shards"), tokenizer, SMALL_SHARDS, source)
+    return described
+
+
 def prepare_whole_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the very shards of a single-machine preparation, which never tokenizes an unfinished last batch."""
     settings, tokenizer = replace(SMALL_SHARDS, document_batch=DOCUMENT_BATCH), table_tokenizer(spark, data_dir)
