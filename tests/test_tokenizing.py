@@ -117,6 +117,20 @@ def test_estimate_tokenizes_few_documents_and_is_not_misled_by_a_huge_one(spark)
     assert tokenized.value < len(texts) / 10
 
 
+def test_the_draw_grows_until_subsets_of_mixed_scripts_are_within_five_percent(spark):
+    tokenized = spark.sparkContext.accumulator(0)
+
+    def encode(batch):
+        tokenized.add(len(batch))
+        return [[0] * (40 if text.startswith("rare") else 8) for text in batch]
+
+    texts = "if(id DIV 40 % 20 < 3, 'rare script', 'plain prose') AS text"
+    documents = spark.range(40 * 40_000).selectExpr("id AS doc_id", "string(id % 40) AS subset", texts)
+    estimates = tuples(estimate_tokens(documents, FunctionTokenizer(encode, "scripts", 1, 0)))
+    assert [estimate for *_, estimate in estimates] == [pytest.approx(6_000 * 41 + 34_000 * 9, rel=0.05)] * 40
+    assert 40 * 3_000 < tokenized.value < 40 * 40_000 / 6
+
+
 def test_length_quantiles_keep_their_rank_error(spark, awkward_dir):
     lengths = tuples(tokens.document_offsets(spark, awkward_dir).select("subset", "n_tokens"))
     quantiles = tuples(corpus.document_length_quantiles(spark, awkward_dir))

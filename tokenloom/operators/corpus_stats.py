@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from tokenloom.tokenizing.base import Tokenizer
 
 QUANTILE_PERCENTS = (10, 50, 90, 99)
 QUANTILE_ACCURACY = 2_000
-ESTIMATE_DOCUMENTS = 1_500
+FIRST_DRAW_DOCUMENTS = 1_500
+ESTIMATE_TOLERANCE = 0.05
+STANDARD_ERRORS = 4
 
 
 def token_yield_by_host(corpus: DataFrame, tokenizer: Tokenizer, unknown_token: int = UNKNOWN_TOKEN) -> DataFrame:
@@ -59,12 +62,13 @@ def compare_tokenizers(corpus: DataFrame, tokenizers: Sequence[Tokenizer], seque
     )
 
 
-def estimate_tokens(corpus: DataFrame, tokenizer: Tokenizer, sample_size: int = ESTIMATE_DOCUMENTS) -> DataFrame:
-    """Estimate each subset's tokens from about ``sample_size`` of its documents; smaller subsets are exact.
+def estimate_tokens(corpus: DataFrame, tokenizer: Tokenizer, tolerance: float = ESTIMATE_TOLERANCE) -> DataFrame:
+    """Estimate each subset's tokens from as many of its documents as ``tolerance`` needs; small subsets are exact.
 
     A document's chance to be tokenized is proportional to its size, so the few huge ones, which would
     otherwise decide the error, are certain and are counted exactly. The others give a rate of tokens per
-    byte for the remaining bytes. The draw is a hash of ``doc_id``, so it repeats.
+    byte for the remaining bytes, and its variance. The draw, a hash of ``doc_id``, is enlarged until four
+    standard errors fit in the tolerance; no document is tokenized twice.
     """
     documents = project_text(corpus, "subset")
     # The extra byte stands for the start-of-text piece that even the shortest text can cost.
@@ -73,25 +77,38 @@ def estimate_tokens(corpus: DataFrame, tokenizer: Tokenizer, sample_size: int =
     totals = sizes.groupBy("subset").agg(
         F.count("*").alias("n_docs"), F.sum("bytes").alias("n_bytes"), F.sum("weight").alias("total_weight")
     )
-    chance = F.when(F.col("n_docs") <= sample_size, 1.0).otherwise(
-        F.least(F.lit(1.0), sample_size * F.try_divide("weight", "total_weight"))
+    # A document's chance is its weight times the subset's intensity.
+    first = F.when(F.col("n_docs") > FIRST_DRAW_DOCUMENTS, F.try_divide(F.lit(FIRST_DRAW_DOCUMENTS), "total_weight"))
+    pending = checkpoint(totals.withColumns({"drawn_to": F.lit(0.0), "intensity": F.coalesce(first, F.lit(1.0))}))
+    samples, estimates = [], []
+    while not estimates or not pending.isEmpty():
+        ticket = unit_hash("doc_id") / F.col("weight")
+        candidates = lookup_join(sizes.where("weight > 0"), pending, ["subset"], salt_by=["doc_id"])
+        drawn = candidates.where((F.col("drawn_to") <= ticket) & (ticket < F.col("intensity"))).select("doc_id", "weight")
+        samples.append(checkpoint(tokenizer.count_tokens(pick_documents(documents, checkpoint(drawn), "inner"))))
+        judged = checkpoint(_judge_draw(reduce(DataFrame.unionByName, samples), pending, tolerance))
+        estimates.append(judged.where("shortfall <= 1").select("subset", "n_docs", "n_bytes", "estimated_tokens"))
+        enlarged = {"drawn_to": F.col("intensity"), "intensity": F.expr("intensity * shortfall * 1.2D")}
+        pending = judged.where("shortfall > 1").withColumns(enlarged).select(*pending.columns)
+    return reduce(DataFrame.union, estimates)
+
+
+def _judge_draw(sample: DataFrame, subsets: DataFrame, tolerance: float) -> DataFrame:
+    """Add ``estimated_tokens``, and as ``shortfall`` the factor by which the draw must grow to be precise enough."""
+    drawn = lookup_join(sample, subsets.select("subset", "intensity"), ["subset"], salt_by=["doc_id"]).withColumns(
+        {"chance": F.expr("least(1, intensity * weight)"), "rate": F.expr("(n_tokens - 1) / weight")}
     )
-    drawn = checkpoint(
-        lookup_join(sizes.where("weight > 0"), totals, ["subset"], salt_by=["doc_id"])
-        .select("doc_id", "weight", chance.alias("chance"))
-        .where(unit_hash("doc_id") < F.col("chance"))
-    )
-    sample = tokenizer.count_tokens(pick_documents(documents, drawn, "inner"))
-    rates = sample.groupBy("subset").agg(
+    rates = drawn.groupBy("subset").agg(
         F.expr("sum(if(chance = 1, n_tokens - 1, 0)) AS certain_tokens"),
         F.expr("sum(if(chance = 1, weight, 0)) AS certain_weight"),
-        F.expr("avg((n_tokens - 1) / weight) FILTER (WHERE chance < 1) AS rate"),
-    )
-    rest = F.expr("(total_weight - certain_weight) * coalesce(rate, certain_tokens / certain_weight)")
-    estimate = F.col("n_docs") + F.zeroifnull(F.col("certain_tokens") + F.round(rest).cast("bigint"))
-    return totals.join(rates, "subset", "left").select(
-        "subset", "n_docs", "n_bytes", estimate.alias("estimated_tokens")
+        F.expr("avg(rate) FILTER (WHERE chance < 1) AS rate"),
+        F.expr("try_divide(var_samp(rate) FILTER (WHERE chance < 1), count_if(chance < 1)) AS rate_variance"),
     )
+    rest = F.expr("double(total_weight - certain_weight)")
+    rate = F.expr("coalesce(rate, certain_tokens / certain_weight)")
+    estimate = F.col("n_docs") + F.zeroifnull(F.col("certain_tokens") + F.round(rest * rate).cast("bigint"))
+    shortfall = F.zeroifnull(F.col("rate_variance") * (STANDARD_ERRORS * rest / (tolerance * estimate)) ** 2)
+    return subsets.join(rates, "subset", "left").withColumns({"estimated_tokens": estimate, "shortfall": shortfall})
 
 
 def length_quantiles(lengths: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:
