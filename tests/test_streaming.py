@@ -26,6 +26,7 @@ from tokenloom.streaming.corpus import ShardStream, TokenizeStream, TokenSupplyS
 from tokenloom.streaming.logs import LogTailStream, TrainingMetricsStream
 from tokenloom.streaming.runtime import StreamingJob, read_arrivals
 from tokenloom.streaming.uploads import ShardArrivalStream
+from tokenloom.tokenizing.vocabulary import vocabulary_tokenizer
 
 
 def feed(job: StreamingJob, *loads) -> None:
@@ -56,6 +57,36 @@ def test_documents_are_tokenized_exactly_once(spark, tmp_path):
     assert tuples(job.read()) == [(0, 0, [5, 3], 2), (2, 0, [3], 1)]
 
 
+def test_a_vocabulary_too_large_to_broadcast_serves_both_streams(spark, tmp_path):
+    vocab = table(spark, "vocab", ({"piece": str(token), "token": token} for token in range(200)))
+    tokenizer = vocabulary_tokenizer(vocab, max_broadcast_pieces=100)
+    loads = number_corpus(spark, [[150], None]), number_corpus(spark, [[150], None, [987]])
+    tokenized = TokenizeStream(spark, f"{tmp_path}/tokenized", tokenizer)
+    supply = TokenSupplyStream(spark, f"{tmp_path}/supply", tokenizer)
+    for job in (tokenized, supply):
+        feed(job, *loads)
+    assert tuples(tokenized.read()) == [(0, 0, [150, 3], 2), (2, 0, [9, 8, 7, 3], 4)]
+    assert tuples(supply.read()) == [("hin_Deva", None, 2, 6, 0)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    job, documents = TokenizeStream(spark, str(tmp_path), number_tokenizer()), number_corpus(spark, [[5], [6]])
+    documents.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/landing")
+    query = job.start(read_arrivals(spark, f"{tmp_path}/landing", documents.schema, max_bytes_per_batch=1))
+    query.awaitTermination()
+    assert max(batch.numInputRows for batch in query.recentProgress) == 1 and job.read().count() == 2
+
+
+def test_folding_changes_leaves_a_large_base_alone(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], max_parts=2)
+    stored.upsert(spark.range(50_000))
+    (base,) = tmp_path.glob("part-*")
+    for value in (1, 2):
+        stored.upsert(spark.range(value, 4).selectExpr("id", f"{value} AS value"))
+    assert tuples(stored.read().where("id < 5")) == [(0, None), (1, 1), (2, 2), (3, 2), (4, None)]
+    assert base.name in (tmp_path / "_parts.json").read_text()
+
+
 def test_token_supply_counts_late_documents_and_no_repeats(spark, tmp_path):
     job, first = TokenSupplyStream(spark, str(tmp_path), number_tokenizer()), number_corpus(spark, [[5, 6]])
     feed(job, first, first.union(number_corpus(spark, [[7]], first_id=-1, delivery_no=4)))

@@ -23,7 +23,8 @@ class KeyedTable:
     Args:
         schema: the columns, as a DDL string.
         keys: the columns by which rows are replaced; a key may have many rows.
-        max_parts: beyond this many parts, an upsert rewrites the table as one.
+        max_parts: beyond this many parts, an upsert folds the newer ones together. An older part joins them only
+            if they have outgrown it, so a large base is left alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_parts: int = 16):
@@ -46,7 +47,9 @@ class KeyedTable:
         """Insert new keys and replace known ones; absent columns become null. Doing it twice changes nothing."""
         parts = [*self._parts(), self._write_part(rows)]
         if len(parts) > self._max_parts:
-            parts = [self._write_part(self._resolve(parts))]
+            sizes = [sum(file.size or 0 for file in filesystem.children(f"{self.path}/{part}")) for part in parts]
+            n_kept = next((n for n in range(len(parts) - 2) if sizes[n] <= sum(sizes[n + 1 :])), len(parts) - 2)
+            parts[n_kept:] = [self._write_part(self._resolve(parts[n_kept:]))]
         filesystem.write_json(self._part_list, parts)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tokenloom.functions.arithmetic import as_long
 from tokenloom.operators.corpus import distinct_documents, project_text
 from tokenloom.operators.spans import cut_spans
 from tokenloom.plans.preparation import ShardFolder
+from tokenloom.scratch import checkpoint, stage
 from tokenloom.settings import ShardSettings
 from tokenloom.sources.keyed_table import KeyedTable
 from tokenloom.streaming.runtime import StreamingJob
@@ -20,19 +22,27 @@ from tokenloom.tokenizing.base import Tokenizer
 
 
 class TokenizeStream(StreamingJob):
-    """Tokenizes arriving documents and appends each exactly once to ``<output>/tokenized``."""
+    """Tokenizes arriving documents and appends each exactly once to ``<output>/tokenized``.
+
+    A tokenizer that joins runs on each micro-batch, whose rows are then upserted, so a replay changes nothing.
+    """
 
     SCHEMA = "doc_id bigint, delivery_no int, ids array<int>, n_tokens bigint"
 
     def __init__(self, spark: SparkSession, output: str, tokenizer: Tokenizer):
         super().__init__(spark, output)
         self.tokenizer = tokenizer
+        self._upserted = KeyedTable(spark, f"{output}/tokenized", self.SCHEMA, ["doc_id"])
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        tokenized = self.tokenizer.tokenize(distinct_documents(project_text(rows, "delivery_no")))
-        return tokenized.writeStream.format("parquet").option("path", f"{self.output}/tokenized")
+        documents, tokenize = distinct_documents(project_text(rows, "delivery_no")), self.tokenizer.tokenize
+        if not self.tokenizer.works_on_streams:
+            return documents.writeStream.foreachBatch(lambda batch, _: self._upserted.upsert(tokenize(stage(batch))))
+        return tokenize(documents).writeStream.format("parquet").option("path", f"{self.output}/tokenized")
 
     def read(self) -> DataFrame:
+        if not self.tokenizer.works_on_streams:
+            return self._upserted.read()
         return self.spark.read.schema(self.SCHEMA).parquet(f"{self.output}/tokenized")
 
 
@@ -68,27 +78,41 @@ class ShardStream(StreamingJob):
 
 
 class TokenSupplyStream(StreamingJob):
-    """Keeps the documents and tokens per subset and crawl day current in ``<output>/totals``."""
+    """Keeps the documents and tokens per subset and crawl day current in ``<output>/totals``.
+
+    Each micro-batch adds its new documents to the totals. A total notes the last batch in it, so a replayed
+    batch is not added again.
+    """
 
-    SCHEMA = "subset string, crawl_date date, n_docs bigint, n_tokens bigint, last_delivery int"
+    KEY = ["subset", "crawl_date"]
+    SCHEMA = "subset string, crawl_date date, n_docs bigint, n_tokens bigint, last_delivery int, last_batch bigint"
 
     def __init__(self, spark: SparkSession, output: str, tokenizer: Tokenizer):
         super().__init__(spark, output)
         self.tokenizer = tokenizer
-        self.totals = KeyedTable(spark, f"{output}/totals", self.SCHEMA, ["subset", "crawl_date"])
+        self.totals = KeyedTable(spark, f"{output}/totals", self.SCHEMA, self.KEY)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        counted = self.tokenizer.count_tokens(project_text(rows, "subset", "crawled_at", "delivery_no"))
-        totals = (
-            distinct_documents(counted)
-            .groupBy("subset", F.col("crawled_at").cast("date").alias("crawl_date"))
-            .agg(
-                F.count("*").alias("n_docs"),
-                F.sum("n_tokens").alias("n_tokens"),
-                F.max("delivery_no").alias("last_delivery"),
-            )
-        )
-        return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: self.totals.upsert(changed))
+        documents = project_text(rows, "subset", "crawled_at", "delivery_no")
+        if self.tokenizer.works_on_streams:  # Then no text is shuffled to drop the repeats.
+            documents = self.tokenizer.count_tokens(documents)
+        return distinct_documents(documents).writeStream.foreachBatch(self._add)
 
     def read(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().drop("last_batch")
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        counted = batch if self.tokenizer.works_on_streams else self.tokenizer.count_tokens(stage(batch))
+        news = {"crawl_date": F.col("crawled_at").cast("date"), "n_docs": F.lit(1), "last_batch": as_long(batch_id)}
+        self.totals.merge(checkpoint(self._sum(counted.withColumns(news))), self._sum_once)
+
+    def _sum_once(self, rows: DataFrame) -> DataFrame:
+        """A stored total with the batch's own number holds that batch already, and so is the greater."""
+        greatest = (F.max(name).alias(name) for name in ("n_docs", "n_tokens", "last_delivery"))
+        return self._sum(rows.groupBy(*self.KEY, "last_batch").agg(*greatest))
+
+    def _sum(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.KEY).agg(
+            *(F.sum(name).alias(name) for name in ("n_docs", "n_tokens")),
+            *(F.max(name).alias(name) for name in ("last_delivery", "last_batch")),
+        )

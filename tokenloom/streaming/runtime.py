@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tokenloom.session import PARTITIONS_SETTING, parallelism, ship_package
+from tokenloom.session import PARTITIONS_SETTING, overridden, parallelism, ship_package
 
 REPLAY_LOADS = 3
 
@@ -49,7 +47,9 @@ class StreamingJob(ABC):
         ship_package(self.spark)  # From inside a micro-batch it would reach only that stream's session.
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(rows).option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger)
-        with _unless_set(self.spark, STATE_ON_DISK | {PARTITIONS_SETTING: str(parallelism(self.spark))}):
+        defaults = STATE_ON_DISK | {PARTITIONS_SETTING: str(parallelism(self.spark))}
+        unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
+        with overridden(self.spark, unset):  # A stream copies the settings as it starts.
             return writer.start()
 
     def replay(self, table: DataFrame, arrival: Column, n_loads: int = REPLAY_LOADS) -> DataFrame:
@@ -65,12 +65,17 @@ class StreamingJob(ABC):
         return self.read()
 
 
-def read_arrivals(spark: SparkSession, landing: str, schema: StructType | str) -> DataFrame:
-    """A stream of the Parquet files that appear below ``landing``.
+def read_arrivals(
+    spark: SparkSession, landing: str, schema: StructType | str, max_bytes_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet files that appear below ``landing``, oldest first.
 
     Rows that should share a micro-batch, such as one delivery, can appear at once as a renamed folder.
+    ``max_bytes_per_batch`` works a backlog off in bounded batches. It keeps files whole but not folders, so
+    a delivery that must stay in one order, as for ``ShardStream``, should then be one file.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing)
+    bound = {} if max_bytes_per_batch is None else {"maxBytesPerTrigger": max_bytes_per_batch}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **bound).parquet(landing)
 
 
 def split_into_loads(table: DataFrame, arrival: Column, n_loads: int = REPLAY_LOADS) -> list[DataFrame]:
@@ -84,16 +89,3 @@ def split_into_loads(table: DataFrame, arrival: Column, n_loads: int = REPLAY_LO
     cuts = sorted(set(table.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []))
     arrived_by = [F.lit(False), *(arrival <= cut for cut in cuts), F.lit(True)]
     return [table.where(now & ~earlier) for earlier, now in pairwise(arrived_by)]
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings that it has no value for. A stream copies them as it starts."""
-    lent = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)

@@ -27,8 +27,11 @@ class Tokenizer(ABC):
     Attributes:
         name, vocab_size, eos_token_id: what a manifest records.
         fingerprint: tells apart two tokenizers of one name, so that a folder is not continued with another.
+        works_on_streams: whether it can encode a stream, and not only each of its micro-batches.
     """
 
+    works_on_streams = True
+
     def __init__(self, name: str, vocab_size: int, eos_token_id: int, fingerprint: str = ""):
         self.name = name
         self.vocab_size = vocab_size

@@ -62,14 +62,14 @@ class BroadcastVocabulary(Tokenizer):
 class JoinedVocabulary(Tokenizer):
     """Joins the words of batch data to a vocabulary of any size. Documents need a ``doc_id``."""
 
+    works_on_streams = False
+
     def __init__(self, vocab: DataFrame, name: str):
         size, digest = vocab.agg(F.count("*"), F.bit_xor(F.xxhash64("piece", "token"))).first()
         super().__init__(name, size, EOS_TOKEN, str(digest))
         self._vocab = vocab.select("piece", "token")
 
     def encode(self, documents: DataFrame) -> DataFrame:
-        if documents.isStreaming:
-            raise ValueError("a vocabulary too large to broadcast can tokenize a stream only inside foreachBatch")
         word = ["doc_id", "word_no"]
         texts = documents.dropDuplicates(["doc_id"])
         words = texts.select("doc_id", F.posexplode(words_of("text")).alias("word_no", "piece"))
