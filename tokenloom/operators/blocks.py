@@ -8,9 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.functions.arithmetic import div
-from tokenloom.functions.token_arrays import concatenate, length_of
-from tokenloom.operators.joins import broadcast_if_small
+from tokenloom.functions.arithmetic import ceil_div
+from tokenloom.functions.token_arrays import concatenate, length_of, wrapped
+from tokenloom.operators.joins import broadcast_if_small, explode_range
 from tokenloom.operators.running import BUCKET_BITS, integer_buckets, running_totals
 from tokenloom.operators.spans import cut_spans, locate, slice_ids
 from tokenloom.scratch import checkpoint
@@ -63,14 +63,6 @@ def block_offsets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def sizes_in_blocks(shards: DataFrame) -> DataFrame:
-    """The block sizes that shards of known ``n_tokens`` have when they are read in blocks of ``BLOCK_TOKENS``."""
-    last_block = div(F.greatest(F.col("n_tokens") - 1, F.lit(0)), BLOCK_TOKENS).cast("int")
-    blocks = shards.withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block)))
-    remaining = F.col("n_tokens") - F.col("block_no").cast("bigint") * BLOCK_TOKENS
-    return blocks.select(*BLOCK_KEY, F.least(remaining, F.lit(BLOCK_TOKENS)).alias("n_tokens"))
-
-
 class TokenStreams:
     """A table of blocks seen as one token sequence per dataset.
 
@@ -80,12 +72,15 @@ class TokenStreams:
 
     Args:
         blocks: rows shaped like ``shard_blocks``.
-        sizes: the blocks' keys and ``n_tokens``, if they are known without reading the ids.
     """
 
-    def __init__(self, blocks: DataFrame, sizes: DataFrame | None = None):
+    def __init__(self, blocks: DataFrame):
         self.blocks = blocks.select(*BLOCK_KEY, "ids")
-        self.sizes = checkpoint(block_sizes(blocks) if sizes is None else sizes)
+
+    @cached_property
+    def sizes(self) -> DataFrame:
+        """Key and ``n_tokens`` of every block."""
+        return checkpoint(block_sizes(self.blocks))
 
     @cached_property
     def lengths(self) -> DataFrame:
@@ -114,6 +109,46 @@ class TokenStreams:
         return self.blocks.join(broadcast_if_small(checkpoint(rows)), BLOCK_KEY)
 
 
+class FileStreams(TokenStreams):
+    """Streams read from shard files in blocks of ``BLOCK_TOKENS``, whose places follow from the files' lengths.
+
+    Args:
+        shards: the key and ``n_tokens`` of every shard, materialized.
+    """
+
+    def __init__(self, blocks: DataFrame, shards: DataFrame):
+        super().__init__(blocks)
+        self._shards = shards.select(*SHARD_KEY, "n_tokens")
+
+    @cached_property
+    def sizes(self) -> DataFrame:
+        return self.index.select(*BLOCK_KEY, "n_tokens")
+
+    @cached_property
+    def lengths(self) -> DataFrame:
+        return stream_lengths(self._shards)
+
+    @cached_property
+    def index(self) -> DataFrame:
+        shards = running_totals(
+            self._shards,
+            group=["dataset_id"],
+            order=["shard_no"],
+            buckets=integer_buckets("shard_no"),
+            before={"start": "n_tokens"},
+            totals={"stream_tokens": "start"},
+        )
+        n_blocks = F.greatest(ceil_div("n_tokens", BLOCK_TOKENS), F.lit(1))
+        earlier = F.col("block_no") * BLOCK_TOKENS
+        return explode_range(shards, 0, n_blocks, "block_no").withColumns(
+            {
+                "block_no": F.col("block_no").cast("int"),
+                "start": F.col("start") + earlier,
+                "n_tokens": F.least(F.col("n_tokens") - earlier, F.lit(BLOCK_TOKENS)),
+            }
+        )
+
+
 def reshard(streams: TokenStreams, tokens_per_shard: int) -> DataFrame:
     """Every stream as blocks of equal shards numbered from 0, keeping an incomplete last one."""
     require_positive(tokens_per_shard=tokens_per_shard)
@@ -145,6 +180,5 @@ def shard_checksums(blocks: DataFrame) -> DataFrame:
             F.expr("sum(token * (place + 1L)) AS checksum"),
         )
     )
-    exact = f"sum(checksum + id_sum * block_no * {BLOCK_TOKENS})"
-    wrapped = F.expr(f"({exact} + {2**63}) % {2**64} - {2**63}").cast("bigint")
-    return per_block.groupBy(*SHARD_KEY).agg(F.sum("n_tokens").alias("n_tokens"), wrapped.alias("checksum"))
+    checksum = wrapped(F.expr(f"sum(checksum + id_sum * block_no * {BLOCK_TOKENS})"))
+    return per_block.groupBy(*SHARD_KEY).agg(F.sum("n_tokens").alias("n_tokens"), checksum.alias("checksum"))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenloom.functions.paths import SHARD_SUFFIX
-from tokenloom.operators.blocks import SHARD_KEY, TokenStreams, sizes_in_blocks
-from tokenloom.operators.shard_files import numbered_shards
+from tokenloom.operators.blocks import SHARD_KEY, FileStreams, TokenStreams
+from tokenloom.operators.shard_files import loader_files
 from tokenloom.scratch import checkpoint
 from tokenloom.settings import MANIFEST_NAME, SHARD_PREFIX
 from tokenloom.sources import filesystem
@@ -43,21 +43,23 @@ def claim_folders(folders: DataFrame, prefix: str, overwrite: bool) -> DataFrame
 
 
 def shard_layouts(folders: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
-    """The numbered shard files in each dataset's ``folder``, with what their headers say."""
+    """The shard files, numbered or not, in each dataset's ``folder``, with what their headers say."""
     listed = list_folders(spread_files(folders.select("dataset_id", "folder")))
-    return checkpoint(read_layouts(numbered_shards(listed, prefix)))
+    return checkpoint(read_layouts(loader_files(listed, prefix)))
 
 
 def folder_inventory(folders: DataFrame, layouts: DataFrame) -> DataFrame:
     """Per dataset: ``n_shards`` and ``n_tokens`` in its folder, and the ``problem`` that bars loading it.
 
-    The problem is ``no_shards``, ``damaged_file``, ``repeated_number``, ``manifest_differs`` or null. A
-    folder needs no manifest, but one that it has must agree with the files.
+    The problem is ``no_shards``, ``unnumbered_file`` (which a loader that takes every matching name would
+    read), ``damaged_file``, ``repeated_number``, ``manifest_differs`` or null.
+    A folder needs no manifest, but one that it has must agree with the files.
     """
     found = layouts.groupBy("dataset_id").agg(
         F.count("*").alias("n_shards"),
         F.sum("n_tokens").alias("n_tokens"),
         F.count_if(F.col("status") != "ok").alias("n_damaged"),
+        F.count_if(F.isnull("shard_no")).alias("n_unnumbered"),
         F.count_distinct("shard_no").alias("n_numbers"),
         F.max("shard_no").alias("last_no"),
     )
@@ -65,6 +67,7 @@ def folder_inventory(folders: DataFrame, layouts: DataFrame) -> DataFrame:
     agrees = F.expr("num_shards <=> n_shards AND num_shards <=> last_no + 1 AND total_tokens <=> n_tokens")
     problem = (
         F.when(F.isnull("n_shards"), "no_shards")
+        .when(F.col("n_unnumbered") > 0, "unnumbered_file")
         .when(F.col("n_damaged") > 0, "damaged_file")
         .when(F.col("n_numbers") < F.col("n_shards"), "repeated_number")
         .when((F.col("status") != "absent") & ~agrees, "manifest_differs")
@@ -84,4 +87,4 @@ def open_folders(folders: DataFrame, prefix: str = SHARD_PREFIX) -> TokenStreams
     layouts = shard_layouts(folders, prefix)
     if bad := folder_inventory(folders, layouts).where(F.isnotnull("problem")).first():
         raise ValueError(f"cannot load {bad.folder}: {bad.problem}")
-    return TokenStreams(read_blocks(layouts, SHARD_KEY), sizes_in_blocks(layouts))
+    return FileStreams(read_blocks(layouts, SHARD_KEY), layouts)

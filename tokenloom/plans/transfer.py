@@ -18,7 +18,7 @@ from tokenloom.settings import PRODUCTION_SHARD_TOKENS, SHARD_PREFIX, require_po
 from tokenloom.sources.filesystem import qualify
 from tokenloom.sources.keyed_table import KeyedTable
 from tokenloom.sources.listing import folder_table, list_folders
-from tokenloom.sources.manifests import fetch_manifests, parse_manifests, write_manifests
+from tokenloom.sources.manifests import MANIFEST_SCHEMA, fetch_manifests, parse_manifests, write_manifests
 from tokenloom.sources.shard_reader import decode_contents, read_blocks, read_layouts
 from tokenloom.sources.shard_writer import write_shard_files
 from tokenloom.sources.tables import SCHEMAS, write_table
@@ -84,20 +84,37 @@ def export_datasets(
 
 
 def rebuild_manifests(datasets: DataFrame, shards: DataFrame, output: str) -> DataFrame:
-    """Write ``<output>/<dataset_id>/metadata.json`` for every dataset with shards, and read them back.
+    """Write ``<output>/<dataset_id>/metadata.json`` for every dataset that a manifest can vouch for.
 
-    The totals come from the sizes in ``shards``. The tokenizer and source are taken over from the old
-    manifest as far as it is readable.
+    The totals come from the sizes in ``shards``, and the tokenizer and source from the old manifest.
+
+    Returns:
+        Per dataset in either table, the members and a ``status``. It is ``ok`` for a manifest that was written
+        and read back. Otherwise it is the first reason not to write one: ``no_shards``, ``gappy`` (numbers are
+        missing), ``uneven`` (lengths differ), ``unlisted`` (not in ``datasets``) or ``unknown_origin`` (the old
+        manifest does not tell tokenizer and source).
     """
     totals = shards.groupBy("dataset_id").agg(
         F.sum("n_tokens").alias("total_tokens"),
         F.count("*").alias("num_shards"),
-        F.max("n_tokens").alias("tokens_per_shard"),
+        F.when(F.min("n_tokens") == F.max("n_tokens"), F.max("n_tokens")).alias("tokens_per_shard"),
+        F.max("shard_no").alias("last_no"),
+    )
+    origin = ["tokenizer", "vocab_size", "eos_token_id", "source"]
+    listed = parse_manifests(datasets).select("dataset_id", "folder", *origin)
+    refusal = (
+        F.when(F.isnull("num_shards"), "no_shards")
+        .when(F.col("last_no") >= F.col("num_shards"), "gappy")
+        .when(F.isnull("tokens_per_shard"), "uneven")
+        .when(F.isnull("folder"), "unlisted")
+        .when(F.expr(" OR ".join(f"{name} IS NULL" for name in origin)), "unknown_origin")
     )
-    kept = parse_manifests(datasets).select("dataset_id", "tokenizer", "vocab_size", "eos_token_id", "source")
+    columns = ["dataset_id", "status", *MANIFEST_SCHEMA.names]
+    judged = checkpoint(totals.join(listed, "dataset_id", "full").withColumn("status", refusal).select(*columns))
     folder = F.concat_ws("/", F.lit(qualify(datasets.sparkSession, output)), "dataset_id")
-    written = write_manifests(totals.join(kept, "dataset_id").withColumn("folder", folder))
-    return parse_manifests(fetch_manifests(written.select("dataset_id", "folder")))
+    written = write_manifests(judged.where(F.isnull("status")).withColumn("folder", folder))
+    read_back = parse_manifests(fetch_manifests(written.select("dataset_id", "folder")))
+    return read_back.select(*columns).union(judged.where(F.isnotnull("status")))
 
 
 def write_resharded(streams: TokenStreams, tokens_per_shard: int, output: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenloom.functions.paths import base_name
 from tokenloom.functions.token_arrays import concatenate, id_sum, length_of
 from tokenloom.operators.blocks import SHARD_KEY, block_sizes, shard_sizes
-from tokenloom.operators.shard_files import check_folders, find_shards, reconcile
+from tokenloom.operators.shard_files import check_folders, compare_loader_stream, find_shards, reconcile
 from tokenloom.plans.monitoring import shard_listing
 from tokenloom.plans.transfer import ShardTable, export_datasets, import_contents, rebuild_manifests
 from tokenloom.queries import sql_parts as sql
@@ -50,6 +50,27 @@ LIST_SHARDS_SQL = f"""
     FROM shard_files WINDOW by_number AS (PARTITION BY dataset_id ORDER BY shard_no, path)"""
 
 
+def check_loader_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray and misordered files that make a loader which takes every matching name read another stream."""
+    return compare_loader_stream(*read_tables(spark, data_dir, "datasets", "stored_files"))
+
+
+CHECK_LOADER_STREAM_SQL = r"""
+    WITH files AS (
+        SELECT dataset_id, path, path[length(folder) + 2:] AS name, greatest(0, size_bytes - 128) // 4 AS n_tokens,
+               TRY_CAST(regexp_extract(name, '^hindi_shard_([0-9]{1,18})\.npy$', 1) AS BIGINT) AS shard_no
+        FROM datasets JOIN stored_files ON starts_with(path, folder || '/')
+        WHERE NOT is_dir AND regexp_full_match(name, 'hindi_shard_[^/]*\.npy'))
+    SELECT dataset_id, path, shard_no, n_tokens,
+           (sum(n_tokens) OVER (PARTITION BY dataset_id ORDER BY path) - n_tokens)::BIGINT AS loader_start,
+           if(shard_no IS NULL, NULL, sum(n_tokens) OVER (PARTITION BY dataset_id ORDER BY shard_no NULLS LAST, path)
+              - n_tokens)::BIGINT AS numbered_start,
+           CASE WHEN shard_no IS NULL THEN 'unnumbered'
+                WHEN count(*) OVER (PARTITION BY dataset_id, shard_no) > 1 THEN 'repeated_number'
+                WHEN loader_start <> numbered_start THEN 'moved' END AS problem
+    FROM files"""
+
+
 def reconcile_shard_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard files in storage against the loaded shards, to find deleted, cut and not yet loaded files."""
     datasets, files, blocks = read_tables(spark, data_dir, "datasets", "stored_files", "shard_blocks")
@@ -149,14 +170,21 @@ READ_MANIFESTS_SQL = f"""
 
 
 def write_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each stored dataset a manifest whose totals are those of its shards; returns them as read back."""
+    """Write a manifest for each stored dataset of equal, gap-free shards, and tell for the others why not."""
     datasets, blocks = read_tables(spark, data_dir, "datasets", "shard_blocks")
-    rebuilt = rebuild_manifests(datasets, shard_sizes(block_sizes(blocks)), new_folder(spark, "manifests"))
-    return rebuilt.select("dataset_id", *MANIFEST_SCHEMA.names)
+    return rebuild_manifests(datasets, shard_sizes(block_sizes(blocks)), new_folder(spark, "manifests"))
 
 
 WRITE_MANIFEST_SQL = f"""
-    WITH {sql.SHARDS}
-    SELECT dataset_id, tokenizer, vocab_size, eos_token_id, sum(n_tokens)::BIGINT AS total_tokens,
-           count(*) AS num_shards, max(n_tokens) AS tokens_per_shard, source
-    FROM shards JOIN ({READ_MANIFESTS_SQL}) USING (dataset_id) GROUP BY ALL"""
+    WITH {sql.SHARDS},
+    totals AS (
+        SELECT dataset_id, sum(n_tokens)::BIGINT AS total, count(*) AS n, max(shard_no) AS last_no,
+               if(count(DISTINCT n_tokens) = 1, max(n_tokens), NULL) AS size
+        FROM shards GROUP BY ALL)
+    SELECT dataset_id,
+           CASE WHEN n IS NULL THEN 'no_shards' WHEN last_no + 1 <> n THEN 'gappy' WHEN size IS NULL THEN 'uneven'
+                WHEN old.status IS NULL THEN 'unlisted'
+                WHEN tokenizer || vocab_size || eos_token_id || source IS NULL THEN 'unknown_origin'
+                ELSE 'ok' END AS status,
+           tokenizer, vocab_size, eos_token_id, total AS total_tokens, n AS num_shards, size AS tokens_per_shard, source
+    FROM totals FULL JOIN ({READ_MANIFESTS_SQL}) old USING (dataset_id)"""
