@@ -12,6 +12,8 @@ STEP_LINE = (
     r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d INFO rank=0 step=\d{1,9} loss=(\d+\.\d+|nan) tokens_per_sec=\d{1,9}\z"
 )
 LOSS_REPORT = r" step=\d{1,9} loss=\d+\.\d+ "
+STEP_REPORT = r" step=(\d{1,9}) loss="
+ERROR_REPORT = r"(?s) ERROR rank=\d+ (.*)"
 LOADER_REPORT = r"loader tokens=\d{1,3}(,\d{3}){0,5} samples=\d{1,3}(,\d{3}){0,5}\z"
 
 

@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.evaluation import once
 from tokenloom.functions.log_lines import (
+    ERROR_REPORT,
     LOADER_REPORT,
     LOSS_REPORT,
     STEP_LINE,
+    STEP_REPORT,
     clock_time,
     field_value,
     is_log,
     launch_time,
 )
-from tokenloom.operators.joins import salted_join
-from tokenloom.operators.placement import with_supply
+from tokenloom.operators.joins import join_groups, row_count, salted_join
+from tokenloom.operators.placement import step_samples, with_supply
 from tokenloom.operators.repeats import drop_repeats
+from tokenloom.scratch import checkpoint
 
 LOG_KEY = ["run_id", "file_name"]
 LINE_KEY = [*LOG_KEY, "line_no"]
@@ -78,6 +81,41 @@ def step_metrics(lines: DataFrame) -> DataFrame:
     return steps.select("run_id", "step", "attempts", "latest.*").drop("line_no")
 
 
+def launch_outcomes(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per dated log of a known run: its steps, its first error, how it ended, and what later launches did again.
+
+    The ``outcome`` is the first that applies of ``finished``, ``failed`` (it has an error), ``abandoned`` (the
+    run has a later log) and ``open``.
+    """
+    line, is_error = F.col("line"), F.col("line").contains(" ERROR rank=") & F.col("line").rlike(ERROR_REPORT)
+    step = F.regexp_extract(line, STEP_REPORT, 1).try_cast("bigint").alias("step")
+    error = F.when(is_error, F.struct("line_no", F.regexp_extract(line, ERROR_REPORT, 1).alias("text")))
+    dated = F.isnotnull(launch_time(F.col("file_name")))
+    reports = checkpoint(launch_logs(lines).groupBy(*LOG_KEY, step).agg(F.min(error).alias("error")).where(dated))
+
+    steps, latest = reports.where(F.isnotnull("step")).drop("error"), F.max("file_name").alias("latest")
+    repeated = checkpoint(steps.groupBy("run_id", "step").agg(latest, row_count()).where("n_rows > 1"))
+    redone = join_groups(steps, repeated, ["run_id", "step"], ["file_name"]).where("file_name < latest")
+    logs = reports.groupBy(*LOG_KEY).agg(
+        F.count("step").alias("n_steps"),
+        F.min("step").alias("first_step"),
+        F.max("step").alias("last_step"),
+        F.min("error").text.alias("error"),
+    )
+    counted = logs.join(redone.groupBy(*LOG_KEY).agg(F.count("*").alias("redone_steps")), LOG_KEY, "left")
+    launched = runs.join(reports.groupBy("run_id").agg(latest), "run_id")
+    outcome = (
+        F.when(F.col("last_step") >= F.col("train_steps"), "finished")
+        .when(F.isnotnull("error"), "failed")
+        .when(F.col("file_name") < F.col("latest"), "abandoned")
+        .otherwise("open")
+    )
+    wasted = F.try_multiply(F.col("redone_steps") * F.col("sequence_length"), step_samples())
+    return salted_join(counted.fillna(0, ["redone_steps"]), launched, ["run_id"], salt_by=["file_name"]).select(
+        *logs.columns, outcome.alias("outcome"), "redone_steps", wasted.alias("wasted_tokens")
+    )
+
+
 def hourly_metrics(lines: DataFrame) -> DataFrame:
     """Steps, loss and speed per run and hour of the lines' own clock. Works on streams too."""
     hour_start = F.expr("timestampadd(HOUR, hour(logged_at), CAST(CAST(logged_at AS DATE) AS TIMESTAMP_NTZ))")

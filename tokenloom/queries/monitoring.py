@@ -29,6 +29,34 @@ MONITOR_RUNS_SQL = f"""
     FROM train_runs LEFT JOIN latest USING (run_id) LEFT JOIN sizes USING (run_id)"""
 
 
+def launch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every launch ended, which error stopped it, and how much of its training a later launch did again."""
+    return logs.launch_outcomes(*read_tables(spark, data_dir, "log_lines", "train_runs"))
+
+
+LAUNCH_OUTCOMES_SQL = r"""
+    WITH lines AS (
+        SELECT *, TRY_CAST(regexp_extract(line, ' step=(\d{1,9}) loss=', 1) AS BIGINT) AS step FROM log_lines
+        WHERE regexp_full_match(file_name, 'training_\d{8}_\d{6}\.log')
+          AND year(try_strptime(file_name, 'training_%Y%m%d_%H%M%S.log')) > 0),
+    marked AS (
+        SELECT *, file_name < max(file_name) OVER (PARTITION BY run_id) AS followed,
+               file_name < max(file_name) OVER (PARTITION BY run_id, step) AS redone
+        FROM lines),
+    logs AS (
+        SELECT run_id, file_name, followed, count(DISTINCT step) AS n_steps, min(step) AS first_step,
+               max(step) AS last_step, count(DISTINCT step) FILTER (redone) AS redone_steps,
+               arg_min(regexp_extract(line, '(?s) ERROR rank=\d+ (.*)', 1), line_no)
+                   FILTER (regexp_matches(line, ' ERROR rank=\d+ ')) AS error
+        FROM marked GROUP BY ALL)
+    SELECT run_id, file_name, n_steps, first_step, last_step, error,
+           CASE WHEN last_step >= train_steps THEN 'finished' WHEN error IS NOT NULL THEN 'failed'
+                WHEN followed THEN 'abandoned' ELSE 'open' END AS outcome, redone_steps,
+           TRY_CAST(redone_steps::HUGEINT * dp * micro_batch_size * accumulation * sequence_length AS BIGINT)
+               AS wasted_tokens
+    FROM logs JOIN train_runs USING (run_id)"""
+
+
 def log_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 30 lines of every launch's log, with the launch time from its file name."""
     return logs.dated_tails(read_table(spark, data_dir, "log_lines"))
