@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import asdict
 from functools import partial
 from itertools import pairwise
@@ -30,7 +31,8 @@ from tokenloom.operators.stages import plan_resume, plan_stages, stage_ranges, w
 from tokenloom.operators.twister import reject_unusable_keys, twister_order
 from tokenloom.plans import segments
 from tokenloom.plans.end_to_end import trial_run
-from tokenloom.plans.loading import read_rank, write_batches, write_placements
+from tokenloom.plans.loading import read_rank, write_batches, write_placements, write_resumed_batches
+from tokenloom.plans.restarts import find_restart_on_disk
 from tokenloom.queries import datasets, loading, samples
 from tokenloom.settings import BatchSettings, ShardSettings
 from tokenloom.sources.tables import SCHEMAS
@@ -156,6 +158,31 @@ def test_resuming_gives_exactly_the_rest_and_reports_rejected_stages(spark, tmp_
     ]
 
 
+@pytest.mark.parametrize(("order", "step"), [(hash_order, None), (twister_order, 2)], ids=["newest", "named"])
+def test_consumed_and_resumed_batches_make_up_an_unbroken_run(spark, tmp_path, order, step):
+    for saved_step, counters in {2: (8, 0), 6: (12, 12)}.items():
+        stages = [{"name": name, "consumed_train_samples": n} for name, n in zip("ab", counters, strict=True)]
+        (tmp_path / f"saved/{saved_step}").mkdir(parents=True)
+        (tmp_path / f"saved/{saved_step}/progress.json").write_text(json.dumps({"data_stages": stages}))
+    (tmp_path / "saved/8").mkdir()
+    settings = asdict(PAIRS) | {"checkpoint_interval": 2}
+    folders = enumerate([f"{tmp_path}/saved", f"{tmp_path}/never saved"])
+    runs = table(spark, "train_runs", ({"run_id": n, "dataset_id": n, "checkpoints_path": p} | settings for n, p in folders))
+    stages = spark.createDataFrame([(0, 0, "a", 1, 1), (0, 1, "b", 4, 2), (1, 0, "a", 1, 1)], SCHEMAS["run_stages"])
+    streams, columns = counting_streams(spark, 200), ["stage_no", "micro_batch", "rank", "input_ids", "label_ids"]
+
+    restart = find_restart_on_disk(runs, stages, step)
+    assert tuples(restart.checkpoints) == ([(0, step), (1, None)] if step else [(0, 6), (1, 0)])
+    whole = write_batches(plan_stages(stage_ranges(runs, stages), streams.lengths), streams, f"{tmp_path}/whole", order)
+    rest = write_resumed_batches(restart.stages, streams, f"{tmp_path}/rest", True, order)
+    assert tuples(rest.rows) == tuples(whole.rows.where(f"step > {step or 6}"))
+    assert tuples(rest.plans.where("run_id = 1").select("error")) == [("no_progress" if step else "no_shards",)]
+
+    again = write_resumed_batches(restart.stages, streams, f"{tmp_path}/again", False, order)
+    first_steps = whole.rows.where("step = 1 OR step >= 4" if step else "step IN (4, 5, 6)")
+    assert tuples(again.rows.select(*columns)) == tuples(first_steps.select(*columns))
+
+
 def test_corpus_to_batches_equals_a_sequential_run(spark, as_if_large, awkward_dir):
     stream = stream_of(map(subword_ids, training_texts(awkward_dir)["hin_Deva"].values()), eos=2)
     cut = slices(stream[: len(stream) // 10_000 * 10_000], 2_049)

@@ -87,20 +87,23 @@ def assign_steps(positions: DataFrame) -> DataFrame:
     )
 
 
-def place_samples(plans: DataFrame, order: Order = hash_order) -> DataFrame:
+def place_samples(plans: DataFrame, order: Order = hash_order, sort_by: Sequence[str] = ()) -> DataFrame:
     """One row per position of every plan without an ``error``, with the columns of ``PLACEMENT``."""
-    return assign_steps(assign_ranks(take_positions(plans.where(F.isnull("error")), order)))
+    return assign_steps(assign_ranks(take_positions(plans.where(F.isnull("error")), order, sort_by)))
 
 
-def collate_micro_batches(pieces: DataFrame, plan_key: Sequence[str] = ("run_id",)) -> DataFrame:
-    """Stack the samples of each rank's micro-batch into ``input_ids`` and ``label_ids``.
+def join_micro_batches(pieces: DataFrame, plan_key: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Lay the samples of each rank's micro-batch end to end in ``ids``.
 
     The rows may be any pieces of placed samples. Joining them per micro-batch straight away saves the
     shuffle that would first put single samples together.
     """
-    batches = pieces.groupBy(*plan_key, "rank", "micro_batch", "step", "sequence_length").agg(
-        concatenate("position", "start").alias("ids")
-    )
+    batches = pieces.groupBy(*plan_key, "rank", "micro_batch", "step", "sequence_length")
+    return batches.agg(concatenate("position", "start").alias("ids"))
+
+
+def stack_samples(batches: DataFrame) -> DataFrame:
+    """Replace the ``ids`` of micro-batches by ``input_ids`` and ``label_ids``, with a 64-bit row per sample."""
     length = F.col("sequence_length")
     firsts = F.sequence(F.lit(1), F.size("ids"), length + 1)
     stacked = {
@@ -108,3 +111,8 @@ def collate_micro_batches(pieces: DataFrame, plan_key: Sequence[str] = ("run_id"
         "label_ids": F.transform(firsts, lambda first: F.slice("ids", first + 1, length)),
     }
     return batches.withColumn("ids", widen(F.col("ids"))).withColumns(stacked).drop("ids", "sequence_length")
+
+
+def collate_micro_batches(pieces: DataFrame) -> DataFrame:
+    """Stack pieces of placed samples into the ``input_ids`` and ``label_ids`` of each rank's micro-batches."""
+    return stack_samples(join_micro_batches(pieces))

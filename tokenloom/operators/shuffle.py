@@ -28,6 +28,7 @@ Order = Callable[[DataFrame], DataFrame]
 # The longest order that is sorted as one array, without a shuffle.
 MAX_ARRAY_SAMPLES = 1 << 15
 CELL_POSITIONS = 1_024
+SEGMENT_POSITIONS = 16 * CELL_POSITIONS
 
 
 def hash_order(orders: DataFrame, max_array_samples: int = MAX_ARRAY_SAMPLES) -> DataFrame:
@@ -43,10 +44,11 @@ def hash_order(orders: DataFrame, max_array_samples: int = MAX_ARRAY_SAMPLES) ->
     return short if orders.where(~fits).isEmpty() else short.unionByName(_sort_in_buckets(distinct.where(~fits)))
 
 
-def take_positions(plans: DataFrame, order: Order = hash_order) -> DataFrame:
+def take_positions(plans: DataFrame, order: Order = hash_order, sort_by: Sequence[str] = ()) -> DataFrame:
     """Repeat each row for every ``position`` in ``[first_position, end_position)``, with its ``sample_id``.
 
-    Plans and orders meet cell by cell of positions. Single samples appear only after that join.
+    Plans and orders meet cell by cell of positions. Single samples appear only after that join. With
+    ``sort_by``, each partition is sorted by those columns and the position, which takes sorting just the cells.
     """
     first, end = F.col("first_position"), F.col("end_position")
     plans = plans.where(first < end)
@@ -56,7 +58,11 @@ def take_positions(plans: DataFrame, order: Order = hash_order) -> DataFrame:
     matched = cells.join(parts.hint("merge"), [*ORDER_KEY, "cell"])
     wanted = slice_ids(clip_spans(matched, first, end).where("n_tokens > 0"))
     taken = wanted.select(*plans.columns, "start", F.col("ids").alias("sample_ids"))
-    return _one_row_per_sample(taken.repartition(parallelism(plans.sparkSession)))
+    n_tasks = parallelism(plans.sparkSession)
+    if not sort_by:
+        return _one_row_per_sample(taken.repartition(n_tasks))
+    segments = taken.repartition(n_tasks, *sort_by, div("start", SEGMENT_POSITIONS))
+    return _one_row_per_sample(segments.sortWithinPartitions(*sort_by, "start"))
 
 
 def dataset_orders(streams: TokenStreams, sequence_length: int, shuffle_key: int = SHUFFLE_KEY) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokenloom.functions.arithmetic import div
 from tokenloom.functions.token_arrays import concatenate, widen
 from tokenloom.operators.blocks import TokenStreams
 from tokenloom.operators.joins import salted_join
@@ -64,6 +65,22 @@ def with_progress(ranges: DataFrame, progress: DataFrame) -> DataFrame:
     )
 
 
+def with_checkpoint(ranges: DataFrame, progress: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``with_progress`` for a restart from each run's ``checkpoint_step``, with the counters saved at that step.
+
+    A run whose step is 0 starts afresh. ``start_step`` is shifted so that a stage's first remaining step takes
+    the samples after its counter, even where the counter does not fit the steps done.
+    """
+    restarted = ranges.join(chosen, "run_id")
+    at_step = chosen.select("run_id", F.col("checkpoint_step").alias("step"))
+    saved = progress.join(at_step.where("step > 0"), ["run_id", "step"])
+    fresh = restarted.where("checkpoint_step = 0").selectExpr(*PROGRESS_KEY, "0L AS step", "0L AS consumed_samples")
+    progressed = with_progress(restarted, saved.unionByName(fresh, allowMissingColumns=True))
+    first_remaining = F.col("last_step") - F.col("remaining_steps") + 1
+    shifted = F.when(F.col("status") == "open", first_remaining - div("consumed_samples", step_samples()))
+    return progressed.withColumn("start_step", F.coalesce(shifted, "start_step"))
+
+
 def plan_stages(ranges: DataFrame, lengths: DataFrame) -> DataFrame:
     """The position range of each stage in a fresh run. An ``error`` marks runs that repeat a stage name."""
     plans = keep_full_batches(sample_budget(with_supply(ranges, lengths), "n_steps"))
@@ -71,22 +88,16 @@ def plan_stages(ranges: DataFrame, lengths: DataFrame) -> DataFrame:
 
 
 def plan_resume(progressed: DataFrame, lengths: DataFrame) -> DataFrame:
-    """The positions that each stage has not consumed yet, or an ``error`` if its progress is unusable."""
+    """The positions that each stage has not consumed yet, or an ``error`` without usable progress or shards."""
     plans = sample_budget(with_supply(progressed, lengths), "remaining_steps", consumed="consumed_samples")
-    status = F.col("status")
-    return keep_full_batches(plans).withColumn("error", F.when(~status.isin("open", "done"), status))
+    return keep_full_batches(plans).withColumn("error", _error_unless("open", "done"))
 
 
 def plan_resume_without_skip(progressed: DataFrame, lengths: DataFrame) -> DataFrame:
     """The positions for a restart that feeds the remaining steps from position 0 again."""
     plans = keep_full_batches(sample_budget(with_supply(progressed, lengths), "remaining_steps"))
-    status = F.col("status")
-    return plans.withColumns(
-        {
-            "start_step": F.col("last_step") - F.col("remaining_steps") + 1,
-            "error": F.when(~status.isin("open", "done", "uneven"), status),
-        }
-    )
+    first_remaining = F.col("last_step") - F.col("remaining_steps") + 1
+    return plans.withColumns({"start_step": first_remaining, "error": _error_unless("open", "done", "uneven")})
 
 
 def stage_overlap(plans: DataFrame) -> DataFrame:
@@ -127,3 +138,7 @@ def samples_of_steps(steps: DataFrame, ranges: DataFrame, streams: TokenStreams)
     sample = ["run_id", "step", "position", "sample_id", "rank"]
     pieces = streams.read(sample_ranges(assign_ranks(take_positions(plans)), sample_width()), keep=sample)
     return pieces.groupBy(*sample).agg(widen(concatenate("start")).alias("input_ids"))
+
+
+def _error_unless(*usable: str) -> Column:
+    return F.when(~F.col("status").isin(*usable), F.col("status")).when(F.isnull("stream_tokens"), "no_shards")

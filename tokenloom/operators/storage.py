@@ -78,6 +78,16 @@ def checkpoint_audit(runs: DataFrame, progress: DataFrame, files: DataFrame) ->
     )
 
 
+def choose_checkpoints(runs: DataFrame, progress: DataFrame, files: DataFrame, step: int | None = None) -> DataFrame:
+    """Per run the ``checkpoint_step`` to restart from: the newest complete one, or 0 to start afresh.
+
+    With ``step`` it is that checkpoint, or null for the runs that do not have it complete.
+    """
+    wanted = F.col("resume_here") if step is None else (F.col("status") == "complete") & (F.col("step") == step)
+    found = runs.select("run_id").join(checkpoint_audit(runs, progress, files).where(wanted), "run_id", "left")
+    return found.select("run_id", (F.zeroifnull("step") if step is None else F.col("step")).alias("checkpoint_step"))
+
+
 def _entries_on_path(files: DataFrame) -> DataFrame:
     """Repeat each row for every folder above it, with the ``entry`` of that folder it belongs to."""
     names = files.withColumn("names", F.split("path", "/"))

@@ -62,7 +62,8 @@ def trial_run(
     Returns:
         ``position``, ``sample_id``, ``rank``, ``slot``, ``micro_batch``, ``step`` and ``ids``.
     """
-    documents = texts.where(F.isnotnull("text")).select(F.struct(*order_key).alias("doc_id"), "text")
+    key = F.col(order_key[0]) if len(order_key) == 1 else F.struct(*order_key)
+    documents = texts.where(F.isnotnull("text")).select(key.alias("doc_id"), "text")
     lengths = checkpoint(tokenizer.count_tokens(documents).distinct().withColumn("dataset_id", as_long(0)))
     index = running_totals_by_any_key(lengths, group=["dataset_id"], order=["doc_id"], before={"start": "n_tokens"})
 

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.token_arrays import concatenate
 from tokenloom.operators.blocks import TokenStreams
-from tokenloom.operators.placement import PLACEMENT, collate_micro_batches, place_samples
+from tokenloom.operators.placement import PLACEMENT, join_micro_batches, place_samples, stack_samples
 from tokenloom.operators.samples import sample_width, shift_labels
 from tokenloom.operators.shuffle import Order, hash_order
 from tokenloom.operators.spans import sample_ranges
+from tokenloom.operators.stages import plan_resume, plan_resume_without_skip
+from tokenloom.operators.twister import reject_unusable_keys, twister_order
 from tokenloom.plans.segments import with_segment, write_segments
 from tokenloom.session import parallelism
-from tokenloom.sources.tables import write_sorted, write_table
+from tokenloom.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -35,37 +37,57 @@ class Loaded(NamedTuple):
 
 
 def write_batches(plans: DataFrame, streams: TokenStreams, output: str, order: Order = hash_order) -> Loaded:
-    """Write micro-batches of ``input_ids`` and ``label_ids`` to ``<output>/batches``, in a folder per rank."""
-    plans, pieces = _read_for_ranks(plans, streams, output, order, keep=["sequence_length"])
-    batches = collate_micro_batches(pieces, ["run_id", "segment"])
-    return Loaded(plans, write_segments(batches, f"{output}/batches", ["run_id", "step", "micro_batch"], ["rank"]))
+    """Write micro-batches to ``<output>/batches``, in a folder per rank, and return their inputs and labels.
+
+    Every token is stored once: ``ids`` holds a batch's samples of ``sequence_length + 1`` tokens end to end.
+    """
+    stage_no = ["stage_no"] if "stage_no" in plans.columns else []
+    plans, pieces = _read_for_ranks(plans, streams, output, order, keep=[*stage_no, "sequence_length"])
+    batches = join_micro_batches(pieces, ["run_id", *stage_no, "segment"])
+    written = write_segments(batches, f"{output}/batches", ["run_id", "step", "micro_batch"], ["rank"])
+    return Loaded(plans, stack_samples(written))
 
 
 def write_samples(plans: DataFrame, streams: TokenStreams, output: str, order: Order = hash_order) -> Loaded:
     """Like ``write_batches`` with one row per sample, for trainers that collate on their own."""
     plans, pieces = _read_for_ranks(plans, streams, output, order, keep=["sample_id", "slot"])
-    samples = shift_labels(pieces.groupBy("run_id", "segment", *PLACEMENT).agg(concatenate("start").alias("ids")))
-    return Loaded(plans, write_segments(samples, f"{output}/batches", ["run_id", "step", "position"], ["rank"]))
+    samples = pieces.groupBy("run_id", "segment", *PLACEMENT).agg(concatenate("start").alias("ids"))
+    written = write_segments(samples, f"{output}/batches", ["run_id", "step", "position"], ["rank"])
+    return Loaded(plans, shift_labels(written))
+
+
+def write_resumed_batches(
+    progressed: DataFrame, streams: TokenStreams, output: str, skip_consumed: bool = True, order: Order = hash_order
+) -> Loaded:
+    """``write_batches`` for the steps that remain to the stages of ``with_progress`` or ``with_checkpoint``.
+
+    Args:
+        skip_consumed: go on after the samples that a stage has consumed; otherwise start at its first again.
+    """
+    plans = (plan_resume if skip_consumed else plan_resume_without_skip)(progressed, streams.lengths)
+    return write_batches(plans, streams, output, order)
 
 
 def read_rank(spark: SparkSession, output: str, run_id: int, rank: int) -> DataFrame:
-    """What one rank of a run trains on, in order."""
-    rows = spark.read.parquet(f"{output}/batches/rank={rank}").where(F.col("run_id") == run_id)
-    return rows.orderBy("step", "position" if "position" in rows.columns else "micro_batch").drop("segment")
+    """What one rank of a run trains on, in order, as ``input_ids`` and ``label_ids``."""
+    rows = spark.read.parquet(f"{output}/batches/rank={rank}").where(F.col("run_id") == run_id).drop("segment")
+    if "position" in rows.columns:
+        return shift_labels(rows.orderBy("step", "position"))
+    return stack_samples(rows.orderBy("step", "micro_batch"))
 
 
 def write_placements(plans: DataFrame, output: str, order: Order = hash_order) -> Loaded:
-    """Write the samples of stages without their tokens to ``<output>/placements``, sorted by run and stage."""
-    plans, _ = _report(plans, output)
-    placed = place_samples(plans, order).select("run_id", "stage_no", "stage", *PLACEMENT)
-    return Loaded(plans, write_sorted(placed, f"{output}/placements", ["run_id", "stage_no", "position"]))
+    """Write the samples of stages without their tokens to ``<output>/placements``; each file is sorted."""
+    plans, _ = _report(plans, output, order)
+    placed = place_samples(plans, order, sort_by=["run_id", "stage_no"])
+    return Loaded(plans, write_table(placed.select("run_id", "stage_no", "stage", *PLACEMENT), f"{output}/placements"))
 
 
 def _read_for_ranks(
     plans: DataFrame, streams: TokenStreams, output: str, order: Order, keep: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The plans as written, and the pieces of their samples partitioned as the output will be."""
-    plans, used_tokens = _report(plans, output)
+    plans, used_tokens = _report(plans, output, order)
     earlier_tokens = (F.col("step") - 1) * F.col("accumulation") * F.col("micro_batch_size") * sample_width()
     placed = with_segment(place_samples(plans, order), earlier_tokens, used_tokens)
     segment = ["run_id", "rank", "segment"]
@@ -73,8 +95,10 @@ def _read_for_ranks(
     return plans, pieces.repartition(parallelism(plans.sparkSession), *segment)
 
 
-def _report(plans: DataFrame, output: str) -> tuple[DataFrame, int]:
+def _report(plans: DataFrame, output: str, order: Order) -> tuple[DataFrame, int]:
     """Write the plans; returns them and the number of tokens in the samples they use."""
+    if order is twister_order:
+        plans = reject_unusable_keys(plans)
     used = F.when(F.isnull("error"), F.greatest(F.expr("end_position - first_position"), F.lit(0))).otherwise(0)
     figures = {
         "total_tokens": F.zeroifnull("stream_tokens"),

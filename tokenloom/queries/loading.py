@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tokenloom.functions.token_arrays import ids_md5
+from tokenloom.functions.token_arrays import collect_in_order, ids_md5
 from tokenloom.operators import placement
 from tokenloom.operators.samples import sample_width
 from tokenloom.operators.shuffle import take_positions
 from tokenloom.operators.spans import sample_ranges
 from tokenloom.operators.stages import plan_resume, plan_resume_without_skip, plan_stages, stage_ranges
-from tokenloom.operators.twister import reject_unusable_keys, twister_order
+from tokenloom.operators.twister import twister_order
 from tokenloom.plans.end_to_end import prepare_and_load, trial_run
-from tokenloom.plans.loading import write_batches, write_placements
+from tokenloom.plans.loading import write_batches, write_placements, write_resumed_batches
+from tokenloom.plans.restarts import find_restart
 from tokenloom.queries import sql_parts as sql
 from tokenloom.queries.inputs import (
     SMALL_SHARDS,
@@ -65,7 +67,7 @@ def staged_batches_twister(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the very micro-batches that a single-machine loader feeds each run: stage by stage, in NumPy's order."""
     stages = stage_ranges(*read_tables(spark, data_dir, "train_runs", "run_stages"))
     streams = stored_streams(spark, data_dir)
-    plans = reject_unusable_keys(plan_stages(stages, streams.lengths))
+    plans = plan_stages(stages, streams.lengths)
     batches = write_batches(plans, streams, new_folder(spark, "batches"), twister_order).rows
     return batches.select("run_id", "step", "rank", "micro_batch", "input_ids", "label_ids")
 
@@ -99,6 +101,63 @@ RESUME_WITHOUT_SKIP_SQL = f"""
     FROM shuffled WHERE NOT repeats AND c >= 0 AND p < least(m, g::HUGEINT * r) // b * b"""
 
 
+def resumed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the micro-batches that remain after a stop, once skipping the consumed samples and once not."""
+    progressed, streams = checkpoint(stages_with_progress(spark, data_dir)), stored_streams(spark, data_dir)
+
+    def restart(skip_consumed: bool) -> DataFrame:
+        batches = write_resumed_batches(progressed, streams, new_folder(spark, "resumed"), skip_consumed).rows
+        kind = F.lit(skip_consumed).alias("skip_consumed")
+        return batches.select("run_id", "stage_no", kind, "rank", "micro_batch", "step", "input_ids", "label_ids")
+
+    return restart(True).union(restart(False))
+
+
+RESUMED_BATCHES_SQL = f"""
+    WITH {sql.STREAM}, {sql.STAGE_POSITIONS},
+    samples AS (
+        SELECT run_id, pos // w AS sample_id, list(token::BIGINT ORDER BY pos) AS ids
+        FROM runs JOIN stream USING (dataset_id) GROUP BY ALL),
+    restarts AS (
+        SELECT *, true AS skip_consumed, c AS a, start_step AS s FROM shuffled WHERE c % g = 0
+        UNION ALL SELECT *, false, 0, greatest(start_step, saved_step + 1) FROM shuffled)
+    SELECT run_id, stage_no, skip_consumed, (p % dp)::INT AS rank, p // b AS micro_batch, s + p // g AS step,
+           list(ids[:-2] ORDER BY p) AS input_ids, list(ids[2:] ORDER BY p) AS label_ids
+    FROM restarts JOIN samples USING (run_id, sample_id)
+    WHERE NOT repeats AND c >= 0 AND p >= a AND p < least(a + g::HUGEINT * r, m // b * b) GROUP BY ALL"""
+
+
+def resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart every run from its newest complete checkpoint, or afresh: the samples of each remaining step."""
+    restart = find_restart(*read_tables(spark, data_dir, "train_runs", "run_stages", "stage_progress", "stored_files"))
+    placed = placement.place_samples(checkpoint(plan_resume(restart.stages, stored_lengths(spark, data_dir))))
+    steps = placed.groupBy("run_id", "step", "checkpoint_step", "stage_no")
+    return steps.agg(collect_in_order("sample_id", "position").alias("sample_ids"))
+
+
+RESUME_FROM_CHECKPOINT_SQL = f"""
+    WITH {sql.STAGE_POSITIONS},
+    due AS (
+        SELECT run_id, checkpoints_path,
+               unnest(generate_series(checkpoint_interval, least(train_steps, reached), checkpoint_interval)) AS step
+        FROM train_runs JOIN (SELECT run_id, max(step) AS reached FROM stage_progress GROUP BY ALL) USING (run_id)),
+    chosen AS (
+        SELECT run_id, max(step) AS step
+        FROM due JOIN stored_files ON path = checkpoints_path || '/' || step || '/progress.json' AND NOT is_dir
+        GROUP BY ALL),
+    counters AS (
+        SELECT run_id, stage, consumed_samples FROM stage_progress JOIN chosen USING (run_id, step)
+        QUALIFY row_number() OVER (PARTITION BY run_id, stage ORDER BY saved_at DESC, record_id DESC) = 1),
+    restarted AS (
+        SELECT shuffled.*, coalesce(step, 0) AS checkpoint_step, if(step IS NULL, 0, consumed_samples) AS a,
+               greatest(start_step, checkpoint_step + 1) AS s
+        FROM shuffled LEFT JOIN chosen USING (run_id) LEFT JOIN counters USING (run_id, stage))
+    SELECT run_id, s + (p - a) // g AS step, checkpoint_step, stage_no, list(sample_id ORDER BY p) AS sample_ids
+    FROM restarted
+    WHERE NOT repeats AND a >= 0 AND a % g = 0 AND p >= a AND p < least(a + g::HUGEINT * (last_step - s + 1), m // b * b)
+    GROUP BY ALL"""
+
+
 def corpus_to_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both jobs with the full training settings: corpus to shard files, and those files to ranked samples."""
     tokenizer, output = PretrainedTokenizer(spark, SUBWORD_MODEL), new_folder(spark, "end-to-end")

@@ -69,12 +69,3 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     writer.parquet(path, mode="errorifexists")
     written = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return written.select(*frame.columns) if partition_by else written
-
-
-def write_sorted(frame: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
-    """Write a table whose files, taken by name, hold the rows in ``order``.
-
-    Files cover ranges of about equal size. So a heavy key spreads over many files, many light keys share
-    one, and a filter on the leading columns skips the other files by their statistics.
-    """
-    return write_table(frame.orderBy(*order), path)
