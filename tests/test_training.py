@@ -1,89 +1,88 @@
-"""The model's gradient, and the trainer against a plain training loop."""
+"""The trainer against a plain loop over the same batches."""
 
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
+from dataclasses import asdict
+from itertools import pairwise
 
-import numpy as np
 import pytest
 
-from tests.helpers import hash_permutation, slices, table, tuples
+from tests.helpers import hash_permutation, read_rows, slices, table, tuples
 from tokenloom.operators.blocks import TokenStreams
 from tokenloom.queries import loading, training
-from tokenloom.training.model import ModelSettings, NextTokenModel
+from tokenloom.settings import TRIAL_RUN
+from tokenloom.training.model import DISCOUNT, PRIOR_PAIRS
 from tokenloom.training.trainer import Trainer
 
-VOCAB = 100
-# Each token decides the next, so there is something to learn that token frequencies alone cannot give.
-STREAM = [7 * place % 20 for place in range(9_000)]
-RUN = {
-    "run_id": 1,
-    "dataset_id": 1,
-    "vocab_size": VOCAB,
-    "sequence_length": 8,
-    "dp": 2,
-    "micro_batch_size": 2,
-    "accumulation": 2,
-    "train_steps": 80,
-    "checkpoint_interval": 10,
-}
+VOCAB = 60_000
+RUN = {"run_id": 1, "dataset_id": 1, "vocab_size": VOCAB, "checkpoint_interval": 50, **asdict(TRIAL_RUN)}
+RUN["sequence_length"] = 4
+
+
+def made_up_stream() -> list[int]:
+    """Each of 200 tokens has two successors, so there is more to learn than token frequencies can give."""
+    draw, state, stream = random.Random(0), 0, []
+    for _ in range(25_000):
+        state = (7 * state + draw.randrange(2)) % 200
+        stream.append(256 * state)
+    return stream
+
+
+STREAM = made_up_stream()
 
 
 @pytest.fixture
 def launch_inputs(spark):
-    stages = [{"run_id": 1, "stage_no": n, "stage": str(n), "start_step": 1 + 50 * n, "shuffle_key": n} for n in (0, 1)]
+    stages = [{"run_id": 1, "stage_no": n, "stage": str(n), "start_step": 1 + 120 * n, "shuffle_key": n} for n in (0, 1)]
     shards = enumerate(slices(STREAM, 1_000))
     blocks = ({"dataset_id": 1, "shard_no": n, "block_no": 0, "ids": ids} for n, ids in shards)
     streams = TokenStreams(table(spark, "shard_blocks", blocks))
     return table(spark, "train_runs", [RUN]), table(spark, "run_stages", stages), streams
 
 
-def test_the_model_is_a_distribution_with_the_gradient_it_reports():
-    model, draw = NextTokenModel(ModelSettings(), 64), np.random.default_rng(1)
-    losses = [model.loss_and_gradient(np.array([5]), np.array([label]))[0] for label in range(model.base**3)]
-    assert np.exp(-np.array(losses)).sum() == pytest.approx(1, abs=1e-4)
-
-    inputs, labels = draw.integers(0, 64, (2, 50))
-    direction = draw.normal(size=model.weights.shape).astype(np.float32)
-    slope = model.loss_and_gradient(inputs, labels)[1] @ direction
-    model.weights += 0.002 * direction
-    above = model.loss_and_gradient(inputs, labels)[0]
-    model.weights -= 0.004 * direction
-    assert (above - model.loss_and_gradient(inputs, labels)[0]) / 0.004 == pytest.approx(slope, rel=0.02)
-
-
-def test_a_stopped_and_resumed_run_equals_an_unbroken_loop(spark, launch_inputs, tmp_path):
-    stops = spark.sql("SELECT 1L AS run_id, 33L AS stop_step")
-    Trainer(spark, str(tmp_path), legs=1).launch(*launch_inputs, stops)
-    resumed = Trainer(spark, str(tmp_path), legs=2)
+def unbroken_loop() -> tuple[list[float], Counter]:
+    samples, model, mean_losses = slices(STREAM, 5), Counter(), []
+    schedule = hash_permutation(0, len(samples))[: 120 * 32] + hash_permutation(1, len(samples))[: 80 * 32]
+    for interval in slices(schedule, 50 * 32):
+        pairs = [pair for sample in interval for pair in pairwise(samples[sample])]
+        seen = Counter(x for x, _ in model.elements())
+        labels, inputs = Counter(x for x, _ in model), Counter(y for _, y in model)
+        loss = 0.0
+        for x, y in pairs:
+            chance = (inputs[y] + PRIOR_PAIRS / VOCAB) / (len(model) + PRIOR_PAIRS)
+            if seen[x]:
+                chance = (max(model[x, y] - DISCOUNT, 0) + DISCOUNT * labels[x] * chance) / seen[x]
+            loss -= math.log(chance)
+        mean_losses.append(loss / len(pairs))
+        model.update(pairs)
+    return mean_losses, model
+
+
+def test_a_stopped_and_resumed_run_on_eight_ranks_equals_an_unbroken_loop(spark, launch_inputs, tmp_path):
+    Trainer(spark, str(tmp_path)).launch(*launch_inputs, spark.sql("SELECT 1L AS run_id, 133L AS stop_step"))
+    resumed = Trainer(spark, str(tmp_path))
+    paused = tuples(resumed.model())
+    assert tuples(resumed.history().select("step")) == [(50,), (100,)]
     resumed.launch(*launch_inputs)
 
-    settings, samples = ModelSettings(), np.array(slices(STREAM, 9))
-    model = NextTokenModel(settings, VOCAB)
-    schedule = hash_permutation(0, len(samples))[: 50 * 8] + hash_permutation(1, len(samples))[: 30 * 8]
-    for step, batch in enumerate(slices(schedule, 8), 1):
-        _, gradient = model.loss_and_gradient(samples[batch, :-1].ravel(), samples[batch, 1:].ravel())
-        model.update(gradient, settings.rate_at(step, 80))
-
-    legs = resumed.history().select("from_step", "step", "n_samples")
-    assert tuples(legs) == [(0, 33, 264), (33, 60, 216), (60, 80, 160)]
-    assert resumed.checkpoints().where("step = 80").first().state == pytest.approx(model.state, abs=1e-5)
-
-
-def test_averaged_replicas_learn_to_predict_unseen_batches(spark, launch_inputs, tmp_path):
-    trainer = Trainer(spark, str(tmp_path), legs=3, replica_tokens=600)
-    trainer.launch(*launch_inputs)
-    history = trainer.history().orderBy("step").collect()
-    assert [(row.step, row.n_replicas) for row in history] == [(30, 4), (60, 4), (80, 4)]
-    assert history[0].mean_loss > history[1].mean_loss > history[2].mean_loss
-    assert history[-1].mean_loss < math.log(20) / 3
+    mean_losses, model = unbroken_loop()
+    expected = [(1, 50 * n, 1_600, 6_400, pytest.approx(loss)) for n, loss in enumerate(mean_losses, 1)]
+    assert tuples(resumed.history()) == expected
+    assert tuples(resumed.model()) == sorted((1, *pair, n) for pair, n in model.items())
+    assert tuples(resumed.model(step=100)) == paused
+    assert mean_losses[0] == pytest.approx(math.log(VOCAB)) and mean_losses[-1] < 1.1 * math.log(2)
 
 
-def test_every_staged_sample_is_trained_on_once(spark, awkward_dir):
+def test_every_staged_sample_is_trained_on_once_and_the_loss_falls(spark, awkward_dir):
     staged = Counter(run_id for run_id, *_ in tuples(loading.stage_samples(spark, awkward_dir)))
-    trained = Counter()
-    for row in training.train_language_model(spark, awkward_dir).collect():
-        trained[row.run_id] += row.n_samples
-        assert 0 < row.mean_loss < 13
+    vocabularies = {run["run_id"]: max(run["vocab_size"], 1) for run in read_rows(awkward_dir, "train_runs")}
+    trained, gains = Counter(), []
+    for run_id, _, n_samples, n_tokens, mean_loss in tuples(training.train_language_model(spark, awkward_dir)):
+        if trained[run_id] * n_tokens / n_samples > 10_000:
+            gains.append(math.log(vocabularies[run_id]) - mean_loss)
+        trained[run_id] += n_samples
     assert trained == staged
+    assert gains and min(gains) > 1

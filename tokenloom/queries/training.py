@@ -12,9 +12,9 @@ from tokenloom.training.trainer import Trainer
 
 
 def train_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a small next-token model per run on its staged batches; returns the loss at every checkpoint.
+    """Train a Kneser-Ney next-token model per run on its staged batches; returns the loss per checkpoint.
 
-    The progress table has counters but no weights. So a first launch brings each run to the newest step
+    The progress table has counters but no models. So a first launch brings each run to the newest step
     recorded for it, and a second resumes from the checkpoints that the first one saved.
     """
     runs, stages, progress = read_tables(spark, data_dir, "train_runs", "run_stages", "stage_progress")

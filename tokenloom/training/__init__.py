@@ -1 +1 @@
-"""Training a small next-token model for every run, data-parallel on Spark."""
+"""Training a next-token model for every run, as Spark aggregations."""

@@ -1,95 +1,69 @@
-"""The model that one task trains: a small neural predictor of the next token from the current one."""
+"""An interpolated Kneser-Ney bigram model (Chen and Goodman, 1999), whose parameters are a table of counts.
 
-from __future__ import annotations
+The probability of a label y after an input x is::
+
+    max(c(x, y) - D, 0) / c(x)  +  D * labels(x) / c(x)  *  (inputs(y) + P / V) / (pairs + P)
+
+c counts occurrences; labels(x), inputs(y) and pairs count distinct pairs with that input, with that label
+and in all. After an input that is new, the last factor stands alone, so an untrained model is uniform.
 
-import math
-from dataclasses import dataclass
+Counts add up. The ranks' shares of a step therefore merge exactly, with no averaging and in any order, and
+the model as of every checkpoint is a running sum over the checkpoints before it.
+"""
 
-import numpy as np
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-# A token is predicted as this many digits, most significant first.
-DIGITS = 3
+from tokenloom.operators.joins import salted_join
+from tokenloom.scratch import stage
+from tokenloom.settings import UNKNOWN_TOKEN
 
+# D and P of the formula.
+DISCOUNT = 0.9
+PRIOR_PAIRS = 1_000.0
 
-@dataclass(frozen=True)
-class ModelSettings:
-    """Size of the model, and its AdamW optimizer with linear warm-up, cosine decay and gradient clipping."""
+COUNTS_SCHEMA = "run_id bigint, step bigint, input int, label int, n bigint"
 
-    hidden_size: int = 8
-    embedding_rows: int = 256
-    learning_rate: float = 0.05
-    final_learning_rate: float = 0.005
-    warmup_steps: int = 5
-    beta1: float = 0.9
-    beta2: float = 0.95
-    weight_decay: float = 0.01
-    clip_norm: float = 1.0
 
-    def rate_at(self, step: int, train_steps: int) -> float:
-        """The learning rate of a step, counting from 1."""
-        decay = (1 + math.cos(math.pi * step / train_steps)) / 2
-        rate = self.final_learning_rate + (self.learning_rate - self.final_learning_rate) * decay
-        return rate * min(1.0, step / self.warmup_steps)
+def count_pairs(samples: DataFrame) -> DataFrame:
+    """How often each label follows each input in the ``ids`` of samples, per ``run_id`` and ``step``.
 
+    Ids beyond the run's ``vocab_size`` count as the unknown token.
+    """
+    length = F.size("ids") - 1
+    shifted = F.arrays_zip(F.slice("ids", F.lit(1), length).alias("input"), F.slice("ids", F.lit(2), length).alias("label"))
+    pairs = samples.select("run_id", "step", "vocab_size", F.inline(shifted))
+    known = (F.expr(f"if({name} < vocab_size, {name}, {UNKNOWN_TOKEN}) AS {name}") for name in ("input", "label"))
+    return pairs.groupBy("run_id", "step", *known).agg(F.count("*").alias("n"))
 
-class NextTokenModel:
-    """Predicts each digit of the next token from embeddings of the input and of the digits before it.
 
-    That is a hierarchical softmax: an exact distribution over the vocabulary at the cost of its cube root.
-    Embedding rows are shared by remainder, so the size does not depend on the vocabulary either.
+def losses(counts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run and step its ``n_tokens`` and their ``mean_loss`` under the model of all earlier steps.
 
-    Attributes:
-        state: weights and both Adam moments as one vector. This is what is saved and averaged.
+    A window spans one pair, input or label over a run's checkpoints, and a join key at most a vocabulary.
     """
 
-    def __init__(self, settings: ModelSettings, vocab_size: int, state: np.ndarray | None = None):
-        self.settings = settings
-        self.base = math.ceil(max(vocab_size, 2) ** (1 / DIGITS))
-        table = (settings.embedding_rows, settings.hidden_size)
-        shapes = [table, table, (DIGITS, self.base, settings.hidden_size), (DIGITS, self.base, 1)]
-        *ends, size = np.cumsum([math.prod(shape) for shape in shapes])
-        if state is None:
-            state = np.append(np.random.default_rng(0).normal(scale=0.1, size=size), np.zeros(2 * size))
-        self.state = state.astype(np.float32)
-        self.weights, self._momentum, self._variance = np.split(self.state, 3)
-        self._layers = [part.reshape(shape) for part, shape in zip(np.split(self.weights, ends), shapes, strict=True)]
-
-    def loss_and_gradient(self, inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-        """Mean cross-entropy of the labels, and its gradient by the weights."""
-        input_table, prefix_table, output, bias = self._layers
-        level = np.arange(DIGITS)[:, None]
-        prefixes, digits = np.divmod(labels // self.base ** (DIGITS - 1 - level), self.base)
-        input_rows, prefix_rows = inputs % len(input_table), (prefixes * DIGITS + level) % len(prefix_table)
-
-        hidden = np.tanh(input_table[input_rows] + prefix_table[prefix_rows])
-        logits = output @ hidden.mT + bias
-        logits -= logits.max(axis=1, keepdims=True)
-        errors = np.exp(logits)
-        totals = errors.sum(axis=1, keepdims=True)
-        right = (level, digits, np.arange(len(labels)))
-        loss = (np.log(totals).sum() - logits[right].sum()) / len(labels)
-
-        errors /= totals
-        errors[right] -= 1
-        hidden_errors = (errors.mT @ output) * (1 - hidden**2)
-        gradients = [
-            _sum_by_row(input_table, input_rows, hidden_errors.sum(axis=0)),
-            _sum_by_row(prefix_table, prefix_rows, hidden_errors),
-            errors @ hidden,
-            errors.sum(axis=2),
-        ]
-        return float(loss), np.concatenate(gradients, axis=None, dtype=np.float32) / len(labels)
-
-    def update(self, gradient: np.ndarray, rate: float) -> None:
-        """One optimizer step. The warm-up stands in for Adam's bias correction."""
-        settings = self.settings
-        gradient = gradient / max(1.0, float(np.linalg.norm(gradient)) / settings.clip_norm)
-        self._momentum += (1 - settings.beta1) * (gradient - self._momentum)
-        self._variance += (1 - settings.beta2) * (gradient**2 - self._variance)
-        direction = self._momentum / (np.sqrt(self._variance) + 1e-8)
-        self.weights -= rate * (direction + settings.weight_decay * self.weights)
-
-
-def _sum_by_row(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    cells = rows[..., None] * table.shape[1] + np.arange(table.shape[1])
-    return np.bincount(cells.ravel(), vectors.ravel(), table.size)
+    def before(value: str, *keys: str) -> Column:
+        window = Window.partitionBy("run_id", *keys).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(value).over(window) - F.col(value)
+
+    def totals(*keys: str) -> DataFrame:
+        return pairs.groupBy(*step, *keys).agg(F.sum("n").alias("n"), F.count_if(F.col("seen") == 0).alias("new"))
+
+    step = ["run_id", "step"]
+    pairs = stage(counts.withColumn("seen", before("n", "input", "label")))
+    inputs = totals("input").select(
+        *step, "input", before("n", "input").alias("input_seen"), before("new", "input").alias("n_labels")
+    )
+    overall = totals().select(*step, before("new").alias("n_pairs")).join(runs.select("run_id", "vocab_size"), "run_id")
+    labels = salted_join(totals("label").withColumn("n_inputs", before("new", "label")), overall, step, ["label"])
+    fallback = (F.col("n_inputs") + PRIOR_PAIRS / F.greatest("vocab_size", F.lit(1))) / (F.col("n_pairs") + PRIOR_PAIRS)
+    labels = labels.select(*step, "label", fallback.alias("fallback"))
+
+    mass = F.greatest(F.col("seen") - DISCOUNT, F.lit(0)) + DISCOUNT * F.col("n_labels") * F.col("fallback")
+    probability = F.coalesce(F.try_divide(mass, "input_seen"), "fallback")
+    scored = pairs.join(inputs.hint("shuffle_hash"), [*step, "input"]).join(labels.hint("shuffle_hash"), [*step, "label"])
+    mean_loss = F.sum(-F.col("n") * F.ln(probability)) / F.sum("n")
+    return scored.groupBy(*step).agg(F.sum("n").alias("n_tokens"), mean_loss.alias("mean_loss"))

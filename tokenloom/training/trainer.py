@@ -1,199 +1,103 @@
-"""Training all runs at once on their staged batches, with checkpoints.
+"""Training all runs at once on their staged batches, with a checkpoint at every interval.
 
 This rehearses a launch on exactly the samples and steps that the accelerators will get, and shows whether
-there is anything to learn in them. Exchanging gradients at every step would cost a Spark job per step, so
-a launch is cut into a few legs that end on checkpoint steps. Within a leg, replicas train apart; at its end
-Spark averages them and saves the result (local SGD; Stich, 2019).
+there is anything to learn in them.
 
-A short leg has one replica, which takes each step on the batches of all ranks together, exactly as
-synchronous training does. A longer one has a replica per rank, or several, so that no task is unbounded.
+```
+counts/<launch>/   what each checkpoint of that launch added to its run's model
+history/           a row per checkpoint, written last; counts without such a row are ignored
+```
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
+import uuid
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import ceil_div, div, round_down
-from tokenloom.functions.token_arrays import collect_in_order
+from tokenloom.functions.token_arrays import concatenate
 from tokenloom.operators.blocks import TokenStreams
-from tokenloom.operators.joins import explode_range
+from tokenloom.operators.joins import lookup_join
 from tokenloom.operators.placement import place_samples, step_samples
 from tokenloom.operators.samples import sample_width
 from tokenloom.operators.spans import sample_ranges
 from tokenloom.operators.stages import plan_stages, stage_ranges
 from tokenloom.scratch import checkpoint
-from tokenloom.session import parallelism, ship_package
-from tokenloom.settings import UNKNOWN_TOKEN, require_positive
 from tokenloom.sources import filesystem
-from tokenloom.sources.tables import literal_table
-from tokenloom.training.model import ModelSettings, NextTokenModel
+from tokenloom.sources.tables import literal_table, write_table
+from tokenloom.training.model import COUNTS_SCHEMA, count_pairs, losses
 
-REPLICA_TOKENS = 1 << 18
-
-_REPLICA = ["run_id", "replica"]
-_RUN_SETTINGS = ["sequence_length", "vocab_size", "train_steps", "n_replicas"]
-_LEG = ["run_id", "from_step", "step", "n_replicas"]
-_SUMS = ["n_samples", "n_tokens", "loss_sum"]
-_CHECKPOINT_SCHEMA = (
-    "run_id bigint, from_step bigint, step bigint, n_replicas bigint, n_samples bigint, n_tokens bigint, "
-    "loss_sum double, state array<float>"
-)
+_HISTORY_SCHEMA = "run_id bigint, step bigint, n_samples bigint, n_tokens bigint, mean_loss double, launch string"
 
 
 class Trainer:
-    """Trains runs and appends their checkpoints, one row each, to a Parquet table at ``path``.
-
-    Args:
-        legs: the most checkpoints that one launch saves per run. More legs keep replicas closer together.
-        replica_tokens: about the most tokens that one replica trains on in a leg.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        settings: ModelSettings = ModelSettings(),
-        legs: int = 2,
-        replica_tokens: int = REPLICA_TOKENS,
-    ):
-        require_positive(legs=legs, replica_tokens=replica_tokens)
+    """Trains runs and keeps their checkpoints in the folder ``path``. One launch at a time may write to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = filesystem.qualify(spark, path)
-        self.settings = settings
-        self.legs = legs
-        self.replica_tokens = replica_tokens
 
     def launch(self, runs: DataFrame, stages: DataFrame, streams: TokenStreams, stops: DataFrame | None = None) -> None:
         """Train every run from its newest checkpoint until its steps or its samples run out.
 
-        Runs without stages or with a repeated stage name are left out, as in loading. Ids beyond a run's
-        vocabulary count as the unknown token.
+        A run saves at every multiple of its ``checkpoint_interval`` that brought samples, and after its last
+        step. Runs without stages or with a repeated stage name are left out, as in loading.
 
         Args:
-            stops: rows of ``(run_id, stop_step)`` for runs that are to pause earlier.
+            stops: rows of ``(run_id, stop_step)`` for runs that are to pause at their last checkpoint up to then.
         """
-        runs = runs.withColumn("stop_step", F.lit(None)) if stops is None else runs.join(stops, "run_id", "left")
-        plans = checkpoint(self._plan_legs(plan_stages(stage_ranges(runs, stages), streams.lengths)))
-        leg = div(F.col("step") - F.col("origin") - 1, "leg_steps")
-        placed = place_samples(plans).withColumns(
-            {
-                "leg": leg,
-                "leg_end": F.least(F.col("origin") + (leg + 1) * F.col("leg_steps"), "final_step"),
-                "replica": F.col("position") % F.col("n_replicas"),
-            }
-        )
-        keep = [*_REPLICA, "leg", "leg_end", "step", "position", *_RUN_SETTINGS]
-        pieces = checkpoint(streams.read(sample_ranges(placed, sample_width()), keep).select(*keep, "start", "ids"))
-        for number in range(self.legs):
-            running = plans.where(F.col("origin") + number * F.col("leg_steps") < F.col("final_step"))
-            replicas = self._train_replicas(pieces.where(F.col("leg") == number), running)
-            _average(replicas).write.parquet(self.path, mode="append")
-
-    def checkpoints(self) -> DataFrame:
-        """Every saved checkpoint, with the ``state`` of a ``NextTokenModel``."""
-        if filesystem.describe(self.path) is None:
-            return literal_table(self.spark, [], _CHECKPOINT_SCHEMA)
-        return self.spark.read.schema(_CHECKPOINT_SCHEMA).parquet(self.path)
+        paused = runs.withColumn("stop_step", F.lit(None)) if stops is None else runs.join(stops, "run_id", "left")
+        plans = checkpoint(self._remaining(plan_stages(stage_ranges(paused, stages), streams.lengths)))
+        saved_at = F.least(ceil_div("step", "checkpoint_interval") * F.col("checkpoint_interval"), "final_step")
+        placed = place_samples(plans).withColumn("step", saved_at)
+        sample = ["run_id", "stage_no", "position", "step", "vocab_size"]
+        pieces = streams.read(sample_ranges(placed, sample_width()), keep=sample)
+        samples = pieces.groupBy(*sample).agg(concatenate("start").alias("ids"))
+
+        launch, learned = uuid.uuid4().hex, self.model().withColumn("step", F.lit(0))
+        counts = write_table(count_pairs(samples).withColumn("launch", F.lit(launch)), f"{self.path}/counts/{launch}")
+        scored = losses(counts.drop("launch").unionByName(learned), runs).where("step > 0").join(runs, "run_id")
+        n_samples = div("n_tokens", "sequence_length").alias("n_samples")
+        history = scored.select("run_id", "step", n_samples, "n_tokens", "mean_loss", F.lit(launch).alias("launch"))
+        # A run's checkpoints share a file, so even a write that breaks off leaves no gap among them.
+        history.repartition("run_id").write.parquet(f"{self.path}/history", mode="append")
 
     def history(self) -> DataFrame:
-        """Per checkpoint: the step it continued from, what was trained on since, and the ``mean_loss``.
+        """Per checkpoint: its ``step``, what was trained on since the one before, and the ``mean_loss`` on that.
 
-        Every batch is scored before the model learns from it, so within a stage this is a held-out loss.
+        Those samples are scored by the earlier checkpoint, so within a stage this is a held-out loss.
         """
-        saved = self.checkpoints()
-        return saved.withColumn("mean_loss", F.col("loss_sum") / F.col("n_tokens")).drop("loss_sum", "state")
+        return self._read("history", _HISTORY_SCHEMA).drop("launch")
+
+    def model(self, step: int | None = None) -> DataFrame:
+        """Each run's count ``n`` of every ``input`` and ``label`` as of its newest checkpoint, at most ``step``."""
+        key = ["run_id", "step", "launch"]
+        saved = self._read("history", _HISTORY_SCHEMA).select(*key)
+        counts = self._read("counts", f"{COUNTS_SCHEMA}, launch string")
+        kept = lookup_join(counts, saved if step is None else saved.where(F.col("step") <= step), key, ["input", "label"])
+        return kept.groupBy("run_id", "input", "label").agg(F.sum("n").alias("n"))
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        if filesystem.describe(f"{self.path}/{table}") is None:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{self.path}/{table}")
 
-    def _plan_legs(self, stage_plans: DataFrame) -> DataFrame:
-        """Narrow the stages to the steps of this launch, and size each run's legs and replicas."""
+    def _remaining(self, stage_plans: DataFrame) -> DataFrame:
+        """Narrow the stages to the steps of this launch, and add the ``final_step`` that each run has samples for."""
 
         def samples_through(step: Column) -> Column:
             return F.try_multiply(F.greatest(step - F.col("start_step") + 1, F.lit(0)), step_samples())
 
-        saved = self.checkpoints().groupBy("run_id").agg(F.max("step").alias("saved_step"))
-        saved_step, stop_step = F.zeroifnull("saved_step"), F.least("stop_step", "train_steps")
-        remaining = (
-            stage_plans.where(F.isnull("error"))
+        saved = self.history().groupBy("run_id").agg(F.max("step").alias("saved_step"))
+        last_step = F.col("start_step") + div(F.col("end_position") - 1, step_samples())
+        pause = F.when(F.col("stop_step") < F.col("final_step"), round_down("stop_step", "checkpoint_interval"))
+        return (
+            stage_plans.where("error IS NULL AND end_position > 0")
+            .withColumn("final_step", F.max(last_step).over(Window.partitionBy("run_id")))
             .join(saved, "run_id", "left")
-            .withColumn("first_position", samples_through(saved_step))
-            .withColumn("end_position", F.least("end_position", samples_through(stop_step)))
+            .withColumn("first_position", samples_through(F.zeroifnull("saved_step")))
+            .withColumn("end_position", F.least("end_position", samples_through(F.coalesce(pause, "final_step"))))
             .where("first_position < end_position")
         )
-        run = Window.partitionBy("run_id")
-        final_step = F.max(F.col("start_step") + div(F.col("end_position") - 1, step_samples())).over(run)
-        intervals = ceil_div(F.col("final_step") - F.col("origin"), "checkpoint_interval")
-        launch_samples = F.sum(F.expr("end_position - first_position")).over(run)
-        leg_samples = F.least(F.try_multiply("leg_steps", step_samples()), launch_samples)
-        needed = ceil_div(leg_samples * sample_width(), self.replica_tokens)
-        return (
-            remaining.withColumns({"origin": round_down(saved_step, "checkpoint_interval"), "final_step": final_step})
-            .withColumn("leg_steps", ceil_div(intervals, self.legs) * F.col("checkpoint_interval"))
-            .withColumn("n_replicas", F.when(needed == 1, 1).otherwise(ceil_div(needed, "dp") * F.col("dp")))
-        )
-
-    def _train_replicas(self, pieces: DataFrame, plans: DataFrame) -> DataFrame:
-        """Train every replica of one leg from its run's newest checkpoint."""
-        ship_package(self.spark)
-        settings, n_tasks = self.settings, parallelism(self.spark)
-        newest = (
-            self.checkpoints()
-            .select("run_id", "step", "state")
-            .join(plans.select("run_id", "n_replicas").distinct().hint("merge"), "run_id")
-            .groupBy("run_id", "n_replicas")
-            .agg(F.max("step").alias("step"), F.max_by("state", "step").alias("state"))
-        )
-        starts = explode_range(newest, 0, "n_replicas", "replica")
-
-        def train(own_pieces: pa.Table, start: pa.Table) -> pa.Table:
-            return pa.Table.from_pylist([_train_replica(own_pieces, start, settings)] if own_pieces.num_rows else [])
-
-        work, states = (frame.repartition(n_tasks, *_REPLICA).groupBy(*_REPLICA) for frame in (pieces, starts))
-        return checkpoint(work.cogroup(states).applyInArrow(train, _CHECKPOINT_SCHEMA))
-
-
-def _train_replica(pieces: pa.Table, start: pa.Table, settings: ModelSettings) -> dict:
-    run = pieces.drop_columns("ids").slice(0, 1).to_pylist()[0]
-    width = run["sequence_length"] + 1
-    pieces = pieces.sort_by([(name, "ascending") for name in ("step", "position", "start")])
-    tokens = pc.list_flatten(pieces["ids"]).to_numpy()
-    samples = np.where(tokens < run["vocab_size"], tokens, UNKNOWN_TOKEN).reshape(-1, width)
-    sample_steps = pieces["step"].to_numpy()[pc.list_parent_indices(pieces["ids"]).to_numpy()[::width]]
-
-    from_step, state = (start["step"][0].as_py(), start["state"][0].values.to_numpy()) if start.num_rows else (0, None)
-    model, loss_sum = NextTokenModel(settings, run["vocab_size"], state), 0.0
-    steps, firsts = np.unique(sample_steps, return_index=True)
-    for step, (first, end) in zip(steps.tolist(), pairwise([*firsts, len(samples)]), strict=True):
-        inputs, labels = samples[first:end, :-1].ravel(), samples[first:end, 1:].ravel()
-        loss, gradient = model.loss_and_gradient(inputs, labels)
-        model.update(gradient, settings.rate_at(step, run["train_steps"]))
-        loss_sum += loss * len(labels)
-
-    return {
-        "run_id": run["run_id"],
-        "from_step": from_step,
-        "step": run["leg_end"],
-        "n_replicas": run["n_replicas"],
-        "n_samples": len(samples),
-        "n_tokens": len(samples) * run["sequence_length"],
-        "loss_sum": loss_sum,
-        "state": model.state,
-    }
-
-
-def _average(replicas: DataFrame) -> DataFrame:
-    """One checkpoint per run: its replicas' states, weighted by their tokens and added up on the map side."""
-    mean = F.expr("float(sum(n_tokens * double(value)) / sum(n_tokens)) AS value")
-    averaged = (
-        replicas.where("n_replicas > 1")
-        .select(*_LEG, *_SUMS, F.posexplode("state").alias("place", "value"))
-        .groupBy(*_LEG, "place")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS), mean)
-        .groupBy(*_LEG)
-        .agg(*(F.max(name).alias(name) for name in _SUMS), collect_in_order("value", "place").alias("state"))
-    )
-    return replicas.where("n_replicas = 1").unionByName(averaged)
