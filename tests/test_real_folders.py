@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import re
 from datetime import datetime
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from tests.helpers import number_corpus, number_tokenizer, shards_in, slices, table, tuples
+from tests.helpers import number_corpus, number_tokenizer, session_settings, shards_in, slices, table, tuples
 from tokenloom.cli import main
 from tokenloom.plans.corpus_tables import ingest_folder, write_tokenized
+from tokenloom.plans.folders import open_folders
 from tokenloom.plans.loading import read_rank
 from tokenloom.plans.monitoring import (
     check_folders_on_disk,
@@ -21,7 +24,7 @@ from tokenloom.plans.monitoring import (
     storage_usage_on_disk,
 )
 from tokenloom.sources.corpus import Corpus
-from tokenloom.sources.listing import folder_table, list_folders
+from tokenloom.sources.listing import folder_table
 from tokenloom.sources.text_files import read_lines
 
 # A trainer configuration made up for the test.
@@ -91,28 +94,48 @@ def test_data_folders_are_checked_and_listed(spark, tmp_path):
     assert tuples(errors.select("dataset_id")) == [(1,), (2,)]
 
 
-@pytest.mark.parametrize("range_bytes", [1, 4, 100])
-def test_every_line_is_read_once_wherever_ranges_end(spark, tmp_path, range_bytes):
+@pytest.mark.parametrize("split_bytes", [3, 100])
+def test_every_line_is_numbered_once_wherever_splits_end(spark, tmp_path, split_bytes):
     lines = ["abc", "", "", "नमस्ते दुनिया", "x\r", "last"]
-    make_files(tmp_path, {"text": "\n".join(lines), "empty": ""})
-    read = read_lines(list_folders(folder_table(spark, [str(tmp_path)])), ["dataset_id"], range_bytes)
-    assert [line for *_, line in tuples(read)] == lines
+    make_files(tmp_path, {"a [1]+%20/text": "\n".join(lines), "empty": "", "z": "other\n"})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        read = tuples(read_lines(spark, [f"{tmp_path}/{name}" for name in ("a [1]+%20", "empty", "z")]))
+    expected = [(f"{tmp_path}/a [1]+%20/text", n + 1, n, line) for n, line in enumerate(lines)]
+    assert read == [*expected, (f"{tmp_path}/z", 1, 6, "other")]
 
 
-def test_json_lines_become_a_corpus_and_a_quarantine(spark, tmp_path):
+def test_json_lines_become_a_corpus_and_a_quarantine(spark, tmp_path, capsys):
     def line(doc_id, text, subset="hin_Deva"):
         return json.dumps({"doc_id": doc_id, "subset": subset, "split": "train", "text": text}) + "\n"
 
     # The damaged line is made up for the test.
-    make_files(tmp_path, {"in/a.jsonl": "{cut\n" + line(1, "first")})
-    make_files(tmp_path, {"in/b.jsonl": line(1, "later") + line(2, "x", "tam_Taml")})
+    make_files(tmp_path, {"in/a.jsonl": "{cut\n" + line(1, "first"), "in/sub/c.jsonl": line(3, "x" * 21_000_000)})
+    (tmp_path / "in/b.jsonl.gz").write_bytes(gzip.compress((line(1, "later") + line(2, "x", "tam_Taml")).encode()))
 
     ingest_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out")
 
-    assert tuples(Corpus(f"{tmp_path}/out/corpus").read(spark).select("doc_id", "text")) == [(1, "first")]
+    hindi = Corpus(f"{tmp_path}/out/corpus").read(spark)
+    assert tuples(hindi.selectExpr("doc_id", "length(text)")) == [(1, 5), (3, 21_000_000)]
     assert len(list(tmp_path.glob("out/corpus/*=*/*=train"))) == 2
-    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
-    assert tuples(quarantine.select("file_name", "reason")) == [("a.jsonl", "malformed"), ("b.jsonl", "repeated_key")]
+    hindi.explain("formatted")
+    assert re.search(r"PartitionFilters: .*subset_folder#\d+ = hin_Deva.*split_folder#\d+ = train", capsys.readouterr().out)
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").select("file_name", "reason")
+    assert tuples(quarantine) == [("a.jsonl", "malformed"), ("b.jsonl.gz", "repeated_key")]
+
+
+def test_monitoring_lists_every_checkpoint(spark, tmp_path, capsys):
+    make_files(tmp_path, {f"saved/{500 * number}/progress.json": "{}" for number in range(1, 39)})
+    main(["monitor", f"{tmp_path}/logs", f"{tmp_path}/saved"], spark)
+    assert len(re.findall(r"^\|\d+00\b", capsys.readouterr().out, re.MULTILINE)) == 38
+
+
+def test_a_stray_shard_file_is_reported(spark, tmp_path, capsys):
+    for name in ("00000", "copy"):
+        np.save(tmp_path / f"hindi_shard_{name}.npy", np.arange(5, dtype="<u4"))
+    main(["check", str(tmp_path)], spark)
+    assert re.search(r"hindi_shard_copy.npy\|unnumbered", capsys.readouterr().out)
+    with pytest.raises(ValueError, match="unnumbered_file"):
+        open_folders(folder_table(spark, [str(tmp_path)]))
 
 
 def test_a_tokenized_table_records_its_tokenizer(spark, tmp_path):
@@ -138,8 +161,9 @@ def test_command_line_from_corpus_to_resumed_batches(spark, data_root, tmp_path,
     assert "present" in run("check", shards)
     assert run("monitor", tmp_path / "logs", tmp_path / "saved") == "No logs\n0 checkpoint entries, 0 bytes\n"
 
-    run("rehearse", shards, tmp_path / "saved/rehearsal", "--config", config, "--legs", 1)
-    assert tuples(spark.read.parquet(f"{tmp_path}/saved/rehearsal").select("step", "n_samples")) == [(5, 10)]
+    run("rehearse", shards, tmp_path / "saved/rehearsal", "--config", config)
+    history = spark.read.parquet(f"{tmp_path}/saved/rehearsal/history")
+    assert tuples(history.select("step", "n_samples")) == [(2, 4), (4, 4), (5, 2)]
     assert "|rehearsal|" in run("monitor", tmp_path / "logs", tmp_path / "saved")
 
     consumed = {"first": 4, "second": 0}
@@ -152,3 +176,9 @@ def test_command_line_from_corpus_to_resumed_batches(spark, data_root, tmp_path,
     first, second = (np.random.RandomState(seed).permutation(len(samples)) for seed in (42, 7))
     expected = [(step, [samples[n][:-1]]) for step, n in ((3, first[5]), (4, second[1]), (5, second[3]))]
     assert [(row.step, row.input_ids) for row in read_rank(spark, f"{tmp_path}/out", 0, rank=1).collect()] == expected
+
+    counters = [{"name": stage, "consumed_train_samples": n} for stage, n in consumed.items()]
+    make_files(tmp_path, {"saved/2/progress.json": json.dumps({"data_stages": counters}), "saved/4/half.bin": "x"})
+    options = ["--config", config, "--checkpoints", tmp_path / "saved", "--order", "numpy"]
+    assert "from checkpoint 2" in run("batches", shards, tmp_path / "rest", *options)
+    assert [(row.step, row.input_ids) for row in read_rank(spark, f"{tmp_path}/rest", 0, rank=1).collect()] == expected

@@ -6,16 +6,25 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tokenloom.operators.placement import plan_runs, single_run
 from tokenloom.operators.shuffle import hash_order
-from tokenloom.operators.stages import plan_resume, plan_stages, stage_ranges, with_progress
+from tokenloom.operators.stages import plan_stages, stage_ranges, with_progress
 from tokenloom.operators.twister import twister_order
 from tokenloom.plans.folders import open_folders
-from tokenloom.plans.loading import write_batches
-from tokenloom.plans.monitoring import check_folders_on_disk, run_status_on_disk, storage_usage_on_disk
+from tokenloom.plans.loading import write_batches, write_resumed_batches
+from tokenloom.plans.monitoring import (
+    check_folders_on_disk,
+    compare_loader_stream_on_disk,
+    run_status_on_disk,
+    storage_usage_on_disk,
+)
 from tokenloom.plans.preparation import extend_corpus, prepare_corpus
+from tokenloom.plans.restarts import find_restart_on_disk
+from tokenloom.plans.text_corpus import TextFiles, prepare_files
+from tokenloom.scratch import checkpoint
 from tokenloom.session import build_session
 from tokenloom.settings import FULL_RUN, SHARD_PREFIX, TEST_RUN, TRIAL_RUN, WIDE_RUN, ShardSettings
 from tokenloom.sources.corpus import Corpus
@@ -34,8 +43,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.run is _batches and args.progress and not args.config:
-        parser.error("--progress needs the stage names of a --config")
+    if args.run is _batches and (args.progress or args.checkpoints) and not args.config:
+        parser.error("a restart needs the stage names of a --config")
     logging.basicConfig()
     try:
         args.run(spark or build_session(), args)
@@ -47,7 +56,10 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     corpus = Corpus(args.corpus, args.subset, args.split, args.format)
     tokenizer = PretrainedTokenizer(spark, args.tokenizer, args.eos_token_id)
     settings = ShardSettings(args.tokens_per_shard, args.budget, args.prefix, args.keep_partial, args.document_batch)
-    if args.if_exists == "extend":
+    if args.text_only:
+        files = TextFiles(args.corpus, args.subset, args.split, args.format)
+        report = prepare_files(spark, files, args.output, tokenizer, settings, args.if_exists)
+    elif args.if_exists == "extend":
         report = extend_corpus(spark, corpus, args.output, tokenizer, settings)
     else:
         report = prepare_corpus(spark, corpus, args.output, tokenizer, settings, args.if_exists)
@@ -55,30 +67,45 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _batches(spark: SparkSession, args: argparse.Namespace) -> None:
-    streams = open_folders(folder_table(spark, [args.shards]), args.prefix)
-    if args.preset:
+    streams, order = open_folders(folder_table(spark, [args.shards]), args.prefix), ORDERS[args.order]
+    if args.progress or args.checkpoints:
+        loaded = write_resumed_batches(_saved_progress(spark, args), streams, args.output, args.skip_consumed, order)
+    elif args.preset:
         plans = plan_runs(single_run(spark, PRESETS[args.preset]), streams.lengths)
-    elif args.progress:
-        progress = spark.read.schema(SCHEMAS["stage_progress"]).parquet(args.progress)
-        stages = stage_ranges(*read_run_configs(spark, [args.config]))
-        plans = plan_resume(with_progress(stages, progress), streams.lengths)
+        loaded = write_batches(plans, streams, args.output, order)
     else:
         plans = plan_stages(stage_ranges(*read_run_configs(spark, [args.config])), streams.lengths)
-    written = write_batches(plans, streams, args.output, ORDERS[args.order]).plans
-    written.select("start_step", "total_tokens", "available_samples", "used_samples", "error").show()
+        loaded = write_batches(plans, streams, args.output, order)
+    named_by = ["run_id"] if args.preset else ["stage_no", "stage"]
+    _show_all(loaded.plans.select(*named_by, "total_tokens", "available_samples", "used_samples", "error"), named_by[0])
+
+
+def _saved_progress(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    runs, stages = read_run_configs(spark, [args.config])
+    if args.progress:
+        progress = spark.read.schema(SCHEMAS["stage_progress"]).parquet(args.progress)
+        return with_progress(stage_ranges(runs, stages), progress)
+    located = runs.withColumn("checkpoints_path", F.lit(qualify(spark, args.checkpoints)))
+    restart = find_restart_on_disk(located, stages, args.step)
+    step = restart.checkpoints.first().checkpoint_step
+    if step is None:
+        raise FileNotFoundError(f"{args.checkpoints} has no complete checkpoint {args.step}")
+    print(f"Restarting from checkpoint {step}" if step else "No complete checkpoint; starting afresh")
+    return restart.stages
 
 
 def _rehearse(spark: SparkSession, args: argparse.Namespace) -> None:
     streams = open_folders(folder_table(spark, [args.shards]), args.prefix)
-    trainer = Trainer(spark, args.checkpoints, legs=args.legs)
+    trainer = Trainer(spark, args.checkpoints)
     trainer.launch(*read_run_configs(spark, [args.config]), streams)
-    trainer.history().drop("run_id").orderBy("step", ascending=False).show()
+    _show_all(trainer.history().drop("run_id"), "step")
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     datasets = folder_table(spark, args.folders)
-    checked = datasets.join(check_folders_on_disk(datasets, args.prefix), "dataset_id").orderBy("dataset_id")
-    checked.drop("dataset_id").show(len(args.folders), truncate=False)
+    _show_all(datasets.join(check_folders_on_disk(datasets, args.prefix), "dataset_id").drop("dataset_id"), "folder")
+    compared = compare_loader_stream_on_disk(datasets, args.prefix)
+    _show_all(compared.where(F.isnotnull("problem")).select("path", "problem"), "path")
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,7 +116,13 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     print(heading, *status.tail, sep="\n")
     print(f"{status.n_entries} checkpoint entries, {status.total_bytes:,} bytes")
     if status.n_entries:
-        storage_usage_on_disk(runs).drop("run_id").orderBy("last_modified", ascending=False).show(truncate=False)
+        _show_all(storage_usage_on_disk(runs).drop("run_id"), "last_modified")
+
+
+def _show_all(report: DataFrame, order: str) -> None:
+    report = checkpoint(report)
+    if n_rows := report.count():
+        report.orderBy(order).show(n_rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -105,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     prepare.add_argument("--subset", default=Corpus.subset)
     prepare.add_argument("--split", default=Corpus.split)
     prepare.add_argument("--format", default=Corpus.format)
+    prepare.add_argument("--text-only", action="store_true", help="take files below <corpus>/<subset>/<split> in order")
     prepare.add_argument("--budget", type=int, default=ShardSettings.budget)
     prepare.add_argument("--no-budget", dest="budget", action="store_const", const=None)
     prepare.add_argument("--tokens-per-shard", type=int, default=ShardSettings.tokens_per_shard)
@@ -119,17 +153,20 @@ def _parser() -> argparse.ArgumentParser:
     settings = batches.add_mutually_exclusive_group(required=True)
     settings.add_argument("--preset", choices=PRESETS)
     settings.add_argument("--config", help="the trainer's YAML file")
-    batches.add_argument("--progress", help="a stage_progress table for run 0, to resume from")
+    restart = batches.add_mutually_exclusive_group()
+    restart.add_argument("--progress", help="a stage_progress table for run 0, to resume from")
+    restart.add_argument("--checkpoints", help="the run's checkpoint folder, to resume from its newest complete one")
+    batches.add_argument("--step", type=int, help="the checkpoint in that folder to take instead")
+    batches.add_argument("--no-skip", dest="skip_consumed", action="store_false", help="restart at the first sample")
     batches.add_argument("--order", choices=ORDERS, default="hash")
 
-    rehearse = commands.add_parser("rehearse", help="train a small model on a run's batches, or go on doing so")
+    rehearse = commands.add_parser("rehearse", help="train a bigram model on a run's batches, or go on doing so")
     rehearse.set_defaults(run=_rehearse)
     rehearse.add_argument("shards")
     rehearse.add_argument("checkpoints")
     rehearse.add_argument("--config", required=True, help="the trainer's YAML file")
-    rehearse.add_argument("--legs", type=int, default=4, help="the most checkpoints to save")
 
-    check = commands.add_parser("check", help="tell whether shard folders are missing, empty or present")
+    check = commands.add_parser("check", help="tell whether shard folders are present, and which files would mislead")
     check.set_defaults(run=_check)
     check.add_argument("folders", nargs="+")
 
