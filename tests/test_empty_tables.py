@@ -10,8 +10,10 @@ from tokenloom.sources.tables import SCHEMAS
 
 JOBS = [
     corpus.ingest_corpus_lines,
+    corpus.estimate_corpus_tokens,
     tokens.token_budget,
     preparation.prepare_shards,
+    preparation.prepare_text_files,
     preparation.prepare_shards_restart,
     preparation.extend_shards,
     preparation.prepare_all_subsets,
@@ -19,6 +21,8 @@ JOBS = [
     shard_files.export_shard_files,
     samples.shuffle_samples_twister,
     loading.corpus_to_batches,
+    loading.resumed_batches,
+    loading.resume_from_checkpoint,
     runs.upsert_progress,
     runs.resume_lineage,
     streams.stream_tokenize,
