@@ -164,6 +164,15 @@ def test_deliveries_are_appended_with_the_leftover_and_only_once(spark, tmp_path
     assert stamps(tmp_path, "*") == complete
 
 
+def test_the_journal_stays_short_and_still_knows_every_document(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tokenloom.plans.preparation.MAX_SPENT_INSTALMENTS", 2)
+    deliveries = [number_corpus(spark, DOCUMENTS, 10 * number, delivery_no=number) for number in range(5)]
+    for delivery in (*deliveries, deliveries[1]):
+        report = open_folder(spark, tmp_path).extend(delivery)
+    assert shards_in(tmp_path) == slices(stream_of(DOCUMENTS * 5), 8) and report.null_texts_skipped == 5
+    assert len(json.loads((tmp_path / "_preparation.json").read_text())["instalments"]) <= 3
+
+
 def test_the_rest_of_a_split_delivery_and_an_overtaken_one_are_not_lost(spark, tmp_path):
     delivery, overtaken = number_corpus(spark, DOCUMENTS, delivery_no=5), number_corpus(spark, [[50] * 4], 90)
     folder = open_folder(spark, tmp_path)

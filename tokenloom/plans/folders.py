@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenloom.functions.paths import SHARD_SUFFIX
+from tokenloom.functions.paths import base_name, looks_like_shard
 from tokenloom.operators.blocks import SHARD_KEY, FileStreams, TokenStreams
 from tokenloom.operators.shard_files import loader_files
 from tokenloom.scratch import checkpoint
 from tokenloom.settings import MANIFEST_NAME, SHARD_PREFIX
 from tokenloom.sources import filesystem
 from tokenloom.sources.file_tasks import act_on_each, spread_files
-from tokenloom.sources.listing import list_folders
+from tokenloom.sources.listing import folder_table, list_folders
 from tokenloom.sources.manifests import fetch_manifests, parse_manifests
 from tokenloom.sources.shard_reader import read_blocks, read_layouts
 
@@ -22,24 +22,34 @@ JOURNAL_NAME = "_preparation.json"
 SUPERSEDED_FOLDER = "_superseded"
 
 
-def claim_folder(folder: str, prefix: str, overwrite: bool) -> None:
-    """Make sure that a loader will find no shard in the folder but those about to be written.
+def claim_folders(folders: DataFrame, prefix: str, overwrite: bool) -> DataFrame:
+    """Make sure that a loader will find no shard in each row's ``folder`` but those about to be written.
 
-    A folder that is not empty is refused unless ``overwrite`` is set. Then the manifest and after it the
-    old shards are moved under ``_superseded``, where no loader looks. Nothing is deleted.
+    A folder that is not empty is refused unless ``overwrite`` is set. Then the manifests and after them the
+    old shards are moved, by all cores, under ``_superseded``, where no loader looks. Nothing is deleted.
+    Returns the rows once all are claimed.
     """
-    names = [info.base_name for info in filesystem.children(folder)]
-    if names and not overwrite:
-        raise FileExistsError(f"{folder} is not empty")
-    shards = [name for name in names if name.startswith(prefix) and name.endswith(SHARD_SUFFIX)]
-    archive = f"{folder}/{SUPERSEDED_FOLDER}/{uuid.uuid4().hex}"
-    for name in [name for name in (MANIFEST_NAME, JOURNAL_NAME) if name in names] + shards:
-        filesystem.move(f"{folder}/{name}", f"{archive}/{name}.old")
+    if not overwrite:
+        return act_on_each(folders, lambda row: _require_empty(row["folder"]))
+    archive = f"{SUPERSEDED_FOLDER}/{uuid.uuid4().hex}"
 
+    def supersede(row: dict) -> None:
+        folder, _, name = row["path"].rpartition("/")
+        if filesystem.describe(row["path"]):  # An earlier attempt of the task may have moved it.
+            filesystem.move(row["path"], f"{folder}/{archive}/{name}.old")
+
+    entries, name = checkpoint(list_folders(spread_files(folders.select("folder")))), base_name("path")
+    act_on_each(entries.where(name.isin(MANIFEST_NAME, JOURNAL_NAME)), supersede)
+    act_on_each(entries.where(looks_like_shard(name, prefix)), supersede)
+    return checkpoint(folders)
 
-def claim_folders(folders: DataFrame, prefix: str, overwrite: bool) -> DataFrame:
-    """``claim_folder`` for every row's ``folder``; returns the rows once all are claimed."""
-    return act_on_each(folders, lambda row: claim_folder(row["folder"], prefix, overwrite))
+
+def claim_folder(spark: SparkSession, folder: str, prefix: str, overwrite: bool) -> None:
+    """``claim_folders`` for a single folder, which takes no job unless there is something to move."""
+    if overwrite and filesystem.children(folder):
+        claim_folders(folder_table(spark, [folder]), prefix, overwrite)
+    else:
+        _require_empty(folder)
 
 
 def shard_layouts(folders: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
@@ -88,3 +98,8 @@ def open_folders(folders: DataFrame, prefix: str = SHARD_PREFIX) -> TokenStreams
     if bad := folder_inventory(folders, layouts).where(F.isnotnull("problem")).first():
         raise ValueError(f"cannot load {bad.folder}: {bad.problem}")
     return FileStreams(read_blocks(layouts, SHARD_KEY), layouts)
+
+
+def _require_empty(folder: str) -> None:
+    if filesystem.children(folder):
+        raise FileExistsError(f"{folder} is not empty")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,7 @@ logger = logging.getLogger(__name__)
 IfExists = Literal["error", "resume", "extend", "overwrite"]
 
 WORK_FOLDER = "_preparation"
+MAX_SPENT_INSTALMENTS = 32
 INDEX_SCHEMA = "doc_id bigint, delivery_no int, start bigint, n_tokens bigint, ids_hash bigint"
 
 
@@ -113,7 +114,7 @@ class ShardFolder:
         continued = if_exists in ("resume", "extend")
         journal = filesystem.read_json(f"{self.path}/{JOURNAL_NAME}") if continued else None
         if journal is None:
-            claim_folder(self.path, settings.prefix, overwrite=if_exists == "overwrite")
+            claim_folder(spark, self.path, settings.prefix, overwrite=if_exists == "overwrite")
             self._save_journal()
             return
         begun_with = journal["arguments"]
@@ -252,6 +253,7 @@ class ShardFolder:
         written = self.write_shards(documents)
         if instalment := self._unfinished:
             instalment.finished = True
+            self._merge_spent_instalments()
             self._save_journal()
         total_tokens = self.stored_tokens
         totals = {"num_shards": self.num_shards, "total_tokens": total_tokens}
@@ -263,6 +265,24 @@ class ShardFolder:
         logger.info(message, self.path, self.num_shards, total_tokens, null_texts)
         return PreparationReport(self.num_shards, total_tokens, null_texts, written)
 
+    def _merge_spent_instalments(self) -> None:
+        """Keep the journal short, however many micro-batches come, by merging those that lie wholly in shards.
+
+        An older one joins the newer ones only if they have outgrown it, so a large index is rarely rewritten.
+        """
+        n_spent = sum(instalment.end <= self.stored_tokens for instalment in self._instalments)
+        if n_spent <= MAX_SPENT_INSTALMENTS:
+            return
+        end = self._instalments[n_spent - 1].end
+        outgrown = (n for n, old in enumerate(self._instalments[: n_spent - 2]) if old.end - old.begin <= end - old.end)
+        merging = slice(next(outgrown, n_spent - 2), n_spent)
+        parts = self._instalments[merging]
+        merged = replace(parts[0], name=uuid.uuid4().hex, end=end, stored=parts[-1].stored)
+        merged.last_delivery = max(part.last_delivery for part in parts)
+        merged.null_texts = sum(part.null_texts for part in parts)
+        write_table(self._read_index(parts), self._index_path(merged.name))
+        self._instalments[merging] = [merged]
+
     def _new_rows(self, documents: DataFrame) -> DataFrame:
         """The documents to add. ``delivered_in`` is their own delivery, and ``delivery_no`` the one they sort by."""
         # The folder has one stream, whichever subsets the documents come from.
