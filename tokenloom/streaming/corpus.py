@@ -103,8 +103,13 @@ class TokenSupplyStream(StreamingJob):
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         counted = batch if self.tokenizer.works_on_streams else self.tokenizer.count_tokens(stage(batch))
-        news = {"crawl_date": F.col("crawled_at").cast("date"), "n_docs": F.lit(1), "last_batch": as_long(batch_id)}
-        self.totals.merge(checkpoint(self._sum(counted.withColumns(news))), self._sum_once)
+        as_totals = {
+            "crawl_date": F.col("crawled_at").cast("date"),
+            "n_docs": F.lit(1),
+            "last_delivery": F.col("delivery_no"),
+            "last_batch": as_long(batch_id),
+        }
+        self.totals.merge(checkpoint(self._sum(counted.withColumns(as_totals))), self._sum_once)
 
     def _sum_once(self, rows: DataFrame) -> DataFrame:
         """A stored total with the batch's own number holds that batch already, and so is the greater."""
