@@ -66,8 +66,8 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{table_path(str(data_dir), name)}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         expected = database.sql(sql).to_arrow_table()
     assert result.columns == expected.column_names
     got, wanted = tuples(result), tuples(expected)

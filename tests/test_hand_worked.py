@@ -61,7 +61,8 @@ TABLES = {
     "run_stages": [(1, 0, "a", 1, 42), (1, 1, "b", 2, 42), (3, 0, "x", 2, 1), (3, 1, "x", 3, 1)],
     "stage_progress": [(1, 1, "a", 2, 3, NOON), (2, 1, "b", 2, 3, NOON), (3, 1, "c", 4, -5, NOON)],
     "stored_files": [
-        *((f"/c/1/{name}", False, 1, NOON) for name in ("1/progress.json", "2/progress.json", "3/x", "40/progress.json")),
+        *((f"/c/1/{step}/progress.json", False, 1, NOON) for step in (1, 2, 40)),
+        ("/c/1/3/weights", False, 1, NOON),
         *((f"/d/1/hindi_shard_{middle}.npy", False, 136, NOON) for middle in ("0", "10", "2", "03", "3", "copy")),
     ],
     "log_lines": [
@@ -176,7 +177,11 @@ EXPECTED = {
         (1, 3, "partial", False),
         (1, 4, "missing", False),
     ],
-    monitoring.loss_spike_samples: [(1, 2, 0, 3, 0, STREAM[9:]), (1, 2, 1, 1, 0, STREAM[3:6]), (1, 2, 2, 2, 0, STREAM[6:9])],
+    monitoring.loss_spike_samples: [
+        (1, 2, 0, 3, 0, STREAM[9:]),
+        (1, 2, 1, 1, 0, STREAM[3:6]),
+        (1, 2, 2, 2, 0, STREAM[6:9]),
+    ],
     monitoring.loss_curve_fit: [(1, 2, 2.0, 2.0, 10.0)],
     monitoring.launch_outcomes: [
         (1, FIRST_LOG, 2, 1, 2, "out of memory", "failed", 1, 6),

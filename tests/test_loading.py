@@ -167,7 +167,8 @@ def test_consumed_and_resumed_batches_make_up_an_unbroken_run(spark, tmp_path, o
     (tmp_path / "saved/8").mkdir()
     settings = asdict(PAIRS) | {"checkpoint_interval": 2}
     folders = enumerate([f"{tmp_path}/saved", f"{tmp_path}/never saved"])
-    runs = table(spark, "train_runs", ({"run_id": n, "dataset_id": n, "checkpoints_path": p} | settings for n, p in folders))
+    rows = ({"run_id": n, "dataset_id": n, "checkpoints_path": folder} | settings for n, folder in folders)
+    runs = table(spark, "train_runs", rows)
     stages = spark.createDataFrame([(0, 0, "a", 1, 1), (0, 1, "b", 4, 2), (1, 0, "a", 1, 1)], SCHEMAS["run_stages"])
     streams, columns = counting_streams(spark, 200), ["stage_no", "micro_batch", "rank", "input_ids", "label_ids"]
 

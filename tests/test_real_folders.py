@@ -118,7 +118,8 @@ def test_json_lines_become_a_corpus_and_a_quarantine(spark, tmp_path, capsys):
     assert tuples(hindi.selectExpr("doc_id", "length(text)")) == [(1, 5), (3, 21_000_000)]
     assert len(list(tmp_path.glob("out/corpus/*=*/*=train"))) == 2
     hindi.explain("formatted")
-    assert re.search(r"PartitionFilters: .*subset_folder#\d+ = hin_Deva.*split_folder#\d+ = train", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*subset_folder#\d+ = hin_Deva.*split_folder#\d+ = train", plan)
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").select("file_name", "reason")
     assert tuples(quarantine) == [("a.jsonl", "malformed"), ("b.jsonl.gz", "repeated_key")]
 

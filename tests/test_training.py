@@ -36,7 +36,8 @@ STREAM = made_up_stream()
 
 @pytest.fixture
 def launch_inputs(spark):
-    stages = [{"run_id": 1, "stage_no": n, "stage": str(n), "start_step": 1 + 120 * n, "shuffle_key": n} for n in (0, 1)]
+    starts = enumerate([1, 121])
+    stages = [{"run_id": 1, "stage_no": n, "stage": str(n), "start_step": step, "shuffle_key": n} for n, step in starts]
     shards = enumerate(slices(STREAM, 1_000))
     blocks = ({"dataset_id": 1, "shard_no": n, "block_no": 0, "ids": ids} for n, ids in shards)
     streams = TokenStreams(table(spark, "shard_blocks", blocks))

@@ -84,8 +84,9 @@ def estimate_tokens(corpus: DataFrame, tokenizer: Tokenizer, tolerance: float =
     while not estimates or not pending.isEmpty():
         ticket = unit_hash("doc_id") / F.col("weight")
         candidates = lookup_join(sizes.where("weight > 0"), pending, ["subset"], salt_by=["doc_id"])
-        drawn = candidates.where((F.col("drawn_to") <= ticket) & (ticket < F.col("intensity"))).select("doc_id", "weight")
-        samples.append(checkpoint(tokenizer.count_tokens(pick_documents(documents, checkpoint(drawn), "inner"))))
+        drawn = candidates.where((F.col("drawn_to") <= ticket) & (ticket < F.col("intensity")))
+        picked = pick_documents(documents, checkpoint(drawn.select("doc_id", "weight")), "inner")
+        samples.append(checkpoint(tokenizer.count_tokens(picked)))
         judged = checkpoint(_judge_draw(reduce(DataFrame.unionByName, samples), pending, tolerance))
         estimates.append(judged.where("shortfall <= 1").select("subset", "n_docs", "n_bytes", "estimated_tokens"))
         enlarged = {"drawn_to": F.col("intensity"), "intensity": F.expr("intensity * shortfall * 1.2D")}

@@ -69,7 +69,8 @@ def fetch_samples(
 ) -> DataFrame:
     """The ``position``, ``sample_id`` and ``input_ids`` for loader index ``idx``, modulo the sample count."""
     orders = dataset_orders(streams, sequence_length, shuffle_key)
-    sized = salted_join(requests.select("request_id", "dataset_id", "idx"), orders, ["dataset_id"], ["request_id"], "left")
+    indexed = requests.select("request_id", "dataset_id", "idx")
+    sized = salted_join(indexed, orders, ["dataset_id"], salt_by=["request_id"], how="left")
     placed = checkpoint(sized.withColumn("position", F.pmod("idx", "n_samples")))
     asked = placed.where(F.isnotnull("position"))
     wanted = asked.groupBy(*ORDER_KEY, F.col("position").alias("first_position")).agg(row_count())

@@ -69,7 +69,8 @@ def prepare_files(
     in_one_load = settings.budget is None or settings.keep_partial or settings.document_batch
     add = folder.prepare if settings.keep_partial else folder.extend
     for paths in _loads(list_files(spark, files.folder), None if in_one_load else load_bytes, folder.last_delivery):
-        numbers = literal_table(spark, [{"path": p, "file_no": n} for n, p in paths.items()], "path string, file_no int")
+        numbered = [{"path": path, "file_no": number} for number, path in paths.items()]
+        numbers = literal_table(spark, numbered, "path string, file_no int")
         if files.format == "json":
             rows = _with_text(read_lines(spark, list(paths.values())))
         else:

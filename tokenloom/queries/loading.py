@@ -154,7 +154,8 @@ RESUME_FROM_CHECKPOINT_SQL = f"""
         FROM shuffled LEFT JOIN chosen USING (run_id) LEFT JOIN counters USING (run_id, stage))
     SELECT run_id, s + (p - a) // g AS step, checkpoint_step, stage_no, list(sample_id ORDER BY p) AS sample_ids
     FROM restarted
-    WHERE NOT repeats AND a >= 0 AND a % g = 0 AND p >= a AND p < least(a + g::HUGEINT * (last_step - s + 1), m // b * b)
+    WHERE NOT repeats AND a >= 0 AND a % g = 0
+      AND p >= a AND p < least(a + g::HUGEINT * (last_step - s + 1), m // b * b)
     GROUP BY ALL"""
 
 

@@ -32,8 +32,8 @@ def count_pairs(samples: DataFrame) -> DataFrame:
 
     Ids beyond the run's ``vocab_size`` count as the unknown token.
     """
-    length = F.size("ids") - 1
-    shifted = F.arrays_zip(F.slice("ids", F.lit(1), length).alias("input"), F.slice("ids", F.lit(2), length).alias("label"))
+    inputs, labels = (F.slice("ids", F.lit(first), F.size("ids") - 1) for first in (1, 2))
+    shifted = F.arrays_zip(inputs.alias("input"), labels.alias("label"))
     pairs = samples.select("run_id", "step", "vocab_size", F.inline(shifted))
     known = (F.expr(f"if({name} < vocab_size, {name}, {UNKNOWN_TOKEN}) AS {name}") for name in ("input", "label"))
     return pairs.groupBy("run_id", "step", *known).agg(F.count("*").alias("n"))
@@ -64,6 +64,6 @@ def losses(counts: DataFrame, runs: DataFrame) -> DataFrame:
 
     mass = F.greatest(F.col("seen") - DISCOUNT, F.lit(0)) + DISCOUNT * F.col("n_labels") * F.col("fallback")
     probability = F.coalesce(F.try_divide(mass, "input_seen"), "fallback")
-    scored = pairs.join(inputs.hint("shuffle_hash"), [*step, "input"]).join(labels.hint("shuffle_hash"), [*step, "label"])
+    scored = pairs.join(inputs.hint("merge"), [*step, "input"]).join(labels.hint("merge"), [*step, "label"])
     mean_loss = F.sum(-F.col("n") * F.ln(probability)) / F.sum("n")
     return scored.groupBy(*step).agg(F.sum("n").alias("n_tokens"), mean_loss.alias("mean_loss"))

@@ -75,8 +75,10 @@ class Trainer:
         """Each run's count ``n`` of every ``input`` and ``label`` as of its newest checkpoint, at most ``step``."""
         key = ["run_id", "step", "launch"]
         saved = self._read("history", _HISTORY_SCHEMA).select(*key)
+        if step is not None:
+            saved = saved.where(F.col("step") <= step)
         counts = self._read("counts", f"{COUNTS_SCHEMA}, launch string")
-        kept = lookup_join(counts, saved if step is None else saved.where(F.col("step") <= step), key, ["input", "label"])
+        kept = lookup_join(counts, saved, key, salt_by=["input", "label"])
         return kept.groupBy("run_id", "input", "label").agg(F.sum("n").alias("n"))
 
     def _read(self, table: str, schema: str) -> DataFrame:
