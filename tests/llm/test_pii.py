@@ -47,6 +47,9 @@ def test_base_spans_are_those_of_the_patterns(text):
 @pytest.mark.parametrize(
     ("text", "kind", "value"),
     [
+        ("pay 4111 1111 1111 1111 12 27 now", "run_on_card", "4111 1111 1111 1111"),
+        ("order 12345 4111111111111111", "run_on_card", "4111111111111111"),
+        ("call +1 (555) 010-0199 20250301 please", "run_on_phone", "+1 (555) 010-0199"),
         ("write to jo.doe [at] example [dot] org today", "masked_email", "jo.doe [at] example [dot] org"),
         ("<a href='tel:555-0100-22'>", "contact_link", "tel:555-0100-22"),
         ("see https://jo:hunter2@localhost/x", "url_login", "jo:hunter2"),
@@ -75,7 +78,7 @@ def test_lookalikes_are_left_alone(text):
     assert spans_in(text) == []
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "a", "+1 ", "http://", "pwd:", "iban AA11"])
+@pytest.mark.parametrize("unit", ["1", "4", "4111 ", "1.", "a@", "a", "+1 ", "http://", "pwd:", "iban AA11"])
 def test_long_runs_take_linear_time(unit):
     assert spans_in(unit * 100_000 + " x@y.z")[-1].kind == "email"
 
@@ -90,6 +93,12 @@ def test_odd_rows(spark):
     assert redacted.columns == frame.columns and tuples(redacted.drop("text")) == tuples(frame.drop("text"))
 
 
+def test_the_recorded_length_follows_the_text(spark):
+    rows = [(1, "jo.doe@example.org"), (2, "plain"), (3, None)]
+    frame = documents(spark, rows).selectExpr("*", "length(text) AS n_chars")
+    assert tuples(redact_personal_data(frame)) == [(1, "<EMAIL>", 7), (2, "plain", 5), (3, None, None)]
+
+
 def test_no_documents(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 

@@ -11,6 +11,7 @@ over what it has consumed, so the time is linear in the text.
 | `ip` | digit, dot, digit | four dotted numbers of at most 255 |
 | `card` | digit | 14 to 19 digits, with single spaces or hyphens, that pass the Luhn check |
 | `phone` | `+` and a digit | 10 to 15 digits, with spaces, brackets, dots or hyphens |
+| `run_on_card`, `run_on_phone` | an issuer's prefix, `+` | such a number that runs into another one beside it |
 | `masked_email` | `[at]`, `(at)` | an email address spelled out against harvesters |
 | `contact_link` | `tel:`, `sms:`, `skype:` | the number or handle after the scheme |
 | `url_login` | `https://` and other schemes | user name and password before a host |
@@ -33,10 +34,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.llm.tasks import apply_to_texts
+from tokenloom.llm.tasks import apply_to_texts, spare_name
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "masked_email", "contact_link", "url_login", "address", "account", "credential")
+ANNOUNCED_KINDS = ("masked_email", "contact_link", "url_login", "address", "account", "credential")
+KINDS = (*BASE_KINDS, "run_on_card", "run_on_phone", *ANNOUNCED_KINDS)
+
+# The first two digits of the large card issuers' numbers.
+CARD_PREFIXES = (*range(22, 28), 34, 35, 37, *range(40, 56), 60, 62, 64, 65)
 
 # The anchors that are words. All but the kinds of street are also found capitalized and in capitals.
 MASKED_AT_SIGNS = ("[at]", "(at)", "{at}")
@@ -55,6 +60,9 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _MASKED_DOMAIN = re.compile(r" ?[A-Za-z0-9-]++(?:(?:\.| ?[\[({](?i:dot)[\])}] ?)[A-Za-z0-9-]++)++")
 _THREE_MORE_PARTS = re.compile(r"(?:\.[0-9]++){3}")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
+_CARD_LAYOUT = re.compile(r"(?<![0-9])(?:[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])")
+_NEXT_GROUP = re.compile(r"[0-9][ -][0-9]")
+_PHONE_LAYOUT = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){9,14}(?=\.? )")
 _DIALLED = re.compile(r"[ ().0-9-]*+")
 _HANDLE = re.compile(r"\+?\w++(?:[.-]\w++)*+")
 _LOGIN = re.compile(r"[^\s/:@]++:[^\s/@]++(?=@\w)")
@@ -100,14 +108,19 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 def redact_personal_data(documents: DataFrame) -> DataFrame:
     """Replace each span in ``text`` by its kind, as in ``<EMAIL>``; spans that overlap go as the first of them.
 
-    All rows and other columns stay as they are, and so do null texts and texts without personal data.
+    Null texts and texts without personal data stay as they are, and so do all rows and other columns, but
+    for an integer ``n_chars``, which changes by as much as the text's length.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
         return pa.array(map(_redacted, texts.to_pylist()), pa.string())
 
-    changed = apply_to_texts(documents.sparkSession, redact, "string", "text")
-    return documents.withColumn("text", F.coalesce(changed, "text"))
+    changed = spare_name(documents, "redacted")
+    updates = {"text": F.coalesce(changed, "text")}
+    if dict(documents.dtypes).get("n_chars") in ("int", "bigint"):
+        updates["n_chars"] = F.col("n_chars") + F.zeroifnull(F.length(changed) - F.length("text"))
+    redacted = documents.withColumn(changed, apply_to_texts(documents.sparkSession, redact, "string", "text"))
+    return redacted.withColumns(updates).drop(changed)
 
 
 def spans_in(text: str) -> list[Span]:
@@ -138,6 +151,8 @@ def _anchors() -> ahocorasick.Automaton:
         _ip: [f"{before}.{after}" for before in string.digits for after in string.digits],
         _card: string.digits,
         _phone: [f"+{digit}" for digit in string.digits],
+        _run_on_card: map(str, CARD_PREFIXES),
+        _run_on_phone: ["+"],
         _masked_email: _spellings(MASKED_AT_SIGNS),
         _contact_link: _spellings(CONTACT_SCHEMES),
         _url_login: _spellings(URL_SCHEMES),
@@ -194,11 +209,21 @@ def _ip(text: str, start: int, end: int, floor: int) -> Span | None:
     return Span("ip" if valid else None, first, rest.end())
 
 
+def _is_card(value: str) -> bool:
+    digits = _digits_of(value)
+    luhn_sum = sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return 14 <= len(digits) <= 19 and luhn_sum % 10 == 0
+
+
 def _card(text: str, start: int, end: int, floor: int) -> Span:
     number = _DIGIT_GROUPS.match(text, start)
-    digits = _digits_of(number[0])
-    luhn_sum = sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return Span("card" if 14 <= len(digits) <= 19 and luhn_sum % 10 == 0 else None, start, number.end())
+    return Span("card" if _is_card(number[0]) else None, *number.span())
+
+
+def _run_on_card(text: str, start: int, end: int, floor: int) -> Span | None:
+    number = _CARD_LAYOUT.match(text, start)
+    runs_on = number and (_NEXT_GROUP.match(text, max(start - 2, 0)) or _NEXT_GROUP.match(text, number.end() - 1))
+    return Span("run_on_card", *number.span()) if runs_on and _is_card(number[0]) else None
 
 
 def _phone(text: str, start: int, end: int, floor: int) -> Span:
@@ -206,6 +231,11 @@ def _phone(text: str, start: int, end: int, floor: int) -> Span:
     return Span("phone" if 10 <= 1 + len(_digits_of(rest)) <= 15 else None, start, end + len(rest))
 
 
+def _run_on_phone(text: str, start: int, end: int, floor: int) -> Span | None:
+    number = len(_digits_of(_DIALLED.match(text, end)[0])) > 15 and _PHONE_LAYOUT.match(text, end)
+    return Span("run_on_phone", start, number.end()) if number else None
+
+
 def _contact_link(text: str, start: int, end: int, floor: int) -> Span | None:
     handle = _opens_word(text, start) and _HANDLE.match(text, end)
     return Span("contact_link", start, handle.end()) if handle and len(handle[0]) >= 6 else None
