@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from tests.helpers import byte_level_ids, tuples
+from tests.helpers import byte_level_ids, in_order, tuples
 from tests.llm.corpora import documents, prose, with_clashes
 from tokenloom.scratch import stage
 from tokenloom.sources.tables import literal_table
@@ -18,7 +18,7 @@ COPIES = {300: CLEAN[1], 301: f"{CLEAN[100]} more", 401: None}
 LEAKED = {302: f"{prose(302, 80)} {ITEM}"}
 PERSONAL = {303: "Write to jo@example.org soon"}
 ROWS = [*(CLEAN | TOXIC | COPIES | LEAKED | PERSONAL | {400: ""}).items(), (2, CLEAN[2]), (None, "no id")]
-SURVIVORS = CLEAN | {303: "Write to <EMAIL> soon", 400: ""}
+SURVIVORS = CLEAN | {303: "Write to <EMAIL> soon", 400: "", None: "no id"}
 
 
 @pytest.fixture(scope="module")
@@ -42,13 +42,13 @@ def test_each_stage_takes_its_own_cases_and_keeps_the_columns(spark, data_dir):
         assert kept.dtypes == docs.dtypes
         taken.append({row.doc_id for row in docs.select("doc_id").exceptAll(kept.select("doc_id")).collect()})
         docs = kept
-    assert taken == [TOXIC.keys(), {*COPIES, 2, None}, LEAKED.keys(), set()]
-    assert tuples(docs.select("doc_id", "text")) == sorted(SURVIVORS.items())
+    assert taken == [TOXIC.keys(), {*COPIES, 2}, LEAKED.keys(), set()]
+    assert tuples(docs.select("doc_id", "text")) == in_order(SURVIVORS.items())
 
 
 def test_the_run_packs_what_survives(spark, data_dir):
     packed = corpus_pipeline.run(spark, data_dir).groupBy("doc_id").sum("n_tokens")
-    assert tuples(packed) == [(doc_id, len(byte_level_ids(text)) + 1) for doc_id, text in sorted(SURVIVORS.items())]
+    assert tuples(packed) == in_order((doc_id, len(byte_level_ids(text)) + 1) for doc_id, text in SURVIVORS.items())
 
 
 @pytest.mark.parametrize("apply", dict(corpus_pipeline.STAGES).values())

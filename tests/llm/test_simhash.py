@@ -82,7 +82,7 @@ def test_one_row_of_each_group_stays(spark):
     frame = with_clashes(documents(spark, ODD_ROWS), "component_id")
     kept = drop_near_duplicates(frame)
     assert kept.columns == frame.columns
-    assert [row[0] for row in tuples(kept)] == [1, 4, 7, 8, 9, 10, 11, 12]
+    assert [row[0] for row in tuples(kept)] == [None, 1, 4, 7, 8, 9, 10, 11, 12]
 
 
 def test_no_documents(spark):

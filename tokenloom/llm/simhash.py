@@ -67,16 +67,16 @@ def simhash_groups(documents: DataFrame, settings: SimHashSettings = SimHashSett
     Words are the runs between ASCII white space, with A to Z in lower case. A bit is set if it is set in the
     XXH64 of more than half of the whole text's shingles, repeats included. A text with fewer words than a
     shingle is one shingle. Null, empty and blank texts have the fingerprint 0, which links like any other.
-    Repeated rows give repeated results, and rows with one id are one document, with the links of all its
-    texts. A row with a null id links nothing and has a null component. Other columns are ignored.
+    Repeated rows give repeated results; an id that is the smallest of two fingerprints joins their components.
+    A row with a null id links nothing and has a null component. Other columns are ignored.
     """
-    return _with_components(_fingerprinted(documents, settings), settings).select("doc_id", "fingerprint", "component_id")
+    return _with_components(_fingerprinted(documents, settings), settings).drop("text_id")
 
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Keep one row, with all its columns, of each component of ``simhash_groups``: that with the smallest id.
 
-    Of several rows with that id, one with the smallest hash of its text stays. Rows with a null id go.
+    Of several rows with that id, one with the smallest hash of its text stays. Rows with a null id all stay.
     """
     rows = _with_components(_fingerprinted(documents, settings), settings)
     firsts = rows.where("doc_id = component_id").groupBy("doc_id").agg(F.min("text_id").alias("text_id"), row_count())
@@ -86,7 +86,8 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHa
         same = (as_long("doc_id") == F.col(name).doc_id) & (F.xxhash64("text") == F.col(name).text_id)
         return documents.join(chosen.select(F.struct("*").alias(name)).hint("shuffle_hash"), same, "left_semi")
 
-    kept, repeated = rows_of(firsts.where("n_rows = 1")), firsts.where("n_rows > 1")
+    kept = rows_of(firsts.where("n_rows = 1")).union(documents.where(F.isnull("doc_id")))
+    repeated = firsts.where("n_rows > 1")
     return kept if repeated.isEmpty() else kept.union(rows_of(repeated).dropDuplicates(["doc_id"]))
 
 
