@@ -24,7 +24,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group, once. Texts without words are one group; null ids go."""
+    """Keep the first document of each SimHash group, once. Texts without words are one group; null ids stay."""
     return drop_near_duplicates(docs)
 
 
@@ -34,7 +34,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every row stays, and null texts stay null."""
+    """Replace personal data by placeholders, and correct ``n_chars``. Every row stays, and null texts stay null."""
     return redact_personal_data(docs)
 
 
