@@ -16,7 +16,8 @@ CLASHING_NAMES = ("start", "end", "text_id", "n_rows", "fields", "repeats", "fir
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
-    return literal_table(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows], "doc_id bigint, text string")
+    named = [{"doc_id": doc_id, "text": text} for doc_id, text in rows]
+    return literal_table(spark, named, "doc_id bigint, text string")
 
 
 def with_clashes(frame: DataFrame, *names: str) -> DataFrame:

@@ -18,7 +18,8 @@ INSULTS = ("snorgle", "blathwick", "grümpus")
 
 
 def labels_table(spark, pairs):
-    return literal_table(spark, [{"doc_id": doc_id, "toxic": toxic} for doc_id, toxic in pairs], "doc_id bigint, toxic int")
+    rows = [{"doc_id": doc_id, "toxic": toxic} for doc_id, toxic in pairs]
+    return literal_table(spark, rows, "doc_id bigint, toxic int")
 
 
 def story(seed, insult=""):

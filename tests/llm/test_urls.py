@@ -68,7 +68,9 @@ def test_an_unknown_verdict_is_refused(spark):
 def test_query_judges_every_page(spark, data_root):
     urls = {row["page_id"]: urlsplit(row["url"]) for row in read_rows(data_root / "sf0.1", "pages")}
     rows = queries.url_verdicts(spark, str(data_root / "sf0.1")).collect()
-    assert {row.page_id: (row.host, row.path) for row in rows} == {n: (u.netloc.lower(), u.path) for n, u in urls.items()}
+    assert sorted(row.page_id for row in rows) == sorted(urls)
     for row in rows:
-        fitting = [r for r in queries.SITE_RULES if f".{row.host}".endswith(f".{r.host}") and row.path.startswith(r.path)]
+        assert (row.host, row.path) == (urls[row.page_id].netloc.lower(), urls[row.page_id].path)
+        of_host = (rule for rule in queries.SITE_RULES if f".{row.host}".endswith(f".{rule.host}"))
+        fitting = (rule for rule in of_host if row.path.startswith(rule.path))
         assert row.rule == max((rule.host + rule.path for rule in fitting), key=len, default=None)

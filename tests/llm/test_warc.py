@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import hashlib
 
-import duckdb
 import pyarrow as pa
 import pytest
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.helpers import in_order, tuples
+from tests.helpers import assert_matches_sql, in_order, tuples
 from tests.llm.corpora import prose, with_clashes
 from tokenloom.llm import queries, warc
 from tokenloom.llm.seekable import SeekableReader, SeekableWriter
@@ -71,7 +70,8 @@ def test_records_are_fetched_by_id(spark, archive):
 def test_bundles_are_plain_zstandard_with_several_records_in_a_frame(archive):
     folder, index = archive
     places = index.collect()
-    assert len({place.bundle for place in places}) < len({(place.bundle, place.frame) for place in places}) < len(places)
+    frames = {(place.bundle, place.frame) for place in places}
+    assert len(dict(frames)) < len(frames) < len(places)
     for path in folder.glob("bundles/*"):
         content = zstandard.ZstdDecompressor().stream_reader(path.read_bytes(), read_across_frames=True).read()
         assert content.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") and content.endswith(b"\r\n\r\n")
@@ -110,7 +110,5 @@ def test_no_pages(spark, tmp_path):
 
 
 def test_query_matches_its_sql(spark, data_root):
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW pages AS FROM '{data_root}/sf0.01/pages.parquet'")
-        expected = database.sql(queries.WARC_ROUND_TRIP_SQL).to_arrow_table()
-    assert tuples(queries.warc_round_trip(spark, str(data_root / "sf0.01"))) == tuples(expected)
+    data_dir = str(data_root / "sf0.01")
+    assert_matches_sql(queries.warc_round_trip(spark, data_dir), queries.WARC_ROUND_TRIP_SQL, data_dir)

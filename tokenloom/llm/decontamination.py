@@ -30,6 +30,8 @@ from tokenloom.scratch import stage
 from tokenloom.settings import require_positive
 
 _LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
+_FIGURES = dict.fromkeys(["score", "question_overlap", "answer_overlap"], pa.float64())
+_LEAK_LISTS = pa.list_(pa.struct({"item_id": pa.int64(), **_FIGURES}))
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,8 @@ class Benchmark:
         words = Words(questions, letters_and_digits)
         self._question_words = words.counts
         if "answer" in items.column_names:
-            words = Words(pc.binary_join_element_wise(questions, items["answer"].combine_chunks(), " "), letters_and_digits)
+            answered = pc.binary_join_element_wise(questions, items["answer"].combine_chunks(), " ")
+            words = Words(answered, letters_and_digits)
         else:
             self._question_words -= (words.counts * settings.answer_share).astype(np.int64)
         self._first, self._hashes = words.first, RunHashes(words.hashes(ignore_case=True))
@@ -108,8 +111,8 @@ class Benchmark:
         words = Words(texts, letters_and_digits)
         hashes, leaks = RunHashes(words.hashes(ignore_case=True)), [{} for _ in range(len(texts))]
         for text, start, item, score in self._retrieve(words, hashes):
-            reach = self._first[item + 1] - self._first[item]
-            around = np.clip([start - reach, start + 2 * self._settings.piece_words + reach], *words.first[text : text + 2])
+            end, reach = start + 2 * self._settings.piece_words, self._first[item + 1] - self._first[item]
+            around = np.clip([start - reach, end + reach], *words.first[text : text + 2])
             overlaps = self._overlaps(item, hashes, *around)
             if min(overlaps) >= self._settings.min_overlap:
                 leaks[text][item] = max((score, *overlaps), leaks[text].get(item, ()))
@@ -133,8 +136,8 @@ class Benchmark:
         """The shares of an item's question and answer that the words from ``start`` to ``end`` repeat."""
         first, n_words = self._first[item], self._first[item + 1] - self._first[item]
         run = min(self._settings.run_words, n_words)
-        own, theirs = np.arange(n_words - run + 1), np.arange(start, end - run + 1)
-        shared = own[np.isin(self._hashes.between(first + own, first + own + run), hashes.between(theirs, theirs + run))]
+        own, theirs = first + np.arange(n_words - run + 1), np.arange(start, end - run + 1)
+        shared = np.flatnonzero(np.isin(self._hashes.between(own, own + run), hashes.between(theirs, theirs + run)))
         question, answer = np.split(covered(shared, shared + run, n_words), [self._question_words[item]])
         if 0 < len(answer) < run:
             # An answer this short forms no run of its own, and need not follow its question directly.
@@ -143,11 +146,6 @@ class Benchmark:
         return tuple(float(part.mean()) if len(part) else 1.0 for part in (question, answer))
 
 
-_LEAK_LISTS = pa.list_(
-    pa.struct({"item_id": pa.int64(), "score": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()})
-)
-
-
 def _with_leaks(documents: DataFrame, items: DataFrame, settings: LeakSettings, name: str) -> DataFrame:
     parts = _parts(items, settings.index_bytes)
     if len(parts) == 1:
@@ -164,7 +162,8 @@ def _with_leaks(documents: DataFrame, items: DataFrame, settings: LeakSettings,
 def _parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
     """The distinct items, in parts that pass ``max_bytes`` by at most one item."""
     separate = {"question", "answer"} <= set(items.columns)
-    texts = {"question": readable("question"), "answer": readable("answer")} if separate else {"question": readable("text")}
+    sources = {"question": "question", "answer": "answer"} if separate else {"question": "text"}
+    texts = {name: readable(source) for name, source in sources.items()}
     items = items.withColumns({"item_id": as_long("item_id"), **texts}).select("item_id", *texts).distinct()
     n_bytes = sum(map(F.octet_length, texts), F.lit(8))
     if items.agg(F.zeroifnull(F.sum(n_bytes))).first()[0] <= max_bytes:

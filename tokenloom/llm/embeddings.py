@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -104,7 +104,8 @@ def embedding_groups(embeddings: DataFrame, settings: CollisionSettings = Collis
     found = stage(_search_tiles(_tiles(_cells(distinct, settings), settings), settings))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     neighbours = found.groupBy("node").agg(F.sum("n_neighbours").alias("n_neighbours"))
-    classes = distinct.drop("label", "embedding").join(neighbours.join(components, "node").hint("merge"), "node", "left")
+    connected = neighbours.join(components.hint("merge"), "node")
+    classes = distinct.drop("label", "embedding").join(connected.hint("merge"), "node", "left")
     linked = join_groups(linkable.select("vec_id", "copy_key"), stage(classes), ["copy_key"], ["vec_id"]).selectExpr(
         "vec_id", "n_rows - 1 + zeroifnull(n_neighbours) AS n_links", "coalesce(component, node) AS component_id"
     )
@@ -164,9 +165,9 @@ def _tiles(placed: DataFrame, settings: CollisionSettings) -> DataFrame:
 
 
 def _search_tiles(tiles: DataFrame, settings: CollisionSettings) -> DataFrame:
-    keys, search = ["space", "split", "cell", "tile"], partial(_search_tile, settings=settings)
+    keys, returns = ["space", "split", "cell", "tile"], "node bigint, root bigint, n_neighbours bigint"
     dealt = tiles.repartition(parallelism(tiles.sparkSession), *keys)
-    return dealt.groupBy(*keys).applyInArrow(lambda tile: search(tile), "node bigint, root bigint, n_neighbours bigint")
+    return dealt.groupBy(*keys).applyInArrow(lambda tile: _search_tile(tile, settings), returns)
 
 
 def _search_tile(tile: pa.Table, settings: CollisionSettings) -> pa.Table:
@@ -175,7 +176,8 @@ def _search_tile(tile: pa.Table, settings: CollisionSettings) -> pa.Table:
     norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
     projected = vectors @ _lines(settings.seed, vectors.shape[1], settings.n_lines) / norms[:, None]
     queries, points = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    a, b = np.nonzero(collision_counts(projected[queries], projected[points], settings.window) >= settings.min_collisions)
+    counts = collision_counts(projected[queries], projected[points], settings.window)
+    a, b = np.nonzero(counts >= settings.min_collisions)
     pairs = np.stack([queries[a], points[b]])[:, (a < b) | side.any()]
 
     earlier = pc.list_flatten(tile["earlier_cells"]).to_numpy().reshape(len(tile), -1)

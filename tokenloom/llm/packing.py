@@ -129,8 +129,8 @@ def collate_batches(plan: DataFrame, documents: DataFrame, tokenizer: Tokenizer,
         .groupBy("batch_id", "bucket", "padded_length")
         .agg(F.array_sort(F.collect_list(F.struct("slot", "doc_id", "n_tokens", ids))).alias("slots"))
     )
-    slots = F.col("slots")
-    return batches.withColumns({"doc_ids": slots.doc_id, "lengths": slots.n_tokens, "input_ids": slots.ids}).drop("slots")
+    stacked = {"doc_ids": F.col("slots.doc_id"), "lengths": F.col("slots.n_tokens"), "input_ids": F.col("slots.ids")}
+    return batches.withColumns(stacked).drop("slots")
 
 
 def _texts(documents: DataFrame) -> DataFrame:

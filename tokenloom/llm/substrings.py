@@ -97,7 +97,7 @@ def _repeated_intervals(texts: DataFrame, settings: SubstringSettings) -> DataFr
         join_groups(copies, matched, ["anchor", "digest"], ["doc_id", "start"])
         .withColumn("match", F.explode("matches"))
         .where(F.col("match.in_first") == (F.col("doc_id") == F.col("first_doc")))
-        .select("doc_id", "text_id", *((F.col("start") + F.col("match")[edge]).alias(edge) for edge in ("start", "end")))
+        .selectExpr("doc_id", "text_id", "start + match.start AS start", "start + match.end AS end")
     )
 
 

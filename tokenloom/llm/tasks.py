@@ -102,4 +102,5 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace columns of the same names."""
     name = spare_name(frame, "fields")
     extended = frame.withColumn(name, struct)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = {field: F.col(name)[field] for field in extended.schema[name].dataType.names}
+    return extended.withColumns(fields).drop(name)

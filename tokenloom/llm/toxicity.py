@@ -199,7 +199,7 @@ def _sample(documents: DataFrame, labels: DataFrame, settings: TrainingSettings)
     doc_id, draw = as_long("doc_id").alias("doc_id"), F.xxhash64("doc_id")
     known = labels.select(doc_id, as_long("toxic").alias("toxic")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    clean, toxic = (known.where(F.col("toxic") == label).orderBy(draw).limit(settings.max_documents) for label in (0, 1))
+    clean, toxic = (known.where(f"toxic = {label}").orderBy(draw).limit(settings.max_documents) for label in (0, 1))
     drawn = documents.select(doc_id, readable("text").alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
     distinct = drawn.groupBy("toxic", "text").agg(F.min(draw).alias("draw"))
     earlier = Window.partitionBy("toxic").orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, -1)

@@ -36,10 +36,8 @@ SOFT_TERMS = {
 }
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_TERMS = pa.list_(pa.string())
-_JUDGEMENT = pa.struct(
-    {"rule": pa.string(), "verdict": pa.string(), "strict_hits": _TERMS, "soft_hits": _TERMS, "soft_weight": pa.float64()}
-)
+_HITS = dict.fromkeys(["strict_hits", "soft_hits"], pa.list_(pa.string()))
+_JUDGEMENT = pa.struct({"rule": pa.string(), "verdict": pa.string(), **_HITS, "soft_weight": pa.float64()})
 
 
 class UrlRule(NamedTuple):
