@@ -85,7 +85,7 @@ def embedding_groups(embeddings: DataFrame, settings: CollisionSettings = Collis
     the threshold. Equal vectors are searched once and always link; a repeated row is such a copy, under the
     same id. Vectors of different lengths do not link. A row links with nothing if its id, label or vector is
     null, or its vector is empty, zero or has a null or non-finite component; with a null id, ``component_id``
-    is null and ``kept`` false. Other columns are ignored.
+    is null and ``kept`` false. An empty table gives no rows, and other columns are ignored.
     """
     vector = F.col("embedding")
     usable = (
@@ -126,13 +126,14 @@ def collision_counts(queries: np.ndarray, points: np.ndarray, window: float) ->
 
 
 def _cells(distinct: DataFrame, settings: CollisionSettings) -> DataFrame:
-    """Every vector with the ``space`` of its label and length, and its ``cells`` in each split of that."""
+    """Every vector that shares the ``space`` of its label and length, with its ``cells`` in each split of that."""
     ship_package(distinct.sparkSession)
     sized = distinct.withColumn("length", F.array_size("embedding"))
     n_signs = F.greatest(F.ceil(F.log2(F.count("*") / settings.cell_vectors)), F.lit(0))
     same_cell = F.pow(1 - math.acos(settings.min_cosine) / math.pi, n_signs)
     n_splits = F.when(n_signs > 0, F.ceil(math.log(settings.allowed_miss) / F.log1p(-same_cell))).otherwise(1)
-    spaces = sized.groupBy("label", "length").agg(n_signs.alias("n_signs"), n_splits.alias("n_splits"))
+    spaces = sized.groupBy("label", "length").agg(n_signs.alias("n_signs"), n_splits.alias("n_splits"), row_count())
+    spaces = spaces.where("n_rows > 1").drop("n_rows")
 
     @F.arrow_udf("array<bigint>")
     def cells(vectors: pa.Array, n_signs: pa.Array, n_splits: pa.Array) -> pa.Array:

@@ -95,7 +95,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     Positions count code points, and the end is exclusive. Spans are ordered by start, then as in ``KINDS``;
     those of different kinds may overlap. Every row is judged alone, so repeated rows and null ids are like any
-    other. Null and empty texts have no spans. A column named ``spans`` is replaced, and others are kept.
+    other, and an empty table gives no rows. Null and empty texts have no spans. A column named ``spans`` is
+    replaced, and others are kept.
     """
 
     def find(texts: pa.Array) -> pa.Array:

@@ -29,6 +29,7 @@ from tokenloom.llm.tasks import Columns, apply_to_texts, map_shards, spare_name
 from tokenloom.llm.words import Words, bytes_of, enumerate_runs
 from tokenloom.operators.joins import join_groups, row_count
 from tokenloom.scratch import stage
+from tokenloom.session import ship_package
 from tokenloom.settings import require_positive
 
 HASH_SEED = 42
@@ -65,8 +66,10 @@ def simhash_groups(documents: DataFrame, settings: SimHashSettings = SimHashSett
     """Per row its ``doc_id``, 64-bit ``fingerprint``, and ``component_id``, the smallest id that links reach.
 
     Words are the runs between ASCII white space, with A to Z in lower case. A bit is set if it is set in the
-    XXH64 of more than half of the whole text's shingles, repeats included. A text with fewer words than a
-    shingle is one shingle. Null, empty and blank texts have the fingerprint 0, which links like any other.
+    XXH64 of more than half of the whole text's shingles, repeats included, so a tie gives 0. A text with fewer
+    words than a shingle is one shingle.
+
+    Null, empty and blank texts have the fingerprint 0, which links like any other. An empty table gives no rows.
     Repeated rows give repeated results; an id that is the smallest of two fingerprints joins their components.
     A row with a null id links nothing and has a null component. Other columns are ignored.
     """
@@ -96,6 +99,7 @@ def link_fingerprints(fingerprints: DataFrame, settings: SimHashSettings = SimHa
 
     Each fingerprint comes with the ``node`` that stands for it.
     """
+    ship_package(fingerprints.sparkSession)
     both_decoded = settings.max_distance > 2
 
     @F.arrow_udf("array<bigint>")

@@ -7,7 +7,7 @@ that can hold a match. There the passages are indexed, and streamed through the
 statistics; the matches of at least a window's length are the intervals to remove.
 
 Three things keep shards small. A passage whose anchor no other document has is never sent. Of the copies
-of a passage, known by 128 bits of hash, the first and the last are sent, and those between fare as the
+of a passage, known by their hashes, the first and the last are sent, and those between fare as the
 last. And the passages of a crowded anchor are cut again into single windows, each its own anchor.
 """
 
@@ -61,16 +61,16 @@ def remove_repeats(documents: DataFrame, settings: SubstringSettings = Substring
     ``n_removed``, and ``removed``, the word intervals with exclusive ends; these replace columns of the same
     names, and other columns are kept.
 
-    Every row gives one row. Null and empty texts have no words and stay as they are; long ones are taken
-    whole. Repeats inside a document stay. Rows with equal ids are not earlier than each other, and a row
-    with a null id is neither earlier nor later than any.
+    Every row gives one row, and an empty table none. Null and empty texts have no words and stay as they are;
+    long ones are taken whole. Repeats inside a document stay. Rows with equal ids, such as repeated rows, are
+    not earlier than each other, and a row with a null id is neither earlier nor later than any.
     """
     doc_id, text_id = as_long("doc_id"), F.xxhash64("text")
     texts = documents.select(doc_id.alias("doc_id"), text_id.alias("text_id"), "text").where("doc_id IS NOT NULL")
     intervals = _repeated_intervals(texts, replace(settings, anchor_words=min(settings.anchor_words, settings.window)))
 
     name = spare_name(documents, "repeats")
-    per_text = intervals.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("start", "end")).alias("intervals"))
+    per_text = intervals.groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("start", "end")).alias("intervals"))
     found = stage(per_text).select(F.struct("*").alias(name)).hint("shuffle_hash")
     joined = documents.join(found, (doc_id == F.col(name).doc_id) & (text_id == F.col(name).text_id), "left")
     returns = f"struct<text: string, n_words: bigint, n_removed: bigint, removed: {_INTERVALS}>"

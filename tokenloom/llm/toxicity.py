@@ -92,7 +92,8 @@ def train_toxicity(
     """Fit a model to the ``text`` of a bounded sample of the documents whose ``toxic`` label is 0 or 1.
 
     Labels with a null id or value are ignored, and of conflicting ones 1 wins. Equal texts of a class count
-    once, and a null text is an empty one. Without toxic examples the model finds nothing toxic.
+    once, and a null text is an empty one. Without toxic examples the model finds nothing toxic. Where the bounds
+    bind, the scores are calibrated to the sample's share of toxic documents, not to that of the corpus.
     """
     sample = _sample(documents, labels, settings)
     texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool)
@@ -114,7 +115,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     These are the sentences of a predicted document that reach 0.5 themselves, or else its worst, each with
     ``start`` and exclusive ``end`` in code points and its own ``score``. Only the whole ``text`` is read, so
     repeated rows and null ids are like any other. A null or empty text scores the model's leak, which is below
-    0.5. The added columns replace any of the same names, and others are kept.
+    0.5. An empty table gives no rows. The added columns replace any of the same names, and others are kept.
     """
     return with_fields(documents, _judgement(documents, model))
 

@@ -69,8 +69,9 @@ def judge_urls(
     lower case. A term counts if no letter touches it, or if only other terms do, as in ``freecasino``.
     ``strict_hits`` and ``soft_hits`` list the distinct terms, and ``soft_weight`` sums the latter's weights.
 
-    Every row is judged alone, at any length. A null URL, or one without ``://``, has an empty host and path;
-    a null or empty one is allowed. The added columns replace any of the same names, and others are kept.
+    Every row, repeated or not, is judged alone and at any length, and an empty table gives no rows. A null URL,
+    or one without ``://``, has an empty host and path; a null or empty one is allowed. The added columns replace
+    any of the same names, and others are kept.
     """
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {sorted(unknown)}")
