@@ -210,7 +210,7 @@ def test_a_raised_budget_gives_the_files_of_one_preparation_with_it(spark, tmp_p
 @pytest.mark.parametrize("assumed_tokens", [0.01, 1, 1_024])
 def test_only_null_texts_before_the_cut_are_counted_whatever_the_waves(spark, tmp_path, monkeypatch, assumed_tokens):
     monkeypatch.setattr("tokenloom.operators.budget.ASSUMED_DOCUMENT_TOKENS", assumed_tokens)
-    corpus = number_corpus(spark, [None, [7] * 9] * 100)
+    corpus = number_corpus(spark, [None, [7] * 9] * 100).select("doc_id", "text")
     assert open_folder(spark, tmp_path, replace(EIGHT, budget=16)).prepare(corpus).null_texts_skipped == 2
 
 

@@ -85,7 +85,7 @@ class ShardFolder:
     a leftover file for the next instalment. Last come the journal and the manifest. A job that stops
     anywhere is continued from the folder alone; only the documents of missing shards are tokenized again.
 
-    One job at a time may write to a folder. Documents are rows of ``doc_id``, ``text`` and ``delivery_no``.
+    One job at a time may write to a folder. Documents have ``doc_id``, ``text`` and, optionally, ``delivery_no``.
 
     Args:
         source: names the corpus in the manifest.
@@ -285,8 +285,9 @@ class ShardFolder:
 
     def _new_rows(self, documents: DataFrame) -> DataFrame:
         """The documents to add. ``delivered_in`` is their own delivery, and ``delivery_no`` the one they sort by."""
+        delivery = "ifnull(delivery_no, 0)" if "delivery_no" in documents.columns else "0"
         # The folder has one stream, whichever subsets the documents come from.
-        rows = documents.selectExpr("doc_id", "'all' AS subset", "ifnull(delivery_no, 0) AS delivered_in", "text")
+        rows = documents.selectExpr("doc_id", "'all' AS subset", f"{delivery} AS delivered_in", "text")
         if self.settings.document_batch:
             rows = keep_full_doc_batches(rows, self.settings.document_batch)
         sorted_by = F.col("delivered_in")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterator, Mapping
@@ -28,6 +29,8 @@ RECOMMENDED_CONF = {
 }
 
 _shipped: WeakSet[SparkContext] = WeakSet()
+_overridden: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overriding = threading.Lock()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -38,18 +41,23 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 @contextmanager
 def overridden(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of a session for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in conf}
-    for name, value in conf.items():
-        spark.conf.set(name, value)
+    """Change settings of a session for the length of a block. Of blocks that overlap, the last restores them."""
+    with _overriding:
+        for name, value in conf.items():
+            originals = _overridden.setdefault((spark, name), [])
+            originals.append(originals[0] if originals else spark.conf.get(name, None))
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overriding:
+            for name in conf:
+                original = _overridden[spark, name].pop()
+                if not _overridden[spark, name]:
+                    del _overridden[spark, name]
+                    spark.conf.unset(name)
+                    if original is not None:
+                        spark.conf.set(name, original)
 
 
 def is_single_machine(spark: SparkSession) -> bool:
