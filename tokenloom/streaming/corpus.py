@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tokenloom.functions.arithmetic import as_long
 from tokenloom.operators.corpus import distinct_documents, project_text
 from tokenloom.operators.spans import cut_spans
 from tokenloom.plans.preparation import ShardFolder
-from tokenloom.scratch import checkpoint, stage
+from tokenloom.scratch import stage
 from tokenloom.settings import ShardSettings
 from tokenloom.sources.keyed_table import KeyedTable
-from tokenloom.streaming.runtime import StreamingJob
+from tokenloom.streaming.runtime import StreamingJob, add_once
 from tokenloom.tokenizing.base import Tokenizer
 
 
@@ -78,19 +77,14 @@ class ShardStream(StreamingJob):
 
 
 class TokenSupplyStream(StreamingJob):
-    """Keeps the documents and tokens per subset and crawl day current in ``<output>/totals``.
+    """Keeps the documents and tokens per subset and crawl day current in ``<output>/totals``."""
 
-    Each micro-batch adds its new documents to the totals. A total notes the last batch in it, so a replayed
-    batch is not added again.
-    """
-
-    KEY = ["subset", "crawl_date"]
     SCHEMA = "subset string, crawl_date date, n_docs bigint, n_tokens bigint, last_delivery int, last_batch bigint"
 
     def __init__(self, spark: SparkSession, output: str, tokenizer: Tokenizer):
         super().__init__(spark, output)
         self.tokenizer = tokenizer
-        self.totals = KeyedTable(spark, f"{output}/totals", self.SCHEMA, self.KEY)
+        self.totals = KeyedTable(spark, f"{output}/totals", self.SCHEMA, ["subset", "crawl_date"])
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         documents = project_text(rows, "subset", "crawled_at", "delivery_no")
@@ -103,21 +97,7 @@ class TokenSupplyStream(StreamingJob):
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         counted = batch if self.tokenizer.works_on_streams else self.tokenizer.count_tokens(stage(batch))
-        as_totals = {
-            "crawl_date": F.col("crawled_at").cast("date"),
-            "n_docs": F.lit(1),
-            "last_delivery": F.col("delivery_no"),
-            "last_batch": as_long(batch_id),
-        }
-        self.totals.merge(checkpoint(self._sum(counted.withColumns(as_totals))), self._sum_once)
-
-    def _sum_once(self, rows: DataFrame) -> DataFrame:
-        """A stored total with the batch's own number holds that batch already, and so is the greater."""
-        greatest = (F.max(name).alias(name) for name in ("n_docs", "n_tokens", "last_delivery"))
-        return self._sum(rows.groupBy(*self.KEY, "last_batch").agg(*greatest))
-
-    def _sum(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.KEY).agg(
-            *(F.sum(name).alias(name) for name in ("n_docs", "n_tokens")),
-            *(F.max(name).alias(name) for name in ("last_delivery", "last_batch")),
+        rows = counted.selectExpr(
+            "subset", "date(crawled_at) AS crawl_date", "1 AS n_docs", "n_tokens", "delivery_no AS last_delivery"
         )
+        add_once(self.totals, rows, batch_id, sums=["n_docs", "n_tokens"], maxima=["last_delivery"])

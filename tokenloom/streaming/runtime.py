@@ -1,8 +1,9 @@
-"""What the streaming jobs share: starting from a checkpoint, and backfilling from a stored table."""
+"""What the streaming jobs share: starting from a checkpoint, keeping totals, and backfilling from a table."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tokenloom.scratch import checkpoint
 from tokenloom.session import PARTITIONS_SETTING, overridden, parallelism, ship_package
+from tokenloom.sources.keyed_table import KeyedTable
 
 REPLAY_LOADS = 3
 
@@ -78,6 +81,21 @@ def read_arrivals(
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, **bound).parquet(landing)
 
 
+def add_once(
+    totals: KeyedTable, rows: DataFrame, batch_id: int, sums: Sequence[str], maxima: Sequence[str] = ()
+) -> None:
+    """Add a micro-batch's rows to stored totals. A total notes its ``last_batch``, so a replay adds nothing."""
+    greatest = [F.max(name).alias(name) for name in maxima]
+    gains = checkpoint(rows.groupBy(*totals.keys).agg(*(F.sum(name).alias(name) for name in sums), *greatest))
+
+    def combine(both: DataFrame) -> DataFrame:
+        replayed = F.max("last_batch") == batch_id
+        added = (F.when(replayed, F.max_by(name, "last_batch")).otherwise(F.sum(name)).alias(name) for name in sums)
+        return both.groupBy(*totals.keys).agg(*added, *greatest, F.lit(batch_id).alias("last_batch"))
+
+    totals.merge(gains.withColumn("last_batch", F.lit(None)), combine)
+
+
 def split_into_loads(table: DataFrame, arrival: Column, n_loads: int = REPLAY_LOADS) -> list[DataFrame]:
     """Up to ``n_loads`` parts of about equal size in ascending ``arrival``, a non-null number.
 

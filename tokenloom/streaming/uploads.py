@@ -2,69 +2,82 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tokenloom.functions.arithmetic import div
 from tokenloom.functions.paths import shard_number
-from tokenloom.operators.blocks import SHARD_KEY
-from tokenloom.operators.joins import lookup_join
 from tokenloom.plans.transfer import misnamed
+from tokenloom.scratch import stage
+from tokenloom.sources.file_tasks import extended_schema
 from tokenloom.sources.keyed_table import KeyedTable
 from tokenloom.sources.shard_reader import decode_contents
 from tokenloom.sources.tables import SCHEMAS
-from tokenloom.streaming.runtime import StreamingJob
+from tokenloom.streaming.runtime import StreamingJob, add_once
+
+_SUMS = ["n_uploads", "n_invalid", "n_shards", "n_tokens"]
+_NEWEST = "upload_time string, upload_id bigint, file_tokens bigint"
 
 
 class ShardArrivalStream(StreamingJob):
     """Keeps the usable tokens and samples per dataset current while shard files arrive in any order.
 
-    ``<output>/uploads`` records the verdict on every file, and the bytes of those that are quarantined. A
-    newer file can lower a total, so each batch recomputes ``<output>/totals`` for its datasets from the
-    verdicts. Both writes are upserts, which makes a replayed batch harmless.
+    The stream's state knows the newest valid file of every shard. So each arrival tells by how much it
+    changes its dataset, for better or worse, and only that is added to ``<output>/totals``; no history is read.
+    Invalid files go to ``<output>/quarantine``.
     """
 
-    SCHEMA = "dataset_id bigint, n_uploads bigint, n_invalid bigint, n_shards bigint, n_tokens bigint, n_samples bigint"
-
     def __init__(self, spark: SparkSession, output: str, sequence_length: int):
         super().__init__(spark, output)
         self.sequence_length = sequence_length
-        verdicts = f"{SCHEMAS['shard_uploads']}, status string, shard_no bigint, n_tokens bigint"
-        self.uploads = KeyedTable(spark, f"{output}/uploads", verdicts, ["upload_id"])
-        self.totals = KeyedTable(spark, f"{output}/totals", self.SCHEMA, ["dataset_id"])
+        totals = ", ".join(f"{name} bigint" for name in ("dataset_id", *_SUMS, "last_batch"))
+        refused = f"{SCHEMAS['shard_uploads']}, reason string"
+        self.totals = KeyedTable(spark, f"{output}/totals", totals, ["dataset_id"])
+        self._refused = KeyedTable(spark, f"{output}/quarantine", refused, ["upload_id"])
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(lambda batch, _: self.take_in(batch))
-
-    def take_in(self, batch: DataFrame) -> None:
-        """Check one batch of uploads and update the totals of their datasets."""
-        numbered = batch.withColumn("shard_no", shard_number("file_name"))
-        self.uploads.upsert(decode_contents(numbered, misnamed()).where("block_no = 0"))
-
+        decoded = decode_contents(rows.withColumn("shard_no", shard_number("file_name")), misnamed())
         valid = F.col("status") == "ok"
-        touched = batch.select("dataset_id").distinct()
-        newest = F.max(F.when(valid, F.struct("uploaded_at", "upload_id", "n_tokens")))
-        shards = (
-            lookup_join(self.uploads.read(), touched, ["dataset_id"], salt_by=["upload_id"])
-            .groupBy(*SHARD_KEY)
-            .agg(F.count("*").alias("n_uploads"), F.count_if(~valid).alias("n_invalid"), newest.alias("current"))
-        )
-        n_tokens = F.zeroifnull(F.sum("current.n_tokens"))
-        self.totals.upsert(
-            shards.groupBy("dataset_id").agg(
-                F.sum("n_uploads").alias("n_uploads"),
-                F.sum("n_invalid").alias("n_invalid"),
-                F.count("current").alias("n_shards"),
-                n_tokens.alias("n_tokens"),
-                div(n_tokens, self.sequence_length + 1).alias("n_samples"),
-            )
+        checked = decoded.where("block_no = 0").select(
+            *rows.columns,
+            F.col("status").alias("reason"),
+            valid.alias("valid"),
+            # Invalid files compete for no shard, so each is a group of its own.
+            F.when(valid, F.col("shard_no")).otherwise(F.col("upload_id")).alias("slot"),
+            F.col("uploaded_at").cast("string").alias("upload_time"),  # As text, no time zone can reorder it.
+            F.zeroifnull("n_tokens").alias("file_tokens"),
         )
+        returns = extended_schema(checked, "n_shards bigint, n_tokens bigint")
+        groups = checked.dropDuplicates(["upload_id"]).groupBy("valid", "dataset_id", "slot")
+        changes = groups.applyInPandasWithState(_changes, returns, _NEWEST, "append", GroupStateTimeout.NoTimeout)
+        return changes.writeStream.foreachBatch(self._take_in)
 
     def read(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().drop("last_batch").withColumn("n_samples", div("n_tokens", self.sequence_length + 1))
 
     def quarantine(self) -> DataFrame:
         """The invalid uploads, with their ``reason``."""
-        refused = self.uploads.read().where("status <> 'ok'")
-        return refused.drop("shard_no", "n_tokens").withColumnRenamed("status", "reason")
+        return self._refused.read()
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        changes = stage(batch)
+        self._refused.upsert(changes.where("NOT valid"))
+        add_once(self.totals, changes.selectExpr("*", "1 AS n_uploads", "int(NOT valid) AS n_invalid"), batch_id, _SUMS)
+
+
+def _changes(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass a shard's files on, the first with the ``n_shards`` and ``n_tokens`` that they add to its dataset."""
+    valid, *_ = key
+    for files in arrivals:
+        files = files.assign(n_shards=0, n_tokens=0)
+        newest = tuple(max(files[["upload_time", "upload_id", "file_tokens"]].to_numpy().tolist()))
+        if valid and (not state.exists or newest > state.get):
+            gained = (0, newest[-1] - state.get[-1]) if state.exists else (1, newest[-1])
+            files.loc[files.index[0], ["n_shards", "n_tokens"]] = gained
+            state.update(newest)
+        yield files
