@@ -16,7 +16,7 @@ from tokenloom.queries import corpus, tokens
 from tokenloom.queries.inputs import BYTE_LEVEL_MODEL, SUBWORD_MODEL
 from tokenloom.sources.tables import read_table
 from tokenloom.tokenizing.base import CHUNK_BYTES, ID_LISTS, FunctionTokenizer
-from tokenloom.tokenizing.distinct_words import WordCache, splits_before_spaces
+from tokenloom.tokenizing.distinct_words import WordCache, splits_before_spaces, token_bytes
 from tokenloom.tokenizing.pretrained import PretrainedTokenizer
 from tokenloom.tokenizing.vocabulary import JoinedVocabulary, vocabulary_tokenizer
 
@@ -34,6 +34,7 @@ def test_byte_level_ids_equal_the_library(spark, awkward_dir):
     assert any(inner_eos for *_, inner_eos in expected)
 
 
+TOKEN_BYTES = token_bytes(tokenizers.Tokenizer.from_file(model_path(BYTE_LEVEL_MODEL)))
 WHITE_SPACE = [chr(code) for code in range(0x3001) if chr(code).isspace()]
 FRAGMENTS = [" ", " ", "  ", "\n", "the", "'s", "'", "ll", "12", "...", "कि", "é", "\U0001f600", "<|endoftext|>"]
 fragments = st.sampled_from(FRAGMENTS) | st.sampled_from(WHITE_SPACE) | st.text(max_size=2)
@@ -42,12 +43,20 @@ fragments = st.sampled_from(FRAGMENTS) | st.sampled_from(WHITE_SPACE) | st.text(
 @settings(max_examples=1_500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(fragments).map("".join), min_size=1), st.sampled_from([0, 200, 1 << 20]))
 def test_encoding_each_word_once_changes_no_id(texts, max_bytes):
-    cache = WordCache(lambda words: pa.array(map(byte_level_ids, words.to_pylist()), ID_LISTS), max_bytes)
+    cache = WordCache(lambda words: pa.array(map(byte_level_ids, words.to_pylist()), ID_LISTS), TOKEN_BYTES, max_bytes)
     for batch in (texts[:1], texts, texts[::-1]):
         sliced = pa.array(["left out", *batch])[1:]
         assert cache.encode(sliced).to_pylist() == list(map(byte_level_ids, batch))
 
 
+def test_a_rank_file_gives_the_ids_of_the_same_vocabulary_as_json(spark, awkward_dir):
+    texts = [row["text"] for row in read_rows(awkward_dir, "corpus_docs") if row["text"] is not None]
+    texts += ["".join(FRAGMENTS + WHITE_SPACE), "a" * 1_200_000, " " * 1_200_000 + "x"]
+    documents = table(spark, "corpus_docs", ({"doc_id": n, "text": text} for n, text in enumerate(texts)))
+    tokenized = PretrainedTokenizer(spark, "byte_bpe_50k.tiktoken").tokenize(documents).select("doc_id", "ids")
+    assert tuples(tokenized) == [(n, [*byte_level_ids(text), 50_256]) for n, text in enumerate(texts)]
+
+
 def test_only_plain_byte_level_models_are_encoded_by_word():
     paths = map(model_path, (BYTE_LEVEL_MODEL, "word_bpe_49k.json"))
     assert [splits_before_spaces(tokenizers.Tokenizer.from_file(path)) for path in paths] == [True, False]

@@ -10,11 +10,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tokenloom.tokenizing.base import ID_LISTS
 
 SPACE = ord(" ")
 MAX_CACHE_BYTES = 32 << 20
+WORDS_PER_CALL = 64
 
 
 def splits_before_spaces(model) -> bool:
@@ -30,40 +32,80 @@ def splits_before_spaces(model) -> bool:
     )
 
 
+def token_bytes(model) -> np.ndarray:
+    """How many bytes of text each id of such a tokenizer stands for. Its pieces have a character per byte."""
+    lengths = {token: len(piece) for piece, token in model.get_vocab().items()}
+    lengths |= {token: len(added.content.encode()) for token, added in model.get_added_tokens_decoder().items()}
+    return np.array([lengths.get(token, 0) for token in range(max(lengths) + 1)])
+
+
 class WordCache:
     """Gives what ``encode`` gives for texts, calling it only for words that it has not kept.
 
     It keeps the words it meets until ``max_bytes`` are full, by when it has the frequent ones.
+
+    Args:
+        token_bytes: how many bytes of text each id stands for.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = MAX_CACHE_BYTES):
+    def __init__(
+        self, encode: Callable[[pa.Array], pa.Array], token_bytes: np.ndarray, max_bytes: int = MAX_CACHE_BYTES
+    ):
         self._encode = encode
+        self._token_bytes = token_bytes
         self._max_bytes = max_bytes
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words, first_words = _split(texts)
-        n_kept = len(self._words)
-        distinct = pa.concat_arrays([self._words, words]).dictionary_encode()  # The kept words stay in front.
-        ids = pa.concat_arrays([self._ids, self._encode(distinct.dictionary[n_kept:])])
-        if distinct.dictionary.nbytes + ids.nbytes <= self._max_bytes:
-            self._words, self._ids = distinct.dictionary, ids
-        word_ids = ids.take(distinct.indices[n_kept:])
+        distinct = words.dictionary_encode()
+        # The kept words are looked up among the few of these texts, which spares hashing them into a table.
+        matches = pc.index_in(self._words, distinct.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(distinct.dictionary), -1)
+        slots[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new_words = distinct.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new_words))
+
+        ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+        if self._words.nbytes + new_words.nbytes + ids.nbytes <= self._max_bytes:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+        word_ids = ids.take(slots).take(distinct.indices)
         return pa.ListArray.from_arrays(word_ids.offsets.take(first_words), word_ids.values)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word, so words are encoded in runs, and the ids are cut by their bytes."""
+        data, word_starts = _bytes_of(words)
+        opens_run = ~_breaks(data)[word_starts]
+        opens_run[::WORDS_PER_CALL] = opens_run[-1] = True
+        ids = self._encode(_strings_of(data, word_starts[opens_run])).flatten()
+        token_starts = np.append(0, np.cumsum(self._token_bytes[ids.to_numpy()]))
+        if token_starts[-1] != len(data):  # The vocabulary lacks a byte that these words have.
+            return self._encode(words)
+        return pa.ListArray.from_arrays(np.searchsorted(token_starts, word_starts).astype(np.int32), ids)
+
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words in order, each with the white space before it, and the offsets of each text among them."""
-    texts = pa.concat_arrays([texts.cast(pa.large_string())])  # A copy whose buffers start at the first text.
-    text_starts = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8, text_starts[-1])
-
-    is_start = np.append(data == SPACE, True)
-    is_start[1:] &= _ends_visible_character(data)
+    data, text_starts = _bytes_of(texts)
+    is_start = _breaks(data)
     is_start[text_starts] = True
     word_starts = np.flatnonzero(is_start)
-    words = pa.LargeStringArray.from_buffers(len(word_starts) - 1, pa.py_buffer(word_starts), pa.py_buffer(data))
-    return words, np.searchsorted(word_starts, text_starts)
+    return _strings_of(data, word_starts), np.searchsorted(word_starts, text_starts)
+
+
+def _breaks(data: np.ndarray) -> np.ndarray:
+    """For every offset up to the end, whether it lies between a visible character and a space."""
+    return np.append(data == SPACE, False) & np.append(False, _ends_visible_character(data))
+
+
+def _bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    strings = pa.concat_arrays([strings.cast(pa.large_string())])  # A copy whose buffers start at the first string.
+    starts = np.frombuffer(strings.buffers()[1], np.int64, len(strings) + 1)
+    return np.frombuffer(strings.buffers()[2] or b"", np.uint8, starts[-1]), starts
+
+
+def _strings_of(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
 
 
 def _ends_visible_character(data: np.ndarray) -> np.ndarray:

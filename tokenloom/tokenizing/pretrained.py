@@ -1,17 +1,19 @@
-"""Pretrained subword tokenizers: SentencePiece models and ``tokenizers`` JSON files."""
+"""Pretrained subword tokenizers: SentencePiece models, ``tokenizers`` JSON files and ``tiktoken`` rank files."""
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import posixpath
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenloom.sources import filesystem
 from tokenloom.tokenizing.base import ID_LISTS, Tokenizer, encode_in_tasks
-from tokenloom.tokenizing.distinct_words import WordCache, splits_before_spaces
+from tokenloom.tokenizing.distinct_words import WordCache, splits_before_spaces, token_bytes
 
 MODEL_FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_MODEL_BYTES = 256 << 20
@@ -19,6 +21,13 @@ MAX_MODEL_BYTES = 256 << 20
 # Usual spellings of the end-of-document token. A JSON file does not say which of its tokens it is.
 EOS_SPELLINGS = ("<|endoftext|>", "<|end_of_text|>", "</s>", "<eos>", "[EOS]")
 
+# A rank file holds pieces alone. These are the usual splitting pattern and end token of byte-level models.
+# White space is taken a hundred characters at a time, or a very long run of it overflows the matcher.
+BYTE_LEVEL_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{100}(?=\s\s))*\s+(?!\S)|\s+"""
+)
+BYTE_LEVEL_EOS = "<|endoftext|>"
+
 
 class _SentencePieceModel:
     def __init__(self, content: bytes):
@@ -43,24 +52,44 @@ class _JsonModel:
         self.vocab_size = self._model.get_vocab_size()
         candidates = map(self._model.token_to_id, EOS_SPELLINGS)
         self.eos_token_id = next((token for token in candidates if token is not None), None)
-        self.encode = WordCache(self._encode).encode if splits_before_spaces(self._model) else self._encode
+        by_word = splits_before_spaces(self._model)
+        self.encode = WordCache(self._encode, token_bytes(self._model)).encode if by_word else self._encode
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         encodings = self._model.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
 
-_MODEL_TYPES = {".model": _SentencePieceModel, ".json": _JsonModel}
+class _RankModel:
+    _CACHE_BYTES = 8 << 20  # Encoding a rarer word again is cheaper than looking through a larger cache.
+
+    def __init__(self, content: bytes):
+        import tiktoken
+
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, content.splitlines())}
+        self.eos_token_id, self.vocab_size = len(ranks), len(ranks) + 1
+        self._model = tiktoken.Encoding(
+            "ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={BYTE_LEVEL_EOS: len(ranks)}
+        )
+        lengths = np.array(list(map(len, self._model.decode_tokens_bytes(range(self.vocab_size)))))
+        self.encode = WordCache(self._encode, lengths, self._CACHE_BYTES).encode
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._model.encode(text, allowed_special="all") for text in texts.to_pylist()], ID_LISTS)
+
+
+_Model = _SentencePieceModel | _JsonModel | _RankModel
+_MODEL_TYPES = {".model": _SentencePieceModel, ".json": _JsonModel, ".tiktoken": _RankModel}
 
 # Models by fingerprint. A Python worker serves many tasks and parses each model once.
-_loaded: dict[str, _SentencePieceModel | _JsonModel] = {}
+_loaded: dict[str, _Model] = {}
 
 
 class PretrainedTokenizer(Tokenizer):
     """A model file, read once and broadcast, so that executors need no access to it.
 
     Args:
-        model: path of a ``.model`` or ``.json`` file, or the name of one in the folder ``TOKENIZER_DIR``.
+        model: a ``.model``, ``.json`` or ``.tiktoken`` file, or the name of one in the folder ``TOKENIZER_DIR``.
         eos_token_id: needed only if the model does not reveal its end-of-document token.
     """
 
@@ -68,7 +97,7 @@ class PretrainedTokenizer(Tokenizer):
         name = posixpath.basename(model)
         self._suffix = posixpath.splitext(name)[1]
         if self._suffix not in _MODEL_TYPES:
-            raise ValueError(f"{model} is neither a SentencePiece .model nor a tokenizers .json file")
+            raise ValueError(f"{model} is neither a {' nor a '.join(_MODEL_TYPES)} file")
         content = _read_model(spark, model)
         fingerprint = hashlib.sha256(content).hexdigest()
         loaded = _load(self._suffix, fingerprint, content)
@@ -83,7 +112,7 @@ class PretrainedTokenizer(Tokenizer):
         return encode_in_tasks(documents, lambda texts: _load(suffix, fingerprint, content.value).encode(texts))
 
 
-def _load(suffix: str, fingerprint: str, content: bytes) -> _SentencePieceModel | _JsonModel:
+def _load(suffix: str, fingerprint: str, content: bytes) -> _Model:
     if fingerprint not in _loaded:
         _loaded[fingerprint] = _MODEL_TYPES[suffix](content)
     return _loaded[fingerprint]
