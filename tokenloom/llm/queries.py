@@ -16,12 +16,12 @@ from tokenloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tokenloom.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
 from tokenloom.llm.warc import read_archive, write_archive
 from tokenloom.operators.joins import broadcast_if_small
-from tokenloom.queries.inputs import BYTE_LEVEL_MODEL
 from tokenloom.scratch import new_folder
 from tokenloom.sources.tables import table_path
 from tokenloom.tokenizing.base import Tokenizer
 from tokenloom.tokenizing.pretrained import PretrainedTokenizer
 
+PACKING_MODEL = "byte_bpe_50k.tiktoken"
 SITE_RULES = (
     UrlRule(BLOCK, "net", "/"),
     UrlRule(ALLOW, "example.net", "/en/"),
@@ -47,7 +47,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def packing_tokenizer(spark: SparkSession) -> Tokenizer:
     """The pretrained byte-level tokenizer, in whose tokens batches are measured."""
-    return PretrainedTokenizer(spark, BYTE_LEVEL_MODEL)
+    return PretrainedTokenizer(spark, PACKING_MODEL)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
