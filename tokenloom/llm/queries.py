@@ -45,6 +45,11 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return train_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels").where(~held_out()))
 
 
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of the table ``benchmark``, each of which is one text."""
+    return read(spark, data_dir, "benchmark").select("item_id", "text")
+
+
 def packing_tokenizer(spark: SparkSession) -> Tokenizer:
     """The pretrained byte-level tokenizer, in whose tokens batches are measured."""
     return PretrainedTokenizer(spark, PACKING_MODEL)
@@ -74,7 +79,7 @@ FROM split LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds benchmark items, and how well the best of them matches."""
-    marked = mark_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    marked = mark_leaks(read(spark, data_dir, "documents"), benchmark_items(spark, data_dir))
     n_items = F.array_size("leaks")
     return marked.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "leaks")
 
