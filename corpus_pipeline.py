@@ -7,15 +7,18 @@ gives an empty result.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenloom.llm.decontamination import drop_leaks
 from tokenloom.llm.packing import plan_batches
 from tokenloom.llm.pii import redact_personal_data
-from tokenloom.llm.queries import packing_tokenizer, read, toxicity_model
+from tokenloom.llm.queries import benchmark_items, packing_tokenizer, read, toxicity_model
 from tokenloom.llm.simhash import drop_near_duplicates
 from tokenloom.llm.toxicity import drop_toxic
 from tokenloom.scratch import stage
+from tokenloom.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +33,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Each row is judged alone; null and empty texts stay."""
-    return drop_leaks(docs, read(spark, sf_dir, "benchmark"))
+    return drop_leaks(docs, benchmark_items(spark, sf_dir))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Curate documents and place them in batches.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet table for the placements")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
