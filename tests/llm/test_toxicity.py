@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from tests.helpers import read_rows
 from tests.llm.corpora import documents, prose, with_clashes
 from tokenloom.llm import queries
-from tokenloom.llm.toxicity import TrainingSettings, drop_toxic, score_toxicity, train_toxicity
+from tokenloom.llm.toxicity import ToxicityModel, TrainingSettings, drop_toxic, score_toxicity, train_toxicity
 from tokenloom.sources.tables import literal_table
 
 # Insults made up for the test.
@@ -54,6 +55,12 @@ def test_odd_rows(spark, model):
     assert drop_toxic(frame, model).collect() == frame.where("doc_id < 5").collect()
 
 
+def test_a_saved_model_scores_alike(model, tmp_path):
+    model.save(f"{tmp_path}/model.json")
+    texts = pa.array([story(1, "snorgle"), story(2)])
+    assert ToxicityModel.load(f"{tmp_path}/model.json").judge(texts) == model.judge(texts)
+
+
 def test_empty_tables(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
     untrained = train_toxicity(documents(spark, []), labels_table(spark, []))

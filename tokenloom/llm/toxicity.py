@@ -24,6 +24,7 @@ from tokenloom.functions.arithmetic import as_long
 from tokenloom.llm.tasks import apply_to_texts, chunks_of, nest, readable, with_fields
 from tokenloom.llm.words import RunHashes, Words, bytes_of, enumerate_runs, letters_and_digits, offsets_of
 from tokenloom.settings import require_positive
+from tokenloom.sources import filesystem
 
 THRESHOLD = 0.5
 
@@ -68,6 +69,18 @@ class ToxicityModel:
     weights: np.ndarray
     leak: float
 
+    def save(self, path: str) -> None:
+        """Write the model as a small JSON file."""
+        members = {"features": self.features.tolist(), "weights": self.weights.tolist(), "leak": self.leak}
+        filesystem.write_json(path, members)
+
+    @classmethod
+    def load(cls, path: str) -> ToxicityModel:
+        """Read a saved model, to apply it to another corpus."""
+        if (members := filesystem.read_json(path)) is None:
+            raise FileNotFoundError(f"no toxicity model at {path}")
+        return cls(np.array(members["features"], np.int64), np.array(members["weights"]), members["leak"])
+
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """The score, prediction and offending sentences of each text."""
         sentences = _Sentences(texts)
