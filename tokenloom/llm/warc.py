@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -42,6 +42,7 @@ RECORD_SCHEMA = (
 )
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+PAYLOAD_TYPE = "text/html; charset=utf-8"
 MISSING_URL = "about:blank"
 
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
@@ -88,11 +89,11 @@ def write_archive(
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
     )
-    large = rows.where(F.length("payload") >= settings.min_revisit_bytes)
-    copied = stage(large.groupBy("digest").agg(F.min("page_id").alias("original"), row_count()).where("n_rows > 1"))
-    small = rows.where(F.length("payload") < settings.min_revisit_bytes)
-    marked = join_groups(large, copied, ["digest"], ["page_id"], "left").unionByName(small, allowMissingColumns=True)
-    marked = marked.select(*rows.columns, F.when(F.col("original") < F.col("page_id"), F.col("original")).alias("refers_to"))
+    copied = stage(rows.groupBy("digest").agg(F.min("page_id").alias("original"), row_count()).where("n_rows > 1"))
+    revisits = (F.col("original") < F.col("page_id")) & (F.length("payload") >= settings.min_revisit_bytes)
+    marked = join_groups(rows, copied, ["digest"], ["page_id"], "left").select(
+        *rows.columns, F.when(revisits, F.col("original")).alias("refers_to")
+    )
 
     ship_package(spark)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -145,7 +146,9 @@ def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
     return _map_rows(ordered, fetch, RECORD_SCHEMA, sized_by="bundle")
 
 
-def _map_rows(rows: DataFrame, function, returns: str, sized_by: str) -> DataFrame:
+def _map_rows(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], returns: str, sized_by: str
+) -> DataFrame:
     """Pass a task's rows through a generator of dicts, holding about a chunk's bytes of either at a time."""
     schema = arrow_schema(returns)
 
@@ -193,7 +196,7 @@ def _page_record(page: dict, record_id: str, date: str) -> bytes:
         "Page-ID": page["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])})
+    http = _head("HTTP/1.1 200 OK", {"Content-Type": PAYLOAD_TYPE, "Content-Length": len(page["payload"])})
     if page["refers_to"] is None:
         return _record("response", record_id, date, fields, http + page["payload"])
     fields["WARC-Profile"] = REVISIT_PROFILE
