@@ -24,12 +24,13 @@ def document_lengths(corpus: DataFrame, tokenizer: Tokenizer, *columns: str) ->
     return tokenizer.count_tokens(project_text(corpus, "subset", *columns)).distinct()
 
 
-def document_offsets(lengths: DataFrame, by_delivery: bool = False) -> DataFrame:
+def document_offsets(lengths: DataFrame, by_delivery: bool = False, n_rows: int | None = None) -> DataFrame:
     """Add each document's ``ordinal`` and ``start``, and its stream's ``stream_docs`` and ``stream_tokens``.
 
     Args:
         lengths: a materialized frame with one row per document.
         by_delivery: order by ``delivery_no`` first, so that late documents are appended, not inserted.
+        n_rows: the number of documents, if it is known.
     """
     order, (coarse, fine) = ["doc_id"], integer_buckets("doc_id")
     if by_delivery:
@@ -41,15 +42,16 @@ def document_offsets(lengths: DataFrame, by_delivery: bool = False) -> DataFrame
         buckets=[coarse, fine],
         before={"ordinal": 1, "start": "n_tokens"},
         totals={"stream_docs": "ordinal", "stream_tokens": "start"},
+        n_rows=n_rows,
     )
 
 
 def document_spans(tokenized: DataFrame) -> DataFrame:
-    """Add ``start`` and ``stream_tokens`` to materialized, tokenized documents.
+    """Add ``start`` and ``stream_tokens`` to staged, tokenized documents.
 
     The offsets are worked out on the lengths alone; the ids move at most once, to meet them.
     """
-    offsets = document_offsets(checkpoint(tokenized.select("doc_id", "subset", "n_tokens")))
+    offsets = document_offsets(tokenized.select("doc_id", "subset", "n_tokens"))
     return tokenized.join(broadcast_if_small(checkpoint(offsets.select("doc_id", "start", "stream_tokens"))), "doc_id")
 
 

@@ -175,10 +175,10 @@ class ShardFolder:
         rows = self._new_rows(documents)
         order = ["delivery_no", "doc_id"] if by_delivery else ["doc_id"]
         tokenized = tokenize_to_budget(rows, self._tokenize, limit and max(limit - begin, 1), order)
-        leftover_fills_shard = self.settings.stored_tokens(begin) > self.stored_tokens
-        if not leftover_fills_shard and tokenized.isEmpty():
+        n_documents, leftover_fills_shard = tokenized.count(), self.settings.stored_tokens(begin) > self.stored_tokens
+        if not (n_documents or leftover_fills_shard):
             return
-        offsets = document_offsets(tokenized.drop("ids").fillna(0, ["n_tokens"]), by_delivery)
+        offsets = document_offsets(tokenized.drop("ids").fillna(0, ["n_tokens"]), by_delivery, n_documents)
         start = (F.col("start") + begin).alias("start")
         index = offsets.select("doc_id", F.col("delivered_in").alias("delivery_no"), start, "n_tokens", "ids_hash")
 
