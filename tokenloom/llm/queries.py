@@ -57,7 +57,8 @@ def packing_tokenizer(spark: SparkSession) -> Tokenizer:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 50 words that an earlier document has, and give a digest of the words that stay."""
-    kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+    other_than_one_space = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), other_than_one_space, " "))
     deduplicated = remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
