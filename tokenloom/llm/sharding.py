@@ -90,7 +90,8 @@ def write_shards(
     """Write every row to ``shards/shard_id=N`` in a new folder, and last its ``directory``; return both as read."""
     directory = build_directory(documents, max_bytes)
     n_tasks = max(parallelism(documents.sparkSession), directory.count() // 4)
-    dealt = assign_shards(documents, directory).repartition(n_tasks, "shard_id")
+    # The ids of one depth are consecutive, so their remainders fill the tasks more evenly than their hashes.
+    dealt = assign_shards(documents, directory).repartitionById(n_tasks, (F.col("shard_id") % n_tasks).cast("int"))
     dealt.write.partitionBy("shard_id").parquet(f"{folder}/shards", mode="errorifexists")
     written = documents.sparkSession.read.schema(dealt.schema).parquet(f"{folder}/shards")
     return written, write_table(directory, f"{folder}/directory")
