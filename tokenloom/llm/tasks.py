@@ -17,10 +17,21 @@ from tokenloom.session import parallelism, ship_package
 
 # Text worked on at once. The arrays made from it are some tens of times as large.
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Send the package to the executors, and have Spark hand them a few chunks at a time unless told otherwise.
+
+    Spark's own batches are some tens of megabytes, of which both the JVM and Python hold several copies.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(4 * CHUNK_BYTES))
+
+
 def chunks_of(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts with about ``CHUNK_BYTES`` each."""
     chunk_of_text = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // CHUNK_BYTES
@@ -40,7 +51,7 @@ def apply_to_texts(
 
     It sees a null text as empty, and bytes that are not UTF-8 as replacement characters.
     """
-    ship_package(spark)
+    prepare_tasks(spark)
 
     @F.arrow_udf(returns)
     def in_chunks(*columns: pa.Array) -> pa.Array:
@@ -51,7 +62,7 @@ def apply_to_texts(
 
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], returns: str) -> DataFrame:
     """The rows that ``function`` makes of chunks of ``rows``, whose ``text`` it sees as in ``apply_to_texts``."""
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     schema = arrow_schema(returns)
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

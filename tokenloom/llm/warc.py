@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long
 from tokenloom.llm.seekable import SeekableReader, SeekableWriter
-from tokenloom.llm.tasks import CHUNK_BYTES, arrow_schema, chunks_of, readable
+from tokenloom.llm.tasks import CHUNK_BYTES, arrow_schema, chunks_of, prepare_tasks, readable
 from tokenloom.operators.joins import join_groups, row_count
 from tokenloom.scratch import stage
-from tokenloom.session import parallelism, ship_package
+from tokenloom.session import parallelism
 from tokenloom.settings import require_positive
 from tokenloom.sources import filesystem
 from tokenloom.sources.tables import write_table
@@ -95,7 +95,6 @@ def write_archive(
         *rows.columns, F.when(revisits, F.col("original")).alias("refers_to")
     )
 
-    ship_package(spark)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_bundles, folder=folder, date=date, settings=settings)
     return write_table(_map_rows(marked, write, INDEX_SCHEMA, sized_by="payload"), f"{folder}/index")
@@ -112,7 +111,6 @@ def read_archive(spark: SparkSession, folder: str, with_payloads: bool = True) -
     A revisit has the size and digest of the full payload, but a null ``payload``: that is in the record
     ``refers_to_record``, of the page ``refers_to``.
     """
-    ship_package(spark)
     folder = filesystem.qualify(spark, folder)
 
     def scan(bundles: Iterable[dict]) -> Iterator[dict]:
@@ -129,7 +127,6 @@ def read_archive(spark: SparkSession, folder: str, with_payloads: bool = True) -
 def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
     """The records with the wanted ``record_id``, as in ``read_archive``. Only their frames are read, each once."""
     spark = wanted.sparkSession
-    ship_package(spark)
     folder = filesystem.qualify(spark, folder)
 
     def fetch(places: Iterable[dict]) -> Iterator[dict]:
@@ -150,6 +147,7 @@ def _map_rows(
     rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], returns: str, sized_by: str
 ) -> DataFrame:
     """Pass a task's rows through a generator of dicts, holding about a chunk's bytes of either at a time."""
+    prepare_tasks(rows.sparkSession)
     schema = arrow_schema(returns)
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
