@@ -34,6 +34,8 @@ from tokenloom.settings import require_positive
 
 # Half the width of a window, in distances between unit vectors at the threshold.
 _WINDOW_RADIUS = 2.0
+# A label with no more vectors than so many cells is only tiled, which copies them less often than splitting.
+_MAX_TILED_CELLS = 8
 _VALUES_PER_STEP = 1 << 19
 
 
@@ -129,7 +131,8 @@ def _cells(distinct: DataFrame, settings: CollisionSettings) -> DataFrame:
     """Every vector that shares the ``space`` of its label and length, with its ``cells`` in each split of that."""
     ship_package(distinct.sparkSession)
     sized = distinct.withColumn("length", F.array_size("embedding"))
-    n_signs = F.greatest(F.ceil(F.log2(F.count("*") / settings.cell_vectors)), F.lit(0))
+    n_cells = F.count("*") / settings.cell_vectors
+    n_signs = F.when(n_cells > _MAX_TILED_CELLS, F.ceil(F.log2(n_cells))).otherwise(0)
     same_cell = F.pow(1 - math.acos(settings.min_cosine) / math.pi, n_signs)
     n_splits = F.when(n_signs > 0, F.ceil(math.log(settings.allowed_miss) / F.log1p(-same_cell))).otherwise(1)
     spaces = sized.groupBy("label", "length").agg(n_signs.alias("n_signs"), n_splits.alias("n_splits"), row_count())
