@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import assert_matches_sql, in_order
 from tests.llm.corpora import CLASHING_NAMES, documents, prose, with_clashes, words_of
 from tokenloom.llm import queries
-from tokenloom.llm.fm_index import FMIndex
+from tokenloom.llm.fm_index import FMIndex, MinTree
 from tokenloom.llm.substrings import SubstringSettings, remove_repeats
 from tokenloom.llm.words import offsets_of
 
@@ -52,6 +54,17 @@ def test_matching_statistics_are_the_longest_runs_that_a_smaller_owner_has(index
     assert statistics.tolist() == [longest(owner, text[at:]) for owner, text in streamed for at in range(len(text))]
 
 
+@pytest.mark.parametrize("size", [1, 15, 16, 256, 5_000])
+def test_the_nearest_smaller_value_is_found_at_any_distance(size):
+    generator = np.random.default_rng(size)
+    values, positions = generator.integers(1, 2_000, size), generator.integers(size + 1, size=300)
+    bounds = 2 ** generator.integers(11, size=300)
+    smaller = [[-1, *np.flatnonzero(values < bound), size] for bound in bounds]
+    for step, nearest in ((1, min), (-1, max)):
+        expected = [nearest(p for p in own if step * (p - at) >= 0) for at, own in zip(positions, smaller, strict=True)]
+        assert MinTree(values).nearest_below(positions, bounds, step).tolist() == expected
+
+
 def test_odd_rows(spark):
     passage, short, long = prose("passage", 50), prose("short", 49), prose("long", 200_000)
     rows = [
@@ -94,6 +107,8 @@ def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
-def test_query_matches_its_sql(spark, data_root):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(queries.substring_dedup(spark, data_dir), queries.SUBSTRING_DEDUP_SQL, data_dir)
+def test_query_matches_its_sql(spark, data_root, tmp_path):
+    standard = queries.read(spark, str(data_root / "sf0.001"), "documents").select("doc_id", "text")
+    odd = documents(spark, [(-1, None), (-2, ""), (-3, " a \x0b\r\nb\xa0c\t")])
+    pq.write_table(standard.union(odd).toArrow(), tmp_path / "documents.parquet")
+    assert_matches_sql(queries.substring_dedup(spark, str(tmp_path)), queries.SUBSTRING_DEDUP_SQL, tmp_path)

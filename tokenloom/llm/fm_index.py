@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
+_FAN_OUT = 16
 _LOW_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 
 
@@ -33,38 +34,37 @@ class WaveletTree:
 
 
 class MinTree:
-    """Non-negative values followed by zeros, under a binary tree of their minima."""
+    """Non-negative values with zeros on both sides, under a wide tree of their minima that takes little room."""
 
     def __init__(self, values: np.ndarray):
-        self._leaves = size = 1 << len(values).bit_length()
-        self._tree = np.zeros(2 * size, np.min_scalar_type(values.max(initial=0)))
-        self._tree[size : size + len(values)] = values
-        while size := size // 2:
-            children = self._tree[2 * size : 4 * size]
-            self._tree[size : 2 * size] = np.minimum(children[0::2], children[1::2])
+        narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
+        self._values = np.pad(narrow, (_FAN_OUT, _FAN_OUT + -len(values) % _FAN_OUT))
+        self._runs = np.lib.stride_tricks.sliding_window_view(self._values, _FAN_OUT)
+        self._minima = MinTree(self._runs[::_FAN_OUT][1:-1].min(axis=1)) if len(values) >= _FAN_OUT else None
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return self._tree[positions + self._leaves]
+        return self._values[positions + _FAN_OUT]
 
     def nearest_below(self, positions: np.ndarray, bounds: np.ndarray, step: int) -> np.ndarray:
-        """From each position on, in direction ``step``, the first whose value is below its bound. One must be."""
-        nodes, near_child = positions + self._leaves, int(step < 0)
-        climbing = np.arange(len(nodes))
-        while len(climbing := climbing[self._tree[nodes[climbing]] >= bounds[climbing]]):
-            beside = nodes[climbing] + step
-            nodes[climbing] = beside >> ((beside & 1) == near_child)
-        sinking = np.arange(len(nodes))
-        while len(sinking := sinking[nodes[sinking] < self._leaves]):
-            child = 2 * nodes[sinking] + near_child
-            nodes[sinking] = child + step * (self._tree[child] >= bounds[sinking])
-        return nodes - self._leaves
+        """From each position on, in the direction ``step``, the first whose value is below its positive bound."""
+        nearest = self._scan(positions, bounds, step)
+        if (far := self[nearest] >= bounds).any():
+            blocks = self._minima.nearest_below(positions[far] // _FAN_OUT + step, bounds[far], step)
+            nearest[far] = self._scan(blocks * _FAN_OUT + (_FAN_OUT - 1) * (step < 0), bounds[far], step)
+        return nearest
+
+    def _scan(self, positions: np.ndarray, bounds: np.ndarray, step: int) -> np.ndarray:
+        """The same within the length of a block; where there is none, the position itself."""
+        runs = self._runs[positions + (_FAN_OUT if step > 0 else 1)][:, ::step]
+        return positions + step * (runs < bounds[:, None]).argmax(axis=1)
 
 
 class FMIndex:
     """An index of sequences that holds neither them nor their suffix array.
 
     It keeps the Burrows-Wheeler transform as a wavelet tree, and for the sorted suffixes, in the narrowest
-    integers that fit, the rank of their owner and the prefix that each shares with the one before.
+    integers that fit, the rank of their owner and the prefix that each shares with the one before. For a
+    shard of words that is about six bytes a word.
 
     Args:
         symbols, offsets: at least one sequence, laid end to end, and where each begins and the last ends.
@@ -113,21 +113,22 @@ class FMIndex:
 
 
 def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array by prefix doubling, and the common prefix of neighbours. No 0 is equal to another."""
+    """The suffix array, and the common prefix of neighbours in it. No 0 is equal to another.
+
+    Prefix doubling: suffixes that are still tied are sorted again by the rank of what follows their prefix.
+    """
     ends = text == 0
-    ranks = np.where(ends, np.cumsum(ends), text + np.count_nonzero(ends)).astype(np.int32)
-    ranks_by_level = []
-    while True:
-        span = 1 << len(ranks_by_level)
-        ranks_by_level.append(ranks)
-        pairs = ranks.astype(np.int64) << 32
-        pairs[:-span] |= ranks[span:]
-        suffixes = np.argsort(pairs)
-        differs = np.diff(pairs[suffixes], prepend=-1) != 0
-        if differs.all():
-            break
-        ranks = np.empty_like(ranks)
-        ranks[suffixes] = np.cumsum(differs)
+    keys = np.where(ends, np.cumsum(ends), text + np.count_nonzero(ends))
+    suffixes, tied = np.arange(len(text)), np.arange(len(text))
+    ranks, ranks_by_level = np.zeros(len(text), np.int32), []
+    while len(tied):
+        order = np.argsort(keys)
+        suffixes[tied] = suffixes[tied][order]
+        opens_group = np.diff(keys[order], prepend=-1, append=-1) != 0
+        ranks[suffixes[tied]] = np.maximum.accumulate(tied * opens_group[:-1])
+        tied = tied[~(opens_group[:-1] & opens_group[1:])]
+        keys = ranks[suffixes[tied]].astype(np.int64) << 32 | ranks[suffixes[tied] + (1 << len(ranks_by_level))]
+        ranks_by_level.append(ranks.copy())
 
     shared = np.zeros(len(text) - 1, np.int64)
     for level, ranks in reversed(list(enumerate(ranks_by_level))):
