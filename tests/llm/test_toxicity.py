@@ -45,6 +45,16 @@ def test_offending_sentences_are_located_in_code_points(spark, model):
     assert row.predicted == 1 and 1 - row.score == pytest.approx(harmless, rel=0.01)
 
 
+def test_an_insult_is_learned_that_only_occurs_beside_another(spark):
+    def text(n):
+        return story(n) if n % 4 else f"{story(n, 'snorgle')}. {story(n + 1_000, '' if n % 8 else 'blathwick')}"
+
+    rows, pairs = [(n, text(n)) for n in range(400)], [(n, int(n % 4 == 0)) for n in range(400)]
+    model = train_toxicity(documents(spark, rows), labels_table(spark, pairs))
+    judged = model.judge(pa.array([story(500, "snorgle"), story(501, "blathwick"), story(502)]))
+    assert judged.field("predicted").to_pylist() == [1, 1, 0]
+
+
 def test_odd_rows(spark, model):
     long = ". ".join(prose(number, 8, vocabulary=300) for number in range(30_000))
     rows = [(1, None), (2, ""), (3, "...\n"), (4, long), (5, f"{long} blathwick"), (None, "snorgle"), (3, "...\n")]

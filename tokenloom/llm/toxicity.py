@@ -6,6 +6,9 @@ document labels through it. The same sentence scores then say where a document o
 
 No weight is negative and a sentence without a weighted feature has probability 0. So harmless text neither
 hides an insult nor, however long, adds up to one; what the sentences cannot explain is one constant leak.
+
+No sentence makes its document toxic for certain, as a labeller may overlook it. Otherwise the most common
+insults would explain all labels, and those that only occur beside them would never be learned.
 """
 
 from __future__ import annotations
@@ -34,7 +37,10 @@ NGRAM_BYTES = (4, 5, 6)
 FEATURE_BITS = 22
 
 _RESTING_LOG_ODDS = -7.0
-_MIN_EVIDENCE = 10.0
+# The probability that a sentence which surely offends gets its document labelled toxic.
+_NOTICED = 0.8
+# A G statistic that about one in 50,000 unrelated features reaches.
+_MIN_EVIDENCE = 18.0
 _HASH_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _JUDGEMENT = "struct<score: double, predicted: int, offending: array<struct<start: int, end: int, score: double>>>"
 
@@ -47,14 +53,14 @@ class TrainingSettings:
         max_documents, max_bytes: the most documents and text of each class to learn from. The text may pass
             its bound by one document.
         max_features: how many of the features that are most typical of toxic documents may get a weight.
-        penalty: the cost of a unit of weight, in units of log-likelihood.
+        penalty: the cost of half a squared weight, in units of log-likelihood.
         n_steps: steps of gradient descent.
     """
 
     max_documents: int = 4_000
     max_bytes: int = 12 << 20
     max_features: int = 16_384
-    penalty: float = 0.5
+    penalty: float = 0.1
     n_steps: int = 400
 
     def __post_init__(self) -> None:
@@ -86,13 +92,12 @@ class ToxicityModel:
         sentences = _Sentences(texts)
         sentence, feature = sentences.occurrences(self.features)
         suspect, sentence = np.unique(sentence, return_inverse=True)
-        hazards, text = _hazards(np.bincount(sentence, self.weights[feature])), sentences.text_of(suspect)
-        scores = -np.expm1(-self.leak - np.bincount(text, hazards, len(texts)))
+        own_scores, text = _chances(np.bincount(sentence, self.weights[feature])), sentences.text_of(suspect)
+        scores = -np.expm1(-self.leak - _hazards(own_scores, text, len(texts)))
 
         worst = np.zeros(len(texts))
-        np.maximum.at(worst, text, hazards)
-        own_scores = -np.expm1(-hazards)
-        offends = (scores[text] >= THRESHOLD) & ((own_scores >= THRESHOLD) | (hazards == worst[text]))
+        np.maximum.at(worst, text, own_scores)
+        offends = (scores[text] >= THRESHOLD) & ((own_scores >= THRESHOLD) | (own_scores == worst[text]))
         start, end = sentences.code_points(suspect[offends])
         offending = nest(text[offends], len(texts), start=start, end=end, score=own_scores[offends])
         predicted = (scores >= THRESHOLD).astype(np.int32)
@@ -261,10 +266,12 @@ def _fit(
     leak = 0.01
     for step in range(1, settings.n_steps + 1):
         evidence = np.bincount(sentence, weights[feature], len(text_of_sentence))
-        hazards = leak + np.bincount(text_of_sentence, _hazards(evidence), len(toxic))
+        chances = _chances(evidence)
+        hazards = leak + _hazards(chances, text_of_sentence, len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
-        by_evidence = by_hazard[text_of_sentence] / (1 + np.exp(-_RESTING_LOG_ODDS - evidence))
-        gradient = np.bincount(feature, by_evidence[sentence], n_features) + settings.penalty
+        by_chance = by_hazard[text_of_sentence] / (1 - chances)
+        by_evidence = by_chance * (_NOTICED - chances) / (1 + np.exp(-_RESTING_LOG_ODDS - evidence))
+        gradient = np.bincount(feature, by_evidence[sentence], n_features) + settings.penalty * weights
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
         change = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
@@ -274,9 +281,14 @@ def _fit(
     return weights, float(leak)
 
 
-def _hazards(evidence: np.ndarray) -> np.ndarray:
-    """Minus the logarithm of the probability that a sentence is harmless. Under noisy-or these add up."""
-    return np.logaddexp(0, _RESTING_LOG_ODDS + evidence) - np.logaddexp(0, _RESTING_LOG_ODDS)
+def _chances(evidence: np.ndarray) -> np.ndarray:
+    """The probability that a sentence with this sum of weights makes its document toxic."""
+    return -_NOTICED * np.expm1(np.logaddexp(0, _RESTING_LOG_ODDS) - np.logaddexp(0, _RESTING_LOG_ODDS + evidence))
+
+
+def _hazards(chances: np.ndarray, text_of_sentence: np.ndarray, n_texts: int) -> np.ndarray:
+    """The noisy-or of each text, as minus the logarithm of the probability that no sentence makes it toxic."""
+    return -np.bincount(text_of_sentence, np.log1p(-chances), n_texts)
 
 
 def _buckets(features: np.ndarray) -> np.ndarray:
