@@ -17,13 +17,15 @@ ROWS = [
     (401, "x" * 5_000),
     (402, None),
     *[(403, "x" * 400)] * 3,
-    (None, "no id"),
+    (None, None),
+    *((None, f"no id {number} " * 60) for number in range(5)),
 ]
 
 
 def by_splitting(frame):
     """The documents, as (id, hash, bytes), of every shard."""
-    rows = tuples(frame.select("doc_id", F.xxhash64("doc_id"), F.zeroifnull(F.octet_length("text"))))
+    hashed = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
+    rows = tuples(frame.select("doc_id", hashed, F.zeroifnull(F.octet_length("text"))))
     shards, open_buckets = {}, [(1, rows)]
     while open_buckets:
         shard, held = open_buckets.pop()

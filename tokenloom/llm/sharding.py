@@ -1,7 +1,8 @@
 """Shards of bounded size by extendible hashing (Fagin, Nievergelt, Pippenger and Strong, 1979).
 
 A shard holds the documents whose id hashes to its bit prefix. It is split on the next bit only if it is
-over the limit, so a corpus that grows keeps all its other shards, and an id alone tells its shard.
+over the limit, so a corpus that grows keeps all its other shards, and an id alone tells its shard. For a
+document without an id, the hash of its text stands in.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import Number, as_long
+from tokenloom.llm.repeated_rows import Salts
 from tokenloom.llm.tasks import spare_name
-from tokenloom.operators.joins import broadcast_if_small
+from tokenloom.operators.joins import fits_broadcast
 from tokenloom.scratch import stage
 from tokenloom.session import parallelism
 from tokenloom.settings import require_positive
@@ -28,13 +30,14 @@ def build_directory(documents: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES)
 
     The id is the shard's prefix with a 1 in front, so the halves of shard s are 2s and 2s + 1. Every hash has
     exactly one shard, which may be empty; no documents give the one empty shard 1. A null text has no bytes,
-    and a shard exactly at the limit fits. Rows with one ``doc_id``, be it null, cannot be parted: if they
-    alone exceed the limit, as one very long text may, they get a shard of their own that is ``oversized``.
+    and a shard exactly at the limit fits. Rows with one ``doc_id``, or with none and one text, cannot be parted:
+    if they alone exceed the limit, as one very long text may, they get a shard of their own that is ``oversized``.
 
-    Only sizes are read, once. Several levels of splits are decided from each histogram of longer prefixes.
+    Only sizes are kept. Several levels of splits are decided from each histogram of longer prefixes.
     """
     require_positive(max_bytes=max_bytes)
-    sizes = stage(documents.select(_address().alias("address"), F.zeroifnull(F.octet_length("text")).alias("n_bytes")))
+    n_bytes = F.zeroifnull(F.octet_length("text"))
+    sizes = stage(documents.select(_address(documents).alias("address"), n_bytes.alias("n_bytes")))
     sizes = sizes.withColumns({"n_docs": as_long(1), "lowest": F.col("address"), "highest": F.col("address")})
     totals = [
         *(F.zeroifnull(F.sum(column)).alias(column) for column in ("n_docs", "n_bytes")),
@@ -69,37 +72,50 @@ def assign_shards(rows: DataFrame, directory: DataFrame) -> DataFrame:
 
     The directory is indexed by a fixed number of leading bits, and a shallower shard fills several slots.
     That number stays near the logarithm of the shard count: the few shards that very long texts have driven
-    deeper share a slot, and their further bits tell them apart.
+    deeper share a slot, and their further bits tell them apart. A directory that is too large to broadcast
+    is joined with the slots of heavy ids salted.
     """
     global_depth, n_shards = directory.agg(F.max("depth"), F.count("*")).first()
     index_bits = min(global_depth, n_shards.bit_length() + 1)
     lowest = F.call_function("shiftleft", F.col("shard_id"), HASH_BITS - F.col("depth"))
     highest = lowest + (F.call_function("shiftleft", as_long(1), HASH_BITS - F.col("depth")) - 1)
     slot = F.explode(F.sequence(_prefix(lowest, index_bits), _prefix(highest, index_bits)))
-    slots = broadcast_if_small(stage(directory.select("shard_id", "depth", slot.alias("slot"))))
+    slots, address = stage(directory.select("shard_id", "depth", slot.alias("slot"))), _address(rows)
 
-    name = spare_name(rows, "entry")
-    entry = F.col(name)
-    fits = (_prefix(_address(), index_bits) == entry.slot) & (_prefix(_address(), entry.depth) == entry.shard_id)
-    return rows.join(slots.select(F.struct("*").alias(name)), fits).withColumn("shard_id", entry.shard_id).drop(name)
+    is_small = fits_broadcast(slots)
+    heavy = {} if is_small else Salts.measure(rows, address).by_value
+    salts = Salts({value >> HASH_BITS - index_bits: heavy[value] for value in sorted(heavy, key=heavy.get)})
+    name, salt = spare_name(rows, "entry"), spare_name(rows, "salt")
+    entries = slots.withColumn("salt", salts.explode(F.col("slot"))).select(F.struct("*").alias(name))
+    entry, own_slot = F.col(name), _prefix(address, index_bits)
+    fits = (own_slot == entry.slot) & (F.col(salt) == entry.salt) & (_prefix(address, entry.depth) == entry.shard_id)
+    placed = rows.withColumn(salt, salts.draw(own_slot)).join(entries.hint("broadcast" if is_small else "merge"), fits)
+    return placed.withColumn("shard_id", entry.shard_id).drop(name, salt)
 
 
 def write_shards(
     documents: DataFrame, folder: str, max_bytes: int = DEFAULT_SHARD_BYTES
 ) -> tuple[DataFrame, DataFrame]:
-    """Write every row to ``shards/shard_id=N`` in a new folder, and last its ``directory``; return both as read."""
-    directory = build_directory(documents, max_bytes)
-    n_tasks = max(parallelism(documents.sparkSession), directory.count() // 4)
+    """Write every row to ``shards/shard_id=N`` in a new folder, and last its ``directory``; return both as read.
+
+    A shard is one file. Only if repeats of an id overfill a shard are the heavy ids written by several tasks.
+    """
+    directory, address = build_directory(documents, max_bytes), _address(documents)
+    n_shards, flooded = directory.selectExpr("count(*)", "any(oversized AND n_docs > 1)").first()
+    salts = Salts.measure(documents, address) if flooded else Salts()
+    n_tasks = max(parallelism(documents.sparkSession), n_shards // 4)
     # The ids of one depth are consecutive, so their remainders fill the tasks more evenly than their hashes.
-    dealt = assign_shards(documents, directory).repartitionById(n_tasks, (F.col("shard_id") % n_tasks).cast("int"))
+    task = (F.col("shard_id") + salts.draw(address)) % n_tasks
+    dealt = assign_shards(documents, directory).repartitionById(n_tasks, task.cast("int"))
     dealt.write.partitionBy("shard_id").parquet(f"{folder}/shards", mode="errorifexists")
     written = documents.sparkSession.read.schema(dealt.schema).parquet(f"{folder}/shards")
     return written, write_table(directory, f"{folder}/directory")
 
 
-def _address() -> Column:
-    """The hash bits of ``doc_id`` with a 1 in front."""
-    return F.shiftrightunsigned(F.xxhash64(as_long("doc_id")), 64 - HASH_BITS) + (1 << HASH_BITS)
+def _address(rows: DataFrame) -> Column:
+    """The hash bits of ``doc_id``, or of its stand-in where the rows have a text, with a 1 in front."""
+    key = F.coalesce(as_long("doc_id"), F.xxhash64("text")) if "text" in rows.columns else as_long("doc_id")
+    return F.shiftrightunsigned(F.xxhash64(key), 64 - HASH_BITS) + (1 << HASH_BITS)
 
 
 def _prefix(address: Number, depth: Column | int) -> Column:

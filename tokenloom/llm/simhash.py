@@ -25,6 +25,7 @@ from xxhash import xxh64_intdigest
 from tokenloom.functions.arithmetic import as_long
 from tokenloom.llm import golay
 from tokenloom.llm.components import connected_components, local_components
+from tokenloom.llm.repeated_rows import RepeatedRows
 from tokenloom.llm.tasks import Columns, apply_to_texts, map_shards, spare_name
 from tokenloom.llm.words import Words, bytes_of, enumerate_runs
 from tokenloom.operators.joins import join_groups, row_count
@@ -81,13 +82,14 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHa
 
     Of several rows with that id, one with the smallest hash of its text stays. Rows with a null id all stay.
     """
-    rows = _with_components(_fingerprinted(documents, settings), settings)
+    named = RepeatedRows(documents.where(F.isnotnull("doc_id"))).thinned()
+    rows = _with_components(_fingerprinted(named, settings), settings)
     firsts = rows.where("doc_id = component_id").groupBy("doc_id").agg(F.min("text_id").alias("text_id"), row_count())
     firsts, name = stage(firsts), spare_name(documents, "first")
 
     def rows_of(chosen: DataFrame) -> DataFrame:
         same = (as_long("doc_id") == F.col(name).doc_id) & (F.xxhash64("text") == F.col(name).text_id)
-        return documents.join(chosen.select(F.struct("*").alias(name)).hint("shuffle_hash"), same, "left_semi")
+        return named.join(chosen.select(F.struct("*").alias(name)).hint("shuffle_hash"), same, "left_semi")
 
     kept = rows_of(firsts.where("n_rows = 1")).union(documents.where(F.isnull("doc_id")))
     repeated = firsts.where("n_rows > 1")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long, div
 from tokenloom.llm.fm_index import FMIndex
+from tokenloom.llm.repeated_rows import RepeatedRows
 from tokenloom.llm.tasks import Columns, apply_to_texts, map_shards, map_texts, nest, spare_name, with_fields
 from tokenloom.llm.words import RunHashes, Words, bytes_of, covered, enumerate_runs, offsets_of, strings_of
 from tokenloom.operators.joins import join_groups, row_count
@@ -65,14 +66,13 @@ def remove_repeats(documents: DataFrame, settings: SubstringSettings = Substring
     long ones are taken whole. Repeats inside a document stay. Rows with equal ids, such as repeated rows, are
     not earlier than each other, and a row with a null id is neither earlier nor later than any.
     """
-    doc_id, text_id = as_long("doc_id"), F.xxhash64("text")
-    texts = documents.select(doc_id.alias("doc_id"), text_id.alias("text_id"), "text").where("doc_id IS NOT NULL")
+    rows, doc_id, text_id = RepeatedRows(documents), as_long("doc_id"), F.xxhash64("text")
+    texts = rows.thinned().select(doc_id.alias("doc_id"), text_id.alias("text_id"), "text").where("doc_id IS NOT NULL")
     intervals = _repeated_intervals(texts, replace(settings, anchor_words=min(settings.anchor_words, settings.window)))
 
     name = spare_name(documents, "repeats")
     per_text = intervals.groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("start", "end")).alias("intervals"))
-    found = stage(per_text).select(F.struct("*").alias(name)).hint("shuffle_hash")
-    joined = documents.join(found, (doc_id == F.col(name).doc_id) & (text_id == F.col(name).text_id), "left")
+    joined = rows.with_entries(stage(per_text), name)
     returns = f"struct<text: string, n_words: bigint, n_removed: bigint, removed: {_INTERVALS}>"
     cut = apply_to_texts(documents.sparkSession, _cut_out, returns, "text", F.col(name).intervals, F.isnull("text"))
     return with_fields(joined, cut).drop(name)
