@@ -76,6 +76,26 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert got == wanted
 
 
+def executed_nodes(frame: DataFrame) -> Iterator:
+    """The operators of the physical plan with which a frame was collected or checkpointed."""
+    pending = [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        pending += map(children.apply, range(children.size()))
+        yield node
+
+
+def measured(frames: Iterable[DataFrame], kind: str, column: str, metric: str) -> int:
+    """Spark's own metric, summed over the executed operators of a kind that output the column."""
+    nodes = (node for frame in frames for node in executed_nodes(frame) if node.nodeName().startswith(kind))
+    return sum(node.metrics().apply(metric).value() for node in nodes if column in list(node.schema().fieldNames()))
+
+
 def model_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

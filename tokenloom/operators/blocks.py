@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import ceil_div
 from tokenloom.functions.token_arrays import concatenate, length_of, wrapped
-from tokenloom.operators.joins import broadcast_if_small, explode_range
+from tokenloom.operators.joins import broadcast_if_small, explode_range, lookup_join
+from tokenloom.operators.pruning import reduced_join, scan_condition
 from tokenloom.operators.running import BUCKET_BITS, integer_buckets, running_totals
 from tokenloom.operators.spans import cut_spans, locate, slice_ids
 from tokenloom.scratch import checkpoint
@@ -18,6 +20,8 @@ from tokenloom.settings import require_positive
 
 SHARD_KEY = ["dataset_id", "shard_no"]
 BLOCK_KEY = [*SHARD_KEY, "block_no"]
+# Where a part of a block lies in its stream and in that block.
+PIECE = ["start", "n_tokens", "span_offset"]
 
 # Length of the blocks that this package writes. It reads blocks of any length.
 BLOCK_TOKENS = 1_024
@@ -51,24 +55,48 @@ def shard_offsets(shards: DataFrame) -> DataFrame:
     return ended.select(*shards.columns, "start_offset", "end_offset")
 
 
-def block_offsets(sizes: DataFrame) -> DataFrame:
-    """Add each block's ``start`` and its dataset's ``stream_tokens`` to materialized block sizes."""
+def block_offsets(sizes: DataFrame, **counted: str) -> DataFrame:
+    """Add each block's ``start`` and its dataset's ``stream_tokens`` to materialized block sizes.
+
+    Args:
+        counted: for each further new column, the column whose sum over the earlier blocks it holds.
+    """
     return running_totals(
         sizes,
         group=["dataset_id"],
         order=["shard_no", "block_no"],
         buckets=[*integer_buckets("shard_no"), F.struct("shard_no", F.shiftright("block_no", BUCKET_BITS))],
+        before={"start": "n_tokens", **counted},
+        totals={"stream_tokens": "start"},
+    )
+
+
+def shard_index(shards: DataFrame) -> DataFrame:
+    """Add each shard's ``start`` and its dataset's ``stream_tokens`` to shard sizes."""
+    return running_totals(
+        shards,
+        group=["dataset_id"],
+        order=["shard_no"],
+        buckets=integer_buckets("shard_no"),
         before={"start": "n_tokens"},
         totals={"stream_tokens": "start"},
     )
 
 
+def block_count() -> Column:
+    """The blocks of ``BLOCK_TOKENS`` in a shard of ``n_tokens``; an empty shard has an empty one."""
+    return F.greatest(ceil_div("n_tokens", BLOCK_TOKENS), F.lit(1))
+
+
 class TokenStreams:
     """A table of blocks seen as one token sequence per dataset.
 
-    Everything about positions is worked out on a narrow index of the blocks. The ids join in last: where
-    they lie if the wanted pieces can be broadcast, and otherwise on the block key, which spreads even the
-    largest dataset or shard evenly.
+    Everything about positions is worked out on a narrow index of the blocks. The ids join in last, from a scan
+    of the wanted shards alone: where they lie if the wanted pieces can be broadcast, and otherwise on the block
+    key, which spreads even the largest dataset or shard evenly.
+
+    A plain table tells its lengths only through its ids, so making the index takes a pass over them.
+    ``IndexedStreams`` need none.
 
     Args:
         blocks: rows shaped like ``shard_blocks``.
@@ -77,6 +105,10 @@ class TokenStreams:
     def __init__(self, blocks: DataFrame):
         self.blocks = blocks.select(*BLOCK_KEY, "ids")
 
+    def only(self, readers: DataFrame) -> TokenStreams:
+        """The streams whose ``dataset_id`` some row names, and perhaps others. The rest is never read."""
+        return self._where(scan_condition(readers, ["dataset_id"]))
+
     @cached_property
     def sizes(self) -> DataFrame:
         """Key and ``n_tokens`` of every block."""
@@ -87,14 +119,19 @@ class TokenStreams:
         """``stream_tokens`` per dataset."""
         return stream_lengths(self.sizes)
 
+    @cached_property
+    def shards(self) -> DataFrame:
+        """Key, ``n_tokens``, ``start`` and ``stream_tokens`` of every shard."""
+        return shard_index(shard_sizes(self.sizes))
+
     @cached_property
     def index(self) -> DataFrame:
         """Key, ``n_tokens``, ``start`` and ``stream_tokens`` of every block."""
         return block_offsets(self.sizes)
 
-    def spans(self) -> DataFrame:
-        """The index together with the ``ids``."""
-        return self._with_ids(self.index)
+    def spans(self, index: DataFrame | None = None) -> DataFrame:
+        """The index, or another table with a row for every block, together with the ``ids``."""
+        return self.blocks.join(broadcast_if_small(checkpoint(self.index if index is None else index)), BLOCK_KEY)
 
     def locate(self, ranges: DataFrame) -> DataFrame:
         """The parts of blocks that make up each row's ``range_tokens`` from ``range_start``, without ids."""
@@ -102,23 +139,32 @@ class TokenStreams:
 
     def read(self, ranges: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Those parts with their block key, ``start`` and ``ids``, and the columns of their range in ``keep``."""
-        located = self.locate(ranges).select(*BLOCK_KEY, *keep, "start", "n_tokens", "span_offset")
-        return slice_ids(self._with_ids(located))
+        pieces = checkpoint(self.locate(ranges).select(*BLOCK_KEY, *keep, *PIECE))
+        return slice_ids(reduced_join(self.blocks.where(scan_condition(pieces, SHARD_KEY)), pieces, BLOCK_KEY))
+
+    def with_local_starts(self, pieces: DataFrame) -> DataFrame:
+        """Add ``local_start``, the place of each row's ``start`` in its shard."""
+        starts = self.shards.select(*SHARD_KEY, F.col("start").alias("local_start"))
+        joined = lookup_join(pieces, starts, SHARD_KEY, salt_by=["start"])
+        return joined.withColumn("local_start", F.col("start") - F.col("local_start"))
 
-    def _with_ids(self, rows: DataFrame) -> DataFrame:
-        return self.blocks.join(broadcast_if_small(checkpoint(rows)), BLOCK_KEY)
+    def _where(self, datasets: Column) -> TokenStreams:
+        return TokenStreams(self.blocks.where(datasets))
 
 
-class FileStreams(TokenStreams):
-    """Streams read from shard files in blocks of ``BLOCK_TOKENS``, whose places follow from the files' lengths.
+class IndexedStreams(TokenStreams, ABC):
+    """Streams whose shards have known lengths and are cut into blocks of ``BLOCK_TOKENS``.
+
+    A range finds its shards in an index with a row per shard, and its blocks by division. So the work of a read
+    follows the ranges asked for, not the size of the datasets.
 
     Args:
-        shards: the key and ``n_tokens`` of every shard, materialized.
+        shards: the materialized ``shard_index``, with the ``_address`` at which a subclass finds each shard.
     """
 
     def __init__(self, blocks: DataFrame, shards: DataFrame):
         super().__init__(blocks)
-        self._shards = shards.select(*SHARD_KEY, "n_tokens")
+        self._addressed = shards.select(*SHARD_KEY, "n_tokens", "start", "stream_tokens", "_address")
 
     @cached_property
     def sizes(self) -> DataFrame:
@@ -126,21 +172,16 @@ class FileStreams(TokenStreams):
 
     @cached_property
     def lengths(self) -> DataFrame:
-        return stream_lengths(self._shards)
+        return stream_lengths(self.shards)
+
+    @cached_property
+    def shards(self) -> DataFrame:
+        return self._addressed.drop("_address")
 
     @cached_property
     def index(self) -> DataFrame:
-        shards = running_totals(
-            self._shards,
-            group=["dataset_id"],
-            order=["shard_no"],
-            buckets=integer_buckets("shard_no"),
-            before={"start": "n_tokens"},
-            totals={"stream_tokens": "start"},
-        )
-        n_blocks = F.greatest(ceil_div("n_tokens", BLOCK_TOKENS), F.lit(1))
         earlier = F.col("block_no") * BLOCK_TOKENS
-        return explode_range(shards, 0, n_blocks, "block_no").withColumns(
+        return explode_range(self.shards, 0, block_count(), "block_no").withColumns(
             {
                 "block_no": F.col("block_no").cast("int"),
                 "start": F.col("start") + earlier,
@@ -148,6 +189,26 @@ class FileStreams(TokenStreams):
             }
         )
 
+    def locate(self, ranges: DataFrame) -> DataFrame:
+        shards, salted = self._addressed.drop("stream_tokens"), partial(lookup_join, salt_by=["range_start"])
+        parts = locate(ranges, shards, ["dataset_id"], self._mean_shard_tokens, salted)
+        start, offset = F.col("start"), F.col("span_offset")
+        local = parts.withColumns({"_shard_start": start - offset, "start": offset})
+        pieces = cut_spans(local, BLOCK_TOKENS, "block_no").withColumn("block_no", F.col("block_no").cast("int"))
+        placed = {"start": F.col("_shard_start") + start, "span_offset": start % BLOCK_TOKENS}
+        return pieces.withColumns(placed).drop("_shard_start")
+
+    def read(self, ranges: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return self._fetch(checkpoint(self.locate(ranges).select(*BLOCK_KEY, *keep, *PIECE, "_address")))
+
+    @cached_property
+    def _mean_shard_tokens(self) -> int:
+        return max(int(self.shards.agg(F.avg("n_tokens")).first()[0] or 0), BLOCK_TOKENS)
+
+    @abstractmethod
+    def _fetch(self, pieces: DataFrame) -> DataFrame:
+        """Replace the ``_address`` of materialized pieces by their ``ids``."""
+
 
 def reshard(streams: TokenStreams, tokens_per_shard: int) -> DataFrame:
     """Every stream as blocks of equal shards numbered from 0, keeping an incomplete last one."""

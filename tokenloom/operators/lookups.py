@@ -2,7 +2,8 @@
 
 Requests have a unique ``request_id``, a ``dataset_id`` and an ``idx``. Every request gets a row; one that
 cannot be served gets nulls. Any share of the requests may ask for one place, so what they ask for is counted
-and read once, and then joined back to them with as many salts as its count calls for.
+and read once, and then joined back to them with as many salts as its count calls for. Datasets that no
+request names are not read at all.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long, div
 from tokenloom.functions.token_arrays import concatenate, widen
-from tokenloom.operators.blocks import SHARD_KEY, TokenStreams, shard_offsets, shard_sizes
-from tokenloom.operators.joins import join_groups, lookup_join, row_count, salted_join
+from tokenloom.operators.blocks import TokenStreams
+from tokenloom.operators.joins import join_groups, row_count, salted_join
+from tokenloom.operators.running import fits_one_window
 from tokenloom.operators.shuffle import ORDER_KEY, Order, dataset_orders, hash_order, take_positions
 from tokenloom.operators.spans import CELL_TOKENS, cut_spans, sample_ranges, slice_ids
 from tokenloom.scratch import checkpoint, stage
@@ -26,13 +28,10 @@ def token_at(requests: DataFrame, streams: TokenStreams) -> DataFrame:
     asked = requests.select("request_id", "dataset_id", F.coalesce("idx", F.lit(-1)).alias("range_start"))
     points = checkpoint(asked.groupBy(*point).agg(row_count()))
     possible = points.where("range_start >= 0 AND try_add(range_start, 1) IS NOT NULL")
+    streams = streams.only(possible)
     tokens = streams.read(possible.withColumn("range_tokens", as_long(1)), keep=["range_start"])
-    shard_starts = shard_offsets(shard_sizes(streams.sizes)).select(*SHARD_KEY, "start_offset")
-    found = lookup_join(tokens, shard_starts, SHARD_KEY, salt_by=["start"]).select(
-        *point,
-        "shard_no",
-        (F.col("start") - F.col("start_offset")).alias("local_index"),
-        F.col("ids")[0].alias("token"),
+    found = streams.with_local_starts(tokens).select(
+        *point, "shard_no", F.col("local_start").alias("local_index"), F.col("ids")[0].alias("token")
     )
     answers = checkpoint(points.join(found.hint("merge"), point, "left"))
     return join_groups(asked, answers, point, ["request_id"]).select("request_id", "shard_no", "local_index", "token")
@@ -43,7 +42,7 @@ def token_range(requests: DataFrame, streams: TokenStreams) -> DataFrame:
 
     A range longer than its stream is read once around, in at most two parts, and then repeated.
     """
-    total = F.col("stream_tokens")
+    total, streams = F.col("stream_tokens"), streams.only(requests)
     sized = checkpoint(salted_join(requests, streams.lengths.where(total > 0), ["dataset_id"], ["request_id"], "left"))
     servable = F.isnotnull("idx") & (F.col("length") >= 0) & total.isNotNull()
     first = F.pmod("idx", total)
@@ -51,7 +50,7 @@ def token_range(requests: DataFrame, streams: TokenStreams) -> DataFrame:
     to_the_end = F.least(once_around, total - first)
     before_wrap, after_wrap = (F.lit(0), first, to_the_end), (F.lit(1), as_long(0), once_around - to_the_end)
     parts = F.stack(F.lit(2), *before_wrap, *after_wrap).alias("part", "start", "n_tokens")
-    pieces = _read_by_cell(sized.where(servable).select("request_id", "dataset_id", parts), streams)
+    pieces = _read_spans(sized.where(servable).select("request_id", "dataset_id", parts), streams)
     read = pieces.groupBy("request_id").agg(concatenate("part", "start").alias("ids"))
 
     laps = (div(F.col("length") - 1, total) + 1).cast("int")
@@ -68,6 +67,7 @@ def fetch_samples(
     order: Order = hash_order,
 ) -> DataFrame:
     """The ``position``, ``sample_id`` and ``input_ids`` for loader index ``idx``, modulo the sample count."""
+    streams = streams.only(requests)
     orders = dataset_orders(streams, sequence_length, shuffle_key)
     indexed = requests.select("request_id", "dataset_id", "idx")
     sized = salted_join(indexed, orders, ["dataset_id"], salt_by=["request_id"], how="left")
@@ -85,9 +85,15 @@ def fetch_samples(
     return served.unionByName(placed.where(F.isnull("position")).select("request_id"), allowMissingColumns=True)
 
 
-def _read_by_cell(spans: DataFrame, streams: TokenStreams) -> DataFrame:
-    """Cut the requests' spans, which may overlap in any way, into pieces with ``ids``; a cell is read once."""
+def _read_spans(spans: DataFrame, streams: TokenStreams) -> DataFrame:
+    """Cut the requests' spans, which may overlap in any way, into pieces with ``ids``.
+
+    A cell is read once, unless the pieces are so few that one task could serve them all.
+    """
     cell, pieces = ["dataset_id", "cell"], cut_spans(spans, CELL_TOKENS, "cell")
+    if fits_one_window(pieces, None):
+        ranges = spans.withColumnsRenamed({"start": "range_start", "n_tokens": "range_tokens"})
+        return streams.read(ranges, keep=["request_id", "part"])
     first, end = F.min("start"), F.max(F.col("start") + F.col("n_tokens"))
     wanted = pieces.groupBy(*cell).agg(row_count(), first.alias("range_start"), (end - first).alias("range_tokens"))
     kept = ["cell", "n_rows", "range_start"]

@@ -6,7 +6,7 @@ keeps the number of rows near the number of cuts instead of the number of tokens
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +29,25 @@ def cut_spans(spans: DataFrame, width: Number, unit: str) -> DataFrame:
     return slice_ids(pieces) if "ids" in spans.columns else pieces
 
 
-def locate(ranges: DataFrame, index: DataFrame, stream: Sequence[str]) -> DataFrame:
+def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of exploded rows, which Spark takes for as small as their source and would broadcast."""
+    return left.join(right.hint("merge"), list(keys))
+
+
+def locate(
+    ranges: DataFrame,
+    index: DataFrame,
+    stream: Sequence[str],
+    cell_tokens: int = CELL_TOKENS,
+    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = merge_join,
+) -> DataFrame:
     """Interval join: one row for each range and each span of the same stream that it overlaps.
 
     Args:
         ranges: ``stream`` columns, ``range_start``, ``range_tokens`` and any others.
         index: ``stream`` columns, ``start``, ``n_tokens`` and whatever identifies a span.
+        cell_tokens: the width of the grid, best about that of a span.
+        join: joins the ranges to the index on the grid.
 
     Returns:
         The columns of both, with ``start`` and ``n_tokens`` narrowed to the overlap, and its
@@ -42,15 +55,13 @@ def locate(ranges: DataFrame, index: DataFrame, stream: Sequence[str]) -> DataFr
     """
 
     def on_grid(frame: DataFrame, start: str, length: str) -> DataFrame:
-        cells = _units_touched(F.col(start), F.col(length), F.lit(CELL_TOKENS))
+        cells = _units_touched(F.col(start), F.col(length), as_long(cell_tokens))
         return frame.where(F.col(length) > 0).withColumn("_cell", cells)
 
-    # Spark takes exploded rows for as small as their source, so the hint rules out a broadcast.
-    neighbours = on_grid(ranges, "range_start", "range_tokens").join(
-        on_grid(index, "start", "n_tokens").hint("merge"), [*stream, "_cell"]
-    )
+    cell = [*stream, "_cell"]
+    neighbours = join(on_grid(ranges, "range_start", "range_tokens"), on_grid(index, "start", "n_tokens"), cell)
     overlaps = clip_spans(neighbours, F.col("range_start"), F.col("range_start") + F.col("range_tokens"))
-    first_shared_cell = div("start", CELL_TOKENS) == F.col("_cell")
+    first_shared_cell = div("start", cell_tokens) == F.col("_cell")
     return overlaps.where((F.col("n_tokens") > 0) & first_shared_cell).drop("_cell")
 
 

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenloom.functions.paths import base_name, looks_like_shard
-from tokenloom.operators.blocks import SHARD_KEY, FileStreams, TokenStreams
 from tokenloom.operators.shard_files import loader_files
 from tokenloom.scratch import checkpoint
 from tokenloom.settings import MANIFEST_NAME, SHARD_PREFIX
 from tokenloom.sources import filesystem
+from tokenloom.sources.file_streams import MAX_GAP_TOKENS, FileStreams
 from tokenloom.sources.file_tasks import act_on_each, spread_files
 from tokenloom.sources.listing import folder_table, list_folders
 from tokenloom.sources.manifests import fetch_manifests, parse_manifests
-from tokenloom.sources.shard_reader import read_blocks, read_layouts
+from tokenloom.sources.shard_reader import read_layouts
 
 JOURNAL_NAME = "_preparation.json"
 SUPERSEDED_FOLDER = "_superseded"
@@ -86,10 +86,10 @@ def folder_inventory(folders: DataFrame, layouts: DataFrame) -> DataFrame:
     return checked.select("dataset_id", "folder", "n_shards", "n_tokens", "problem").fillna(0)
 
 
-def open_folders(folders: DataFrame, prefix: str = SHARD_PREFIX) -> TokenStreams:
+def open_folders(folders: DataFrame, prefix: str = SHARD_PREFIX, max_gap: int = MAX_GAP_TOKENS) -> FileStreams:
     """The token streams in rows of ``(dataset_id, folder)``, with shards in the order of their numbers.
 
-    The index comes from the file headers, so the tokens themselves are read only once.
+    The index comes from the file headers, and of the tokens only those are read that a job asks for.
 
     Raises:
         ValueError: if ``folder_inventory`` finds a problem.
@@ -97,7 +97,7 @@ def open_folders(folders: DataFrame, prefix: str = SHARD_PREFIX) -> TokenStreams
     layouts = shard_layouts(folders, prefix)
     if bad := folder_inventory(folders, layouts).where(F.isnotnull("problem")).first():
         raise ValueError(f"cannot load {bad.folder}: {bad.problem}")
-    return FileStreams(read_blocks(layouts, SHARD_KEY), layouts)
+    return FileStreams(layouts, max_gap)
 
 
 def _require_empty(folder: str) -> None:

@@ -43,7 +43,7 @@ def write_shuffled(
 ) -> DataFrame:
     """Write every dataset as shuffled pairs of ``input_ids`` and ``label_ids``, in segments by ``position``."""
     width = sequence_length + 1
-    stored_tokens = streams.sizes.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
+    stored_tokens = streams.lengths.agg(F.zeroifnull(F.sum("stream_tokens"))).first()[0]
     positions = shuffled_positions(streams, sequence_length, shuffle_key, order)
     ranges = sample_ranges(with_segment(positions, F.col("position") * width, stored_tokens), width)
     samples = (

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenloom.operators.blocks import TokenStreams, block_sizes, stream_lengths
+from tokenloom.operators.blocks import IndexedStreams, TokenStreams, block_sizes, stream_lengths
 from tokenloom.operators.corpus import distinct_documents, project_text
 from tokenloom.operators.documents import document_lengths
 from tokenloom.operators.stages import stage_ranges, with_progress
 from tokenloom.scratch import checkpoint, stage
 from tokenloom.settings import ShardSettings
+from tokenloom.sources.block_table import open_block_table
 from tokenloom.sources.corpus import Corpus
 from tokenloom.sources.tables import read_table, read_tables, table_path
 from tokenloom.tokenizing.base import Tokenizer
@@ -48,13 +49,19 @@ def tokenized_documents(spark: SparkSession, data_dir: str, corpus: Corpus) -> D
 
 
 def stored_streams(spark: SparkSession, data_dir: str) -> TokenStreams:
-    """The datasets in ``shard_blocks``."""
-    return TokenStreams(read_table(spark, data_dir, "shard_blocks"))
+    """The datasets in ``shard_blocks``, through its index if it was written with one."""
+    return open_block_table(spark, table_path(data_dir, "shard_blocks"))
+
+
+def streams_of_runs(spark: SparkSession, data_dir: str) -> TokenStreams:
+    """Those of them that a run trains on."""
+    return stored_streams(spark, data_dir).only(read_table(spark, data_dir, "train_runs"))
 
 
 def stored_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each dataset in ``shard_blocks``."""
-    return stream_lengths(block_sizes(read_table(spark, data_dir, "shard_blocks")))
+    streams = stored_streams(spark, data_dir)
+    return streams.lengths if isinstance(streams, IndexedStreams) else stream_lengths(block_sizes(streams.blocks))
 
 
 def stages_with_progress(spark: SparkSession, data_dir: str) -> DataFrame:

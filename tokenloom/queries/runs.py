@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenloom.operators import run_reports, stages, validation
 from tokenloom.plans.progress import ProgressTable
 from tokenloom.queries import sql_parts as sql
-from tokenloom.queries.inputs import stages_with_progress, stored_lengths, stored_streams
+from tokenloom.queries.inputs import stages_with_progress, stored_lengths, streams_of_runs
 from tokenloom.scratch import checkpoint, new_folder
 from tokenloom.sources.tables import read_table, read_tables
 from tokenloom.streaming.runtime import split_into_loads
@@ -81,7 +81,7 @@ DATA_SHORTFALL_SQL = f"""
 
 def step_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every training step will consume, flagging a last step that the data cannot fill."""
-    return run_reports.step_summary(read_table(spark, data_dir, "train_runs"), stored_streams(spark, data_dir))
+    return run_reports.step_summary(read_table(spark, data_dir, "train_runs"), streams_of_runs(spark, data_dir))
 
 
 _USED_TOKENS = f"""{sql.STREAM}, {sql.RUN_POSITIONS},
@@ -99,7 +99,7 @@ STEP_SUMMARY_SQL = f"""
 
 def shard_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each shard a run reads and when it first needs it, to tell what a damaged shard affects."""
-    return run_reports.shard_consumption(read_table(spark, data_dir, "train_runs"), stored_streams(spark, data_dir))
+    return run_reports.shard_consumption(read_table(spark, data_dir, "train_runs"), streams_of_runs(spark, data_dir))
 
 
 SHARD_CONSUMPTION_SQL = f"""

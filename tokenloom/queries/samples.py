@@ -13,6 +13,7 @@ from tokenloom.queries import sql_parts as sql
 from tokenloom.queries.inputs import stored_streams
 from tokenloom.scratch import new_folder
 from tokenloom.settings import FULL_RUN, TEST_RUN, TRIAL_RUN
+from tokenloom.sources.block_table import write_block_table
 from tokenloom.sources.tables import read_table, write_table
 
 
@@ -115,5 +116,15 @@ FETCH_SAMPLES_SQL = f"""
     LEFT JOIN samples s ON r.dataset_id = s.dataset_id AND position = (idx % m + m) % m"""
 
 
+def fetch_indexed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the requested datasets with an index, and serve the loader indices from that table's pruned scan."""
+    requests = _requests(spark, data_dir, "sample")
+    indexed = write_block_table(stored_streams(spark, data_dir).only(requests), new_folder(spark, "indexed"))
+    return lookups.fetch_samples(requests, indexed, TRIAL_RUN.sequence_length)
+
+
+FETCH_INDEXED_SAMPLES_SQL = FETCH_SAMPLES_SQL
+
+
 def _requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "read_requests").where(F.col("kind") == kind).drop("kind").distinct()

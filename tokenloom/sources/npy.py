@@ -34,9 +34,14 @@ def header(n_tokens: int) -> bytes:
     return MAGIC + length.to_bytes(2, "little") + text.ljust(length - 1).encode() + b"\n"
 
 
+def header_bytes(head: bytes) -> int:
+    """How many bytes precede the values, according to a file's preamble."""
+    return PREAMBLE_BYTES + int.from_bytes(head[len(MAGIC) : PREAMBLE_BYTES], "little")
+
+
 def read_layout(head: bytes, file_size: int) -> Layout:
     """Classify a file by its first bytes and size: ``bad_header``, ``bad_layout``, ``truncated`` or ``ok``."""
-    data_offset = PREAMBLE_BYTES + int.from_bytes(head[len(MAGIC) : PREAMBLE_BYTES], "little")
+    data_offset = header_bytes(head)
     complete = head.startswith(MAGIC) and data_offset <= len(head)
     fields = _header_fields(head[PREAMBLE_BYTES:data_offset]) if complete else None
     if fields is None:

@@ -23,6 +23,22 @@ RANGE_TOKENS = 4_096 * BLOCK_TOKENS
 _BLOCK_FIELDS = "block_no int, ids array<int>"
 
 
+def file_layout(path: str) -> npy.Layout:
+    """What the header of one file says. No token is read."""
+    with filesystem.open_file(path) as file:
+        head = file.read(npy.WRITTEN_HEADER_BYTES)
+        if (missing := npy.header_bytes(head) - len(head)) > 0:
+            head += file.read(missing)
+        return npy.read_layout(head, file.size())
+
+
+def read_values(file: pa.NativeFile, layout: npy.Layout, first: int, end: int) -> np.ndarray:
+    """The values of an open file from place ``first`` to below ``end``."""
+    width = np.dtype(layout.dtype).itemsize
+    content = file.read_at((end - first) * width, layout.data_offset + first * width)
+    return np.frombuffer(content, layout.dtype, end - first)
+
+
 def read_layouts(files: DataFrame, check_ids: bool = False) -> DataFrame:
     """Add ``status``, ``dtype``, ``n_tokens`` and ``data_offset`` from the header of each row's ``path``.
 
@@ -30,7 +46,7 @@ def read_layouts(files: DataFrame, check_ids: bool = False) -> DataFrame:
     """
 
     def inspect(row: dict) -> Iterator[dict]:
-        layout = _layout(row["path"])
+        layout = file_layout(row["path"])
         if check_ids and layout.status == "ok":
             if not all(map(npy.are_token_ids, _all_ranges(row["path"], layout))):
                 layout = npy.Layout("bad_id")
@@ -70,7 +86,7 @@ def tally_files(files: DataFrame) -> DataFrame:
     """Add ``n_tokens``, ``id_sum`` and ``checksum`` of the shard at each row's ``path``, as it is stored."""
 
     def tally_file(row: dict) -> Iterator[dict]:
-        layout, tally = _layout(row["path"]), Tally()
+        layout, tally = file_layout(row["path"]), Tally()
         if layout.status != "ok":
             raise ValueError(f"{row['path']} is damaged: {layout.status}")
         for values in _all_ranges(row["path"], layout):
@@ -130,17 +146,9 @@ def _as_blocks(rows: pa.RecordBatch, arrays: Sequence[np.ndarray], first_block:
     return numbered.append_column("ids", ids)
 
 
-def _layout(path: str) -> npy.Layout:
-    with filesystem.open_file(path) as file:
-        return npy.read_layout(file.read(npy.MAX_HEADER_BYTES), file.size())
-
-
 def _read_range(path: str, layout: npy.Layout, first: int) -> np.ndarray:
-    width = np.dtype(layout.dtype).itemsize
-    count = min(RANGE_TOKENS, layout.n_tokens - first)
     with filesystem.open_file(path) as file:
-        content = file.read_at(count * width, layout.data_offset + first * width)
-    return np.frombuffer(content, layout.dtype, count)
+        return read_values(file, layout, first, min(first + RANGE_TOKENS, layout.n_tokens))
 
 
 def _all_ranges(path: str, layout: npy.Layout) -> Iterator[np.ndarray]:
