@@ -28,6 +28,8 @@ from tokenloom.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
+PLAN_LABELS = ("stage_no", "skip_consumed")
+
 
 class Loaded(NamedTuple):
     """The two tables that a loading job wrote."""
@@ -40,10 +42,11 @@ def write_batches(plans: DataFrame, streams: TokenStreams, output: str, order: O
     """Write micro-batches to ``<output>/batches``, in a folder per rank, and return their inputs and labels.
 
     Every token is stored once: ``ids`` holds a batch's samples of ``sequence_length + 1`` tokens end to end.
+    Plans of one run are told apart by those of the ``PLAN_LABELS`` that they have.
     """
-    stage_no = ["stage_no"] if "stage_no" in plans.columns else []
-    plans, pieces = _read_for_ranks(plans, streams, output, order, keep=[*stage_no, "sequence_length"])
-    batches = join_micro_batches(pieces, ["run_id", *stage_no, "segment"])
+    labels = [name for name in PLAN_LABELS if name in plans.columns]
+    plans, pieces = _read_for_ranks(plans, streams, output, order, keep=[*labels, "sequence_length"])
+    batches = join_micro_batches(pieces, ["run_id", *labels, "segment"])
     written = write_segments(batches, f"{output}/batches", ["run_id", "step", "micro_batch"], ["rank"])
     return Loaded(plans, stack_samples(written))
 

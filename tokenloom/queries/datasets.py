@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenloom.operators import blocks, samples, token_stats, validation
+from tokenloom.operators import blocks, recovery, samples, token_stats, validation
 from tokenloom.operators.shard_files import check_folders
 from tokenloom.plans.transfer import write_resharded
 from tokenloom.queries import sql_parts as sql
-from tokenloom.queries.inputs import SMALL_SHARDS, stored_lengths, stored_streams
+from tokenloom.queries.inputs import SMALL_SHARDS, stored_lengths, stored_streams, table_tokenizer
 from tokenloom.queries.shard_files import CHECK_DATA_FOLDERS_SQL
 from tokenloom.scratch import new_folder
 from tokenloom.settings import TRIAL_RUN
-from tokenloom.sources.tables import read_table, read_tables
+from tokenloom.sources.block_table import write_block_table
+from tokenloom.sources.tables import read_table, read_tables, write_table
 
 
 def shard_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,42 @@ SHARD_OFFSETS_SQL = f"""
     FROM shards WINDOW earlier AS (PARTITION BY dataset_id ORDER BY shard_no)"""
 
 
+def index_shard_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the blocks with an index for cheap random reads; gives that index beside each shard's stored checksum."""
+    indexed = write_block_table(stored_streams(spark, data_dir), new_folder(spark, "indexed"))
+    checksums = blocks.shard_checksums(indexed.blocks).drop("n_tokens")
+    described = indexed.shards.withColumn("n_blocks", blocks.block_count())
+    return described.join(checksums.hint("merge"), blocks.SHARD_KEY, "left").fillna(0, ["checksum"])
+
+
+INDEX_SHARD_BLOCKS_SQL = f"""
+    WITH {sql.STREAM}, {sql.SHARDS},
+    placed AS (
+        SELECT *, (sum(n_tokens) OVER (PARTITION BY dataset_id ORDER BY shard_no) - n_tokens)::BIGINT AS start,
+               (sum(n_tokens) OVER (PARTITION BY dataset_id))::BIGINT AS stream_tokens,
+               greatest(1, (n_tokens + 1023) // 1024) AS n_blocks
+        FROM shards)
+    SELECT placed.*, coalesce(sum(token * (pos - start + 1)), 0)::BIGINT AS checksum
+    FROM placed LEFT JOIN stream USING (dataset_id, shard_no) GROUP BY ALL"""
+
+
+def recover_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every dataset as a table of readable documents, to see what it holds when its corpus is gone."""
+    documents = recovery.recover_documents(stored_streams(spark, data_dir), table_tokenizer(spark, data_dir))
+    return write_table(documents, new_folder(spark, "recovered"))
+
+
+RECOVER_DOCUMENTS_SQL = f"""
+    WITH {sql.STREAM},
+    numbered AS (
+        SELECT *, (sum((token = 3)::INT) OVER (PARTITION BY dataset_id ORDER BY pos) - (token = 3)::INT)::BIGINT AS n
+        FROM stream LEFT JOIN vocab USING (token))
+    SELECT dataset_id, n AS doc_no, min(pos) AS start, count(*) AS n_tokens, bool_or(token = 3) AS complete,
+           coalesce(string_agg(coalesce(piece, '<unk>'), ' ' ORDER BY pos) FILTER (token <> 3), '') AS text,
+           count(*) FILTER (token <> 3 AND (token = 1 OR piece IS NULL)) AS n_unknown
+    FROM numbered GROUP BY 1, 2"""
+
+
 def sample_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many samples each dataset supplies at each standard sequence length."""
     return samples.sample_capacity(read_table(spark, data_dir, "datasets"), stored_lengths(spark, data_dir))

@@ -13,7 +13,8 @@ from tokenloom.operators.spans import sample_ranges
 from tokenloom.operators.stages import plan_resume, plan_resume_without_skip, plan_stages, stage_ranges
 from tokenloom.operators.twister import twister_order
 from tokenloom.plans.end_to_end import prepare_and_load, trial_run
-from tokenloom.plans.loading import write_batches, write_placements, write_resumed_batches
+from tokenloom.plans.extracts import extract_ranges, write_extract
+from tokenloom.plans.loading import write_batches, write_placements
 from tokenloom.plans.restarts import find_restart
 from tokenloom.queries import sql_parts as sql
 from tokenloom.queries.inputs import (
@@ -24,6 +25,7 @@ from tokenloom.queries.inputs import (
     stages_with_progress,
     stored_lengths,
     stored_streams,
+    streams_of_runs,
 )
 from tokenloom.scratch import checkpoint, new_folder
 from tokenloom.settings import FULL_RUN, TRIAL_RUN
@@ -34,7 +36,7 @@ from tokenloom.tokenizing.pretrained import PretrainedTokenizer
 
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole loading job: write every run's shuffled micro-batches of inputs and labels, by rank."""
-    runs, streams = read_table(spark, data_dir, "train_runs"), stored_streams(spark, data_dir)
+    runs, streams = read_table(spark, data_dir, "train_runs"), streams_of_runs(spark, data_dir)
     batches = write_batches(placement.plan_runs(runs, streams.lengths), streams, new_folder(spark, "batches")).rows
     return batches.select("run_id", "rank", "micro_batch", "step", "input_ids", "label_ids")
 
@@ -63,10 +65,33 @@ STAGE_SAMPLES_SQL = f"""
     FROM shuffled WHERE NOT repeats AND p < least(m, g::HUGEINT * n_steps) // b * b"""
 
 
+def extract_run_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store only the tokens that each run's stages will use; describes the stretches of each shard that they form."""
+    runs, stages = read_tables(spark, data_dir, "train_runs", "run_stages")
+    extract = write_extract(runs, stages, stored_streams(spark, data_dir), new_folder(spark, "extract"))
+    return extract_ranges(extract.tokens)
+
+
+EXTRACT_RUN_TOKENS_SQL = f"""
+    WITH {sql.STREAM}, {sql.STAGE_POSITIONS},
+    used AS (
+        SELECT DISTINCT run_id, dataset_id, sample_id, w FROM shuffled
+        WHERE p < least(m, g::HUGEINT * n_steps) // b * b),
+    wanted AS (SELECT run_id, dataset_id, unnest(range(sample_id * w, sample_id * w + w)) AS pos FROM used),
+    placed AS (SELECT *, pos - min(pos) OVER (PARTITION BY dataset_id, shard_no) AS place FROM stream),
+    islands AS (
+        SELECT *, place - row_number() OVER (PARTITION BY run_id, shard_no ORDER BY place) AS island
+        FROM wanted JOIN placed USING (dataset_id, pos)),
+    ranges AS (SELECT *, min(place) OVER (PARTITION BY run_id, shard_no, island) AS local_start FROM islands)
+    SELECT run_id, shard_no, local_start, count(*) AS n_tokens,
+           sum(token * (place - local_start + 1))::BIGINT AS checksum
+    FROM ranges GROUP BY ALL"""
+
+
 def staged_batches_twister(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the very micro-batches that a single-machine loader feeds each run: stage by stage, in NumPy's order."""
     stages = stage_ranges(*read_tables(spark, data_dir, "train_runs", "run_stages"))
-    streams = stored_streams(spark, data_dir)
+    streams = streams_of_runs(spark, data_dir)
     plans = plan_stages(stages, streams.lengths)
     batches = write_batches(plans, streams, new_folder(spark, "batches"), twister_order).rows
     return batches.select("run_id", "step", "rank", "micro_batch", "input_ids", "label_ids")
@@ -103,14 +128,12 @@ RESUME_WITHOUT_SKIP_SQL = f"""
 
 def resumed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the micro-batches that remain after a stop, once skipping the consumed samples and once not."""
-    progressed, streams = checkpoint(stages_with_progress(spark, data_dir)), stored_streams(spark, data_dir)
-
-    def restart(skip_consumed: bool) -> DataFrame:
-        batches = write_resumed_batches(progressed, streams, new_folder(spark, "resumed"), skip_consumed).rows
-        kind = F.lit(skip_consumed).alias("skip_consumed")
-        return batches.select("run_id", "stage_no", kind, "rank", "micro_batch", "step", "input_ids", "label_ids")
-
-    return restart(True).union(restart(False))
+    progressed, streams = checkpoint(stages_with_progress(spark, data_dir)), streams_of_runs(spark, data_dir)
+    skipping = plan_resume(progressed, streams.lengths).withColumn("skip_consumed", F.lit(True))
+    repeating = plan_resume_without_skip(progressed, streams.lengths).withColumn("skip_consumed", F.lit(False))
+    batches = write_batches(skipping.unionByName(repeating), streams, new_folder(spark, "resumed")).rows
+    restart = ["run_id", "stage_no", "skip_consumed"]
+    return batches.select(*restart, "rank", "micro_batch", "step", "input_ids", "label_ids")
 
 
 RESUMED_BATCHES_SQL = f"""
@@ -229,7 +252,7 @@ ASSIGN_STEPS_SQL = f"""
 
 def collate_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's micro-batches for a consumer inside Spark, which needs them neither written nor in order."""
-    runs, streams = read_table(spark, data_dir, "train_runs"), stored_streams(spark, data_dir)
+    runs, streams = read_table(spark, data_dir, "train_runs"), streams_of_runs(spark, data_dir)
     placed = placement.place_samples(checkpoint(placement.plan_runs(runs, streams.lengths)))
     keep = ["run_id", "rank", "micro_batch", "step", "position", "sequence_length"]
     return placement.collate_micro_batches(streams.read(sample_ranges(placed, sample_width()), keep))

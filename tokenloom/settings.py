@@ -14,6 +14,7 @@ SEQUENCE_LENGTHS = (256, 1_024, 2_048)
 SHUFFLE_KEY = 42
 VOCAB_SIZE = 64_014
 UNKNOWN_TOKEN = 1
+UNKNOWN_PIECE = "<unk>"
 EOS_TOKEN = 3
 
 

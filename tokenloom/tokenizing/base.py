@@ -50,6 +50,10 @@ class Tokenizer(ABC):
         """Replace ``text`` by ``n_tokens``, which includes EOS."""
         return self.encode(documents).withColumn("n_tokens", length_of("ids") + 1).drop("text", "ids")
 
+    def decode(self, documents: DataFrame) -> DataFrame:
+        """Add the ``text`` that the non-null ``ids`` spell, and as ``n_unknown`` how many are unknown or no token."""
+        raise ValueError(f"the tokenizer {self.name} cannot turn ids back into text")
+
     def facts(self) -> dict:
         """The tokenizer's members of a manifest."""
         return {"tokenizer": self.name, "vocab_size": self.vocab_size, "eos_token_id": self.eos_token_id}
@@ -93,6 +97,21 @@ def encode_in_tasks(documents: DataFrame, encode: Callable[[pa.Array], pa.Array]
     return documents.withColumn("ids", token_ids("text"))
 
 
+def decode_in_tasks(documents: DataFrame, decode: Callable[[pa.ListArray], tuple[pa.Array, np.ndarray]]) -> DataFrame:
+    """Add ``text`` and ``n_unknown``. From id lists, ``decode`` makes the texts and marks each unknown id."""
+    ship_package(documents.sparkSession)
+
+    @F.arrow_udf("struct<text: string, n_unknown: bigint>")
+    def decoded(ids: pa.Array) -> pa.Array:
+        offsets = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+        texts, unknown = decode(pa.ListArray.from_arrays(offsets, ids.flatten()))
+        n_unknown = np.diff(np.append(0, np.cumsum(unknown))[offsets])
+        return pa.StructArray.from_arrays([texts.cast(pa.string()), n_unknown], ["text", "n_unknown"])
+
+    fields = {name: F.col("_decoded")[name] for name in ("text", "n_unknown")}
+    return documents.withColumn("_decoded", decoded("ids")).withColumns(fields).drop("_decoded")
+
+
 def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
     chunk_of_text = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // CHUNK_BYTES
     edges = [0, *(np.flatnonzero(np.diff(chunk_of_text)) + 1), len(texts)]

@@ -6,13 +6,15 @@ import base64
 import hashlib
 import os
 import posixpath
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tokenloom.settings import UNKNOWN_PIECE
 from tokenloom.sources import filesystem
-from tokenloom.tokenizing.base import ID_LISTS, Tokenizer, encode_in_tasks
+from tokenloom.tokenizing.base import ID_LISTS, Tokenizer, decode_in_tasks, encode_in_tasks
 from tokenloom.tokenizing.distinct_words import WordCache, splits_before_spaces, token_bytes
 
 MODEL_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -36,10 +38,14 @@ class _SentencePieceModel:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
         self.vocab_size = self._model.vocab_size()
         self.eos_token_id = self._model.eos_id() if self._model.eos_id() >= 0 else None
+        self.unknown_id = self._model.unk_id()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return pa.array(self._model.encode_as_numpy(texts.to_pylist(), num_threads=1), ID_LISTS)
 
+    def decode(self, ids: list[int]) -> str:
+        return self._model.decode(ids) if ids else ""
+
 
 class _JsonModel:
     def __init__(self, content: bytes):
@@ -52,6 +58,7 @@ class _JsonModel:
         self.vocab_size = self._model.get_vocab_size()
         candidates = map(self._model.token_to_id, EOS_SPELLINGS)
         self.eos_token_id = next((token for token in candidates if token is not None), None)
+        self.unknown_id = self._model.token_to_id(getattr(self._model.model, "unk_token", None) or UNKNOWN_PIECE)
         by_word = splits_before_spaces(self._model)
         self.encode = WordCache(self._encode, token_bytes(self._model)).encode if by_word else self._encode
 
@@ -59,6 +66,9 @@ class _JsonModel:
         encodings = self._model.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
+    def decode(self, ids: list[int]) -> str:
+        return self._model.decode(ids, skip_special_tokens=False)
+
 
 class _RankModel:
     _CACHE_BYTES = 8 << 20  # Encoding a rarer word again is cheaper than looking through a larger cache.
@@ -68,6 +78,7 @@ class _RankModel:
 
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, content.splitlines())}
         self.eos_token_id, self.vocab_size = len(ranks), len(ranks) + 1
+        self.unknown_id = None
         self._model = tiktoken.Encoding(
             "ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={BYTE_LEVEL_EOS: len(ranks)}
         )
@@ -77,6 +88,9 @@ class _RankModel:
     def _encode(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._model.encode(text, allowed_special="all") for text in texts.to_pylist()], ID_LISTS)
 
+    def decode(self, ids: list[int]) -> str:
+        return self._model.decode(ids)
+
 
 _Model = _SentencePieceModel | _JsonModel | _RankModel
 _MODEL_TYPES = {".model": _SentencePieceModel, ".json": _JsonModel, ".tiktoken": _RankModel}
@@ -111,6 +125,22 @@ class PretrainedTokenizer(Tokenizer):
         suffix, fingerprint, content = self._suffix, self.fingerprint, self._content
         return encode_in_tasks(documents, lambda texts: _load(suffix, fingerprint, content.value).encode(texts))
 
+    def decode(self, documents: DataFrame) -> DataFrame:
+        suffix, fingerprint, content = self._suffix, self.fingerprint, self._content
+        return decode_in_tasks(documents, lambda ids: _decode(_load(suffix, fingerprint, content.value), ids))
+
+
+def _decode(model: _Model, id_lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """Ids beyond the vocabulary, which the libraries refuse or drop, are spelled as the unknown piece."""
+
+    def text_of(ids: np.ndarray) -> str:
+        edges = [-1, *np.flatnonzero(ids >= model.vocab_size), len(ids)]
+        return UNKNOWN_PIECE.join(model.decode(ids[before + 1 : end].tolist()) for before, end in pairwise(edges))
+
+    tokens = id_lists.values.to_numpy()
+    texts = [text_of(tokens[begin:end]) for begin, end in pairwise(id_lists.offsets.to_pylist())]
+    return pa.array(texts, pa.string()), (tokens >= model.vocab_size) | (tokens == model.unknown_id)
+
 
 def _load(suffix: str, fingerprint: str, content: bytes) -> _Model:
     if fingerprint not in _loaded:

@@ -1,7 +1,7 @@
 """Tokenizing with a vocabulary that is a table of ``(piece, token)``.
 
 A word that is a piece gives that piece's token. Any other word is spelled out, one token per code point,
-with the unknown token for a code point that is no piece.
+with the unknown token for a code point that is no piece. Decoding joins the pieces by single spaces.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.token_arrays import collect_in_order
 from tokenloom.operators.joins import lookup_join
-from tokenloom.settings import EOS_TOKEN, UNKNOWN_TOKEN
-from tokenloom.tokenizing.base import Tokenizer, encode_in_tasks
+from tokenloom.scratch import stage
+from tokenloom.settings import EOS_TOKEN, UNKNOWN_PIECE, UNKNOWN_TOKEN
+from tokenloom.tokenizing.base import Tokenizer, decode_in_tasks, encode_in_tasks
 
 # Besides the space, these separate words. A no-break space does not.
 OTHER_SEPARATORS = "\t\r\n"
@@ -58,6 +59,10 @@ class BroadcastVocabulary(Tokenizer):
         lookup = self._lookup
         return encode_in_tasks(documents, lambda texts: lookup.value.encode(texts))
 
+    def decode(self, documents: DataFrame) -> DataFrame:
+        lookup = self._lookup
+        return decode_in_tasks(documents, lambda ids: lookup.value.decode(ids))
+
 
 class JoinedVocabulary(Tokenizer):
     """Joins the words of batch data to a vocabulary of any size. Documents need a ``doc_id``."""
@@ -87,9 +92,21 @@ class JoinedVocabulary(Tokenizer):
         ids = F.when(F.isnotnull("text"), F.coalesce("ids", F.array()))
         return documents.join(encoded, "doc_id", "left").withColumn("ids", ids)
 
+    def decode(self, documents: DataFrame) -> DataFrame:
+        numbered = stage(documents.withColumn("_row", F.monotonically_increasing_id()))
+        tokens = numbered.select("_row", F.posexplode("ids").alias("place", "token"))
+        text = F.array_join(collect_in_order(F.coalesce("piece", F.lit(UNKNOWN_PIECE)), "place"), " ")
+        n_unknown = F.count_if(F.isnull("piece") | (F.col("token") == UNKNOWN_TOKEN))
+        decoded = (
+            lookup_join(tokens, self._vocab, ["token"], salt_by=["_row", "place"], how="left")
+            .groupBy("_row")
+            .agg(text.alias("text"), n_unknown.alias("n_unknown"))
+        )
+        return numbered.join(decoded.hint("merge"), "_row", "left").fillna({"text": "", "n_unknown": 0}).drop("_row")
+
 
 class _PieceLookup:
-    """Encodes a batch of texts with array operations; no Python code runs per word."""
+    """Encodes and decodes a batch of texts with array operations; no Python code runs per word."""
 
     def __init__(self, pieces: pa.Array, tokens: np.ndarray):
         self.pieces = pieces
@@ -118,6 +135,12 @@ class _PieceLookup:
         word_starts = np.append(0, np.cumsum(lengths))
         return pa.ListArray.from_arrays(word_starts[word_lists.offsets.to_numpy()], ids)
 
+    def decode(self, id_lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+        pieces = self.pieces.take(pc.index_in(id_lists.values, pa.array(self.tokens)))
+        unknown = pieces.is_null().to_numpy(zero_copy_only=False) | (id_lists.values.to_numpy() == UNKNOWN_TOKEN)
+        spelled = pa.ListArray.from_arrays(id_lists.offsets, pieces.fill_null(UNKNOWN_PIECE))
+        return pc.binary_join(spelled, pa.scalar(" ", pieces.type)), unknown
+
 
 def _joined(strings: pa.Array, separator: str) -> str:
     whole = pa.ListArray.from_arrays([0, len(strings)], strings)
