@@ -70,7 +70,8 @@ def test_odd_rows(spark):
     sound = [(0, "a", [unit]), (1, "a", [100 * unit]), *on_the_edges, (6, "a", [-unit]), (7, "alone", [0.0])]
     sound += [(10 + n, "aab"[n], []) for n in range(3)] + [(20 + n, "aab"[n], [4e6, -4e6]) for n in range(3)]
     unusable = [None, [None], [math.nan], [math.inf], [-1e300], [1e7]]
-    odd = [*((30 + n, "b", v) for n, v in enumerate(unusable)), (None, "b", [0.35]), (40, None, [0.35]), (1, "z", [1.0])]
+    odd = [(30 + n, "b", vector) for n, vector in enumerate(unusable)]
+    odd += (None, "b", [0.35]), (40, None, [0.35]), (1, "z", [1.0])
     frame = with_clashes(embeddings(spark, sound + odd + sound), "vector", "length", "code", "bands", "row", "task")
     mined = tuples(mine_negatives(frame, F.lit(True)))
     assert mined == sorted(brute_force(sound, lambda vec_id: True))
