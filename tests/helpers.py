@@ -96,6 +96,12 @@ def measured(frames: Iterable[DataFrame], kind: str, column: str, metric: str) -
     return sum(node.metrics().apply(metric).value() for node in nodes if column in list(node.schema().fieldNames()))
 
 
+def forget_commit(output: str, batch_id: int) -> None:
+    """Leave a stream's checkpoint as a crash would, between writing a batch and committing it."""
+    for name in (f"{batch_id}", f".{batch_id}.crc"):
+        Path(output, "checkpoint", "commits", name).unlink(missing_ok=True)
+
+
 def model_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

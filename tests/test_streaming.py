@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime
-from pathlib import Path
+
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.helpers import (
     checksum,
+    forget_commit,
     npy_bytes,
     number_corpus,
     number_tokenizer,
@@ -25,6 +28,7 @@ from tokenloom.sources.tables import literal_table
 from tokenloom.streaming.corpus import ShardStream, TokenizeStream, TokenSupplyStream
 from tokenloom.streaming.logs import LogTailStream, TrainingMetricsStream
 from tokenloom.streaming.runtime import StreamingJob, read_arrivals
+from tokenloom.streaming.seen_ids import from_runs, to_runs
 from tokenloom.streaming.uploads import ShardArrivalStream
 from tokenloom.tokenizing.vocabulary import vocabulary_tokenizer
 
@@ -41,8 +45,7 @@ def feed(job: StreamingJob, *loads) -> None:
     for number, load in enumerate(loads):
         load.write.parquet(f"{landing}/{number}")
         assert catch_up() == number
-    for name in (f"{number}", f".{number}.crc"):
-        Path(job.output, "checkpoint", "commits", name).unlink(missing_ok=True)
+    forget_commit(job.output, number)
     assert catch_up() == number
 
 
@@ -57,6 +60,27 @@ def test_documents_are_tokenized_exactly_once(spark, tmp_path):
     assert tuples(job.read()) == [(0, 0, [5, 3], 2), (2, 0, [3], 1)]
 
 
+def test_the_state_has_a_row_per_range_of_ids_and_knows_every_late_repeat(spark, tmp_path):
+    job, extremes = TokenizeStream(spark, str(tmp_path), number_tokenizer()), [-(2**63), 2**63 - 1]
+    loads = [[*range(-4_096, 4_096, 2), *extremes], [*range(0, 8_192), 2**63 - 2, 7], [-4_096, -1, 5_000, *extremes]]
+    for number, ids in enumerate(loads):
+        load = table(spark, "corpus_docs", ({"doc_id": doc_id, "text": "5", "delivery_no": number} for doc_id in ids))
+        load.write.parquet(f"{tmp_path}/landing/{number}")
+        query = job.start(read_arrivals(spark, f"{tmp_path}/landing", load.schema))
+        query.awaitTermination()
+    first = {doc_id: number for number, ids in reversed(list(enumerate(loads))) for doc_id in ids}
+    assert tuples(job.read().select("doc_id", "delivery_no")) == sorted(first.items())
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 5
+
+
+@given(st.lists(st.tuples(st.integers(0, 4_095), st.integers(1, 4_096))))
+def test_seen_ids_take_four_bytes_a_run(runs):
+    seen = from_runs(b"")
+    for first, length in runs:
+        seen[first : first + length] = True
+    assert (from_runs(to_runs(seen)) == seen).all() and len(to_runs(seen)) <= 4 * len(runs)
+
+
 def test_a_vocabulary_too_large_to_broadcast_serves_both_streams(spark, tmp_path):
     vocab = table(spark, "vocab", ({"piece": str(token), "token": token} for token in range(200)))
     tokenizer = vocabulary_tokenizer(vocab, max_broadcast_pieces=100)

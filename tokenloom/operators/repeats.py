@@ -16,10 +16,13 @@ def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Copies collapse before the shuffle, so a row that was sent very often does not flood one task. Spark
     does that on its own for a batch, but not ahead of a stream's state.
     """
-    if rows.isStreaming:
-        ship_package(rows.sparkSession)
-        rows = rows.mapInArrow(_distinct_within_batches, rows.schema)
-    return rows.dropDuplicates(list(keys))
+    return (collapse_copies(rows) if rows.isStreaming else rows).dropDuplicates(list(keys))
+
+
+def collapse_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows that lie close together, without a shuffle."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(_distinct_within_batches, rows.schema)
 
 
 def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

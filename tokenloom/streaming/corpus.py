@@ -17,13 +17,15 @@ from tokenloom.scratch import stage
 from tokenloom.settings import ShardSettings
 from tokenloom.sources.keyed_table import KeyedTable
 from tokenloom.streaming.runtime import StreamingJob, add_once
+from tokenloom.streaming.seen_ids import first_arrivals
 from tokenloom.tokenizing.base import Tokenizer
 
 
 class TokenizeStream(StreamingJob):
     """Tokenizes arriving documents and appends each exactly once to ``<output>/tokenized``.
 
-    A tokenizer that joins runs on each micro-batch, whose rows are then upserted, so a replay changes nothing.
+    The ids seen are kept as runs, a row of state per range of them. A tokenizer that joins runs on each
+    micro-batch, whose rows are then upserted, so a replay changes nothing.
     """
 
     SCHEMA = "doc_id bigint, delivery_no int, ids array<int>, n_tokens bigint"
@@ -34,7 +36,7 @@ class TokenizeStream(StreamingJob):
         self._upserted = KeyedTable(spark, f"{output}/tokenized", self.SCHEMA, ["doc_id"])
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        documents, tokenize = distinct_documents(project_text(rows, "delivery_no")), self.tokenizer.tokenize
+        documents, tokenize = first_arrivals(project_text(rows, "delivery_no")), self.tokenizer.tokenize
         if not self.tokenizer.works_on_streams:
             return documents.writeStream.foreachBatch(lambda batch, _: self._upserted.upsert(tokenize(stage(batch))))
         return tokenize(documents).writeStream.format("parquet").option("path", f"{self.output}/tokenized")
