@@ -5,7 +5,18 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from tokenloom.queries import corpus, loading, preparation, runs, samples, shard_files, streams, tokens, training
+from tokenloom.queries import (
+    corpus,
+    datasets,
+    loading,
+    preparation,
+    runs,
+    samples,
+    shard_files,
+    streams,
+    tokens,
+    training,
+)
 from tokenloom.sources.tables import SCHEMAS
 
 JOBS = [
@@ -22,11 +33,15 @@ JOBS = [
     samples.shuffle_samples_twister,
     loading.corpus_to_batches,
     loading.resumed_batches,
+    loading.extract_run_tokens,
+    datasets.index_shard_blocks,
+    datasets.recover_documents,
     loading.resume_from_checkpoint,
     runs.upsert_progress,
     runs.resume_lineage,
     streams.stream_tokenize,
     streams.stream_shards,
+    streams.stream_text_files,
     training.train_language_model,
 ]
 

@@ -16,7 +16,7 @@ from tokenloom.scratch import checkpoint
 from tokenloom.settings import SHARD_PREFIX
 from tokenloom.sources.file_tasks import spread_files
 from tokenloom.sources.listing import list_folders, list_trees
-from tokenloom.sources.text_files import read_log_tails
+from tokenloom.sources.text_files import read_log_ends, read_log_tails
 
 logger = logging.getLogger(__name__)
 
@@ -56,12 +56,12 @@ def run_status(runs: DataFrame, lines: DataFrame, files: DataFrame, n_lines: int
 
 def run_status_on_disk(runs: DataFrame, n_lines: int = TAIL_LINES) -> DataFrame:
     """``run_status`` for rows of ``(run_id, logs_path, checkpoints_path)`` that name real folders."""
-    lines = read_log_tails(runs.select("run_id", F.col("logs_path").alias("folder")), n_lines)
+    lines = read_log_ends(runs.select("run_id", F.col("logs_path").alias("folder")), n_lines)
     return run_status(runs, lines, list_trees(runs.select(F.col("checkpoints_path").alias("folder"))), n_lines)
 
 
 def log_tails_on_disk(runs: DataFrame, n_lines: int = TAIL_LINES) -> DataFrame:
-    """The last lines of every log in each run's ``logs_path``."""
+    """The last lines of every log in each run's ``logs_path``. Their numbers take reading the whole logs."""
     return dated_tails(read_log_tails(runs.select("run_id", F.col("logs_path").alias("folder")), n_lines), n_lines)
 
 

@@ -139,6 +139,12 @@ class ShardFolder:
         """The number of those shards."""
         return -(-self.stored_tokens // self.settings.tokens_per_shard)
 
+    @property
+    def is_full(self) -> bool:
+        """Whether the manifest vouches for all the shards that the budget allows."""
+        manifest = filesystem.read_json(f"{self.path}/{MANIFEST_NAME}") or {}
+        return manifest.get("total_tokens", 0) == self.settings.token_limit
+
     @property
     def last_delivery(self) -> int | None:
         """The latest delivery that any planned document came with."""
@@ -205,7 +211,7 @@ class ShardFolder:
             below: write only shards with a smaller number, to spread the work over several jobs.
         """
         if (instalment := self._unfinished) is None:
-            return literal_table(self.spark, [], f"shard_no bigint, {RECEIPT_FIELDS}")
+            return self.report().written
         index = self._read_index([instalment])
         present = None
         if (tokenized := self._tokenized) is None:
@@ -226,6 +232,13 @@ class ShardFolder:
         )
         return receipts.where(is_shard)
 
+    def report(self, written: DataFrame | None = None) -> PreparationReport:
+        """The state of the folder, with the given receipts or none."""
+        if written is None:
+            written = literal_table(self.spark, [], f"shard_no bigint, {RECEIPT_FIELDS}")
+        null_texts = sum(instalment.null_texts for instalment in self._instalments)
+        return PreparationReport(self.num_shards, self.stored_tokens, null_texts, written)
+
     def document_index(self) -> DataFrame:
         """Where every document lies in the stream, which the shards do not record. A null text has no tokens."""
         return self._read_index(self._instalments).drop("ids_hash")
@@ -260,10 +273,9 @@ class ShardFolder:
         manifest = filesystem.read_json(f"{self.path}/{MANIFEST_NAME}") or {}
         if not totals.items() <= manifest.items():
             write_manifest(self.path, self._arguments | totals)
-        null_texts = sum(instalment.null_texts for instalment in self._instalments)
-        message = "%s holds %d shards with %d tokens; %d null texts skipped"
-        logger.info(message, self.path, self.num_shards, total_tokens, null_texts)
-        return PreparationReport(self.num_shards, total_tokens, null_texts, written)
+        report, message = self.report(written), "%s holds %d shards with %d tokens; %d null texts skipped"
+        logger.info(message, self.path, self.num_shards, total_tokens, report.null_texts_skipped)
+        return report
 
     def _merge_spent_instalments(self) -> None:
         """Keep the journal short, however many micro-batches come, by merging those that lie wholly in shards.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Literal
 
@@ -51,6 +51,19 @@ class TextFiles:
         return "/".join(filter(None, (self.path, self.subset, self.split)))
 
 
+def with_text(lines: DataFrame) -> DataFrame:
+    """Add the ``text`` of each ``line`` that is one JSON object with such a string; it is null for other lines."""
+    return parse_object(lines, "line", StructType().add("text", StringType()))
+
+
+def read_documents(spark: SparkSession, paths: Mapping[int, str], file_format: str) -> DataFrame:
+    """The rows of numbered files as documents, whose ``doc_id`` tells their file and their line."""
+    numbered = [{"path": path, "file_no": number} for number, path in paths.items()]
+    numbers, files = literal_table(spark, numbered, "path string, file_no int"), list(paths.values())
+    rows = with_text(read_lines(spark, files)) if file_format == "json" else read_text_rows(spark, files)
+    return _as_documents(lookup_join(rows, numbers, ["path"], salt_by=["line_no"]))
+
+
 def prepare_files(
     spark: SparkSession,
     files: TextFiles,
@@ -69,13 +82,7 @@ def prepare_files(
     in_one_load = settings.budget is None or settings.keep_partial or settings.document_batch
     add = folder.prepare if settings.keep_partial else folder.extend
     for paths in _loads(list_files(spark, files.folder), None if in_one_load else load_bytes, folder.last_delivery):
-        numbered = [{"path": path, "file_no": number} for number, path in paths.items()]
-        numbers = literal_table(spark, numbered, "path string, file_no int")
-        if files.format == "json":
-            rows = _with_text(read_lines(spark, list(paths.values())))
-        else:
-            rows = read_text_rows(spark, list(paths.values()))
-        documents = _as_documents(lookup_join(rows, numbers, ["path"], salt_by=["line_no"]))
+        documents = read_documents(spark, paths, files.format)
         report = add(stage(documents) if files.format == "json" else documents)
         if report.total_tokens == settings.token_limit:
             break
@@ -96,7 +103,7 @@ def prepare_lines(
     numbered = running_totals(
         lines, group=["file_name"], order=["line_id"], buckets=integer_buckets("line_id"), before={"earlier": 1}
     )
-    rows = _with_text(numbered.withColumn("line_no", F.col("earlier") + 1))
+    rows = with_text(numbered.withColumn("line_no", F.col("earlier") + 1))
     folder = ShardFolder(lines.sparkSession, output, tokenizer, settings, source)
     report = folder.prepare(stage(_as_documents(lookup_join(rows, files, ["file_name"], salt_by=["line_no"]))))
 
@@ -127,10 +134,6 @@ def _loads(files: DataFrame, load_bytes: int | None, last_begun: int | None) ->
     yield paths
 
 
-def _with_text(lines: DataFrame) -> DataFrame:
-    return parse_object(lines, "line", StructType().add("text", StringType()))
-
-
 def _as_documents(rows: DataFrame) -> DataFrame:
     """Each file counts as a delivery of its own."""
     doc_id = F.shiftleft(F.col("file_no").cast("bigint"), LINE_BITS) + F.col("line_no")

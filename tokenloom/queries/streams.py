@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenloom.queries import sql_parts as sql
-from tokenloom.queries.inputs import SMALL_SHARDS, all_languages, hindi_corpus, table_tokenizer
+from tokenloom.queries.inputs import SMALL_SHARDS, SUBWORD_MODEL, all_languages, hindi_corpus, table_tokenizer
 from tokenloom.scratch import new_folder
 from tokenloom.settings import TRIAL_RUN
-from tokenloom.sources.tables import read_table
+from tokenloom.sources.tables import read_table, table_path
 from tokenloom.streaming.corpus import ShardStream, TokenizeStream, TokenSupplyStream
 from tokenloom.streaming.logs import LogTailStream, TrainingMetricsStream
+from tokenloom.streaming.text_files import LineShardStream
 from tokenloom.streaming.uploads import ShardArrivalStream
+from tokenloom.tokenizing.pretrained import PretrainedTokenizer
 
 
 def stream_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,13 @@ STREAM_SHARDS_SQL = f"""
     FROM tokens WHERE pos < 2000000000 GROUP BY 1 HAVING count(*) = 10000"""
 
 
+def stream_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shards cut from JSON lines that offer only a text, in the order of their arrival, and the waiting remainder."""
+    tokenizer, source = PretrainedTokenizer(spark, SUBWORD_MODEL), table_path(data_dir, "corpus_lines")
+    job = LineShardStream(spark, new_folder(spark, "stream"), tokenizer, SMALL_SHARDS, source)
+    return job.replay(read_table(spark, data_dir, "corpus_lines").select("line_id", "line"), F.col("line_id"))
+
+
 def stream_token_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that each language has gained from each crawl day, kept current as documents arrive."""
     job = TokenSupplyStream(spark, new_folder(spark, "stream"), table_tokenizer(spark, data_dir))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenloom.session import is_single_machine, overridden
-from tokenloom.sources.filesystem import qualify
+from tokenloom.sources.filesystem import qualify, temporary_folder
 from tokenloom.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -39,10 +41,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Compute a frame now, as Parquet, so that later passes read only the columns they need.
 
     The shuffles that led to it are of no further use, so Spark is told to free their disk at once.
     """
     with overridden(frame.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
-        return write_table(frame, new_folder(frame.sparkSession, "staged"))
+        return write_table(frame, path or new_folder(frame.sparkSession, "staged"))
+
+
+@contextmanager
+def temporarily_staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """``stage`` for the length of a block, after which the copy is removed."""
+    with temporary_folder(shared_folder(frame.sparkSession)) as folder:
+        yield stage(frame, f"{folder}/staged")

@@ -8,10 +8,11 @@ import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -29,6 +30,7 @@ RECOMMENDED_CONF = {
 }
 
 _shipped: WeakSet[SparkContext] = WeakSet()
+_registered: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
 _overridden: dict[tuple[SparkSession, str], list[str | None]] = {}
 _overriding = threading.Lock()
 
@@ -84,3 +86,12 @@ def ship_package(spark: SparkSession) -> None:
             bundle.write(module, module.relative_to(package.parent))
     context.addPyFile(str(archive))
     _shipped.add(context)
+
+
+def register_source(spark: SparkSession, source: type[DataSource]) -> str:
+    """Make one of this package's formats known to a session, once, and return its name."""
+    ship_package(spark)
+    if source.name() not in _registered.setdefault(spark, set()):
+        spark.dataSource.register(source)
+        _registered[spark].add(source.name())
+    return source.name()

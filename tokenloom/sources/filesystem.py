@@ -9,7 +9,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
 import pyarrow as pa
@@ -64,6 +64,26 @@ def children(folder: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(inner, allow_not_found=True))
 
 
+def sizes_below(folder: str) -> dict[str, int]:
+    """The size of every file at any depth, by its relative path; none if the folder is missing."""
+    system, inner = _resolve(folder)
+    entries = system.get_file_info(fs.FileSelector(inner, allow_not_found=True, recursive=True))
+    return {posixpath.relpath(entry.path, inner): entry.size for entry in entries if entry.is_file}
+
+
+@contextmanager
+def temporary_folder(parent: str) -> Iterator[str]:
+    """A new folder with a name of its own, which is removed with its content after the block."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, inner = _resolve(folder)
+    system.create_dir(inner)
+    try:
+        yield folder
+    finally:
+        with suppress(OSError):  # After a failure, tasks may still be writing there.
+            system.delete_dir(inner)
+
+
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
     system, inner = _resolve(path)

@@ -8,18 +8,22 @@ progress bar stay inside theirs.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tokenloom.functions.log_lines import LOG_PREFIX, LOG_SUFFIX
+from tokenloom.functions.log_lines import LOG_PREFIX, LOG_SUFFIX, is_log
 from tokenloom.functions.paths import base_name, parent_folder
 from tokenloom.operators.joins import lookup_join
 from tokenloom.operators.running import running_totals_by_any_key
 from tokenloom.scratch import checkpoint, stage
 from tokenloom.sources import filesystem
+from tokenloom.sources.file_tasks import for_each_file, spread_files
+from tokenloom.sources.growing_files import last_lines
+from tokenloom.sources.listing import list_folders
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LOCAL_SCHEME = r"\Afile:/*(?=/)"
 _AUTHORITY = r"\A[a-z][a-z0-9+.-]*:(//[^/]*)?"
 
@@ -30,6 +34,14 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.regexp_replace("path", _LOCAL_SCHEME, "").alias("path"), F.col("length").alias("size_bytes"))
 
 
+def watch_files(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+    """A stream of the ``path`` and ``modified_at`` of those files, each once, as they appear. None is opened."""
+    bound = {} if max_bytes_per_batch is None else {"maxBytesPerTrigger": max_bytes_per_batch}
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    found = reader.options(recursiveFileLookup=True, **bound).load(_literal(folder))
+    return found.select(F.regexp_replace("path", _LOCAL_SCHEME, ""), "modificationTime").toDF("path", "modified_at")
+
+
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every ``line`` of these files, or of all files below these folders, with its ``path``.
 
@@ -80,6 +92,19 @@ def read_log_tails(folders: DataFrame, n_lines: int) -> DataFrame:
     return owned.select("run_id", base_name("path").alias("file_name"), line_no.alias("line_no"), "line")
 
 
+def read_log_ends(folders: DataFrame, n_lines: int) -> DataFrame:
+    """Like ``read_log_tails`` from the last bytes of each log alone, so ``line_no`` counts back from -1."""
+
+    def read(log: dict) -> Iterator[dict]:
+        with filesystem.open_file(log["path"]) as file:
+            lines = last_lines(file, n_lines)
+        return ({"line_no": number, "line": line} for number, line in enumerate(lines, -len(lines)))
+
+    files = list_folders(spread_files(folders)).where("NOT is_dir").withColumn("file_name", base_name("path"))
+    logs = files.where(is_log(F.col("file_name"))).select("run_id", "file_name", "path")
+    return for_each_file(spread_files(logs), read, "line_no int, line string").drop("path")
+
+
 def _scan(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> DataFrame:
     return spark.read.text(list(map(_literal, paths)), lineSep="\n", **options).select(
         _file_path().alias("path"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from itertools import pairwise
@@ -13,7 +14,9 @@ from pyspark.sql.types import StructType
 
 from tokenloom.scratch import checkpoint
 from tokenloom.session import PARTITIONS_SETTING, overridden, parallelism, ship_package
+from tokenloom.sources import filesystem
 from tokenloom.sources.keyed_table import KeyedTable
+from tokenloom.sources.tables import literal_table
 
 REPLAY_LOADS = 3
 
@@ -96,6 +99,22 @@ def add_once(
     totals.merge(gains.withColumn("last_batch", F.lit(None)), combine)
 
 
+def append_once(rows: DataFrame, table: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Append a micro-batch to a Parquet table. A replay adds only the keys that earlier attempts did not store."""
+    folder = f"{filesystem.qualify(rows.sparkSession, table)}/batch-{batch_id}"
+    if filesystem.describe(folder):
+        stored = read_appends(rows.sparkSession, folder, rows.select(*keys).schema.toDDL())
+        rows = rows.join(stored.hint("merge"), list(keys), "left_anti")
+    rows.write.parquet(f"{folder}/{uuid.uuid4().hex}")
+
+
+def read_appends(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows that ``append_once`` has stored; none before its first batch."""
+    if filesystem.describe(filesystem.qualify(spark, table)) is None:
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(table)
+
+
 def split_into_loads(table: DataFrame, arrival: Column, n_loads: int = REPLAY_LOADS) -> list[DataFrame]:
     """Up to ``n_loads`` parts of about equal size in ascending ``arrival``, a non-null number.
 
