@@ -24,9 +24,10 @@ from tests.helpers import (
     training_texts,
     tuples,
 )
+from tokenloom.operators import shuffle
 from tokenloom.operators.blocks import TokenStreams
 from tokenloom.operators.placement import plan_runs, single_run
-from tokenloom.operators.shuffle import hash_order, take_positions
+from tokenloom.operators.shuffle import digest_histograms, hash_order, take_positions
 from tokenloom.operators.stages import plan_resume, plan_stages, stage_ranges, with_progress
 from tokenloom.operators.twister import reject_unusable_keys, twister_order
 from tokenloom.plans import segments
@@ -35,7 +36,7 @@ from tokenloom.plans.loading import read_rank, write_batches, write_placements,
 from tokenloom.plans.restarts import find_restart_on_disk
 from tokenloom.queries import datasets, loading, samples
 from tokenloom.settings import BatchSettings, ShardSettings
-from tokenloom.sources.tables import SCHEMAS
+from tokenloom.sources.tables import SCHEMAS, write_table
 
 PAIRS = BatchSettings(sequence_length=1, dp=2, micro_batch_size=2, accumulation=1, train_steps=9)
 
@@ -70,6 +71,19 @@ def test_orders_equal_their_sequential_definition(spark, as_if_large, order, per
     assert tuples(take_positions(plans, order).select("dataset_id", "position", "sample_id")) == expected
 
 
+@pytest.mark.parametrize(("digits", "most_sorted"), [(shuffle.HISTOGRAM_DIGITS, 3_500), (1, 25_000)])
+def test_late_positions_sort_only_their_own_buckets(spark, monkeypatch, tmp_path, digits, most_sorted):
+    monkeypatch.setattr(shuffle, "HISTOGRAM_DIGITS", digits)
+    asked = [(9, 99_999, 100_000), (9, 61_000, 62_000), (8, 70_000, 70_001)]
+    plans = spark.createDataFrame(asked, "shuffle_key bigint, first_position bigint, end_position bigint")
+    plans = plans.selectExpr("0L AS dataset_id", "100000L AS n_samples", "*")
+    stored = write_table(digest_histograms(plans.where("shuffle_key = 9")), f"{tmp_path}/histograms")
+    order, whole = partial(hash_order, histograms=stored), {key: hash_permutation(key, 100_000) for key in (8, 9)}
+    expected = sorted((key, place, whole[key][place]) for key, first, end in asked for place in range(first, end))
+    assert tuples(take_positions(plans, order).select("shuffle_key", "position", "sample_id")) == expected
+    assert sum(len(span.sample_ids) for span in hash_order(plans).collect()) < most_sorted
+
+
 def test_a_short_run_sorts_only_the_lowest_digests(spark):
     plan = spark.sql("SELECT 0L AS dataset_id, 9L AS shuffle_key, 200000L AS n_samples, 3000L AS end_position")
     assert sum(len(span.sample_ids) for span in hash_order(plan).collect()) < 6_000

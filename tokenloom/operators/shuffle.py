@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long, ceil_div, div
 from tokenloom.functions.evaluation import once
 from tokenloom.functions.token_arrays import concatenate, length_of
 from tokenloom.operators.blocks import TokenStreams
-from tokenloom.operators.joins import explode_range
+from tokenloom.operators.joins import explode_range, lookup_join
 from tokenloom.operators.running import integer_buckets, running_totals
-from tokenloom.operators.spans import clip_spans, cut_spans, sample_ranges, slice_ids
+from tokenloom.operators.spans import clip_spans, cut_spans, locate, sample_ranges, slice_ids
 from tokenloom.scratch import checkpoint
 from tokenloom.session import parallelism
 from tokenloom.settings import SHUFFLE_KEY
@@ -21,8 +21,8 @@ from tokenloom.settings import SHUFFLE_KEY
 # What fixes an order. Runs and stages that agree in these share one.
 ORDER_KEY = ["dataset_id", "shuffle_key", "n_samples"]
 
-# Takes materialized rows with an ORDER_KEY and an end_position. Returns each distinct order, at least up to
-# its greatest end_position, as spans: arrays of sample_ids for the positions from start on.
+# Takes materialized rows with an ORDER_KEY, an end_position and perhaps a first_position. Returns each distinct
+# order, at least between those positions, as spans: arrays of sample_ids for the positions from start on.
 Order = Callable[[DataFrame], DataFrame]
 
 # The longest order that is sorted as one array, without a shuffle.
@@ -30,10 +30,25 @@ MAX_ARRAY_SAMPLES = 1 << 15
 CELL_POSITIONS = 1_024
 SEGMENT_POSITIONS = 16 * CELL_POSITIONS
 
+# A histogram counts the digests of an order by at most this many leading hex digits.
+HISTOGRAM_DIGITS = 4
+# An order is searched through its histogram if less than this share of the positions up to the last is wanted.
+SPARSE_SHARE = 0.25
 
-def hash_order(orders: DataFrame, max_array_samples: int = MAX_ARRAY_SAMPLES) -> DataFrame:
-    """Order samples by the hex MD5 of ``<shuffle_key>:<sample_id>``."""
-    distinct = orders.where("n_samples > 0").groupBy(*ORDER_KEY).agg(F.max("end_position").alias("wanted"))
+
+def hash_order(
+    orders: DataFrame, max_array_samples: int = MAX_ARRAY_SAMPLES, histograms: DataFrame | None = None
+) -> DataFrame:
+    """Order samples by the hex MD5 of ``<shuffle_key>:<sample_id>``.
+
+    Args:
+        histograms: a stored result of ``digest_histograms``, which spares its orders one pass over their digests.
+    """
+    if "first_position" not in orders.columns:
+        orders = orders.withColumn("first_position", as_long(0))
+    wanted, asked = F.max("end_position"), F.sum(F.col("end_position") - F.col("first_position"))
+    figures = wanted.alias("wanted"), (asked < SPARSE_SHARE * wanted).alias("sparse")
+    distinct = orders.where("n_samples > 0").groupBy(*ORDER_KEY).agg(*figures)
     fits = F.col("n_samples") <= max_array_samples
     hashed = F.transform(F.sequence(as_long(0), F.col("n_samples") - 1), _with_digest)
     short = (
@@ -41,7 +56,19 @@ def hash_order(orders: DataFrame, max_array_samples: int = MAX_ARRAY_SAMPLES) ->
         .repartition(parallelism(orders.sparkSession))
         .select(*ORDER_KEY, as_long(0).alias("start"), F.sort_array(hashed)["sample_id"].alias("sample_ids"))
     )
-    return short if orders.where(~fits).isEmpty() else short.unionByName(_sort_in_buckets(distinct.where(~fits)))
+    if orders.where(~fits).isEmpty():
+        return short
+    long = checkpoint(distinct.where(~fits))
+    spans, sparse = short.unionByName(_sort_in_buckets(long.where("NOT sparse"))), long.where("sparse")[ORDER_KEY]
+    return spans if sparse.isEmpty() else spans.unionByName(_select_buckets(orders, sparse, histograms))
+
+
+def digest_histograms(orders: DataFrame) -> DataFrame:
+    """Per hash order and ``bucket`` of leading digits: the position at which it starts, and its ``n_positions``."""
+    counts = checkpoint(_bucketed(orders.select(*ORDER_KEY).distinct()).groupBy(*ORDER_KEY, "bucket").count())
+    sizes, bound = counts.withColumnRenamed("count", "n_positions"), 16**HISTOGRAM_DIGITS
+    earlier = {"start": "n_positions"}
+    return running_totals(sizes, group=ORDER_KEY, order=["bucket"], buckets=[], before=earlier, n_rows=bound)
 
 
 def take_positions(plans: DataFrame, order: Order = hash_order, sort_by: Sequence[str] = ()) -> DataFrame:
@@ -93,20 +120,51 @@ def _with_digest(sample_id: Column) -> Column:
     return F.struct(F.md5(F.concat_ws(":", "shuffle_key", sample_id)).alias("digest"), sample_id.alias("sample_id"))
 
 
+def _prefix_digits() -> Column:
+    """Three hex digits fewer than ``n_samples`` has, which leaves 256 to 4,096 samples per prefix."""
+    return F.greatest(F.length(F.hex("n_samples")) - 3, F.lit(1))
+
+
+def _bucketed(orders: DataFrame) -> DataFrame:
+    """Every sample as ``hashed``, with its digest's ``prefix`` and the histogram ``bucket`` that holds the prefix."""
+    finer_bits = 4 * F.greatest(F.col("digits") - HISTOGRAM_DIGITS, F.lit(0))
+    return (
+        explode_range(orders.withColumn("digits", _prefix_digits()), 0, "n_samples", "sample_id")
+        .withColumn("hashed", once(_with_digest(F.col("sample_id"))))
+        .withColumn("prefix", F.conv(F.left("hashed.digest", "digits"), 16, 10).cast("bigint"))
+        .withColumn("bucket", F.call_function("shiftright", F.col("prefix"), finer_bits))
+    )
+
+
+def _select_buckets(plans: DataFrame, orders: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Radix selection: the histogram tells which buckets hold wanted positions, and only those are shuffled."""
+    if stored is None:
+        histograms = digest_histograms(orders)
+    else:
+        unknown = orders.join(stored.select(*ORDER_KEY).distinct(), ORDER_KEY, "left_anti")
+        histograms = stored.join(orders, ORDER_KEY, "left_semi").unionByName(digest_histograms(unknown))
+    asked = plans.selectExpr(*ORDER_KEY, "first_position AS range_start", "end_position - range_start AS range_tokens")
+    index = histograms.selectExpr(*ORDER_KEY, "bucket", "start AS base", "start", "n_positions AS n_tokens")
+    chosen = locate(asked.distinct(), index, ORDER_KEY).select(*ORDER_KEY, "bucket", "base").distinct()
+    prefixes = (
+        lookup_join(_bucketed(orders), chosen, [*ORDER_KEY, "bucket"], salt_by=["prefix"])
+        .groupBy(*ORDER_KEY, "base", "prefix")
+        .agg(F.sort_array(F.collect_list("hashed"))["sample_id"].alias("sample_ids"))
+    )
+    in_bucket, length = Window.partitionBy(*ORDER_KEY, "base").orderBy("prefix"), length_of("sample_ids")
+    start = F.col("base") + F.sum(length).over(in_bucket) - length
+    return prefixes.select(*ORDER_KEY, start.alias("start"), "sample_ids")
+
+
 def _sort_in_buckets(orders: DataFrame) -> DataFrame:
     """Long hash orders as one span per digest prefix.
 
-    Digests are uniform, so three hex digits fewer than ``n_samples`` has leave 256 to 4,096 samples per
-    prefix. For the same reason a short run needs only the lowest prefixes, and the other samples are never
+    Digests are uniform, so a short run needs only the lowest prefixes, and the other samples are never
     shuffled. The margin makes the chance of keeping too few smaller than 1e-40; the job would then fail.
     """
-    digits = F.greatest(F.length(F.hex("n_samples")) - 3, F.lit(1))
     needed_share = (F.col("wanted") + 15 * F.sqrt("wanted") + 250) / F.col("n_samples")
-    sized = orders.withColumns({"digits": digits, "n_prefixes": F.ceil(needed_share * F.pow(16, digits))})
     buckets = checkpoint(
-        explode_range(sized, 0, "n_samples", "sample_id")
-        .withColumn("hashed", once(_with_digest(F.col("sample_id"))))
-        .withColumn("prefix", F.conv(F.left("hashed.digest", "digits"), 16, 10).cast("bigint"))
+        _bucketed(orders.withColumn("n_prefixes", F.ceil(needed_share * F.pow(16, _prefix_digits()))))
         .where("prefix < n_prefixes")
         .groupBy(*ORDER_KEY, "wanted", "prefix")
         .agg(F.sort_array(F.collect_list("hashed"))["sample_id"].alias("sample_ids"))
