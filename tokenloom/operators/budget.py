@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +28,26 @@ MIN_GROWTH, MAX_GROWTH = 1.2, 32
 BOUNDARY_SAMPLE = 100_000
 
 
+class KeyOutline(NamedTuple):
+    """What is known of a corpus of one subset without reading it; none of its rows lacks a ``doc_id``.
+
+    Attributes:
+        n_rows: a bound on its rows.
+        doc_ids: ascending keys with about equally many rows between them.
+        last_delivery: a bound on its deliveries.
+    """
+
+    n_rows: int
+    doc_ids: Sequence[int]
+    last_delivery: int
+
+
 def tokenize_to_budget(
     corpus: DataFrame,
     tokenize: Callable[[DataFrame], DataFrame],
     wanted_tokens: int | None,
     order: Sequence[str] = ("doc_id",),
+    outline: KeyOutline | None = None,
 ) -> DataFrame:
     """Tokenize, for each subset, leading documents with at least ``wanted_tokens``, or all if it has fewer.
 
@@ -41,6 +57,7 @@ def tokenize_to_budget(
         tokenize: ``Tokenizer.tokenize`` or ``Tokenizer.count_tokens``.
         wanted_tokens: ``None`` takes everything.
         order: the columns that give the stream its order.
+        outline: spares the passes over all keys that otherwise size the waves, if the order is ``doc_id``.
 
     Returns:
         A materialized frame. How far it overshoots depends on the waves, so callers cut it by exact offsets.
@@ -49,16 +66,18 @@ def tokenize_to_budget(
     def take(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
         return stage(tokenize(distinct_documents(rows, n_rows)))
 
-    n_rows, n_keyed = corpus.agg(F.count("*"), F.count("doc_id")).first()
-    if n_keyed < n_rows:
-        raise ValueError(f"{n_rows - n_keyed} rows have no doc_id, and so no place in the token stream")
+    outline = outline if list(order) == ["doc_id"] else None
+    n_rows = outline.n_rows if outline else _count_keyed(corpus)
     goal = n_rows if wanted_tokens is None else math.ceil(wanted_tokens / ASSUMED_DOCUMENT_TOKENS)
     if n_rows <= goal:
         return take(corpus, n_rows)
 
-    n_subsets = corpus.select("subset").distinct().count()
-    share = min(1.0, BOUNDARY_SAMPLE / n_rows)
-    boundaries = _sample_keys(corpus, order, share)
+    if outline:
+        n_subsets, share = 1, len(outline.doc_ids) / n_rows
+        boundaries = [{"doc_id": doc_id} for doc_id in outline.doc_ids]
+    else:
+        n_subsets, share = corpus.select("subset").distinct().count(), min(1.0, BOUNDARY_SAMPLE / n_rows)
+        boundaries = _sample_keys(corpus, order, share)
     waves, yields, pending, reached = [], [], corpus, math.ceil(goal * share)
     while reached < len(boundaries):
         in_wave = _precedes(boundaries[reached])
@@ -78,6 +97,13 @@ def tokenize_to_budget(
     return reduce(DataFrame.union, [*waves, take(pending)])
 
 
+def _count_keyed(corpus: DataFrame) -> int:
+    n_rows, n_keyed = corpus.agg(F.count("*"), F.count("doc_id")).first()
+    if n_keyed < n_rows:
+        raise ValueError(f"{n_rows - n_keyed} rows have no doc_id, and so no place in the token stream")
+    return n_rows
+
+
 def _tokens_per_subset(rows: DataFrame) -> DataFrame:
     return rows.groupBy("subset").agg(F.sum("n_tokens").alias("n_tokens"))
 

@@ -15,7 +15,7 @@ from tokenloom.functions.arithmetic import as_long
 from tokenloom.functions.paths import shard_name
 from tokenloom.functions.token_arrays import length_of, wrapped
 from tokenloom.operators.blocks import BLOCK_TOKENS
-from tokenloom.operators.budget import tokenize_to_budget
+from tokenloom.operators.budget import KeyOutline, tokenize_to_budget
 from tokenloom.operators.corpus import pick_documents
 from tokenloom.operators.documents import document_offsets, keep_full_doc_batches
 from tokenloom.operators.joins import broadcast_if_small
@@ -150,10 +150,13 @@ class ShardFolder:
         """The latest delivery that any planned document came with."""
         return max((instalment.last_delivery for instalment in self._instalments), default=None)
 
-    def prepare(self, documents: DataFrame) -> PreparationReport:
-        """Fill the folder with the documents in ``doc_id`` order, or finish doing so."""
+    def prepare(self, documents: DataFrame, outline: KeyOutline | None = None) -> PreparationReport:
+        """Fill the folder with the documents in ``doc_id`` order, or finish doing so.
+
+        With their ``outline``, the files that lie beyond the budget are not scanned.
+        """
         if not self._instalments:
-            self.plan(documents)
+            self.plan(documents, outline=None if self.settings.document_batch else outline)
         return self._complete(documents)
 
     def extend(self, documents: DataFrame) -> PreparationReport:
@@ -170,7 +173,7 @@ class ShardFolder:
         self.plan(documents, by_delivery=True)
         return self._complete(documents)
 
-    def plan(self, documents: DataFrame, by_delivery: bool = False) -> None:
+    def plan(self, documents: DataFrame, by_delivery: bool = False, outline: KeyOutline | None = None) -> None:
         """Begin an instalment: tokenize what the budget still needs and fix where each new document lands."""
         if self._unfinished:
             raise ValueError(f"{self.path} has an unfinished instalment")
@@ -180,7 +183,7 @@ class ShardFolder:
             return
         rows = self._new_rows(documents)
         order = ["delivery_no", "doc_id"] if by_delivery else ["doc_id"]
-        tokenized = tokenize_to_budget(rows, self._tokenize, limit and max(limit - begin, 1), order)
+        tokenized = tokenize_to_budget(rows, self._tokenize, limit and max(limit - begin, 1), order, outline)
         n_documents, leftover_fills_shard = tokenized.count(), self.settings.stored_tokens(begin) > self.stored_tokens
         if not (n_documents or leftover_fills_shard):
             return
@@ -198,7 +201,8 @@ class ShardFolder:
         last_delivery = self.last_delivery if last_delivery is None else last_delivery
         instalment = Instalment(name, begin, begin + n_tokens, stored, last_delivery, null_texts)
         if stored == limit and not by_delivery:
-            instalment.cut_deliveries = rows.agg(F.max("delivery_no")).first()[0]
+            known = outline and _has_delivery(documents, outline.last_delivery)
+            instalment.cut_deliveries = outline.last_delivery if known else rows.agg(F.max("delivery_no")).first()[0]
         self._instalments.append(instalment)
         self._save_journal()
         self._tokenized = tokenized
@@ -391,7 +395,8 @@ def prepare_corpus(
     if_exists: IfExists = "error",
 ) -> PreparationReport:
     """Tokenize a corpus up to the budget, and write its shards and then their manifest to ``folder``."""
-    return ShardFolder(spark, folder, tokenizer, settings, corpus.source, if_exists).prepare(corpus.read(spark))
+    target = ShardFolder(spark, folder, tokenizer, settings, corpus.source, if_exists)
+    return target.prepare(corpus.read(spark), corpus.outline(spark) if settings.budget else None)
 
 
 def extend_corpus(
@@ -399,3 +404,8 @@ def extend_corpus(
 ) -> PreparationReport:
     """Append the deliveries that the corpus has gained, and whatever a raised budget now has room for."""
     return ShardFolder(spark, folder, tokenizer, settings, corpus.source, "extend").extend(corpus.read(spark))
+
+
+def _has_delivery(documents: DataFrame, number: int) -> bool:
+    """Whether the bound of an outline is reached. The scan skips other deliveries, and stops at the first row."""
+    return number == 0 or not documents.where(F.col("delivery_no") == number).isEmpty()

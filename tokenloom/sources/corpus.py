@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenloom.functions.paths import folder_name
+from tokenloom.operators.budget import KeyOutline
 from tokenloom.operators.corpus import select_subset
+from tokenloom.sources import filesystem
+from tokenloom.sources.key_statistics import MIN_FILES, key_outline
 from tokenloom.sources.tables import SCHEMAS
 
 
@@ -41,6 +44,11 @@ class Corpus:
                 rows = rows.where(F.col(column) == folder_name(F.lit(value)))
         return rows
 
+    def outline(self, spark: SparkSession) -> KeyOutline | None:
+        """For many Parquet files in ``doc_id`` order: where their row groups begin, from the footers alone."""
+        readable = self.format == "parquet" and filesystem.can_open(filesystem.qualify(spark, self.path))
+        return key_outline(spark, self.path) if readable and len(self.scan(spark).inputFiles()) >= MIN_FILES else None
+
     @property
     def source(self) -> str:
         """How a manifest names this part of the corpus."""

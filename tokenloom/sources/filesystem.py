@@ -18,6 +18,11 @@ from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_KNOWN_SCHEMES = {"file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss", *_ARROW_SCHEMES}
+_OBJECT_STORES = {"s3", "gcs"}
+
+# Closing an upload would publish its first part, and so would collecting it as garbage.
+_abandoned_uploads: list[pa.NativeFile] = []
 
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
@@ -51,6 +56,12 @@ def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     return system, root + (uri["path"] or "")
 
 
+def can_open(path: str) -> bool:
+    """Whether this module knows the file system of a qualified path. Spark's readers may know more."""
+    uri = _URI.fullmatch(path)
+    return uri is None or uri["scheme"] in _KNOWN_SCHEMES
+
+
 def describe(path: str) -> fs.FileInfo | None:
     """Type, size and modification time of a path; ``None`` if nothing is there."""
     system, inner = _resolve(path)
@@ -102,8 +113,19 @@ def publish(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name only once it is whole.
 
     Every attempt writes a hidden draft of its own, so retried and speculative tasks cannot mix their bytes.
+    An object store would copy the draft to rename it. There an upload is its own draft: it is private until it is
+    closed. A failed one is left open, for the bucket's rule on incomplete uploads to discard.
     """
     system, inner = _resolve(path)
+    if system.type_name in _OBJECT_STORES:
+        upload = system.open_output_stream(inner, compression=None)
+        try:
+            yield upload
+        except BaseException:
+            _abandoned_uploads.append(upload)
+            raise
+        upload.close()
+        return
     folder = posixpath.dirname(inner)
     system.create_dir(folder)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
