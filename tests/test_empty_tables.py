@@ -30,6 +30,7 @@ JOBS = [
     preparation.prepare_all_subsets,
     shard_files.import_shard_files,
     shard_files.export_shard_files,
+    shard_files.concatenate_datasets,
     samples.shuffle_samples_twister,
     loading.corpus_to_batches,
     loading.resumed_batches,

@@ -147,11 +147,38 @@ def test_a_tokenized_table_records_its_tokenizer(spark, tmp_path):
     assert record == {"tokenizer": "numbers", "vocab_size": 1_000, "eos_token_id": 3, "null_texts_skipped": 1}
 
 
-def test_command_line_from_corpus_to_resumed_batches(spark, data_root, tmp_path, capsys):
-    def run(*arguments) -> str:
+@pytest.fixture
+def run(spark, capsys):
+    def run_command(*arguments) -> str:
         main(list(map(str, arguments)), spark)
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_command_line_from_arriving_text_and_back(spark, tmp_path, run):
+    texts, model = [f"Sentence number {n} is here." for n in range(60)], ["--tokenizer", "piece_bpe_32k.model"]
+    lines = "\n".join(json.dumps({"text": text}) for text in texts)
+    make_files(tmp_path, {"corpus/a.json": lines, "run.yaml": CONFIG, "logs/training_1.log": "one\ntw"})
+    shards, twice, config = tmp_path / "out/shards", tmp_path / "twice", ["--config", tmp_path / "run.yaml"]
+    options = ["--format", "json", "--tokens-per-shard", 100, "--budget", 500, *model]
+    assert "5 shards, 500 tokens" in run("watch", tmp_path / "corpus", shards.parent, *options)
+
+    run("concatenate", shards, shards, twice, "--tokens-per-shard", 300)
+    assert run("show", twice, "--start", 500, "--tokens", 3, *model) == "Sentence number\n"
+    run("recover", twice, tmp_path / "documents", *model)
+    assert tuples(spark.read.parquet(f"{tmp_path}/documents")["doc_no", "text"])[:50] == list(enumerate(texts[:50]))
+    assert "|1000 " in run("index", twice, tmp_path / "table")
+
+    assert "|1000 " in run("extract", twice, tmp_path / "extract", *config)
+    run("batches", twice, tmp_path / "whole", *config)
+    run("batches", tmp_path / "extract", tmp_path / "part", "--from-extract", *config)
+    whole, part = (read_rank(spark, f"{tmp_path}/{name}", 0, rank=1).collect() for name in ("whole", "part"))
+    assert whole == part != []
+    assert run("follow", tmp_path / "logs", tmp_path / "followed") == "training_1.log: 1 lines\none\ntw\n"
+
+
+def test_command_line_from_corpus_to_resumed_batches(spark, data_root, tmp_path, capsys, run):
     shards, config = tmp_path / "shards", tmp_path / "run.yaml"
     config.write_text(CONFIG)
     options = ["--tokenizer", "piece_bpe_32k.model", "--tokens-per-shard", 1_000, "--budget", 2_500]

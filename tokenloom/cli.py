@@ -9,10 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokenloom.functions.arithmetic import as_long
+from tokenloom.functions.token_arrays import concatenate
 from tokenloom.operators.placement import plan_runs, single_run
+from tokenloom.operators.recovery import recover_documents
 from tokenloom.operators.shuffle import hash_order
+from tokenloom.operators.spans import clip_spans, slice_ids
 from tokenloom.operators.stages import plan_stages, stage_ranges, with_progress
 from tokenloom.operators.twister import twister_order
+from tokenloom.plans.extracts import open_extract, write_extract
 from tokenloom.plans.folders import open_folders
 from tokenloom.plans.loading import write_batches, write_resumed_batches
 from tokenloom.plans.monitoring import (
@@ -21,17 +26,22 @@ from tokenloom.plans.monitoring import (
     run_status_on_disk,
     storage_usage_on_disk,
 )
-from tokenloom.plans.preparation import extend_corpus, prepare_corpus
+from tokenloom.plans.preparation import PreparationReport, extend_corpus, prepare_corpus
 from tokenloom.plans.restarts import find_restart_on_disk
 from tokenloom.plans.text_corpus import TextFiles, prepare_files
+from tokenloom.plans.transfer import concatenate_datasets
 from tokenloom.scratch import checkpoint
 from tokenloom.session import build_session
-from tokenloom.settings import FULL_RUN, SHARD_PREFIX, TEST_RUN, TRIAL_RUN, WIDE_RUN, ShardSettings
+from tokenloom.settings import FULL_RUN, MANIFEST_NAME, SHARD_PREFIX, TEST_RUN, TRIAL_RUN, WIDE_RUN, ShardSettings
+from tokenloom.sources.block_table import write_block_table
 from tokenloom.sources.corpus import Corpus
-from tokenloom.sources.filesystem import qualify
+from tokenloom.sources.filesystem import qualify, read_json
 from tokenloom.sources.listing import folder_table
 from tokenloom.sources.run_configs import read_run_configs
-from tokenloom.sources.tables import SCHEMAS, literal_table
+from tokenloom.sources.tables import SCHEMAS, literal_table, write_table
+from tokenloom.sources.token_shards import scan_shards
+from tokenloom.streaming.log_files import LogFollower
+from tokenloom.streaming.text_files import FileShardStream
 from tokenloom.tokenizing.pretrained import PretrainedTokenizer
 from tokenloom.training.trainer import Trainer
 
@@ -63,11 +73,24 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
         report = extend_corpus(spark, corpus, args.output, tokenizer, settings)
     else:
         report = prepare_corpus(spark, corpus, args.output, tokenizer, settings, args.if_exists)
+    _print_report(report)
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    tokenizer = PretrainedTokenizer(spark, args.tokenizer, args.eos_token_id)
+    settings = ShardSettings(args.tokens_per_shard, args.budget, args.prefix)
+    job = FileShardStream(spark, args.output, TextFiles(args.corpus, format=args.format), tokenizer, settings)
+    job.watch(args.every).awaitTermination()
+    _print_report(job.report())
+
+
+def _print_report(report: PreparationReport) -> None:
     print(f"{report.num_shards} shards, {report.total_tokens:,} tokens, {report.null_texts_skipped} null texts skipped")
 
 
 def _batches(spark: SparkSession, args: argparse.Namespace) -> None:
-    streams, order = open_folders(folder_table(spark, [args.shards]), args.prefix), ORDERS[args.order]
+    order, folders = ORDERS[args.order], folder_table(spark, [args.shards])
+    streams = open_extract(spark, args.shards, run_id=0) if args.from_extract else open_folders(folders, args.prefix)
     if args.progress or args.checkpoints:
         loaded = write_resumed_batches(_saved_progress(spark, args), streams, args.output, args.skip_consumed, order)
     elif args.preset:
@@ -94,6 +117,44 @@ def _saved_progress(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return restart.stages
 
 
+def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    streams = open_folders(folder_table(spark, [args.shards]), args.prefix)
+    extract = write_extract(*read_run_configs(spark, [args.config]), streams, args.output, ORDERS[args.order])
+    _show_all(extract.runs.drop("dataset_id"), "run_id")
+    print(f"{streams.bytes_read.value:,} bytes of tokens read")
+
+
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    folders = folder_table(spark, args.folders)
+    indexed = write_block_table(open_folders(folders, args.prefix), args.output)
+    _show_all(folders.join(indexed.lengths, "dataset_id"), "dataset_id")
+
+
+def _concatenate(spark: SparkSession, args: argparse.Namespace) -> None:
+    manifests = (read_json(f"{qualify(spark, folder)}/{MANIFEST_NAME}") or {} for folder in args.folders)
+    facts, *others = ({name: m.get(name) for name in ("tokenizer", "vocab_size", "eos_token_id")} for m in manifests)
+    if None in facts.values() or any(other != facts for other in others):
+        raise ValueError("the folders need manifests that name the same tokenizer")
+    folders, origin = folder_table(spark, args.folders), facts | {"source": ", ".join(args.folders)}
+    streams = open_folders(folders, args.prefix)
+    starts = concatenate_datasets(streams, args.output, origin, args.tokens_per_shard, args.prefix, args.overwrite)
+    _show_all(folders.join(starts, "dataset_id"), "dataset_id")
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    streams = open_folders(folder_table(spark, [args.shards]), args.prefix)
+    documents = recover_documents(streams, PretrainedTokenizer(spark, args.tokenizer, args.eos_token_id))
+    print(f"{write_table(documents.drop('dataset_id'), args.output).count():,} documents")
+
+
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    first, end = as_long(args.start), as_long(args.start + args.tokens)
+    blocks = scan_shards(spark, args.shards, (F.col("stop") > first) & (F.col("start") < end), args.prefix)
+    pieces = slice_ids(clip_spans(blocks.withColumn("n_tokens", F.size("ids")), first, end))
+    tokenizer = PretrainedTokenizer(spark, args.tokenizer, args.eos_token_id)
+    print(tokenizer.decode(pieces.agg(concatenate("start").alias("ids"))).first().text)
+
+
 def _rehearse(spark: SparkSession, args: argparse.Namespace) -> None:
     streams = open_folders(folder_table(spark, [args.shards]), args.prefix)
     trainer = Trainer(spark, args.checkpoints)
@@ -119,6 +180,13 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
         _show_all(storage_usage_on_disk(runs).drop("run_id"), "last_modified")
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = LogFollower(spark, args.output)
+    job.follow(args.logs, args.every).awaitTermination()
+    for log in job.tails().orderBy("path").toLocalIterator():
+        print(f"{log.path}: {log.n_lines:,} lines", *log.tail, sep="\n")
+
+
 def _show_all(report: DataFrame, order: str) -> None:
     report = checkpoint(report)
     if n_rows := report.count():
@@ -131,21 +199,22 @@ def _parser() -> argparse.ArgumentParser:
 
     prepare = commands.add_parser("prepare", help="tokenize a corpus into shard files and a manifest")
     prepare.set_defaults(run=_prepare)
-    prepare.add_argument("corpus")
-    prepare.add_argument("output")
-    prepare.add_argument("--tokenizer", required=True, help="a SentencePiece .model or tokenizers .json file")
-    prepare.add_argument("--eos-token-id", type=int)
     prepare.add_argument("--subset", default=Corpus.subset)
     prepare.add_argument("--split", default=Corpus.split)
-    prepare.add_argument("--format", default=Corpus.format)
     prepare.add_argument("--text-only", action="store_true", help="take files below <corpus>/<subset>/<split> in order")
-    prepare.add_argument("--budget", type=int, default=ShardSettings.budget)
-    prepare.add_argument("--no-budget", dest="budget", action="store_const", const=None)
-    prepare.add_argument("--tokens-per-shard", type=int, default=ShardSettings.tokens_per_shard)
     prepare.add_argument("--keep-partial", action="store_true", help="also write an incomplete last shard")
     prepare.add_argument("--document-batch", type=int, help="use only whole batches of this many documents")
     prepare.add_argument("--if-exists", choices=["error", "resume", "extend", "overwrite"], default="error")
 
+    watch = commands.add_parser("watch", help="tokenize text-only files into <output>/shards as they arrive")
+    watch.set_defaults(run=_watch)
+    for command in (prepare, watch):
+        command.add_argument("corpus")
+        command.add_argument("output")
+        command.add_argument("--format", default=Corpus.format)
+        command.add_argument("--budget", type=int, default=ShardSettings.budget)
+        command.add_argument("--no-budget", dest="budget", action="store_const", const=None)
+
     batches = commands.add_parser("batches", help="turn a shard folder into each rank's micro-batches")
     batches.set_defaults(run=_batches)
     batches.add_argument("shards")
@@ -158,7 +227,33 @@ def _parser() -> argparse.ArgumentParser:
     restart.add_argument("--checkpoints", help="the run's checkpoint folder, to resume from its newest complete one")
     batches.add_argument("--step", type=int, help="the checkpoint in that folder to take instead")
     batches.add_argument("--no-skip", dest="skip_consumed", action="store_false", help="restart at the first sample")
-    batches.add_argument("--order", choices=ORDERS, default="hash")
+    batches.add_argument("--from-extract", action="store_true", help="<shards> is the output of extract")
+
+    extract = commands.add_parser("extract", help="store only the tokens that a run will train on")
+    extract.set_defaults(run=_extract)
+    extract.add_argument("shards")
+    extract.add_argument("output")
+    extract.add_argument("--config", required=True, help="the trainer's YAML file")
+
+    index = commands.add_parser("index", help="load shard folders into a Parquet table with an index")
+    index.set_defaults(run=_index)
+    join = commands.add_parser("concatenate", help="write several shard folders end to end as one")
+    join.set_defaults(run=_concatenate)
+    join.add_argument("--overwrite", action="store_true")
+    for command in (index, join):
+        command.add_argument("folders", nargs="+")
+        command.add_argument("output")
+
+    recover = commands.add_parser("recover", help="write a shard folder as a table of readable documents")
+    recover.set_defaults(run=_recover)
+    recover.add_argument("shards")
+    recover.add_argument("output")
+
+    show = commands.add_parser("show", help="print the text at a position of a shard folder")
+    show.set_defaults(run=_show)
+    show.add_argument("shards")
+    show.add_argument("--start", type=int, default=0)
+    show.add_argument("--tokens", type=int, default=256)
 
     rehearse = commands.add_parser("rehearse", help="train a bigram model on a run's batches, or go on doing so")
     rehearse.set_defaults(run=_rehearse)
@@ -175,6 +270,20 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("logs")
     monitor.add_argument("checkpoints")
 
-    for command in (prepare, batches, rehearse, check):
+    follow = commands.add_parser("follow", help="collect the new lines of growing logs, and show each log's end")
+    follow.set_defaults(run=_follow)
+    follow.add_argument("logs")
+    follow.add_argument("output")
+
+    for command in (prepare, watch, recover, show):
+        command.add_argument("--tokenizer", required=True, help="a SentencePiece .model or tokenizers .json file")
+        command.add_argument("--eos-token-id", type=int)
+    for command in (prepare, watch, join):
+        command.add_argument("--tokens-per-shard", type=int, default=ShardSettings.tokens_per_shard)
+    for command in (batches, extract):
+        command.add_argument("--order", choices=ORDERS, default="hash")
+    for command in (watch, follow):
+        command.add_argument("--every", help="keep running, and look this often, such as '1 minute'")
+    for command in (prepare, watch, batches, extract, index, join, recover, show, rehearse, check):
         command.add_argument("--prefix", default=SHARD_PREFIX, help="start of the shard file names")
     return parser

@@ -11,9 +11,9 @@ from tokenloom.functions.paths import base_name, looks_like_shard
 from tokenloom.operators.shard_files import loader_files
 from tokenloom.scratch import checkpoint
 from tokenloom.settings import MANIFEST_NAME, SHARD_PREFIX
-from tokenloom.sources import filesystem
+from tokenloom.sources import commits, filesystem
 from tokenloom.sources.file_streams import MAX_GAP_TOKENS, FileStreams
-from tokenloom.sources.file_tasks import act_on_each, spread_files
+from tokenloom.sources.file_tasks import act_on_each, for_each_file, spread_files
 from tokenloom.sources.listing import folder_table, list_folders
 from tokenloom.sources.manifests import fetch_manifests, parse_manifests
 from tokenloom.sources.shard_reader import read_layouts
@@ -27,10 +27,11 @@ def claim_folders(folders: DataFrame, prefix: str, overwrite: bool) -> DataFrame
 
     A folder that is not empty is refused unless ``overwrite`` is set. Then the manifests and after them the
     old shards are moved, by all cores, under ``_superseded``, where no loader looks. Nothing is deleted.
-    Returns the rows once all are claimed.
+    Until it has a manifest or ``commit_folders`` is called, the folder cannot be loaded. Returns the rows once all
+    are claimed.
     """
     if not overwrite:
-        return act_on_each(folders, lambda row: _require_empty(row["folder"]))
+        return act_on_each(folders, lambda row: commits.begin(row["folder"]))
     archive = f"{SUPERSEDED_FOLDER}/{uuid.uuid4().hex}"
 
     def supersede(row: dict) -> None:
@@ -38,10 +39,16 @@ def claim_folders(folders: DataFrame, prefix: str, overwrite: bool) -> DataFrame
         if filesystem.describe(row["path"]):  # An earlier attempt of the task may have moved it.
             filesystem.move(row["path"], f"{folder}/{archive}/{name}.old")
 
+    folders = act_on_each(folders, lambda row: commits.mark(row["folder"], commits.WRITING))
     entries, name = checkpoint(list_folders(spread_files(folders.select("folder")))), base_name("path")
     act_on_each(entries.where(name.isin(MANIFEST_NAME, JOURNAL_NAME)), supersede)
     act_on_each(entries.where(looks_like_shard(name, prefix)), supersede)
-    return checkpoint(folders)
+    return folders
+
+
+def commit_folders(folders: DataFrame) -> None:
+    """Declare each row's claimed ``folder`` complete."""
+    act_on_each(folders, lambda row: commits.mark(row["folder"], commits.COMMITTED))
 
 
 def claim_folder(spark: SparkSession, folder: str, prefix: str, overwrite: bool) -> None:
@@ -49,7 +56,7 @@ def claim_folder(spark: SparkSession, folder: str, prefix: str, overwrite: bool)
     if overwrite and filesystem.children(folder):
         claim_folders(folder_table(spark, [folder]), prefix, overwrite)
     else:
-        _require_empty(folder)
+        commits.begin(folder)
 
 
 def shard_layouts(folders: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
@@ -61,8 +68,8 @@ def shard_layouts(folders: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
 def folder_inventory(folders: DataFrame, layouts: DataFrame) -> DataFrame:
     """Per dataset: ``n_shards`` and ``n_tokens`` in its folder, and the ``problem`` that bars loading it.
 
-    The problem is ``no_shards``, ``unnumbered_file`` (which a loader that takes every matching name would
-    read), ``damaged_file``, ``repeated_number``, ``manifest_differs`` or null.
+    The problem is ``no_shards``, ``unfinished`` (its job has not committed), ``unnumbered_file`` (which a loader
+    that takes every matching name would read), ``damaged_file``, ``repeated_number``, ``manifest_differs`` or null.
     A folder needs no manifest, but one that it has must agree with the files.
     """
     found = layouts.groupBy("dataset_id").agg(
@@ -73,10 +80,13 @@ def folder_inventory(folders: DataFrame, layouts: DataFrame) -> DataFrame:
         F.count_distinct("shard_no").alias("n_numbers"),
         F.max("shard_no").alias("last_no"),
     )
-    manifests = parse_manifests(fetch_manifests(spread_files(folders.select("dataset_id", "folder"))))
+    listed = spread_files(folders.select("dataset_id", "folder"))
+    states = for_each_file(listed, lambda row: [{"open": commits.is_unfinished(row["folder"])}], "open boolean")
+    manifests = parse_manifests(fetch_manifests(states))
     agrees = F.expr("num_shards <=> n_shards AND num_shards <=> last_no + 1 AND total_tokens <=> n_tokens")
     problem = (
         F.when(F.isnull("n_shards"), "no_shards")
+        .when(F.col("open"), "unfinished")
         .when(F.col("n_unnumbered") > 0, "unnumbered_file")
         .when(F.col("n_damaged") > 0, "damaged_file")
         .when(F.col("n_numbers") < F.col("n_shards"), "repeated_number")
@@ -98,8 +108,3 @@ def open_folders(folders: DataFrame, prefix: str = SHARD_PREFIX, max_gap: int =
     if bad := folder_inventory(folders, layouts).where(F.isnotnull("problem")).first():
         raise ValueError(f"cannot load {bad.folder}: {bad.problem}")
     return FileStreams(layouts, max_gap)
-
-
-def _require_empty(folder: str) -> None:
-    if filesystem.children(folder):
-        raise FileExistsError(f"{folder} is not empty")

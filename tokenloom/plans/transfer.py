@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tokenloom.functions.paths import SHARD_SUFFIX, base_name, shard_name, shard_number
 from tokenloom.operators.blocks import SHARD_KEY, TokenStreams, reshard, reshard_sources, shard_checksums
 from tokenloom.operators.joins import lookup_join
+from tokenloom.operators.running import running_totals_by_any_key
 from tokenloom.operators.shards import cut_shards
-from tokenloom.plans.folders import claim_folders
+from tokenloom.plans.folders import claim_folder, claim_folders, commit_folders
 from tokenloom.scratch import checkpoint, new_folder
 from tokenloom.settings import PRODUCTION_SHARD_TOKENS, SHARD_PREFIX, require_positive
 from tokenloom.sources.filesystem import qualify
@@ -22,6 +23,7 @@ from tokenloom.sources.manifests import MANIFEST_SCHEMA, fetch_manifests, parse_
 from tokenloom.sources.shard_reader import decode_contents, read_blocks, read_layouts
 from tokenloom.sources.shard_writer import write_shard_files
 from tokenloom.sources.tables import SCHEMAS, write_table
+from tokenloom.sources.token_shards import save_shards
 
 
 class Imported(NamedTuple):
@@ -77,10 +79,35 @@ def export_datasets(
     """
     require_positive(tokens_per_shard=tokens_per_shard)
     folder = F.concat_ws("/", F.lit(qualify(streams.blocks.sparkSession, output)), "dataset_id")
-    claim_folders(streams.lengths.select(folder.alias("folder")), prefix, overwrite)
+    claimed = claim_folders(streams.lengths.select(folder.alias("folder")), prefix, overwrite)
     pieces = cut_shards(streams.spans().drop("shard_no", "block_no"), tokens_per_shard)
     path = F.concat_ws("/", folder, shard_name("shard_no", prefix))
-    return write_shard_files(pieces, SHARD_KEY, path, length=F.col("shard_tokens"))
+    receipts = write_shard_files(pieces, SHARD_KEY, path, length=F.col("shard_tokens"))
+    commit_folders(claimed)
+    return receipts
+
+
+def concatenate_datasets(
+    streams: TokenStreams,
+    folder: str,
+    origin: Mapping,
+    tokens_per_shard: int = PRODUCTION_SHARD_TOKENS,
+    prefix: str = SHARD_PREFIX,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Write all streams end to end, by ``dataset_id``, as one folder, for a trainer that reads only one.
+
+    Returns each dataset's ``stream_tokens`` and ``dataset_start`` in the new stream. See ``save_shards``.
+    """
+    spark, lengths = streams.blocks.sparkSession, checkpoint(streams.lengths)
+    claim_folder(spark, qualify(spark, folder), prefix, overwrite)
+    before = {"dataset_start": "stream_tokens"}
+    starts = checkpoint(running_totals_by_any_key(lengths, group=[], order=["dataset_id"], before=before))
+    placed = lookup_join(streams.index.drop("stream_tokens"), starts, ["dataset_id"], salt_by=["start"])
+    spans = streams.spans(placed).selectExpr("dataset_start + start AS start", "n_tokens", "ids")
+    total_tokens = lengths.agg(F.zeroifnull(F.sum("stream_tokens"))).first()[0]
+    save_shards(spans, total_tokens, folder, origin, tokens_per_shard, prefix)
+    return starts
 
 
 def rebuild_manifests(datasets: DataFrame, shards: DataFrame, output: str) -> DataFrame:

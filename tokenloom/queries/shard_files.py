@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.paths import base_name
 from tokenloom.functions.token_arrays import concatenate, id_sum, length_of
-from tokenloom.operators.blocks import SHARD_KEY, block_sizes, shard_sizes
+from tokenloom.operators.blocks import SHARD_KEY, block_sizes, shard_checksums, shard_sizes
 from tokenloom.operators.shard_files import check_folders, compare_loader_stream, find_shards, reconcile
+from tokenloom.plans import transfer
 from tokenloom.plans.monitoring import shard_listing
 from tokenloom.plans.transfer import ShardTable, export_datasets, import_contents, rebuild_manifests
 from tokenloom.queries import sql_parts as sql
-from tokenloom.queries.inputs import SMALL_SHARDS, stored_streams
+from tokenloom.queries.inputs import SMALL_SHARDS, stored_streams, table_tokenizer
 from tokenloom.scratch import new_folder
 from tokenloom.settings import SHARD_PREFIX
 from tokenloom.sources.manifests import MANIFEST_SCHEMA, parse_manifests
-from tokenloom.sources.tables import read_table, read_tables, write_table
+from tokenloom.sources.tables import read_table, read_tables, table_path, write_table
+from tokenloom.sources.token_shards import scan_shards
 
 
 def check_data_folders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +133,21 @@ WRITE_TOKEN_SHARDS_SQL = f"""
     FROM stream GROUP BY 1, 2"""
 
 
+def concatenate_datasets(spark: SparkSession, data_dir: str, tokens_per_shard: int = 100_000) -> DataFrame:
+    """Commit all stored datasets as one folder, for a trainer that reads only one; describes its files as read back."""
+    origin = table_tokenizer(spark, data_dir).facts() | {"source": table_path(data_dir, "shard_blocks")}
+    folder = new_folder(spark, "concatenated")
+    transfer.concatenate_datasets(stored_streams(spark, data_dir), folder, origin, tokens_per_shard)
+    return shard_checksums(scan_shards(spark, folder).withColumn("dataset_id", F.lit(0))).drop("dataset_id")
+
+
+CONCATENATE_DATASETS_SQL = f"""
+    WITH {sql.STREAM}, whole AS (SELECT token, row_number() OVER (ORDER BY dataset_id, pos) - 1 AS pos FROM stream)
+    SELECT pos // 100000 AS shard_no, count(*) AS n_tokens,
+           ((sum(token * (pos % 100000 + 1)) + {2**63}) % {2**64} - {2**63})::BIGINT AS checksum
+    FROM whole GROUP BY 1"""
+
+
 def merge_shard_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert uploaded shard files into a copy of the stored datasets; returns every shard afterwards."""
     blocks, uploads = read_tables(spark, data_dir, "shard_blocks", "shard_uploads")

@@ -58,25 +58,34 @@ def write_shard_files(pieces: DataFrame, keys: Sequence[str], path: Column, leng
     Returns:
         ``keys`` and the ``RECEIPT_FIELDS``. All files are in place when the function returns.
     """
-    spark = pieces.sparkSession
-    ship_package(spark)
-    ordered = (
-        pieces.repartition(parallelism(spark), *keys)
-        .sortWithinPartitions(*keys, "start")
-        .select(*keys, path.alias("path"), length.cast("bigint").alias("n_tokens"), "ids")
-    )
+    ordered = arrange_files(pieces, keys, path, length)
     schema = extended_schema(ordered.select(*keys), RECEIPT_FIELDS)
     arrow_schema = to_arrow_schema(schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = groupby(_file_parts(batches), key=lambda part: part[0])
-        receipts = (_write_file(file, (ids for _, ids in parts)) for file, parts in files)
+        receipts = write_files(batches)
         while rows := list(islice(receipts, _RECEIPTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return checkpoint(ordered.mapInArrow(write, schema))
 
 
+def arrange_files(pieces: DataFrame, keys: Sequence[str], path: Column, length: Column) -> DataFrame:
+    """The pieces of ``write_shard_files`` in the order in which ``write_files`` takes them."""
+    ship_package(pieces.sparkSession)
+    return (
+        pieces.repartition(parallelism(pieces.sparkSession), *keys)
+        .sortWithinPartitions(*keys, "start")
+        .select(*keys, path.alias("path"), length.cast("bigint").alias("n_tokens"), "ids")
+    )
+
+
+def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Write the files of one task, giving the receipt of each."""
+    files = groupby(_file_parts(batches), key=lambda part: part[0])
+    return (_write_file(file, (ids for _, ids in parts)) for file, parts in files)
+
+
 def _file_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
     """Split batches where the path changes, into the file's description and its ids in that batch."""
     for batch in batches:
