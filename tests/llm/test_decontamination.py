@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from tests.helpers import read_rows
+from tests.helpers import read_rows, tuples
 from tests.llm.corpora import documents, prose, with_clashes
 from tokenloom.llm import bm25, queries
 from tokenloom.llm.decontamination import LeakSettings, drop_leaks, mark_leaks
@@ -87,6 +88,61 @@ def test_planted_leaks_and_odd_rows(spark, index_bytes):
         assert [leak.item_id for leak in row.leaks] == cases[row.doc_id or 0][1]
 
 
+def brute_force(items, text):
+    """Score every passage against every piece, and compare the words around it with the item's one by one."""
+    items, words = {item_id: (question.split(), answer.split()) for item_id, question, answer in items}, text.split()
+    pieces = [
+        (item_id, Counter(pairwise((question + answer)[: end + 64][-64:])))
+        for item_id, (question, answer) in items.items()
+        for end in range(0, len(question + answer), 64)
+    ]
+    holders = Counter(term for _, terms in pieces for term in terms)
+    rarity = {term: math.log(1 + (len(pieces) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
+    mean_length, best = np.mean([terms.total() for _, terms in pieces]), {}
+    for item_id, terms in pieces:
+        damping, (question, answer) = bm25.K1 * (1 - bm25.B + bm25.B * terms.total() / mean_length), items[item_id]
+        weights, own = {term: rarity[term] * n / (n + damping) for term, n in terms.items()}, question + answer
+        for start in range(0, len(words), 64):
+            asked = set(pairwise(words[start : start + 129]))
+            score = sum(weights[term] for term in asked & weights.keys()) / sum(weights.values())
+            if score >= 0.3:
+                around = f" {' '.join(words[max(start - len(own), 0) : start + 128 + len(own)])} "
+                runs = [first for first in range(len(own) - 2) if f" {' '.join(own[first : first + 3])} " in around]
+                repeated = [any(first <= place < first + 3 for first in runs) for place in range(len(own))]
+                overlaps = np.mean(repeated[: len(question)]), np.mean(repeated[len(question) :])
+                if min(overlaps) >= 0.5:
+                    best[item_id] = max(best.get(item_id, ()), (round(score, 9), *overlaps))
+    return [(item_id, *map(pytest.approx, best[item_id])) for item_id in sorted(best)]
+
+
+@pytest.mark.parametrize("index_bytes", [1 << 20, 4_000, 300])
+def test_leaks_equal_brute_force_however_the_index_is_cut(spark, index_bytes):
+    template, generator = prose("template", 30), random.Random(5)
+    items = [(n, f"{template} {prose(n, 20)}", "none of the above") for n in range(40)]
+    items += [(n, prose(n, generator.randint(10, 150), 40), prose(-n, 8, 40)) for n in range(40, 80)]
+    texts = [f"{template} none of the above"]
+    for _, question, answer in items[::3]:
+        edited = (word if generator.random() > 0.15 else "other" for word in f"{question} {answer}".split())
+        texts.append(f"{prose(question, generator.randint(0, 200), 40)} {' '.join(edited)} {prose(answer, 70, 40)}")
+    settings = LeakSettings(index_bytes=index_bytes)
+    marked = mark_leaks(documents(spark, enumerate(texts)), items_table(spark, items), settings)
+    expected = [brute_force(items, text) for text in texts]
+    assert [list(map(tuple, row.leaks)) for row in sorted(marked.collect())] == expected
+    assert expected[0] == [] and sum(map(bool, expected)) > 15
+
+
+def test_an_item_without_spaces_is_found_inside_a_sentence(spark):
+    item = (1, "阿德尔老城里流过的是哪一条河", "缓慢的绿色米伦河")
+    rows = [(1, f"他昨天问我{item[1]}我说是{item[2]}然后就走了"), (2, "他昨天问我老城里的河是什么颜色")]
+    assert tuples(drop_leaks(documents(spark, rows), items_table(spark, [item]))) == rows[1:]
+
+
+def test_a_score_and_overlaps_exactly_at_their_thresholds_count(spark):
+    items, settings = items_table(spark, [(1, "a b c d e f", "g h i j k l")]), LeakSettings(min_score=4 / 11)
+    (leak,) = mark_leaks(documents(spark, [(1, "a b c x j k l")]), items, settings).first().leaks
+    assert tuple(leak) == (1, pytest.approx(4 / 11), 0.5, 0.5)
+
+
 def test_dropping_keeps_clean_rows_as_they_are(spark):
     frame = with_clashes(documents(spark, [(1, f"{QUESTION} {ANSWER}"), (2, "clean"), (3, None)]), "leaks")
     assert drop_leaks(frame, items_table(spark)).collect() == frame.where("doc_id > 1").collect()

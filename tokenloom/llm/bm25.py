@@ -5,6 +5,8 @@ Many queries are answered together: each step moves the cursors of all of them.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from tokenloom.llm.words import enumerate_runs
@@ -16,6 +18,22 @@ B = 0.75
 _UNIT = 1 << 30
 
 
+class Statistics(NamedTuple):
+    """What BM25 knows of a collection: its non-empty entries, their total length, and the entries with each term."""
+
+    n_entries: int
+    total_length: int
+    terms: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, entries: np.ndarray, terms: np.ndarray) -> Statistics:
+        """Count the occurrences that ``BM25Index`` takes. The distinct terms come out sorted."""
+        vocabulary, numbers = np.unique(terms, return_inverse=True)
+        holders = np.bincount(np.unique(entries << 32 | numbers) & 0xFFFFFFFF)
+        return cls(len(np.unique(entries)), len(terms), vocabulary, holders)
+
+
 class BM25Index:
     """Posting lists cut into blocks, with the largest weight of every list and every block.
 
@@ -25,17 +43,19 @@ class BM25Index:
     Args:
         entries, terms: for every occurrence of a term, the number of its entry and the term's hash.
         block_size: postings per block.
+        whole: the statistics of the collection, if these entries are only a part of it.
     """
 
-    def __init__(self, entries: np.ndarray, terms: np.ndarray, block_size: int = 16):
+    def __init__(self, entries: np.ndarray, terms: np.ndarray, block_size: int = 16, whole: Statistics | None = None):
+        whole = whole or Statistics.of(entries, terms)
         self._vocabulary, terms = np.unique(terms, return_inverse=True)
         lengths, n_terms = np.bincount(entries), len(self._vocabulary)
         self._end = len(lengths)
         postings, frequencies = np.unique(self._key(terms, entries), return_counts=True)
         terms, entries = np.divmod(postings, self._end + 1)
-        holders = np.bincount(terms)[terms]
-        rarity = np.log(1 + (self._end - holders + 0.5) / (holders + 0.5))
-        relative_length = lengths[entries] * self._end / lengths.sum()
+        holders = whole.holders[np.searchsorted(whole.terms, self._vocabulary)][terms]
+        rarity = np.log(1 + (whole.n_entries - holders + 0.5) / (holders + 0.5))
+        relative_length = lengths[entries] * whole.n_entries / whole.total_length
         weights = rarity * frequencies * (K1 + 1) / (frequencies + K1 * (1 - B + B * relative_length))
         weights = np.ceil(_UNIT * weights / np.bincount(entries, weights)[entries]).astype(np.int64)
 

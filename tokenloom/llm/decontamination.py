@@ -5,29 +5,37 @@ length that overlap by half, so a copied piece lies whole in some passage. Each
 block-max WAND retrieves every piece above the threshold. Retrieval only proposes: an item has leaked if
 the text around the passage also repeats enough of its question and of its answer, in order.
 
-The index goes to the documents, which are read once and never shuffled.
+The index goes to the documents, which are read once and never shuffled. A small one is broadcast. A large one is
+built by tasks in parts, all weighted by the statistics of the whole benchmark, and kept in the shared folder; a task
+takes some tens of megabytes of its documents through one part after another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long, div
-from tokenloom.llm.bm25 import BM25Index
-from tokenloom.llm.tasks import apply_to_texts, readable, spare_name
-from tokenloom.llm.words import RunHashes, Words, covered, enumerate_runs, letters_and_digits
-from tokenloom.operators.joins import broadcast_if_small
+from tokenloom.llm.bm25 import BM25Index, Statistics
+from tokenloom.llm.tasks import chunks_of, prepare_tasks, readable, spare_name
+from tokenloom.llm.words import RunHashes, Words, bytes_of, covered, enumerate_runs, letters_and_digits
 from tokenloom.operators.running import integer_buckets, running_totals
-from tokenloom.scratch import stage
+from tokenloom.scratch import new_folder, stage
 from tokenloom.settings import require_positive
+from tokenloom.sources import filesystem
+
+# Scripts that put no space between words, and in which every character therefore counts as one.
+UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+# The documents for which each part of a stored index is loaded once.
+SWEEP_BYTES = 64 << 20
 
 _LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 _FIGURES = dict.fromkeys(["score", "question_overlap", "answer_overlap"], pa.float64())
@@ -45,8 +53,7 @@ class LeakSettings:
         run_words: a word of an item counts as repeated if it lies in a shared run of this many.
         min_overlap: the share of the question's words, and of the answer's, that must be repeated.
         answer_share: the share of its words, from the end, that is the answer of an item given as one text.
-        index_bytes: the most item text that is indexed and broadcast at once. A larger benchmark takes one
-            pass over the documents for each such part, which is weighted as a benchmark of its own.
+        index_bytes: the most item text in one part of the index. It does not change the result.
     """
 
     term_words: int = 2
@@ -67,59 +74,81 @@ def mark_leaks(documents: DataFrame, items: DataFrame, settings: LeakSettings =
     """Add ``leaks``: the ``item_id``, ``score`` and overlaps of every item found in ``text``, by ``item_id``.
 
     ``items`` has ``item_id``, and either ``question`` and ``answer`` or one ``text``. Words are runs of
-    letters and digits, in any case. Null is the same as empty: such a document has no leaks, such an answer
-    or question asks for no overlap, and an item with fewer words than a term is never found. Repeated items
-    count once, and an item with a null id is reported under it. Without items nothing leaks.
+    letters and digits, in any case, or single characters of the ``UNSPACED_SCRIPTS``. Null is the same as empty: such
+    a document has no leaks, such an answer or question asks for no overlap, and an item with fewer words than a term
+    is never found. Repeated items count once, and an item with a null id is reported under it, last. Without items
+    nothing leaks. A score or overlap exactly at its threshold counts, and of several passages the best is reported.
 
-    Every document row gives one row, whatever its id or length. A column named ``leaks`` is replaced, and
-    others are kept.
+    Every document row gives one row, whatever its id or length, and an empty table none. A column named ``leaks``
+    is replaced, and others are kept.
     """
-    return _with_leaks(documents, items, settings, "leaks")
+    return documents.withColumn("leaks", _leaks(items, settings))
 
 
 def drop_leaks(documents: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """The rows, with all their columns, in which ``mark_leaks`` finds nothing."""
     name = spare_name(documents, "leaks")
-    return _with_leaks(documents, items, settings, name).where(F.array_size(name) == 0).drop(name)
+    return documents.withColumn(name, _leaks(items, settings)).where(F.array_size(name) == 0).drop(name)
+
+
+class HashedTexts(NamedTuple):
+    """The hashes of the words of some texts, and the number of each text's ``first`` word."""
+
+    first: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> HashedTexts:
+        """Split non-null texts into words."""
+        if bytes_of(texts)[0].max(initial=0) >= 0xE0:
+            texts = pc.replace_substring_regex(texts, UNSPACED_SCRIPTS, r" \0 ")
+        words = Words(texts, letters_and_digits)
+        return cls(words.first, words.hashes(ignore_case=True))
 
 
 class Benchmark:
-    """Items in memory: their BM25 index, and their words for the check of what it retrieves."""
+    """Items in memory: their words, and once it is built the BM25 index of their pieces."""
 
     def __init__(self, items: pa.Table, settings: LeakSettings):
         self._settings, self._ids = settings, items["item_id"].to_pylist()
         questions = items["question"].combine_chunks()
-        words = Words(questions, letters_and_digits)
-        self._question_words = words.counts
+        words = HashedTexts.of(questions)
+        self._question_words = np.diff(words.first)
         if "answer" in items.column_names:
-            answered = pc.binary_join_element_wise(questions, items["answer"].combine_chunks(), " ")
-            words = Words(answered, letters_and_digits)
+            words = HashedTexts.of(pc.binary_join_element_wise(questions, items["answer"].combine_chunks(), " "))
         else:
-            self._question_words -= (words.counts * settings.answer_share).astype(np.int64)
-        self._first, self._hashes = words.first, RunHashes(words.hashes(ignore_case=True))
-
+            self._question_words -= (self._question_words * settings.answer_share).astype(np.int64)
+        self._first, self._hashes = words.first, RunHashes(words.hashes)
+        self._item_of_piece, self._piece_in_item = enumerate_runs(-(-np.diff(words.first) // settings.piece_words))
+        self._index: BM25Index | None = None
+
+    def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
+        """The piece and the hash of every occurrence of a term."""
+        piece_words, term_words = self._settings.piece_words, self._settings.term_words
+        n_words = np.diff(self._first)[self._item_of_piece]
+        length = np.minimum(n_words, piece_words)
         # The last piece of a long item reaches back into the one before, so that no piece is a short stub.
-        self._item_of_piece, number = enumerate_runs(-(-words.counts // settings.piece_words))
-        n_words = words.counts[self._item_of_piece]
-        length = np.minimum(n_words, settings.piece_words)
-        start = words.first[self._item_of_piece] + np.minimum(number * settings.piece_words, n_words - length)
-        piece, place = enumerate_runs(np.maximum(length - settings.term_words + 1, 0))
-        self._index = BM25Index(piece, self._hashes.sliding(settings.term_words)[start[piece] + place])
-
-    def leaks_in(self, texts: pa.Array) -> pa.Array:
-        """The leaks of each text."""
-        words = Words(texts, letters_and_digits)
-        hashes, leaks = RunHashes(words.hashes(ignore_case=True)), [{} for _ in range(len(texts))]
+        start = self._first[self._item_of_piece] + np.minimum(self._piece_in_item * piece_words, n_words - length)
+        piece, place = enumerate_runs(np.maximum(length - term_words + 1, 0))
+        return piece, self._hashes.sliding(term_words)[start[piece] + place]
+
+    def indexed(self, whole: Statistics | None = None) -> Benchmark:
+        """Build the index, with the statistics of the whole benchmark if these items are a part of one."""
+        self._index = BM25Index(*self.occurrences(), whole=whole)
+        return self
+
+    def leaks_in(self, words: HashedTexts) -> Iterator[tuple[int, tuple]]:
+        """The number of a text and one of its leaks, for all of them."""
+        hashes, best = RunHashes(words.hashes), {}
         for text, start, item, score in self._retrieve(words, hashes):
             end, reach = start + 2 * self._settings.piece_words, self._first[item + 1] - self._first[item]
             around = np.clip([start - reach, end + reach], *words.first[text : text + 2])
             overlaps = self._overlaps(item, hashes, *around)
             if min(overlaps) >= self._settings.min_overlap:
-                leaks[text][item] = max((score, *overlaps), leaks[text].get(item, ()))
-        rows = [[(self._ids[item], *found[item]) for item in sorted(found)] for found in leaks]
-        return pa.array(rows, _LEAK_LISTS)
+                best[text, item] = max((score, *overlaps), best.get((text, item), ()))
+        return ((text, (self._ids[item], *figures)) for (text, item), figures in best.items())
 
-    def _retrieve(self, words: Words, hashes: RunHashes) -> Iterator[tuple[int, int, int, float]]:
+    def _retrieve(self, words: HashedTexts, hashes: RunHashes) -> Iterator[tuple[int, int, int, float]]:
         """The text, first word of the passage, item and score of every hit."""
         stride, term_words = self._settings.piece_words, self._settings.term_words
         position, terms = self._index.term_numbers(hashes.sliding(term_words))
@@ -146,36 +175,77 @@ class Benchmark:
         return tuple(float(part.mean()) if len(part) else 1.0 for part in (question, answer))
 
 
-def _with_leaks(documents: DataFrame, items: DataFrame, settings: LeakSettings, name: str) -> DataFrame:
-    parts = _parts(items, settings.index_bytes)
-    if len(parts) == 1:
-        return documents.withColumn(name, _leaks(parts[0], settings))
-
-    digest = F.sha2(readable("text"), 256)
-    passes = [stage(documents.select(digest.alias("digest"), F.explode(_leaks(part, settings)))) for part in parts]
-    found = reduce(DataFrame.union, passes).groupBy("digest").agg(F.array_sort(F.collect_set("col")).alias("leaks"))
-    found = broadcast_if_small(stage(found.select(F.struct("*").alias(name))))
-    marked = documents.join(found, digest == F.col(name).digest, "left")
-    return marked.withColumn(name, F.coalesce(F.col(name).leaks, F.array()))
-
-
-def _parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """The distinct items, in parts that pass ``max_bytes`` by at most one item."""
-    separate = {"question", "answer"} <= set(items.columns)
+def _leaks(items: DataFrame, settings: LeakSettings) -> Column:
+    spark, separate = items.sparkSession, {"question", "answer"} <= set(items.columns)
+    prepare_tasks(spark)
     sources = {"question": "question", "answer": "answer"} if separate else {"question": "text"}
     texts = {name: readable(source) for name, source in sources.items()}
     items = items.withColumns({"item_id": as_long("item_id"), **texts}).select("item_id", *texts).distinct()
     n_bytes = sum(map(F.octet_length, texts), F.lit(8))
-    if items.agg(F.zeroifnull(F.sum(n_bytes))).first()[0] <= max_bytes:
-        return [items]
+    if items.agg(F.zeroifnull(F.sum(n_bytes))).first()[0] <= settings.index_bytes:
+        benchmark = spark.sparkContext.broadcast(Benchmark(items.toArrow(), settings).indexed())
+        return _searched(lambda: [benchmark.value], sweep_bytes=0)
+
     keyed = stage(items.withColumn("key", F.xxhash64(*items.columns)))
     placed = running_totals(keyed, group=[], order=["key"], buckets=integer_buckets("key"), before={"offset": n_bytes})
-    placed = stage(placed.select(*items.columns, div("offset", max_bytes).alias("part")))
-    return [placed.where(F.col("part") == part).drop("part") for (part,) in placed.select("part").distinct().collect()]
-
-
-def _leaks(items: DataFrame, settings: LeakSettings) -> Column:
-    spark = items.sparkSession
-    table = items.toArrow().sort_by([(column, "ascending") for column in items.columns])
-    benchmark = spark.sparkContext.broadcast(Benchmark(table, settings))
-    return apply_to_texts(spark, lambda texts: benchmark.value.leaks_in(texts), _LEAKS, "text")
+    parts = stage(placed.select(*items.columns, div("offset", settings.index_bytes).alias("part")))
+    paths = _store_parts(parts, settings)
+    return _searched(lambda: map(_load_part, paths), SWEEP_BYTES)
+
+
+def _store_parts(items: DataFrame, settings: LeakSettings) -> list[str]:
+    """Count the terms of each ``part``, add the counts up, and store each part's index with those statistics."""
+    folder = new_folder(items.sparkSession, "benchmark")
+
+    def count(part: pa.Table) -> pa.Table:
+        own = Statistics.of(*Benchmark(part, settings).occurrences())
+        is_first = np.arange(len(own.terms)) == 0
+        totals = {"n_entries": is_first * own.n_entries, "total_length": is_first * own.total_length}
+        numbers = np.full(len(own.terms), part["part"][0].as_py())
+        return pa.table({"part": numbers, "term": own.terms, "holders": own.holders, **totals})
+
+    returns = "part bigint, term bigint, holders bigint, n_entries bigint, total_length bigint"
+    counts = stage(items.groupBy("part").applyInArrow(count, returns))
+    n_entries, total_length = counts.agg(F.zeroifnull(F.sum("n_entries")), F.zeroifnull(F.sum("total_length"))).first()
+    # A term has at most one row from each part, however common it is.
+    terms = counts.select("part", "term", F.sum("holders").over(Window.partitionBy("term")).alias("holders"))
+
+    def store(part: pa.Table, own_terms: pa.Table) -> pa.Table:
+        own_terms, path = own_terms.sort_by("term"), f"{folder}/part-{part['part'][0]}"
+        whole = Statistics(n_entries, total_length, own_terms["term"].to_numpy(), own_terms["holders"].to_numpy())
+        filesystem.write_bytes(path, pickle.dumps(Benchmark(part, settings).indexed(whole)))
+        return pa.table({"path": [path]})
+
+    stored = items.groupBy("part").cogroup(terms.groupBy("part")).applyInArrow(store, "path string")
+    return [row.path for row in stored.collect()]
+
+
+def _load_part(path: str) -> Benchmark:
+    with filesystem.open_file(path) as file:
+        return pickle.loads(file.read_buffer())
+
+
+def _searched(parts: Callable[[], Iterable[Benchmark]], sweep_bytes: int) -> Column:
+    """The leaks of each ``text``. Texts are split into words once, and held until they fill a sweep."""
+
+    @F.arrow_udf(_LEAKS)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        held, n_bytes = [], 0
+        for texts in (batch[chunk] for batch in batches for chunk in chunks_of(batch)):
+            held.append(HashedTexts.of(texts))
+            if (n_bytes := n_bytes + texts.nbytes) >= sweep_bytes:
+                yield from _sweep(held, parts())
+                held, n_bytes = [], 0
+        yield from _sweep(held, parts() if held else ())
+
+    return search(readable("text"))
+
+
+def _sweep(chunks: list[HashedTexts], parts: Iterable[Benchmark]) -> Iterator[pa.Array]:
+    found = [[[] for _ in chunk.first[1:]] for chunk in chunks]
+    for part in parts:
+        for chunk, leaks in zip(chunks, found, strict=True):
+            for text, leak in part.leaks_in(chunk):
+                leaks[text].append(leak)
+    for leaks in found:
+        yield pa.array([sorted(own, key=lambda leak: (leak[0] is None, leak)) for own in leaks], _LEAK_LISTS)
