@@ -10,7 +10,8 @@ import pytest
 from tests.helpers import read_rows, tuples
 from tests.llm.corpora import smallest_reachable, with_clashes
 from tokenloom.llm import queries
-from tokenloom.llm.embeddings import CollisionSettings, collision_counts, embedding_groups
+from tokenloom.llm.collisions import LOOSE, WINDOW_STEPS, CollisionSearch, CollisionSettings, window_pairs
+from tokenloom.llm.embeddings import embedding_groups
 from tokenloom.sources.tables import literal_table
 
 
@@ -28,9 +29,36 @@ def by_all_pairs(rows):
     return sorted((vec_id, n, components[vec_id], components[vec_id] == vec_id) for vec_id, n in counts)
 
 
-def test_counts_are_the_lines_on_which_points_lie_in_the_window():
-    queried, points = np.split(np.random.default_rng(0).standard_normal((296, 12)), [40])
-    assert (collision_counts(queried, points, 0.4) == (abs(queried[:, None] - points) <= 0.4).sum(axis=2)).all()
+def test_windows_give_exactly_the_points_around_each_query():
+    keys, queried = np.random.default_rng(0).integers(-500, 500, 296), np.arange(296) < 40
+    found = [pair for a, b in window_pairs(keys, queried, ~queried, limit=50) for pair in zip(a, b, strict=True)]
+    inside = (abs(keys[:, None] - keys) <= WINDOW_STEPS) & queried[:, None] & ~queried
+    assert sorted(found) == list(map(tuple, np.argwhere(inside)))
+
+
+@pytest.mark.parametrize("recall", [0.9, CollisionSettings.recall])
+def test_pairs_at_the_threshold_are_found_among_few_candidates(recall):
+    generator, settings = np.random.default_rng(3), CollisionSettings(recall=recall)
+    frames = np.linalg.qr(generator.standard_normal((8_192, 64, 2)))[0]
+    vectors = np.vstack([frames[:, :, 0], frames @ [0.98001, math.sqrt(1 - 0.98001**2)]])
+    search = CollisionSearch(vectors, np.full(len(vectors), LOOSE), 8, settings)
+    a, b = np.hstack(list(search.links(range(settings.n_passes(8)), np.zeros(len(vectors)))))
+    assert (b - a == 8_192).all() and len(set(a)) == len(a) >= recall * 8_192
+    assert search.n_candidates < 0.025 * len(vectors) ** 2 and search.n_verified < 1.1 * 8_192
+
+
+@pytest.mark.parametrize("block_vectors", [32_768, 2_000])
+def test_a_tight_cluster_is_counted_without_its_pairs(spark, block_vectors):
+    """Its 30,000 vectors have 450 million pairs, and a halo around them links with some of them."""
+    generator = np.random.default_rng(4)
+    spread = np.append(np.full(30_000, 0.02), np.linspace(0.1, 0.3, 60))[:, None]
+    vectors = 1 + spread * generator.standard_normal((len(spread), 32))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    with_halo = units[30_000:] @ units.T >= 0.98
+    expected = np.append(29_999 + with_halo[:, :30_000].sum(axis=0), with_halo.sum(axis=1) - 1)
+    frame = embeddings(spark, [(number, 0, vector) for number, vector in enumerate(vectors.tolist())])
+    result = embedding_groups(frame, CollisionSettings(block_vectors=block_vectors))
+    assert tuples(result.select("vec_id", "n_links")) == list(enumerate(expected))
 
 
 def test_the_count_is_calibrated_to_the_recall():
@@ -45,13 +73,13 @@ def test_the_count_is_calibrated_to_the_recall():
     assert share_passing(0.5, count) < 0.001
 
 
-@pytest.mark.parametrize("cell_vectors", [1_024, 40])
-def test_clusters_around_the_threshold(spark, cell_vectors):
+@pytest.mark.parametrize("block_vectors", [1_024, 40])
+def test_clusters_around_the_threshold(spark, block_vectors):
     generator = np.random.default_rng(1)
     centres = generator.standard_normal((80, 24))[[0] * 200 + generator.integers(80, size=400).tolist()]
     vectors = (centres + 0.14 * generator.standard_normal(centres.shape)).tolist()
     rows = [(number, int(number % 5 == 0), vector) for number, vector in enumerate(vectors + vectors[190:230])]
-    result = embedding_groups(embeddings(spark, rows), CollisionSettings(cell_vectors=cell_vectors))
+    result = embedding_groups(embeddings(spark, rows), CollisionSettings(block_vectors=block_vectors))
     assert tuples(result) == by_all_pairs(rows)
 
 
@@ -65,6 +93,11 @@ def test_odd_rows(spark):
     assert tuples(embedding_groups(with_clashes(embeddings(spark, rows), "node", "copy_key", "kept"))) == expected
 
 
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    rows = [(1, 0, [1.0, 0.0, 0.0, 0.0]), (2, 0, [49.0, 9.0, 3.0, 3.0]), (3, 0, [49.0, -9.000001, -3.0, -3.0])]
+    assert tuples(embedding_groups(embeddings(spark, rows))) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_no_vectors(spark):
     assert embedding_groups(embeddings(spark, [])).collect() == []
 

@@ -1,91 +1,44 @@
-"""Near-duplicate vectors by collision counting on sorted projections (after Huang et al., 2015).
-
-Unit vectors are projected on random lines, and each line is sorted. Two vectors collide on a line if one
-lies in the window centred on the other. A pair at the cosine threshold collides on each line with a known
-probability, which gives the count that it reaches with the wanted recall. Only pairs with that count have
-their cosine computed.
-
-A window holds a fixed share of its line, so counting over a whole label would be quadratic. A label is
-therefore split into cells by the signs of further projections, as many as its size calls for, and in as many
-independent ways as the recall calls for. A pair is counted in the first cell that it shares. A cell that
-stays large, such as a dense cluster, is worked on in tiles. Tasks pass on counts and a spanning forest, never
-the pairs.
+"""Near-duplicate vectors, by the collision counting of ``collisions`` spread over tasks.
+
+The vectors of one label and length form a space. A small space goes to one task, which runs all passes. A large one
+is dealt out once per pass, in regions of whole cells, and a region that stays large in tiles. The candidates are the
+same either way. Tasks pass on counts and a spanning forest, never the pairs.
+
+A dense cluster would fill every window. But vectors within half the threshold angle of one centre all link, so such
+a clique's links are counted by arithmetic, and only those that leave it are searched.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long, ceil_div
+from tokenloom.llm.collisions import CELL_VECTORS, LOOSE, CollisionSearch, CollisionSettings, sign_cells
 from tokenloom.llm.components import connected_components, local_components
-from tokenloom.llm.words import enumerate_runs, offsets_of
 from tokenloom.operators.joins import join_groups, lookup_join, row_count
 from tokenloom.scratch import stage
 from tokenloom.session import parallelism, ship_package
-from tokenloom.settings import require_positive
-
-# Half the width of a window, in distances between unit vectors at the threshold.
-_WINDOW_RADIUS = 2.0
-# A label with no more vectors than so many cells is only tiled, which copies them less often than splitting.
-_MAX_TILED_CELLS = 8
-_VALUES_PER_STEP = 1 << 19
-
-
-@dataclass(frozen=True)
-class CollisionSettings:
-    """What links, and how surely it is found.
-
-    Attributes:
-        min_cosine: the cosine from which vectors link, above 0 and below 1.
-        recall: the least probability that a pair exactly at ``min_cosine`` is found, at any size of input.
-        n_lines: projections on which collisions are counted.
-        cell_vectors: vectors that a cell should hold, and a side of a tile.
-        seed: fixes all projections.
-    """
-
-    min_cosine: float = 0.98
-    recall: float = 0.99999
-    n_lines: int = 32
-    cell_vectors: int = 1_024
-    seed: int = 42
-
-    def __post_init__(self) -> None:
-        require_positive(n_lines=self.n_lines, cell_vectors=self.cell_vectors)
-        if not (0 < self.min_cosine < 1 and 0 < self.recall < 1):
-            raise ValueError("min_cosine and recall must lie between 0 and 1")
 
-    @property
-    def allowed_miss(self) -> float:
-        """The probability of losing a pair that the cells, and again the count, may have."""
-        return (1 - self.recall) / 2
+# The largest crowds of vectors that agree in this many signs give the centres. Smaller ones are searched as usual.
+MAX_CLIQUES = 1_024
+_CROWD_SIGNS = 24
+_CROWD_VECTORS = 32
 
-    @property
-    def window(self) -> float:
-        """How far apart two projections may be and still collide."""
-        return _WINDOW_RADIUS * math.sqrt(2 - 2 * self.min_cosine)
-
-    @property
-    def min_collisions(self) -> int:
-        """The highest count of which a pair at the threshold falls short no more often than allowed."""
-        hit, n = math.erf(_WINDOW_RADIUS / math.sqrt(2)), self.n_lines
-        at_most = np.cumsum([math.comb(n, k) * hit**k * (1 - hit) ** (n - k) for k in range(n)])
-        return int(np.searchsorted(at_most, self.allowed_miss, "right"))
+_SPACE = ["label", "length"]
 
 
 def embedding_groups(embeddings: DataFrame, settings: CollisionSettings = CollisionSettings()) -> DataFrame:
     """Per row its ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links reach) and ``kept``.
 
     Rows link if their ``label`` is equal and the cosine of their ``embedding``, in double precision, reaches
-    the threshold. Equal vectors are searched once and always link; a repeated row is such a copy, under the
-    same id. Vectors of different lengths do not link. A row links with nothing if its id, label or vector is
+    the threshold, if only just. Equal vectors are searched once and always link; a repeated row is such a copy, under
+    the same id. Vectors of different lengths do not link. A row links with nothing if its id, label or vector is
     null, or its vector is empty, zero or has a null or non-finite component; with a null id, ``component_id``
     is null and ``kept`` false. An empty table gives no rows, and other columns are ignored.
     """
@@ -103,7 +56,9 @@ def embedding_groups(embeddings: DataFrame, settings: CollisionSettings = Collis
     linkable = rows.where("copy_key IS NOT NULL")
     distinct = stage(linkable.groupBy("copy_key", "label", "embedding").agg(F.min("vec_id").alias("node"), row_count()))
 
-    found = stage(_search_tiles(_tiles(_cells(distinct, settings), settings), settings))
+    ship_package(distinct.sparkSession)
+    vectors = _with_cliques(distinct.drop("copy_key").withColumn("length", F.array_size("embedding")), settings)
+    found = stage(_search_tiles(_tiles(_regions(vectors, settings), settings), settings).union(_in_cliques(vectors)))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     neighbours = found.groupBy("node").agg(F.sum("n_neighbours").alias("n_neighbours"))
     connected = neighbours.join(components.hint("merge"), "node")
@@ -115,109 +70,137 @@ def embedding_groups(embeddings: DataFrame, settings: CollisionSettings = Collis
     return linked.union(alone).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
 
 
-def collision_counts(queries: np.ndarray, points: np.ndarray, window: float) -> np.ndarray:
-    """On how many lines each point lies in the window around each query. Both have a column per line."""
-    counts = np.zeros((len(queries), len(points)), np.min_scalar_type(points.shape[1]))
-    rank = np.empty(len(points), np.min_scalar_type(len(points)))
-    for centres, values in zip(queries.T, points.T, strict=True):
-        order = np.argsort(values)
-        rank[order] = np.arange(len(points))
-        first, end = np.searchsorted(values[order], [centres - window, centres + window]).astype(rank.dtype)
-        counts += rank - first[:, None] < (end - first)[:, None]  # Ranks before the window wrap around.
-    return counts
-
-
-def _cells(distinct: DataFrame, settings: CollisionSettings) -> DataFrame:
-    """Every vector that shares the ``space`` of its label and length, with its ``cells`` in each split of that."""
-    ship_package(distinct.sparkSession)
-    sized = distinct.withColumn("length", F.array_size("embedding"))
-    n_cells = F.count("*") / settings.cell_vectors
-    n_signs = F.when(n_cells > _MAX_TILED_CELLS, F.ceil(F.log2(n_cells))).otherwise(0)
-    same_cell = F.pow(1 - math.acos(settings.min_cosine) / math.pi, n_signs)
-    n_splits = F.when(n_signs > 0, F.ceil(math.log(settings.allowed_miss) / F.log1p(-same_cell))).otherwise(1)
-    spaces = sized.groupBy("label", "length").agg(n_signs.alias("n_signs"), n_splits.alias("n_splits"), row_count())
-    spaces = spaces.where("n_rows > 1").drop("n_rows")
+def _with_cliques(vectors: DataFrame, settings: CollisionSettings) -> DataFrame:
+    """Add ``clique``: the number of the first centre within half the threshold angle. Larger crowds come first."""
+
+    @F.arrow_udf("bigint")
+    def signature(embeddings: pa.Array, lengths: pa.Array) -> pa.Array:
+        signs = np.zeros(len(embeddings), np.int64)
+        for _, chosen in _alike(lengths):
+            signs[chosen] = sign_cells(_scaled(embeddings.filter(chosen)), _CROWD_SIGNS, 1, settings.seed)[:, 0]
+        return pa.array(signs)
+
+    space, crowd = F.xxhash64(*_SPACE), ["space", "signature"]
+    signed = vectors.withColumns({"space": space, "signature": signature("embedding", "length")})
+    sizes = signed.groupBy(*crowd).count().where(F.col("count") >= _CROWD_VECTORS)
+    crowds = stage(sizes.orderBy(F.desc("count"), *crowd).limit(MAX_CLIQUES))
+    if crowds.isEmpty():
+        return vectors.withColumn("clique", F.lit(LOOSE))
+
+    def centre_of(members: pa.Table) -> pa.Table:
+        centre = _units(_units(_scaled(members["embedding"].combine_chunks())).sum(axis=0, keepdims=True))
+        return members.select([*crowd, "count"]).slice(0, 1).append_column("centre", pa.array(list(centre)))
+
+    place = F.row_number().over(Window.partitionBy(*crowd).orderBy(F.xxhash64("node")))
+    drawn = signed.join(F.broadcast(crowds), crowd).withColumn("place", place).where(F.col("place") <= _CROWD_VECTORS)
+    returns = "space bigint, signature bigint, count bigint, centre array<double>"
+    found = drawn.groupBy(*crowd).applyInArrow(centre_of, returns).orderBy(F.desc("count"), *crowd).take(MAX_CLIQUES)
+    spaces, centres = np.array([row.space for row in found]), [np.array(row.centre) for row in found]
+    min_cosine = math.cos(math.acos(settings.min_cosine) / 2) + 1e-9
+
+    @F.arrow_udf("int")
+    def clique(embeddings: pa.Array, own_spaces: pa.Array) -> pa.Array:
+        cliques = np.full(len(embeddings), LOOSE, np.int32)
+        for shared in np.intersect1d(spaces, own_spaces):
+            chosen, numbers = own_spaces.to_numpy() == shared, np.flatnonzero(spaces == shared)
+            near = _units(_scaled(embeddings.filter(chosen))) @ np.stack([centres[n] for n in numbers]).T >= min_cosine
+            cliques[chosen] = np.where(near.any(axis=1), numbers[near.argmax(axis=1)], LOOSE)
+        return pa.array(cliques)
+
+    return stage(vectors.withColumn("clique", clique("embedding", space)))
+
+
+def _in_cliques(vectors: DataFrame) -> DataFrame:
+    """What ``_search_tile`` would find inside the cliques, of which there are at most ``MAX_CLIQUES``."""
+    members = vectors.where(F.col("clique") != LOOSE)
+    cliques = members.groupBy(*_SPACE, "clique").agg(F.min("node").alias("root"), F.sum("n_rows").alias("size"))
+    return members.join(F.broadcast(cliques), [*_SPACE, "clique"]).selectExpr("node", "root", "size - n_rows")
+
+
+def _regions(vectors: DataFrame, settings: CollisionSettings) -> DataFrame:
+    """Every vector that shares its space, with its ``regions``: one for each pass, or none in a small space."""
+    n_vectors = F.count("*")
+    n_signs = F.greatest(F.ceil(F.log2(n_vectors / CELL_VECTORS)), F.lit(0))
+    region_signs = F.least(F.ceil(F.log2(n_vectors / settings.block_vectors)), n_signs)
+    region_signs = F.when(n_vectors > 2 * settings.block_vectors, region_signs).otherwise(-1)
+    spaces = vectors.groupBy(*_SPACE).agg(n_signs.alias("n_signs"), region_signs.alias("region_signs"), row_count())
 
     @F.arrow_udf("array<bigint>")
-    def cells(vectors: pa.Array, n_signs: pa.Array, n_splits: pa.Array) -> pa.Array:
-        return _sign_patterns(vectors, n_signs.to_numpy(), n_splits.to_numpy(), settings.seed)
+    def regions(embeddings: pa.Array, *shape: pa.Array) -> pa.Array:
+        found = np.full(len(embeddings), None)
+        for (_, signs, kept), chosen in _alike(*shape):
+            if kept >= 0:
+                cells = sign_cells(_scaled(embeddings.filter(chosen)), signs, settings.n_passes(signs), settings.seed)
+                found[chosen] = np.fromiter(cells >> signs - kept, object)
+        return pa.array(found, pa.list_(pa.int64()))
 
-    placed = lookup_join(sized, spaces, ["label", "length"], ["node"]).withColumns(
-        {"space": F.struct("label", "length"), "cells": cells("embedding", "n_signs", "n_splits")}
-    )
-    return stage(placed.select("node", "n_rows", "embedding", "space", "cells"))
+    placed = lookup_join(vectors, spaces.where("n_rows > 1").drop("n_rows"), _SPACE, ["node"])
+    return stage(placed.withColumn("regions", regions("embedding", "length", "n_signs", "region_signs")))
 
 
 def _tiles(placed: DataFrame, settings: CollisionSettings) -> DataFrame:
-    """Every vector in each of its cells, and there in each tile that pairs its ``block`` with another or itself."""
-    cell = ["space", "split", "cell"]
-    members = placed.select("*", F.posexplode("cells").alias("split", "cell"))
-    sizes = members.groupBy(*cell).agg(ceil_div(F.count("*"), settings.cell_vectors).alias("n_blocks"))
-    members = lookup_join(members, sizes.where("n_blocks > 2"), cell, ["node"], "left").fillna({"n_blocks": 1})
-    paired = members.withColumn("partner", F.explode(F.sequence(as_long(0), F.col("n_blocks") - 1)))
-    paired = paired.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-    tile = F.least("block", "partner") * F.col("n_blocks") + F.greatest("block", "partner")
-    return paired.select(
-        *cell,
-        tile.alias("tile"),
-        F.signum(F.col("block") - F.col("partner")).cast("tinyint").alias("side"),
-        F.slice("cells", F.lit(1), F.col("split")).alias("earlier_cells"),
-        "node",
-        "n_rows",
-        "embedding",
+    """Every vector in each of its regions, and there in each tile that pairs its ``block`` with another or itself.
+
+    The largest clique of a tiled region has the last blocks, which are not paired with each other.
+    """
+    region, n_vectors = [*_SPACE, "pass_no", "region"], F.sum("count")
+    members = placed.select("*", F.posexplode_outer("regions").alias("pass_no", "region")).fillna(-1, region[2:])
+    n_leading = F.when(F.min("clique") < LOOSE, F.min_by("count", "clique")).otherwise(0)
+    large = (
+        members.groupBy(*region, "clique")
+        .count()
+        .groupBy(*region)
+        .agg(
+            F.nullif(F.min("clique"), F.lit(LOOSE)).alias("leading"),
+            ceil_div(n_vectors - n_leading, settings.block_vectors).alias("n_open"),
+            ceil_div(n_leading, settings.block_vectors).alias("n_closed"),
+        )
+    )
+    members = lookup_join(members, large.where("n_open + n_closed > 2"), region, ["node"], "left")
+    paired = (
+        members.fillna({"n_open": 1, "n_closed": 0})
+        .selectExpr("*", "clique <=> leading AS closed", "xxhash64(node) AS draw")
+        .where("n_open > 0")
+        .withColumn("block", F.expr("if(closed, n_open + pmod(draw, n_closed), pmod(draw, n_open))"))
+        .withColumn("partner", F.expr("explode(sequence(0L, n_open + if(closed, 0, n_closed) - 1))"))
     )
+    tile = "least(block, partner) * (n_open + n_closed) + greatest(block, partner) AS tile"
+    side = "tinyint(signum(block - partner)) AS side"
+    return paired.selectExpr(*region, tile, side, "n_signs", "clique", "node", "n_rows", "embedding")
 
 
 def _search_tiles(tiles: DataFrame, settings: CollisionSettings) -> DataFrame:
-    keys, returns = ["space", "split", "cell", "tile"], "node bigint, root bigint, n_neighbours bigint"
+    keys, returns = [*_SPACE, "pass_no", "region", "tile"], "node bigint, root bigint, n_neighbours bigint"
     dealt = tiles.repartition(parallelism(tiles.sparkSession), *keys)
     return dealt.groupBy(*keys).applyInArrow(lambda tile: _search_tile(tile, settings), returns)
 
 
 def _search_tile(tile: pa.Table, settings: CollisionSettings) -> pa.Table:
-    """For each node that has links in the tile, their number and the smallest node they reach."""
-    vectors, side = _scaled(tile["embedding"].combine_chunks()), tile["side"].to_numpy()
-    norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    projected = vectors @ _lines(settings.seed, vectors.shape[1], settings.n_lines) / norms[:, None]
-    queries, points = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    counts = collision_counts(projected[queries], projected[points], settings.window)
-    a, b = np.nonzero(counts >= settings.min_collisions)
-    pairs = np.stack([queries[a], points[b]])[:, (a < b) | side.any()]
-
-    earlier = pc.list_flatten(tile["earlier_cells"]).to_numpy().reshape(len(tile), -1)
-    links = []
-    for a, b in np.array_split(pairs, pairs.shape[1] * vectors.shape[1] // _VALUES_PER_STEP + 1, axis=1):
-        first_meeting = (earlier[a] != earlier[b]).all(axis=1)
-        a, b = a[first_meeting], b[first_meeting]
-        close = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b]) >= settings.min_cosine
-        links.append(np.stack([a[close], b[close]]))
-    links = np.hstack(links)
-
-    ends = tile["node"].to_numpy()[links]
-    nodes, roots = local_components(*ends)
-    n_neighbours = np.zeros(len(nodes), np.int64)
-    np.add.at(n_neighbours, np.searchsorted(nodes, ends), tile["n_rows"].to_numpy()[links[::-1]])
-    return pa.table({"node": nodes, "root": roots, "n_neighbours": n_neighbours})
-
-
-def _sign_patterns(vectors: pa.Array, n_signs: np.ndarray, n_splits: np.ndarray, seed: int) -> pa.Array:
-    shapes = np.column_stack([pc.list_value_length(vectors).to_numpy(), n_signs, n_splits])
-    shapes, shape_of_vector = np.unique(shapes, axis=0, return_inverse=True)
-    vector_of_cell, _ = enumerate_runs(n_splits)
-    cells = np.zeros(len(vector_of_cell), np.int64)
-    for number, (length, signs, splits) in enumerate(shapes.tolist()):
-        chosen = shape_of_vector.ravel() == number
-        positive = _scaled(vectors.filter(chosen)) @ _lines(seed + 1, length, splits * signs) > 0
-        cells[chosen[vector_of_cell]] = positive.reshape(len(positive) * splits, signs) @ (1 << np.arange(signs))
-    return pa.ListArray.from_arrays(offsets_of(n_splits).astype(np.int32), cells)
+    """For each node that has links in the tile, their number and one node that stands for all it reaches."""
+    n_signs, pass_no = tile["n_signs"][0].as_py(), tile["pass_no"][0].as_py()
+    search = CollisionSearch(_scaled(tile["embedding"].combine_chunks()), tile["clique"].to_numpy(), n_signs, settings)
+    nodes, n_rows = tile["node"].to_numpy(), tile["n_rows"].to_numpy()
+    roots, n_neighbours = np.arange(len(tile)), np.zeros(len(tile), np.int64)
+    for a, b in search.links([pass_no] if pass_no >= 0 else range(settings.n_passes(n_signs)), tile["side"].to_numpy()):
+        np.add.at(n_neighbours, np.append(a, b), n_rows[np.append(b, a)])
+        merged, into = local_components(roots[a], roots[b])
+        moves = np.arange(len(tile))
+        moves[merged] = into
+        roots = moves[roots]
+    return pa.table({"node": nodes, "root": nodes[roots], "n_neighbours": n_neighbours}).filter(n_neighbours > 0)
+
+
+def _alike(*columns: pa.Array) -> Iterator[tuple[list[int], np.ndarray]]:
+    """Every combination of values in integer columns, with the rows that have it."""
+    values, kinds = np.unique(np.column_stack(columns), axis=0, return_inverse=True)
+    return ((combination, kinds.ravel() == number) for number, combination in enumerate(values.tolist()))
+
+
+def _units(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _scaled(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as doubles, each times a power of two that keeps its squares in range."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-@lru_cache(maxsize=16)
-def _lines(seed: int, length: int, n_lines: int) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((length, n_lines))
