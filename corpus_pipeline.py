@@ -2,22 +2,23 @@
 
 A stage takes the session, its documents and the folder of the standard tables, where the toxicity labels and
 the benchmark lie. All but the last return their input's columns, extra ones included, and an empty input
-gives an empty result.
+gives an empty result. Every stage reads whole texts, however long.
 """
 
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenloom.llm.decontamination import drop_leaks
-from tokenloom.llm.packing import plan_batches
+from tokenloom.llm.packing import pack_batches
 from tokenloom.llm.pii import redact_personal_data
 from tokenloom.llm.queries import benchmark_items, packing_tokenizer, read, toxicity_model
 from tokenloom.llm.simhash import drop_near_duplicates
 from tokenloom.llm.toxicity import drop_toxic
-from tokenloom.scratch import stage
+from tokenloom.scratch import new_folder, stage, temporarily_staged
 from tokenloom.session import build_session
 
 
@@ -42,8 +43,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row in batches of similar lengths. Long texts take several places, empty ones one, null ones none."""
-    return plan_batches(docs, packing_tokenizer(spark)).drop("text_id")
+    """Tokenize every row into padded batches. Long texts give several sequences, empty ones one, null ones none."""
+    return pack_batches(docs, packing_tokenizer(spark))
 
 
 STAGES = [
@@ -55,17 +56,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages. Each result is written to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages, each result written as Parquet and read back, and return the batches.
+
+    ``<output>/documents`` keeps the curated text, which ``ShardFolder.prepare`` can cut into shards, and
+    ``<output>/batches`` the batches. By default ``output`` is a new folder in the shared one. The results of the
+    earlier stages, which still hold personal data, are removed.
+    """
+    output = output or new_folder(spark, "curated")
+    *filters, (_, last_edit), (_, to_batches) = STAGES
     docs = read(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as copies:
+        for _, apply in filters:
+            docs = copies.enter_context(temporarily_staged(apply(spark, docs, sf_dir)))
+        curated = stage(last_edit(spark, docs, sf_dir), f"{output}/documents")
+    return stage(to_batches(spark, curated, sf_dir), f"{output}/batches")
 
 
 if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description="Curate documents and place them in batches.")
+    parser = argparse.ArgumentParser(description="Curate documents and pack them into batches.")
     parser.add_argument("tables", help="the folder with documents, labels and benchmark")
-    parser.add_argument("output", help="a new Parquet table for the placements")
+    parser.add_argument("output", help="a new folder for the tables documents and batches")
     args = parser.parse_args()
-    run(build_session(), args.tables).write.parquet(args.output)
+    run(build_session(), args.tables, args.output)

@@ -46,3 +46,12 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
         low, high = sorted(map(root, link))
         parent[high] = low
     return {node: root(node) for node in parent}
+
+
+def unpacked(batches: DataFrame) -> dict[int | None, list[int]]:
+    """The tokens of every document, put together again from padded batches."""
+    slots = batches.select(F.inline(F.arrays_zip("starts", "doc_ids", "lengths", "input_ids"))).orderBy("starts")
+    tokens = {}
+    for _, doc_id, length, ids in slots.collect():
+        tokens.setdefault(doc_id, []).extend(ids[:length])
+    return tokens

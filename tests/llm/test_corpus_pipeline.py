@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
-from tests.helpers import byte_level_ids, in_order, tuples
-from tests.llm.corpora import documents, prose, with_clashes
-from tokenloom.scratch import stage
+from tests.helpers import byte_level_ids, in_order, shards_in, stream_of, tuples
+from tests.llm.corpora import documents, prose, unpacked, with_clashes
+from tokenloom.llm.queries import packing_tokenizer
+from tokenloom.plans.preparation import ShardFolder
+from tokenloom.scratch import shared_folder, stage
+from tokenloom.settings import ShardSettings
 from tokenloom.sources.tables import literal_table
 
 # The insult, the benchmark item and the address are made up for the test.
@@ -46,9 +51,17 @@ def test_each_stage_takes_its_own_cases_and_keeps_the_columns(spark, data_dir):
     assert tuples(docs.select("doc_id", "text")) == in_order(SURVIVORS.items())
 
 
-def test_the_run_packs_what_survives(spark, data_dir):
-    packed = corpus_pipeline.run(spark, data_dir).groupBy("doc_id").sum("n_tokens")
-    assert tuples(packed) == in_order((doc_id, len(byte_level_ids(text)) + 1) for doc_id, text in SURVIVORS.items())
+def test_the_batches_and_the_curated_table_hold_what_survives(spark, data_dir, tmp_path):
+    tokenizer, tokens = packing_tokenizer(spark), unpacked(corpus_pipeline.run(spark, data_dir, str(tmp_path)))
+    rows = [{"doc_id": doc_id, "ids": ids[:-1]} for doc_id, ids in tokens.items()]
+    decoded = tokenizer.decode(literal_table(spark, rows, "doc_id bigint, ids array<int>"))
+    assert tuples(decoded.select("doc_id", "text")) == in_order(SURVIVORS.items())
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("temporary-*"))
+
+    curated = spark.read.parquet(f"{tmp_path}/documents").where("doc_id IS NOT NULL")
+    ShardFolder(spark, f"{tmp_path}/shards", tokenizer, ShardSettings(keep_partial=True), "curated").prepare(curated)
+    texts = (text for doc_id, text in in_order(SURVIVORS.items()) if doc_id is not None)
+    assert shards_in(tmp_path / "shards") == [stream_of(map(byte_level_ids, texts), tokenizer.eos_token_id)]
 
 
 @pytest.mark.parametrize("apply", dict(corpus_pipeline.STAGES).values())

@@ -8,11 +8,13 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.helpers import AS_IF_LARGE, EOS, byte_level_ids, number_tokenizer, read_rows, session_settings, tuples
-from tests.llm.corpora import documents, with_clashes
+from tests.helpers import AS_IF_LARGE, EOS, byte_level_ids, number_tokenizer, read_rows, tuples
+from tests.llm.corpora import documents, unpacked, with_clashes
 from tokenloom.llm import queries
-from tokenloom.llm.packing import PackingSettings, collate_batches, optimal_boundaries, plan_batches
+from tokenloom.llm.packing import PackingSettings, optimal_boundaries, pack_batches
+from tokenloom.session import PARTITIONS_SETTING, overridden
 
 SMALL = PackingSettings(max_length=32, n_buckets=4, batch_tokens=100)
 PAD = 0
@@ -40,8 +42,7 @@ def test_batches_hold_every_token_once(spark):
     tokens += [(150, [5] * 3_000), (151, []), (None, [6, 7]), (None, [8]), tokens[3], (3, [9])]
     rows = [(doc_id, " ".join(map(str, ids))) for doc_id, ids in tokens] + [(152, None)]
     frame = with_clashes(documents(spark, rows), "n_tokens", "ids", "bucket")
-    plan = plan_batches(frame, number_tokenizer(), SMALL)
-    batches = sorted(collate_batches(plan, frame, number_tokenizer(), PAD).collect())
+    batches = sorted(pack_batches(frame, number_tokenizer(), SMALL, PAD).collect())
 
     slots = [slot for batch in batches for slot in zip(batch.doc_ids, batch.lengths, batch.input_ids, strict=True)]
     cut = ((doc_id, (*ids, EOS)[start : start + 32]) for doc_id, ids in tokens for start in range(0, len(ids) + 1, 32))
@@ -56,12 +57,23 @@ def test_batches_hold_every_token_once(spark):
         room = SMALL.batch_tokens - len(batch.input_ids) * batch.padded_length
         assert room >= 0 and (room < batch.padded_length or batch is last_of_bucket[batch.bucket])
 
-    with session_settings(spark, AS_IF_LARGE):
-        assert tuples(plan_batches(frame.repartition(3), number_tokenizer(), SMALL)) == tuples(plan)
+    other_cuts = {PARTITIONS_SETTING: "23", "spark.sql.execution.arrow.maxRecordsPerBatch": "5"}
+    with overridden(spark, AS_IF_LARGE | other_cuts):
+        assert sorted(pack_batches(frame.repartition(3), number_tokenizer(), SMALL, PAD).collect()) == batches
+
+
+def test_a_flooded_row_gives_no_task_a_third_and_ids_may_be_wide(spark):
+    flood = spark.range(6_000).selectExpr("least(id, 10) AS doc_id", "'70000 5' AS text")
+    tokenizer = number_tokenizer()
+    tokenizer.vocab_size = 100_000
+    batches = pack_batches(flood, tokenizer, SMALL).withColumn("task", F.spark_partition_id())
+    counts = tuples(batches.select("task", F.explode("input_ids")).groupBy("col", "task").count())
+    assert {tuple(ids) for ids, *_ in counts} == {(70_000, 5, EOS)}
+    assert sum(n for *_, n in counts) == 6_000 and max(n for *_, n in counts) < 2_000
 
 
 def test_no_documents(spark):
-    assert plan_batches(documents(spark, []), number_tokenizer()).collect() == []
+    assert pack_batches(documents(spark, []), number_tokenizer()).collect() == []
 
 
 def test_a_batch_must_hold_the_longest_sequence():
@@ -69,8 +81,7 @@ def test_a_batch_must_hold_the_longest_sequence():
         PackingSettings(max_length=10, batch_tokens=9)
 
 
-def test_query_places_all_tokens(spark, data_root):
-    placed = queries.length_batches(spark, str(data_root / "sf0.001"))
+def test_query_batches_all_tokens(spark, data_root):
+    batches = queries.length_batches(spark, str(data_root / "sf0.001"))
     texts = read_rows(data_root / "sf0.001", "documents")
-    expected = sorted((row["doc_id"], len(byte_level_ids(row["text"])) + 1) for row in texts)
-    assert tuples(placed.groupBy("doc_id").sum("n_tokens")) == expected
+    assert unpacked(batches) == {row["doc_id"]: [*byte_level_ids(row["text"]), 50_256] for row in texts}

@@ -2,27 +2,45 @@
 
 Documents longer than the model's context are cut into several sequences, so no token is lost. The histogram
 of all sequence lengths has at most one row per possible length, at any size of corpus, and dynamic
-programming over it gives the boundaries. Batches are laid out on lengths alone, and the tokens join in last.
+programming over it gives the boundaries.
+
+Inside a bucket, sequences are ordered by a hash. Counting them by its leading bits tells, without sorting, in which
+few batches each can end up. So documents are tokenized once, and their tokens move once, to the task of their batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long, div
-from tokenloom.operators.running import running_totals
+from tokenloom.llm.tasks import arrow_schema, prepare_tasks
+from tokenloom.llm.words import enumerate_runs, offsets_of
+from tokenloom.operators.joins import explode_range
+from tokenloom.operators.pruning import mark_likely
 from tokenloom.scratch import stage
+from tokenloom.session import parallelism
 from tokenloom.settings import require_positive
 from tokenloom.sources.tables import literal_table
 from tokenloom.tokenizing.base import Tokenizer
 
-_SEQUENCES_PER_WINDOW = 64
-_MAX_WINDOW_BITS = 20
+BATCH_SCHEMA = (
+    "batch_id bigint, bucket int, padded_length int, doc_ids array<bigint>, starts array<bigint>, "
+    "lengths array<bigint>, input_ids array<array<int>>"
+)
+
+# Sequences are counted in cells of about this many, but in no more cells than can be broadcast.
+_SEQUENCES_PER_CELL = 32
+_MAX_CELLS = 1 << 20
+_TOKENS_PER_TASK = 1 << 26
 
 
 @dataclass(frozen=True)
@@ -74,71 +92,115 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
     return boundaries[::-1]
 
 
-def plan_batches(
-    documents: DataFrame, tokenizer: Tokenizer, settings: PackingSettings = PackingSettings()
+def pack_batches(
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    settings: PackingSettings = PackingSettings(),
+    pad_token_id: int | None = None,
 ) -> DataFrame:
-    """One row per sequence, with its place in a batch.
+    """One row per batch, with the ``input_ids`` of its sequences padded to ``padded_length``, by default with EOS.
 
-    A sequence is ``n_tokens`` tokens from ``start`` in the document ``doc_id``, whose text has the hash
-    ``text_id``. It lies in ``slot`` of batch ``batch_id``, which belongs to ``bucket`` and is padded to
-    ``padded_length``. Batches are numbered from 0 without gaps, and only the last of a bucket is not full.
+    Each sequence is ``lengths`` tokens from ``starts`` in the document ``doc_ids``. Batches are numbered from 0
+    without gaps, and only the last of a ``bucket`` is not full.
 
-    Every document ends in EOS, so an empty text is a sequence of one token; a null text has no sequence.
-    Repeated rows and null ids are packed like any other. Among equally good boundaries the shorter ones win.
-    No documents give no rows, and other columns are ignored.
+    Every document ends in EOS, so an empty text is a sequence of one token; a null text has none, and a long one
+    several. Repeated rows and null ids are packed like any other, and repeats are scattered over the batches.
+    Among equally good boundaries the shorter ones win. No documents give no rows, and other columns are ignored.
     """
-    lengths = stage(tokenizer.count_tokens(_texts(documents)))
-    starts = F.sequence(as_long(0), F.col("n_tokens") - 1, as_long(settings.max_length))
-    sequences = lengths.withColumn("start", F.explode(starts)).withColumns(
-        {
-            "n_tokens": F.least(F.col("n_tokens") - F.col("start"), as_long(settings.max_length)),
-            "draw": F.xxhash64(F.lit(settings.shuffle_key), "doc_id", "text_id", "start"),
-        }
-    )
+    spark, token_type = documents.sparkSession, np.uint16 if tokenizer.vocab_size <= 1 << 16 else np.int32
+    prepare_tasks(spark)
+    texts = documents.where(F.isnotnull("text")).select(as_long("doc_id").alias("doc_id"), "text")
+    tokenized = tokenizer.tokenize(texts.withColumn("text_id", F.xxhash64("text")))
+    sequences = _with_copy_numbers(stage(_sequences(tokenized, settings.max_length, token_type)))
+
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
-    buckets = literal_table(
-        documents.sparkSession,
-        _buckets_by_length(histogram, settings),
-        "n_tokens bigint, bucket int, padded_length int, batch_size int, first_batch bigint",
-    )
-
-    n_sequences = sum(histogram.values())
-    window_bits = min((n_sequences // _SEQUENCES_PER_WINDOW // settings.n_buckets).bit_length() + 1, _MAX_WINDOW_BITS)
-    ranked = running_totals(
-        sequences.join(F.broadcast(buckets), "n_tokens"),
-        group=["bucket"],
-        order=["draw", "doc_id", "text_id", "start"],
-        buckets=[F.shiftright("draw", 64 - window_bits)],
-        before={"rank": 1},
-        n_rows=n_sequences,
-    )
-    batch_id = (F.col("first_batch") + div("rank", "batch_size")).alias("batch_id")
-    slot = (F.col("rank") % F.col("batch_size")).cast("int").alias("slot")
-    return ranked.select("doc_id", "text_id", "start", "n_tokens", "bucket", "padded_length", batch_id, slot)
-
-
-def collate_batches(plan: DataFrame, documents: DataFrame, tokenizer: Tokenizer, pad_token_id: int) -> DataFrame:
-    """One row per batch of a plan, with the ``doc_ids``, ``lengths`` and padded ``input_ids`` of its slots."""
-    tokens = tokenizer.tokenize(_texts(documents)).drop("n_tokens").withColumnRenamed("doc_id", "owner")
-    tokens = tokens.withColumnRenamed("text_id", "owner_text").dropDuplicates(["owner", "owner_text"])
-    same = F.col("doc_id").eqNullSafe(F.col("owner")) & (F.col("text_id") == F.col("owner_text"))
-    padding = F.array_repeat(F.lit(pad_token_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
-    ids = F.concat(F.slice("ids", F.col("start") + 1, F.col("n_tokens")), padding).alias("ids")
-    batches = (
-        tokens.join(plan.hint("shuffle_hash"), same)
-        .groupBy("batch_id", "bucket", "padded_length")
-        .agg(F.array_sort(F.collect_list(F.struct("slot", "doc_id", "n_tokens", ids))).alias("slots"))
-    )
-    stacked = {"doc_ids": F.col("slots.doc_id"), "lengths": F.col("slots.n_tokens"), "input_ids": F.col("slots.ids")}
-    return batches.withColumns(stacked).drop("slots")
-
-
-def _texts(documents: DataFrame) -> DataFrame:
-    texts = documents.where(F.isnotnull("text"))
-    return texts.select(as_long("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
-
-
-def _buckets_by_length(histogram: Mapping[int, int], settings: PackingSettings) -> list[dict]:
+    shapes, n_batches = _buckets_by_length(histogram, settings)
+    schema = "n_tokens bigint, bucket int, padded_length int, batch_size int, first_batch bigint"
+    bucketed = sequences.join(F.broadcast(literal_table(spark, shapes, schema)), "n_tokens")
+    n_cells = min(sum(histogram.values()) // _SEQUENCES_PER_CELL, _MAX_CELLS // 2) // settings.n_buckets
+    placed = _in_batch_order(bucketed, max(n_cells.bit_length(), 1), n_batches, settings)
+    return _collate(placed, token_type, tokenizer.eos_token_id if pad_token_id is None else pad_token_id)
+
+
+def _sequences(tokenized: DataFrame, max_length: int, token_type: type) -> DataFrame:
+    """Cut the ``ids`` of documents into ``tokens``, as bytes of the narrowest type that the vocabulary allows."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, lengths = batch["ids"].flatten().cast(pa.from_numpy_dtype(token_type)), batch["n_tokens"].to_numpy()
+            document, number = enumerate_runs(-(-lengths // max_length))
+            n_tokens = np.minimum(lengths[document] - number * max_length, max_length)
+            buffers = [None, *map(pa.py_buffer, (offsets_of(n_tokens) * ids.type.byte_width, ids.to_numpy()))]
+            tokens = pa.Array.from_buffers(pa.large_binary(), len(n_tokens), buffers).cast(pa.binary())
+            owners = {name: batch[name].take(document) for name in ("doc_id", "text_id")}
+            yield pa.record_batch({**owners, "start": number * max_length, "n_tokens": n_tokens, "tokens": tokens})
+
+    return tokenized.mapInArrow(cut, "doc_id bigint, text_id bigint, start bigint, n_tokens bigint, tokens binary")
+
+
+def _with_copy_numbers(sequences: DataFrame) -> DataFrame:
+    """Add ``copy``, which tells the sequences of repeated rows apart, so that a flood of them is spread out."""
+    key = F.xxhash64("doc_id", "text_id")
+    repeated = stage(sequences.where("start = 0").groupBy(key.alias("key")).count().where("count > 1").select("key"))
+    if repeated.isEmpty():
+        return sequences.withColumn("copy", as_long(0))
+    marked = mark_likely(sequences, key, repeated, "repeated")
+    copies = explode_range(stage(marked.where("repeated").groupBy(*sequences.columns).count()), 0, "count", "copy")
+    return marked.where("NOT repeated").select(*sequences.columns, as_long(0).alias("copy")).union(copies.drop("count"))
+
+
+def _in_batch_order(sequences: DataFrame, cell_bits: int, n_batches: int, settings: PackingSettings) -> DataFrame:
+    """Add ``batch_id``, with every task holding consecutive batches in order.
+
+    A cell that reaches into the batches of two tasks goes to both, and each keeps what is its own.
+    """
+    identity = ["doc_id", "text_id", "start", "copy"]
+    drawn = sequences.withColumn("draw", F.xxhash64(F.lit(settings.shuffle_key), *identity))
+    drawn = drawn.withColumn("cell", F.shiftright("draw", 64 - cell_bits))
+    through = F.sum("count").over(Window.partitionBy("bucket").orderBy("cell"))
+    cells = drawn.groupBy("bucket", "cell").count().withColumn("earlier", through - F.col("count"))
+
+    n_tasks = max(parallelism(sequences.sparkSession), n_batches * settings.batch_tokens // _TOKENS_PER_TASK)
+    batches_per_task = n_batches // n_tasks + 1
+
+    def batch_at(place: Column) -> Column:
+        return F.col("first_batch") + div(F.col("earlier") + place, "batch_size")
+
+    reach = (div(batch_at(place), batches_per_task).cast("int") for place in (F.lit(0), F.col("count") - 1))
+    dealt = drawn.join(F.broadcast(cells), ["bucket", "cell"]).withColumn("task", F.explode(F.sequence(*reach)))
+    cell, order = ["task", "bucket", "cell"], ["draw", *identity]
+    batch_id = batch_at(F.row_number().over(Window.partitionBy(*cell).orderBy(*order)) - 1)
+    numbered = dealt.repartitionById(n_tasks, "task").withColumn("batch_id", batch_id)
+    return numbered.where(div("batch_id", batches_per_task) == F.col("task")).sortWithinPartitions(*cell, *order)
+
+
+def _collate(placed: DataFrame, token_type: type, pad_token_id: int) -> DataFrame:
+    schema = arrow_schema(BATCH_SCHEMA)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            ids = pc.run_end_encode(batch["batch_id"])
+            edges = pairwise([0, *ids.run_ends.to_pylist()])
+            yield from zip(ids.values.to_pylist(), (batch[begin:end] for begin, end in edges), strict=True)
+
+    def stack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groupby(runs(batches), itemgetter(0)):
+            slots = pa.Table.from_batches(map(itemgetter(1), parts)).combine_chunks().to_batches()[0]
+            width = slots["padded_length"][0].as_py()
+            ids = np.full((len(slots), width), pad_token_id, np.int32)
+            filled = np.arange(width) < slots["n_tokens"].to_numpy()[:, None]
+            ids[filled] = np.frombuffer(b"".join(slots["tokens"].to_pylist()), token_type)
+            padded = pa.ListArray.from_arrays(np.arange(0, ids.size + 1, width), ids.ravel())
+            listed = (slots["doc_id"], slots["start"], slots["n_tokens"], padded)
+            shape = (slots[name][:1] for name in ("batch_id", "bucket", "padded_length"))
+            yield pa.record_batch([*shape, *(pa.ListArray.from_arrays([0, len(slots)], v) for v in listed)], schema)
+
+    needed = ["batch_id", "bucket", "padded_length", "doc_id", "start", "n_tokens", "tokens"]
+    return placed.select(*needed).mapInArrow(stack, BATCH_SCHEMA)
+
+
+def _buckets_by_length(histogram: Mapping[int, int], settings: PackingSettings) -> tuple[list[dict], int]:
+    """The shape of the batches for every length, and the number of all batches."""
     rows, first_batch, shorter = [], 0, 0
     for bucket, boundary in enumerate(optimal_boundaries(histogram, settings.n_buckets)):
         lengths = [length for length in histogram if shorter < length <= boundary]
@@ -146,4 +208,4 @@ def _buckets_by_length(histogram: Mapping[int, int], settings: PackingSettings)
         shape = {"bucket": bucket, "padded_length": boundary, "batch_size": batch_size, "first_batch": first_batch}
         rows += [{"n_tokens": length, **shape} for length in lengths]
         first_batch, shorter = first_batch - (-sum(map(histogram.get, lengths)) // batch_size), boundary
-    return rows
+    return rows, first_batch

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tokenloom.llm.decontamination import mark_leaks
 from tokenloom.llm.embeddings import embedding_groups
-from tokenloom.llm.packing import plan_batches
+from tokenloom.llm.packing import pack_batches
 from tokenloom.llm.pii import BASE_KINDS, find_personal_data
 from tokenloom.llm.sharding import write_shards
 from tokenloom.llm.simhash import simhash_groups
@@ -113,8 +113,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document, in sequences of up to 2,048 tokens, in batches of 16 lengths and 65,536 tokens."""
-    return plan_batches(read(spark, data_dir, "documents"), packing_tokenizer(spark)).drop("text_id")
+    """Turn every document, in sequences of up to 2,048 tokens, into padded batches of 16 lengths and 65,536 tokens."""
+    return pack_batches(read(spark, data_dir, "documents"), packing_tokenizer(spark))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
