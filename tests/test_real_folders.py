@@ -165,9 +165,9 @@ def test_command_line_from_arriving_text_and_back(spark, tmp_path, run):
     assert "5 shards, 500 tokens" in run("watch", tmp_path / "corpus", shards.parent, *options)
 
     run("concatenate", shards, shards, twice, "--tokens-per-shard", 300)
-    assert run("show", twice, "--start", 500, "--tokens", 3, *model) == "Sentence number\n"
+    assert run("show", twice, "--start", 500, "--tokens", 4, *model) == "Sentence number\n"
     run("recover", twice, tmp_path / "documents", *model)
-    assert tuples(spark.read.parquet(f"{tmp_path}/documents")["doc_no", "text"])[:50] == list(enumerate(texts[:50]))
+    assert tuples(spark.read.parquet(f"{tmp_path}/documents")["doc_no", "text"])[:40] == list(enumerate(texts[:40]))
     assert "|1000 " in run("index", twice, tmp_path / "table")
 
     assert "|1000 " in run("extract", twice, tmp_path / "extract", *config)

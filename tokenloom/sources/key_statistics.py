@@ -44,7 +44,8 @@ def _row_groups(file: dict) -> Iterator[dict]:
         columns = {column.path_in_schema: column.statistics for column in map(group.column, range(group.num_columns))}
         known = {name: figures for name, figures in columns.items() if figures is not None and figures.has_min_max}
         ids, deliveries = known.get("doc_id"), known.get("delivery_no")
-        if ids is None or ids.null_count != 0 or ("delivery_no" in columns and (deliveries is None or deliveries.min < 0)):
+        odd_deliveries = "delivery_no" in columns and (deliveries is None or deliveries.min < 0)
+        if ids is None or ids.null_count != 0 or odd_deliveries:
             yield {"n_rows": group.num_rows}
         else:
             last_delivery = 0 if deliveries is None else deliveries.max
