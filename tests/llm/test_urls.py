@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from urllib.parse import urlsplit
 
 import pytest
@@ -9,7 +11,8 @@ import pytest
 from tests.helpers import read_rows
 from tests.llm.corpora import with_clashes
 from tokenloom.llm import queries
-from tokenloom.llm.urls import ALLOW, BLOCK, UrlRule, UrlVocabulary, judge_urls
+from tokenloom.llm.url_terms import UrlVocabulary
+from tokenloom.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
 from tokenloom.sources.tables import literal_table
 
 
@@ -18,6 +21,56 @@ def judged(spark, urls, *arguments):
     return judge_urls(with_clashes(pages, "host", "verdict"), *arguments).collect()
 
 
+def by_plain_search(url, vocabulary=UrlVocabulary()):
+    """A term counts if a run of letters is nothing but terms around it."""
+    parts, terms, worth = urlsplit(url), [*vocabulary.strict, *vocabulary.soft], {}
+    others = f"(?:{'|'.join(terms)})*"
+    for text, weight in ((f"{parts.query}#{parts.fragment}", 0.25), (parts.path, 0.5), (parts.netloc, 1)):
+        for term in (term for term in terms if term in text.lower()):
+            bounded = re.search(f"(?<![a-z]){others}{term}{others}(?![a-z])", text.lower())
+            if bounded or (weight == 1 and term in vocabulary.glued):
+                worth[term] = weight
+    strict, soft = sorted(worth.keys() & vocabulary.strict), sorted(worth.keys() & vocabulary.soft)
+    weight = sum(vocabulary.soft[term] * worth[term] for term in soft)
+    return strict, soft, weight, BLOCK if strict or (len(soft) > 1 and weight >= 2) else ALLOW
+
+
+def test_hits_and_verdicts_equal_a_plain_search_with_terms_from_a_table(spark):
+    listed = [("AB", None, 1.5, None), ("ab", False, 0.5, False), ("bab", False, None, False), ("ca", False, 3.0, True)]
+    listed += [("cccb", True, None, True), ("bbc", True, None, False), ("", True, 1.0, True), (None, True, 1.0, True)]
+    terms = spark.createDataFrame(listed, "term string, strict boolean, weight double, glued boolean")
+    vocabulary, generator = UrlVocabulary.from_table(terms), random.Random(1)
+    assert vocabulary.soft == {"ab": 1.5, "bab": 1, "ca": 3}
+    pieces = ["ab", "bab", "ca", "cc", "b", "-", "7", "."]
+    parts = (("".join(generator.choices(pieces, k=5)) for _ in range(3)) for _ in range(3_000))
+    rows = judged(spark, ["http://{}/{}?{}".format(*three) for three in parts], (), vocabulary)
+    found = [(row.strict_hits, row.soft_hits, row.soft_weight, row.verdict) for row in rows]
+    assert found == [by_plain_search(row.url, vocabulary) for row in rows]
+
+
+def test_hosts_weigh_more_than_what_their_pages_are_about(spark):
+    cases = {
+        "http://pornhub.com/": BLOCK,
+        "http://onlinecasino.com/": BLOCK,
+        "http://shop.example.com/track?src=click": ALLOW,
+        "http://support.example.com/stop-spam-for-free": ALLOW,
+    }
+    assert {row.url: row.verdict for row in judged(spark, cases)} == cases
+
+
+def test_rules_may_be_a_table_too_large_to_broadcast(spark, as_if_large):
+    sites = spark.range(5_000).selectExpr("'block' AS verdict", "concat('s', id, '.org') AS host", "NULL AS path")
+    rules = sites.union(spark.sql("VALUES ('allow', 'a.s7.org', '/ok'), ('allow', NULL, '/')"))
+    cases = {"http://b.a.s7.org/ok/1": "a.s7.org/ok", "http://a.s7.org/": "s7.org", "http://xs7.org/": None, None: None}
+    assert {row.url: row.rule for row in judged(spark, cases, rules.union(rules))} == cases
+
+
+def test_too_many_terms_are_refused_before_they_are_collected(spark):
+    terms = spark.range(300_000).selectExpr("concat('term', id) AS term", "true strict", "1 weight", "true glued")
+    with pytest.raises(ValueError, match="as rules"):
+        UrlVocabulary.from_table(terms)
+
+
 def test_the_longest_rule_wins(spark):
     cases = {
         "HTTP://WWW.Example.NET/en/casino?x#y": ("www.example.net", "/en/casino", "example.net/en/", ALLOW),
@@ -74,3 +127,5 @@ def test_query_judges_every_page(spark, data_root):
         of_host = (rule for rule in queries.SITE_RULES if f".{row.host}".endswith(f".{rule.host}"))
         fitting = (rule for rule in of_host if row.path.startswith(rule.path))
         assert row.rule == max((rule.host + rule.path for rule in fitting), key=len, default=None)
+        verdicts = {rule.host + rule.path: rule.verdict for rule in queries.SITE_RULES}
+        assert row.verdict == verdicts.get(row.rule, by_plain_search(urls[row.page_id].geturl())[-1])

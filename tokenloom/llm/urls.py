@@ -2,42 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
-from urllib.parse import unquote
 
-import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.llm.tasks import apply_to_texts, readable, with_fields
+from tokenloom.llm.tasks import apply_to_texts, arrow_schema, readable, spare_name, with_fields
+from tokenloom.llm.url_terms import UrlVocabulary
+from tokenloom.operators.joins import lookup_join
+from tokenloom.sources.tables import literal_table
 
 ALLOW, BLOCK = "allow", "block"
 
-# Terms that mark pornography, gambling, drug spam and piracy on their own.
-STRICT_TERMS = (
-    "porn", "porno", "xxx", "hentai", "camgirls", "escorts",
-    "casino", "casinos", "sportsbook",
-    "viagra", "cialis",
-    "warez", "keygen",
-)
-
-# Terms that harmless sites use too, each with the weight of its suspicion.
-SOFT_TERMS = {
-    "adult": 1.5, "sex": 1.5, "nude": 1.5, "webcam": 1.0, "dating": 1.0, "girls": 0.5, "hot": 0.5,
-    "bet": 1.5, "bets": 1.5, "betting": 1.5, "poker": 1.5, "slots": 1.5, "jackpot": 1.5, "lottery": 1.0,
-    "bonus": 1.0, "prize": 1.0, "win": 0.5,
-    "pills": 1.5, "pharmacy": 1.0, "replica": 1.5, "payday": 1.5, "loans": 1.0, "cash": 0.5,
-    "crack": 1.5, "torrent": 1.5, "download": 0.5,
-    "spam": 1.5, "ads": 1.0, "track": 1.0, "click": 1.0, "farm": 0.5,
-    "free": 0.5, "cheap": 0.5, "buy": 0.5,
-}
-
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_HITS = dict.fromkeys(["strict_hits", "soft_hits"], pa.list_(pa.string()))
-_JUDGEMENT = pa.struct({"rule": pa.string(), "verdict": pa.string(), **_HITS, "soft_weight": pa.float64()})
+_HITS = "rejected boolean, strict_hits array<string>, soft_hits array<string>, soft_weight double"
 
 
 class UrlRule(NamedTuple):
@@ -48,85 +28,57 @@ class UrlRule(NamedTuple):
     path: str
 
 
-@dataclass(frozen=True)
-class UrlVocabulary:
-    """Lower-case terms. One strict term blocks, and so do enough distinct soft terms of enough total weight."""
-
-    strict: Sequence[str] = STRICT_TERMS
-    soft: Mapping[str, float] = field(default_factory=SOFT_TERMS.copy)
-    min_soft_terms: int = 2
-    min_soft_weight: float = 2.0
-
-
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule] = (), vocabulary: UrlVocabulary = UrlVocabulary()
+    pages: DataFrame, rules: DataFrame | Sequence[UrlRule] = (), vocabulary: UrlVocabulary = UrlVocabulary()
 ) -> DataFrame:
     """Add the ``verdict`` on each ``url``, ``allow`` or ``block``, and the grounds for it.
 
     ``host`` runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case, and ``path`` on to
     ``?`` or ``#``. ``rule`` is the longest rule that fits, as host and path; of equally long ones, one that
-    blocks. Without a rule the vocabulary decides. It is searched in the whole URL, percent-decoded and in
-    lower case. A term counts if no letter touches it, or if only other terms do, as in ``freecasino``.
-    ``strict_hits`` and ``soft_hits`` list the distinct terms, and ``soft_weight`` sums the latter's weights.
+    blocks. Rules may be a table of any size with the columns of ``UrlRule``, in which a null path is empty and a null
+    host fits nothing. Without a rule the vocabulary decides. It is searched in host, path and the rest,
+    percent-decoded and in lower case. A term counts if no letter touches it, or if only other terms do, as in
+    ``freebets``. ``strict_hits`` and ``soft_hits`` list the distinct terms, and ``soft_weight`` sums the latter's
+    weights, each where it weighs most.
 
     Every row, repeated or not, is judged alone and at any length, and an empty table gives no rows. A null URL,
-    or one without ``://``, has an empty host and path; a null or empty one is allowed. The added columns replace
-    any of the same names, and others are kept.
+    or one without ``://``, has an empty host and path, and is searched as a path; a null or empty one is allowed.
+    The added columns replace any of the same names, and others are kept.
     """
-    if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
-        raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {sorted(unknown)}")
+    spark = pages.sparkSession
+    if not isinstance(rules, DataFrame):
+        rules = literal_table(spark, [rule._asdict() for rule in rules], "verdict string, host string, path string")
     host, path = (F.regexp_extract(readable("url"), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    located = pages.withColumns({"host": F.translate(host, _UPPER_CASE, _UPPER_CASE.lower()), "path": path})
-    returns = (
-        "struct<rule: string, verdict: string, strict_hits: array<string>, soft_hits: array<string>, "
-        "soft_weight: double>"
-    )
-    judgement = apply_to_texts(pages.sparkSession, _Judge(rules, vocabulary), returns, "url", "host", "path")
-    return with_fields(located, judgement)
-
-
-class _Judge:
-    def __init__(self, rules: Sequence[UrlRule], vocabulary: UrlVocabulary):
-        self._vocabulary, self._strict = vocabulary, frozenset(vocabulary.strict)
-        self._rules_by_host: dict[str, list[UrlRule]] = {}
-        for rule in rules:
-            self._rules_by_host.setdefault(rule.host, []).append(rule)
-        self._most_labels = max((rule.host.count(".") + 1 for rule in rules), default=0)
-        self._terms = ahocorasick.Automaton()
-        for term in (*vocabulary.strict, *vocabulary.soft):
-            self._terms.add_word(term, term)
-        self._terms.make_automaton()
-
-    def __call__(self, urls: pa.Array, hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array(map(self._judge, urls.to_pylist(), hosts.to_pylist(), paths.to_pylist()), _JUDGEMENT)
-
-    def _judge(self, url: str, host: str, path: str) -> tuple:
-        terms, vocabulary = self._bounded_terms(unquote(url).lower()), self._vocabulary
-        strict, soft = sorted(terms & self._strict), sorted(terms - self._strict)
-        weight = float(sum(vocabulary.soft[term] for term in soft))
-        if rule := self._longest_rule(host, path):
-            return rule.host + rule.path, rule.verdict, strict, soft, weight
-        rejected = strict or (len(soft) >= vocabulary.min_soft_terms and weight >= vocabulary.min_soft_weight)
-        return None, BLOCK if rejected else ALLOW, strict, soft, weight
-
-    def _longest_rule(self, host: str, path: str) -> UrlRule | None:
-        labels = host.rsplit(".", self._most_labels)
-        domains = (".".join(labels[skipped:]) for skipped in range(len(labels)))
-        fitting = (r for domain in domains for r in self._rules_by_host.get(domain, ()) if path.startswith(r.path))
-        return max(fitting, key=lambda rule: (len(rule.host + rule.path), rule.verdict == BLOCK), default=None)
-
-    def _bounded_terms(self, url: str) -> set[str]:
-        """The terms in chains of back-to-back hits that reach from one word boundary to another."""
-        found = self._terms.iter(url) if len(self._terms) else ()
-        opened, ends = [], set()
-        for last, term in found:
-            start = last + 1 - len(term)
-            if start in ends or not url[max(start - 1, 0) : start].isalpha():
-                opened.append((start, last + 1, term))
-                ends.add(last + 1)
-        terms, starts = set(), set()
-        for start, end, term in reversed(opened):
-            if end in starts or not url[end : end + 1].isalpha():
-                terms.add(term)
-                starts.add(start)
-        return terms
+    parts = F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"), path.alias("path")
+    ruled = _with_longest_rule(pages.select(F.struct("*").alias("page"), "url", *parts), rules)
+
+    terms, hit_type = spark.sparkContext.broadcast(vocabulary), pa.struct(arrow_schema(_HITS))
+
+    def hits(urls: pa.Array) -> pa.Array:
+        return pa.array(map(terms.value.judge, urls.to_pylist()), hit_type)
+
+    judged, name = with_fields(ruled, apply_to_texts(spark, hits, _HITS, "url")), spare_name(pages, "grounds")
+    verdict = F.coalesce("longest.verdict", F.when(F.col("rejected"), BLOCK).otherwise(ALLOW)).alias("verdict")
+    grounds = F.struct("host", "path", "longest.rule", verdict, "strict_hits", "soft_hits", "soft_weight")
+    return with_fields(judged.select("page.*", grounds.alias(name)), F.col(name)).drop(name)
+
+
+def _with_longest_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Look up the host's last labels, once for each number of labels that a rule has. No row is multiplied."""
+    rules = rules.selectExpr("verdict", "host AS domain", "coalesce(path, '') AS prefix").where("domain IS NOT NULL")
+    rules = rules.withColumn("n_labels", F.size(F.split("domain", r"\.")))
+    unknown = F.when(~F.coalesce(F.col("verdict").isin(ALLOW, BLOCK), F.lit(False)), F.array("verdict"))
+    depths, refused = rules.agg(F.collect_set("n_labels"), F.max(unknown)).first()
+    if refused:
+        raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {refused[0]}")
+
+    rule = F.concat("domain", "prefix")
+    entry = F.struct(F.length(rule).alias("length"), "verdict", rule.alias("rule"), "prefix")
+    rows = rows.withColumn("longest", F.lit(None).cast(rules.select(entry).schema[0].dataType))
+    for n_labels in sorted(depths):
+        sites = rules.where(F.col("n_labels") == n_labels).groupBy("domain").agg(F.collect_set(entry).alias("entries"))
+        keyed = rows.withColumn("domain", F.substring_index("host", ".", -n_labels))
+        fitting = F.filter("entries", lambda candidate: F.col("path").startswith(candidate.prefix))
+        rows = lookup_join(keyed, sites, ["domain"], salt_by=["url"], how="left")
+        rows = rows.withColumn("longest", F.greatest("longest", F.array_max(fitting))).drop("domain", "entries")
+    return rows
