@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+import shutil
 import zlib
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import read_rows
+from tests.helpers import read_rows, tuples
 from tests.llm.corpora import documents, prose, with_clashes
 from tokenloom.llm import queries
-from tokenloom.llm.toxicity import ToxicityModel, TrainingSettings, drop_toxic, score_toxicity, train_toxicity
+from tokenloom.llm.toxicity import Bags, ToxicityModel, TrainingSettings, drop_toxic, score_toxicity, train_toxicity
 from tokenloom.sources.tables import literal_table
 
 # Insults made up for the test.
@@ -71,10 +74,53 @@ def test_a_saved_model_scores_alike(model, tmp_path):
     assert ToxicityModel.load(f"{tmp_path}/model.json").judge(texts) == model.judge(texts)
 
 
-def test_empty_tables(spark, model):
+def test_empty_tables(spark, model, caplog):
     assert score_toxicity(documents(spark, []), model).collect() == []
     untrained = train_toxicity(documents(spark, []), labels_table(spark, []))
     assert score_toxicity(documents(spark, [(1, "snorgle")]), untrained).first().predicted == 0
+    assert "taught the model nothing" in caplog.text
+
+
+def test_hazards_and_gradient_equal_a_plain_noisy_or_and_its_finite_differences():
+    texts, toxic = [[[0, 1], [2]], [[1, 1, 3]], [], [[2], [0, 3], [3]], [[0]]], [True, False, True, True, False]
+
+    def chances(weights):
+        resting = 1 / (1 + math.exp(7))
+        for sentences in texts:
+            offending = (1 / (1 + math.exp(7 - sum(weights[features]))) for features in sentences)
+            yield 1 - math.exp(-0.02) * math.prod(1 - 0.8 * (p - resting) / (1 - resting) for p in offending)
+
+    def loss(weights):
+        return -sum(math.log(p if label else 1 - p) for p, label in zip(chances(weights), toxic, strict=True))
+
+    owners, sentences = zip(*((n, sentence) for n, text in enumerate(texts) for sentence in text), strict=True)
+    occurrences = np.array([(n, feature) for n, sentence in enumerate(sentences) for feature in sentence]).T
+    weights = np.array([3.0, 2.5, 0.2, 4.0])
+    hazards, gradient = Bags(*occurrences, np.array(owners), np.array(toxic)).hazards_and_gradient(weights, 0.02)
+    assert -np.expm1(-hazards) == pytest.approx(list(chances(weights)))
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-5 for step in 1e-5 * np.eye(4)]
+    assert gradient == pytest.approx(slopes, rel=1e-5)
+
+
+def test_sentences_that_tie_for_worst_are_all_located(model):
+    def judged(scale):
+        fainter = ToxicityModel(model.features, model.weights * scale, model.leak)
+        return fainter.judge(pa.array(["snorgle. " * 4]))[0].as_py()
+
+    offending = next(row for row in map(judged, np.linspace(0.1, 1, 90)) if row["predicted"])["offending"]
+    assert [found["start"] for found in offending] == [0, 9, 18, 27] and offending[0]["score"] < 0.5
+
+
+def test_few_labels_suffice_and_held_out_ones_are_unused(spark, data_root, tmp_path):
+    labels = {row["doc_id"]: row["toxic"] for row in read_rows(data_root / "sf0.001", "labels")}
+    scores = dict(tuples(queries.toxicity_scores(spark, str(data_root / "sf0.001")).select("doc_id", "score")))
+    clean, toxic = (np.array([scores[doc_id] for doc_id in labels if labels[doc_id] == label]) for label in (0, 1))
+    assert (toxic[:, None] > clean).mean() > 0.9 and (toxic >= 0.5).mean() > 0.8 and (clean >= 0.5).mean() < 0.05
+
+    flipped = [label ^ (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, label in labels.items()]
+    pq.write_table(pa.table({"doc_id": list(labels), "toxic": flipped}), tmp_path / "labels.parquet")
+    shutil.copy(data_root / "sf0.001/documents.parquet", tmp_path)
+    assert dict(tuples(queries.toxicity_scores(spark, str(tmp_path)).select("doc_id", "score"))) == scores
 
 
 def test_query_is_accurate_on_held_out_labels(spark, data_root):

@@ -13,9 +13,11 @@ insults would explain all labels, and those that only occur beside them would ne
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,12 @@ from pyspark.sql import functions as F
 from tokenloom.functions.arithmetic import as_long
 from tokenloom.llm.tasks import apply_to_texts, chunks_of, nest, readable, with_fields
 from tokenloom.llm.words import RunHashes, Words, bytes_of, enumerate_runs, letters_and_digits, offsets_of
+from tokenloom.scratch import temporarily_staged
 from tokenloom.settings import require_positive
 from tokenloom.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 THRESHOLD = 0.5
 
 # Full stop, exclamation and question mark and line feed; then the danda and the ideographic full stop.
@@ -41,6 +46,8 @@ _RESTING_LOG_ODDS = -7.0
 _NOTICED = 0.8
 # A G statistic that about one in 50,000 unrelated features reaches.
 _MIN_EVIDENCE = 18.0
+# With few labels no feature reaches it. So this many of the best are always tried, and the penalty weighs them.
+_MIN_FEATURES = 256
 _HASH_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _JUDGEMENT = "struct<score: double, predicted: int, offending: array<struct<start: int, end: int, score: double>>>"
 
@@ -110,8 +117,9 @@ def train_toxicity(
     """Fit a model to the ``text`` of a bounded sample of the documents whose ``toxic`` label is 0 or 1.
 
     Labels with a null id or value are ignored, and of conflicting ones 1 wins. Equal texts of a class count
-    once, and a null text is an empty one. Without toxic examples the model finds nothing toxic. Where the bounds
-    bind, the scores are calibrated to the sample's share of toxic documents, not to that of the corpus.
+    once, and a null text is an empty one. A handful of toxic examples teaches their own insults; without any, the
+    model finds nothing toxic and a warning is logged. Where the bounds bind, the scores are calibrated to the
+    sample's share of toxic documents, not to that of the corpus.
     """
     sample = _sample(documents, labels, settings)
     texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool)
@@ -123,15 +131,17 @@ def train_toxicity(
         suspect, sentence = np.unique(sentence, return_inverse=True)
         columns.append((n_sentences + sentence, feature, first_text + sentences.text_of(suspect)))
         n_sentences += len(suspect)
-    weights, leak = _fit(*map(np.concatenate, zip(*columns, strict=True)), toxic, len(features), settings)
+    weights, leak = _fit(Bags(*map(np.concatenate, zip(*columns, strict=True)), toxic), len(features), settings)
+    if not weights.any():
+        logger.warning("%d toxic examples taught the model nothing, so it will find nothing toxic", toxic.sum())
     return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, ``predicted``, which is 1 from 0.5 on, and the ``offending`` sentences.
 
-    These are the sentences of a predicted document that reach 0.5 themselves, or else its worst, each with
-    ``start`` and exclusive ``end`` in code points and its own ``score``. Only the whole ``text`` is read, so
+    These are the sentences of a predicted document that reach 0.5 themselves, or else those that tie for worst, each
+    with ``start`` and exclusive ``end`` in code points and its own ``score``. Only the whole ``text`` is read, so
     repeated rows and null ids are like any other. A null or empty text scores the model's leak, which is below
     0.5. An empty table gives no rows. The added columns replace any of the same names, and others are kept.
     """
@@ -220,10 +230,12 @@ def _sample(documents: DataFrame, labels: DataFrame, settings: TrainingSettings)
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     clean, toxic = (known.where(f"toxic = {label}").orderBy(draw).limit(settings.max_documents) for label in (0, 1))
     drawn = documents.select(doc_id, readable("text").alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
-    distinct = drawn.groupBy("toxic", "text").agg(F.min(draw).alias("draw"))
-    earlier = Window.partitionBy("toxic").orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, -1)
-    sized = distinct.withColumn("offset", F.zeroifnull(F.sum(F.octet_length("text")).over(earlier)))
-    sample = sized.where(F.col("offset") < settings.max_bytes).toArrow()
+    distinct = drawn.groupBy("toxic", "text").agg(F.min(draw).alias("draw")).withColumn("text_id", F.xxhash64("text"))
+    earlier = Window.partitionBy("toxic").orderBy("draw", "text_id").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.zeroifnull(F.sum(F.octet_length("text")).over(earlier)).alias("offset")
+    with temporarily_staged(distinct) as texts:  # The bound on bytes is applied to their lengths alone.
+        kept = texts.select("toxic", "text_id", offset).where(F.col("offset") < settings.max_bytes)
+        sample = texts.join(F.broadcast(kept), ["toxic", "text_id"]).toArrow()
     return sample.sort_by([("toxic", "ascending"), ("offset", "ascending"), ("draw", "ascending")])
 
 
@@ -244,7 +256,8 @@ def _typical_features(texts: pa.Array, toxic: np.ndarray, max_features: int) ->
     evidence = 2 * (counts * np.log(np.maximum(ratios, 1e-9))).sum(axis=0) * (ratios[1] > 2 * ratios[0])
     best = np.argsort(-evidence, kind="stable")[:max_features]
     wanted = np.zeros(1 << FEATURE_BITS, bool)
-    wanted[seen[best[evidence[best] >= _MIN_EVIDENCE]]] = True
+    needed = np.where(np.arange(len(best)) < _MIN_FEATURES, 0, _MIN_EVIDENCE)
+    wanted[seen[best[evidence[best] > needed]]] = True
 
     # Of the features that share a bucket, the one that made it stand out is the most frequent.
     found = [sentences.features_in(wanted) for _, sentences in _in_chunks(texts.filter(toxic))]
@@ -253,25 +266,32 @@ def _typical_features(texts: pa.Array, toxic: np.ndarray, max_features: int) ->
     return np.sort(features[np.unique(_buckets(features), return_index=True)[1]])
 
 
-def _fit(
-    sentence: np.ndarray,
-    feature: np.ndarray,
-    text_of_sentence: np.ndarray,
-    toxic: np.ndarray,
-    n_features: int,
-    settings: TrainingSettings,
-) -> tuple[np.ndarray, float]:
+class Bags(NamedTuple):
+    """Labelled texts as bags of sentences: the sentence and feature of each occurrence, and each sentence's text."""
+
+    sentence: np.ndarray
+    feature: np.ndarray
+    text_of_sentence: np.ndarray
+    toxic: np.ndarray
+
+    def hazards_and_gradient(self, weights: np.ndarray, leak: float) -> tuple[np.ndarray, np.ndarray]:
+        """The hazard of each text, and the gradient of the labels' negative log-likelihood."""
+        evidence = np.bincount(self.sentence, weights[self.feature], len(self.text_of_sentence))
+        chances = _chances(evidence)
+        hazards = leak + _hazards(chances, self.text_of_sentence, len(self.toxic))
+        by_hazard = np.where(self.toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
+        by_chance = by_hazard[self.text_of_sentence] / (1 - chances)
+        by_evidence = by_chance * (_NOTICED - chances) / (1 + np.exp(-_RESTING_LOG_ODDS - evidence))
+        return hazards, np.bincount(self.feature, by_evidence[self.sentence], len(weights))
+
+
+def _fit(bags: Bags, n_features: int, settings: TrainingSettings) -> tuple[np.ndarray, float]:
     """Projected Adam on the weights, with the leak re-estimated from the toxic documents they leave unexplained."""
     weights, momentum, energy = np.full(n_features, 0.1), np.zeros(n_features), np.zeros(n_features)
-    leak = 0.01
+    leak, toxic = 0.01, bags.toxic
     for step in range(1, settings.n_steps + 1):
-        evidence = np.bincount(sentence, weights[feature], len(text_of_sentence))
-        chances = _chances(evidence)
-        hazards = leak + _hazards(chances, text_of_sentence, len(toxic))
-        by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
-        by_chance = by_hazard[text_of_sentence] / (1 - chances)
-        by_evidence = by_chance * (_NOTICED - chances) / (1 + np.exp(-_RESTING_LOG_ODDS - evidence))
-        gradient = np.bincount(feature, by_evidence[sentence], n_features) + settings.penalty * weights
+        hazards, gradient = bags.hazards_and_gradient(weights, leak)
+        gradient = gradient + settings.penalty * weights
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
         change = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
