@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import session_settings, tuples
 from tests.llm.corpora import prose, with_clashes
 from tokenloom.llm.repeated_rows import RepeatedRows
-from tokenloom.llm.sharding import assign_shards, write_shards
+from tokenloom.llm.sharding import assign_shards, read_shards, write_shards
 from tokenloom.llm.simhash import drop_near_duplicates
 from tokenloom.llm.substrings import remove_repeats
 
@@ -50,9 +50,10 @@ def test_repeats_go_as_near_duplicates_unless_they_have_no_id(flooded):
 
 
 def test_many_tasks_find_and_write_the_shard_of_a_heavy_id(flooded, as_if_large, tmp_path):
-    written, directory = write_shards(flooded, str(tmp_path), 1_000)
+    placed, directory = write_shards(flooded, str(tmp_path), 1_000)
+    written = read_shards(flooded.sparkSession, str(tmp_path))
     assert tuples(written.drop("shard_id")) == tuples(flooded)
-    files = written.groupBy("shard_id", F.input_file_name()).count()
+    files = placed.groupBy("shard_id", "file").count()
     assert max(n_rows for *_, n_rows in files.collect()) < N_ROWS / 3
     assert tuples(written.groupBy("shard_id").count()) == tuples(directory.where("n_docs > 0")["shard_id", "n_docs"])
     assert largest_task(assign_shards(flooded, directory).withColumnRenamed("shard_id", "result")) < N_ROWS / 3

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import read_rows, tuples
 from tests.llm.corpora import documents, with_clashes
 from tokenloom.llm import queries
-from tokenloom.llm.sharding import DEFAULT_SHARD_BYTES, assign_shards, build_directory, write_shards
+from tokenloom.llm.sharding import add_documents, assign_shards, build_directory, read_shards, write_shards
 
 LIMIT = 1_000
 ROWS = [
@@ -39,8 +39,8 @@ def by_splitting(frame):
 
 def test_only_oversized_buckets_split(spark, tmp_path):
     frame = with_clashes(documents(spark, ROWS), "shard_id", "depth", "slot", "n_bytes")
-    written, directory = write_shards(frame, str(tmp_path), LIMIT)
-    shards = by_splitting(frame)
+    placed, directory = write_shards(frame, str(tmp_path), LIMIT)
+    written, shards = read_shards(spark, str(tmp_path)), by_splitting(frame)
     sizes = {shard: sum(row[2] for row in held) for shard, held in shards.items()}
     expected = [(s, s.bit_length() - 1, len(held), sizes[s], sizes[s] > LIMIT) for s, held in shards.items()]
     assert tuples(directory) == sorted(expected)
@@ -49,6 +49,19 @@ def test_only_oversized_buckets_split(spark, tmp_path):
     assert tuples(written.drop("shard_id")) == tuples(frame.drop("shard_id"))
     assert set(tuples(written.select("shard_id", "doc_id"))) == {(s, row[0]) for s in shards for row in shards[s]}
     assert len(list(tmp_path.glob("shards/*/*.parquet"))) == sum(map(bool, shards.values()))
+    assert tuples(placed.select("shard_id", "doc_id")) == tuples(written.select("shard_id", "doc_id"))
+
+
+def test_added_documents_rewrite_only_their_shards_and_give_the_directory_of_one_build(spark, tmp_path):
+    added = [(500, "y" * 800), (501, None), (401, "again")]
+    first, whole = documents(spark, ROWS), documents(spark, ROWS + added)
+    before = write_shards(first, str(tmp_path), LIMIT).directory
+    receiving = {row.shard_id for row in assign_shards(documents(spark, added), before).collect()}
+    placed, directory = add_documents(documents(spark, added), str(tmp_path))
+    assert placed.count() == len(added) + sum(len(by_splitting(first)[shard]) for shard in receiving) < 40
+    assert tuples(directory) == tuples(build_directory(whole, LIMIT))
+    assert tuples(read_shards(spark, str(tmp_path))) == tuples(assign_shards(whole, directory))
+    assert read_shards(spark, str(tmp_path), wanted=placed).count() == placed.count()
 
 
 def test_an_id_alone_finds_its_shard(spark, as_if_large):
@@ -59,8 +72,9 @@ def test_an_id_alone_finds_its_shard(spark, as_if_large):
 
 
 def test_no_documents(spark, tmp_path):
-    written, directory = write_shards(documents(spark, []), str(tmp_path))
-    assert (tuples(written), tuples(directory)) == ([], [(1, 0, 0, 0, False)])
+    placed, directory = write_shards(documents(spark, []), str(tmp_path))
+    assert tuples(placed) == tuples(read_shards(spark, str(tmp_path))) == []
+    assert tuples(directory) == [(1, 0, 0, 0, False)]
 
 
 def test_query_places_every_document_within_the_limit(spark, data_root):
@@ -68,4 +82,4 @@ def test_query_places_every_document_within_the_limit(spark, data_root):
     sizes = {row["doc_id"]: len(row["text"].encode()) for row in read_rows(data_root / "sf0.1", "documents")}
     assert sorted(zip(result.doc_id, result.n_bytes, strict=True)) == sorted(sizes.items())
     assert result.groupby("shard_id").n_bytes.transform("sum").equals(result.shard_bytes)
-    assert result.shard_bytes.max() <= DEFAULT_SHARD_BYTES < sum(sizes.values())
+    assert result.shard_bytes.max() <= queries.SHARD_BYTES < sum(sizes.values())

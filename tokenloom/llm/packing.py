@@ -12,17 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long, div
-from tokenloom.llm.tasks import arrow_schema, prepare_tasks
+from tokenloom.llm.tasks import arrow_schema, prepare_tasks, runs_of
 from tokenloom.llm.words import enumerate_runs, offsets_of
 from tokenloom.operators.joins import explode_range
 from tokenloom.operators.pruning import mark_likely
@@ -177,14 +176,8 @@ def _in_batch_order(sequences: DataFrame, cell_bits: int, n_batches: int, settin
 def _collate(placed: DataFrame, token_type: type, pad_token_id: int) -> DataFrame:
     schema = arrow_schema(BATCH_SCHEMA)
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            ids = pc.run_end_encode(batch["batch_id"])
-            edges = pairwise([0, *ids.run_ends.to_pylist()])
-            yield from zip(ids.values.to_pylist(), (batch[begin:end] for begin, end in edges), strict=True)
-
     def stack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in groupby(runs(batches), itemgetter(0)):
+        for _, parts in groupby(runs_of(batches, "batch_id"), itemgetter(0)):
             slots = pa.Table.from_batches(map(itemgetter(1), parts)).combine_chunks().to_batches()[0]
             width = slots["padded_length"][0].as_py()
             ids = np.full((len(slots), width), pad_token_id, np.int32)

@@ -14,7 +14,7 @@ from tokenloom.llm.simhash import simhash_groups
 from tokenloom.llm.substrings import remove_repeats
 from tokenloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tokenloom.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
-from tokenloom.llm.warc import read_archive, write_archive
+from tokenloom.llm.warc import fetch_records, write_archive
 from tokenloom.operators.joins import broadcast_if_small
 from tokenloom.scratch import new_folder
 from tokenloom.sources.tables import table_path
@@ -22,6 +22,7 @@ from tokenloom.tokenizing.base import Tokenizer
 from tokenloom.tokenizing.pretrained import PretrainedTokenizer
 
 PACKING_MODEL = "byte_bpe_50k.tiktoken"
+SHARD_BYTES = 16 << 20
 SITE_RULES = (
     UrlRule(BLOCK, "net", "/"),
     UrlRule(ALLOW, "example.net", "/en/"),
@@ -92,10 +93,9 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hash_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the documents as shards of at most 16 MiB of text, and tell from the files where each one lies."""
-    written, directory = write_shards(read(spark, data_dir, "documents"), new_folder(spark, "shards"))
+    """Write the documents as shards of at most 16 MiB of text, and tell where the writing tasks put each one."""
+    placed, directory = write_shards(read(spark, data_dir, "documents"), new_folder(spark, "shards"), SHARD_BYTES)
     shards = directory.selectExpr("shard_id", "depth", "n_bytes AS shard_bytes", "oversized")
-    placed = written.selectExpr("doc_id", "bigint(zeroifnull(octet_length(text))) AS n_bytes", "shard_id")
     return placed.join(broadcast_if_small(shards), "shard_id").selectExpr(
         "doc_id", "n_bytes", "shard_id", "substr(bin(shard_id), 2) AS prefix", "depth", "shard_bytes", "oversized"
     )
@@ -118,10 +118,9 @@ def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every page, storing equal payloads once, and describe the records as they are read back."""
+    """Archive every page, storing equal payloads once, and describe each record as it is fetched by its offset."""
     folder = new_folder(spark, "archive")
-    write_archive(read(spark, data_dir, "pages"), folder)
-    records = read_archive(spark, folder, with_payloads=False)
+    records = fetch_records(write_archive(read(spark, data_dir, "pages"), folder), folder, with_payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
@@ -152,6 +151,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.array_size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.array_size("spans").cast("bigint").alias("n_spans"),
     )
 
 

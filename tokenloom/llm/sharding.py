@@ -3,29 +3,57 @@
 A shard holds the documents whose id hashes to its bit prefix. It is split on the next bit only if it is
 over the limit, so a corpus that grows keeps all its other shards, and an id alone tells its shard. For a
 document without an id, the hash of its text stands in.
+
+    <folder>/shards/<shard_id>/   Parquet files, which are never changed
+    <folder>/versions/<name>/     the tables ``directory``, ``files`` (those in use) and ``placed`` (rows just written)
+    <folder>/_current.json        names the version in use, and is written last
+
+Tasks write and read the files that these tables name, so no folder of shards is ever listed.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tokenloom.functions.arithmetic import Number, as_long
 from tokenloom.llm.repeated_rows import Salts
-from tokenloom.llm.tasks import spare_name
+from tokenloom.llm.tasks import prepare_tasks, runs_of, spare_name
 from tokenloom.operators.joins import fits_broadcast
-from tokenloom.scratch import stage
+from tokenloom.scratch import stage, temporarily_staged
 from tokenloom.session import parallelism
 from tokenloom.settings import require_positive
+from tokenloom.sources import filesystem
+from tokenloom.sources.file_tasks import extended_schema, spread_files
 from tokenloom.sources.tables import write_table
 
 HASH_BITS = 62
-DEFAULT_SHARD_BYTES = 16 << 20
+DEFAULT_SHARD_BYTES = 256 << 20
+
+_ROWS_PER_READ = 1_024
+
+
+class Sharded(NamedTuple):
+    """The ``doc_id``, ``n_bytes``, ``shard_id`` and ``file`` of every row that a job wrote, and the whole directory."""
 
+    placed: DataFrame
+    directory: DataFrame
 
-def build_directory(documents: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) -> DataFrame:
+
+def build_directory(
+    documents: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES, untouched: DataFrame | None = None
+) -> DataFrame:
     """One row per shard: ``shard_id``, local ``depth``, ``n_docs``, ``n_bytes`` of text, and ``oversized``.
 
     The id is the shard's prefix with a 1 in front, so the halves of shard s are 2s and 2s + 1. Every hash has
@@ -34,11 +62,16 @@ def build_directory(documents: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES)
     if they alone exceed the limit, as one very long text may, they get a shard of their own that is ``oversized``.
 
     Only sizes are kept. Several levels of splits are decided from each histogram of longer prefixes.
+
+    Args:
+        untouched: shards of an earlier directory with the same limit, into which none of the documents falls.
     """
     require_positive(max_bytes=max_bytes)
-    n_bytes = F.zeroifnull(F.octet_length("text"))
-    sizes = stage(documents.select(_address(documents).alias("address"), n_bytes.alias("n_bytes")))
-    sizes = sizes.withColumns({"n_docs": as_long(1), "lowest": F.col("address"), "highest": F.col("address")})
+    sizes = stage(documents.select(_address(documents).alias("address"), _n_bytes())).withColumn("n_docs", as_long(1))
+    if untouched is not None:  # Each counts like one document that cannot be parted.
+        held = untouched.where("n_docs > 0")
+        sizes = sizes.union(held.selectExpr(f"shiftleft(shard_id, {HASH_BITS} - depth)", "n_bytes", "n_docs"))
+    sizes = sizes.withColumns({"lowest": F.col("address"), "highest": F.col("address")})
     totals = [
         *(F.zeroifnull(F.sum(column)).alias(column) for column in ("n_docs", "n_bytes")),
         F.min("lowest").alias("lowest"),
@@ -93,23 +126,103 @@ def assign_shards(rows: DataFrame, directory: DataFrame) -> DataFrame:
     return placed.withColumn("shard_id", entry.shard_id).drop(name, salt)
 
 
-def write_shards(
-    documents: DataFrame, folder: str, max_bytes: int = DEFAULT_SHARD_BYTES
-) -> tuple[DataFrame, DataFrame]:
-    """Write every row to ``shards/shard_id=N`` in a new folder, and last its ``directory``; return both as read.
+def write_shards(documents: DataFrame, folder: str, max_bytes: int = DEFAULT_SHARD_BYTES) -> Sharded:
+    """Write every row, with all its columns, to its shard in a new folder.
 
     A shard is one file. Only if repeats of an id overfill a shard are the heavy ids written by several tasks.
     """
-    directory, address = build_directory(documents, max_bytes), _address(documents)
+    folder = filesystem.qualify(documents.sparkSession, folder)
+    if filesystem.describe(f"{folder}/_current.json"):
+        raise FileExistsError(f"{folder} already holds shards")
+    return _write_version(documents, build_directory(documents, max_bytes), folder, max_bytes)
+
+
+def add_documents(documents: DataFrame, folder: str) -> Sharded:
+    """Add rows with the folder's columns, rewriting only the shards that receive some. One job may do so at a time.
+
+    The directory becomes that of one build over all rows. A job that fails changes nothing.
+    """
+    spark = documents.sparkSession
+    folder = filesystem.qualify(spark, folder)
+    current = _current(folder)
+    directory, files = (spark.read.parquet(f"{folder}/{current['version']}/{name}") for name in ("directory", "files"))
+    touched = stage(assign_shards(documents, directory).select("shard_id").distinct()).hint("merge")
+    earlier = _read_files(files.join(touched, "shard_id"), folder, current["schema"]).select("row.*")
+    with temporarily_staged(earlier.unionByName(documents)) as rows:
+        grown = build_directory(rows, current["max_bytes"], directory.join(touched, "shard_id", "left_anti"))
+        return _write_version(rows, grown, folder, current["max_bytes"], files.join(touched, "shard_id", "left_anti"))
+
+
+def read_shards(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The rows of all shards, or of each wanted ``shard_id``, which is added and replaces a column of that name."""
+    folder = filesystem.qualify(spark, folder)
+    current = _current(folder)
+    files = spark.read.parquet(f"{folder}/{current['version']}/files")
+    if wanted is not None:
+        files = files.join(wanted.select("shard_id").distinct().hint("merge"), "shard_id")
+    stored = _read_files(files, folder, current["schema"])
+    return stored.select(F.col("row").withField("shard_id", F.col("shard_id")).alias("row")).select("row.*")
+
+
+def _current(folder: str) -> dict:
+    if (current := filesystem.read_json(f"{folder}/_current.json")) is None:
+        raise FileNotFoundError(f"{folder} holds no shards")
+    return current
+
+
+def _write_version(
+    rows: DataFrame, directory: DataFrame, folder: str, max_bytes: int, kept_files: DataFrame | None = None
+) -> Sharded:
+    name = uuid.uuid4().hex
+    version, address = f"versions/{name}", _address(rows)
+    directory = write_table(directory, f"{folder}/{version}/directory")
     n_shards, flooded = directory.selectExpr("count(*)", "any(oversized AND n_docs > 1)").first()
-    salts = Salts.measure(documents, address) if flooded else Salts()
-    n_tasks = max(parallelism(documents.sparkSession), n_shards // 4)
+    salts = Salts.measure(rows, address) if flooded else Salts()
+    n_tasks = max(parallelism(rows.sparkSession), (n_shards - (kept_files.count() if kept_files else 0)) // 4)
     # The ids of one depth are consecutive, so their remainders fill the tasks more evenly than their hashes.
-    task = (F.col("shard_id") + salts.draw(address)) % n_tasks
-    dealt = assign_shards(documents, directory).repartitionById(n_tasks, task.cast("int"))
-    dealt.write.partitionBy("shard_id").parquet(f"{folder}/shards", mode="errorifexists")
-    written = documents.sparkSession.read.schema(dealt.schema).parquet(f"{folder}/shards")
-    return written, write_table(directory, f"{folder}/directory")
+    task = ((F.col("shard_id") + salts.draw(address)) % n_tasks).cast("int").alias("task")
+    assigned = assign_shards(rows.select(F.struct("*").alias("row"), "doc_id", "text"), directory)
+    dealt = assigned.select("row", "doc_id", _n_bytes(), "shard_id", task).repartitionById(n_tasks, "task")
+
+    placed = write_table(_write_files(dealt, folder, name), f"{folder}/{version}/placed")
+    files = placed.select("shard_id", "file").distinct()
+    write_table(files.union(kept_files) if kept_files else files, f"{folder}/{version}/files")
+    current = {"version": version, "max_bytes": max_bytes, "schema": rows.schema.toNullable().toDDL()}
+    filesystem.write_json(f"{folder}/_current.json", current)
+    return Sharded(placed, directory)
+
+
+def _write_files(dealt: DataFrame, folder: str, name: str) -> DataFrame:
+    """A file's name depends on its task's number alone, so a second attempt replaces the first one's."""
+    prepare_tasks(dealt.sparkSession)
+    schema, names = to_arrow_schema(dealt.schema["row"].dataType.toNullable()), ["doc_id", "n_bytes", "shard_id"]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard_id, parts in groupby(runs_of(batches, "shard_id"), itemgetter(0)):
+            file = f"shards/{shard_id}/{name}-{TaskContext.get().partitionId()}.parquet"
+            with filesystem.publish(f"{folder}/{file}") as stream, pq.ParquetWriter(stream, schema) as writer:
+                for _, part in parts:
+                    writer.write_batch(pa.RecordBatch.from_struct_array(part["row"]).cast(schema))
+                    yield part.select(names).append_column("file", pa.repeat(file, len(part)))
+
+    return dealt.sortWithinPartitions("shard_id").mapInArrow(write, extended_schema(dealt[names], "file string"))
+
+
+def _read_files(files: DataFrame, folder: str, schema: str) -> DataFrame:
+    prepare_tasks(files.sparkSession)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for listed in (row for batch in batches for row in batch.to_pylist()):
+            with filesystem.open_file(f"{folder}/{listed['file']}") as file:
+                for part in pq.ParquetFile(file).iter_batches(_ROWS_PER_READ):
+                    shard_ids = pa.repeat(listed["shard_id"], len(part))
+                    yield pa.record_batch({"shard_id": shard_ids, "row": part.to_struct_array()})
+
+    return spread_files(files).mapInArrow(read, f"shard_id bigint, row struct<{schema}>")
+
+
+def _n_bytes() -> Column:
+    return F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes")
 
 
 def _address(rows: DataFrame) -> Column:

@@ -90,6 +90,14 @@ def map_shards(
     return dealt.repartitionById(n_tasks, "_shard").groupBy("_shard").applyInArrow(on_shard, returns)
 
 
+def runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[object, pa.RecordBatch]]:
+    """Split batches where a column changes, giving each part with its value."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch[key])
+        edges = pairwise([0, *runs.run_ends.to_pylist()])
+        yield from zip(runs.values.to_pylist(), (batch[begin:end] for begin, end in edges), strict=True)
+
+
 def readable(text: str) -> Column:
     """A text column without nulls and without invalid UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))

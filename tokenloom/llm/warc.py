@@ -124,7 +124,7 @@ def read_archive(spark: SparkSession, folder: str, with_payloads: bool = True) -
     return _map_rows(bundles, scan, RECORD_SCHEMA, sized_by="bundle")
 
 
-def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
+def fetch_records(wanted: DataFrame, folder: str, with_payloads: bool = True) -> DataFrame:
     """The records with the wanted ``record_id``, as in ``read_archive``. Only their frames are read, each once."""
     spark = wanted.sparkSession
     folder = filesystem.qualify(spark, folder)
@@ -136,9 +136,11 @@ def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
                 for number, in_frame in groupby(in_bundle, itemgetter("frame")):
                     frame = reader.frame(number)
                     for place in in_frame:
-                        yield from _parse(frame[place["offset"] : place["offset"] + place["length"]])
+                        (record,) = _parse(frame[place["offset"] : place["offset"] + place["length"]])
+                        yield record if with_payloads else record | {"payload": None}
 
-    places = read_index(spark, folder).join(wanted.select("record_id").distinct(), "record_id", "left_semi")
+    listed = wanted.select("record_id").distinct().hint("merge")
+    places = read_index(spark, folder).join(listed, "record_id", "left_semi")["bundle", "frame", "offset", "length"]
     ordered = places.repartition(parallelism(spark), "bundle", "frame").sortWithinPartitions("bundle", "frame")
     return _map_rows(ordered, fetch, RECORD_SCHEMA, sized_by="bundle")
 
