@@ -6,6 +6,8 @@ import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from itertools import accumulate
+from statistics import correlation, linear_regression
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,8 +15,8 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tests.helpers import tuples
-from tokenloom.queries import datasets, loading, monitoring, runs, samples, shard_files, tokens
+from tests.helpers import checksum, tuples
+from tokenloom.queries import corpus, datasets, loading, monitoring, preparation, runs, samples, shard_files, tokens
 from tokenloom.session import ship_package
 from tokenloom.sources.tables import SCHEMAS
 
@@ -74,16 +76,85 @@ TABLES = {
         (2, FIRST_LOG, 1, "starting", NOON),
         (2, SECOND_LOG, 1, "t INFO rank=0 step=5 loss=1.0 x", NOON),
         (2, "training_20250230_100000.log", 1, "an impossible date", NOON),
+        (1, "training_x.log", 1, "loader tokens=1,012 samples=4", NOON),
+        (1, "training_x.log", 2, "loader tokens=9 samples=3", NOON),
+        (3, "training_x.log", 9, "2025-03-01 11:00:00 INFO rank=0 step=1 loss=9.5 tokens_per_sec=7", NOON),
+        (3, "training_y.log", 1, "2025-03-01 12:00:00 INFO rank=0 step=1 loss=nan tokens_per_sec=8", NOON),
+        (3, "training_y.log", 2, "2025-02-30 12:00:00 INFO rank=0 step=2 loss=nan tokens_per_sec=8", NOON),
+        (3, "training_y.log", 3, "loader tokens=3 samples=1", NOON),
     ],
     "vocab": [("</s>", 3), ("a", 4), ("b", 5), ("ab", 6)],
     "corpus_docs": [
         (doc_id, "hin_Deva", "train", text, host, NOON, 0)
         for doc_id, text, host in ((1, "ab\tbz </s>", "h"), (2, "", None), (3, None, "h"), (9, "a " * 69_999, "h"))
-    ],
+    ]
+    + [(doc_id, "other", "train", "b " * 12, "h", NOON, 0) for doc_id in range(100, 1_101)],
 }
 
 UNSEEN, SEVEN = 1 / (1_280 + 64_014), 257 / (256 + 64_014)
+BYTES_AND_TOKENS = [10, 0, 139_998], [5, 1, 70_000]
+USES = [1 + STREAM.count(token) + {7: 514, 8: 1}.get(token, 0) for token in range(2_570)]
 EXPECTED = {
+    corpus.corpus_census: [
+        ("hin_Deva", "train", 4, 4, 1, 1, 140_008, 140_008, 139_998),
+        ("other", "train", 1_001, 1_001, 0, 0, 24_024, 24_024, 24),
+    ],
+    corpus.token_yield_by_host: [
+        ("hin_Deva", None, 1, 1, 0, 1 / 70_006),
+        ("hin_Deva", "h", 2, 70_005, 1, 70_005 / 70_006),
+        ("other", "h", 1_001, 13_013, 0, 1.0),
+    ],
+    corpus.token_count_model: [
+        ("hin_Deva", 3, *linear_regression(*BYTES_AND_TOKENS), correlation(*BYTES_AND_TOKENS) ** 2),
+        ("other", 1_001, None, None, None),
+    ],
+    tokens.document_batches: [
+        ("hin_Deva", 0, 1, 9, 3, 70_006, False),
+        ("other", 0, 100, 1_099, 1_000, 13_000, True),
+        ("other", 1, 1_100, 1_100, 1, 13, False),
+    ],
+    tokens.preparation_losses: [
+        ("hin_Deva", 3, 70_006, 70_006, 0, 0, 0),
+        ("other", 1_001, 13_013, 13, 3_000, 1_804, 4),
+    ],
+    preparation.shard_spans: [
+        (0, 1, 0, [6, 5, 1, 3, 3], True),
+        (0, 2, 5, [3], True),
+        (0, 9, 6, [4] * 9_994, True),
+        *((shard, 9, 10_000 * shard, [4] * 10_000, True) for shard in range(1, 7)),
+        (7, 9, 70_000, [4, 4, 4, 4, 4, 3], False),
+    ],
+    shard_files.reconcile_shard_files: [
+        (1, 0, 136, 5, "size_differs"),
+        (1, 1, None, 0, "no_file"),
+        *((1, shard, 136, None, "not_loaded") for shard in (2, 3)),
+        (1, 5, None, 7, "no_file"),
+        (1, 10, 136, None, "not_loaded"),
+        *((2, 0, None, 1_000, "no_file"), (2, 1, None, 1_570, "no_file"), (4, 0, None, 514, "no_file")),
+    ],
+    datasets.vocab_usage: [
+        (token, {3: "</s>", 4: "a", 5: "b", 6: "ab"}.get(token), USES[token], min(USES[token], 2), so_far / 3_097)
+        for token, so_far in enumerate(accumulate(USES))
+    ],
+    samples.eos_per_sample: [
+        *((2, 256, 0, 9), (2, 256, 1, 1), (2, 1_024, 0, 1), (2, 1_024, 1, 1), (2, 2_048, 1, 1)),
+        (4, 256, 0, 2),
+    ],
+    runs.training_plan: [
+        (1, 0, "a", 1, 2, 3, 0, "done"),
+        (1, 1, "b", 4, 2, 3, 3, "open"),
+        (3, 0, "x", 1, None, None, 1, "repeated_name"),
+        (3, 1, "x", 3, None, None, 3, "repeated_name"),
+    ],
+    runs.data_shortfall: [(1, 15, 4, 4, 1, 33, 3.75), (2, 15, 0, 0, 0, 45, None), (3, 15, 0, 0, 0, 45, None)],
+    loading.extract_run_tokens: [(1, 0, 0, 5, checksum(STREAM[:5])), (1, 5, 0, 7, checksum(STREAM[5:]))],
+    monitoring.folder_tree_sizes: [
+        *(("/c", 1, 4, 4, 0), ("/c/1", 2, 4, 4, 0)),
+        *((f"/c/1/{step}", 3, 1, 1, 1) for step in (1, 2, 3, 40)),
+        *(("/d", 1, 6, 816, 0), ("/d/1", 2, 6, 816, 816)),
+    ],
+    monitoring.log_step_metrics: [(3, 1, 2, "training_y.log", NOON, None, 8)],
+    monitoring.dataset_drift: [(1, "training_x.log", 1_012, 4, 12, 4, True), (3, "training_y.log", 3, 1, 0, 0, False)],
     samples.token_at: [(0, 0, 4, 14), (1, 5, 0, 15), (2, 5, 6, 21), *((n, None, None, None) for n in (3, 4, 5, 6))],
     samples.token_range: [
         (10, [13, 14, 15, 3]),
