@@ -120,7 +120,7 @@ def test_too_many_keys_to_list_are_given_by_their_bounds(spark, monkeypatch):
 
     def passed(*keys):
         wanted = spark.createDataFrame(pa.table({"id": pa.array(keys, pa.int64())}))
-        return [row.id for row in spark.range(9).where(pruning.scan_condition(wanted, ["id"])).collect()]
+        return [row.id for row in spark.range(9).where(pruning.scan_condition(wanted, ["id"])[0]).collect()]
 
     assert (passed(None), passed(-(2**63), 5, 5, None), passed(2, 3, 5)) == ([], [5], [2, 3, 4, 5])
 

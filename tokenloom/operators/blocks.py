@@ -107,7 +107,11 @@ class TokenStreams:
 
     def only(self, readers: DataFrame) -> TokenStreams:
         """The streams whose ``dataset_id`` some row names, and perhaps others. The rest is never read."""
-        return self._where(scan_condition(readers, ["dataset_id"]))
+        return self.where(scan_condition(readers, ["dataset_id"])[0])
+
+    def where(self, datasets: Column) -> TokenStreams:
+        """The streams whose ``dataset_id`` meets a condition."""
+        return TokenStreams(self.blocks.where(datasets))
 
     @cached_property
     def sizes(self) -> DataFrame:
@@ -140,7 +144,7 @@ class TokenStreams:
     def read(self, ranges: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Those parts with their block key, ``start`` and ``ids``, and the columns of their range in ``keep``."""
         pieces = checkpoint(self.locate(ranges).select(*BLOCK_KEY, *keep, *PIECE))
-        return slice_ids(reduced_join(self.blocks.where(scan_condition(pieces, SHARD_KEY)), pieces, BLOCK_KEY))
+        return slice_ids(reduced_join(self.blocks, pieces, BLOCK_KEY, stored_by=SHARD_KEY))
 
     def with_local_starts(self, pieces: DataFrame) -> DataFrame:
         """Add ``local_start``, the place of each row's ``start`` in its shard."""
@@ -148,9 +152,6 @@ class TokenStreams:
         joined = lookup_join(pieces, starts, SHARD_KEY, salt_by=["start"])
         return joined.withColumn("local_start", F.col("start") - F.col("local_start"))
 
-    def _where(self, datasets: Column) -> TokenStreams:
-        return TokenStreams(self.blocks.where(datasets))
-
 
 class IndexedStreams(TokenStreams, ABC):
     """Streams whose shards have known lengths and are cut into blocks of ``BLOCK_TOKENS``.

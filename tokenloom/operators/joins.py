@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
@@ -25,11 +25,20 @@ ROWS_PER_SALT = 64
 EXPANSION_CHUNK = 1 << 15
 
 
+def row_bytes(frame: DataFrame) -> Column:
+    """The size of a row: eight bytes per value, plus the length of those that have one."""
+    lengths = (_length_in_bytes(field) for field in frame.schema)
+    return sum((length for length in lengths if length is not None), as_long(8 * len(frame.columns)))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most ``row_bytes`` that a broadcast may have."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a materialized frame: eight bytes per value, plus the length of those that have one."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = sum(map(_length_in_bytes, frame.schema), as_long(8 * len(frame.columns)))
-    return frame.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
+    """Measure a materialized frame against that limit."""
+    return frame.agg(F.zeroifnull(F.sum(row_bytes(frame)))).first()[0] <= broadcast_limit(frame.sparkSession)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -100,10 +109,10 @@ def explode_range(rows: DataFrame, first: Number, end: Number, name: str) -> Dat
     return chunks.repartition(parallelism(rows.sparkSession)).withColumn(name, F.explode(values)).drop("_chunk")
 
 
-def _length_in_bytes(field: StructField) -> Column | int:
+def _length_in_bytes(field: StructField) -> Column | None:
     match field.dataType:
         case NumericType() | BooleanType():
-            return 0
+            return None
         case ArrayType(elementType=NumericType()):
             return F.zeroifnull(8 * F.array_size(field.name))
     return F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))

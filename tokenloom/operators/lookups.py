@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.functions.arithmetic import as_long, div
+from tokenloom.functions.arithmetic import as_long
 from tokenloom.functions.token_arrays import concatenate, widen
 from tokenloom.operators.blocks import TokenStreams
 from tokenloom.operators.joins import join_groups, row_count, salted_join
+from tokenloom.operators.pruning import scan_condition
 from tokenloom.operators.running import fits_one_window
 from tokenloom.operators.shuffle import ORDER_KEY, Order, dataset_orders, hash_order, take_positions
 from tokenloom.operators.spans import CELL_TOKENS, cut_spans, sample_ranges, slice_ids
@@ -42,21 +43,31 @@ def token_range(requests: DataFrame, streams: TokenStreams) -> DataFrame:
 
     A range longer than its stream is read once around, in at most two parts, and then repeated.
     """
-    total, streams = F.col("stream_tokens"), streams.only(requests)
-    sized = checkpoint(salted_join(requests, streams.lengths.where(total > 0), ["dataset_id"], ["request_id"], "left"))
-    servable = F.isnotnull("idx") & (F.col("length") >= 0) & total.isNotNull()
-    first = F.pmod("idx", total)
-    once_around = F.least("length", total)
-    to_the_end = F.least(once_around, total - first)
-    before_wrap, after_wrap = (F.lit(0), first, to_the_end), (F.lit(1), as_long(0), once_around - to_the_end)
-    parts = F.stack(F.lit(2), *before_wrap, *after_wrap).alias("part", "start", "n_tokens")
-    pieces = _read_spans(sized.where(servable).select("request_id", "dataset_id", parts), streams)
-    read = pieces.groupBy("request_id").agg(concatenate("part", "start").alias("ids"))
-
-    laps = (div(F.col("length") - 1, total) + 1).cast("int")
-    repeated = F.slice(F.flatten(F.array_repeat("ids", laps)), 1, F.col("length"))
-    ids = F.when(servable, widen(F.coalesce(repeated, F.array())))
-    return sized.join(read.hint("merge"), "request_id", "left").select("request_id", ids.alias("ids"))
+    most_pieces = F.expr(f"greatest(length, 0) DIV {CELL_TOKENS} + 3")
+    datasets, n_pieces = scan_condition(requests, ["dataset_id"], most_pieces)
+    streams, few = streams.where(datasets), fits_one_window(requests, n_pieces)
+    if few:  # One task could serve them all, so no place can be too popular.
+        sized = requests.join(streams.lengths, ["dataset_id"], "left")
+    else:
+        sized = checkpoint(salted_join(requests, streams.lengths, ["dataset_id"], ["request_id"], "left"))
+
+    servable, request = "idx IS NOT NULL AND length >= 0 AND stream_tokens > 0", ["request_id", "length"]
+    ranges = (
+        sized.where(servable)
+        .selectExpr("*", "pmod(idx, stream_tokens) AS first", "least(length, stream_tokens) AS once_around")
+        .selectExpr("*", "least(once_around, stream_tokens - first) AS to_the_end")
+        .selectExpr(
+            *request,
+            "dataset_id",
+            "stack(2, 0, first, to_the_end, 1, 0L, once_around - to_the_end) AS (part, range_start, range_tokens)",
+        )
+    )
+    pieces = streams.read(ranges, keep=[*request, "part"]) if few else _read_by_cell(ranges, streams)
+    repeated = F.expr("slice(flatten(array_repeat(ids, int((length - 1) DIV size(ids) + 1))), 1, length)")
+    read = pieces.groupBy(*request).agg(concatenate("part", "start").alias("ids"))
+    unread = sized.where(f"({servable} AND length > 0) IS NOT TRUE")
+    nothing = F.expr(f"if({servable}, array(), NULL)")
+    return read.select("request_id", widen(repeated).alias("ids")).union(unread.select("request_id", nothing))
 
 
 def fetch_samples(
@@ -85,15 +96,10 @@ def fetch_samples(
     return served.unionByName(placed.where(F.isnull("position")).select("request_id"), allowMissingColumns=True)
 
 
-def _read_spans(spans: DataFrame, streams: TokenStreams) -> DataFrame:
-    """Cut the requests' spans, which may overlap in any way, into pieces with ``ids``.
-
-    A cell is read once, unless the pieces are so few that one task could serve them all.
-    """
+def _read_by_cell(ranges: DataFrame, streams: TokenStreams) -> DataFrame:
+    """Cut the requests' ranges, which may overlap in any way, into pieces with ``ids``; a cell is read once."""
+    spans = ranges.withColumnsRenamed({"range_start": "start", "range_tokens": "n_tokens"})
     cell, pieces = ["dataset_id", "cell"], cut_spans(spans, CELL_TOKENS, "cell")
-    if fits_one_window(pieces, None):
-        ranges = spans.withColumnsRenamed({"start": "range_start", "n_tokens": "range_tokens"})
-        return streams.read(ranges, keep=["request_id", "part"])
     first, end = F.min("start"), F.max(F.col("start") + F.col("n_tokens"))
     wanted = pieces.groupBy(*cell).agg(row_count(), first.alias("range_start"), (end - first).alias("range_tokens"))
     kept = ["cell", "n_rows", "range_start"]

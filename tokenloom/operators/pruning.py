@@ -12,8 +12,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.functions.arithmetic import as_long
-from tokenloom.operators.joins import fits_broadcast
+from tokenloom.functions.arithmetic import Number, as_long
+from tokenloom.operators.joins import broadcast_limit, row_bytes
 
 MAX_LISTED_KEYS = 4_096
 
@@ -23,20 +23,21 @@ BITS_PER_KEY = 4
 MAX_FILTER_WORDS = 1 << 22
 
 
-def scan_condition(wanted: DataFrame, keys: Sequence[str]) -> Column:
+def scan_condition(wanted: DataFrame, keys: Sequence[str], weight: Number = 1) -> tuple[Column, int]:
     """A condition on integer ``keys`` by which a scan can skip files, row groups and pages.
 
     It lists the values of each key in ``wanted``. Beyond ``MAX_LISTED_KEYS`` it gives their least and greatest.
+    The same pass adds up the ``weight`` of the rows that have keys.
     """
-    known = wanted.select(*keys).dropna()
-    listed = known.distinct().take(MAX_LISTED_KEYS + 1)
+    known, total = wanted.dropna(subset=list(keys)), F.sum(as_long(weight)).alias("total")
+    listed = known.groupBy(*keys).agg(total).take(MAX_LISTED_KEYS + 1)
     if not listed:
-        return F.lit(False)
+        return F.lit(False), 0
     if len(listed) > MAX_LISTED_KEYS:
-        bounds = known.agg(*(F.array(F.min(key), F.max(key)).alias(key) for key in keys)).first()
-        return reduce(and_, (F.col(key).between(*bounds[key]) for key in keys))
-    values = {key: ", ".join(map(str, sorted({row[key] for row in listed}))) for key in keys}
-    return F.expr(" AND ".join(f"{key} IN ({values[key]})" for key in keys))
+        bounds = known.agg(total, *(F.array(F.min(key), F.max(key)).alias(key) for key in keys)).first()
+        return reduce(and_, (F.col(key).between(*bounds[key]) for key in keys)), bounds.total
+    values = {key: ", ".join(f"{value}L" for value in sorted({row[key] for row in listed})) for key in keys}
+    return F.expr(" AND ".join(f"{key} IN ({values[key]})" for key in keys)), sum(row.total for row in listed)
 
 
 def mark_likely(rows: DataFrame, key_hash: Column, wanted_hashes: DataFrame, name: str) -> DataFrame:
@@ -62,13 +63,16 @@ def mark_likely(rows: DataFrame, key_hash: Column, wanted_hashes: DataFrame, nam
     return probed.withColumn(name, F.zeroifnull(bits).bitwiseAND(own) == own).drop(bits)
 
 
-def reduced_join(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join of a wide table to materialized ``wanted`` rows on integer keys, moving only what matches.
+def reduced_join(table: DataFrame, wanted: DataFrame, keys: Sequence[str], stored_by: Sequence[str]) -> DataFrame:
+    """Inner join of a wide table to materialized ``wanted`` rows on integer keys, touching little but what matches.
 
-    Few wanted rows are broadcast. For more, the table is thinned by ``mark_likely`` before it is shuffled.
-    Spark's own runtime filter does not do that here: by default it is only built from a side below 10 MB.
+    The scan is narrowed by the keys in ``stored_by``. Few wanted rows are then broadcast. For more, the table is
+    thinned by ``mark_likely`` before it is shuffled. Spark's own runtime filter does not do that here: by default
+    it is only built from a side below 10 MB.
     """
-    if fits_broadcast(wanted):
+    condition, n_bytes = scan_condition(wanted, stored_by, row_bytes(wanted))
+    table = table.where(condition)
+    if n_bytes <= broadcast_limit(table.sparkSession):
         return table.join(F.broadcast(wanted), list(keys))
     key_hash = F.xxhash64(*map(as_long, keys))
     likely = mark_likely(table, key_hash, wanted.select(key_hash.alias("hash")), "_likely").where("_likely")

@@ -123,7 +123,7 @@ class _ExtractStreams(TokenStreams):
             raise ValueError(f"the extract lacks {missing:,} of the tokens asked for; it was made for other settings")
         return pieces
 
-    def _where(self, datasets: Column) -> TokenStreams:
+    def where(self, datasets: Column) -> TokenStreams:
         return _ExtractStreams(self._runs.where(datasets), self._tokens.where(datasets))
 
 

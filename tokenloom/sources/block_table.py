@@ -17,7 +17,7 @@ from tokenloom.functions.arithmetic import as_long, div
 from tokenloom.functions.token_arrays import concatenate
 from tokenloom.operators.blocks import BLOCK_KEY, BLOCK_TOKENS, SHARD_KEY, IndexedStreams, TokenStreams, block_count
 from tokenloom.operators.joins import lookup_join
-from tokenloom.operators.pruning import reduced_join, scan_condition
+from tokenloom.operators.pruning import reduced_join
 from tokenloom.operators.running import running_totals_by_any_key
 from tokenloom.operators.spans import cut_spans, slice_ids
 from tokenloom.scratch import checkpoint
@@ -48,7 +48,7 @@ class TableStreams(IndexedStreams):
         super().__init__(table, index.withColumn("_address", F.struct("first_slot", "extent_slots")))
         self._table, self._index = table, index
 
-    def _where(self, datasets: Column) -> TableStreams:
+    def where(self, datasets: Column) -> TableStreams:
         return TableStreams(self._table.where(datasets), self._index.where(datasets))
 
     def _fetch(self, pieces: DataFrame) -> DataFrame:
@@ -58,8 +58,8 @@ class TableStreams(IndexedStreams):
         # A row per folder at most. Spark prunes by a join only if that side has a filter.
         extents = F.broadcast(wanted.where("n_tokens > 0").select("_extent").distinct())
         stored = self._table.selectExpr("slot AS _slot", "extent AS _extent", "ids")
-        blocks = stored.where(scan_condition(wanted, ["_slot"])).join(extents, "_extent", "left_semi")
-        return slice_ids(reduced_join(blocks.drop("_extent"), wanted, ["_slot"]).drop("_slot", "_extent"))
+        blocks = stored.join(extents, "_extent", "left_semi").drop("_extent")
+        return slice_ids(reduced_join(blocks, wanted, ["_slot"], stored_by=["_slot"]).drop("_slot", "_extent"))
 
 
 def open_block_table(spark: SparkSession, path: str) -> TokenStreams:

@@ -47,7 +47,7 @@ class FileStreams(IndexedStreams):
         self._layouts, self._max_gap = layouts, max_gap
         self.bytes_read = bytes_read or layouts.sparkSession.sparkContext.accumulator(0)
 
-    def _where(self, datasets: Column) -> FileStreams:
+    def where(self, datasets: Column) -> FileStreams:
         return FileStreams(self._layouts.where(datasets), self._max_gap, self.bytes_read)
 
     def _fetch(self, pieces: DataFrame) -> DataFrame:
