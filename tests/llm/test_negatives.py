@@ -43,14 +43,15 @@ def test_every_score_lies_in_its_interval(length, size, seed):
         assert (np.abs(vectors @ query - estimates) <= errors).all()
 
 
-def test_clustered_vectors_are_mostly_ruled_out_unscored():
+@pytest.mark.parametrize(("noise", "share"), [(6, 0.05), (600, 0.25)], ids=["clustered", "without clusters"])
+def test_most_vectors_are_ruled_out_unscored(noise, share):
     generator = np.random.default_rng(0)
-    vectors = generator.normal(np.repeat(generator.normal(0, 30, (100, 128)), 30, axis=0), 6).astype(int)
+    vectors = generator.normal(np.repeat(generator.normal(0, 30, (100, 128)), 30, axis=0), noise).astype(int)
     block = CodedVectors(vectors, encode(vectors, 7), 7)
     for query in vectors[::100]:
         ((rows, _),) = block.search(query, np.ones(3_000, bool), [(-MAX_SCORE, MAX_SCORE)], 5)
         assert rows.tolist() == np.argsort(-vectors @ query, kind="stable")[:5].tolist()
-    assert block.n_scored < 0.05 * 30 * 3_000
+    assert block.n_scored < share * 30 * 3_000
 
 
 @pytest.mark.parametrize("block_values", [1 << 22, 600])

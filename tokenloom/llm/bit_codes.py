@@ -1,10 +1,12 @@
 """Exact search by integer inner product, filtered through rotated one-bit codes (after Gao and Long, 2024).
 
 A vector x is rotated at random and kept as its signs. With s the unit vector along those signs, x = a s + e, where
-the alignment a is stored and the residual e is at right angles to s. A query is rotated alike and rounded to a few
-bits as q, so t = <q, s> takes one popcount per bit. Then a t estimates the score, and by Cauchy-Schwarz it errs by
-at most |e| sqrt(|q|^2 - t^2) plus |x| times the length of the rounding. The interval always holds, so what it rules
-out need not be scored.
+the alignment a is stored and the residual e is at right angles to s. A query q is rotated alike and rounded to a few
+bits, so <q, s> takes one popcount per bit. Then a <q, s> estimates the score, and by Cauchy-Schwarz it errs by at most
+|e| |q|, plus a times the length of the rounding. The interval always holds, so what it rules out need not be scored.
+
+One code leaves a residual of 0.6 |x|, which rules out little unless the vectors form clusters. So the residual is
+coded in the same way under another rotation, a few times over, and the estimates add up.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+N_CODES = 4
 QUERY_BITS = 6
 WORD_BITS = 64
 
@@ -25,7 +28,7 @@ _SEEDS_PER_RESULT = 8
 
 
 class Codes(NamedTuple):
-    """For each vector its signs as a row of 64-bit ``words``, and its ``alignment`` with them."""
+    """For each vector and each of its codes, the signs as 64-bit ``words``, and the ``alignment`` with them."""
 
     words: np.ndarray
     alignment: np.ndarray
@@ -33,8 +36,15 @@ class Codes(NamedTuple):
 
 def encode(vectors: np.ndarray, seed: int) -> Codes:
     """The codes of the rows of a matrix."""
-    rotated = vectors @ _rotation(vectors.shape[1], seed)
-    return Codes(_packed(rotated > 0), np.abs(rotated).sum(axis=1) / np.sqrt(rotated.shape[1]))
+    rotations, words, alignments = _rotations(vectors.shape[1], seed), [], []
+    width = rotations.shape[1]
+    residuals = np.pad(vectors, [(0, 0), (0, width - vectors.shape[1])])
+    for rotation in rotations:
+        rotated = residuals @ rotation
+        words.append(_packed(rotated > 0))
+        alignments.append(np.abs(rotated).sum(axis=1, keepdims=True) / np.sqrt(width))
+        residuals = (rotated - np.where(rotated > 0, 1, -1) * alignments[-1] / np.sqrt(width)) @ rotation.T
+    return Codes(np.stack(words, axis=1), np.hstack(alignments))
 
 
 class CodedVectors:
@@ -45,25 +55,25 @@ class CodedVectors:
     """
 
     def __init__(self, vectors: np.ndarray, codes: Codes, seed: int):
-        self._vectors, self._words, self._alignment = vectors, codes.words, codes.alignment
-        self._rotation = _rotation(vectors.shape[1], seed)
-        self._norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
-        self._residuals = np.sqrt(np.maximum(self._norms**2 - self._alignment**2, 0))
-        self._ones = _count_ones(self._words)
+        self._vectors, self._rotations = vectors, _rotations(vectors.shape[1], seed)[:, : vectors.shape[1]]
+        self._words, self._alignment = np.moveaxis(codes.words, 0, -1).copy(), codes.alignment.T.copy()
+        squares = np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64)
+        self._residuals = np.sqrt(np.maximum(squares - (self._alignment**2).sum(axis=0), 0)) + _SLACK * np.sqrt(squares)
+        self._aligned_ones = self._alignment * _count_ones(self._words)
         self.n_scored = 0
 
     def estimate(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The estimated score of every row, and how far the true one can be from it."""
-        rotated, width = query @ self._rotation, self._rotation.shape[1]
-        least, step = rotated.min(), np.ptp(rotated) / ((1 << QUERY_BITS) - 1) or 1.0
-        levels = np.rint((rotated - least) / step).astype(np.int64)
-        rounded = least + step * levels
-        planes = _packed(levels >> np.arange(QUERY_BITS)[:, None] & 1)
+        rotated = query @ self._rotations
+        least, step = rotated.min(axis=1), np.maximum(np.ptp(rotated, axis=1), _SLACK) / ((1 << QUERY_BITS) - 1)
+        levels = np.rint((rotated - least[:, None]) / step[:, None]).astype(np.int64)
+        rounded = least[:, None] + step[:, None] * levels
+        planes = (_packed(levels >> bit & 1)[..., None] for bit in range(QUERY_BITS))
         levels_on_ones = sum(_count_ones(self._words & plane) << bit for bit, plane in enumerate(planes))
-        along = (2 * (least * self._ones + step * levels_on_ones) - rounded.sum()) / np.sqrt(width)
-        across = np.sqrt(np.maximum(rounded @ rounded - along**2, 0))
-        rounding = np.linalg.norm(rotated - rounded) + _SLACK * np.linalg.norm(rotated)
-        return self._alignment * along, self._residuals * across + self._norms * rounding
+        on_ones = least @ self._aligned_ones + step @ (self._alignment * levels_on_ones)
+        estimates = (2 * on_ones - rounded.sum(axis=1) @ self._alignment) / np.sqrt(rotated.shape[1])
+        rounding = np.linalg.norm(rotated - rounded, axis=1) @ self._alignment
+        return estimates, self._residuals * np.linalg.norm(rotated[0]) + rounding
 
     def search(
         self, query: np.ndarray, eligible: np.ndarray, bands: Sequence[tuple[int, int]], n_best: int
@@ -101,11 +111,11 @@ def _best(rows: np.ndarray, scores: np.ndarray, band: tuple[int, int], n_best: i
 
 
 @lru_cache(maxsize=8)
-def _rotation(length: int, seed: int) -> np.ndarray:
-    """Orthonormal rows that take vectors of this length to a whole number of words."""
+def _rotations(length: int, seed: int) -> np.ndarray:
+    """One for each code, of vectors that are padded to a whole number of words."""
     width = WORD_BITS * max(-(-length // WORD_BITS), 1)
-    basis, triangle = np.linalg.qr(np.random.RandomState(seed).standard_normal((width, width)))
-    return (basis * np.sign(triangle.diagonal()))[:length]
+    bases, triangles = np.linalg.qr(np.random.RandomState(seed).standard_normal((N_CODES, width, width)))
+    return bases * np.sign(triangles.diagonal(axis1=1, axis2=2))[:, None]
 
 
 def _packed(bits: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Hard negatives for contrastive training: rows of another label that score almost as high as a positive.
 
-Vectors are scaled to integers, so scores and ties are exact, and each is stored once with its one-bit code
+Vectors are scaled to integers, so scores and ties are exact, and each is stored once with its one-bit codes
 (see ``bit_codes``). Anchors and rows are dealt to blocks of bounded size, and a task searches one block of rows for
 one block of anchors. It passes on only its few best rows per anchor. Positives are searched inside each label, and
 their scores then set the bands in which the negatives are searched among all rows.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long, ceil_div, div
 from tokenloom.functions.evaluation import once
-from tokenloom.llm.bit_codes import CodedVectors, Codes, encode
+from tokenloom.llm.bit_codes import N_CODES, CodedVectors, Codes, encode
 from tokenloom.operators.joins import lookup_join
 from tokenloom.scratch import stage
 from tokenloom.session import parallelism, ship_package
@@ -113,14 +113,14 @@ def _coded(embeddings: DataFrame, settings: MiningSettings) -> DataFrame:
         .select("vec_id", "row.*")
     )
 
-    @F.arrow_udf("struct<signs: binary, alignment: double>")
+    @F.arrow_udf("struct<signs: binary, alignment: array<double>>")
     def code(vectors: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(vectors).to_numpy()
-        signs, alignment = np.empty(len(vectors), object), np.empty(len(vectors))
+        codes = np.empty(len(vectors), object)
         for chosen in (lengths == length for length in np.unique(lengths)):
-            codes = encode(_matrix(vectors.filter(chosen)), settings.seed)
-            signs[chosen], alignment[chosen] = np.array(list(map(bytes, codes.words)), object), codes.alignment
-        return pa.StructArray.from_arrays([pa.array(signs, pa.binary()), alignment], ["signs", "alignment"])
+            words, alignment = encode(_matrix(vectors.filter(chosen)), settings.seed)
+            codes[chosen] = np.fromiter(zip(map(bytes, words), alignment, strict=True), object)
+        return pa.array(codes, pa.struct({"signs": pa.binary(), "alignment": pa.list_(pa.float64())}))
 
     return distinct.withColumns({"length": F.array_size("vector"), "code": code("vector")})
 
@@ -165,8 +165,8 @@ def _search_tile(members: pa.Table, same_label: bool, n_best: int, seed: int) ->
     found = [np.empty((len(_FOUND), 0), np.int64)]
     if is_row.any():
         signs, alignment = members["code"].filter(is_row).flatten()
-        words = np.frombuffer(b"".join(signs.to_pylist()), np.uint64).reshape(len(signs), -1)
-        block = CodedVectors(vectors[is_row], Codes(words, alignment.to_numpy()), seed)
+        words = np.frombuffer(b"".join(signs.to_pylist()), np.uint64).reshape(len(signs), N_CODES, -1)
+        block = CodedVectors(vectors[is_row], Codes(words, _matrix(alignment)), seed)
         row_ids, row_labels = ids[is_row], labels[is_row]
         for anchor in np.flatnonzero(~is_row):
             bands = members["bands"][anchor].as_py()
