@@ -118,7 +118,7 @@ def test_files_are_taken_by_arrival_and_path_up_to_the_budget(spark, tmp_path, m
     first = [10, 3, 3, 20, 3]
     assert tuples(job.read()) == [(0, True, 3, 5, checksum(first)), (1, False, 2, 4, checksum([20, 3, 30, 3]))]
 
-    deliver(corpus, f"0.{kind}", ["40 41", None, "50 51 52 53"], second=3)
+    deliver(corpus, f"0.{kind}", ["40 41", None, "50 51 52 53"], second=-10**8)
     job.watch().awaitTermination()
     (corpus / f"never opened.{kind}.gz").write_bytes(b"damaged")
     job.watch().awaitTermination()

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakKeyDictionary, WeakSet
 
+import pyarrow as pa
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource
@@ -91,6 +92,8 @@ def ship_package(spark: SparkSession) -> None:
 def register_source(spark: SparkSession, source: type[DataSource]) -> str:
     """Make one of this package's formats known to a session, once, and return its name."""
     ship_package(spark)
+    # Spark looks formats up in the calling thread's active session, and creating a frame makes this one that.
+    spark.createDataFrame(pa.table({"format": [source.name()]}))
     if source.name() not in _registered.setdefault(spark, set()):
         spark.dataSource.register(source)
         _registered[spark].add(source.name())

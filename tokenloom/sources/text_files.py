@@ -37,7 +37,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def watch_files(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """A stream of the ``path`` and ``modified_at`` of those files, each once, as they appear. None is opened."""
     bound = {} if max_bytes_per_batch is None else {"maxBytesPerTrigger": max_bytes_per_batch}
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    # A file keeps its time when it is moved in, and by default Spark skips one that is a week older than the newest.
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("maxFileAge", "36500d")
     found = reader.options(recursiveFileLookup=True, **bound).load(_literal(folder))
     return found.select(F.regexp_replace("path", _LOCAL_SCHEME, ""), "modificationTime").toDF("path", "modified_at")
 
@@ -74,22 +75,21 @@ def read_corpus_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_log_tails(folders: DataFrame, n_lines: int) -> DataFrame:
     """``(run_id, file_name, line_no, line)`` for the end of every log in each run's ``folder``, which may be missing.
 
-    Each split keeps only its own last lines before the shuffle, and the lines before them are just counted.
+    The lines come from ``read_log_ends``. Numbering them takes one pass over the logs, which only counts.
     """
     spark = folders.sparkSession
     # Spark's readers take paths as arguments, so the folders, one per run, pass through this process.
     names = (row.folder for row in folders.select("folder").distinct().toLocalIterator())
     lines = _scan(spark, list(filter(filesystem.describe, names)), pathGlobFilter=f"{LOG_PREFIX}*{LOG_SUFFIX}")
-    from_end = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("split_start"), F.desc("place")))
-    tails = lines.withColumn("from_end", from_end).where(F.col("from_end") <= n_lines)
-    numbered = tails.join(lines.groupBy("path").count().hint("merge"), "path")
 
     # A folder may leave its file system's authority to the default, which Spark then spells out.
     folder, home = F.regexp_replace("folder", f"{_LOCAL_SCHEME}|/+\\z", ""), parent_folder("path")
     same_path = F.regexp_replace(folder, _AUTHORITY, "") == F.regexp_replace(home, _AUTHORITY, "")
-    owned = numbered.join(folders.hint("merge"), same_path & ((folder == home) | ~folder.rlike("://[^/]")))
-    line_no = (F.col("count") - F.col("from_end") + 1).cast("int")
-    return owned.select("run_id", base_name("path").alias("file_name"), line_no.alias("line_no"), "line")
+    is_own = same_path & ((folder == home) | ~folder.rlike("://[^/]"))
+    owned = lines.groupBy("path").count().join(folders.hint("merge"), is_own)
+    counts = owned.select("run_id", base_name("path").alias("file_name"), "count")
+    ends = read_log_ends(folders, n_lines).join(counts.hint("merge"), ["run_id", "file_name"])
+    return ends.selectExpr("run_id", "file_name", "int(count + line_no + 1) AS line_no", "line")
 
 
 def read_log_ends(folders: DataFrame, n_lines: int) -> DataFrame:

@@ -67,8 +67,8 @@ class LineShardStream(_KeylessShardStream):
 class FileShardStream(_KeylessShardStream):
     """Cuts shards into ``<output>/shards`` from files that appear whole, and that have nothing but a text.
 
-    Files are taken by modification time and then by path, and their rows in file order. Only their names pass
-    through the stream, so once the budget is reached no file is opened.
+    New files, however old, are taken by modification time and then by path, and their rows in file order. Only
+    their names pass through the stream, so once the budget is reached no file is opened.
     """
 
     def __init__(
