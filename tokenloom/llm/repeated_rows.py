@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenloom.functions.arithmetic import as_long
 from tokenloom.llm.tasks import spare_name
 from tokenloom.operators.joins import MAX_HEAVY_GROUPS, ROWS_PER_SALT, row_count
+from tokenloom.operators.pruning import mark_likely
 from tokenloom.session import parallelism
 
 _SALTS_PER_TASK = 4
@@ -65,13 +66,28 @@ class RepeatedRows:
 
     def thinned(self) -> DataFrame:
         """The documents with one row of each such pair. Rarer repeats stay, and only the heavy ones are shuffled."""
+        if not self._salts.by_value:
+            return self._documents
         heavy = self._salts.count(self._key) > 1
         return self._documents.where(~heavy).union(self._documents.where(heavy).dropDuplicates(["doc_id", "text"]))
 
     def with_entries(self, entries: DataFrame, name: str) -> DataFrame:
-        """Every row with the struct ``name``: the entry with its ``doc_id`` and its text's ``text_id``, or null."""
+        """Every row with the struct ``name``: the entry with its ``doc_id`` and its text's ``text_id``, or null.
+
+        The entries are materialized. Rows that surely have none are not shuffled.
+        """
         salt, entry = spare_name(self._documents, f"{name}_salt"), F.col(name)
-        copies = entries.withColumn("salt", self._salts.explode(F.xxhash64("doc_id", "text_id")))
-        rows = self._documents.withColumn(salt, self._salts.draw(self._key))
+        entry_key = F.xxhash64("doc_id", "text_id")
+        likely, others = split_likely(self._documents, self._key, entries.select(entry_key.alias("key")))
+        copies = entries.withColumn("salt", self._salts.explode(entry_key))
+        rows = likely.withColumn(salt, self._salts.draw(self._key))
         same = (self._doc_id == entry.doc_id) & (self._text_id == entry.text_id) & (F.col(salt) == entry.salt)
-        return rows.join(copies.select(F.struct("*").alias(name)).hint("shuffle_hash"), same, "left").drop(salt)
+        joined = rows.join(copies.select(F.struct("*").alias(name)).hint("shuffle_hash"), same, "left").drop(salt)
+        return joined.union(others.withColumn(name, F.lit(None)))
+
+
+def split_likely(rows: DataFrame, key_hash: Column, wanted_hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``mark_likely`` marks, and the others, whatever the names of their columns."""
+    wrapped = rows.select(F.struct("*").alias("row"), key_hash.alias("key_hash"))
+    marked = mark_likely(wrapped, F.col("key_hash"), wanted_hashes, "likely")
+    return marked.where("likely").select("row.*"), marked.where("NOT likely").select("row.*")
