@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long
+from tokenloom.llm.repeated_rows import split_likely
 from tokenloom.llm.seekable import SeekableReader, SeekableWriter
 from tokenloom.llm.tasks import CHUNK_BYTES, arrow_schema, chunks_of, prepare_tasks, readable
 from tokenloom.operators.joins import join_groups, row_count
@@ -91,9 +92,11 @@ def write_archive(
     )
     copied = stage(rows.groupBy("digest").agg(F.min("page_id").alias("original"), row_count()).where("n_rows > 1"))
     revisits = (F.col("original") < F.col("page_id")) & (F.length("payload") >= settings.min_revisit_bytes)
-    marked = join_groups(rows, copied, ["digest"], ["page_id"], "left").select(
-        *rows.columns, F.when(revisits, F.col("original")).alias("refers_to")
-    )
+    marked = rows.withColumn("refers_to", as_long(None))
+    if not copied.isEmpty():  # Only the payloads that may have a copy are shuffled.
+        likely, single = split_likely(marked, F.xxhash64("digest"), copied.select(F.xxhash64("digest").alias("key")))
+        joined = join_groups(likely, copied, ["digest"], ["page_id"], "left")
+        marked = single.union(joined.select(*rows.columns, F.when(revisits, F.col("original"))))
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_bundles, folder=folder, date=date, settings=settings)
