@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 from tokenloom.functions.arithmetic import as_long
 from tokenloom.llm import golay
 from tokenloom.llm.components import connected_components, local_components
-from tokenloom.llm.repeated_rows import RepeatedRows
+from tokenloom.llm.repeated_rows import RepeatedRows, split_likely
 from tokenloom.llm.tasks import Columns, apply_to_texts, map_shards, spare_name
 from tokenloom.llm.words import Words, bytes_of, enumerate_runs
 from tokenloom.operators.joins import join_groups, row_count
@@ -81,18 +81,23 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHa
     """Keep one row, with all its columns, of each component of ``simhash_groups``: that with the smallest id.
 
     Of several rows with that id, one with the smallest hash of its text stays. Rows with a null id all stay.
+    Only the rows of ids that may lose one are shuffled.
     """
     named = RepeatedRows(documents.where(F.isnotnull("doc_id"))).thinned()
-    rows = _with_components(_fingerprinted(named, settings), settings)
+    rows = stage(_with_components(_fingerprinted(named, settings), settings))
     firsts = rows.where("doc_id = component_id").groupBy("doc_id").agg(F.min("text_id").alias("text_id"), row_count())
     firsts, name = stage(firsts), spare_name(documents, "first")
+    repeated, id_hash = firsts.where("n_rows > 1"), F.xxhash64(as_long("doc_id")).alias("id_hash")
+    losing = rows.where("doc_id <> component_id").select(id_hash).union(
+        rows.groupBy("doc_id").count().where("count > 1").select(id_hash)
+    )
+    contested, safe = split_likely(named, id_hash, stage(losing))
 
     def rows_of(chosen: DataFrame) -> DataFrame:
         same = (as_long("doc_id") == F.col(name).doc_id) & (F.xxhash64("text") == F.col(name).text_id)
-        return named.join(chosen.select(F.struct("*").alias(name)).hint("shuffle_hash"), same, "left_semi")
+        return contested.join(chosen.select(F.struct("*").alias(name)).hint("shuffle_hash"), same, "left_semi")
 
-    kept = rows_of(firsts.where("n_rows = 1")).union(documents.where(F.isnull("doc_id")))
-    repeated = firsts.where("n_rows > 1")
+    kept = safe.union(rows_of(firsts.where("n_rows = 1"))).union(documents.where(F.isnull("doc_id")))
     return kept if repeated.isEmpty() else kept.union(rows_of(repeated).dropDuplicates(["doc_id"]))
 
 
