@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import AS_IF_LARGE, EOS, byte_level_ids, number_tokenizer, read_rows, tuples
 from tests.llm.corpora import documents, unpacked, with_clashes
-from tokenloom.llm import queries
+from tokenloom.llm import packing, queries
 from tokenloom.llm.packing import PackingSettings, optimal_boundaries, pack_batches
+from tokenloom.scratch import stage
 from tokenloom.session import PARTITIONS_SETTING, overridden
 
 SMALL = PackingSettings(max_length=32, n_buckets=4, batch_tokens=100)
@@ -72,6 +73,12 @@ def test_a_flooded_row_gives_no_task_a_third_and_ids_may_be_wide(spark):
     assert sum(n for *_, n in counts) == 6_000 and max(n for *_, n in counts) < 2_000
 
 
+def test_tokenizing_and_cutting_take_one_python_worker(spark, monkeypatch, capsys):
+    monkeypatch.setattr(packing, "stage", lambda frame: frame.explain() or stage(frame))
+    pack_batches(documents(spark, [(1, "5")]), number_tokenizer())
+    assert capsys.readouterr().out.count("Python") == 1
+
+
 def test_no_documents(spark):
     assert pack_batches(documents(spark, []), number_tokenizer()).collect() == []
 

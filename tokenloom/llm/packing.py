@@ -17,12 +17,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long, div
 from tokenloom.llm.tasks import arrow_schema, prepare_tasks, runs_of
-from tokenloom.llm.words import enumerate_runs, offsets_of
+from tokenloom.llm.words import offsets_of
 from tokenloom.operators.joins import explode_range
 from tokenloom.operators.pruning import mark_likely
 from tokenloom.scratch import stage
@@ -109,8 +110,8 @@ def pack_batches(
     spark, token_type = documents.sparkSession, np.uint16 if tokenizer.vocab_size <= 1 << 16 else np.int32
     prepare_tasks(spark)
     texts = documents.where(F.isnotnull("text")).select(as_long("doc_id").alias("doc_id"), "text")
-    tokenized = tokenizer.tokenize(texts.withColumn("text_id", F.xxhash64("text")))
-    sequences = _with_copy_numbers(stage(_sequences(tokenized, settings.max_length, token_type)))
+    encoded = tokenizer.encode(texts.withColumn("text_id", F.xxhash64("text")))
+    sequences = _with_copy_numbers(stage(_sequences(encoded, tokenizer.eos_token_id, settings.max_length, token_type)))
 
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     shapes, n_batches = _buckets_by_length(histogram, settings)
@@ -121,20 +122,25 @@ def pack_batches(
     return _collate(placed, token_type, tokenizer.eos_token_id if pad_token_id is None else pad_token_id)
 
 
-def _sequences(tokenized: DataFrame, max_length: int, token_type: type) -> DataFrame:
-    """Cut the ``ids`` of documents into ``tokens``, as bytes of the narrowest type that the vocabulary allows."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, lengths = batch["ids"].flatten().cast(pa.from_numpy_dtype(token_type)), batch["n_tokens"].to_numpy()
-            document, number = enumerate_runs(-(-lengths // max_length))
-            n_tokens = np.minimum(lengths[document] - number * max_length, max_length)
-            buffers = [None, *map(pa.py_buffer, (offsets_of(n_tokens) * ids.type.byte_width, ids.to_numpy()))]
-            tokens = pa.Array.from_buffers(pa.large_binary(), len(n_tokens), buffers).cast(pa.binary())
-            owners = {name: batch[name].take(document) for name in ("doc_id", "text_id")}
-            yield pa.record_batch({**owners, "start": number * max_length, "n_tokens": n_tokens, "tokens": tokens})
-
-    return tokenized.mapInArrow(cut, "doc_id bigint, text_id bigint, start bigint, n_tokens bigint, tokens binary")
+def _sequences(encoded: DataFrame, eos: int, max_length: int, token_type: type) -> DataFrame:
+    """End the ``ids`` of documents in EOS, and cut them into ``tokens``: bytes of the narrowest type that fits."""
+
+    # A function of the same kind as the tokenizer's runs in the same worker, so the ids never visit the JVM.
+    @F.arrow_udf("binary")
+    def as_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            lengths, values = pc.list_value_length(ids).to_numpy(), ids.flatten().cast(pa.from_numpy_dtype(token_type))
+            tokens = np.insert(values.to_numpy(), np.cumsum(lengths), eos)
+            buffers = [None, *map(pa.py_buffer, (offsets_of(lengths + 1) * tokens.itemsize, tokens))]
+            yield pa.Array.from_buffers(pa.large_binary(), len(ids), buffers).cast(pa.binary())
+
+    width, owner = np.dtype(token_type).itemsize, ["doc_id", "text_id"]
+    return (
+        encoded.select(*owner, as_bytes("ids").alias("whole"))
+        .selectExpr("*", f"explode_outer(sequence(0L, length(whole) DIV {width} - 1, {max_length}L)) AS start")
+        .selectExpr(*owner, "start", f"substring(whole, int({width} * start + 1), {width * max_length}) AS tokens")
+        .withColumn("n_tokens", div(F.length("tokens"), width))
+    )
 
 
 def _with_copy_numbers(sequences: DataFrame) -> DataFrame:
