@@ -109,5 +109,7 @@ def test_query_matches_the_patterns(spark, data_root):
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
         return row["doc_id"], *([span[0] for span in spans].count(kind) for kind in BASE_KINDS), digest
 
-    result = queries.personal_data(spark, str(data_root / "sf0.01")).drop("spans")
-    assert tuples(result) == sorted(map(expected, read_rows(data_root / "sf0.01", "documents")))
+    result = queries.personal_data(spark, str(data_root / "sf0.01"))
+    rows = tuples(result)
+    assert [row[:-2] for row in rows] == sorted(map(expected, read_rows(data_root / "sf0.01", "documents")))
+    assert all(spans.count(":") == 2 * n_spans for *_, spans, n_spans in rows)

@@ -46,7 +46,7 @@ _RESTING_LOG_ODDS = -7.0
 _NOTICED = 0.8
 # A G statistic that about one in 50,000 unrelated features reaches.
 _MIN_EVIDENCE = 18.0
-# With few labels no feature reaches it. So this many of the best are always tried, and the penalty weighs them.
+# With few labels no feature reaches it. So this many of the best are tried anyway, if no clean example has them.
 _MIN_FEATURES = 256
 _HASH_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _JUDGEMENT = "struct<score: double, predicted: int, offending: array<struct<start: int, end: int, score: double>>>"
@@ -256,7 +256,7 @@ def _typical_features(texts: pa.Array, toxic: np.ndarray, max_features: int) ->
     evidence = 2 * (counts * np.log(np.maximum(ratios, 1e-9))).sum(axis=0) * (ratios[1] > 2 * ratios[0])
     best = np.argsort(-evidence, kind="stable")[:max_features]
     wanted = np.zeros(1 << FEATURE_BITS, bool)
-    needed = np.where(np.arange(len(best)) < _MIN_FEATURES, 0, _MIN_EVIDENCE)
+    needed = np.where((np.arange(len(best)) < _MIN_FEATURES) & (counts[0, best] == 0), 0, _MIN_EVIDENCE)
     wanted[seen[best[evidence[best] > needed]]] = True
 
     # Of the features that share a bucket, the one that made it stand out is the most frequent.
