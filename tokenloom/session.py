@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import threading
 import uuid
 import zipfile
@@ -95,6 +96,23 @@ def register_source(spark: SparkSession, source: type[DataSource]) -> str:
     # Spark looks formats up in the calling thread's active session, and creating a frame makes this one that.
     spark.createDataFrame(pa.table({"format": [source.name()]}))
     if source.name() not in _registered.setdefault(spark, set()):
-        spark.dataSource.register(source)
+        with _package_on_path(spark.sparkContext):
+            spark.dataSource.register(source)
         _registered[spark].add(source.name())
     return source.name()
+
+
+@contextmanager
+def _package_on_path(context: SparkContext) -> Iterator[None]:
+    """Let the processes of what is registered in the block import this package from where this one did.
+
+    Spark plans a stream's Python source in a process beside its driver, and does not give that the added files.
+    """
+    with _overriding:
+        original = context.environment
+        paths = filter(None, [original.get("PYTHONPATH"), str(Path(__file__).absolute().parents[1])])
+        context.environment = original | {"PYTHONPATH": os.pathsep.join(paths)}
+        try:
+            yield
+        finally:
+            context.environment = original
