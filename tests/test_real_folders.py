@@ -210,3 +210,7 @@ def test_command_line_from_corpus_to_resumed_batches(spark, data_root, tmp_path,
     options = ["--config", config, "--checkpoints", tmp_path / "saved", "--order", "numpy"]
     assert "from checkpoint 2" in run("batches", shards, tmp_path / "rest", *options)
     assert [(row.step, row.input_ids) for row in read_rank(spark, f"{tmp_path}/rest", 0, rank=1).collect()] == expected
+
+    assert "|second|7 " in run("orders", shards, tmp_path / "orders", "--config", config, "--order", "numpy")
+    run("batches", shards, tmp_path / "read", *options[:4], "--stored-orders", tmp_path / "orders")
+    assert [(row.step, row.input_ids) for row in read_rank(spark, f"{tmp_path}/read", 0, rank=1).collect()] == expected

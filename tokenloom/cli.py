@@ -13,10 +13,10 @@ from tokenloom.functions.arithmetic import as_long
 from tokenloom.functions.token_arrays import concatenate
 from tokenloom.operators.placement import plan_runs, single_run
 from tokenloom.operators.recovery import recover_documents
-from tokenloom.operators.shuffle import hash_order
+from tokenloom.operators.shuffle import Order
 from tokenloom.operators.spans import clip_spans, slice_ids
 from tokenloom.operators.stages import plan_stages, stage_ranges, with_progress
-from tokenloom.operators.twister import twister_order
+from tokenloom.operators.twister import reject_unusable_keys
 from tokenloom.plans.extracts import open_extract, write_extract
 from tokenloom.plans.folders import open_folders
 from tokenloom.plans.loading import write_batches, write_resumed_batches
@@ -37,6 +37,7 @@ from tokenloom.sources.block_table import write_block_table
 from tokenloom.sources.corpus import Corpus
 from tokenloom.sources.filesystem import qualify, read_json
 from tokenloom.sources.listing import folder_table
+from tokenloom.sources.order_table import ORDERS, StoredOrders, write_orders
 from tokenloom.sources.run_configs import read_run_configs
 from tokenloom.sources.tables import SCHEMAS, literal_table, write_table
 from tokenloom.sources.token_shards import scan_shards
@@ -46,7 +47,6 @@ from tokenloom.tokenizing.pretrained import PretrainedTokenizer
 from tokenloom.training.trainer import Trainer
 
 PRESETS = {"trial": TRIAL_RUN, "test": TEST_RUN, "full": FULL_RUN, "wide": WIDE_RUN}
-ORDERS = {"hash": hash_order, "numpy": twister_order}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -89,7 +89,7 @@ def _print_report(report: PreparationReport) -> None:
 
 
 def _batches(spark: SparkSession, args: argparse.Namespace) -> None:
-    order, folders = ORDERS[args.order], folder_table(spark, [args.shards])
+    order, folders = _order(spark, args), folder_table(spark, [args.shards])
     streams = open_extract(spark, args.shards, run_id=0) if args.from_extract else open_folders(folders, args.prefix)
     if args.progress or args.checkpoints:
         loaded = write_resumed_batches(_saved_progress(spark, args), streams, args.output, args.skip_consumed, order)
@@ -103,6 +103,18 @@ def _batches(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_all(loaded.plans.select(*named_by, "total_tokens", "available_samples", "used_samples", "error"), named_by[0])
 
 
+def _order(spark: SparkSession, args: argparse.Namespace) -> Order:
+    return StoredOrders(spark, args.stored_orders) if args.stored_orders else ORDERS[args.order]
+
+
+def _store_orders(spark: SparkSession, args: argparse.Namespace) -> None:
+    streams = open_folders(folder_table(spark, [args.shards]), args.prefix)
+    plans = plan_stages(stage_ranges(*read_run_configs(spark, [args.config])), streams.lengths)
+    plans = checkpoint(reject_unusable_keys(plans, ORDERS[args.order]))
+    write_orders(plans.where(F.isnull("error")), args.output, args.order)
+    _show_all(plans.select("stage_no", "stage", "shuffle_key", "n_samples", "error"), "stage_no")
+
+
 def _saved_progress(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     runs, stages = read_run_configs(spark, [args.config])
     if args.progress:
@@ -119,7 +131,7 @@ def _saved_progress(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     streams = open_folders(folder_table(spark, [args.shards]), args.prefix)
-    extract = write_extract(*read_run_configs(spark, [args.config]), streams, args.output, ORDERS[args.order])
+    extract = write_extract(*read_run_configs(spark, [args.config]), streams, args.output, _order(spark, args))
     _show_all(extract.runs.drop("dataset_id"), "run_id")
     print(f"{streams.bytes_read.value:,} bytes of tokens read")
 
@@ -231,9 +243,13 @@ def _parser() -> argparse.ArgumentParser:
 
     extract = commands.add_parser("extract", help="store only the tokens that a run will train on")
     extract.set_defaults(run=_extract)
-    extract.add_argument("shards")
-    extract.add_argument("output")
-    extract.add_argument("--config", required=True, help="the trainer's YAML file")
+    orders = commands.add_parser("orders", help="store the sample orders of a run's stages for its restarts")
+    orders.set_defaults(run=_store_orders)
+    orders.add_argument("--order", choices=ORDERS, default="hash")
+    for command in (extract, orders):
+        command.add_argument("shards")
+        command.add_argument("output")
+        command.add_argument("--config", required=True, help="the trainer's YAML file")
 
     index = commands.add_parser("index", help="load shard folders into a Parquet table with an index")
     index.set_defaults(run=_index)
@@ -281,9 +297,11 @@ def _parser() -> argparse.ArgumentParser:
     for command in (prepare, watch, join):
         command.add_argument("--tokens-per-shard", type=int, default=ShardSettings.tokens_per_shard)
     for command in (batches, extract):
-        command.add_argument("--order", choices=ORDERS, default="hash")
+        order = command.add_mutually_exclusive_group()
+        order.add_argument("--order", choices=ORDERS, default="hash")
+        order.add_argument("--stored-orders", help="the output of orders, to read instead of shuffling again")
     for command in (watch, follow):
         command.add_argument("--every", help="keep running, and look this often, such as '1 minute'")
-    for command in (prepare, watch, batches, extract, index, join, recover, show, rehearse, check):
+    for command in (prepare, watch, batches, extract, orders, index, join, recover, show, rehearse, check):
         command.add_argument("--prefix", default=SHARD_PREFIX, help="start of the shard file names")
     return parser

@@ -71,6 +71,12 @@ def digest_histograms(orders: DataFrame) -> DataFrame:
     return running_totals(sizes, group=ORDER_KEY, order=["bucket"], buckets=[], before=earlier, n_rows=bound)
 
 
+def cut_into_cells(spans: DataFrame) -> DataFrame:
+    """The spans of orders, with their samples as ``ids``, cut so that each part lies in one ``cell`` of positions."""
+    spans = spans.select(*ORDER_KEY, "start", once(F.col("sample_ids")).alias("ids"))
+    return cut_spans(spans.withColumn("n_tokens", length_of("ids")), CELL_POSITIONS, "cell")
+
+
 def take_positions(plans: DataFrame, order: Order = hash_order, sort_by: Sequence[str] = ()) -> DataFrame:
     """Repeat each row for every ``position`` in ``[first_position, end_position)``, with its ``sample_id``.
 
@@ -80,9 +86,7 @@ def take_positions(plans: DataFrame, order: Order = hash_order, sort_by: Sequenc
     first, end = F.col("first_position"), F.col("end_position")
     plans = plans.where(first < end)
     cells = explode_range(plans, div(first, CELL_POSITIONS), ceil_div(end, CELL_POSITIONS), "cell")
-    spans = order(plans).select(*ORDER_KEY, "start", once(F.col("sample_ids")).alias("ids"))
-    parts = cut_spans(spans.withColumn("n_tokens", length_of("ids")), CELL_POSITIONS, "cell")
-    matched = cells.join(parts.hint("merge"), [*ORDER_KEY, "cell"])
+    matched = cells.join(cut_into_cells(order(plans)).hint("merge"), [*ORDER_KEY, "cell"])
     wanted = slice_ids(clip_spans(matched, first, end).where("n_tokens > 0"))
     taken = wanted.select(*plans.columns, "start", F.col("ids").alias("sample_ids"))
     n_tasks = parallelism(plans.sparkSession)

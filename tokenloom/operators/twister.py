@@ -13,6 +13,7 @@ have logarithmic length and are followed with joins.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenloom.operators.chains import follow_links
-from tokenloom.operators.shuffle import ORDER_KEY
+from tokenloom.operators.shuffle import ORDER_KEY, Order
 from tokenloom.scratch import checkpoint
 from tokenloom.session import parallelism, ship_package
 
@@ -45,8 +46,10 @@ def twister_order(orders: DataFrame, max_task_samples: int = MAX_TASK_SAMPLES) -
     return short.unionByName(_resolve_swaps(swaps))
 
 
-def reject_unusable_keys(plans: DataFrame) -> DataFrame:
-    """Give the ``error`` ``bad_shuffle_key`` to plans with a key that cannot seed the generator."""
+def reject_unusable_keys(plans: DataFrame, order: Order = twister_order) -> DataFrame:
+    """If ``order`` is or wraps NumPy's, give the ``error`` ``bad_shuffle_key`` to plans whose key cannot seed it."""
+    if inspect.unwrap(order) is not twister_order:
+        return plans
     unusable = ~F.col("shuffle_key").between(0, 2**32 - 1)
     return plans.withColumn("error", F.coalesce("error", F.when(unusable, "bad_shuffle_key")))
 

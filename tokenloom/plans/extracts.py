@@ -23,7 +23,7 @@ from tokenloom.operators.samples import sample_width
 from tokenloom.operators.shuffle import Order, hash_order, take_positions
 from tokenloom.operators.spans import sample_ranges
 from tokenloom.operators.stages import plan_stages, stage_ranges
-from tokenloom.operators.twister import reject_unusable_keys, twister_order
+from tokenloom.operators.twister import reject_unusable_keys
 from tokenloom.scratch import checkpoint
 from tokenloom.sources.tables import write_table
 
@@ -49,7 +49,7 @@ def write_extract(
     """
     streams = streams.only(runs)
     plans = plan_stages(stage_ranges(runs, stages), streams.lengths).withColumn("error", F.lit(None).cast("string"))
-    plans = checkpoint(reject_unusable_keys(plans) if order is twister_order else plans)
+    plans = checkpoint(reject_unusable_keys(plans, order))
     taken = take_positions(plans.where(F.isnull("error")), order)
     wanted = checkpoint(taken.select("run_id", "dataset_id", "sequence_length", "sample_id").distinct())
     ranked = running_totals(

@@ -21,7 +21,7 @@ from tokenloom.operators.samples import sample_width, shift_labels
 from tokenloom.operators.shuffle import Order, hash_order
 from tokenloom.operators.spans import sample_ranges
 from tokenloom.operators.stages import plan_resume, plan_resume_without_skip
-from tokenloom.operators.twister import reject_unusable_keys, twister_order
+from tokenloom.operators.twister import reject_unusable_keys
 from tokenloom.plans.segments import with_segment, write_segments
 from tokenloom.session import parallelism
 from tokenloom.sources.tables import write_table
@@ -100,8 +100,7 @@ def _read_for_ranks(
 
 def _report(plans: DataFrame, output: str, order: Order) -> tuple[DataFrame, int]:
     """Write the plans; returns them and the number of tokens in the samples they use."""
-    if order is twister_order:
-        plans = reject_unusable_keys(plans)
+    plans = reject_unusable_keys(plans, order)
     used = F.when(F.isnull("error"), F.greatest(F.expr("end_position - first_position"), F.lit(0))).otherwise(0)
     figures = {
         "total_tokens": F.zeroifnull("stream_tokens"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenloom.functions.token_arrays import collect_in_order, ids_md5
 from tokenloom.operators import placement
 from tokenloom.operators.samples import sample_width
-from tokenloom.operators.shuffle import take_positions
+from tokenloom.operators.shuffle import ORDER_KEY, take_positions
 from tokenloom.operators.spans import sample_ranges
 from tokenloom.operators.stages import plan_resume, plan_resume_without_skip, plan_stages, stage_ranges
 from tokenloom.operators.twister import twister_order
@@ -29,6 +29,7 @@ from tokenloom.queries.inputs import (
 )
 from tokenloom.scratch import checkpoint, new_folder
 from tokenloom.settings import FULL_RUN, TRIAL_RUN
+from tokenloom.sources.order_table import write_orders
 from tokenloom.sources.tables import read_table, read_tables
 from tokenloom.tokenizing.hashing import HashingTokenizer
 from tokenloom.tokenizing.pretrained import PretrainedTokenizer
@@ -111,6 +112,32 @@ RESUME_SAMPLES_SQL = f"""
     WHERE NOT repeats AND c >= 0 AND c % g = 0 AND p >= c AND p < least(m, c + g::HUGEINT * r) // b * b"""
 
 
+def store_sample_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each sample order that some stage uses, once, and give all its positions as they are read back."""
+    stages = stage_ranges(*read_tables(spark, data_dir, "train_runs", "run_stages"))
+    plans = plan_stages(stages, stored_lengths(spark, data_dir)).where(F.isnull("error"))
+    stored = write_orders(plans, new_folder(spark, "orders"))
+    whole = stored.index.selectExpr(*ORDER_KEY, "0L AS first_position", "n_samples AS end_position")
+    return take_positions(whole, stored).select(*ORDER_KEY, "position", "sample_id")
+
+
+STORE_SAMPLE_ORDERS_SQL = f"""
+    WITH {sql.STAGE_POSITIONS}
+    SELECT DISTINCT dataset_id, shuffle_key, m::BIGINT AS n_samples, p AS position, sample_id
+    FROM shuffled WHERE NOT repeats"""
+
+
+def resume_from_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the orders of the stages that go on, and write a restart's placements from their unconsumed parts."""
+    plans = checkpoint(plan_resume(stages_with_progress(spark, data_dir), stored_lengths(spark, data_dir)))
+    stored = write_orders(plans.where("error IS NULL AND first_position < end_position"), new_folder(spark, "orders"))
+    placed = write_placements(plans, new_folder(spark, "resumed"), stored).rows
+    return placed.select("run_id", "stage_no", "position", "sample_id", "rank", "step")
+
+
+RESUME_FROM_STORED_ORDERS_SQL = RESUME_SAMPLES_SQL
+
+
 def resume_without_skip(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart that begins at the first sample again, marking the samples it trains on a second time."""
     plans = plan_resume_without_skip(stages_with_progress(spark, data_dir), stored_lengths(spark, data_dir))
