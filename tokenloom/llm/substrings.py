@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long, div
 from tokenloom.llm.fm_index import FMIndex
-from tokenloom.llm.repeated_rows import RepeatedRows
+from tokenloom.llm.repeated_rows import RepeatedRows, split_likely
 from tokenloom.llm.tasks import Columns, apply_to_texts, map_shards, map_texts, nest, spare_name, with_fields
 from tokenloom.llm.words import RunHashes, Words, bytes_of, covered, enumerate_runs, offsets_of, strings_of
 from tokenloom.operators.joins import join_groups, row_count
@@ -111,14 +111,19 @@ def _passages_with_shared_anchors(texts: DataFrame, settings: SubstringSettings)
 
 
 def _fetch_probes(texts: DataFrame, passages: DataFrame) -> DataFrame:
-    """The words of the first and last copy of each passage, under ``text_id`` twice its id and one more."""
+    """The words of the first and last copy of each passage, under ``text_id`` twice its id and one more.
+
+    Texts that surely hold no such copy are not shuffled.
+    """
     probes = passages.select("*", F.posexplode(F.array("first", "last")).alias("is_last", "place"))
     probes = probes.where((F.col("is_last") == 0) | (F.col("first.doc_id") < F.col("last.doc_id")))
     probe_id = (2 * F.col("passage_id") + F.col("is_last")).alias("text_id")
     wanted = probes.groupBy("place.doc_id", "place.text_id").agg(
         F.collect_list(F.struct(probe_id, "anchor", "crowded", "place.start", "place.end")).alias("probes")
     )
-    holders = texts.join(wanted.hint("shuffle_hash"), ["doc_id", "text_id"]).dropDuplicates(["doc_id", "text_id"])
+    holder_hashes = probes.select(F.xxhash64("place.doc_id", "place.text_id").alias("holder"))
+    likely, _ = split_likely(texts, F.xxhash64("doc_id", "text_id"), holder_hashes)
+    holders = likely.join(wanted.hint("shuffle_hash"), ["doc_id", "text_id"]).dropDuplicates(["doc_id", "text_id"])
     returns = "doc_id bigint, text_id bigint, anchor bigint, crowded boolean, n_words int, text string"
     return map_texts(holders, _extract_probes, returns)
 
