@@ -115,14 +115,24 @@ def test_the_filter_keeps_every_wanted_key_at_any_size(spark, monkeypatch, max_w
     assert n_wanted == 10_000 and n_passed < most_passed
 
 
-def test_too_many_keys_to_list_are_given_by_their_bounds(spark, monkeypatch):
+def test_too_many_keys_to_list_are_covered_around_their_widest_gaps(spark, monkeypatch):
     monkeypatch.setattr(pruning, "MAX_LISTED_KEYS", 2)
+    monkeypatch.setattr(pruning, "MAX_KEY_RANGES", 2)
 
     def passed(*keys):
         wanted = spark.createDataFrame(pa.table({"id": pa.array(keys, pa.int64())}))
         return [row.id for row in spark.range(9).where(pruning.scan_condition(wanted, ["id"])[0]).collect()]
 
-    assert (passed(None), passed(-(2**63), 5, 5, None), passed(2, 3, 5)) == ([], [5], [2, 3, 4, 5])
+    assert (passed(None), passed(-(2**63), 5, 5, None), passed(2, 3, 4)) == ([], [5], [2, 3, 4])
+    assert passed(0, 2, 6, 7) == [0, 1, 2, 6, 7]
+    assert passed(-(2**63), 5, 2**63 - 1) == [5, 6, 7, 8]
+
+
+def test_many_keys_at_both_ends_of_a_table_leave_its_middle_unread(spark, tmp_path):
+    pq.write_table(pa.table({"key": np.arange(100_000)}), tmp_path / "keys", row_group_size=1_000)
+    wanted = spark.range(-3_000, 3_000).selectExpr("pmod(id, 100000) AS key")
+    joined = pruning.reduced_join(spark.read.parquet(f"{tmp_path}/keys"), wanted, ["key"], stored_by=["key"])
+    assert len(joined.collect()) == measured([joined], "Scan parquet", "key", "numOutputRows") == 6_000
 
 
 def test_a_run_on_a_hundredth_of_a_folder_reads_little_more(spark, tmp_path):

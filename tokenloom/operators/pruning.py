@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from tokenloom.functions.arithmetic import Number, as_long
 from tokenloom.operators.joins import broadcast_limit, row_bytes
 
 MAX_LISTED_KEYS = 4_096
+# Every row that a scan gives is compared with these ranges one after another.
+MAX_KEY_RANGES = 32
+_CELL_BITS = 12
 
 # With four keys to a 64-bit word and four bits to a key, one other key in 190 passes.
 KEYS_PER_WORD = 4
@@ -26,7 +30,8 @@ MAX_FILTER_WORDS = 1 << 22
 def scan_condition(wanted: DataFrame, keys: Sequence[str], weight: Number = 1) -> tuple[Column, int]:
     """A condition on integer ``keys`` by which a scan can skip files, row groups and pages.
 
-    It lists the values of each key in ``wanted``. Beyond ``MAX_LISTED_KEYS`` it gives their least and greatest.
+    It lists the values of each key in ``wanted``. Beyond ``MAX_LISTED_KEYS`` it covers them with
+    ``MAX_KEY_RANGES`` ranges that leave out the widest gaps.
     The same pass adds up the ``weight`` of the rows that have keys.
     """
     known, total = wanted.dropna(subset=list(keys)), F.sum(as_long(weight)).alias("total")
@@ -35,11 +40,20 @@ def scan_condition(wanted: DataFrame, keys: Sequence[str], weight: Number = 1) -
         return F.lit(False), 0
     if len(listed) > MAX_LISTED_KEYS:
         bounds = known.agg(total, *(F.array(F.min(key), F.max(key)).alias(key) for key in keys)).first()
-        return reduce(and_, (F.col(key).between(*bounds[key]) for key in keys)), bounds.total
+        return F.expr(" AND ".join(f"({_covering_ranges(known, key, *bounds[key])})" for key in keys)), bounds.total
     values = {key: ", ".join(f"{value}L" for value in sorted({row[key] for row in listed})) for key in keys}
     return F.expr(" AND ".join(f"{key} IN ({values[key]})" for key in keys)), sum(row.total for row in listed)
 
 
+def _covering_ranges(rows: DataFrame, key: str, least: int, greatest: int) -> str:
+    """The gaps are found among the bounds of a few thousand equal cells, so the keys themselves are never collected."""
+    cell = F.shiftright(as_long(key), max((greatest - least).bit_length() - _CELL_BITS, 0))
+    _, lows, highs = zip(*sorted(rows.groupBy(cell).agg(F.min(key), F.max(key)).collect()), strict=True)
+    gaps = {place: lows[place] - highs[place - 1] - 1 for place in range(1, len(lows))}
+    edges = [0, *sorted(nlargest(MAX_KEY_RANGES - 1, filter(gaps.get, gaps), key=gaps.get)), len(lows)]
+    return " OR ".join(f"{key} >= {lows[begin]}L AND {key} <= {highs[end - 1]}L" for begin, end in pairwise(edges))
+
+
 def mark_likely(rows: DataFrame, key_hash: Column, wanted_hashes: DataFrame, name: str) -> DataFrame:
     """Add ``name``, which is true for every row whose 64-bit ``key_hash`` is wanted, and for few others.
 
