@@ -36,6 +36,7 @@ JOBS = [
     loading.resumed_batches,
     loading.extract_run_tokens,
     datasets.index_shard_blocks,
+    datasets.index_shard_uploads,
     datasets.recover_documents,
     loading.resume_from_checkpoint,
     runs.upsert_progress,

@@ -169,6 +169,7 @@ def test_command_line_from_arriving_text_and_back(spark, tmp_path, run):
     run("recover", twice, tmp_path / "documents", *model)
     assert tuples(spark.read.parquet(f"{tmp_path}/documents")["doc_no", "text"])[:40] == list(enumerate(texts[:40]))
     assert "|1000 " in run("index", twice, tmp_path / "table")
+    assert "|500 " in run("index", twice, shards, tmp_path / "table", "--extend")
 
     assert "|1000 " in run("extract", twice, tmp_path / "extract", *config)
     run("batches", twice, tmp_path / "whole", *config)

@@ -33,7 +33,7 @@ from tokenloom.plans.transfer import concatenate_datasets
 from tokenloom.scratch import checkpoint
 from tokenloom.session import build_session
 from tokenloom.settings import FULL_RUN, MANIFEST_NAME, SHARD_PREFIX, TEST_RUN, TRIAL_RUN, WIDE_RUN, ShardSettings
-from tokenloom.sources.block_table import write_block_table
+from tokenloom.sources.block_table import extend_block_table, open_block_table, write_block_table
 from tokenloom.sources.corpus import Corpus
 from tokenloom.sources.filesystem import qualify, read_json
 from tokenloom.sources.listing import folder_table
@@ -138,8 +138,9 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     folders = folder_table(spark, args.folders)
-    indexed = write_block_table(open_folders(folders, args.prefix), args.output)
-    _show_all(folders.join(indexed.lengths, "dataset_id"), "dataset_id")
+    store = extend_block_table if args.extend else write_block_table
+    store(open_folders(folders, args.prefix), args.output)
+    _show_all(folders.join(open_block_table(spark, args.output).lengths, "dataset_id"), "dataset_id")
 
 
 def _concatenate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -253,6 +254,7 @@ def _parser() -> argparse.ArgumentParser:
 
     index = commands.add_parser("index", help="load shard folders into a Parquet table with an index")
     index.set_defaults(run=_index)
+    index.add_argument("--extend", action="store_true", help="add the new shards; keep the folders in their order")
     join = commands.add_parser("concatenate", help="write several shard folders end to end as one")
     join.set_defaults(run=_concatenate)
     join.add_argument("--overwrite", action="store_true")

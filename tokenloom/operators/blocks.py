@@ -9,7 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.functions.arithmetic import ceil_div
+from tokenloom.functions.arithmetic import as_long, ceil_div
 from tokenloom.functions.token_arrays import concatenate, length_of, wrapped
 from tokenloom.operators.joins import broadcast_if_small, explode_range, lookup_join
 from tokenloom.operators.pruning import reduced_join, scan_condition
@@ -88,6 +88,18 @@ def block_count() -> Column:
     return F.greatest(ceil_div("n_tokens", BLOCK_TOKENS), F.lit(1))
 
 
+def _even_blocks(shards: DataFrame) -> DataFrame:
+    """A row for each of those blocks, with its own ``start`` and ``n_tokens``."""
+    earlier = F.col("block_no") * BLOCK_TOKENS
+    return explode_range(shards, 0, block_count(), "block_no").withColumns(
+        {
+            "block_no": F.col("block_no").cast("int"),
+            "start": F.col("start") + earlier,
+            "n_tokens": F.least(F.col("n_tokens") - earlier, F.lit(BLOCK_TOKENS)),
+        }
+    )
+
+
 class TokenStreams:
     """A table of blocks seen as one token sequence per dataset.
 
@@ -146,6 +158,12 @@ class TokenStreams:
         pieces = checkpoint(self.locate(ranges).select(*BLOCK_KEY, *keep, *PIECE))
         return slice_ids(reduced_join(self.blocks, pieces, BLOCK_KEY, stored_by=SHARD_KEY))
 
+    def read_shards(self, shards: DataFrame) -> DataFrame:
+        """Block key, ``start``, ``n_tokens`` and ``ids`` of the shards that distinct rows name, but no empty block."""
+        named = lookup_join(self.index.where("n_tokens > 0"), shards.select(*SHARD_KEY), SHARD_KEY, ["block_no"])
+        wanted = checkpoint(named.select(*BLOCK_KEY, "start", "n_tokens"))
+        return reduced_join(self.blocks, wanted, BLOCK_KEY, stored_by=SHARD_KEY)
+
     def with_local_starts(self, pieces: DataFrame) -> DataFrame:
         """Add ``local_start``, the place of each row's ``start`` in its shard."""
         starts = self.shards.select(*SHARD_KEY, F.col("start").alias("local_start"))
@@ -181,14 +199,7 @@ class IndexedStreams(TokenStreams, ABC):
 
     @cached_property
     def index(self) -> DataFrame:
-        earlier = F.col("block_no") * BLOCK_TOKENS
-        return explode_range(self.shards, 0, block_count(), "block_no").withColumns(
-            {
-                "block_no": F.col("block_no").cast("int"),
-                "start": F.col("start") + earlier,
-                "n_tokens": F.least(F.col("n_tokens") - earlier, F.lit(BLOCK_TOKENS)),
-            }
-        )
+        return _even_blocks(self.shards)
 
     def locate(self, ranges: DataFrame) -> DataFrame:
         shards, salted = self._addressed.drop("stream_tokens"), partial(lookup_join, salt_by=["range_start"])
@@ -202,6 +213,11 @@ class IndexedStreams(TokenStreams, ABC):
     def read(self, ranges: DataFrame, keep: Sequence[str]) -> DataFrame:
         return self._fetch(checkpoint(self.locate(ranges).select(*BLOCK_KEY, *keep, *PIECE, "_address")))
 
+    def read_shards(self, shards: DataFrame) -> DataFrame:
+        named = self._addressed.where("n_tokens > 0").join(shards.hint("merge"), SHARD_KEY, "left_semi")
+        pieces = _even_blocks(named).withColumn("span_offset", as_long(0))
+        return self._fetch(checkpoint(pieces.select(*BLOCK_KEY, *PIECE, "_address")))
+
     @cached_property
     def _mean_shard_tokens(self) -> int:
         return max(int(self.shards.agg(F.avg("n_tokens")).first()[0] or 0), BLOCK_TOKENS)

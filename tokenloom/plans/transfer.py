@@ -16,6 +16,7 @@ from tokenloom.operators.shards import cut_shards
 from tokenloom.plans.folders import claim_folder, claim_folders, commit_folders
 from tokenloom.scratch import checkpoint, new_folder
 from tokenloom.settings import PRODUCTION_SHARD_TOKENS, SHARD_PREFIX, require_positive
+from tokenloom.sources.block_table import extend_block_table, open_block_table
 from tokenloom.sources.filesystem import qualify
 from tokenloom.sources.keyed_table import KeyedTable
 from tokenloom.sources.listing import folder_table, list_folders
@@ -66,6 +67,21 @@ def misnamed() -> Column:
     return F.when(F.isnull("shard_no"), "bad_name")
 
 
+def uploaded_streams(uploads: DataFrame, prefix: str = SHARD_PREFIX) -> TokenStreams:
+    """The newest valid upload of each shard among rows shaped like ``shard_uploads``."""
+    numbered = uploads.withColumn("shard_no", shard_number("file_name", prefix))
+    sent = import_contents(numbered, new_folder(uploads.sparkSession, "uploads"), misnamed()).blocks
+    newest = sent.groupBy(*SHARD_KEY).agg(F.max(F.struct("uploaded_at", "upload_id")).alias("newest"))
+    return TokenStreams(lookup_join(sent, newest.select("newest.upload_id"), ["upload_id"], salt_by=["block_no"]))
+
+
+def index_new_uploads(uploads: DataFrame, path: str, prefix: str = SHARD_PREFIX) -> DataFrame:
+    """``extend_block_table`` with those of ``uploaded_streams`` whose numbers the indexed table does not have."""
+    known = open_block_table(uploads.sparkSession, path).shards.select(*SHARD_KEY, F.lit(True).alias("known"))
+    sent = lookup_join(uploaded_streams(uploads, prefix).blocks, known, SHARD_KEY, salt_by=["block_no"], how="left")
+    return extend_block_table(TokenStreams(sent.where(F.isnull("known"))), path)
+
+
 def export_datasets(
     streams: TokenStreams,
     output: str,

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokenloom.operators import blocks, recovery, samples, token_stats, validation
 from tokenloom.operators.shard_files import check_folders
-from tokenloom.plans.transfer import write_resharded
+from tokenloom.plans.transfer import index_new_uploads, write_resharded
 from tokenloom.queries import sql_parts as sql
 from tokenloom.queries.inputs import SMALL_SHARDS, stored_lengths, stored_streams, table_tokenizer
 from tokenloom.queries.shard_files import CHECK_DATA_FOLDERS_SQL
 from tokenloom.scratch import new_folder
 from tokenloom.settings import TRIAL_RUN
-from tokenloom.sources.block_table import write_block_table
+from tokenloom.sources.block_table import open_block_table, write_block_table
 from tokenloom.sources.tables import read_table, read_tables, write_table
 
 
@@ -30,7 +30,10 @@ SHARD_OFFSETS_SQL = f"""
 
 def index_shard_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the blocks with an index for cheap random reads; gives that index beside each shard's stored checksum."""
-    indexed = write_block_table(stored_streams(spark, data_dir), new_folder(spark, "indexed"))
+    return _with_checksums(write_block_table(stored_streams(spark, data_dir), new_folder(spark, "indexed")))
+
+
+def _with_checksums(indexed: blocks.TokenStreams) -> DataFrame:
     checksums = blocks.shard_checksums(indexed.blocks).drop("n_tokens")
     described = indexed.shards.withColumn("n_blocks", blocks.block_count())
     return described.join(checksums.hint("merge"), blocks.SHARD_KEY, "left").fillna(0, ["checksum"])
@@ -47,6 +50,15 @@ INDEX_SHARD_BLOCKS_SQL = f"""
     FROM placed LEFT JOIN stream USING (dataset_id, shard_no) GROUP BY ALL"""
 
 
+def index_shard_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the uploaded shards with new numbers to such a table without rewriting it; gives its index afterwards."""
+    path = new_folder(spark, "indexed")
+    write_block_table(stored_streams(spark, data_dir), path)
+    added = index_new_uploads(read_table(spark, data_dir, "shard_uploads"), path)
+    marks = added.selectExpr(*blocks.SHARD_KEY, "true AS added").hint("merge")
+    return _with_checksums(open_block_table(spark, path)).join(marks, blocks.SHARD_KEY, "left").fillna(False)
+
+
 def recover_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every dataset as a table of readable documents, to see what it holds when its corpus is gone."""
     documents = recovery.recover_documents(stored_streams(spark, data_dir), table_tokenizer(spark, data_dir))

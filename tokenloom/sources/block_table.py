@@ -1,21 +1,36 @@
 """A table of blocks that is written with an index, so that reading a few of them costs little.
 
-    <table>/extent=N/       Parquet with the columns of ``shard_blocks`` and ``slot``
-    <table>/_index/shards   a row per shard: its length, its place in its stream and its first slot
+    <table>/extent=N/             Parquet with the columns of ``shard_blocks`` and ``slot``
+    <table>/_index/shards-*/      a row per shard: its length, its place in its stream and its first slot
+    <table>/_index/current.json   which index holds, and the extents that it covers
 
 Blocks have ``BLOCK_TOKENS`` ids, but for the last of a shard. They are numbered through in key order as slots, and
-an extent is a fixed number of slots. So small datasets share a file, and a large one has many. Any reader can take
-the folder for a plain ``shard_blocks`` table.
+an extent is a fixed number of slots. So small datasets share a file, and a large one has many. Shards that are added
+later get new extents and a new index; no stored token moves.
+
+Any reader can take the folder for a plain ``shard_blocks`` table. After an addition that was cut off, it must keep
+to the extents in ``current.json``.
 """
 
 from __future__ import annotations
 
+import uuid
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long, div
 from tokenloom.functions.token_arrays import concatenate
-from tokenloom.operators.blocks import BLOCK_KEY, BLOCK_TOKENS, SHARD_KEY, IndexedStreams, TokenStreams, block_count
+from tokenloom.operators.blocks import (
+    BLOCK_KEY,
+    BLOCK_TOKENS,
+    SHARD_KEY,
+    IndexedStreams,
+    TokenStreams,
+    block_count,
+    shard_index,
+)
 from tokenloom.operators.joins import lookup_join
 from tokenloom.operators.pruning import reduced_join
 from tokenloom.operators.running import running_totals_by_any_key
@@ -23,9 +38,11 @@ from tokenloom.operators.spans import cut_spans, slice_ids
 from tokenloom.scratch import checkpoint
 from tokenloom.session import parallelism
 from tokenloom.settings import require_positive
+from tokenloom.sources import filesystem
 from tokenloom.sources.tables import ROW_GROUP_BYTES, SCHEMAS, write_table
 
-INDEX_FOLDER = "_index/shards"
+INDEX_FOLDER = "_index"
+VERSION_FILE = f"{INDEX_FOLDER}/current.json"
 INDEX_SCHEMA = (
     "dataset_id bigint, shard_no bigint, n_tokens bigint, start bigint, stream_tokens bigint, first_slot bigint, "
     "extent_slots bigint"
@@ -37,6 +54,20 @@ PAGE_SLOTS = 100
 _EXTENTS_PER_TASK = 2
 
 
+class _Version(NamedTuple):
+    """``extents`` are runs of a first extent and the one after the last."""
+
+    index: str
+    extent_slots: int
+    extents: list[list[int]]
+
+    def with_extents(self, first: int, end: int) -> _Version:
+        runs = list(self.extents)
+        if runs and runs[-1][1] == first:
+            first = runs.pop()[0]
+        return _Version(f"shards-{uuid.uuid4().hex}", self.extent_slots, [*runs, [first, end]])
+
+
 class TableStreams(IndexedStreams):
     """The streams of an indexed table.
 
@@ -63,11 +94,16 @@ class TableStreams(IndexedStreams):
 
 
 def open_block_table(spark: SparkSession, path: str) -> TokenStreams:
-    """The streams in a Parquet table shaped like ``shard_blocks``, whether it has an index or not."""
+    """The streams in a Parquet table shaped like ``shard_blocks``, whether it has an index or not.
+
+    They stay as they are when shards are added afterwards.
+    """
     table = spark.read.schema(f"{SCHEMAS['shard_blocks']}, slot bigint").parquet(path)
     if "extent" not in table.columns:
         return TokenStreams(table)
-    return TableStreams(table, spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/{INDEX_FOLDER}"))
+    version = _current_version(filesystem.qualify(spark, path))
+    covered = " OR ".join(f"extent >= {first} AND extent < {end}" for first, end in version.extents)
+    return TableStreams(table.where(covered), _read_index(spark, path, version))
 
 
 def write_block_table(streams: TokenStreams, path: str, extent_slots: int | None = None) -> TokenStreams:
@@ -77,34 +113,99 @@ def write_block_table(streams: TokenStreams, path: str, extent_slots: int | None
 
     Args:
         extent_slots: blocks per folder. By default every task gets a few, of at most ``MAX_EXTENT_SLOTS``.
+            It holds for later additions too, so give it for a table that starts small.
     """
     require_positive(extent_slots=extent_slots)
+    spark, shards = streams.blocks.sparkSession, checkpoint(streams.shards)
+    path = filesystem.qualify(spark, path)
+    n_slots = shards.agg(F.zeroifnull(F.sum(block_count()))).first()[0]
+    even_share = n_slots // (_EXTENTS_PER_TASK * parallelism(spark)) + 1
+    extent_slots = extent_slots or min(max(even_share, MIN_EXTENT_SLOTS), MAX_EXTENT_SLOTS)
+
+    index = _with_slots(shards, 0, extent_slots)
+    _write_extents(streams.spans(), index, path, extent_slots, mode="errorifexists")
+    _publish(index, path, _Version("", extent_slots, []).with_extents(0, -(-n_slots // extent_slots)))
+    return open_block_table(spark, path)
+
+
+def extend_block_table(streams: TokenStreams, path: str) -> DataFrame:
+    """Add the shards of ``streams`` that an indexed table lacks, and return their key and ``n_tokens``.
+
+    Only their tokens are read and written. A number may fill a gap, which moves the later shards of its stream
+    back. A shard that the table has is left alone, so the call can be repeated, also after it was cut off. Readers see
+    all new shards or none. Only one job may extend a table at a time.
+
+    Raises:
+        ValueError: if the table has no index, or has one of the shards with another length.
+    """
     spark = streams.blocks.sparkSession
-    shards, n_tasks = checkpoint(streams.shards), parallelism(spark)
-    if extent_slots is None:
-        even_share = shards.agg(F.zeroifnull(F.sum(block_count()))).first()[0] // (_EXTENTS_PER_TASK * n_tasks) + 1
-        extent_slots = min(max(even_share, MIN_EXTENT_SLOTS), MAX_EXTENT_SLOTS)
+    path = filesystem.qualify(spark, path)
+    version = _current_version(path)
+    stored = _read_index(spark, path, version).select(*SHARD_KEY, "n_tokens", "first_slot", "extent_slots")
+    lengths = stored.selectExpr(*SHARD_KEY, "n_tokens AS stored_tokens")
+    offered = checkpoint(streams.shards.join(lengths.hint("merge"), SHARD_KEY, "left"))
+    changed, n_slots = offered.agg(
+        F.min(F.when(F.col("n_tokens") != F.col("stored_tokens"), F.struct(*SHARD_KEY))),
+        F.sum(F.when(F.isnull("stored_tokens"), block_count())),
+    ).first()
+    if changed:
+        raise ValueError(f"{path} has shard {changed.shard_no} of dataset {changed.dataset_id} with another length")
+
+    new = offered.where(F.isnull("stored_tokens"))
+    if n_slots:
+        first, extent_slots = _first_free_extent(path), version.extent_slots
+        added = _with_slots(new, first, extent_slots)
+        _write_extents(streams.read_shards(added), added, path, extent_slots, mode="append")
+        index = shard_index(checkpoint(stored.union(added.select(*stored.columns))))
+        _publish(index, path, version.with_extents(first, first - (-n_slots // extent_slots)))
+    return new.select(*SHARD_KEY, "n_tokens")
+
+
+def _read_index(spark: SparkSession, path: str, version: _Version) -> DataFrame:
+    return spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/{INDEX_FOLDER}/{version.index}")
+
+
+def _current_version(path: str) -> _Version:
+    fields = filesystem.read_json(f"{path}/{VERSION_FILE}")
+    if fields is None:
+        raise ValueError(f"{path} has no index")
+    return _Version(**fields)
+
+
+def _publish(index: DataFrame, path: str, version: _Version) -> None:
+    write_table(index.sortWithinPartitions(*SHARD_KEY), f"{path}/{INDEX_FOLDER}/{version.index}")
+    filesystem.write_json(f"{path}/{VERSION_FILE}", version._asdict())
+
+
+def _first_free_extent(path: str) -> int:
+    """It also lies behind the extents that a failed addition has left."""
+    names = (entry.base_name.partition("=") for entry in filesystem.children(path))
+    return max((int(number) + 1 for column, _, number in names if column == "extent"), default=0)
+
+
+def _with_slots(shards: DataFrame, first_extent: int, extent_slots: int) -> DataFrame:
     numbered = running_totals_by_any_key(shards, group=[], order=SHARD_KEY, before={"first_slot": block_count()})
-    index = checkpoint(numbered.withColumn("extent_slots", as_long(extent_slots)))
+    first_slot = F.col("first_slot") + first_extent * extent_slots
+    return checkpoint(numbered.withColumns({"first_slot": first_slot, "extent_slots": as_long(extent_slots)}))
+
 
+def _write_extents(spans: DataFrame, index: DataFrame, path: str, extent_slots: int, mode: str) -> None:
     blocks = (
-        _pieces_of_slots(streams, index)
+        _pieces_of_slots(spans, index)
         .withColumn("extent", div("slot", extent_slots).cast("int"))
-        .repartitionById(n_tasks, "extent")
+        .repartitionById(parallelism(spans.sparkSession), "extent")
         .groupBy(*BLOCK_KEY, "slot", "extent")
         .agg(concatenate("start").alias("ids"))
         .sortWithinPartitions("extent", "slot")
     )
     sizes = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.row.count.limit": PAGE_SLOTS}
-    blocks.write.options(**sizes).partitionBy("extent").parquet(path, mode="errorifexists")
-    write_table(index.sortWithinPartitions(*SHARD_KEY), f"{path}/{INDEX_FOLDER}")
-    return open_block_table(spark, path)
+    blocks.write.options(**sizes).partitionBy("extent").parquet(path, mode=mode)
 
 
-def _pieces_of_slots(streams: TokenStreams, index: DataFrame) -> DataFrame:
+def _pieces_of_slots(spans: DataFrame, index: DataFrame) -> DataFrame:
     """The stored blocks, cut where the new ones meet."""
     starts = index.select(*SHARD_KEY, "first_slot", F.col("start").alias("shard_start"))
-    spans = lookup_join(streams.spans(), starts, SHARD_KEY, salt_by=["block_no"])
+    spans = lookup_join(spans, starts, SHARD_KEY, salt_by=["block_no"])
     local = spans.select(*SHARD_KEY, "first_slot", F.expr("start - shard_start AS start"), "n_tokens", "ids")
     empty = index.where("n_tokens = 0").selectExpr(*SHARD_KEY, "first_slot", "0L AS block_no", "array() AS ids")
     pieces = cut_spans(local, BLOCK_TOKENS, "block_no").unionByName(empty, allowMissingColumns=True)
