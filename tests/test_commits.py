@@ -18,7 +18,7 @@ from tokenloom.plans.folders import open_folders
 from tokenloom.plans.preparation import ShardFolder
 from tokenloom.plans.transfer import concatenate_datasets
 from tokenloom.settings import ShardSettings
-from tokenloom.sources import commits, filesystem
+from tokenloom.sources import commits, filesystem, token_shards
 from tokenloom.sources.listing import folder_table
 from tokenloom.sources.token_shards import PrunedShardScan, ShardScan, scan_shards
 
@@ -50,6 +50,41 @@ def test_a_filter_reads_no_other_block(spark, tmp_path):
         scan_shards(spark, folder).collect()
 
 
+def test_a_list_of_numbers_reads_no_other_shard(spark, tmp_path):
+    folder = write_shards(tmp_path, np.array([4, 2**31, 2**31, 5]), [1, 2, 3])
+    assert tuples(scan_shards(spark, folder, "shard_no IN (0, 3, 9)")) == [(0, 0, 0, 1, [4]), (3, 0, 3, 4, [5])]
+
+
+@pytest.fixture
+def vouched_folder(tmp_path):
+    (tmp_path / "metadata.json").write_text(json.dumps({"num_shards": 3, "total_tokens": 10, "tokens_per_shard": 4}))
+    write_shards(tmp_path, np.arange(10), [4, 8])
+    return tmp_path
+
+
+def test_with_a_manifest_only_the_tasks_read_headers(vouched_folder, monkeypatch):
+    scan, last = ShardScan(str(vouched_folder), "hindi_shard_"), vouched_folder / "hindi_shard_00002.npy"
+    last.write_bytes(b"?" + last.read_bytes()[1:])  # Made-up damage that leaves the size as it was.
+    with monkeypatch.context() as patch:
+        patch.delattr(token_shards, "file_layout")
+        *sound, damaged = scan.partitions()
+    assert [batch["ids"][0].as_py() for partition in sound for batch in scan.read(partition)] == slices(range(8), 4)
+    with pytest.raises(ValueError, match="damaged"):
+        next(scan.read(damaged))
+
+
+def test_other_value_types_are_measured_by_their_headers(vouched_folder):
+    (vouched_folder / "hindi_shard_00000.npy").write_bytes(npy_bytes(range(4), "<u2"))
+    scan = ShardScan(str(vouched_folder), "hindi_shard_")
+    assert [batch["start"][0].as_py() for partition in scan.partitions() for batch in scan.read(partition)] == [0, 4, 8]
+
+
+def test_a_lost_shard_does_not_shift_the_later_ones(vouched_folder):
+    (vouched_folder / "hindi_shard_00001.npy").unlink()
+    with pytest.raises(ValueError, match="manifest differs"):
+        ShardScan(str(vouched_folder), "hindi_shard_").partitions()
+
+
 @pytest.fixture(scope="module")
 def counting_folder(tmp_path_factory):
     return write_shards(tmp_path_factory.mktemp("counting"), np.arange(6_000), [2_048, 2_048, 2_050])

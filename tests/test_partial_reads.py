@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from functools import partial
+from threading import Barrier
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,11 @@ from tokenloom.operators.placement import plan_runs, single_run
 from tokenloom.plans.folders import open_folders
 from tokenloom.plans.loading import write_batches
 from tokenloom.settings import BatchSettings
+from tokenloom.sources import file_streams, filesystem
 from tokenloom.sources.block_table import PAGE_SLOTS, open_block_table, write_block_table
 from tokenloom.sources.file_streams import read_pieces
 from tokenloom.sources.listing import folder_table
-from tokenloom.sources.shard_reader import file_layout
+from tokenloom.sources.shard_reader import file_layout, read_values
 
 N_DATASETS, N_SHARDS, N_BLOCKS, WIDTH = 10, 10, 20, 1_000
 LOOKUPS = {"token": token_at, "range": token_range, "sample": partial(fetch_samples, sequence_length=99)}
@@ -158,6 +161,31 @@ def test_pieces_may_overlap_in_any_way(tmp_path_factory, pieces, max_gap):
     assert n_bytes <= 2 * (len(set().union(*expected)) + max_gap * (len(pieces) - 1))
 
 
+def test_requests_to_a_remote_store_overlap(tmp_path, monkeypatch):
+    together = Barrier(file_streams.REMOTE_REQUESTS, timeout=30)
+
+    def read_once_all_are_open(*stretch):
+        together.wait()
+        return read_values(*stretch)
+
+    monkeypatch.setattr(filesystem, "is_remote", lambda path: True)
+    monkeypatch.setattr(file_streams, "read_values", read_once_all_are_open)
+    (path := tmp_path / "shard.npy").write_bytes(npy_bytes(range(1_000)))
+    firsts = 10 * np.arange(3 * together.parties)
+    ids, _ = read_pieces(str(path), file_layout(str(path)), firsts, np.full(len(firsts), 2), max_gap=0)
+    assert ids.to_pylist() == [[first, first + 1] for first in firsts]
+
+
+def test_a_shard_that_is_replaced_after_opening_is_not_read(spark, tmp_path):
+    (path := tmp_path / "hindi_shard_00000.npy").write_bytes(npy_bytes([1, 2, 3]))
+    os.utime(path, (1, 1))
+    streams = open_folders(folder_table(spark, [str(tmp_path)]))
+    path.write_bytes(npy_bytes([4, 5, 6]))
+    for blocks in (streams.blocks, streams.read_shards(streams.shards)):
+        with pytest.raises(Exception, match="has changed since"):
+            blocks.collect()
+
+
 def test_a_wanted_id_out_of_range_is_refused(tmp_path):
     (path := tmp_path / "shard.npy").write_bytes(npy_bytes([1, 2**31, 3]))
     read = partial(read_pieces, str(path), file_layout(str(path)))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,10 +20,12 @@ from tokenloom.scratch import checkpoint
 from tokenloom.session import parallelism
 from tokenloom.sources import filesystem, npy
 from tokenloom.sources.file_tasks import extended_schema
-from tokenloom.sources.shard_reader import RANGE_TOKENS, read_blocks, read_values
+from tokenloom.sources.shard_reader import RANGE_TOKENS, open_shard, read_blocks, read_values
 
 # Pieces this close are read in one go. It suits disks; on an object store a request is worth a longer gap.
 MAX_GAP_TOKENS = 1_024
+# Requests that a task keeps open at a remote store. A sample is a few kilobytes, so its time is all waiting.
+REMOTE_REQUESTS = 16
 
 _PIECES_PER_READ = RANGE_TOKENS // BLOCK_TOKENS
 
@@ -77,9 +81,9 @@ def read_pieces(
     reach = np.maximum.accumulate(firsts + lengths)
     opens = np.append(True, firsts[1:] > reach[:-1] + max_gap)
     begins, ends = firsts[opens], reach[np.roll(opens, -1)]
-    with filesystem.open_file(path) as file:
-        stretches = zip(begins.tolist(), ends.tolist(), strict=True)
-        values = np.concatenate([read_values(file, layout, begin, end) for begin, end in stretches])
+    with open_shard(path, layout) as file, ThreadPoolExecutor(REMOTE_REQUESTS) as pool:
+        read_each = pool.map if filesystem.is_remote(path) else map
+        values = np.concatenate(list(read_each(partial(read_values, file, layout), begins.tolist(), ends.tolist())))
 
     skipped = (ends - np.cumsum(ends - begins))[np.cumsum(opens) - 1]
     offsets = np.append(0, np.cumsum(lengths))

@@ -62,6 +62,11 @@ def can_open(path: str) -> bool:
     return uri is None or uri["scheme"] in _KNOWN_SCHEMES
 
 
+def is_remote(path: str) -> bool:
+    """Whether a path is reached through a client rather than a mount, so that every read waits for a reply."""
+    return _resolve(path)[0].type_name != "local"
+
+
 def describe(path: str) -> fs.FileInfo | None:
     """Type, size and modification time of a path; ``None`` if nothing is there."""
     system, inner = _resolve(path)

@@ -19,12 +19,16 @@ READABLE_TYPES = ("<u2", "<u4", "<i4", "<i8")
 
 
 class Layout(NamedTuple):
-    """Where a file's values lie. Only ``status`` is set unless it is ``ok``."""
+    """Where a file's values lie. Only ``status`` is set unless it is ``ok``.
+
+    ``written_ns`` is when a stored file was last changed, and so tells which version of it this describes.
+    """
 
     status: str
     dtype: str | None = None
     n_tokens: int | None = None
     data_offset: int | None = None
+    written_ns: int | None = None
 
 
 def header(n_tokens: int) -> bytes:
@@ -34,6 +38,11 @@ def header(n_tokens: int) -> bytes:
     return MAGIC + length.to_bytes(2, "little") + text.ljust(length - 1).encode() + b"\n"
 
 
+def written_tokens(file_size: int) -> int:
+    """How many values a file of this size holds if it begins with such a header."""
+    return (file_size - WRITTEN_HEADER_BYTES) // WRITTEN_TOKEN_BYTES
+
+
 def header_bytes(head: bytes) -> int:
     """How many bytes precede the values, according to a file's preamble."""
     return PREAMBLE_BYTES + int.from_bytes(head[len(MAGIC) : PREAMBLE_BYTES], "little")

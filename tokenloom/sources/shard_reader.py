@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict
 
 import numpy as np
@@ -25,11 +26,27 @@ _BLOCK_FIELDS = "block_no int, ids array<int>"
 
 def file_layout(path: str) -> npy.Layout:
     """What the header of one file says. No token is read."""
+    written_ns = _written_ns(path)
     with filesystem.open_file(path) as file:
         head = file.read(npy.WRITTEN_HEADER_BYTES)
         if (missing := npy.header_bytes(head) - len(head)) > 0:
             head += file.read(missing)
-        return npy.read_layout(head, file.size())
+        return npy.read_layout(head, file.size())._replace(written_ns=written_ns)
+
+
+@contextmanager
+def open_shard(path: str, layout: npy.Layout) -> Iterator[pa.NativeFile]:
+    """Open the file that a layout describes, and fail at the end of the block if it is another by then.
+
+    Shards of a folder that is prepared anew have the old names and sizes, so nothing else would show that a job
+    has mixed the tokens of two corpora.
+    """
+    with filesystem.open_file(path) as file:
+        try:
+            yield file
+        finally:
+            if _written_ns(path) != layout.written_ns:
+                raise ValueError(f"{path} has changed since its folder was opened")
 
 
 def read_values(file: pa.NativeFile, layout: npy.Layout, first: int, end: int) -> np.ndarray:
@@ -40,7 +57,7 @@ def read_values(file: pa.NativeFile, layout: npy.Layout, first: int, end: int) -
 
 
 def read_layouts(files: DataFrame, check_ids: bool = False) -> DataFrame:
-    """Add ``status``, ``dtype``, ``n_tokens`` and ``data_offset`` from the header of each row's ``path``.
+    """Add the fields of ``npy.Layout`` from the header of each row's ``path``.
 
     With ``check_ids`` the values are scanned as well, and one outside [0, 2^31) makes a file ``bad_id``.
     """
@@ -52,7 +69,7 @@ def read_layouts(files: DataFrame, check_ids: bool = False) -> DataFrame:
                 layout = npy.Layout("bad_id")
         yield layout._asdict()
 
-    added = "status string, dtype string, n_tokens bigint, data_offset bigint"
+    added = "status string, dtype string, n_tokens bigint, data_offset bigint, written_ns bigint"
     return for_each_file(spread_files(files), inspect, added)
 
 
@@ -146,8 +163,13 @@ def _as_blocks(rows: pa.RecordBatch, arrays: Sequence[np.ndarray], first_block:
     return numbered.append_column("ids", ids)
 
 
+def _written_ns(path: str) -> int | None:
+    info = filesystem.describe(path)
+    return info and info.mtime_ns
+
+
 def _read_range(path: str, layout: npy.Layout, first: int) -> np.ndarray:
-    with filesystem.open_file(path) as file:
+    with open_shard(path, layout) as file:
         return read_values(file, layout, first, min(first + RANGE_TOKENS, layout.n_tokens))
 
 

@@ -21,10 +21,10 @@ from tokenloom.operators.blocks import BLOCK_TOKENS
 from tokenloom.operators.shards import cut_shards
 from tokenloom.scratch import stage
 from tokenloom.session import overridden, register_source
-from tokenloom.settings import PRODUCTION_SHARD_TOKENS, SHARD_PREFIX, require_positive
+from tokenloom.settings import MANIFEST_NAME, PRODUCTION_SHARD_TOKENS, SHARD_PREFIX, require_positive
 from tokenloom.sources import commits, filesystem, npy
 from tokenloom.sources.manifests import write_manifest
-from tokenloom.sources.shard_reader import RANGE_TOKENS, file_layout, read_values
+from tokenloom.sources.shard_reader import RANGE_TOKENS, file_layout, open_shard, read_values
 from tokenloom.sources.shard_writer import arrange_files, write_files
 
 PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
@@ -58,41 +58,53 @@ class TokenShards(datasource.DataSource):
         return ShardCommit(self.options["path"], json.loads(self.options["manifest"]))
 
 
-class _Range(NamedTuple):
+class _Shard(NamedTuple):
+    number: int
     path: str
-    layout: npy.Layout
-    shard_no: int
+    n_tokens: int
+
+
+class _Range(NamedTuple):
+    shard: _Shard
     shard_start: int
     first: int
     end: int
 
 
 class ShardScan(datasource.DataSourceReader):
-    """A partition per file and range of tokens. Planning reads the headers alone."""
+    """A partition per file and range of tokens.
+
+    Planning opens no shard if the sizes in the listing are those that the manifest implies, and else reads the
+    headers. Either way a task checks the header of its own file.
+    """
 
     def __init__(self, folder: str, prefix: str):
         self._folder, self._prefix = folder, prefix
         self._least = dict.fromkeys(["shard_no", "start", "stop"], -math.inf)
         self._greatest = dict.fromkeys(self._least, math.inf)
+        self._listed_numbers: list[set[int]] = []
 
     def partitions(self) -> list[datasource.InputPartition]:
         first = max(self._least["start"], self._least["stop"] - 1)
         last = min(self._greatest["start"], self._greatest["stop"] - 1)
         ranges, start = [], 0
-        for number, path, layout in self._shards():
-            if self._least["shard_no"] <= number <= self._greatest["shard_no"]:
-                begin, end = max(first - start, 0), min(last - start + 1, layout.n_tokens)
-                begin, end = begin - begin % BLOCK_TOKENS, min(end + -end % BLOCK_TOKENS, layout.n_tokens)
-                cuts = range(begin, end, RANGE_TOKENS) if first < start + layout.n_tokens else ()
-                ranges += (_Range(path, layout, number, start, cut, min(cut + RANGE_TOKENS, end)) for cut in cuts)
-            start += layout.n_tokens
+        for shard in self._shards():
+            if self._is_wanted(shard.number) and first < start + shard.n_tokens:
+                begin, end = max(first - start, 0), min(last - start + 1, shard.n_tokens)
+                begin, end = begin - begin % BLOCK_TOKENS, min(end + -end % BLOCK_TOKENS, shard.n_tokens)
+                cuts = range(begin, end, RANGE_TOKENS)
+                ranges += (_Range(shard, start, cut, min(cut + RANGE_TOKENS, end)) for cut in cuts)
+            start += shard.n_tokens
         return list(map(datasource.InputPartition, ranges))
 
     def read(self, partition: datasource.InputPartition | None) -> Iterator[pa.RecordBatch]:
         if partition is None:  # Spark runs one task even if nothing is left to read.
             return
-        path, layout, shard_no, shard_start, first, end = partition.value
-        with filesystem.open_file(path) as file:
+        (shard_no, path, n_tokens), shard_start, first, end = partition.value
+        layout = file_layout(path)
+        if layout.n_tokens != n_tokens:
+            raise ValueError(f"{path} is damaged or has changed: it should hold {n_tokens} tokens")
+        with open_shard(path, layout) as file:
             values = read_values(file, layout, first, end)
         if not npy.are_token_ids(values):
             raise ValueError(f"{path} holds an id outside [0, 2^31)")
@@ -106,19 +118,50 @@ class ShardScan(datasource.DataSourceReader):
         }
         yield pa.record_batch(columns)
 
-    def _shards(self) -> list[tuple[int, str, npy.Layout]]:
+    def _is_wanted(self, number: int) -> bool:
+        is_listed = all(number in numbers for numbers in self._listed_numbers)
+        return is_listed and self._least["shard_no"] <= number <= self._greatest["shard_no"]
+
+    def _shards(self) -> list[_Shard]:
         pattern = re.compile(f"{re.escape(self._prefix)}([0-9]{{1,18}}){re.escape(SHARD_SUFFIX)}")
-        names = list(filter(None, (pattern.fullmatch(entry.base_name) for entry in filesystem.children(self._folder))))
-        paths = dict(sorted((int(name[1]), f"{self._folder}/{name[0]}") for name in names))
+        listing = (entry for entry in filesystem.children(self._folder) if entry.is_file)
+        entries = ((pattern.fullmatch(entry.base_name), entry.size) for entry in listing)
+        files = sorted((int(name[1]), f"{self._folder}/{name[0]}", size) for name, size in entries if name)
+        manifest = _stated_sizes(self._folder)
+        shards = [_Shard(number, path, npy.written_tokens(size)) for number, path, size in files]
+        if manifest and _agrees(manifest, shards):
+            if all(shard.n_tokens == manifest["tokens_per_shard"] for shard in shards[:-1]):
+                return shards
+
         with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-            layouts = list(pool.map(file_layout, paths.values()))
-        if len(paths) < len(names) or any(layout.status != "ok" for layout in layouts):
+            shards = list(pool.map(lambda shard: shard._replace(n_tokens=file_layout(shard.path).n_tokens), shards))
+        if len({shard.number for shard in shards if shard.n_tokens is not None}) < len(shards):
             raise ValueError(f"cannot load {self._folder}: a shard is damaged or repeated")
-        return list(zip(paths, paths.values(), layouts, strict=True))
+        if manifest and not _agrees(manifest, shards):
+            raise ValueError(f"cannot load {self._folder}: its manifest differs from its shards")
+        return shards
+
+
+def _stated_sizes(folder: str) -> dict | None:
+    """What the folder's manifest says of its shards, with nulls if it is damaged; ``None`` if there is none."""
+    text = filesystem.read_text(f"{folder}/{MANIFEST_NAME}")
+    if text is None:
+        return None
+    unknown = dict.fromkeys(["num_shards", "total_tokens", "tokens_per_shard"])
+    try:
+        return unknown | json.loads(text)
+    except (ValueError, TypeError):
+        return unknown
+
+
+def _agrees(manifest: dict, shards: list[_Shard]) -> bool:
+    found = len(shards), sum(shard.n_tokens for shard in shards)
+    gapless = all(shard.number == place for place, shard in enumerate(shards))
+    return gapless and found == (manifest["num_shards"], manifest["total_tokens"])
 
 
 class PrunedShardScan(ShardScan):
-    """Leaves out the files and blocks that comparisons of ``shard_no``, ``start`` or ``stop`` rule out."""
+    """Leaves out what a list of shard numbers or a comparison of ``shard_no``, ``start`` or ``stop`` rules out."""
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
         for condition in filters:
@@ -126,6 +169,8 @@ class PrunedShardScan(ShardScan):
                 below, above = _BOUNDS[type(condition)]
                 self._least[column] = max(self._least[column], condition.value + below)
                 self._greatest[column] = min(self._greatest[column], condition.value + above)
+            elif isinstance(condition, datasource.In) and condition.attribute == ("shard_no",):
+                self._listed_numbers.append(set(condition.value))
         return filters
 
 
