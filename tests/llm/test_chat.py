@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import EOS, in_order, tuples
 from tests.llm.corpora import with_clashes
-from tokenloom.llm.chat import WindowSettings, format_conversations, loss_text, new_turns
+from tokenloom.llm.chat import (
+    IGNORED_LABEL,
+    WindowSettings,
+    format_conversations,
+    loss_text,
+    new_turns,
+    training_sequences,
+)
 from tokenloom.llm.chat_template import ChatTemplate
 from tokenloom.sources.tables import literal_table
 from tokenloom.tokenizing.base import FunctionTokenizer
@@ -127,3 +134,31 @@ def test_no_turns(spark):
 def test_markers_that_a_text_could_forge_are_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(*markers)
+
+
+@pytest.mark.parametrize("settings", [SMALL, replace(SMALL, history_tokens=0), replace(SMALL, max_tokens=4)])
+def test_sequences_fit_the_budget_and_teach_every_answer_once(spark, settings):
+    systems, rows, answers = {0: None, 1: "brief", 2: "wordy" * 12, None: "endless" * 30}, [], {}
+    for conv_id, system in systems.items():
+        answers[conv_id] = ["".join(map(chr, range(0x4E00, 0x4E00 + n))) for n in (0, 7, 70, 71, 86, 87, 900)]
+        turns = [turn for answer in answers[conv_id] for turn in (("user", "?" * len(answer)), ("assistant", answer))]
+        rows += [(conv_id, number, *turn) for number, turn in enumerate([("system", system)] * bool(system) + turns)]
+    windows = format_conversations(conversations(spark, rows), letters(), settings, BRIEF)
+    sequences = tuples(training_sequences(with_clashes(windows, "part", "first", "labels"), EOS, settings))
+
+    taught, opening = dict.fromkeys(systems, ""), [*map(ord, "<asystem<bbrief"), EOS]
+    for conv_id, _, _, ids, labels, n_targets in sequences:
+        targets = [place for place, label in enumerate(labels) if label != IGNORED_LABEL]
+        assert len(ids) == len(labels) <= settings.max_tokens and len(targets) == n_targets and 0 not in targets
+        assert all(labels[place] == ids[place] and ids[place - 1] in (ids[place] - 1, ord("b")) for place in targets)
+        if conv_id == 1 and settings.max_tokens >= 2 * len(opening):
+            assert ids[: len(opening)] == opening
+        taught[conv_id] += "".join(chr(ids[place]) for place in targets)
+    assert taught == {conv_id: "".join(texts) for conv_id, texts in answers.items()}
+
+
+def test_no_windows_give_no_sequences_and_a_tiny_budget_is_refused(spark):
+    windows = format_conversations(conversations(spark, []), letters())
+    assert training_sequences(windows, EOS).collect() == []
+    with pytest.raises(ValueError, match="budget"):
+        training_sequences(windows, EOS, WindowSettings(max_tokens=3))

@@ -33,6 +33,8 @@ from tokenloom.settings import require_positive
 from tokenloom.tokenizing.base import Tokenizer
 
 SYSTEM, ASSISTANT = "system", "assistant"
+# The label that the usual cross-entropy losses leave out.
+IGNORED_LABEL = -100
 
 WINDOW_SCHEMA = (
     "conv_id bigint, first_turn bigint, n_turns int, n_repeated int, text string, "
@@ -99,8 +101,9 @@ def format_conversations(
     ``input_ids`` with a ``loss_mask``. The windows of a conversation that is not ``sectioned`` are adjacent and in
     order. A window that is cut short ends after an answer if it has one, so that questions stay with their answers.
 
-    No text is cut: a turn too long for the budget gets a window of its own that is ``over_budget``. The system turn
-    is a conversation's first if it has that role, and is not repeated if it fills the budget alone.
+    No text is cut: a turn too long for the budget gets a window of its own that is ``over_budget``, which
+    ``training_sequences`` splits. The system turn is a conversation's first if it has that role, and is not repeated
+    if it fills the budget alone.
 
     A null role or text is empty, and rows with a null ``conv_id`` are one conversation. Rows are taken by ``turn``,
     nulls last, and ties by role and text; repeated rows all count. No rows give no windows, and other columns are
@@ -166,6 +169,49 @@ def choose_windows(turns: Iterable[Turn], settings: WindowSettings) -> Iterator[
         yield cut()
 
 
+def training_sequences(windows: DataFrame, eos_token_id: int, settings: WindowSettings = WindowSettings()) -> DataFrame:
+    """The windows as a trainer takes them: ``input_ids`` of at most ``max_tokens``, and ``labels`` beside them.
+
+    A label is the id itself under the loss mask, and else ``IGNORED_LABEL``; the trainer shifts them. A window that is
+    over budget gives several rows, numbered by ``part`` from 0. Each later one opens with the system turn, if that
+    takes at most half the budget, and then with up to ``history_tokens`` of what came before. That history takes at
+    most half of the room left, but at least a token to predict from. So every target is learned exactly once.
+
+    Rows keep ``conv_id`` and ``first_turn``, null or not, and count their ``n_targets``, which may be 0. Repeated
+    windows give repeated rows, no windows give none, and other columns are ignored.
+
+    Raises:
+        ValueError: if the budget has no room for context and a target.
+    """
+    budget, n_tokens = settings.max_tokens, F.size("input_ids")
+    if budget < 4:
+        raise ValueError("a sequence needs a budget of at least 4 tokens")
+    # Beside a turn that is too long, nothing but the system turn is repeated.
+    first_end = F.array_position("input_ids", eos_token_id).cast("int")
+    has_system = (n_tokens > budget) & (F.col("n_repeated") > 0) & (first_end <= budget // 2)
+    n_system, n_history, first = F.col("n_system"), F.col("n_history"), F.col("first")
+    history = F.least(F.lit(max(settings.history_tokens, 1)), F.shiftright(budget - n_system, 1))
+    later = F.when(n_tokens > budget, F.sequence(F.lit(budget), n_tokens - 1, budget - n_system - n_history))
+    parts = (
+        windows.select("conv_id", "first_turn", "input_ids", "loss_mask", "n_repeated")
+        .withColumn("n_system", F.when(has_system, first_end).otherwise(0))
+        .withColumn("n_history", history)
+        .select("*", F.posexplode(F.array_prepend(later.otherwise(F.array()), 0)).alias("part", "first"))
+        .withColumns({name: F.when(first > 0, F.col(name)).otherwise(0) for name in ("n_system", "n_history")})
+    )
+    context = F.concat(F.slice("input_ids", 1, n_system), F.slice("input_ids", first - n_history + 1, n_history))
+    ids, mask = (F.slice(name, first + 1, budget - n_system - n_history) for name in ("input_ids", "loss_mask"))
+    labels = F.zip_with(ids, mask, lambda token, learned: F.when(learned, token).otherwise(IGNORED_LABEL))
+    sequences = parts.select(
+        "conv_id",
+        "first_turn",
+        "part",
+        F.concat(context, ids).alias("input_ids"),
+        F.concat(F.array_repeat(F.lit(IGNORED_LABEL), n_system + n_history), labels).alias("labels"),
+    )
+    return sequences.withColumn("n_targets", F.size(F.array_remove("labels", IGNORED_LABEL)))
+
+
 def new_turns(template: ChatTemplate = ChatTemplate()) -> Column:
     """The ``role`` and ``text`` of the turns that a window adds to its conversation, parsed from its text."""
     return F.slice(template.parse("text"), F.col("n_repeated") + 1, F.col("n_turns"))
