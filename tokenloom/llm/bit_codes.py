@@ -59,7 +59,7 @@ class CodedVectors:
         self._words, self._alignment = np.moveaxis(codes.words, 0, -1).copy(), codes.alignment.T.copy()
         squares = np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64)
         self._residuals = np.sqrt(np.maximum(squares - (self._alignment**2).sum(axis=0), 0)) + _SLACK * np.sqrt(squares)
-        self._aligned_ones = self._alignment * _count_ones(self._words)
+        self._aligned_ones = self._alignment * np.bitwise_count(self._words).sum(axis=1)
         self.n_scored = 0
 
     def estimate(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,34 +68,37 @@ class CodedVectors:
         least, step = rotated.min(axis=1), np.maximum(np.ptp(rotated, axis=1), _SLACK) / ((1 << QUERY_BITS) - 1)
         levels = np.rint((rotated - least[:, None]) / step[:, None]).astype(np.int64)
         rounded = least[:, None] + step[:, None] * levels
-        planes = (_packed(levels >> bit & 1)[..., None] for bit in range(QUERY_BITS))
-        levels_on_ones = sum(_count_ones(self._words & plane) << bit for bit, plane in enumerate(planes))
-        on_ones = least @ self._aligned_ones + step @ (self._alignment * levels_on_ones)
-        estimates = (2 * on_ones - rounded.sum(axis=1) @ self._alignment) / np.sqrt(rotated.shape[1])
+        planes = _packed(levels[:, None] >> np.arange(QUERY_BITS)[:, None] & 1)
+        estimates = (2 * least) @ self._aligned_ones - rounded.sum(axis=1) @ self._alignment
+        for words, alignment, bits, level in zip(self._words, self._alignment, planes, step, strict=True):
+            estimates += 2 * level * alignment * _levels_on_ones(words, bits)
         rounding = np.linalg.norm(rotated - rounded, axis=1) @ self._alignment
-        return estimates, self._residuals * np.linalg.norm(rotated[0]) + rounding
+        return estimates / np.sqrt(rotated.shape[1]), self._residuals * np.linalg.norm(rotated[0]) + rounding
 
     def search(
         self, query: np.ndarray, eligible: np.ndarray, bands: Sequence[tuple[int, int]], n_best: int
     ) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each band of scores, from low to high inclusive, its best eligible rows and their scores."""
         estimates, errors = self.estimate(query)
+        candidates = np.flatnonzero(eligible & (estimates + errors >= min(low for low, _ in bands)))
+        estimates, errors = estimates[candidates], errors[candidates]
         lower, upper = estimates - errors, estimates + errors
 
         def meeting(ranges: Sequence[tuple[int, int]]) -> np.ndarray:
-            return eligible & np.any([(upper >= low) & (lower <= high) for low, high in ranges], axis=0)
+            return np.any([(upper >= low) & (lower <= high) for low, high in ranges], axis=0)
 
-        rows = np.flatnonzero(meeting(bands))
-        if len(rows) > (n_seeds := _SEEDS_PER_RESULT * n_best * len(bands)):
-            target = min(max(high for _, high in bands), estimates[rows].max())
-            rows = rows[np.argpartition(np.abs(estimates[rows] - target), n_seeds)[:n_seeds]]
+        seeds = np.flatnonzero(meeting(bands))
+        if len(seeds) > (n_seeds := _SEEDS_PER_RESULT * n_best * len(bands)):
+            target = min(max(high for _, high in bands), estimates[seeds].max())
+            seeds = seeds[np.argpartition(np.abs(estimates[seeds] - target), n_seeds)[:n_seeds]]
+        rows = candidates[seeds]
         scores = self._score(rows, query)
 
         found = (_best(rows, scores, band, n_best)[1] for band in bands)
         raised = [(best[-1] if len(best) == n_best else low, high) for best, (low, high) in zip(found, bands)]
         surviving = meeting(raised)
-        surviving[rows] = False
-        others = np.flatnonzero(surviving)
+        surviving[seeds] = False
+        others = candidates[surviving]
         rows, scores = np.append(rows, others), np.append(scores, self._score(others, query))
         return [_best(rows, scores, band, n_best) for band in raised]
 
@@ -119,8 +122,16 @@ def _rotations(length: int, seed: int) -> np.ndarray:
 
 
 def _packed(bits: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(np.packbits(bits, axis=1)).view(np.uint64)
-
-
-def _count_ones(words: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(words).sum(axis=1, dtype=np.int32)
+    return np.ascontiguousarray(np.packbits(bits, axis=-1)).view(np.uint64)
+
+
+def _levels_on_ones(words: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """Per row, the sum of a query's levels where its code has ones. Within a word, that sum fits 16 bits."""
+    total = np.zeros(words.shape[1], np.int32)
+    for word, bits in zip(words, planes.T, strict=True):
+        in_word = np.zeros(len(word), np.uint16)
+        for plane in bits[::-1]:
+            in_word += in_word
+            in_word += np.bitwise_count(word & plane)
+        total += in_word
+    return total
