@@ -238,6 +238,15 @@ def test_files_with_only_text_are_taken_in_path_and_row_order(spark, tmp_path, f
     assert shards_in(tmp_path / "out") == [FIRST, SECOND]
 
 
+def test_without_a_budget_files_are_still_taken_in_loads(spark, tmp_path):
+    (tmp_path / "corpus").mkdir()
+    for number in range(3):
+        (tmp_path / f"corpus/{number}.json").write_text(json.dumps({"text": f"1{number} 2{number}"}))
+    files, settings = TextFiles(f"{tmp_path}/corpus", None, None, "json"), ShardSettings(4, budget=None)
+    report = prepare_files(spark, files, f"{tmp_path}/out", number_tokenizer(), settings, load_files=2)
+    assert shards_in(tmp_path / "out") == [[10, 20, 3, 11], [21, 3, 12, 22]] and report.total_tokens == 8
+
+
 def test_prepared_lines_equal_a_sequential_preparation(spark, as_if_large, data_root):
     stream, sources, place = [], [], Counter()
     for row in sorted(read_rows(data_root / "sf0.01", "corpus_lines"), key=itemgetter("file_name", "line_id")):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Literal
@@ -25,6 +26,8 @@ from tokenloom.tokenizing.base import Tokenizer
 LINE_BITS = 36
 # Under a budget, files are read in loads of this many bytes, until the budget is reached.
 LOAD_BYTES = 16 << 30
+# The paths of a load pass through Spark's driver, so their number is bounded with or without a budget.
+LOAD_FILES = 100_000
 
 
 @dataclass(frozen=True)
@@ -72,16 +75,20 @@ def prepare_files(
     settings: ShardSettings = ShardSettings(),
     if_exists: IfExists = "error",
     load_bytes: int = LOAD_BYTES,
+    load_files: int = LOAD_FILES,
 ) -> PreparationReport:
     """Tokenize files in path and row order up to the budget, and write their shards and then the manifest.
 
     Lines that are no document are reported as null texts. To resume or extend, the files read so far must be
-    as they were, and new ones must sort after them.
+    as they were, and new ones must sort after them. ``keep_partial`` and ``document_batch`` treat the end of the corpus
+    apart, so with them all files are one load.
     """
     folder = ShardFolder(spark, output, tokenizer, settings, files.folder, if_exists)
-    in_one_load = settings.budget is None or settings.keep_partial or settings.document_batch
+    limits = (math.inf if settings.budget is None else load_bytes), load_files
+    if settings.keep_partial or settings.document_batch:
+        limits = math.inf, math.inf
     add = folder.prepare if settings.keep_partial else folder.extend
-    for paths in _loads(list_files(spark, files.folder), None if in_one_load else load_bytes, folder.last_delivery):
+    for paths in _loads(list_files(spark, files.folder), *limits, folder.last_delivery):
         documents = read_documents(spark, paths, files.format)
         report = add(stage(documents) if files.format == "json" else documents)
         if report.total_tokens == settings.token_limit:
@@ -121,11 +128,11 @@ def prepare_lines(
     return report, shards.select("shard_no", written, source_file, "source_line", "n_tokens", "checksum")
 
 
-def _loads(files: DataFrame, load_bytes: int | None, last_begun: int | None) -> Iterator[dict[int, str]]:
+def _loads(files: DataFrame, load_bytes: float, load_files: float, last_begun: int | None) -> Iterator[dict[int, str]]:
     """Paths by their numbers, in loads, from the one that holds ``last_begun``. No files are one empty load."""
     paths, n_bytes = {}, 0
     for number, file in enumerate(files.orderBy("path").toLocalIterator()):
-        if load_bytes is not None and n_bytes >= load_bytes:
+        if n_bytes >= load_bytes or len(paths) >= load_files:
             if number > (last_begun or 0):
                 yield paths
             paths, n_bytes = {}, 0
