@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import shutil
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -130,3 +131,16 @@ def test_query_is_accurate_on_held_out_labels(spark, data_root):
     outcomes = [(labels[row.doc_id], row.predicted) for row in result if row.held_out and row.doc_id in labels]
     found, missed, wronged = (outcomes.count(outcome) for outcome in ((1, 1), (1, 0), (0, 1)))
     assert found / (found + missed) > 0.8 and found / (found + wronged) > 0.95
+
+
+def test_fitting_to_a_rich_vocabulary_takes_little_memory(spark):
+    rows = [(n, f"{prose(n, 400, vocabulary=10**6)}. {INSULTS[0] * (n % 2)}") for n in range(400)]
+    texts, labels = documents(spark, rows), labels_table(spark, [(n, n % 2) for n in range(400)])
+    tracemalloc.start()
+    try:
+        fitted = train_toxicity(texts, labels)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert fitted.judge(pa.array(["w1", INSULTS[0]])).field("predicted").to_pylist() == [0, 1]
+    assert peak_bytes < 48 << 20

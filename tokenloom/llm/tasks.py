@@ -32,9 +32,9 @@ def prepare_tasks(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(4 * CHUNK_BYTES))
 
 
-def chunks_of(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts with about ``CHUNK_BYTES`` each."""
-    chunk_of_text = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // CHUNK_BYTES
+def chunks_of(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Runs of whole texts with about ``n_bytes`` each."""
+    chunk_of_text = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // n_bytes
     edges = [0, *(np.flatnonzero(np.diff(chunk_of_text)) + 1), len(texts)]
     return (slice(begin, end) for begin, end in pairwise(edges))
 

@@ -48,6 +48,9 @@ _NOTICED = 0.8
 _MIN_EVIDENCE = 18.0
 # With few labels no feature reaches it. So this many of the best are tried anyway, if no clean example has them.
 _MIN_FEATURES = 256
+# The fit shares the memory of Spark's driver, so it takes little text, and few feature buckets, at a time.
+_FIT_CHUNK_BYTES = 128 << 10
+_BUCKETS_PER_BLOCK = 1 << 16
 _HASH_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _JUDGEMENT = "struct<score: double, predicted: int, offending: array<struct<start: int, end: int, score: double>>>"
 
@@ -121,20 +124,9 @@ def train_toxicity(
     model finds nothing toxic and a warning is logged. Where the bounds bind, the scores are calibrated to the
     sample's share of toxic documents, not to that of the corpus.
     """
-    sample = _sample(documents, labels, settings)
-    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool)
-    features = _typical_features(texts, toxic, settings.max_features)
-
-    columns, n_sentences = [], 0
-    for first_text, sentences in _in_chunks(texts):
-        sentence, feature = sentences.occurrences(features)
-        suspect, sentence = np.unique(sentence, return_inverse=True)
-        columns.append((n_sentences + sentence, feature, first_text + sentences.text_of(suspect)))
-        n_sentences += len(suspect)
-    weights, leak = _fit(Bags(*map(np.concatenate, zip(*columns, strict=True)), toxic), len(features), settings)
-    if not weights.any():
-        logger.warning("%d toxic examples taught the model nothing, so it will find nothing toxic", toxic.sum())
-    return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
+    model = _learn(_sample(documents, labels, settings), settings)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -239,25 +231,52 @@ def _sample(documents: DataFrame, labels: DataFrame, settings: TrainingSettings)
     return sample.sort_by([("toxic", "ascending"), ("offset", "ascending"), ("draw", "ascending")])
 
 
-def _in_chunks(texts: pa.Array) -> Iterator[tuple[int, _Sentences]]:
-    return ((chunk.start, _Sentences(texts[chunk])) for chunk in chunks_of(texts))
+def _learn(sample: pa.Table, settings: TrainingSettings) -> ToxicityModel:
+    pa.default_memory_pool().release_unused()  # The copies that fetching and sorting the sample left behind.
+    texts, toxic = sample["text"], sample["toxic"].to_numpy().astype(bool)
+    features = _typical_features(texts, toxic, settings.max_features)
 
+    columns, n_sentences = [], 0
+    for first_text, sentences in _in_chunks(texts):
+        sentence, feature = sentences.occurrences(features)
+        suspect, sentence = np.unique(sentence, return_inverse=True)
+        columns.append((n_sentences + sentence, feature, first_text + sentences.text_of(suspect)))
+        n_sentences += len(suspect)
+    weights, leak = _fit(Bags(*map(np.concatenate, zip(*columns, strict=True)), toxic), len(features), settings)
+    if not weights.any():
+        logger.warning("%d toxic examples taught the model nothing, so it will find nothing toxic", toxic.sum())
+    return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
 
-def _typical_features(texts: pa.Array, toxic: np.ndarray, max_features: int) -> np.ndarray:
-    """The features that toxic documents have far more often than their share of the text would explain."""
-    holders = np.zeros((2, 1 << FEATURE_BITS), np.int32)
+
+def _in_chunks(texts: pa.ChunkedArray) -> Iterator[tuple[int, _Sentences]]:
+    return ((rows.start, _Sentences(texts[rows].combine_chunks())) for rows in chunks_of(texts, _FIT_CHUNK_BYTES))
+
+
+def _typical_buckets(texts: pa.ChunkedArray, toxic: np.ndarray, max_features: int) -> np.ndarray:
+    """The buckets with the strongest evidence; of equally strong ones the lower."""
+    holders = np.zeros((2, 1 << FEATURE_BITS), np.min_scalar_type(len(toxic)))
     for first_text, sentences in _in_chunks(texts):
         text, bucket = sentences.features_by_text()
-        np.add.at(holders.reshape(-1), toxic[first_text + text] * (1 << FEATURE_BITS) + bucket, np.int32(1))
-
-    seen = np.flatnonzero(holders[1])
-    counts, shares = holders[:, seen], (holders.sum(axis=1, keepdims=True) + 1) / (holders.sum() + 2)
-    ratios = counts / (shares * counts.sum(axis=0))
-    evidence = 2 * (counts * np.log(np.maximum(ratios, 1e-9))).sum(axis=0) * (ratios[1] > 2 * ratios[0])
-    best = np.argsort(-evidence, kind="stable")[:max_features]
+        np.add.at(holders.reshape(-1), toxic[first_text + text] * (1 << FEATURE_BITS) + bucket, holders.dtype.type(1))
+
+    shares = (holders.sum(axis=1, keepdims=True) + 1) / (holders.sum() + 2)
+    best, evidence = np.empty(0, np.int64), np.empty(0)
+    for first in range(0, 1 << FEATURE_BITS, _BUCKETS_PER_BLOCK):
+        seen = first + np.flatnonzero(holders[1, first : first + _BUCKETS_PER_BLOCK])
+        counts = holders[:, seen].astype(np.int64)
+        ratios = counts / (shares * counts.sum(axis=0))
+        found = 2 * (counts * np.log(np.maximum(ratios, 1e-9))).sum(axis=0) * (ratios[1] > 2 * ratios[0])
+        best, evidence = np.append(best, seen), np.append(evidence, found)
+        kept = np.argsort(-evidence, kind="stable")[:max_features]
+        best, evidence = best[kept], evidence[kept]
+    needed = np.where((np.arange(len(best)) < _MIN_FEATURES) & (holders[0, best] == 0), 0, _MIN_EVIDENCE)
+    return best[evidence > needed]
+
+
+def _typical_features(texts: pa.ChunkedArray, toxic: np.ndarray, max_features: int) -> np.ndarray:
+    """The features that toxic documents have far more often than their share of the text would explain."""
     wanted = np.zeros(1 << FEATURE_BITS, bool)
-    needed = np.where((np.arange(len(best)) < _MIN_FEATURES) & (counts[0, best] == 0), 0, _MIN_EVIDENCE)
-    wanted[seen[best[evidence[best] > needed]]] = True
+    wanted[_typical_buckets(texts, toxic, max_features)] = True
 
     # Of the features that share a bucket, the one that made it stand out is the most frequent.
     found = [sentences.features_in(wanted) for _, sentences in _in_chunks(texts.filter(toxic))]
