@@ -7,7 +7,7 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from weakref import WeakKeyDictionary, WeakSet
 
@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 1 << 20
 
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
@@ -64,6 +66,15 @@ def overridden(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                         spark.conf.set(name, original)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand the Python tasks of a block about ``SMALL_BATCH_BYTES`` at a time.
+
+    Spark's own batches grow with a partition to some tens of megabytes. A worker holds several copies of one, and
+    keeps that memory while it waits for its next task.
+    """
+    return overridden(spark, {BATCH_BYTES_SETTING: str(SMALL_BATCH_BYTES)})
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

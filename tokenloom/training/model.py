@@ -13,11 +13,21 @@ the model as of every checkpoint is a running sum over the checkpoints before it
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokenloom.operators.joins import salted_join
-from tokenloom.scratch import stage
+from tokenloom.operators.joins import lookup_join, row_count
+from tokenloom.operators.pair_counts import (
+    Earlier,
+    add_up,
+    mean_losses,
+    pack_counts,
+    pack_samples,
+    part_count,
+    with_label_counts,
+)
+from tokenloom.scratch import checkpoint, temporarily_staged
 from tokenloom.settings import UNKNOWN_TOKEN
 
 # D and P of the formula.
@@ -27,43 +37,33 @@ PRIOR_PAIRS = 1_000.0
 COUNTS_SCHEMA = "run_id bigint, step bigint, input int, label int, n bigint"
 
 
-def count_pairs(samples: DataFrame) -> DataFrame:
-    """How often each label follows each input in the ``ids`` of samples, per ``run_id`` and ``step``.
+def count_pairs(samples: DataFrame, n_pairs: int) -> DataFrame:
+    """How often each label follows each input in the rows of ``join_samples``, per ``run_id`` and ``step``.
 
     Ids beyond the run's ``vocab_size`` count as the unknown token.
     """
-    inputs, labels = (F.slice("ids", F.lit(first), F.size("ids") - 1) for first in (1, 2))
-    shifted = F.arrays_zip(inputs.alias("input"), labels.alias("label"))
-    pairs = samples.select("run_id", "step", "vocab_size", F.inline(shifted))
-    known = (F.expr(f"if({name} < vocab_size, {name}, {UNKNOWN_TOKEN}) AS {name}") for name in ("input", "label"))
-    return pairs.groupBy("run_id", "step", *known).agg(F.count("*").alias("n"))
+    return add_up(pack_samples(samples, UNKNOWN_TOKEN), n_pairs).withColumnRenamed("model_id", "run_id")
 
 
 def losses(counts: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run and step its ``n_tokens`` and their ``mean_loss`` under the model of all earlier steps.
 
-    A window spans one pair, input or label over a run's checkpoints, and a join key at most a vocabulary.
+    ``counts`` is read twice, and may give the count of a pair in several rows.
     """
-
-    def before(value: str, *keys: str) -> Column:
-        window = Window.partitionBy("run_id", *keys).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(value).over(window) - F.col(value)
-
-    def totals(*keys: str) -> DataFrame:
-        return pairs.groupBy(*step, *keys).agg(F.sum("n").alias("n"), F.count_if(F.col("seen") == 0).alias("new"))
-
-    step = ["run_id", "step"]
-    pairs = stage(counts.withColumn("seen", before("n", "input", "label")))
-    inputs = totals("input").select(
-        *step, "input", before("n", "input").alias("input_seen"), before("new", "input").alias("n_labels")
-    )
-    overall = totals().select(*step, before("new").alias("n_pairs")).join(runs.select("run_id", "vocab_size"), "run_id")
-    labels = salted_join(totals("label").withColumn("n_inputs", before("new", "label")), overall, step, ["label"])
-    fallback = (F.col("n_inputs") + PRIOR_PAIRS / F.greatest("vocab_size", F.lit(1))) / (F.col("n_pairs") + PRIOR_PAIRS)
-    labels = labels.select(*step, "label", fallback.alias("fallback"))
-
-    mass = F.greatest(F.col("seen") - DISCOUNT, F.lit(0)) + DISCOUNT * F.col("n_labels") * F.col("fallback")
-    probability = F.coalesce(F.try_divide(mass, "input_seen"), "fallback")
-    scored = pairs.join(inputs.hint("merge"), [*step, "input"]).join(labels.hint("merge"), [*step, "label"])
-    mean_loss = F.sum(-F.col("n") * F.ln(probability)) / F.sum("n")
-    return scored.groupBy(*step).agg(F.sum("n").alias("n_tokens"), mean_loss.alias("mean_loss"))
+    counts, step = counts.withColumnRenamed("run_id", "model_id"), ["model_id", "step"]
+    sizes = checkpoint(counts.groupBy("model_id").agg(row_count()))
+    n_pairs = sizes.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
+    parts = sizes.select("model_id", part_count("n_rows").alias("n_parts"))
+    packs = pack_counts(lookup_join(counts, parts, ["model_id"], salt_by=["input", "label"]))
+    with temporarily_staged(with_label_counts(packs, n_pairs)) as noted:
+        earlier_pairs = F.sum("new").over(Window.partitionBy("model_id").orderBy("step")) - F.col("new")
+        overall = noted.groupBy(*step).agg(F.sum("n_new").alias("new")).select(*step, earlier_pairs.alias("n_pairs"))
+        overall = overall.join(runs.selectExpr("run_id AS model_id", "vocab_size"), "model_id")
+        scored = mean_losses(lookup_join(noted, overall, step, salt_by=["part"]), n_pairs, mean_loss=_probabilities)
+        return checkpoint(scored.withColumnRenamed("model_id", "run_id"))
+
+
+def _probabilities(earlier: Earlier, step: dict) -> np.ndarray:
+    fallback = (earlier.n_inputs + PRIOR_PAIRS / max(step["vocab_size"] or 1, 1)) / (step["n_pairs"] + PRIOR_PAIRS)
+    mass = np.maximum(earlier.pair_seen - DISCOUNT, 0) + DISCOUNT * earlier.n_labels * fallback
+    return np.divide(mass, earlier.input_seen, out=fallback, where=earlier.input_seen > 0)

@@ -17,14 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import ceil_div, div, round_down
-from tokenloom.functions.token_arrays import concatenate
 from tokenloom.operators.blocks import TokenStreams
 from tokenloom.operators.joins import lookup_join
+from tokenloom.operators.pair_counts import join_samples, part_count
 from tokenloom.operators.placement import place_samples, step_samples
 from tokenloom.operators.samples import sample_width
 from tokenloom.operators.spans import sample_ranges
 from tokenloom.operators.stages import plan_stages, stage_ranges
 from tokenloom.scratch import checkpoint
+from tokenloom.session import small_batches
 from tokenloom.sources import filesystem
 from tokenloom.sources.tables import literal_table, write_table
 from tokenloom.training.model import COUNTS_SCHEMA, count_pairs, losses
@@ -49,16 +50,22 @@ class Trainer:
             stops: rows of ``(run_id, stop_step)`` for runs that are to pause at their last checkpoint up to then.
         """
         paused = runs.withColumn("stop_step", F.lit(None)) if stops is None else runs.join(stops, "run_id", "left")
-        plans = checkpoint(self._remaining(plan_stages(stage_ranges(paused, stages), streams.lengths)))
+        stage_pairs = (F.col("end_position") - F.col("first_position")) * F.col("sequence_length")
+        n_parts = part_count(F.sum(stage_pairs).over(Window.partitionBy("run_id")))
+        remaining = self._remaining(plan_stages(stage_ranges(paused, stages), streams.lengths))
+        plans = checkpoint(remaining.withColumn("n_parts", n_parts))
+        n_pairs = plans.agg(F.zeroifnull(F.sum(stage_pairs))).first()[0]
         saved_at = F.least(ceil_div("step", "checkpoint_interval") * F.col("checkpoint_interval"), "final_step")
-        placed = place_samples(plans).withColumn("step", saved_at)
-        sample = ["run_id", "stage_no", "position", "step", "vocab_size"]
-        pieces = streams.read(sample_ranges(placed, sample_width()), keep=sample)
-        samples = pieces.groupBy(*sample).agg(concatenate("start").alias("ids"))
-
-        launch, learned = uuid.uuid4().hex, self.model().withColumn("step", F.lit(0))
-        counts = write_table(count_pairs(samples).withColumn("launch", F.lit(launch)), f"{self.path}/counts/{launch}")
-        scored = losses(counts.drop("launch").unionByName(learned), runs).where("step > 0").join(runs, "run_id")
+        placed = place_samples(plans).withColumns({"step": saved_at, "model_id": F.col("run_id")})
+        sample = ["stage_no", "position", "sequence_length", "vocab_size"]
+        pieces = streams.read(sample_ranges(placed, sample_width()), keep=["model_id", "n_parts", "step", *sample])
+        samples = join_samples(pieces, sample, F.col("position") * sample_width(), n_pairs)
+
+        launch, learned = uuid.uuid4().hex, self._saved_counts().withColumn("step", F.lit(0))
+        with small_batches(self.spark):
+            counts = count_pairs(samples, n_pairs).withColumn("launch", F.lit(launch))
+            counts = write_table(counts, f"{self.path}/counts/{launch}")
+            scored = losses(counts.unionByName(learned), runs).where("step > 0").join(runs, "run_id")
         n_samples = div("n_tokens", "sequence_length").alias("n_samples")
         history = scored.select("run_id", "step", n_samples, "n_tokens", "mean_loss", F.lit(launch).alias("launch"))
         # A run's checkpoints share a file, so even a write that breaks off leaves no gap among them.
@@ -73,13 +80,16 @@ class Trainer:
 
     def model(self, step: int | None = None) -> DataFrame:
         """Each run's count ``n`` of every ``input`` and ``label`` as of its newest checkpoint, at most ``step``."""
+        return self._saved_counts(step).groupBy("run_id", "input", "label").agg(F.sum("n").alias("n"))
+
+    def _saved_counts(self, step: int | None = None) -> DataFrame:
+        """What each saved checkpoint, at most of ``step``, added to its run's model."""
         key = ["run_id", "step", "launch"]
         saved = self._read("history", _HISTORY_SCHEMA).select(*key)
         if step is not None:
             saved = saved.where(F.col("step") <= step)
         counts = self._read("counts", f"{COUNTS_SCHEMA}, launch string")
-        kept = lookup_join(counts, saved, key, salt_by=["input", "label"])
-        return kept.groupBy("run_id", "input", "label").agg(F.sum("n").alias("n"))
+        return lookup_join(counts, saved, key, salt_by=["input", "label"])
 
     def _read(self, table: str, schema: str) -> DataFrame:
         if filesystem.describe(f"{self.path}/{table}") is None:
