@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tests.helpers import executed_nodes, table, tuples
-from tokenloom.operators import pair_counts
+from tests.helpers import executed_nodes, hash_permutation, table, tuples
+from tokenloom.operators import pair_counts, token_stats
+from tokenloom.operators.blocks import TokenStreams
 from tokenloom.scratch import checkpoint
 from tokenloom.sources.tables import literal_table
 from tokenloom.training.model import DISCOUNT, PRIOR_PAIRS, count_pairs, losses
@@ -42,3 +43,22 @@ def test_a_run_of_several_parts_and_chunks_is_exact_and_shuffles_few_bytes_per_p
         model += counts
     assert tuples(scored) == expected
     assert 0 < sum(metric_of([counted], "shuffleBytesWritten")) < 3 * 900_000
+
+
+def test_the_baseline_of_a_long_dataset_takes_more_tasks_and_no_row_per_pair(spark, monkeypatch):
+    frames = []
+    monkeypatch.setattr(pair_counts, "PART_PAIRS", 8_000)
+    monkeypatch.setattr(pair_counts, "TASK_PAIRS", 4_000)
+    monkeypatch.setattr(token_stats, "checkpoint", lambda frame: frames.append(frame) or checkpoint(frame))
+    samples = np.random.default_rng(0).zipf(1.2, (200, 257)) % VOCAB
+    blocks = enumerate(samples.reshape(100, -1).tolist())
+    rows = ({"dataset_id": 1, "shard_no": 0, "block_no": number, "ids": ids} for number, ids in blocks)
+    baseline = token_stats.next_token_baseline(TokenStreams(table(spark, "shard_blocks", rows)), 256, VOCAB)
+
+    learned, scored = map(dense_counts, np.split(samples[hash_permutation(42, 200)], 2))
+    unigram = (learned.sum(axis=0) + 1) / (25_600 + VOCAB)
+    bigram = (learned + 100 * unigram) / (learned.sum(axis=1, keepdims=True) + 100)
+    expected = (pytest.approx(-(scored * np.log(chances)).sum() / 25_600, rel=1e-9) for chances in (unigram, bigram))
+    assert list(map(tuple, baseline.collect())) == [(1, 25_600, 25_600, *expected)]
+    assert max(metric_of([*frames, baseline], "numOutputRows")) < 5_000
+    assert max(metric_of(frames, "numPartitions")) >= 51_200 / 4_000

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import div
-from tokenloom.functions.token_arrays import concatenate
 from tokenloom.operators.blocks import TokenStreams
+from tokenloom.operators.joins import lookup_join
+from tokenloom.operators.pair_counts import (
+    Earlier,
+    join_samples,
+    mean_losses,
+    pack_samples,
+    part_count,
+    with_label_counts,
+)
 from tokenloom.operators.running import BUCKET_BITS, running_totals
-from tokenloom.operators.shuffle import shuffled_positions
+from tokenloom.operators.shuffle import dataset_orders, shuffled_positions
 from tokenloom.operators.spans import sample_ranges
 from tokenloom.scratch import checkpoint
+from tokenloom.session import small_batches
 from tokenloom.settings import VOCAB_SIZE
 
 # How many observed pairs the unigram distribution counts for in the bigram estimate.
@@ -62,34 +72,27 @@ def next_token_baseline(streams: TokenStreams, sequence_length: int, vocab_size:
 
     The first half of the shuffled samples is learned from and the rest is scored. With learned counts c,
     the add-one unigram share u and its weight w, the bigram estimate is (c(x,y) + w u(y)) / (c(x) + w).
-    After the first aggregation there is one row per distinct pair, so no window outgrows the vocabulary.
+    The halves are the steps 0 and 1 of ``pair_counts``, so a longer dataset takes more tasks, not larger ones.
     """
-    half = div("n_samples", 2)
-    halved = shuffled_positions(streams, sequence_length).withColumns(
-        {"learn": F.col("position") < half, "learned_pairs": half * sequence_length}
-    )
-    dataset = ["dataset_id", "learned_pairs"]
-    ranges = sample_ranges(halved.where(half > 0), sequence_length + 1)
-    pieces = streams.read(ranges, keep=["learned_pairs", "sample_id", "learn"])
-    samples = pieces.groupBy(*dataset, "sample_id", "learn").agg(concatenate("start").alias("ids"))
-    pairs = (
-        samples.select("*", F.posexplode(F.slice("ids", 2, sequence_length)).alias("place", "label"))
-        .groupBy(*dataset, F.expr("ids[place] AS input"), "label")
-        .agg(F.count_if("learn").alias("learned"), F.count_if(~F.col("learn")).alias("scored"))
-    )
-    as_label = F.sum("learned").over(Window.partitionBy("dataset_id", "label"))
-    per_input = (
-        pairs.withColumn("unigram", (as_label + 1) / (F.col("learned_pairs") + vocab_size))
-        .groupBy(*dataset, "input")
-        .agg(
-            F.sum("scored").alias("scored"),
-            F.expr("-sum(scored * ln(unigram)) AS unigram_loss"),
-            F.expr(f"sum(scored * ln(learned + {UNIGRAM_WEIGHT} * unigram)) AS log_numerators"),
-            F.expr(f"sum(scored) * ln(sum(learned) + {UNIGRAM_WEIGHT}) AS log_denominators"),
-        )
-    )
-    return per_input.groupBy(*dataset).agg(
-        F.sum("scored").alias("scored_pairs"),
-        F.expr("sum(unigram_loss) / sum(scored) AS unigram_loss"),
-        F.expr("sum(log_denominators - log_numerators) / sum(scored) AS bigram_loss"),
+
+    def unigram(earlier: Earlier, step: dict) -> np.ndarray:
+        return (earlier.label_seen + 1) / (step["learned_pairs"] + vocab_size)
+
+    def bigram(earlier: Earlier, step: dict) -> np.ndarray:
+        return (earlier.pair_seen + UNIGRAM_WEIGHT * unigram(earlier, step)) / (earlier.input_seen + UNIGRAM_WEIGHT)
+
+    half, pairs, model_id = div("n_samples", 2), F.col("n_samples") * sequence_length, F.col("dataset_id")
+    orders = dataset_orders(streams, sequence_length).where(half > 0)
+    sizes = checkpoint(orders.withColumns({"model_id": model_id, "learned_pairs": half * sequence_length}))
+    n_pairs, learned = sizes.agg(F.zeroifnull(F.sum(pairs))).first()[0], sizes.select("model_id", "learned_pairs")
+
+    step = {"model_id": model_id, "n_parts": part_count(pairs), "step": (F.col("position") >= half).cast("bigint")}
+    halved = shuffled_positions(streams, sequence_length).where(half > 0).withColumns(step)
+    pieces = streams.read(sample_ranges(halved, sequence_length + 1), keep=[*step, "sample_id"])
+    samples = join_samples(pieces, ["sample_id"], F.col("sample_id") * sequence_length, n_pairs)
+    noted = lookup_join(with_label_counts(pack_samples(samples), n_pairs), learned, ["model_id"], salt_by=["part"])
+    with small_batches(noted.sparkSession):
+        scored = checkpoint(mean_losses(noted, n_pairs, unigram_loss=unigram, bigram_loss=bigram).where("step = 1"))
+    return scored.join(learned, "model_id").selectExpr(
+        "model_id AS dataset_id", "learned_pairs", "n_tokens AS scored_pairs", "unigram_loss", "bigram_loss"
     )
