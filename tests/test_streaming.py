@@ -30,6 +30,7 @@ from tokenloom.streaming.logs import LogTailStream, TrainingMetricsStream
 from tokenloom.streaming.runtime import StreamingJob, read_arrivals
 from tokenloom.streaming.seen_ids import from_runs, to_runs
 from tokenloom.streaming.uploads import ShardArrivalStream
+from tokenloom.tokenizing.base import FunctionTokenizer
 from tokenloom.tokenizing.vocabulary import vocabulary_tokenizer
 
 
@@ -192,3 +193,12 @@ def test_progress_keeps_the_newest_record_and_quarantines_bad_counters(spark, tm
     assert tuples(progress.current.read().select("record_id", "step", "consumed_samples")) == [(1, 20, 80)]
     refused = progress.quarantine.read().select("record_id", "reason")
     assert tuples(refused) == [(2, "no_counter"), (4, "negative_counter")]
+
+
+def test_a_large_delivery_reaches_python_in_small_batches(spark, tmp_path):
+    sizes = FunctionTokenizer(lambda texts: [[len(texts), sum(map(len, texts))]] * len(texts), "sizes", 1 << 30, 3)
+    columns = "id AS doc_id", "0 AS delivery_no", "repeat('a', if(id < 60, 50000, 1)) AS text"
+    delivery = spark.range(3_000, numPartitions=1).selectExpr(*columns)
+    stored = TokenizeStream(spark, str(tmp_path), sizes).replay(delivery, delivery.delivery_no, n_loads=1)
+    n_documents, most_rows, most_bytes = stored.selectExpr("count(*)", "max(ids[0])", "max(ids[1])").first()
+    assert n_documents == 3_000 and most_rows <= 1_024 and most_bytes < 1_200_000

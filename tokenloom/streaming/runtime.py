@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tokenloom.scratch import checkpoint
-from tokenloom.session import PARTITIONS_SETTING, overridden, parallelism, ship_package
+from tokenloom.session import PARTITIONS_SETTING, overridden, parallelism, ship_package, small_batches
 from tokenloom.sources import filesystem
 from tokenloom.sources.keyed_table import KeyedTable
 from tokenloom.sources.tables import literal_table
@@ -28,6 +28,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stateful function's output is held until it fills a batch, and that is counted in rows however wide they are.
+FEW_ROWS_PER_BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1024"}
+
 
 class StreamingJob(ABC):
     """A job that keeps its checkpoint and its results under ``output``."""
@@ -53,9 +56,9 @@ class StreamingJob(ABC):
         ship_package(self.spark)  # From inside a micro-batch it would reach only that stream's session.
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(rows).option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger)
-        defaults = STATE_ON_DISK | {PARTITIONS_SETTING: str(parallelism(self.spark))}
+        defaults = STATE_ON_DISK | FEW_ROWS_PER_BATCH | {PARTITIONS_SETTING: str(parallelism(self.spark))}
         unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
-        with overridden(self.spark, unset):  # A stream copies the settings as it starts.
+        with overridden(self.spark, unset), small_batches(self.spark):  # A stream copies the settings as it starts.
             return writer.start()
 
     def replay(self, table: DataFrame, arrival: Column, n_loads: int = REPLAY_LOADS) -> DataFrame:
