@@ -20,10 +20,12 @@ from tokenloom.operators.logs import tail_lines
 from tokenloom.operators.lookups import fetch_samples, token_at, token_range
 from tokenloom.operators.run_reports import resume_lineage
 from tokenloom.operators.shuffle import take_positions
+from tokenloom.plans.folders import folder_inventory, shard_layouts
 from tokenloom.plans.preparation import ShardFolder
 from tokenloom.queries.inputs import hindi_corpus
 from tokenloom.scratch import checkpoint, shared_folder
 from tokenloom.settings import TRIAL_RUN, ShardSettings
+from tokenloom.sources.listing import folder_table
 from tokenloom.sources.shard_writer import write_shard_files
 from tokenloom.sources.tables import read_table
 from tokenloom.tokenizing.base import FunctionTokenizer
@@ -155,3 +157,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_preparing_and_opening_a_folder_take_small_batches_and_one_worker_per_task(spark, tmp_path, capsys):
+    sizes = FunctionTokenizer(lambda texts: [[sum(map(len, texts))]] * len(texts), "sizes", 1 << 30, 3)
+    corpus = spark.range(400, numPartitions=1).selectExpr("id AS doc_id", "repeat('a', 50000 + int(id)) AS text")
+    ShardFolder(spark, str(tmp_path), sizes, ShardSettings(800), "made up").prepare(corpus)
+    (shard,) = shards_in(tmp_path)
+    assert len(shard) == 800 and max(shard) < 1_200_000
+
+    folders = folder_table(spark, [str(tmp_path)])
+    plan = plan_of(folder_inventory(folders, shard_layouts(folders)), capsys)
+    assert plan.count(") MapInArrow") + plan.count(") ArrowEvalPython") == 1

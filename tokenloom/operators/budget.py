@@ -19,6 +19,7 @@ from tokenloom.functions.arithmetic import unit_hash
 from tokenloom.operators.corpus import distinct_documents
 from tokenloom.operators.joins import broadcast_if_small
 from tokenloom.scratch import checkpoint, stage
+from tokenloom.session import small_batches
 
 # The first wave assumes documents this long, so that it rarely overshoots.
 ASSUMED_DOCUMENT_TOKENS = 1_024
@@ -64,7 +65,8 @@ def tokenize_to_budget(
     """
 
     def take(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
-        return stage(tokenize(distinct_documents(rows, n_rows)))
+        with small_batches(rows.sparkSession):
+            return stage(tokenize(distinct_documents(rows, n_rows)))
 
     outline = outline if list(order) == ["doc_id"] else None
     n_rows = outline.n_rows if outline else _count_keyed(corpus)

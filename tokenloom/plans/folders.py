@@ -82,7 +82,8 @@ def folder_inventory(folders: DataFrame, layouts: DataFrame) -> DataFrame:
     )
     listed = spread_files(folders.select("dataset_id", "folder"))
     states = for_each_file(listed, lambda row: [{"open": commits.is_unfinished(row["folder"])}], "open boolean")
-    manifests = parse_manifests(fetch_manifests(states))
+    # Python steps that share a task each take a worker of their own, and these workers stay for the rest of the job.
+    manifests = parse_manifests(checkpoint(fetch_manifests(checkpoint(states))))
     agrees = F.expr("num_shards <=> n_shards AND num_shards <=> last_no + 1 AND total_tokens <=> n_tokens")
     problem = (
         F.when(F.isnull("n_shards"), "no_shards")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tokenloom.scratch import checkpoint
-from tokenloom.session import parallelism, ship_package
+from tokenloom.session import parallelism, ship_package, small_batches
 from tokenloom.sources import filesystem, npy
 from tokenloom.sources.file_tasks import extended_schema
 
@@ -67,7 +67,8 @@ def write_shard_files(pieces: DataFrame, keys: Sequence[str], path: Column, leng
         while rows := list(islice(receipts, _RECEIPTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return checkpoint(ordered.mapInArrow(write, schema))
+    with small_batches(pieces.sparkSession):
+        return checkpoint(ordered.mapInArrow(write, schema))
 
 
 def arrange_files(pieces: DataFrame, keys: Sequence[str], path: Column, length: Column) -> DataFrame:
