@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import datetime
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -160,6 +161,61 @@ def test_a_newer_file_lowers_the_totals_and_an_older_one_does_not(spark, tmp_pat
     assert tuples(job.quarantine().select("upload_id", "reason")) == [(7, "bad_header")]
 
 
+def uploads(spark, *files):
+    """Rows from ``(upload_id, dataset_id, shard, day, n_tokens)``. Without ``n_tokens`` the file is made-up junk."""
+    rows = (
+        {
+            "upload_id": upload_id,
+            "dataset_id": dataset_id,
+            "file_name": None if shard is None else f"hindi_shard_{shard}.npy",
+            "uploaded_at": day and datetime(2025, 3, day),
+            "content": b"junk" if n_tokens is None else npy_bytes(range(n_tokens)),
+        }
+        for upload_id, dataset_id, shard, day, n_tokens in files
+    )
+    return table(spark, "shard_uploads", rows)
+
+
+def test_arrivals_keep_only_upload_ids_as_state_and_call_no_python_per_shard(spark, tmp_path):
+    job = ShardArrivalStream(spark, str(tmp_path), sequence_length=1)
+    sent = uploads(spark, *((shard, 1, shard, 1, 2) for shard in range(20)))
+    sent.write.parquet(f"{tmp_path}/landing")
+    query = job.start(read_arrivals(spark, f"{tmp_path}/landing", sent.schema))
+    query.awaitTermination()
+    assert [operator.operatorName for operator in query.lastProgress.stateOperators] == ["dedupe"]
+    assert tuples(job.read()) == [(1, 20, 0, 20, 40, 20)]
+
+
+def test_arrivals_with_repeated_ids_null_keys_and_empty_files_or_loads(spark, tmp_path):
+    job, repeated = ShardArrivalStream(spark, str(tmp_path), sequence_length=1), (1, 1, 0, 5, 9)
+    first = uploads(spark, repeated, repeated, (2, None, 0, 5, 4), (3, 1, 1, None, 0), (4, 2, None, 5, 6))
+    second = uploads(spark, (1, 1, 0, 9, 50), (5, None, 0, 5, 2), (6, 1, 1, None, 6), (7, 2, 0, 5, None))
+    feed(job, first, first.limit(0), first.union(second))
+    assert tuples(job.read()) == [(None, 2, 0, 1, 2, 1), (1, 3, 0, 2, 15, 7), (2, 2, 2, 0, 0, 0)]
+    assert tuples(job.quarantine().select("upload_id", "reason")) == [(4, "bad_name"), (7, "bad_header")]
+
+
+@pytest.mark.parametrize("failing", ["totals", "newest"])
+def test_arrivals_count_once_after_a_crash_between_their_tables(spark, tmp_path, monkeypatch, failing):
+    job, upsert = ShardArrivalStream(spark, str(tmp_path), sequence_length=1), KeyedTable.upsert
+
+    def deliver(name, load):
+        load.write.parquet(f"{tmp_path}/landing/{name}")
+        job.start(read_arrivals(spark, f"{tmp_path}/landing", load.schema)).awaitTermination()
+
+    def crashing(stored, rows):
+        if stored.path.endswith(failing):
+            raise OSError("storage is away")
+        upsert(stored, rows)
+
+    deliver("first", uploads(spark, (1, 1, 0, 1, 9)))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="storage is away"):
+        patch.setattr(KeyedTable, "upsert", crashing)
+        deliver("second", uploads(spark, (2, 1, 0, 2, 5), (3, 1, 1, 2, 3)))
+    deliver("third", uploads(spark, (4, 1, 0, 3, 7)))
+    assert tuples(job.read()) == [(1, 4, 0, 2, 10, 5)]
+
+
 def test_replayed_arrivals_equal_counting_them_at_once(spark, awkward_dir):
     sent = Counter(row["dataset_id"] for row in read_rows(awkward_dir, "shard_uploads"))
     expected = []

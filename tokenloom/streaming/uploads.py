@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tokenloom.functions.arithmetic import div
 from tokenloom.functions.paths import shard_number
+from tokenloom.operators.blocks import SHARD_KEY
 from tokenloom.plans.transfer import misnamed
-from tokenloom.scratch import stage
-from tokenloom.sources.file_tasks import extended_schema
+from tokenloom.scratch import checkpoint, stage
 from tokenloom.sources.keyed_table import KeyedTable
 from tokenloom.sources.shard_reader import decode_contents
 from tokenloom.sources.tables import SCHEMAS
 from tokenloom.streaming.runtime import StreamingJob, add_once
 
 _SUMS = ["n_uploads", "n_invalid", "n_shards", "n_tokens"]
-_NEWEST = "upload_time string, upload_id bigint, file_tokens bigint"
+_NEWEST = "dataset_id bigint, shard_no bigint, uploaded_at timestamp_ntz, upload_id bigint, file_tokens bigint"
 
 
 class ShardArrivalStream(StreamingJob):
     """Keeps the usable tokens and samples per dataset current while shard files arrive in any order.
 
-    The stream's state knows the newest valid file of every shard. So each arrival tells by how much it
-    changes its dataset, for better or worse, and only that is added to ``<output>/totals``; no history is read.
+    ``<output>/newest`` has one narrow row per shard, for its newest valid file. So each arrival tells by how much it
+    changes its dataset, for better or worse, and only that is added to ``<output>/totals``; no file is read again.
     Invalid files go to ``<output>/quarantine``.
     """
 
@@ -39,6 +35,7 @@ class ShardArrivalStream(StreamingJob):
         refused = f"{SCHEMAS['shard_uploads']}, reason string"
         self.totals = KeyedTable(spark, f"{output}/totals", totals, ["dataset_id"])
         self._refused = KeyedTable(spark, f"{output}/quarantine", refused, ["upload_id"])
+        self._newest = KeyedTable(spark, f"{output}/newest", _NEWEST, SHARD_KEY)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         decoded = decode_contents(rows.withColumn("shard_no", shard_number("file_name")), misnamed())
@@ -47,15 +44,10 @@ class ShardArrivalStream(StreamingJob):
             *rows.columns,
             F.col("status").alias("reason"),
             valid.alias("valid"),
-            # Invalid files compete for no shard, so each is a group of its own.
-            F.when(valid, F.col("shard_no")).otherwise(F.col("upload_id")).alias("slot"),
-            F.col("uploaded_at").cast("string").alias("upload_time"),  # As text, no time zone can reorder it.
+            F.when(valid, F.col("shard_no")).alias("shard_no"),  # Invalid files compete for no shard.
             F.zeroifnull("n_tokens").alias("file_tokens"),
         )
-        returns = extended_schema(checked, "n_shards bigint, n_tokens bigint")
-        groups = checked.dropDuplicates(["upload_id"]).groupBy("valid", "dataset_id", "slot")
-        changes = groups.applyInPandasWithState(_changes, returns, _NEWEST, "append", GroupStateTimeout.NoTimeout)
-        return changes.writeStream.foreachBatch(self._take_in)
+        return checked.dropDuplicates(["upload_id"]).writeStream.foreachBatch(self._take_in)
 
     def read(self) -> DataFrame:
         return self.totals.read().drop("last_batch").withColumn("n_samples", div("n_tokens", self.sequence_length + 1))
@@ -65,19 +57,29 @@ class ShardArrivalStream(StreamingJob):
         return self._refused.read()
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        changes = stage(batch)
-        self._refused.upsert(changes.where("NOT valid"))
-        add_once(self.totals, changes.selectExpr("*", "1 AS n_uploads", "int(NOT valid) AS n_invalid"), batch_id, _SUMS)
+        arrivals = stage(batch)
+        self._refused.upsert(arrivals.where("NOT valid"))
+        changes = checkpoint(_changes(self._newest.rows_for(arrivals), arrivals))
+        # Totals first: until they hold this batch, a replay must still find the files that it replaces.
+        add_once(self.totals, changes, batch_id, _SUMS)
+        self._newest.upsert(changes.where(F.isnotnull("shard_no")))
+
 
+def _changes(counted: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per shard, its newest file, and what the arrivals add to totals that hold the ``counted`` one.
 
-def _changes(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass a shard's files on, the first with the ``n_shards`` and ``n_tokens`` that they add to its dataset."""
-    valid, *_ = key
-    for files in arrivals:
-        files = files.assign(n_shards=0, n_tokens=0)
-        newest = tuple(max(files[["upload_time", "upload_id", "file_tokens"]].to_numpy().tolist()))
-        if valid and (not state.exists or newest > state.get):
-            gained = (0, newest[-1] - state.get[-1]) if state.exists else (1, newest[-1])
-            files.loc[files.index[0], ["n_shards", "n_tokens"]] = gained
-            state.update(newest)
-        yield files
+    The invalid files of a dataset make one row, without a ``shard_no``.
+    """
+    earlier = counted.withColumn("counted_tokens", F.col("file_tokens"))
+    files = earlier.unionByName(arrivals.select(*counted.columns, "valid"), allowMissingColumns=True)
+    shards = files.groupBy(*SHARD_KEY).agg(
+        F.max(F.struct("uploaded_at", "upload_id", "file_tokens")).alias("newest"),
+        F.max("counted_tokens").alias("counted_tokens"),
+        F.count_if(F.isnull("counted_tokens")).alias("n_uploads"),
+        F.count_if(~F.col("valid")).alias("n_invalid"),
+    )
+    is_new = F.isnotnull("shard_no") & F.isnull("counted_tokens")
+    gained = F.col("newest.file_tokens") - F.zeroifnull("counted_tokens")
+    return shards.select(
+        *SHARD_KEY, "newest.*", "n_uploads", "n_invalid", is_new.cast("int").alias("n_shards"), gained.alias("n_tokens")
+    )
