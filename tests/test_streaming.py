@@ -11,11 +11,13 @@ from hypothesis import strategies as st
 
 from tests.helpers import (
     checksum,
+    executed_nodes,
     forget_commit,
     npy_bytes,
     number_corpus,
     number_tokenizer,
     read_rows,
+    session_settings,
     shards_in,
     table,
     tuples,
@@ -195,6 +197,34 @@ def test_arrivals_with_repeated_ids_null_keys_and_empty_files_or_loads(spark, tm
     assert tuples(job.quarantine().select("upload_id", "reason")) == [(4, "bad_name"), (7, "bad_header")]
 
 
+def test_arrivals_are_checked_to_their_last_id_but_python_returns_no_ids(spark, tmp_path, capsys):
+    # Files made up for the test: a sound one of several blocks, one whose last id is too large, and a cut one.
+    contents = npy_bytes(range(5_000)), npy_bytes([*range(5_000), 2**31]), npy_bytes(range(5_000))[:-1]
+    known = {"dataset_id": 1, "file_name": "hindi_shard_0.npy"}
+    sent = table(spark, "shard_uploads", ({"upload_id": n, "content": c} | known for n, c in enumerate(contents)))
+    sent.write.parquet(f"{tmp_path}/landing")
+    job = ShardArrivalStream(spark, str(tmp_path), sequence_length=1)
+    query = job.start(read_arrivals(spark, f"{tmp_path}/landing", sent.schema))
+    query.awaitTermination()
+    query.explain()
+    (decoding,) = (line for line in capsys.readouterr().out.splitlines() if "MapInArrow" in line)
+    assert "ids#" not in decoding
+    assert tuples(job.read()) == [(1, 3, 2, 1, 5_000, 2_500)]
+    assert tuples(job.quarantine().select("reason", "content")) == [("bad_id", contents[1]), ("truncated", contents[2])]
+
+
+def test_the_files_of_a_batch_of_arrivals_follow_its_size_and_not_the_state_stores(spark, tmp_path):
+    def quarantine_files(n_uploads):
+        job = ShardArrivalStream(spark, f"{tmp_path}/{n_uploads}", sequence_length=1)
+        sent = uploads(spark, *((number, 1, number, 1, None) for number in range(n_uploads)))
+        assert tuples(job.replay(sent, sent.upload_id, n_loads=1)) == [(1, n_uploads, n_uploads, 0, 0, 0)]
+        return len(job.quarantine().inputFiles())
+
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    with session_settings(spark, {f"spark.sql.adaptive.{name}": "16k" for name in sizes}):
+        assert quarantine_files(40) == 1 and quarantine_files(10_000) > 1
+
+
 @pytest.mark.parametrize("failing", ["totals", "newest"])
 def test_arrivals_count_once_after_a_crash_between_their_tables(spark, tmp_path, monkeypatch, failing):
     job, upsert = ShardArrivalStream(spark, str(tmp_path), sequence_length=1), KeyedTable.upsert
@@ -237,6 +267,16 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(spark, tmp_path)
         assert Counter(tuples(stored.read())) == Counter((key, value) for key in expected for value in expected[key])
 
 
+def test_the_parts_of_a_table_are_resolved_in_one_join(spark, tmp_path):
+    schema = "key string, value int"
+    stored = KeyedTable(spark, str(tmp_path), schema, ["key"])
+    for value, keys in enumerate([["a", "a", "b", None], ["b", "c", None, None], [], ["c", "c"]]):
+        stored.upsert(literal_table(spark, [{"key": key, "value": value} for key in keys], schema))
+    rows = stored.read()
+    assert tuples(rows) == [(None, 1), (None, 1), ("a", 0), ("a", 0), ("b", 1), ("c", 3), ("c", 3)]
+    assert sum("Join" in node.nodeName() for node in executed_nodes(rows)) == 1
+
+
 def test_progress_keeps_the_newest_record_and_quarantines_bad_counters(spark, tmp_path):
     def records(*rows):
         known = {"run_id": 1, "stage": "a", "saved_at": datetime(2025, 3, 1)}

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenloom.sources import filesystem
@@ -66,15 +66,22 @@ class KeyedTable:
 
     def _resolve(self, parts: list[str]) -> DataFrame:
         frames = [self.spark.read.schema(self._empty.schema).parquet(f"{self.path}/{part}") for part in parts]
-        base, *later = frames or [self._empty]
-        if not later:
-            return base
-        changes = reduce(DataFrame.union, (part.withColumn("_part", F.lit(n)) for n, part in enumerate(later)))
-        newest = changes.groupBy(*self.keys).agg(F.max("_part").alias("_part"))
-        changed = _match(changes, newest, [*self.keys, "_part"], "left_semi") if len(later) > 1 else changes
-        return _match(base, changes, self.keys, "left_anti").union(changed.drop("_part"))
+        *older, last = frames or [self._empty]
+        if not older:
+            return last
+        numbered = [part.withColumn("_part", F.lit(n)) for n, part in enumerate(frames)]
+        changed = reduce(DataFrame.union, numbered[1:]).groupBy(*_renamed(self.keys)).agg(F.max("_part").alias("_last"))
+        rows = reduce(DataFrame.union, numbered[:-1]).join(changed, _same(self.keys), "left")
+        return rows.where("_part = ifnull(_last, 0)").select(*last.columns).union(last)
 
 
 def _match(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = other.select(*(F.col(key).alias(f"_{key}") for key in keys)).distinct()
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
+    return rows.join(other.select(*_renamed(keys)).distinct(), _same(keys), how)
+
+
+def _renamed(keys: Sequence[str]) -> list[Column]:
+    return [F.col(key).alias(f"_{key}") for key in keys]
+
+
+def _same(keys: Sequence[str]) -> list[Column]:
+    return [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]

@@ -88,11 +88,21 @@ def read_arrivals(
 
 
 def add_once(
-    totals: KeyedTable, rows: DataFrame, batch_id: int, sums: Sequence[str], maxima: Sequence[str] = ()
+    totals: KeyedTable,
+    rows: DataFrame,
+    batch_id: int,
+    sums: Sequence[str],
+    maxima: Sequence[str] = (),
+    materialized: bool = False,
 ) -> None:
-    """Add a micro-batch's rows to stored totals. A total notes its ``last_batch``, so a replay adds nothing."""
+    """Add a micro-batch's rows to stored totals. A total notes its ``last_batch``, so a replay adds nothing.
+
+    The merge reads the rows twice, so unless they are ``materialized`` their sums are stored first.
+    """
     greatest = [F.max(name).alias(name) for name in maxima]
-    gains = checkpoint(rows.groupBy(*totals.keys).agg(*(F.sum(name).alias(name) for name in sums), *greatest))
+    gains = rows.select(*totals.keys, *sums, *maxima)
+    if not materialized:
+        gains = checkpoint(gains.groupBy(*totals.keys).agg(*(F.sum(name).alias(name) for name in sums), *greatest))
 
     def combine(both: DataFrame) -> DataFrame:
         replayed = F.max("last_batch") == batch_id

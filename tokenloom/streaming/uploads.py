@@ -11,6 +11,7 @@ from tokenloom.functions.paths import shard_number
 from tokenloom.operators.blocks import SHARD_KEY
 from tokenloom.plans.transfer import misnamed
 from tokenloom.scratch import checkpoint, stage
+from tokenloom.session import overridden
 from tokenloom.sources.keyed_table import KeyedTable
 from tokenloom.sources.shard_reader import decode_contents
 from tokenloom.sources.tables import SCHEMAS
@@ -38,9 +39,9 @@ class ShardArrivalStream(StreamingJob):
         self._newest = KeyedTable(spark, f"{output}/newest", _NEWEST, SHARD_KEY)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        decoded = decode_contents(rows.withColumn("shard_no", shard_number("file_name")), misnamed())
+        numbered = rows.withColumn("shard_no", shard_number("file_name"))
         valid = F.col("status") == "ok"
-        checked = decoded.where("block_no = 0").select(
+        checked = decode_contents(numbered, misnamed(), with_blocks=False).select(
             *rows.columns,
             F.col("status").alias("reason"),
             valid.alias("valid"),
@@ -57,11 +58,14 @@ class ShardArrivalStream(StreamingJob):
         return self._refused.read()
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = stage(batch)
+        # However small, a batch has a partition per state store, and each would be a file for every pass below.
+        # Adaptive execution sizes the files by the data instead, but Spark turns it off in a stream with state.
+        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            arrivals = stage(batch.hint("rebalance", "upload_id"))
         self._refused.upsert(arrivals.where("NOT valid"))
         changes = checkpoint(_changes(self._newest.rows_for(arrivals), arrivals))
         # Totals first: until they hold this batch, a replay must still find the files that it replaces.
-        add_once(self.totals, changes, batch_id, _SUMS)
+        add_once(self.totals, changes, batch_id, _SUMS, materialized=True)
         self._newest.upsert(changes.where(F.isnotnull("shard_no")))
 
 
