prepare_all_subsets: scan the staged lengths once

Symptom: The tokenized documents were scanned six times for one set of shards.
Evidence: 1,819,086 rows were read for 182,160 corpus rows. Totals, a row count and three branches of the offsets each scanned the staged table, and a null filter on the ids made all five decode every token.
Fix: Count the documents while they are staged, let all branches of the offsets share one shuffle of the lengths, take the totals from those offsets, and tell null texts by their length.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 746 -> 789 s, shuffle 0.70 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 1.71 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2284 -> 2168 s, shuffle 8.34 -> 8.31 GB, spill 0.00 -> 0.00 GB, read 23.52 -> 10.79 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 802 -> 830 s, shuffle 0.70 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 1.71 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import unit_hash
@@ -43,6 +43,23 @@ class KeyOutline(NamedTuple):
     last_delivery: int
 
 
+class CountingTokenize:
+    """A ``tokenize`` for ``tokenize_to_budget`` that counts documents while they are staged, which spares a scan."""
+
+    def __init__(self, tokenize: Callable[[DataFrame], DataFrame]):
+        self._tokenize = tokenize
+        self._waves: list[Observation] = []
+
+    def __call__(self, documents: DataFrame) -> DataFrame:
+        self._waves.append(Observation())
+        return self._tokenize(documents).observe(self._waves[-1], F.count("*").alias("n_documents"))
+
+    @property
+    def n_documents(self) -> int:
+        """The rows that ``tokenize_to_budget`` has returned."""
+        return sum(wave.get["n_documents"] for wave in self._waves)
+
+
 def tokenize_to_budget(
     corpus: DataFrame,
     tokenize: Callable[[DataFrame], DataFrame],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenloom.functions.arithmetic import div, round_down
 from tokenloom.operators.corpus import pick_documents, project_text
 from tokenloom.operators.joins import broadcast_if_small
-from tokenloom.operators.running import integer_buckets, running_totals
+from tokenloom.operators.running import fits_one_window, integer_buckets, running_totals
 from tokenloom.operators.shards import stored_tokens
 from tokenloom.operators.spans import cut_spans, locate, sample_ranges
 from tokenloom.scratch import checkpoint
@@ -46,13 +46,29 @@ def document_offsets(lengths: DataFrame, by_delivery: bool = False, n_rows: int
     )
 
 
-def document_spans(tokenized: DataFrame) -> DataFrame:
+def offsets_in_one_scan(tokenized: DataFrame, n_rows: int) -> DataFrame:
+    """``document_offsets`` of at most ``n_rows`` staged documents, of which none lacks a ``doc_id`` or ``subset``.
+
+    The shuffle that the windows need is made first, so that the sums per bucket read it too and not the table.
+    """
+    lengths = tokenized.select("doc_id", "subset", "n_tokens")
+    if not fits_one_window(lengths, n_rows):
+        coarse, fine = integer_buckets("doc_id")
+        # The joins imply this filter for only some readers of the shuffle, and they share it only if all have it.
+        lengths = lengths.where(F.isnotnull(coarse) & F.isnotnull(fine)).repartition("subset", coarse, fine)
+    return document_offsets(lengths, n_rows=n_rows)
+
+
+def document_spans(tokenized: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """Add ``start`` and ``stream_tokens`` to staged, tokenized documents.
 
-    The offsets are worked out on the lengths alone; the ids move at most once, to meet them.
+    Unless materialized ``offsets`` are given, they are worked out on the lengths alone; the ids move at most once,
+    to meet them.
     """
-    offsets = document_offsets(tokenized.select("doc_id", "subset", "n_tokens"))
-    return tokenized.join(broadcast_if_small(checkpoint(offsets.select("doc_id", "start", "stream_tokens"))), "doc_id")
+    columns = ["doc_id", "start", "stream_tokens"]
+    if offsets is None:
+        offsets = checkpoint(document_offsets(tokenized.select("doc_id", "subset", "n_tokens")).select(columns))
+    return tokenized.join(broadcast_if_small(offsets.select(columns)), "doc_id")
 
 
 def token_rows(spans: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long
 from tokenloom.functions.paths import folder_name, shard_name
-from tokenloom.operators.budget import tokenize_to_budget
-from tokenloom.operators.documents import document_spans, keep_full_doc_batches
+from tokenloom.operators.budget import CountingTokenize, tokenize_to_budget
+from tokenloom.operators.documents import document_spans, keep_full_doc_batches, offsets_in_one_scan
 from tokenloom.operators.shards import cut_shards, keep_full_shards, stored_totals
 from tokenloom.plans.folders import claim_folders
+from tokenloom.scratch import checkpoint
 from tokenloom.settings import ShardSettings
 from tokenloom.sources.corpus import Corpus
 from tokenloom.sources.filesystem import qualify
@@ -37,13 +38,16 @@ def prepare_subsets(
     documents = corpus.read(spark).select("doc_id", "subset", "text")
     if settings.document_batch:
         documents = keep_full_doc_batches(documents, settings.document_batch)
-    tokenized = tokenize_to_budget(documents, tokenizer.tokenize, settings.token_limit).where(F.isnotnull("ids"))
+    tokenize = CountingTokenize(tokenizer.tokenize)
+    # Null texts are told by their length. A filter on the ids would make a scan of the lengths decode all tokens.
+    tokenized = tokenize_to_budget(documents, tokenize, settings.token_limit).where(F.isnotnull("n_tokens"))
+    offsets = checkpoint(offsets_in_one_scan(tokenized, tokenize.n_documents).drop("ordinal", "stream_docs"))
 
     folder = F.concat(F.lit(f"{qualify(spark, output)}/"), folder_name(F.col("subset")))
-    totals = stored_totals(tokenized, ["subset"], settings).withColumn("folder", folder)
+    totals = stored_totals(offsets, ["subset"], settings).withColumn("folder", folder)
     totals = claim_folders(totals, settings.prefix, overwrite)
 
-    pieces = keep_full_shards(cut_shards(document_spans(tokenized), settings.tokens_per_shard), settings)
+    pieces = keep_full_shards(cut_shards(document_spans(tokenized, offsets), settings.tokens_per_shard), settings)
     path = F.concat_ws("/", folder, shard_name("shard_no", settings.prefix))
     write_shard_files(pieces, ["subset", "shard_no"], path, length=F.col("shard_tokens"))
 
