@@ -6,10 +6,25 @@ from dataclasses import replace
 
 import pytest
 
-from tests.helpers import measured, number_corpus, number_tokenizer, shards_in, slices, stream_of
+from tests.helpers import (
+    AS_IF_LARGE,
+    measured,
+    number_corpus,
+    number_tokenizer,
+    session_settings,
+    shards_in,
+    slices,
+    stream_of,
+)
+from tokenloom.plans import preparation
+from tokenloom.plans.preparation import ShardFolder
 from tokenloom.plans.subsets import prepare_subsets
+from tokenloom.scratch import checkpoint
 from tokenloom.settings import ShardSettings
 from tokenloom.sources.corpus import Corpus
+from tokenloom.sources.tables import write_table
+from tokenloom.streaming.corpus import ShardStream
+from tokenloom.streaming.runtime import read_arrivals
 
 DOCUMENTS = [[10, 11, 12], [], None, [20, 21, 22, 23, 24, 25], [30, 31], [40, 41, 42]]
 FOUR = ShardSettings(tokens_per_shard=4)
@@ -68,3 +83,48 @@ def test_subsets_with_repeated_rows_null_texts_and_far_apart_ids(spark, as_if_la
 def test_subsets_refuse_a_document_without_an_id(spark, as_if_large, tmp_path):
     with pytest.raises(ValueError, match="no doc_id"):
         prepared_subsets(number_corpus(spark, DOCUMENTS).union(number_corpus(spark, [[5]], doc_id=None)), tmp_path)
+
+
+@pytest.mark.parametrize(("settings", "n_offset_scans"), [({}, 1), (AS_IF_LARGE, 2)])
+def test_a_delivery_is_sized_in_one_pass_and_not_read_back_for_its_totals(
+    spark, tmp_path, monkeypatch, rows_scanned, settings, n_offset_scans
+):
+    folder = ShardFolder(spark, f"{tmp_path}/shards", number_tokenizer(), FOUR, "made up")
+    folder.extend(number_corpus(spark, DOCUMENTS))
+    delivery = write_table(number_corpus(spark, [[7]] * 50, 10, delivery_no=1), f"{tmp_path}/delivery")
+    earlier = rows_scanned("delivery_no")
+    # A checkpoint before the write shows the scans behind the index.
+    monkeypatch.setattr(preparation, "write_table", lambda frame, path: write_table(checkpoint(frame), path))
+    with session_settings(spark, settings):
+        assert folder.extend(delivery).total_tokens == 116
+    assert rows_scanned("delivery_no") - earlier == 50 * (1 + n_offset_scans)
+
+
+def deliver(job: ShardStream, number: int, load):
+    load.write.parquet(f"{job.output}/landing/{number}")
+    query = job.start(read_arrivals(job.spark, f"{job.output}/landing", load.schema))
+    query.awaitTermination()
+    return query
+
+
+@pytest.mark.parametrize("dropped", [[], ["delivery_no"]])
+def test_a_shard_stream_reads_no_unused_column(spark, tmp_path, capsys, dropped):
+    job = ShardStream(spark, str(tmp_path), number_tokenizer(), FOUR, "made up")
+    deliver(job, 0, number_corpus(spark, DOCUMENTS).drop(*dropped)).explain()
+    columns = "doc_id:bigint,text:string" + ("" if dropped else ",delivery_no:int")
+    assert f"ReadSchema: struct<{columns}>" in capsys.readouterr().out
+    assert shards_in(tmp_path / "shards") == slices(stream_of(DOCUMENTS), 4)
+
+
+def test_a_shard_stream_with_repeated_rows_and_null_texts_deliveries_and_ids(spark, tmp_path):
+    job, first = ShardStream(spark, str(tmp_path), number_tokenizer(), FOUR, "made up"), number_corpus(spark, DOCUMENTS)
+    no_text, later = number_corpus(spark, [None], 10, delivery_no=1), number_corpus(spark, [[60]], 20, delivery_no=2)
+    undated, unkeyed = number_corpus(spark, [[50, 51]], 30, delivery_no=None), number_corpus(spark, [[9]], doc_id=None)
+    mixed = first.union(later).union(undated).union(unkeyed)
+    for number, load in enumerate([first, first.limit(0), no_text, mixed.union(mixed)]):
+        deliver(job, number, load)
+    assert shards_in(tmp_path / "shards") == slices(stream_of([*DOCUMENTS, [50, 51], [60]]), 4)
+    folder = ShardFolder(spark, f"{tmp_path}/shards", number_tokenizer(), FOUR, "made up", "resume")
+    assert (folder.stream_tokens, folder.last_delivery, folder.report().null_texts_skipped) == (24, 2, 2)
+    with pytest.raises(Exception, match="1 rows have no doc_id"):
+        deliver(job, 4, number_corpus(spark, [[9]], doc_id=None, delivery_no=3))

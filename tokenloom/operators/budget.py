stream_shards: take counts from passes that run anyway

Symptom: Each delivery, its tokenized copy and its index were read again only to be counted or summed.
Evidence: 1,630,733 rows were read in 64 stages for 122,479 delivered rows. Every pass over a micro-batch read all seven of its columns, even the one that only looked for earlier deliveries.
Fix: Size a delivery and look for earlier ones in one pass, count the documents and sum the index while they are written, and hand the micro-batch only the three columns it uses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 402 -> 923 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 3.67 GB, longest task 5 -> 11 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2361 -> 1594 s, shuffle 5.42 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 50.43 -> 47.60 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 789 -> 431 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 3.67 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -66,6 +66,7 @@ def tokenize_to_budget(
     wanted_tokens: int | None,
     order: Sequence[str] = ("doc_id",),
     outline: KeyOutline | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Tokenize, for each subset, leading documents with at least ``wanted_tokens``, or all if it has fewer.
 
@@ -76,6 +77,7 @@ def tokenize_to_budget(
         wanted_tokens: ``None`` takes everything.
         order: the columns that give the stream its order.
         outline: spares the passes over all keys that otherwise size the waves, if the order is ``doc_id``.
+        n_rows: the number of rows, if the caller has counted them and found a ``doc_id`` in each.
 
     Returns:
         A materialized frame. How far it overshoots depends on the waves, so callers cut it by exact offsets.
@@ -86,7 +88,8 @@ def tokenize_to_budget(
             return stage(tokenize(distinct_documents(rows, n_rows)))
 
     outline = outline if list(order) == ["doc_id"] else None
-    n_rows = outline.n_rows if outline else _count_keyed(corpus)
+    if n_rows is None:
+        n_rows = outline.n_rows if outline else _count_keyed(corpus)
     goal = n_rows if wanted_tokens is None else math.ceil(wanted_tokens / ASSUMED_DOCUMENT_TOKENS)
     if n_rows <= goal:
         return take(corpus, n_rows)

@@ -8,14 +8,14 @@ import uuid
 from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arithmetic import as_long
 from tokenloom.functions.paths import shard_name
 from tokenloom.functions.token_arrays import length_of, wrapped
 from tokenloom.operators.blocks import BLOCK_TOKENS
-from tokenloom.operators.budget import KeyOutline, tokenize_to_budget
+from tokenloom.operators.budget import CountingTokenize, KeyOutline, tokenize_to_budget
 from tokenloom.operators.corpus import pick_documents
 from tokenloom.operators.documents import document_offsets, keep_full_doc_batches
 from tokenloom.operators.joins import broadcast_if_small
@@ -181,22 +181,21 @@ class ShardFolder:
         if self.stored_tokens == limit:
             logger.warning("%s has reached its budget and takes no more documents", self.path)
             return
-        rows = self._new_rows(documents)
+        rows, n_rows = self._new_rows(documents)
         order = ["delivery_no", "doc_id"] if by_delivery else ["doc_id"]
-        tokenized = tokenize_to_budget(rows, self._tokenize, limit and max(limit - begin, 1), order, outline)
-        n_documents, leftover_fills_shard = tokenized.count(), self.settings.stored_tokens(begin) > self.stored_tokens
-        if not (n_documents or leftover_fills_shard):
+        tokenize = CountingTokenize(self._tokenize)
+        tokenized = tokenize_to_budget(rows, tokenize, limit and max(limit - begin, 1), order, outline, n_rows)
+        leftover_fills_shard = self.settings.stored_tokens(begin) > self.stored_tokens
+        if not (tokenize.n_documents or leftover_fills_shard):
             return
-        offsets = document_offsets(tokenized.drop("ids").fillna(0, ["n_tokens"]), by_delivery, n_documents)
+        offsets = document_offsets(tokenized.drop("ids").fillna(0, ["n_tokens"]), by_delivery, tokenize.n_documents)
         start = (F.col("start") + begin).alias("start")
         index = offsets.select("doc_id", F.col("delivered_in").alias("delivery_no"), start, "n_tokens", "ids_hash")
 
         # How far tokenizing overshot the budget is chance, so the documents after the cut leave no trace.
         name = uuid.uuid4().hex
-        index = write_table(index if limit is None else index.where(F.col("start") < limit), self._index_path(name))
-        n_tokens, null_texts, last_delivery = index.agg(
-            F.zeroifnull(F.sum("n_tokens")), F.count_if(F.col("n_tokens") == 0), F.max("delivery_no")
-        ).first()
+        kept = index if limit is None else index.where(F.col("start") < limit)
+        n_tokens, null_texts, last_delivery = self._write_index(kept, name)
         stored = self.settings.stored_tokens(begin + n_tokens)
         last_delivery = self.last_delivery if last_delivery is None else last_delivery
         instalment = Instalment(name, begin, begin + n_tokens, stored, last_delivery, null_texts)
@@ -299,29 +298,36 @@ class ShardFolder:
         write_table(self._read_index(parts), self._index_path(merged.name))
         self._instalments[merging] = [merged]
 
-    def _new_rows(self, documents: DataFrame) -> DataFrame:
-        """The documents to add. ``delivered_in`` is their own delivery, and ``delivery_no`` the one they sort by."""
+    def _new_rows(self, documents: DataFrame) -> tuple[DataFrame, int | None]:
+        """The documents to add, and their ``n_rows`` for ``tokenize_to_budget`` if that is known.
+
+        ``delivered_in`` is their own delivery, and ``delivery_no`` the one they sort by.
+        """
         delivery = "ifnull(delivery_no, 0)" if "delivery_no" in documents.columns else "0"
         # The folder has one stream, whichever subsets the documents come from.
         rows = documents.selectExpr("doc_id", "'all' AS subset", f"{delivery} AS delivered_in", "text")
         if self.settings.document_batch:
             rows = keep_full_doc_batches(rows, self.settings.document_batch)
-        sorted_by = F.col("delivered_in")
+        sorted_by, n_rows = F.col("delivered_in"), None
         if self._instalments:
-            rows = self._not_yet_added(rows)
+            rows, n_rows = self._not_yet_added(rows)
             if (cut := self._instalments[0].cut_deliveries) is not None:
                 sorted_by = F.greatest(sorted_by, F.lit(cut))
-        return rows.withColumn("delivery_no", sorted_by)
+        return rows.withColumn("delivery_no", sorted_by), n_rows
+
+    def _not_yet_added(self, rows: DataFrame) -> tuple[DataFrame, int | None]:
+        """Later deliveries as they are, and of the others what the index does not list.
 
-    def _not_yet_added(self, rows: DataFrame) -> DataFrame:
-        """Later deliveries as they are, and of the others what the index does not list."""
+        The pass that tells them apart also gives the number of these rows, unless a ``doc_id`` is missing.
+        """
         is_later = F.col("delivered_in") > self.last_delivery
-        earlier = rows.where(~is_later)
-        if earlier.isEmpty():
-            return rows
-        missed = checkpoint(earlier.select("doc_id").distinct().join(self.document_index(), "doc_id", "left_anti"))
-        later = rows.where(is_later)
-        return later if missed.isEmpty() else later.unionByName(pick_documents(earlier, missed))
+        n_new, n_earlier, n_unkeyed = rows.agg(*map(F.count_if, (is_later, ~is_later, F.isnull("doc_id")))).first()
+        if n_earlier:
+            rows, earlier = rows.where(is_later), rows.where(~is_later)
+            missed = checkpoint(earlier.select("doc_id").distinct().join(self.document_index(), "doc_id", "left_anti"))
+            if n_missed := missed.count():
+                rows, n_new = rows.unionByName(pick_documents(earlier, missed)), n_new + n_missed
+        return rows, None if n_unkeyed else n_new
 
     def _tokenize(self, documents: DataFrame) -> DataFrame:
         return self.tokenizer.tokenize(documents).withColumn("ids_hash", F.xxhash64("ids"))
@@ -374,6 +380,19 @@ class ShardFolder:
     def _index_path(self, name: str) -> str:
         return f"{self.path}/{WORK_FOLDER}/index-{name}"
 
+    def _write_index(self, index: DataFrame, name: str) -> tuple[int, int, int | None]:
+        """Store an instalment's index. Returns its tokens, null texts and last delivery, summed up on the way."""
+        written = Observation()
+        observed = index.observe(
+            written,
+            F.zeroifnull(F.sum("n_tokens")).alias("n_tokens"),
+            F.count_if(F.col("n_tokens") == 0).alias("null_texts"),
+            F.max("delivery_no").alias("last_delivery"),
+        )
+        write_table(observed, self._index_path(name))
+        totals = written.get
+        return totals["n_tokens"], totals["null_texts"], totals["last_delivery"]
+
     def _read_index(self, instalments: list[Instalment]) -> DataFrame:
         paths = (self._index_path(instalment.name) for instalment in instalments)
         return self.spark.read.schema(INDEX_SCHEMA).parquet(*paths)

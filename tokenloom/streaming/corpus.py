@@ -62,7 +62,9 @@ class ShardStream(StreamingJob):
         self.source = source
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(lambda batch, _: self._folder().extend(batch))
+        # Every pass over a micro-batch reads all of its columns, whichever it uses.
+        documents = rows.select("doc_id", "text", *({"delivery_no"} & set(rows.columns)))
+        return documents.writeStream.foreachBatch(lambda batch, _: self._folder().extend(batch))
 
     def read(self) -> DataFrame:
         """The published shards, each with the deliveries that it was ``opened_by`` and ``closed_by``."""
